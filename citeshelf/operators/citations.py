@@ -20,6 +20,7 @@ from citeshelf.sources import schemas
 
 WORK_COUNTS = schemas.WORK_COUNTS.names
 CITATION_COUNTS = schemas.CITATION_COUNTS.names
+ALL_COUNTS = [*WORK_COUNTS, *CITATION_COUNTS]
 
 
 def is_open() -> Column:
@@ -122,7 +123,7 @@ def journal_summary(published: DataFrame, cited: DataFrame) -> DataFrame:
         in_journals(cited).select("issn_l", F.col("source_name").alias("cited_as"), *CITATION_COUNTS),
     ]
     title = F.coalesce(F.min("published_as"), F.min("cited_as")).alias("source_name")
-    sums = [total(name).alias(name) for name in WORK_COUNTS + CITATION_COUNTS]
+    sums = [total(name).alias(name) for name in ALL_COUNTS]
     return stack(sides).groupBy("issn_l").agg(title, *sums).select("*", works_to_citations_ratio())
 
 

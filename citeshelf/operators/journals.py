@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from citeshelf.functions.lists import joined
 from citeshelf.functions.numbers import total
 from citeshelf.functions.text import has_text, non_empty, strip
-from citeshelf.operators.citations import CITATION_COUNTS, WORK_COUNTS, works_to_citations_ratio
+from citeshelf.operators.citations import ALL_COUNTS, works_to_citations_ratio
 from citeshelf.operators.ranking import TOP_N, top_counts, top_n, with_rank
 from citeshelf.operators.versions import keep_first
 from citeshelf.sources import schemas
@@ -73,7 +73,7 @@ def consolidate_by_title(summary: DataFrame) -> DataFrame:
     combined per publisher, so nothing is gathered for a title beyond the two lists that its row shows.
     """
     members = with_text_columns(summary, ["issn_l", "source_name", *DETAILS])
-    sums = [total(name).alias(name) for name in WORK_COUNTS + CITATION_COUNTS]
+    sums = [total(name).alias(name) for name in ALL_COUNTS]
 
     def best_attested(name: str) -> Column:
         candidate = F.struct(-activity(), "issn_l", F.col(name).alias("value"))
@@ -94,8 +94,7 @@ def consolidate_by_title(summary: DataFrame) -> DataFrame:
         joined("seen.publisher").alias("publishers"),
         *PROFILE,
         F.size("issns").cast("bigint").alias("n_issns_merged"),
-        *WORK_COUNTS,
-        *CITATION_COUNTS,
+        *ALL_COUNTS,
         works_to_citations_ratio(),
     )
 

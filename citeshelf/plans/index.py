@@ -7,9 +7,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from citeshelf.plans import departments, explorer, journals, loading, overview, quality, streams, subscriptions, units
+from citeshelf.plans import (
+    departments,
+    explorer,
+    journals,
+    learning,
+    loading,
+    overview,
+    quality,
+    streams,
+    subscriptions,
+    units,
+)
 
-AREAS = (loading, journals, overview, explorer, departments, units, subscriptions, quality, streams)
+AREAS = (loading, journals, overview, explorer, departments, units, subscriptions, quality, learning, streams)
 
 REPORTS: dict[str, Callable[..., DataFrame]] = {
     name: report
