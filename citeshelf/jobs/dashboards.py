@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 
 from citeshelf.jobs.workspace import Workspace
 from citeshelf.operators import documents, journals, units
+from citeshelf.operators.citations import much_cited
 from citeshelf.operators.org_chart import OrgChart
+from citeshelf.operators.versions import latest_where
 from citeshelf.operators.works import with_category
 from citeshelf.sources import schemas
 from citeshelf.sources.inputs import Inputs
@@ -56,16 +58,17 @@ def build_unit_pages(
 ) -> DataFrame:
     """Replaces the document of all units and returns its figures as read back from the file.
 
-    `works` and `catalog` have one row per id. The assignments and the journal tables are the stored ones.
+    `catalog` has one row per id. The assignments and the journal tables are the stored ones.
     """
     settings = inputs.settings
     window = settings.window(end_year)
     summary, by_title = workspace.summary.read(), workspace.summary_by_title.read()
     credits = units.credit_units(workspace.assignments.read(), window, settings.colleges)
 
-    recent = with_category(works.where(window.hold_year("publication_year")), inputs["excluded_book_sources"])
-    credited = materialize(units.credited_works(credits, recent.drop("referenced_works", "authorships_json")))
-    citations = materialize(units.article_citations(recent, catalog))
+    recent = latest_where(works, window.hold_year("publication_year"))
+    described = with_category(recent.drop("referenced_works", "authorships_json"), inputs["excluded_book_sources"])
+    credited = materialize(units.credited_works(credits, described))
+    citations = materialize(units.article_citations(recent, catalog, hot=much_cited(works)))
     published, cited = units.published_issns(credited), units.cited_issns(credited.select(*credits.columns), citations)
     journal_lists = {
         "top_journals_published": units.top_journals(units.by_journal(published, summary, by_title)),

@@ -1,18 +1,19 @@
 """Merging refreshes into the stored works and journal totals.
 
-A merge first adds its changes to the `work_changes` log. The works and the totals then each take in the log
-entries they lack, tagging every new version with the entry it includes. Wherever a run stops, the next one
-neither loses a change nor applies it twice.
+A refresh only adds what it changes to the `work_changes` log. The works and the totals each take in the log
+entries that they lack, and tag the new version with the last entry it includes. Wherever a run stops, the next
+one neither loses a change nor applies it twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from citeshelf.jobs.workspace import Workspace
 from citeshelf.operators import changes
+from citeshelf.operators.versions import latest
 from citeshelf.sources.tables import Table, Version
 
 
@@ -20,39 +21,47 @@ def _tag(entry: Version) -> str:
     return f"changes{entry.number}"
 
 
-def _unapplied(workspace: Workspace, table: Table) -> Iterator[tuple[DataFrame, str]]:
-    """The log entries after the last one that a table includes, each with the tag to store it under."""
+def _unapplied(workspace: Workspace, table: Table) -> list[Version]:
+    """The log entries after the last one that a table includes."""
     entries, applied = workspace.work_changes.history(), table.tags()
     last = max((entry.number for entry in entries if _tag(entry) in applied), default=0)
-    return ((workspace.work_changes.read([entry]), _tag(entry)) for entry in entries if entry.number > last)
+    return [entry for entry in entries if entry.number > last]
 
 
-def _catch_up_works(workspace: Workspace) -> None:
-    for entry, tag in _unapplied(workspace, workspace.works):
-        workspace.works.replace(changes.apply_changes(workspace.works.read(), entry), tag)
+def current_works(workspace: Workspace) -> DataFrame:
+    """The stored works with all logged changes, whether or not the table has been rewritten since."""
+    stored, entries = workspace.works.read(), _unapplied(workspace, workspace.works)
+    if not entries:
+        return stored
+    logged = workspace.work_changes.read(entries)
+    return changes.apply_changes(stored, latest(logged) if len(entries) > 1 else logged)
 
 
-def merge_refresh(workspace: Workspace, raw_works: DataFrame, home_ids: Sequence[str]) -> DataFrame:
-    """Adds new works to the stored ones and replaces those seen again later. Returns what it changed."""
-    _catch_up_works(workspace)
-    log = workspace.work_changes
-    logged = len(log.history())
-    log.append_if_any(changes.work_changes(workspace.works.read(), changes.incoming_works(raw_works, home_ids)))
-    _catch_up_works(workspace)
-    return log.read(log.history()[logged:])
+def log_refresh(workspace: Workspace, raw_works: DataFrame, home_ids: Sequence[str]) -> None:
+    """Logs the works that are new, or later than their stored row. A refresh seen before logs nothing."""
+    incoming = changes.incoming_works(raw_works, home_ids)
+    workspace.work_changes.append_if_any(changes.work_changes(current_works(workspace), incoming))
+
+
+def rewrite_works(workspace: Workspace) -> DataFrame:
+    """Writes the merged table if the log is ahead of it, and returns the changes that it took in."""
+    entries = _unapplied(workspace, workspace.works)
+    if entries:
+        workspace.works.replace(current_works(workspace), _tag(entries[-1]))
+    return workspace.work_changes.read(entries)
 
 
 def update_journal_totals(workspace: Workspace, referenced_works: DataFrame, rebuild: bool = False) -> None:
-    """Brings `journal_totals` in line with the stored works, from the logged changes alone once it exists.
+    """Brings `journal_totals` in line with the current works; once it exists, from the logged changes alone.
 
     Changes are resolved against `referenced_works` as it is now. Use `rebuild` after that table has changed
-    for works already counted, or after the works were replaced by anything but a merge.
+    for references already counted.
     """
     totals = workspace.journal_totals
-    _catch_up_works(workspace)
     if rebuild or not totals.exists():
         entries = workspace.work_changes.history()
-        counted = changes.journal_totals(workspace.works.read(), referenced_works)
+        counted = changes.journal_totals(current_works(workspace), referenced_works)
         totals.replace(counted, _tag(entries[-1]) if entries else "rebuilt")
-    for entry, tag in _unapplied(workspace, totals):
-        totals.replace(changes.add_totals(totals.read(), changes.journal_total_changes(entry, referenced_works)), tag)
+    elif entries := _unapplied(workspace, totals):
+        moved = changes.journal_total_changes(workspace.work_changes.read(entries), referenced_works)
+        totals.replace(changes.add_totals(totals.read(), moved), _tag(entries[-1]))

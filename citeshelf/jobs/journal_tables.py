@@ -9,31 +9,25 @@ from pyspark.sql import DataFrame
 from citeshelf.jobs.workspace import Workspace
 from citeshelf.operators import citations, journals, quality
 from citeshelf.sources import hand_kept
-from citeshelf.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 
 def aggregate_counts(workspace: Workspace, works: DataFrame, catalog: DataFrame, targets: DataFrame | None = None) -> None:
     """Rebuilds the four count tables and the summary, and with `targets` its slices. References are read once."""
-    published = materialize(citations.works_by_journal_year(works))
-    matrix = materialize(citations.citation_matrix(works, catalog))
-    workspace.works_by_journal_year.replace(published)
-    workspace.citation_matrix.replace(matrix)
-    _store_collapsed(workspace, matrix)
-    workspace.summary.replace(citations.journal_summary(published, matrix))
+    workspace.works_by_journal_year.replace(citations.works_by_journal_year(works))
+    workspace.citation_matrix.replace(citations.citation_matrix(works, catalog))
+    collapse_matrix(workspace)
+    recombine_summary(workspace)
     if targets is not None:
         slice_summary(workspace, targets)
 
 
-def _store_collapsed(workspace: Workspace, matrix: DataFrame) -> None:
-    workspace.citations_by_cited_year.replace(citations.citations_by_journal(matrix, ["cited_year"]))
-    workspace.citations_by_journal.replace(citations.citations_by_journal(matrix))
-
-
 def collapse_matrix(workspace: Workspace) -> None:
-    """Regenerates the two citation summaries from the stored matrix alone."""
-    _store_collapsed(workspace, workspace.citation_matrix.read())
+    """Regenerates the two citation summaries from the stored matrix alone, the coarser from the finer."""
+    by_cited_year = workspace.citations_by_cited_year
+    by_cited_year.replace(citations.citations_by_journal(workspace.citation_matrix.read(), ["cited_year"]))
+    workspace.citations_by_journal.replace(citations.citations_by_journal(by_cited_year.read()))
 
 
 def recombine_summary(workspace: Workspace) -> None:

@@ -18,31 +18,31 @@ Stage = Callable[[Workspace, Inputs], object]
 
 
 def _store_corpus(out: Workspace, inputs: Inputs) -> None:
-    out.works.replace(changes.refreshed_corpus(inputs["works"], records.stored_works(out.page_rows.read())))
+    out.corpus.replace(changes.refreshed_corpus(inputs["works"], records.stored_works(out.page_rows.read())))
 
 
 def _classify(out: Workspace, inputs: Inputs) -> None:
     org = OrgChart(inputs["org_chart"], inputs["school_patterns"])
-    departments.classify_corpus(out, out.works.read(), org, inputs["author_overrides"], inputs.settings.fallbacks)
+    departments.classify_corpus(out, out.corpus.read(), org, inputs["author_overrides"], inputs.settings.fallbacks)
 
 
 OVERVIEW_STAGES: dict[str, Stage] = {
     "pages": lambda out, inputs: loading.ingest_pages(out, inputs["work_pages"], inputs.settings.home_ids),
     "corpus": _store_corpus,
     "cited_works": lambda out, inputs: loading.resolve_cited_works(
-        out, out.works.read(), inputs["referenced_works"], renew=True
+        out, out.corpus.read(), inputs["referenced_works"], renew=True
     ),
-    "counts": lambda out, _: journal_tables.aggregate_counts(out, out.works.read(), out.cited_works.read()),
+    "counts": lambda out, _: journal_tables.aggregate_counts(out, out.corpus.read(), out.cited_works.read()),
     "metadata": lambda out, inputs: loading.collect_journal_metadata(out, inputs["raw_sources"], renew=True),
     "merge": lambda out, _: journal_tables.merge_metadata(out),
     "titles": lambda out, inputs: journal_tables.apply_title_overrides(out, inputs["title_overrides"]),
     "consolidate": lambda out, _: journal_tables.consolidate_titles(out),
-    "overview": lambda out, inputs: dashboards.build_overview(out, inputs, out.works.read()),
+    "overview": lambda out, inputs: dashboards.build_overview(out, inputs, out.corpus.read()),
 }
 
 UNIT_STAGES: dict[str, Stage] = {
     "classify": _classify,
-    "unit_pages": lambda out, inputs: dashboards.build_unit_pages(out, inputs, out.works.read(), out.cited_works.read()),
+    "unit_pages": lambda out, inputs: dashboards.build_unit_pages(out, inputs, out.corpus.read(), out.cited_works.read()),
 }
 
 

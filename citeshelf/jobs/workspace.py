@@ -17,10 +17,12 @@ class Workspace:
         self.root = root = scratch_folder(spark) if output_dir is None else Location(spark, str(output_dir))
 
         self.page_rows = RetrievedTable(root / "page_rows", schemas.PAGE_ROWS, partition_by=["outcome"])
-        self.works = RetrievedTable(root / "works", schemas.WORKS)
-        self.work_changes = ParquetTable(root / "work_changes", schemas.WORK_CHANGES)
+        self.corpus = RetrievedTable(root / "corpus", schemas.WORKS)
         self.cited_works = RetrievedTable(root / "cited_works", schemas.REFERENCED_WORKS)
         self.journal_metadata = ParquetTable(root / "journal_metadata", schemas.JOURNAL_METADATA)
+
+        self.works = ParquetTable(root / "works", schemas.WORKS)
+        self.work_changes = ParquetTable(root / "work_changes", schemas.WORK_CHANGES)
         self.journal_totals = ParquetTable(root / "journal_totals", schemas.JOURNAL_TOTALS)
 
         self.works_by_journal_year = CsvTable(root / "works_by_journal_year", schemas.WORKS_BY_JOURNAL_YEAR)

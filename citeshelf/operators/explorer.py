@@ -13,7 +13,7 @@ from citeshelf.functions.text import first_non_empty, last_segment, non_empty, s
 from citeshelf.operators import works
 from citeshelf.operators.joins import stack_named
 from citeshelf.operators.ranking import top_counts, top_n
-from citeshelf.operators.versions import latest_where, versions_of
+from citeshelf.operators.versions import latest_where, leading_versions
 from citeshelf.settings import Years
 from citeshelf.sources.pages import decode_funders, record_texts
 from citeshelf.sources.scratch import materialize
@@ -100,8 +100,8 @@ def top_grant_funders(raw_works: DataFrame, n: int = PANEL_SIZE) -> DataFrame:
 def report(raw_works: DataFrame, rors: Sequence[str], years: Years, limit: int = DEFAULT_LIMIT) -> DataFrame:
     """Every panel over the `limit` most cited of the chosen works, as `section`, `pos`, `name` and `value`."""
     most_cited_first = [or_zero("cited_by_count").desc(), F.asc("id")]
-    chosen = select_works(raw_works, rors, years).orderBy(*most_cited_first).limit(limit)
-    kept = materialize(versions_of(raw_works.drop("authorships", "referenced_works", "grants"), chosen))
+    shown = raw_works.drop("authorships", "referenced_works", "grants")
+    kept = materialize(leading_versions(shown, select_works(raw_works, rors, years), most_cited_first, limit))
 
     trends = works.publication_trends(kept.where("publication_year != 0"))
     leading = top_n(kept, most_cited_first, PANEL_SIZE)

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import itertools
 import math
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeshelf.functions.numbers import or_zero, total
-from citeshelf.operators.joins import hot_keys, lookup_join, stack
+from citeshelf.operators.joins import fits_broadcast, hot_keys, lookup_join, stack
 from citeshelf.sources.scratch import materialize
 
 STEPS_PER_PASS = 7
+POOL = 0
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -71,43 +74,59 @@ def chain_ends(links: DataFrame) -> DataFrame:
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
-    """`node` and its weighted PageRank `score`, iterated until a step moves less than `tolerance` in all.
+    """The nodes with their weighted PageRank `score`, iterated until a step moves less than `tolerance` in all.
 
-    `nodes` holds distinct non-empty names and `edges` has `node`, `target` and `weight`; both are read
-    several times. Score that is to be spread evenly waits in an extra node, the pool, so a step is one join
-    and one sum with no total to fetch in between, and several steps share one stored pass.
+    `nodes` has one row per `node` and `edges` has `node`, `target` and `weight`; both are read several times.
+    Score that is to be spread evenly waits in an extra node, the pool. A step is therefore one join and one
+    sum with no total to fetch in between, and several steps share one stored pass.
     """
-    pool = ""
-    size = max(nodes.count(), 1)
-    moves = materialize(_moves(nodes, edges, damping, pool, size))
-    hubs = hot_keys(moves, "node")
-    held = moves.where(F.col("node") == pool).select(
-        F.col("target").alias("node"),
-        F.col("share").alias("mass"),
-        (F.col("target") == pool).cast("double").alias("earlier"),
-    )
+    number, size = _numbering(nodes)
+    numbered_edges = edges.select(number("node"), number("target"), "weight")
+    moves = _moves(nodes.select(number("node")), numbered_edges, damping, size)
+    hubs = None if fits_broadcast(size) else hot_keys(moves, "node")
+
+    def step(held: DataFrame) -> DataFrame:
+        paired = moves.join(F.broadcast(held), "node") if hubs is None else lookup_join(moves, held, "node", hot=hubs)
+        arriving = paired.groupBy(F.col("target").alias("node"))
+        return arriving.agg(F.expr("sum(share * mass) AS mass"), F.expr("sum(share * earlier) AS earlier"))
+
+    held = moves.where(F.col("node") == POOL).select("target", "share", (F.col("target") == POOL).cast("double"))
+    held = held.toDF("node", "mass", "earlier")
     # A step shrinks the change by the damping factor at least, which bounds the number of passes.
     for _ in range(math.ceil(math.log(tolerance / 2, damping) / STEPS_PER_PASS)):
         for _ in range(STEPS_PER_PASS):
-            flows = lookup_join(moves, held, "node", hot=hubs).groupBy(F.col("target").alias("node"))
-            held = flows.agg(*[F.sum(F.col("share") * F.col(name)).alias(name) for name in ("mass", "earlier")])
+            held = step(held)
         held = materialize(held)
-        change, pooled = held.agg(
-            total(F.abs(F.col("mass") - F.col("earlier"))), total("mass", where=F.col("node") == pool)
-        ).first()
+        change, pooled = held.agg(total(F.expr("abs(mass - earlier)")), total("mass", F.col("node") == POOL)).first()
         if change < tolerance:
             break
-    return nodes.join(held, "node", "left").select("node", (or_zero("mass") + pooled / size).alias("score"))
+    scored = nodes.join(held.select(F.col("node").alias("number"), "mass"), number("node") == F.col("number"), "left")
+    return scored.select(*nodes.columns, (or_zero("mass") + pooled / size).alias("score"))
 
 
-def _moves(nodes: DataFrame, edges: DataFrame, damping: float, pool: str, size: int) -> DataFrame:
-    """The `share` of its mass that each `node` passes to each `target`. The pool acts as the average node."""
+def _numbering(nodes: DataFrame) -> tuple[Callable[[str], Column], int]:
+    """A hash that is checked to tell all nodes and the pool apart, as numbers join faster, and the node count."""
+    for seed in itertools.count():
+
+        def number(column: str, seed: int = seed) -> Column:
+            return F.xxhash64(F.lit(seed), column).alias(column)
+
+        numbers = nodes.select(number("node"))
+        size, distinct = numbers.agg(F.count("*"), F.count_distinct(F.nullif("node", F.lit(POOL)))).first()
+        if size == distinct:
+            return number, max(size, 1)
+
+
+def _moves(nodes: DataFrame, edges: DataFrame, damping: float, size: int) -> DataFrame:
+    """The `share` of its mass that each `node` passes to each `target`. The pool acts as the average node.
+
+    Moves are stored by target, so a step's sums are complete before they are shuffled.
+    """
     outgoing = edges.groupBy("node").agg(F.sum("weight").alias("outgoing"))
-    along_edges = lookup_join(edges, outgoing, "node").select(
-        "node", "target", (damping * F.col("weight") / F.col("outgoing")).alias("share")
-    )
+    along_edges = lookup_join(edges, outgoing, "node").withColumn("share", damping * F.expr("weight / outgoing"))
     kept_back = F.when(F.col("outgoing").isNull(), 1.0).otherwise(1 - damping)
-    to_pool = nodes.join(outgoing, "node", "left").select("node", F.lit(pool).alias("target"), kept_back.alias("share"))
-    from_nodes = stack([along_edges, to_pool])
-    from_pool = from_nodes.groupBy("target").agg((F.sum("share") / size).alias("share")).withColumn("node", F.lit(pool))
-    return stack([from_nodes, from_pool])
+    to_pool = nodes.join(outgoing, "node", "left").withColumns({"target": F.lit(POOL), "share": kept_back})
+    moves = stack([along_edges, to_pool]).select("node", "target", "share")
+    moves = materialize(moves.repartitionByRange("target", "node"))
+    from_pool = moves.groupBy("target").agg((F.sum("share") / size).alias("share")).withColumn("node", F.lit(POOL))
+    return stack([moves, materialize(from_pool)])

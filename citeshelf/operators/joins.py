@@ -8,6 +8,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from citeshelf.functions.columns import constant
 
@@ -15,7 +16,7 @@ PROBE_FRACTION = 0.01
 MIN_PROBE_HITS = 100
 MAX_SALTED_KEYS = 1_000
 SALTS_PER_PARTITION = 4
-MAX_BROADCAST_KEYS = 1_000_000
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
@@ -28,6 +29,11 @@ def stack_named(tables: Mapping[str, DataFrame], column: str) -> DataFrame:
     return stack(table.select(F.lit(name).alias(column), "*") for name, table in tables.items())
 
 
+def fits_broadcast(row_count: int) -> bool:
+    """Whether so many narrow rows, a key and a few numbers each, may be sent to every executor."""
+    return row_count <= MAX_BROADCAST_ROWS
+
+
 def rows_if_few(table: DataFrame, limit: int) -> list[Row] | None:
     """The rows of a lookup if it has at most `limit`, otherwise None."""
     rows = table.limit(limit + 1).collect()
@@ -35,7 +41,7 @@ def rows_if_few(table: DataFrame, limit: int) -> list[Row] | None:
 
 
 def hot_keys(rows: DataFrame, key: str) -> dict[str, int]:
-    """The text keys that would crowd a shuffle partition, each with the number of parts to split it into.
+    """The keys that would crowd a shuffle partition, each with the number of parts to split it into.
 
     Shares are estimated from a probe of the rows. The estimate decides only where rows are joined.
     """
@@ -51,7 +57,7 @@ def hot_keys(rows: DataFrame, key: str) -> dict[str, int]:
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", hot: Mapping[str, int] | None = None
 ) -> DataFrame:
-    """Joins rows to a lookup with one row per text key, spreading the rows of hot keys over many tasks.
+    """Joins rows to a lookup with one row per key, spreading the rows of hot keys over many tasks.
 
     Adaptive execution cannot split a skewed join whose lookup side was just aggregated on the key, which is
     the usual case here. So hot keys are salted and their lookup rows repeated once per salt. `how` is
@@ -60,7 +66,7 @@ def lookup_join(
     hot = hot_keys(rows, key) if hot is None else hot
     if not hot:
         return rows.join(lookup, key, how)
-    parts = F.when(F.col(key).isin(*hot), constant(hot, "map<string,int>")[F.col(key)]).otherwise(1)
+    parts = F.when(F.col(key).isin(*hot), constant(hot, "map<string,int>")[F.col(key).cast("string")]).otherwise(1)
     salted = rows.withColumn("_salt", _salt(rows, parts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
@@ -68,15 +74,14 @@ def lookup_join(
 
 def _salt(rows: DataFrame, parts: Column) -> Column:
     """Depends on a row's values and partition, not on row order: copies spread out, and a retry salts alike."""
-    return F.when(parts > 1, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), parts)).otherwise(0)
+    values = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    return F.when(parts > 1, F.pmod(F.hash(F.spark_partition_id(), *values), parts)).otherwise(0)
 
 
 def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
     """The table, or some part of it that has every row for `keys`, to spare a later shuffle the rest.
 
     A few keys are broadcast and filter the scan. With many, the table is returned whole for the caller's
-    join to shuffle. `keys` is read twice, so it should be a stored table.
+    join to shuffle. `keys` may repeat. It is read twice, so it should take no more than a scan.
     """
-    if keys.count() > MAX_BROADCAST_KEYS:
-        return table
-    return table.join(F.broadcast(keys), keys.columns, "left_semi")
+    return table.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys.count()) else table

@@ -45,5 +45,4 @@ def journal_influence(works: DataFrame, catalog: DataFrame) -> DataFrame:
     published_in = works.where(has_text("issn_l")).select(F.col("issn_l").alias("target"))
     incoming = stack([flows, published_in]).groupBy("target").agg(total("weight", between_journals))
     nodes = materialize(incoming.toDF("node", "citations_in"))
-    scores = page_rank(nodes.select("node"), flows.where(between_journals))
-    return nodes.join(scores, "node").withColumnRenamed("node", "issn_l")
+    return page_rank(nodes, flows.where(between_journals)).withColumnRenamed("node", "issn_l")

@@ -17,7 +17,7 @@ from citeshelf.operators.org_chart import OrgChart
 from citeshelf.operators.ranking import top_n, with_rank
 from citeshelf.operators.records import flatten_sources
 from citeshelf.operators.units import UNIT, is_confident, with_citations_made
-from citeshelf.operators.versions import latest, versions_of
+from citeshelf.operators.versions import latest, leading_versions
 from citeshelf.operators.works import TOP_WORKS, is_article
 from citeshelf.settings import Years
 from citeshelf.sources.scratch import materialize
@@ -113,9 +113,8 @@ def sampled_affiliation_granularity(works: DataFrame, org: OrgChart, recent: Yea
     The sample is the ids with the smallest hashes, so it does not depend on row order. Only the sampled
     works' authorships are shuffled, decoded and matched.
     """
-    dated = latest(works.select("id", "retrieved_at", "publication_year"))
-    population = dated.where(recent.hold_year("publication_year"))
-    sample = versions_of(works, population.orderBy(F.xxhash64("id"), "id").limit(sample_size))
+    population = latest(works).where(recent.hold_year("publication_year"))
+    sample = leading_versions(works, population, [F.xxhash64("id"), "id"], sample_size)
     sizes = population.agg(
         F.count("*").alias("recent_works"), F.least(F.count("*"), F.lit(sample_size)).alias("sampled_works")
     )

@@ -14,16 +14,20 @@ from citeshelf.sources.scratch import materialize
 TOP_N = 15
 
 
-def top_n(rows: DataFrame, order: Sequence[ColumnOrName], n: int, by: Sequence[str] = ()) -> DataFrame:
-    """The first `n` rows of each group, or of the table, with their `rank` from 1.
+def first_rows(rows: DataFrame, order: Sequence[ColumnOrName], n: int, by: Sequence[str] = ()) -> DataFrame:
+    """The first `n` rows of each group, or of the table, with their `rank` from 1 as the last column.
 
     Every task keeps only its own best `n` per group before the shuffle: Spark plans the grouped form as a
     partial window group limit, and the other as a take-ordered whose `n` rows are all the window sees.
     """
     candidates = rows if by else rows.orderBy(*order).limit(n)
     rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    others = [name for name in rows.columns if name not in by]
-    return candidates.select(*by, rank.alias("rank"), *others).where(F.col("rank") <= n)
+    return candidates.withColumn("rank", rank).where(F.col("rank") <= n)
+
+
+def top_n(rows: DataFrame, order: Sequence[ColumnOrName], n: int, by: Sequence[str] = ()) -> DataFrame:
+    """`first_rows` laid out as a ranking: the group, the `rank`, then the other columns."""
+    return first_rows(rows, order, n, by).select(*by, "rank", *[name for name in rows.columns if name not in by])
 
 
 def top_counts(

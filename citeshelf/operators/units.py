@@ -68,15 +68,14 @@ def confident_categories(credited: DataFrame) -> DataFrame:
 
 
 def article_citations(works: DataFrame, catalog: DataFrame, hot: Mapping[str, int] | None = None) -> DataFrame:
-    """How many `citations` each article (`work_id`) makes to each `issn_l`, partitioned by work."""
-    cited = resolved_references(works.where(is_article()), catalog, F.col("id").alias("work_id"), hot=hot)
-    by_work = cited.where(has_text("issn_l")).repartition("work_id")
-    return by_work.groupBy("work_id", "issn_l").agg(F.count("*").alias("citations"))
+    """A row of `work_id` and `issn_l` for every citation that an article makes to a journal."""
+    citing = works.where(is_article()).withColumnRenamed("id", "work_id")
+    return resolved_references(citing, catalog, "work_id", hot=hot).where(has_text("issn_l")).select("work_id", "issn_l")
 
 
 def with_citations_made(credited: DataFrame, citations: DataFrame) -> DataFrame:
-    """Adds each work's total from `article_citations`."""
-    per_work = citations.groupBy("work_id").agg(F.sum("citations").alias("citations_made"))
+    """Adds each work's number of `article_citations`."""
+    per_work = citations.groupBy("work_id").agg(F.count("*").alias("citations_made"))
     return credited.join(per_work, "work_id", "left").withColumn("citations_made", or_zero("citations_made"))
 
 
@@ -97,8 +96,7 @@ def published_issns(credited: DataFrame) -> DataFrame:
 
 def cited_issns(credits: DataFrame, citations: DataFrame) -> DataFrame:
     """The `count` of citations that each unit's articles make per `issn_l`."""
-    made = credits.where(is_confident()).join(citations, "work_id")
-    return made.groupBy(*UNIT, "issn_l").agg(F.sum("citations").alias("count"))
+    return credits.where(is_confident()).join(citations, "work_id").groupBy(*UNIT, "issn_l").count()
 
 
 def by_journal(issn_counts: DataFrame, summary: DataFrame, by_title: DataFrame) -> DataFrame:

@@ -8,12 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeshelf.functions.columns import ColumnOrName
-from citeshelf.operators.ranking import top_n
+from citeshelf.operators.joins import fits_broadcast
+from citeshelf.operators.ranking import first_rows
+
+VERSION = ["id", "retrieved_at"]
 
 
 def keep_first(rows: DataFrame, key: str, order: Sequence[ColumnOrName]) -> DataFrame:
     """The first whole row per key. A task shuffles at most one row per key, however many copies it reads."""
-    return top_n(rows, order, 1, by=[key]).select(*rows.columns)
+    return first_rows(rows, order, 1, by=[key]).drop("rank")
 
 
 def latest(rows: DataFrame) -> DataFrame:
@@ -27,10 +30,16 @@ def latest_where(rows: DataFrame, condition: Column) -> DataFrame:
     A row that fails it may still supersede one that passes, so it cannot be filtered out before the
     shuffle. It travels as just its id and time.
     """
-    payload = {name: F.when(F.col("_wanted"), F.col(name)) for name in rows.drop("id", "retrieved_at").columns}
+    payload = {name: F.expr(f"if(_wanted, `{name}`, NULL)") for name in rows.columns if name not in VERSION}
     return latest(rows.withColumn("_wanted", condition).withColumns(payload)).where("_wanted").drop("_wanted")
 
 
-def versions_of(rows: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The whole rows, once each, for `id` and `retrieved_at` pairs that were chosen on a few narrow columns."""
-    return latest(rows.join(chosen, ["id", "retrieved_at"], "left_semi"))
+def leading_versions(rows: DataFrame, candidates: DataFrame, order: Sequence[ColumnOrName], n: int) -> DataFrame:
+    """The whole rows of the first `n` candidates, which are some of the latest rows.
+
+    The choice is made on the few columns that it needs, so that only the chosen rows are shuffled whole.
+    """
+    chosen = candidates.orderBy(*order).limit(n).select(*VERSION)
+    if fits_broadcast(n):
+        return latest(rows.join(F.broadcast(chosen), VERSION, "left_semi"))
+    return latest(rows).join(chosen.select("id"), "id")

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from fnmatch import fnmatchcase
 
 from pyspark.sql import SparkSession
 
+# Spark ignores names that start with a dot or an underscore.
+VISIBLE = "[!._]*"
+
 
 class MissingInputError(FileNotFoundError):
     """A table that a job needs has no files."""
@@ -46,16 +50,19 @@ class Location:
         system, path = self._hadoop()
         return system.exists(path)
 
-    def has_files(self, glob: str = "[!._]*") -> bool:
+    def has_files(self, glob: str = VISIBLE) -> bool:
         """Whether this is, or holds at any depth, a file whose name matches. Stops at the first one."""
         system, path = self._hadoop()
-        if not system.exists(path):
-            return False
-        wanted = self.spark._jvm.org.apache.hadoop.fs.GlobFilter(glob)
-        listing = system.listFiles(path, True)
-        while listing.hasNext():
-            if wanted.accept(listing.next().getPath()):
-                return True
+        pending = [path] if system.exists(path) else []
+        while pending:
+            listing = system.listStatusIterator(pending.pop())
+            while listing.hasNext():
+                entry = listing.next()
+                name = entry.getPath().getName()
+                if entry.isFile() and fnmatchcase(name, glob):
+                    return True
+                if entry.isDirectory() and fnmatchcase(name, VISIBLE):
+                    pending.append(entry.getPath())
         return False
 
     def glob(self, pattern: str) -> list[Location]:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from citeshelf.sources.files import Location, MissingInputError
+from citeshelf.sources.files import VISIBLE, Location, MissingInputError
 
 # RFC 4180 quoting, with nothing trimmed or normalised, so that any title comes back as it was written.
 CSV_DIALECT = {
@@ -47,13 +47,13 @@ def read_csv(locations: Sequence[Location], declared: StructType) -> DataFrame:
     return reader.schema(StructType([StructField(name, types.get(name, StringType())) for name in header])).csv(paths)
 
 
-def read_parquet(location: Location, declared: StructType | None = None, glob: str = "[!._]*") -> DataFrame:
+def read_parquet(location: Location, declared: StructType | None = None, glob: str = VISIBLE) -> DataFrame:
     """The files whose names match, as one table aligned by column name.
 
     A column that older files lack is null in their rows. Declaring the schema spares reading every footer.
     """
     if not location.has_files(glob):
-        raise MissingInputError(f"There are no files matching {glob} at {location}.")
+        raise MissingInputError(f"There are no {'data' if glob == VISIBLE else glob} files at {location}.")
     reader = location.spark.read.option("pathGlobFilter", glob)
     reader = reader.option("mergeSchema", True) if declared is None else reader.schema(declared)
     return reader.parquet(location.pattern)

@@ -31,7 +31,7 @@ def _newly_cited(batch: DataFrame, queued: DataFrame, works: DataFrame, referenc
     cited = citations.cited_ids(batch).where(has_text("id"))
     seen = citations.references(works).union(queued.select("cited_id")).toDF("id")
     sightings = seen.withColumn("in_catalog", F.lit(False)).union(referenced_works.select("id", F.lit(True)))
-    known = narrowed(sightings, cited).groupBy("id").agg(
+    known = narrowed(sightings, citations.references(batch).toDF("id")).groupBy("id").agg(
         F.bool_or("in_catalog").alias("already_known"), F.bool_or(~F.col("in_catalog")).alias("seen")
     )
     new = cited.join(known, "id", "left").fillna(False).where("NOT seen")
@@ -94,7 +94,7 @@ class LiveTables:
         """Keeps citation counts per journal and citing year."""
 
         def tallied(batch: DataFrame) -> DataFrame:
-            catalog = latest(narrowed(self.inputs["referenced_works"], citations.cited_ids(batch)))
+            catalog = latest(narrowed(self.inputs["referenced_works"], citations.references(batch).toDF("id")))
             return citations.yearly_citation_tallies(batch, catalog).where(has_text("issn_l"))
 
         return self.citations.follow(self._stream("works"), tallied, self.every)
