@@ -88,11 +88,6 @@ def predict(training: DataFrame, targets: DataFrame, floor: float) -> DataFrame:
     return ranked.select("id", best["candidate"].alias("prediction"), (1 / odds).alias("confidence"))
 
 
-def commonest(value: str, count: str) -> Column:
-    """An aggregate: the non-null value with the highest count, ties to the smallest."""
-    return F.min_by(value, F.when(F.col(value).isNotNull(), F.struct(-F.col(count), value)))
-
-
 def accuracy(predictions: DataFrame, known: str, predicted: str) -> DataFrame:
     """How often the prediction and the `baseline` column are right, over the rows with a known label."""
 

@@ -75,6 +75,10 @@ def with_venue(raw_works: DataFrame) -> DataFrame:
     return raw_works.withColumns({"venue": F.coalesce(*labels), "rule": F.coalesce(*rules)})
 
 
+def top_venues(raw_works: DataFrame, n: int = PANEL_SIZE) -> DataFrame:
+    return top_counts(with_venue(raw_works), "venue", n)
+
+
 def _funder_labels(funders: Column) -> Column:
     def label(funder: Column) -> Column:
         return first_non_empty(funder["name"], funder["display_name"], last_segment(funder["id"]), default="Unknown Funder")
@@ -110,7 +114,7 @@ def report(raw_works: DataFrame, rors: Sequence[str], years: Years, limit: int =
         "trends": top_n(trends, ["year"], limit).select("rank", F.col("year").cast("string"), "count"),
         "oa": top_counts(kept, oa_status(), limit),
         "concepts": top_concepts(kept),
-        "venues": top_counts(with_venue(kept), "venue", PANEL_SIZE),
+        "venues": top_venues(kept),
         "funders": top_funders(kept),
         "works": leading.select("rank", shorten(works.title(), longest=70, keep=67), or_zero("cited_by_count")),
     }

@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citeshelf.functions.lists import text_list
 from citeshelf.functions.text import has_text, strip
 
 JOINT_NOTE = r"(?i)\(joint with[^)]*\)"
@@ -31,6 +32,11 @@ class OrgChart:
     def departments(self) -> DataFrame:
         return departments(self.chart)
 
+    def unit_names(self) -> DataFrame:
+        """The names of all departments and schools, in one column."""
+        schools = self.chart.sparkSession.range(1).select(F.explode(text_list(self.schools)))
+        return self.departments.select("department").union(schools)
+
 
 def departments(chart: DataFrame) -> DataFrame:
     """A row per `department` with its sorted `schools`.

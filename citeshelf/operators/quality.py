@@ -14,17 +14,14 @@ from citeshelf.operators.affiliations import classify_works
 from citeshelf.operators.authors import NEEDS_REVIEW, SHARED_APPOINTMENT
 from citeshelf.operators.joins import stack
 from citeshelf.operators.org_chart import OrgChart
-from citeshelf.operators.ranking import top_n, with_rank
+from citeshelf.operators.ranking import top_n
 from citeshelf.operators.records import flatten_sources
 from citeshelf.operators.units import UNIT, is_confident, with_citations_made
 from citeshelf.operators.versions import latest, leading_versions
-from citeshelf.operators.works import TOP_WORKS, is_article
+from citeshelf.operators.works import TOP_WORKS, is_article, title
 from citeshelf.settings import Years
 from citeshelf.sources.scratch import materialize
 
-# What the commonest UTF-8 lead bytes look like when they are read as Mac OS Roman.
-GARBLED_MARKS = ("√", "¬", "‚Ä")
-
 
 def _side_by_side(figures: Sequence[DataFrame]) -> DataFrame:
     """Puts one-row tables with different columns into a single row."""
@@ -74,19 +71,6 @@ def journal_table_audit(
     return _side_by_side([coverage, consolidation_totals(journals.consolidate_by_title(summary)), published, cited])
 
 
-def is_garbled(title: str) -> Column:
-    return F.col(title).rlike("|".join(GARBLED_MARKS))
-
-
-def title_fix_worklist(summary: DataFrame) -> DataFrame:
-    """Journals without an override whose title is `missing` or `garbled`, the busiest first."""
-    reason = F.when(F.col("source_name").isNull(), "missing").when(is_garbled("source_name"), "garbled")
-    problems = summary.where("NOT overridden").select(
-        "issn_l", "source_name", reason.alias("reason"), journals.activity().alias("activity")
-    )
-    return with_rank(problems.dropna(subset="reason"), [F.desc("activity"), "issn_l"])
-
-
 def _names_a_unit() -> Column:
     return F.col("status").isin("department", "school")
 
@@ -157,3 +141,17 @@ def book_funnel(categorized: DataFrame, assignments: DataFrame, window: Years) -
     ]
     typed_books = categorized.where("type = 'book'").join(per_work, "id", "left")
     return typed_books.agg(F.array(*funnels).alias("funnels")).select(F.inline("funnels"))
+
+
+def spot_check_worklist(credited: DataFrame, assignments: DataFrame, max_books: int) -> DataFrame:
+    """The books that rest on a single home authorship, in units that have no more than `max_books`.
+
+    The catalog sometimes tags a stranger with the institution, and nothing in the data gives that away. These
+    are the authors for whom it would change a unit's page most, and so the ones to verify elsewhere.
+    """
+    books = materialize(credited.where(is_confident() & (F.col("category") == "book")).select(*UNIT, "work_id", title().alias("title")))
+    few = books.groupBy(*UNIT).agg(F.count("*").alias("unit_books")).where(F.col("unit_books") <= max_books)
+    authors = assignments.groupBy("work_id").agg(F.count("*").alias("authorships"), F.min("author_id").alias("author_id"))
+    # `few` has at most one row per unit of the org chart.
+    fragile = books.join(F.broadcast(few), UNIT).join(authors.where("authorships = 1"), "work_id")
+    return fragile.select(*UNIT, "unit_books", "work_id", "title", "author_id")

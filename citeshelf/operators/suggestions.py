@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from citeshelf.functions.text import has_text, non_empty, words
 from citeshelf.operators import citations, journals
 from citeshelf.operators.authors import NEEDS_REVIEW
-from citeshelf.operators.classifier import commonest, feature, feature_list, features, predict, total_weight
+from citeshelf.operators.classifier import feature, feature_list, features, predict, total_weight
 from citeshelf.operators.joins import lookup_join, stack_named
+from citeshelf.operators.ranking import commonest
 from citeshelf.sources.scratch import materialize
 
 # A feature needs about this much weight in training before it says more than the label frequencies do.

@@ -90,6 +90,10 @@ class Corpus(Inputs):
     def credited(self) -> DataFrame:
         return units.credited_works(self.credits, self.recent_works)
 
+    @cached_property
+    def credited_with_category(self) -> DataFrame:
+        return units.credited_works(self.credits, self.categorized(self.recent_works))
+
     @cached_property
     def unit_articles(self) -> DataFrame:
         return units.articles(self.credited)

@@ -59,6 +59,11 @@ def label_venues(spark: SparkSession, data_dir: str) -> DataFrame:
     return explorer.with_venue(Inputs(spark, data_dir)["raw_works"]).select("id", "retrieved_at", "venue", "rule")
 
 
+def top_venues(spark: SparkSession, data_dir: str, n: int = explorer.PANEL_SIZE) -> DataFrame:
+    """Ranks the records' venues, with those that cannot be named as one of them."""
+    return explorer.top_venues(Inputs(spark, data_dir)["raw_works"], n)
+
+
 def top_page_funders(spark: SparkSession, data_dir: str, n: int = explorer.PANEL_SIZE) -> DataFrame:
     """Ranks the funders on the landed JSON pages, in either shape of that field."""
     return explorer.top_page_funders(Inputs(spark, data_dir)["work_pages"], n)

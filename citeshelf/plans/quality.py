@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeshelf.operators import quality
+from citeshelf.operators import affiliations, quality, upkeep
+from citeshelf.operators.joins import stack, stack_named
 from citeshelf.operators.versions import latest_where
 from citeshelf.plans.corpus import Corpus
 from citeshelf.settings import Years
+from citeshelf.sources.scratch import materialize
 
 
 def journal_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +21,28 @@ def journal_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_fix_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lists the journals whose title is still missing or garbled."""
-    return quality.title_fix_worklist(Corpus(spark, data_dir).corrected_summary)
+    return upkeep.title_fix_worklist(Corpus(spark, data_dir).corrected_summary)
+
+
+def suggest_title_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proposes title overrides from the sound names that other records give the same ISSN."""
+    corpus = Corpus(spark, data_dir)
+    title_columns = {"works": "source_name", "referenced_works": "source_name", "raw_sources": "display_name"}
+    sightings = stack(corpus[table].select("issn_l", F.col(name).alias("title")) for table, name in title_columns.items())
+    return upkeep.suggest_title_fixes(corpus.corrected_summary, sightings)
+
+
+def audit_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lists the hand-kept overrides and aliases that have no effect, and why."""
+    corpus = Corpus(spark, data_dir)
+    journals = materialize(corpus.enriched_summary.select("issn_l", "publisher"))
+    authors = affiliations.stored_authorships(corpus.current_works).select("author_id")
+    known = {
+        "title_overrides": [journals.select("issn_l")],
+        "publisher_aliases": [journals.select("publisher")],
+        "author_overrides": [authors, corpus.org.unit_names()],
+    }
+    return stack_named({name: upkeep.ineffective_corrections(corpus[name], *known[name]) for name in known}, "lookup")
 
 
 def affiliation_granularity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,3 +70,9 @@ def book_classification_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     corpus = Corpus(spark, data_dir)
     typed_books = corpus.categorized(latest_where(corpus.works, F.col("type") == "book"))
     return quality.book_funnel(typed_books, corpus.assignments, corpus.settings.window())
+
+
+def spot_check_worklist(spark: SparkSession, data_dir: str, max_books: int = 3) -> DataFrame:
+    """Lists the authors worth verifying in another database, because one of a unit's few books rests on them alone."""
+    corpus = Corpus(spark, data_dir)
+    return quality.spot_check_worklist(corpus.credited_with_category, corpus.assignments, max_books)

@@ -26,8 +26,7 @@ def unit_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 def unit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts each unit's articles and citations made, keeping shared appointments apart."""
     corpus = Corpus(spark, data_dir)
-    credited = units.credited_works(corpus.credits, corpus.categorized(corpus.recent_works))
-    return units.unit_stats(credited, corpus.article_citations)
+    return units.unit_stats(corpus.credited_with_category, corpus.article_citations)
 
 
 def unit_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,8 +53,8 @@ def unit_top_cited_works(spark: SparkSession, data_dir: str, n: int = works.TOP_
 def unit_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarises each unit's real books: totals, leading series and most cited titles."""
     corpus = Corpus(spark, data_dir)
-    credited = units.credited_works(corpus.credits, corpus.categorized(corpus.recent_works))
-    return works.books_summary(units.confident_categories(credited), corpus.settings.links, by=UNIT)
+    credited = units.confident_categories(corpus.credited_with_category)
+    return works.books_summary(credited, corpus.settings.links, by=UNIT)
 
 
 def unit_top_journals_published(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:

@@ -20,6 +20,9 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# The reader takes an unquoted empty cell, and this text, for null. Its default would swallow quoted empty text too.
+CSV_NULL = "\uffff null \uffff"
+
 # Cells may hold line breaks, so one task reads a whole file. This keeps each file small enough for that.
 CSV_ROWS_PER_FILE = 1_000_000
 
@@ -41,7 +44,9 @@ def read_csv(locations: Sequence[Location], declared: StructType) -> DataFrame:
     fit its type fails the read.
     """
     paths = [location.pattern for location in locations]
-    reader = locations[0].spark.read.options(**CSV_DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False)
+    reader = locations[0].spark.read.options(
+        **CSV_DIALECT, nullValue=CSV_NULL, multiLine=True, mode="FAILFAST", enforceSchema=False
+    )
     types = {field.name: field.dataType for field in declared}
     header = reader.csv(paths).columns
     return reader.schema(StructType([StructField(name, types.get(name, StringType())) for name in header])).csv(paths)

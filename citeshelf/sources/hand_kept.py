@@ -55,18 +55,16 @@ def parse_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     cut off by a short line or not in its file's header is null.
     """
     places = let(_header("text"), lambda header: F.array(*[F.array_position(header, name) for name in columns]))
-
-    def named(cells: Column) -> Column:
-        picked = [F.get(cells, (F.col("places")[at] - 1).cast("int")) for at in range(len(columns))]
-        return F.struct(*[_value(cell).alias(name) for cell, name in zip(picked, columns)])
-
     lines = (
         files.select("file_name", _text().alias("text"))
-        .withColumn("places", places)
+        .withColumn("places", places.cast("array<int>"))
         .select("file_name", "places", F.posexplode(F.regexp_extract_all("text", F.lit(_RECORD), 1)))
+        .where("pos > 0")
     )
-    records = lines.where("pos > 0").select("file_name", F.inline(F.transform(F.array(_raw_cells("col")), named)))
-    return records.dropna(thresh=2)
+    values = let(_raw_cells("col"), lambda cells: F.transform("places", lambda place: _value(F.get(cells, place - 1))))
+    unless_blank = F.filter(F.array(values), lambda record: F.exists(record, F.isnotnull))
+    records = lines.select("file_name", F.explode(unless_blank).alias("values"))
+    return records.select("file_name", *[F.get("values", at).alias(name) for at, name in enumerate(columns)])
 
 
 def files_without_column(files: DataFrame, column: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter
+from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
@@ -55,7 +56,10 @@ def assert_matches_sql(result: DataFrame, data_dir: Path, name: str) -> None:
     assert_same_table(result.toArrow(), duckdb_over(data_dir).sql(sql_for(name)).to_arrow_table())
 
 
-def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+def in_order(rows: Iterable[Sequence]) -> list[tuple]:
     """The rows as tuples in ascending order, nulls first."""
-    rows = [tuple(row) for row in (result.select(*columns) if columns else result).collect()]
-    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+    return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
+
+
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    return in_order((result.select(*columns) if columns else result).collect())
