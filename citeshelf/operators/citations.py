@@ -93,19 +93,20 @@ def publication_tallies(works: DataFrame) -> DataFrame:
     return works.withColumns({name: count.cast("bigint") for name, count in zip(WORK_COUNTS, counts)})
 
 
-def _per_journal(tallies: DataFrame, by: Sequence[str], counts: Sequence[str]) -> DataFrame:
+def per_journal(tallies: DataFrame, by: Sequence[str], counts: Sequence[str] = ALL_COUNTS) -> DataFrame:
+    """Sums the counts per ISSN and `by`, under the smallest title in each group."""
     sums = [F.sum(name).alias(name) for name in counts]
     return in_journals(tallies).groupBy("issn_l", *by).agg(F.min("source_name").alias("source_name"), *sums)
 
 
 def works_by_journal_year(works: DataFrame) -> DataFrame:
     """Works published per journal and year, split by open access."""
-    return _per_journal(publication_tallies(works), ["publication_year"], WORK_COUNTS)
+    return per_journal(publication_tallies(works), ["publication_year"], WORK_COUNTS)
 
 
 def citations_by_journal(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Adds up citation counts of any finer grain, such as the matrix, per journal and `by`."""
-    return _per_journal(counts, by, CITATION_COUNTS)
+    return per_journal(counts, by, CITATION_COUNTS)
 
 
 def citation_matrix(works: DataFrame, catalog: DataFrame) -> DataFrame:

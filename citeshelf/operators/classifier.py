@@ -22,19 +22,19 @@ def _fixed(value: Column) -> Column:
     return F.rint(value * FIXED_POINT).cast("bigint")
 
 
-def feature(name: Column, weight: Column | float) -> Column:
-    return F.struct(name.alias("feature"), F.lit(weight).cast("double").alias("weight"))
+def feature(weight: Column | float, *name: ColumnOrName) -> Column:
+    """A weighted feature, identified by a 64-bit hash of the parts of its name."""
+    return F.struct(F.xxhash64(*name).alias("feature"), F.lit(weight).cast("double").alias("weight"))
 
 
 def features(kind: str, values: ColumnOrName, weight: float) -> Column:
     """A feature for each distinct non-null entry of a list."""
-    distinct = F.array_distinct(F.array_compact(or_empty(values)))
-    return F.transform(distinct, lambda value: feature(F.concat(F.lit(f"{kind}:"), value), weight))
+    return F.transform(F.array_distinct(F.array_compact(values)), lambda value: feature(weight, F.lit(kind), value))
 
 
 def feature_list(*lists: Column) -> Column:
     """The lists as one, plus a weightless feature that lets an example without evidence take the commonest label."""
-    return F.concat(F.array(feature(F.lit("any"), 0.0)), *map(or_empty, lists))
+    return F.concat(F.array(feature(0.0, F.lit("any"))), *map(or_empty, lists))
 
 
 def _volume() -> Column:

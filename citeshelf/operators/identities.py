@@ -27,20 +27,18 @@ def split_merged_authors(assignments: DataFrame, works: DataFrame, catalog: Data
     """The `person`, from 1, behind each work of each author with interleaved departments.
 
     `n_people` is 1 where the id holds up. `department` is that person's. `basis` says whether the work was
-    placed by its `affiliation`, by the other `evidence` (with a `confidence`), or by `default` with person 1.
+    placed by its `affiliation`, by other `evidence` (with a `confidence` better than even), or by `default`
+    with person 1.
     """
     examples = materialize(_describe_suspects(materialize(assignments), works, catalog))
     predictions = predict(examples.dropna(subset="label"), examples, UNSEEN_SHARE)
-    resembles = F.substring("prediction", F.length("author_id") + 2, F.length("prediction")).alias("resembles")
-    judged = materialize(
-        examples.join(predictions, "id", "left").select("author_id", "work_id", "named", resembles, "confidence")
-    )
+    judged = materialize(examples.join(predictions, "id", "left").drop("id", "label", "features"))
 
     by_affiliation = F.get(F.array_intersect("people", "named"), 0)
-    by_evidence = F.get(F.array_intersect("people", F.array("resembles")), 0)
-    basis = F.when(by_affiliation.isNotNull(), "affiliation").when(by_evidence.isNotNull(), "evidence").otherwise("default")
+    by_evidence = F.when(F.col("confidence") > 0.5, F.get(F.filter("people", _is_predicted), 0))
+    basis = F.when(by_affiliation.isNotNull(), "affiliation").when(by_evidence.isNotNull(), "evidence")
     placed = lookup_join(judged, _people(judged), "author_id").withColumns(
-        {"department": F.coalesce(by_affiliation, by_evidence, F.get("people", 0)), "basis": basis}
+        {"department": F.coalesce(by_affiliation, by_evidence, F.get("people", 0)), "basis": basis.otherwise("default")}
     )
     return placed.select(
         "author_id",
@@ -53,28 +51,48 @@ def split_merged_authors(assignments: DataFrame, works: DataFrame, catalog: Data
     )
 
 
-def _of_author(value: Column) -> Column:
-    """Labels and features are prefixed with the author, which gives every author a model of their own."""
-    return F.concat("author_id", F.lit(" "), value)
+def _label(department: Column) -> Column:
+    """The author is hashed into every label and feature, which gives each author a model of their own."""
+    return F.xxhash64("author_id", department)
 
 
-def _describe_suspects(assignments: DataFrame, works: DataFrame, catalog: DataFrame) -> DataFrame:
-    """A classifier example per suspect author and work, labelled if the authorship `named` one department."""
+def _is_predicted(department: Column) -> Column:
+    return F.col("prediction") == _label(department)
+
+
+def _members(assignments: DataFrame) -> DataFrame:
+    """A row per work and author, with their first `pos` and the departments that they `named` on it."""
     own_departments = F.when(F.col("status") == "department", F.col("departments"))
-    members = (
+    return (
         assignments.where(has_text("author_id"))
         .repartition("work_id")
         .groupBy("work_id", "author_id")
         .agg(sorted_union(F.collect_set(own_departments)).alias("named"), F.min("pos").alias("pos"))
     )
-    suspects = multi_department_authors(assignments).where("pattern = 'interleaved'").select("author_id")
-    authored = materialize(lookup_join(members, suspects, "author_id", hot=hot_keys(assignments, "author_id")))
 
-    # A team is described by its first and last author and by all its members' departments, not pair by pair.
-    leads = members.groupBy("work_id").agg(F.array(F.min_by("author_id", "pos"), F.max_by("author_id", "pos")).alias("leads"))
-    headcounts = members.select("work_id", F.explode("named").alias("name")).groupBy("work_id", "name").count()
-    teams = headcounts.groupBy("work_id").agg(F.collect_list(F.struct("name", "count")).alias("team"))
-    colleagues = F.filter("team", lambda unit: unit["count"] > F.array_contains("named", unit["name"]).cast("int"))
+
+def _with_team(members: DataFrame) -> DataFrame:
+    """Describes each member's co-authors by the `leads`, first and last, and by all their departments (`team`).
+
+    Unlike a row per pair of co-authors, that stays small on a work with thousands of them.
+    """
+    work = Window.partitionBy("work_id")
+    leads = F.array(F.min_by("author_id", "pos").over(work), F.max_by("author_id", "pos").over(work))
+    has_colleague = F.count("*").over(Window.partitionBy("work_id", "named")) > 1
+    described = members.withColumns(
+        {"leads": leads, "all_named": F.collect_set("named").over(work), "has_colleague": has_colleague}
+    )
+    of_others = F.filter("all_named", lambda named: F.col("has_colleague") | (named != F.col("named")))
+    return described.select(
+        *members.columns, F.array_remove("leads", F.col("author_id")).alias("leads"), F.flatten(of_others).alias("team")
+    )
+
+
+def _describe_suspects(assignments: DataFrame, works: DataFrame, catalog: DataFrame) -> DataFrame:
+    """A classifier example per suspect author and work, labelled if the authorship `named` one department."""
+    suspects = multi_department_authors(assignments).where("pattern = 'interleaved'").select("author_id")
+    prolific = hot_keys(assignments, "author_id")
+    authored = materialize(lookup_join(_with_team(_members(assignments)), suspects, "author_id", hot=prolific))
 
     contents = works.select(F.col("id").alias("work_id"), "topic_field", "issn_l", "referenced_works")
     contents = materialize(contents.join(authored.select("work_id").distinct(), "work_id"))
@@ -82,22 +100,22 @@ def _describe_suspects(assignments: DataFrame, works: DataFrame, catalog: DataFr
     cited_journals = cited.groupBy("work_id").agg(F.collect_set("issn_l").alias("cited_journals"))
 
     values = {
-        "lead": F.array_remove("leads", F.col("author_id")),
-        "team": colleagues["name"],
+        "lead": "leads",
+        "team": "team",
         "topic": F.array("topic_field"),
         "journal": F.array(non_empty("issn_l")),
-        "reference": F.col("referenced_works"),
-        "cited_journal": F.col("cited_journals"),
+        "reference": "referenced_works",
+        "cited_journal": "cited_journals",
     }
     evidence = feature_list(*[features(kind, values[kind], weight) for kind, weight in WEIGHTS.items()])
-    described = authored.join(contents, "work_id").join(leads, "work_id")
-    return described.join(teams, "work_id", "left").join(cited_journals, "work_id", "left").select(
+    described = authored.join(contents, "work_id").join(cited_journals, "work_id", "left")
+    return described.select(
         "author_id",
         "work_id",
         "named",
-        _of_author(F.col("work_id")).alias("id"),
-        F.when(F.size("named") == 1, _of_author(F.get("named", 0))).alias("label"),
-        F.transform(evidence, lambda it: feature(_of_author(it["feature"]), it["weight"])).alias("features"),
+        F.monotonically_increasing_id().alias("id"),
+        F.when(F.size("named") == 1, _label(F.get("named", 0))).alias("label"),
+        F.transform(evidence, lambda it: feature(it["weight"], "author_id", it["feature"])).alias("features"),
     )
 
 
@@ -107,11 +125,13 @@ def _people(judged: DataFrame) -> DataFrame:
     A further department is a further person if most of its works resemble its other works more than the
     author's remaining ones, and if no authorship lists it together with another department.
     """
-    departments = judged.select("*", F.explode("named").alias("name")).groupBy("author_id", "name").agg(
+    mentions = judged.withColumn("name", F.explode("named"))
+    departments = mentions.groupBy("author_id", "name").agg(
         F.count("*").alias("n_works"),
-        F.count_if(F.col("resembles") == F.col("name")).alias("recognised"),
+        F.count_if(_is_predicted(F.col("name"))).alias("recognised"),
         F.bool_or(F.size("named") > 1).alias("joint"),
     )
     place = F.row_number().over(Window.partitionBy("author_id").orderBy(F.desc("n_works"), "name"))
     distinct = departments.withColumn("place", place).where("place = 1 OR (2 * recognised > n_works AND NOT joint)")
-    return distinct.groupBy("author_id").agg(F.sort_array(F.collect_list(F.struct("place", "name")))["name"].alias("people"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "name")))
+    return distinct.groupBy("author_id").agg(in_order["name"].alias("people"))

@@ -19,6 +19,8 @@ SMOOTHING_WEIGHT = 20
 # Title words, journal and funders largely repeat what the topic says, so each counts for less.
 SIDE_EVIDENCE = 0.2
 
+_OUTCOME = ["prediction", "confidence", "baseline"]
+
 
 def _predict(training: DataFrame, targets: DataFrame) -> DataFrame:
     return predict(training, targets, floor=SMOOTHING_WEIGHT / max(total_weight(training), 1))
@@ -35,31 +37,32 @@ def suggest_departments(assignments: DataFrame, works: DataFrame, holdout_from:
     authorships = assignments.where(is_labelled | (F.col("status") == NEEDS_REVIEW)).select(
         F.col("work_id").alias("id"), "pos", role.alias("role"), F.get("departments", 0).alias("label")
     )
-    topic = F.coalesce(F.concat(F.lit("="), "topic_field"), F.lit("none")).alias("topic")
-    examples = materialize(authorships.join(works.select("id", topic, "display_name", "issn_l", "funder_names"), "id"))
+    examples = materialize(authorships.join(_describe_works(works), "id"))
+    training, asked = examples.where("role = 'train'"), examples.where("role != 'train'")
+    asked_works = asked.select("id", "features").distinct().withColumn("label", F.lit(None).cast("string"))
+    predicted = _with_topic_baseline(asked, training).join(_predict(training, asked_works), "id", "left")
+    names = {"id": "work_id", "label": "known_department", "prediction": "suggested_department"}
+    return predicted.select("id", "pos", "role", "label", *_OUTCOME).withColumnsRenamed(names)
+
+
+def _describe_works(works: DataFrame) -> DataFrame:
+    """Each work's `features`, and its `topic` in a form in which having none is a topic too."""
+    topic = F.coalesce(F.concat(F.lit("field:"), "topic_field"), F.lit("none"))
     described = feature_list(
-        features("topic", F.array("topic"), 1.0),
+        features("topic", F.array(topic), 1.0),
         features("word", words("display_name"), SIDE_EVIDENCE),
         features("journal", F.array(non_empty("issn_l")), SIDE_EVIDENCE),
         features("funder", "funder_names", SIDE_EVIDENCE),
     )
-    training, asked = examples.where("role = 'train'"), examples.where("role != 'train'")
-    asked_works = asked.drop("pos", "role").withColumn("label", F.lit(None).cast("string")).distinct()
-    predictions = _predict(training.withColumn("features", described), asked_works.withColumn("features", described))
+    return works.select("id", topic.alias("topic"), described.alias("features"))
+
 
+def _with_topic_baseline(asked: DataFrame, training: DataFrame) -> DataFrame:
+    """Adds as `baseline` the commonest training label of the same topic, or else of all."""
     usual = commonest("label", "count").alias("baseline")
-    usual_per_topic = training.groupBy("topic", "label").count().groupBy("topic").agg(usual)
-    usual_overall = training.groupBy("label").count().agg(usual).scalar()
-    with_baseline = lookup_join(asked.select("id", "pos", "role", "label", "topic"), usual_per_topic, "topic", "left")
-    return with_baseline.join(predictions, "id", "left").select(
-        F.col("id").alias("work_id"),
-        "pos",
-        "role",
-        F.col("label").alias("known_department"),
-        F.col("prediction").alias("suggested_department"),
-        "confidence",
-        F.coalesce("baseline", usual_overall).alias("baseline"),
-    )
+    per_topic = training.groupBy("topic", "label").count().groupBy("topic").agg(usual)
+    overall = training.groupBy("label").count().agg(usual).scalar()
+    return lookup_join(asked, per_topic, "topic", "left").withColumn("baseline", F.coalesce("baseline", overall))
 
 
 def infer_journal_subjects(works: DataFrame, catalog: DataFrame, metadata: DataFrame) -> DataFrame:
@@ -71,23 +74,27 @@ def infer_journal_subjects(works: DataFrame, catalog: DataFrame, metadata: DataF
         "published": citations.publication_tallies(works),
         "cited": citations.citation_tallies(works, catalog, by=["topic_field"]),
     }
-    per_topic = citations.in_journals(stack_named(sides, "side")).groupBy("side", "issn_l", "source_name", "topic_field")
-    counts = materialize(per_topic.agg(*[F.sum(name).alias(name) for name in citations.ALL_COUNTS]))
+    counts = materialize(citations.per_journal(stack_named(sides, "side"), ["side", "topic_field"]))
     summary = citations.journal_summary(counts.where("side = 'published'"), counts.where("side = 'cited'"))
+    profiled = journals.merge_metadata(summary, metadata).join(_topic_profiles(counts), "issn_l", "left")
+    described = feature_list(F.col("topics"), features("word", words("source_name"), 1.0))
+    examples = profiled.select("issn_l", "subject_field", described, "baseline")
+    examples = materialize(examples.toDF("id", "label", "features", "baseline"))
 
-    topics = counts.dropna(subset="topic_field").groupBy("issn_l", "side", "topic_field")
-    topics = topics.agg(F.sum(F.coalesce("works_total", "citations_total")).alias("count"))
-    profiles = topics.withColumn("citing_topic", F.when(F.col("side") == "cited", F.col("topic_field"))).groupBy("issn_l").agg(
-        F.collect_list(feature(F.concat_ws(":", "side", "topic_field"), F.sqrt("count"))).alias("topics"),
-        commonest("citing_topic", "count").alias("baseline"),
+    predicted = examples.join(_predict(examples.dropna(subset="label"), examples), "id", "left")
+    names = {"id": "issn_l", "label": "known_field", "prediction": "predicted_field"}
+    return predicted.select("id", "label", *_OUTCOME).withColumnsRenamed(names)
+
+
+def _topic_profiles(counts: DataFrame) -> DataFrame:
+    """Per journal, a feature for each topic on each side. Square roots keep busy journals from being the model."""
+    topics = counts.dropna(subset="topic_field").withColumns(
+        {
+            "count": F.coalesce("works_total", "citations_total"),
+            "citing_topic": F.when(F.col("side") == "cited", F.col("topic_field")),
+        }
     )
-    described = feature_list(F.col("topics"), features("word", words("source_name"), 1.0)).alias("features")
-    labelled = journals.merge_metadata(summary, metadata).join(profiles, "issn_l", "left")
-    examples = materialize(labelled.select("issn_l", "subject_field", described, "baseline").toDF("id", "label", "features", "baseline"))
-    return examples.join(_predict(examples.dropna(subset="label"), examples), "id", "left").select(
-        F.col("id").alias("issn_l"),
-        F.col("label").alias("known_field"),
-        F.col("prediction").alias("predicted_field"),
-        "confidence",
-        "baseline",
+    return topics.groupBy("issn_l").agg(
+        F.collect_list(feature(F.sqrt("count"), "side", "topic_field")).alias("topics"),
+        commonest("citing_topic", "count").alias("baseline"),
     )

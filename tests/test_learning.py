@@ -130,7 +130,7 @@ def test_two_people_are_split_but_a_joint_appointment_and_a_move_are_not(frame):
         ("merged", 2, 2, "Surgery", 3),
     ]
     assert rows_of(split.where("work_id LIKE 'merged None%'"), "work_id", "person", "basis") == [
-        ("merged None None 2020", 1, "evidence"),
+        ("merged None None 2020", 1, "default"),
         ("merged None bones 2020", 2, "evidence"),
         ("merged None maps 2020", 1, "evidence"),
     ]
