@@ -16,7 +16,6 @@ from citeshelf.session import session
 from citeshelf.sources.files import MissingInputError
 from citeshelf.sources.formats import CSV_DIALECT, JSON_DIALECT
 from citeshelf.sources.inputs import Inputs
-from citeshelf.sources.tables import RetrievedTable
 from citeshelf.streaming.tables import LiveTables
 
 WRITE_OPTIONS = {"parquet": {}, "csv": CSV_DIALECT, "json": JSON_DIALECT}
@@ -68,10 +67,13 @@ def _stream(args: argparse.Namespace) -> None:
 
 
 def _status(args: argparse.Namespace) -> None:
-    for name, output in Workspace(session(), args.out).outputs().items():
-        retrieved = output.retrieved_at() if isinstance(output, RetrievedTable) else None
-        for version in output.current():
-            print(name, version.folder, *([f"retrieved {retrieved.isoformat()}"] if retrieved else []), sep="\t")
+    workspace = Workspace(session(), args.out)
+    for output in workspace.outputs():
+        for version in output.superseded() if args.superseded else output.current():
+            print(output.location.name, version.folder, sep="\t")
+    for table in (workspace.corpus, workspace.cited_works):
+        if table.exists() and not args.superseded:
+            print(table.location.name, f"retrieved at {table.retrieved_at()}", sep="\t")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -82,7 +84,10 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("citeshelf", description="Where an institution publishes and what it cites.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     commands.add_parser("list", help="describe all reports").set_defaults(run=_list_reports)
-    commands.add_parser("status", parents=[out], help="show where the current outputs lie").set_defaults(run=_status)
+
+    command = commands.add_parser("status", parents=[out], help="show where the current outputs lie")
+    command.add_argument("--superseded", action="store_true", help="show the versions no longer in use instead")
+    command.set_defaults(run=_status)
 
     command = commands.add_parser("refresh", parents=[data, out], help="run or resume the routine refresh")
     command.add_argument("--no-units", action="store_true", help="skip the classification and the unit document")
@@ -91,7 +96,7 @@ def _parser() -> argparse.ArgumentParser:
     command = commands.add_parser("report", parents=[data], help="show or save one report")
     command.add_argument("name")
     command.add_argument("--out", help="the workspace folder, for a report that stores tables")
-    command.add_argument("--set", type=_assignment, action="append", default=[], help="a parameter, as NAME=JSON or NAME=text")
+    command.add_argument("--set", type=_assignment, action="append", default=[], help="NAME=VALUE, as JSON or text")
     command.add_argument("--save", help="a new folder to write all rows to")
     command.add_argument("--format", choices=WRITE_OPTIONS, default="parquet")
     command.add_argument("--rows", type=int, default=40, help="how many rows to show without --save")

@@ -16,6 +16,15 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def named(**columns: ColumnOrName) -> list[Column]:
+    """The columns under the names they are passed by, for `select` and `agg`."""
+    return [as_column(column).alias(name) for name, column in columns.items()]
+
+
+def struct_of(**fields: ColumnOrName) -> Column:
+    return F.struct(*named(**fields))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with `value` evaluated once however often the body uses it.
 

@@ -24,11 +24,13 @@ def journal_table(workspace: Workspace) -> DataFrame:
     """The by-title table, or the per-ISSN summary in its shape (without `rank`) if there is none yet."""
     if workspace.summary_by_title.exists():
         return workspace.summary_by_title.read()
-    log.warning("There is no by-title table at %s, so each ISSN stands for a journal.", workspace.summary_by_title.location)
+    log.warning("There is no by-title table in %s, so each ISSN stands for a journal.", workspace.root)
     return journals.unconsolidated(workspace.summary.read())
 
 
-def build_overview(workspace: Workspace, inputs: Inputs, works: DataFrame, generated_at: datetime | None = None) -> DataFrame:
+def build_overview(
+    workspace: Workspace, inputs: Inputs, works: DataFrame, generated_at: datetime | None = None
+) -> DataFrame:
     """Replaces the overview document and returns its figures as read back from the files."""
     by_title = journal_table(workspace)
     if "rank" not in by_title.columns:

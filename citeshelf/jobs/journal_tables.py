@@ -13,7 +13,9 @@ from citeshelf.sources import hand_kept
 log = logging.getLogger(__name__)
 
 
-def aggregate_counts(workspace: Workspace, works: DataFrame, catalog: DataFrame, targets: DataFrame | None = None) -> None:
+def aggregate_counts(
+    workspace: Workspace, works: DataFrame, catalog: DataFrame, targets: DataFrame | None = None
+) -> None:
     """Rebuilds the four count tables and the summary, and with `targets` its slices. References are read once."""
     workspace.works_by_journal_year.replace(citations.works_by_journal_year(works))
     workspace.citation_matrix.replace(citations.citation_matrix(works, catalog))

@@ -1,4 +1,4 @@
-"""Resumable loads of catalog data. What is stored is the record of progress, so there is nothing to fall out of step."""
+"""Resumable loads of catalog data. The stored rows are themselves the record of progress."""
 
 from __future__ import annotations
 
@@ -31,7 +31,9 @@ def ingest_pages(workspace: Workspace, pages: DataFrame, home_ids: Sequence[str]
     log.info("Pages retrieved up to %s are loaded.", table.retrieved_at())
 
 
-def resolve_cited_works(workspace: Workspace, works: DataFrame, referenced_works: DataFrame, renew: bool = False) -> None:
+def resolve_cited_works(
+    workspace: Workspace, works: DataFrame, referenced_works: DataFrame, renew: bool = False
+) -> None:
     """Stores the journal and year of the cited works not yet in `cited_works`, or with `renew` of all of them."""
     table = workspace.cited_works
     wanted = citations.cited_ids(works)

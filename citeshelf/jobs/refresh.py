@@ -17,21 +17,31 @@ log = logging.getLogger(__name__)
 Stage = Callable[[Workspace, Inputs], object]
 
 
+def _load_pages(out: Workspace, inputs: Inputs) -> None:
+    loading.ingest_pages(out, inputs["work_pages"], inputs.settings.home_ids)
+
+
 def _store_corpus(out: Workspace, inputs: Inputs) -> None:
     out.corpus.replace(changes.refreshed_corpus(inputs["works"], records.stored_works(out.page_rows.read())))
 
 
+def _resolve_cited_works(out: Workspace, inputs: Inputs) -> None:
+    loading.resolve_cited_works(out, out.corpus.read(), inputs["referenced_works"], renew=True)
+
+
 def _classify(out: Workspace, inputs: Inputs) -> None:
     org = OrgChart(inputs["org_chart"], inputs["school_patterns"])
     departments.classify_corpus(out, out.corpus.read(), org, inputs["author_overrides"], inputs.settings.fallbacks)
 
 
+def _build_unit_pages(out: Workspace, inputs: Inputs) -> None:
+    dashboards.build_unit_pages(out, inputs, out.corpus.read(), out.cited_works.read())
+
+
 OVERVIEW_STAGES: dict[str, Stage] = {
-    "pages": lambda out, inputs: loading.ingest_pages(out, inputs["work_pages"], inputs.settings.home_ids),
+    "pages": _load_pages,
     "corpus": _store_corpus,
-    "cited_works": lambda out, inputs: loading.resolve_cited_works(
-        out, out.corpus.read(), inputs["referenced_works"], renew=True
-    ),
+    "cited_works": _resolve_cited_works,
     "counts": lambda out, _: journal_tables.aggregate_counts(out, out.corpus.read(), out.cited_works.read()),
     "metadata": lambda out, inputs: loading.collect_journal_metadata(out, inputs["raw_sources"], renew=True),
     "merge": lambda out, _: journal_tables.merge_metadata(out),
@@ -40,10 +50,7 @@ OVERVIEW_STAGES: dict[str, Stage] = {
     "overview": lambda out, inputs: dashboards.build_overview(out, inputs, out.corpus.read()),
 }
 
-UNIT_STAGES: dict[str, Stage] = {
-    "classify": _classify,
-    "unit_pages": lambda out, inputs: dashboards.build_unit_pages(out, inputs, out.corpus.read(), out.cited_works.read()),
-}
+UNIT_STAGES: dict[str, Stage] = {"classify": _classify, "unit_pages": _build_unit_pages}
 
 
 def refresh(workspace: Workspace, inputs: Inputs, with_units: bool = True) -> list[str]:

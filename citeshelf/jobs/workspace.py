@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from citeshelf.sources import schemas
-from citeshelf.sources.files import Location
+from citeshelf.sources.files import VISIBLE, Location
 from citeshelf.sources.scratch import scratch_folder
 from citeshelf.sources.tables import CsvTable, JsonDocument, ParquetTable, RetrievedTable, VersionedFolder
 
@@ -44,5 +44,6 @@ class Workspace:
         self.overview = JsonDocument(root / "overview")
         self.unit_pages = JsonDocument(root / "unit_pages")
 
-    def outputs(self) -> dict[str, VersionedFolder]:
-        return {name: output for name, output in vars(self).items() if isinstance(output, VersionedFolder)}
+    def outputs(self) -> list[VersionedFolder]:
+        """Whatever has been written so far, by streams too."""
+        return [VersionedFolder(folder) for folder in self.root.glob(VISIBLE)]

@@ -8,7 +8,7 @@ from dataclasses import asdict
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citeshelf.functions.columns import constant, let
+from citeshelf.functions.columns import constant, let, named, struct_of
 from citeshelf.functions.json_text import decode_whole
 from citeshelf.functions.lists import joined, or_empty, sorted_union
 from citeshelf.functions.text import has_text
@@ -18,6 +18,8 @@ from citeshelf.operators.phrases import with_phrases
 from citeshelf.settings import Fallback
 from citeshelf.sources import schemas
 
+_FALLBACKS = "array<struct<institution_id: string, school: string, label: string>>"
+
 
 def stored_authorships(works: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """A row per home authorship stored on the works, with their `keep` columns. Unreadable JSON gives none."""
@@ -34,24 +36,23 @@ def stored_authorships(works: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def _unit_phrases(org: OrgChart) -> DataFrame:
     """Department names and school keywords. Meanings sort so that the longest department comes first."""
-    names = org.departments.select(
-        F.col("department").alias("phrase"), (-F.length("department")).alias("order"), "department", "schools", "settled"
-    )
-    keywords = org.school_patterns.select(F.col("pattern").alias("phrase"), F.array("school_or_division").alias("schools"))
+    longest_first = -F.length("department")
+    names = org.departments.select(*named(phrase="department", order=longest_first), "department", "schools", "settled")
+    keywords = org.school_patterns.select(*named(phrase="pattern", schools=F.array("school_or_division")))
     return stack([names, keywords])
 
 
 def _interpret(found: Column) -> Column:
     """What the phrases found in one string amount to: `department`, its `charted` schools, and `schools`."""
-    named = F.flatten(F.filter(found, lambda meaning: meaning["department"].isNull())["schools"])
+    named_schools = F.flatten(F.filter(found, lambda meaning: meaning["department"].isNull())["schools"])
 
     def decide(best: Column) -> Column:
         schools = (
-            F.when(best.isNull(), named)
+            F.when(best.isNull(), named_schools)
             .when(best["settled"], best["schools"])
-            .otherwise(F.array_intersect(best["schools"], named))
+            .otherwise(F.array_intersect(best["schools"], named_schools))
         )
-        return F.struct(best["department"].alias("department"), best["schools"].alias("charted"), schools.alias("schools"))
+        return struct_of(department=best["department"], charted=best["schools"], schools=schools)
 
     return let(F.array_min(F.filter(found, lambda meaning: meaning["department"].isNotNull())), decide)
 
@@ -67,7 +68,8 @@ def match_affiliations(authorships: DataFrame, org: OrgChart) -> DataFrame:
     name the school as well, or the department stands with `school_ambiguous`. Keywords name a school alone.
     """
     strings = authorships.select(F.explode("raw_affiliations").alias("affiliation")).dropna().distinct()
-    found = with_phrases(strings.withColumn("texts", F.array("affiliation")), ["affiliation"], "texts", _unit_phrases(org))
+    listed = strings.withColumn("texts", F.array("affiliation"))
+    found = with_phrases(listed, ["affiliation"], "texts", _unit_phrases(org))
     return found.withColumn("match", let(F.flatten("found"), _interpret)).select(
         "affiliation",
         "match.department",
@@ -82,7 +84,7 @@ def classify_authorships(authorships: DataFrame, org: OrgChart, fallbacks: Seque
     That is a `department` name in any of its strings, else a `school` keyword, else an `institution` id with
     a fallback; otherwise it is `unclassified`. `matches` keeps the detail of the strings that name a department.
     """
-    known = constant(list(map(asdict, fallbacks)), "array<struct<institution_id: string, school: string, label: string>>")
+    known = constant([asdict(fallback) for fallback in fallbacks], _FALLBACKS)
     tagged = F.filter(known, lambda fallback: F.array_contains("institution_ids", fallback["institution_id"]))
     status = (
         F.when(F.size("matches") > 0, "department")
@@ -95,6 +97,7 @@ def classify_authorships(authorships: DataFrame, org: OrgChart, fallbacks: Seque
         .when(F.col("status") == "school", F.col("found.schools"))
         .otherwise(F.array("tagged.school"))
     )
+    first_text = F.array_min(F.array_remove("raw_affiliations", ""))
     return (
         with_phrases(authorships, ["work_id", "pos"], "raw_affiliations", _unit_phrases(org))
         .withColumns({"found": F.transform("found", _interpret), "tagged": tagged})
@@ -109,9 +112,7 @@ def classify_authorships(authorships: DataFrame, org: OrgChart, fallbacks: Seque
             F.when(F.col("status") == "institution", F.get("tagged.label", 0)).alias("label"),
             "matches",
             F.exists("raw_affiliations", has_text).alias("has_text"),
-            F.when(F.col("status") == "unclassified", F.array_min(F.array_remove("raw_affiliations", ""))).alias(
-                "sample_affiliation"
-            ),
+            F.when(F.col("status") == "unclassified", first_text).alias("sample_affiliation"),
         )
     )
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from citeshelf.functions.columns import named, struct_of
 from citeshelf.functions.lists import joined, sorted_union, text_list
 from citeshelf.functions.numbers import known_year
 from citeshelf.functions.text import has_text, non_empty, strip
@@ -17,8 +18,13 @@ SHARED_APPOINTMENT = "shared_appointment_unresolved"
 NEEDS_REVIEW = "needs_review"
 
 
-def _unit(kind: str, name: Column, schools: Column, parents: Column) -> Column:
-    return F.struct(F.lit(kind).alias("unit_kind"), name.alias("unit"), schools.alias("schools"), parents.alias("parents"))
+def _department_unit(match: Column) -> Column:
+    schools = F.array_intersect(match["charted"], "schools")
+    return struct_of(unit_kind=F.lit("department"), unit=match["department"], schools=schools, parents=match["charted"])
+
+
+def _school_unit(name: Column) -> Column:
+    return struct_of(unit_kind=F.lit("school"), unit=name, schools=F.array(name), parents=text_list())
 
 
 def author_standing(classified: DataFrame) -> DataFrame:
@@ -27,17 +33,9 @@ def author_standing(classified: DataFrame) -> DataFrame:
     A school is dropped if one of the author's departments belongs to it: that is the same appointment given
     in less detail, not a second one.
     """
-
-    def department(match: Column) -> Column:
-        return _unit("department", match["department"], F.array_intersect(match["charted"], "schools"), match["charted"])
-
-    def school(name: Column) -> Column:
-        return _unit("school", name, F.array(name), text_list())
-
-    units = F.when(F.col("status") == "department", F.transform("matches", department))
-    mentions = classified.where(has_text("author_id")).select(
-        "author_id", "work_id", F.inline(units.otherwise(F.transform("schools", school)))
-    )
+    departments = F.when(F.col("status") == "department", F.transform("matches", _department_unit))
+    units = departments.otherwise(F.transform("schools", _school_unit))
+    mentions = classified.where(has_text("author_id")).select("author_id", "work_id", F.inline(units))
     standing = mentions.groupBy("author_id", "unit_kind", "unit", "parents").agg(
         sorted_union(F.collect_set("schools")).alias("schools"), F.count_distinct("work_id").alias("n_works")
     )
@@ -47,12 +45,12 @@ def author_standing(classified: DataFrame) -> DataFrame:
 
 
 def _verdict(status: Column, departments: Column, schools: Column) -> Column:
-    return F.struct(status.alias("status"), departments.alias("departments"), schools.alias("schools"))
+    return struct_of(status=status, departments=departments, schools=schools)
 
 
 def _overrides(author_overrides: DataFrame, org: OrgChart) -> DataFrame:
     """The `manual` verdict per author. Entries for unknown units are ignored; of several, the smallest wins."""
-    entries = author_overrides.select(strip("author_id").alias("author_id"), strip("department_or_school").alias("unit"))
+    entries = author_overrides.select(*named(author_id=strip("author_id"), unit=strip("department_or_school")))
     charted = entries.where(has_text("author_id")).join(org.departments, F.col("unit") == F.col("department"), "left")
     is_school = F.col("department").isNull()
     schools = F.when(is_school, F.array("unit")).when(F.col("settled"), F.col("schools")).otherwise(text_list())

@@ -12,8 +12,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citeshelf.functions.columns import struct_of
+from citeshelf.functions.numbers import or_zero
 from citeshelf.operators import journals, publishers, units, works
-from citeshelf.operators.joins import stack
+from citeshelf.operators.joins import side_by_side, stack
 from citeshelf.operators.units import UNIT
 from citeshelf.settings import Links, Years
 from citeshelf.sources import schemas
@@ -26,12 +28,12 @@ UNIT_GROUPS = {"school": "schools", "department": "departments"}
 _ENTRY_FIELDS = {"trends": ("year", "count"), "top_cited_works": ("title", "citations")}
 
 
-def retrieval_stamps(works: DataFrame, referenced_works: DataFrame) -> DataFrame:
+def retrieval_stamps(own_works: DataFrame, referenced_works: DataFrame) -> DataFrame:
     """When each table was last retrieved, and whether that was on the same day in UTC."""
-    names = ["works_retrieved_at", "referenced_works_retrieved_at"]
-    times = stack(table.select(F.col("retrieved_at").alias(name)) for table, name in zip((works, referenced_works), names))
-    first_day, second_day = (F.floor(F.unix_micros(F.max(name)) / MICROSECONDS_PER_DAY) for name in names)
-    return times.agg(*[F.max(name).alias(name) for name in names], (first_day == second_day).alias("same_day"))
+    tables = {"works_retrieved_at": own_works, "referenced_works_retrieved_at": referenced_works}
+    stamps = side_by_side([table.agg(F.max("retrieved_at").alias(name)) for name, table in tables.items()])
+    first_day, second_day = (F.floor(F.unix_micros(name) / MICROSECONDS_PER_DAY) for name in tables)
+    return stamps.withColumn("same_day", first_day == second_day)
 
 
 def _gather(sections: Mapping[str, DataFrame], by: Sequence[str] = ()) -> DataFrame:
@@ -81,16 +83,15 @@ def overview_document(
 ) -> DataFrame:
     """The overview over the whole corpus. In place of the table of all journals it points to side files."""
     lists = _work_lists(categorized, links) | {"top_publishers": publishers.top_publishers(summary, publisher_aliases)}
-    other_types = works.other_work_types(categorized).select(-F.col("count"), "type", "count", "total")
     details = {
         "stamps": stamps,
         "stats": works.overview_stats(categorized),
         "journals": journals.top_journals(by_title),
         "subjects": journals.top_subjects(by_title),
-        "other": other_types,
+        "other": works.other_work_types(categorized).select(F.negate("count").alias("order"), "*"),
     }
-    breakdown = F.transform("other", lambda it: F.struct(it["type"].alias("name"), it["type"], it["count"], it["total"]))
-    other = F.struct(F.coalesce(F.get("other.total", 0), F.lit(0)).alias("count"), breakdown.alias("breakdown"))
+    breakdown = F.transform("other", lambda entry: entry.withField("name", entry["type"]).dropFields("order"))
+    other = struct_of(count=or_zero(F.get("other.total", 0)), breakdown=breakdown)
     return _gather(lists | details | _book_sections(categorized, links)).select(
         F.lit(generated_at).alias("generated_at"),
         *[F.get("stamps", 0)[name].alias(name) for name in stamps.columns],
@@ -115,7 +116,7 @@ def unit_document(
 ) -> DataFrame:
     """Every unit's page, keyed by its name under `schools` or `departments`."""
     lists = _work_lists(units.articles(credited), links, UNIT) | dict(journal_lists)
-    books = _book_sections(units.confident_categories(credited), links, UNIT)
+    books = _book_sections(units.books(credited), links, UNIT)
     details = {"stats": stats, "listing": directory.select(*UNIT, "school_or_division")}
     page = F.struct(
         *[F.get("stats", 0)[name].alias(name) for name in stats.drop(*UNIT).columns],
@@ -137,7 +138,7 @@ def unit_document(
 
 
 def _entry(section: str, pos: Column, name: Column, value: Column) -> Column:
-    return F.struct(F.lit(section).alias("section"), pos.alias("pos"), name.cast("string").alias("name"), value.alias("value"))
+    return struct_of(section=F.lit(section), pos=pos, name=name.cast("string"), value=value)
 
 
 def _figure_entries(section: str, paths: Sequence[str]) -> Column:
@@ -164,7 +165,8 @@ def overview_entries(document: DataFrame, journal_table: DataFrame) -> DataFrame
 
 def unit_entries(document: DataFrame) -> DataFrame:
     """Every unit's figures as flat rows of `section`, `pos`, `name` and `value`."""
-    kinds = document.unpivot([], [F.col(group).alias(kind) for kind, group in UNIT_GROUPS.items()], "unit_kind", "pages")
+    groups = [F.col(group).alias(kind) for kind, group in UNIT_GROUPS.items()]
+    kinds = document.unpivot([], groups, "unit_kind", "pages")
     pages = kinds.select("unit_kind", F.explode("pages").alias("unit", "page")).select(*UNIT, "page.*")
     stats = [name for name, data_type in pages.dtypes if data_type == "bigint"]
     return _entries(pages, {"stats": stats, "books": ["books.count"]}, by=UNIT)

@@ -81,7 +81,8 @@ def top_venues(raw_works: DataFrame, n: int = PANEL_SIZE) -> DataFrame:
 
 def _funder_labels(funders: Column) -> Column:
     def label(funder: Column) -> Column:
-        return first_non_empty(funder["name"], funder["display_name"], last_segment(funder["id"]), default="Unknown Funder")
+        names = funder["name"], funder["display_name"], last_segment(funder["id"])
+        return first_non_empty(*names, default="Unknown Funder")
 
     return F.explode(F.transform(funders, label))
 

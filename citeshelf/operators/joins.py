@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Combining tables, with joins that stay balanced when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
@@ -29,6 +29,12 @@ def stack_named(tables: Mapping[str, DataFrame], column: str) -> DataFrame:
     return stack(table.select(F.lit(name).alias(column), "*") for name, table in tables.items())
 
 
+def side_by_side(figures: Iterable[DataFrame]) -> DataFrame:
+    """Puts one-row tables with different columns into a single row."""
+    stacked = stack(figures)
+    return stacked.agg(*[F.max(name).alias(name) for name in stacked.columns])
+
+
 def fits_broadcast(row_count: int) -> bool:
     """Whether so many narrow rows, a key and a few numbers each, may be sent to every executor."""
     return row_count <= MAX_BROADCAST_ROWS

@@ -45,12 +45,17 @@ def departments(chart: DataFrame) -> DataFrame:
     enough to know its schools, which is not so for separate departments that happen to share a name.
     """
     columns = [F.col("`" + school.replace("`", "``") + "`").cast("string").alias(school) for school in chart.columns]
-    cells = chart.unpivot([], columns, "school", "cell")
-    named = cells.withColumn("department", strip(F.regexp_replace("cell", JOINT_NOTE, ""))).where(has_text("department"))
-    return named.groupBy("department").agg(
-        F.sort_array(F.collect_set("school")).alias("schools"),
-        F.bool_or(F.col("cell").rlike(JOINT_NOTE)).alias("is_joint"),
-    ).withColumn("settled", F.col("is_joint") | (F.size("schools") == 1))
+    return (
+        chart.unpivot([], columns, "school", "cell")
+        .withColumn("department", strip(F.regexp_replace("cell", JOINT_NOTE, "")))
+        .where(has_text("department"))
+        .groupBy("department")
+        .agg(
+            F.sort_array(F.collect_set("school")).alias("schools"),
+            F.bool_or(F.col("cell").rlike(JOINT_NOTE)).alias("is_joint"),
+        )
+        .withColumn("settled", F.col("is_joint") | (F.size("schools") == 1))
+    )
 
 
 def department_lookup(chart: DataFrame) -> DataFrame:

@@ -32,7 +32,9 @@ def apply_aliases(rows: DataFrame, publisher_aliases: DataFrame) -> DataFrame:
     return looked_up.withColumn("publisher", F.coalesce("canonical", "publisher")).select(*rows.columns)
 
 
-def top_publishers(summary: DataFrame, publisher_aliases: DataFrame, n: int = TOP_N, by: Sequence[str] = ()) -> DataFrame:
+def top_publishers(
+    summary: DataFrame, publisher_aliases: DataFrame, n: int = TOP_N, by: Sequence[str] = ()
+) -> DataFrame:
     """The publishers with the most works published, of any source type."""
     totals = _with_publisher(summary).groupBy(*by, "publisher").agg(F.sum("works_total").alias("works_total"))
     return top_counts(apply_aliases(totals, publisher_aliases), "publisher", n, by, weight="works_total")

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citeshelf.functions.columns import named, struct_of
 from citeshelf.functions.numbers import total
 from citeshelf.functions.text import has_text
 from citeshelf.operators import citations, journals
 from citeshelf.operators.affiliations import classify_works
 from citeshelf.operators.authors import NEEDS_REVIEW, SHARED_APPOINTMENT
-from citeshelf.operators.joins import stack
+from citeshelf.operators.joins import side_by_side
 from citeshelf.operators.org_chart import OrgChart
 from citeshelf.operators.ranking import top_n
 from citeshelf.operators.records import flatten_sources
@@ -23,12 +22,6 @@ from citeshelf.settings import Years
 from citeshelf.sources.scratch import materialize
 
 
-def _side_by_side(figures: Sequence[DataFrame]) -> DataFrame:
-    """Puts one-row tables with different columns into a single row."""
-    stacked = stack(figures)
-    return stacked.agg(*[F.max(name).alias(name) for name in stacked.columns])
-
-
 def metadata_coverage(summary: DataFrame) -> DataFrame:
     """How many journals there are, and how many have a publisher, no title, or neither title nor ISSN."""
     return journals.with_text_columns(summary, ["publisher"]).agg(
@@ -68,7 +61,7 @@ def journal_table_audit(
         total("citations_total", F.col("resolved") & ~has_text("issn_l")).alias("edges_without_issn"),
     )
     coverage = metadata_coverage(summary).drop("unidentified")
-    return _side_by_side([coverage, consolidation_totals(journals.consolidate_by_title(summary)), published, cited])
+    return side_by_side([coverage, consolidation_totals(journals.consolidate_by_title(summary)), published, cited])
 
 
 def _names_a_unit() -> Column:
@@ -103,16 +96,17 @@ def sampled_affiliation_granularity(works: DataFrame, org: OrgChart, recent: Yea
         F.count("*").alias("recent_works"), F.least(F.count("*"), F.lit(sample_size)).alias("sampled_works")
     )
     classified = classify_works(sample, org)
-    return _side_by_side([sizes, classified.agg(F.count("*").alias("sampled_authorships"), _named_share())])
+    return side_by_side([sizes, classified.agg(F.count("*").alias("sampled_authorships"), _named_share())])
 
 
 def footnote_citation_skew(credited: DataFrame, citations: DataFrame, n: int = TOP_WORKS) -> DataFrame:
     """Per unit, the footnote articles that cite most, beside the footnotes' share of its works and citations."""
     made = with_citations_made(credited.where(is_article()), citations)
     made = materialize(made.select(*UNIT, "work_id", "credit", "citations_made"))
+    by_footnotes = total("citations_made", ~is_confident())
     shares = made.groupBy(*UNIT).agg(
         (F.count_if(~is_confident()) / F.count("*")).alias("footnote_work_share"),
-        F.try_divide(total("citations_made", ~is_confident()), F.sum("citations_made")).alias("footnote_citation_share"),
+        F.try_divide(by_footnotes, F.sum("citations_made")).alias("footnote_citation_share"),
     )
     footnotes = made.where(~is_confident()).drop("credit")
     return top_n(footnotes, [F.desc("citations_made"), "work_id"], n, by=UNIT).join(shares, UNIT)
@@ -135,12 +129,13 @@ def book_funnel(categorized: DataFrame, assignments: DataFrame, window: Years) -
         "confident": is_book & F.col("is_confident"),
         "footnote_only": is_book & ~F.col("is_confident") & F.col("is_shared"),
     }
-    funnels = [
-        F.struct(F.lit(scope).alias("scope"), *[F.count_if(within & passed).alias(name) for name, passed in stages.items()])
-        for scope, within in {"all": F.lit(True), "window": window.hold_year("publication_year")}.items()
-    ]
+
+    def funnel(scope: str, within: Column) -> Column:
+        return struct_of(scope=F.lit(scope), **{name: F.count_if(within & passed) for name, passed in stages.items()})
+
+    funnels = F.array(funnel("all", F.lit(True)), funnel("window", window.hold_year("publication_year")))
     typed_books = categorized.where("type = 'book'").join(per_work, "id", "left")
-    return typed_books.agg(F.array(*funnels).alias("funnels")).select(F.inline("funnels"))
+    return typed_books.agg(funnels.alias("funnels")).select(F.inline("funnels"))
 
 
 def spot_check_worklist(credited: DataFrame, assignments: DataFrame, max_books: int) -> DataFrame:
@@ -149,9 +144,10 @@ def spot_check_worklist(credited: DataFrame, assignments: DataFrame, max_books:
     The catalog sometimes tags a stranger with the institution, and nothing in the data gives that away. These
     are the authors for whom it would change a unit's page most, and so the ones to verify elsewhere.
     """
-    books = materialize(credited.where(is_confident() & (F.col("category") == "book")).select(*UNIT, "work_id", title().alias("title")))
+    books = credited.where(is_confident() & (F.col("category") == "book"))
+    books = materialize(books.select(*UNIT, "work_id", title().alias("title")))
+    # At most one row per unit, so no larger than the org chart.
     few = books.groupBy(*UNIT).agg(F.count("*").alias("unit_books")).where(F.col("unit_books") <= max_books)
-    authors = assignments.groupBy("work_id").agg(F.count("*").alias("authorships"), F.min("author_id").alias("author_id"))
-    # `few` has at most one row per unit of the org chart.
+    authors = assignments.groupBy("work_id").agg(*named(authorships=F.count("*"), author_id=F.min("author_id")))
     fragile = books.join(F.broadcast(few), UNIT).join(authors.where("authorships = 1"), "work_id")
     return fragile.select(*UNIT, "unit_books", "work_id", "title", "author_id")

@@ -79,7 +79,8 @@ def flatten_sources(raw_sources: DataFrame) -> DataFrame:
 def audit_pages(pages: DataFrame) -> DataFrame:
     """Whether each page is `ok`, `empty` or `malformed`, and how many records and ids it holds."""
     records = F.col("page.results")
-    without_id = F.filter(F.transform(records, lambda text: F.get_json_object(text, "$.id")), lambda id_: ~has_text(id_))
+    ids = F.transform(records, lambda text: F.get_json_object(text, "$.id"))
+    without_id = F.filter(ids, lambda id_: ~has_text(id_))
     status = F.when(F.col("page").isNull(), "malformed").when(length(records) == 0, "empty").otherwise("ok")
     return pages.select("page_id", decode_page("body").alias("page")).select(
         "page_id",
@@ -117,8 +118,9 @@ def page_rows(pages: DataFrame, home_ids: Sequence[str]) -> DataFrame:
 
 def stored_works(rows: DataFrame) -> DataFrame:
     """The flat works among `page_rows`."""
-    columns = [name for name in schemas.WORKS.names if name != "retrieved_at"]
-    return rows.where(F.col("outcome") == STORED).select("page_id", "pos", *columns, "n_home_authorships", "retrieved_at")
+    content = [name for name in schemas.WORKS.names if name != "retrieved_at"]
+    stored = rows.where(F.col("outcome") == STORED)
+    return stored.select("page_id", "pos", *content, "n_home_authorships", "retrieved_at")
 
 
 def quarantined(rows: DataFrame) -> DataFrame:

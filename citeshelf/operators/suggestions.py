@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeshelf.functions.text import has_text, non_empty, words
+from citeshelf.functions.text import non_empty, words
 from citeshelf.operators import citations, journals
 from citeshelf.operators.authors import NEEDS_REVIEW
 from citeshelf.operators.classifier import feature, feature_list, features, predict, total_weight

@@ -18,7 +18,7 @@ from citeshelf.operators.authors import NEEDS_REVIEW, SHARED_APPOINTMENT
 from citeshelf.operators.citations import resolved_references
 from citeshelf.operators.org_chart import OrgChart
 from citeshelf.operators.ranking import TOP_N, top_n
-from citeshelf.operators.works import is_article
+from citeshelf.operators.works import BOOK_COLUMNS, is_article
 from citeshelf.settings import Years
 
 UNIT = ["unit_kind", "unit"]
@@ -62,15 +62,20 @@ def articles(credited: DataFrame) -> DataFrame:
     return credited.where(is_confident() & is_article())
 
 
-def confident_categories(credited: DataFrame) -> DataFrame:
-    """Blanks the `category` of footnote credits, which then count for nothing but keep their unit listed."""
-    return credited.withColumn("category", F.when(is_confident(), F.col("category")))
+def books(credited: DataFrame) -> DataFrame:
+    """The books that each unit has confident credit for.
+
+    All its other credits shrink to one blank row, which counts for nothing but keeps the unit listed.
+    """
+    book = F.when(is_confident() & (F.col("category") == "book"), F.struct(*BOOK_COLUMNS))
+    return credited.select(*UNIT, book.alias("book")).distinct().select(*UNIT, "book.*")
 
 
 def article_citations(works: DataFrame, catalog: DataFrame, hot: Mapping[str, int] | None = None) -> DataFrame:
     """A row of `work_id` and `issn_l` for every citation that an article makes to a journal."""
     citing = works.where(is_article()).withColumnRenamed("id", "work_id")
-    return resolved_references(citing, catalog, "work_id", hot=hot).where(has_text("issn_l")).select("work_id", "issn_l")
+    cited = resolved_references(citing, catalog, "work_id", hot=hot)
+    return cited.where(has_text("issn_l")).select("work_id", "issn_l")
 
 
 def with_citations_made(credited: DataFrame, citations: DataFrame) -> DataFrame:
@@ -114,7 +119,9 @@ def top_journals(journal_counts: DataFrame, n: int = TOP_N) -> DataFrame:
     return top_n(journal_counts, journals.journal_order(), n, by=UNIT)
 
 
-def top_publishers(issn_counts: DataFrame, summary: DataFrame, publisher_aliases: DataFrame, n: int = TOP_N) -> DataFrame:
+def top_publishers(
+    issn_counts: DataFrame, summary: DataFrame, publisher_aliases: DataFrame, n: int = TOP_N
+) -> DataFrame:
     publisher_of = journals.with_text_columns(summary, ["publisher"]).select("issn_l", "publisher")
     counts = issn_counts.withColumnRenamed("count", "works_total").join(publisher_of, "issn_l")
     return publishers.top_publishers(counts, publisher_aliases, n, by=UNIT)

@@ -8,12 +8,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citeshelf.functions.columns import struct_of
 from citeshelf.functions.numbers import or_zero, ratio_half_even, total
 from citeshelf.functions.text import first_non_empty, has_text, non_empty, strip
 from citeshelf.operators.citations import is_open
 from citeshelf.operators.joins import lookup_join, rows_if_few, stack_named
 from citeshelf.operators.ranking import TOP_N, top_counts, top_n
-from citeshelf.operators.versions import latest_where
+from citeshelf.operators.versions import VERSION, latest_where
 from citeshelf.settings import Links
 
 # A chapter is closer in kind to an article than to a book of its own.
@@ -22,6 +23,9 @@ TOP_STATUSES = 10
 TOP_WORKS = 20
 MAX_INLINE_SOURCES = 1_000
 
+# What the book reports read.
+BOOK_COLUMNS = [*VERSION, "category", "display_name", "publication_year", "source_name", "is_oa", "cited_by_count"]
+
 
 def is_article() -> Column:
     return F.col("type").isin(*ARTICLE_TYPES)
@@ -131,9 +135,10 @@ def top_cited_books(categorized: DataFrame, links: Links, by: Sequence[str] = ()
 
 def figures_as_rows(figures: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Turns the columns of a row of figures into rows of `rank`, `name` and `value`, in column order."""
+    names = [name for name in figures.columns if name not in by]
     entries = [
-        F.struct(F.lit(rank).alias("rank"), F.lit(name).alias("name"), F.col(name).cast("double").alias("value"))
-        for rank, name in enumerate(figures.drop(*by).columns if by else figures.columns, start=1)
+        struct_of(rank=F.lit(rank), name=F.lit(name), value=F.col(name).cast("double"))
+        for rank, name in enumerate(names, start=1)
     ]
     return figures.select(*by, F.inline(F.array(*entries)))
 

@@ -108,7 +108,9 @@ def top_journals(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFram
     return journals.top_journals(Corpus(spark, data_dir).by_title, n)
 
 
-def top_journals_fallback(spark: SparkSession, data_dir: str, output_dir: str | None = None, n: int = TOP_N) -> DataFrame:
+def top_journals_fallback(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n: int = TOP_N
+) -> DataFrame:
     """Ranks journals from the stored tables, per ISSN as long as titles have not been consolidated there."""
     workspace = Workspace(spark, output_dir)
     workspace.summary.ensure(lambda: Corpus(spark, data_dir).enriched_summary)

@@ -63,7 +63,11 @@ def other_work_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fiscal_year_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, start: str = "2024-07-01", end: str = "2025-06-30"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    start: str = "2024-07-01",
+    end: str = "2025-06-30",
 ) -> DataFrame:
     """Writes the listing of the works published in a fiscal year, given by its first and last day."""
     corpus, table = Corpus(spark, data_dir), Workspace(spark, output_dir).fiscal_year_listing

@@ -27,8 +27,8 @@ def title_fix_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_title_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proposes title overrides from the sound names that other records give the same ISSN."""
     corpus = Corpus(spark, data_dir)
-    title_columns = {"works": "source_name", "referenced_works": "source_name", "raw_sources": "display_name"}
-    sightings = stack(corpus[table].select("issn_l", F.col(name).alias("title")) for table, name in title_columns.items())
+    titles = {"works": "source_name", "referenced_works": "source_name", "raw_sources": "display_name"}
+    sightings = stack(corpus[table].select("issn_l", F.col(name).alias("title")) for table, name in titles.items())
     return upkeep.suggest_title_fixes(corpus.corrected_summary, sightings)
 
 

@@ -2,7 +2,8 @@
 WITH history AS (
     SELECT author_id, count(*) AS n_units,
            string_agg(unit, '; ' ORDER BY unit) FILTER (unit_kind = 'department') AS departments,
-           nullif(array_to_string(list_sort(list_distinct(flatten(list(string_split(schools, '; '))))), '; '), '') AS schools
+           nullif(array_to_string(list_sort(list_distinct(flatten(list(string_split(schools, '; '))))), '; '), '')
+               AS schools
     FROM author_standing GROUP BY author_id
 )
 SELECT c.work_id, c.pos, c.author_id,

@@ -7,7 +7,8 @@ SELECT unit_kind, unit, 'stats' AS section, unnest([1, 2, 3, 4, 5]) AS pos,
                citations_made_footnote, other_works_count]) AS value
 FROM unit_stats
 UNION ALL
-SELECT unit_kind, unit, 'trends', row_number() OVER (PARTITION BY unit_kind, unit ORDER BY year)::INT, year::VARCHAR, count
+SELECT unit_kind, unit, 'trends', row_number() OVER (PARTITION BY unit_kind, unit ORDER BY year)::INT, year::VARCHAR,
+       count
 FROM unit_trends
 UNION ALL SELECT unit_kind, unit, 'oa_breakdown', rank, name, count FROM unit_oa_breakdown
 UNION ALL SELECT unit_kind, unit, 'top_journals_published', rank, name, count FROM unit_top_journals_published

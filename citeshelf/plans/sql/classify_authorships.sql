@@ -15,7 +15,8 @@ SELECT work_id, pos, author_id,
             WHEN list_contains(institution_ids, 'https://catalog.example/I2') THEN 'institution'
             ELSE 'unclassified' END AS status,
        departments,
-       CASE status WHEN 'department' THEN their_schools WHEN 'institution' THEN 'medicine' ELSE all_schools END AS schools,
+       CASE status WHEN 'department' THEN their_schools WHEN 'institution' THEN 'medicine'
+           ELSE all_schools END AS schools,
        coalesce(ambiguous, false) AS school_ambiguous,
        CASE status WHEN 'institution' THEN 'Medicine (unspecified)' END AS label
 FROM stored_authorships LEFT JOIN evidence USING (work_id, pos)

@@ -8,7 +8,8 @@ WITH members AS (
     SELECT source_name, string_agg(issn_l, '; ' ORDER BY issn_l) AS issn_ls,
            string_agg(publisher, '; ' ORDER BY issn_l) FILTER (first_seen) AS publishers,
            arg_min(source_type, precedence) AS source_type, arg_min(subject_domain, precedence) AS subject_domain,
-           arg_min(subject_field, precedence) AS subject_field, arg_min(subject_subfield, precedence) AS subject_subfield,
+           arg_min(subject_field, precedence) AS subject_field,
+           arg_min(subject_subfield, precedence) AS subject_subfield,
            count(*) AS n_issns_merged, sum(COLUMNS('^(?:works|citations)_(?:total|oa|non_oa)$'))::BIGINT
     FROM members GROUP BY source_name, untitled
 )

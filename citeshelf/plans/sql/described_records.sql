@@ -1,5 +1,6 @@
 -- Every nested record with its open-access bucket and its candidate venue labels, best first.
-SELECT *, CASE WHEN open_access.is_oa THEN coalesce(nullif(open_access.oa_status, ''), 'green') ELSE 'closed' END AS oa_name,
+SELECT *, CASE WHEN open_access.is_oa THEN coalesce(nullif(open_access.oa_status, ''), 'green')
+    ELSE 'closed' END AS oa_name,
        [
            nullif(host_venue.display_name, ''),
            nullif(primary_location.source.display_name, ''),

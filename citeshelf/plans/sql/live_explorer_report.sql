@@ -15,7 +15,8 @@ WITH kept AS (
     UNION ALL SELECT 'venues', venue FROM kept
     UNION ALL SELECT 'concepts', unnest([c.display_name FOR c IN concepts IF c.level BETWEEN 0 AND 2]) FROM kept
     UNION ALL SELECT 'funders', unnest([
-        coalesce(nullif(f.name, ''), nullif(f.display_name, ''), nullif(string_split(f.id, '/')[-1], ''), 'Unknown Funder')
+        coalesce(nullif(f.name, ''), nullif(f.display_name, ''), nullif(string_split(f.id, '/')[-1], ''),
+                 'Unknown Funder')
         FOR f IN funders
     ]) FROM kept
 )

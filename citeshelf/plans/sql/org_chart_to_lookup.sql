@@ -3,5 +3,6 @@ WITH cells AS (
            regexp_matches(cell, '\(joint with[^)]*\)', 'i') AS noted
     FROM org_chart UNPIVOT (cell FOR school IN (COLUMNS(*)))
 )
-SELECT DISTINCT name AS department_name, school AS school_or_division, bool_or(noted) OVER (PARTITION BY name) AS is_joint
+SELECT DISTINCT name AS department_name, school AS school_or_division,
+       bool_or(noted) OVER (PARTITION BY name) AS is_joint
 FROM cells WHERE name <> ''

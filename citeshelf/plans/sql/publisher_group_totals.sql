@@ -5,7 +5,8 @@ WITH RECURSIVE reaches(publisher, name) AS (
     SELECT r.publisher, a.canonical FROM reaches r JOIN usable_aliases a ON a.publisher = r.name
 ), owners AS (
     SELECT publisher, min(name) AS final_name FROM reaches
-    WHERE name NOT IN (SELECT publisher FROM usable_aliases) OR name IN (SELECT name FROM reaches WHERE name = publisher)
+    WHERE name NOT IN (SELECT publisher FROM usable_aliases)
+        OR name IN (SELECT name FROM reaches WHERE name = publisher)
     GROUP BY publisher
 )
 SELECT coalesce(final_name, publisher) AS owner, count(DISTINCT publisher) AS n_publishers, count(*) AS n_issns,

@@ -15,6 +15,7 @@ SELECT unit_kind, unit, 'series',
        source_name, NULL, NULL, count(*)
 FROM marked WHERE is_book AND source_name <> '' GROUP BY unit_kind, unit, source_name QUALIFY rank <= 15
 UNION ALL
-SELECT unit_kind, unit, 'cited', row_number() OVER (PARTITION BY unit_kind, unit ORDER BY citations DESC, id)::INT AS rank,
+SELECT unit_kind, unit, 'cited',
+       row_number() OVER (PARTITION BY unit_kind, unit ORDER BY citations DESC, id)::INT AS rank,
        title, year, url, citations
 FROM marked WHERE is_book AND citations IS NOT NULL QUALIFY rank <= 20

@@ -10,6 +10,7 @@ from citeshelf.operators import units, works
 from citeshelf.operators.ranking import TOP_N
 from citeshelf.operators.units import UNIT
 from citeshelf.plans.corpus import Corpus
+from citeshelf.sources.scratch import materialize
 
 
 def unit_credits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,8 +54,8 @@ def unit_top_cited_works(spark: SparkSession, data_dir: str, n: int = works.TOP_
 def unit_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarises each unit's real books: totals, leading series and most cited titles."""
     corpus = Corpus(spark, data_dir)
-    credited = units.confident_categories(corpus.credited_with_category)
-    return works.books_summary(credited, corpus.settings.links, by=UNIT)
+    books = materialize(units.books(corpus.credited_with_category))
+    return works.books_summary(books, corpus.settings.links, by=UNIT)
 
 
 def unit_top_journals_published(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:

@@ -13,6 +13,9 @@ TUNING = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Loading the ICU case tables stalls each new JVM for seconds; the JVM's own tables are Unicode too.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # The jobs have many stages in common. These two let them share the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording the Python call site of every column expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -25,9 +28,11 @@ def session() -> SparkSession:
 
 def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
     """A session on this machine, with one shuffle partition per core."""
-    sizing = {
+    local = {
         "spark.driver.memory": memory,
         "spark.sql.shuffle.partitions": cores,
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
     }
-    return SparkSession.builder.appName("citeshelf").master(f"local[{cores}]").config(map=TUNING | sizing).getOrCreate()
+    return SparkSession.builder.appName("citeshelf").master(f"local[{cores}]").config(map=TUNING | local).getOrCreate()

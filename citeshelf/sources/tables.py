@@ -54,6 +54,11 @@ class VersionedFolder:
         history = self.history()
         return history[max((at for at, version in enumerate(history) if version.kind == FULL), default=0) :]
 
+    def superseded(self) -> list[Version]:
+        """The versions that only readers started before the last replacement can still be using."""
+        first_current = min((version.number for version in self.current()), default=0)
+        return [version for version in self.history() if version.number < first_current]
+
     def exists(self) -> bool:
         return bool(self.history())
 

@@ -27,7 +27,7 @@ def target_entries(data_dir: Path) -> Iterator[tuple[str, str, str | None]]:
 def occurs(phrase: str, text: str) -> bool:
     phrase, padded = phrase.lower(), f" {text.lower()} "
     starts = [at for at in range(1, len(padded) - len(phrase)) if padded.startswith(phrase, at)]
-    return bool(phrase) and any(not padded[at - 1].isalnum() and not padded[at + len(phrase)].isalnum() for at in starts)
+    return bool(phrase) and any(not (padded[at - 1].isalnum() or padded[at + len(phrase)].isalnum()) for at in starts)
 
 
 def component_roots(edges: Sequence[tuple[str, str]]) -> dict[str, str]:

@@ -42,7 +42,8 @@ def work(id: str, **values: object) -> dict:
 def authored(id: str, *authorships: tuple[str | None, str], **values: object) -> dict:
     """A work with one home authorship for each pair of author and affiliation."""
     entries = [
-        {"author_id": author, "raw_affiliations": [text], "institution_ids": [UNIVERSITY]} for author, text in authorships
+        {"author_id": author, "raw_affiliations": [text], "institution_ids": [UNIVERSITY]}
+        for author, text in authorships
     ]
     return work(id, authorships_json=json.dumps(entries), **values)
 

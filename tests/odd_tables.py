@@ -30,6 +30,8 @@ TITLES = [
     "A title that goes on for a good deal longer than seventy characters ever would allow 📚",
 ]
 PUBLISHERS = ["Ash Press", "Birch", "Cedar", "Éditions Dogwood", "Elm", "Fir", ""]
+DATES = [date(2023, 12, 31), date(2024, 7, 1), date(2025, 6, 30), date(2025, 12, 31)]
+LEVELS = [0, 2, 3]
 FIELDS = ["Knots", "Bones", "Maps", ""]
 AFFILIATIONS = [
     "Example University",
@@ -84,7 +86,7 @@ class _Dice(random.Random):
         return {
             "display_name": self.pick(TITLES),
             "publication_year": self.pick([0, 1990, 2015, 2016, 2020, 2023, 2024, 2025, 2026]),
-            "publication_date": self.pick([date(2023, 12, 31), date(2024, 7, 1), date(2025, 6, 30), date(2025, 12, 31)]),
+            "publication_date": self.pick(DATES),
             "type": self.pick(["article", "article", "review", "book-chapter", "book", "book", "Book", "dataset"]),
             "cited_by_count": self.pick([0, 1, 5, 40]),
             "referenced_works": self.several(lambda: self.pick([*WORK_IDS, *WORK_IDS[60:62] * 30, "", "gone"]), 9),
@@ -135,7 +137,7 @@ class _Dice(random.Random):
             "funders": self.several(lambda: self.struct(id=address, name=sparse(), display_name=sparse()), 3),
             "authorships": self.several(authorship, 4),
             "apc_list": self.struct(value_usd=self.pick([0, 1500])),
-            "concepts": self.several(lambda: self.struct(display_name=self.pick(TITLES), level=self.pick([0, 2, 3])), 3),
+            "concepts": self.several(lambda: self.struct(display_name=self.pick(TITLES), level=self.pick(LEVELS)), 3),
             "grants": self.several(lambda: self.struct(funder=address, funder_display_name=sparse()), 2),
             "host_venue": self.struct(display_name=sparse()),
             "issn": self.several(lambda: self.pick(["", ISSNS[0]]), 2),
@@ -166,11 +168,13 @@ class _Dice(random.Random):
 
     def target_list(self) -> bytes:
         header = self.sample([b" issn_l", b"title", b"note"], self.randint(1, 3))
-        others = [b'"a, ""b""\nc"', b"\x83tudes", b""]
-        lines = [
-            b",".join((self.padded(ISSNS) or "").encode() if b"issn" in name else self.choice(others) for name in header)
-            for _ in range(self.randint(0, 9))
-        ]
+
+        def cell(column: bytes) -> bytes:
+            if b"issn" in column:
+                return (self.padded(ISSNS) or "").encode()
+            return self.choice([b'"a, ""b""\nc"', b"\x83tudes", b""])
+
+        lines = [b",".join(map(cell, header)) for _ in range(self.randint(0, 9))]
         return self.choice([b"", b"\xef\xbb\xbf"]) + self.choice([b"\n", b"\r\n"]).join([b",".join(header), *lines])
 
 

@@ -94,7 +94,12 @@ def test_bare_authorships_inherit_their_authors_standing(assign):
 
 
 def test_a_shared_boundary_year_is_already_interleaved(assign):
-    careers = {"moved": (2010, 2012, 2013), "touching": (2010, 2012, 2012), "inside": (2010, 2015, 2012), "undated": (1, 9, 0)}
+    careers = {
+        "moved": (2010, 2012, 2013),
+        "touching": (2010, 2012, 2012),
+        "inside": (2010, 2015, 2012),
+        "undated": (1, 9, 0),
+    }
     works = [
         authored(f"{author}{at}", (author, department), publication_year=year)
         for author, years in careers.items()

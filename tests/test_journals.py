@@ -54,7 +54,8 @@ def test_issns_are_consolidated_under_their_exact_title(by_title):
 
 def test_rankings_leave_out_conferences_and_name_the_untitled_by_issn(by_title):
     ranked = journals.top_journals(by_title.dropna(subset="issn_ls"))
-    assert rows_of(ranked, "measure", "rank", "name") == [("cited", 1, "Alpha"), ("cited", 2, "5"), ("published", 1, "Alpha")]
+    expected = [("cited", 1, "Alpha"), ("cited", 2, "5"), ("published", 1, "Alpha")]
+    assert rows_of(ranked, "measure", "rank", "name") == expected
 
 
 def test_searches_are_literal_and_stay_within_a_column(by_title):
@@ -163,13 +164,15 @@ def test_breadth_estimates_are_close_to_the_true_counts(spark, any_folder):
     for edge in sql_rows(any_folder, "citation_edges"):
         edges[edge["issn_l"]].append(edge)
     result = REPORTS["approx_cited_breadth"](spark, any_folder).collect()
-    assert {row.issn_l: row.citations_total for row in result} == {issn: len(found) for issn, found in edges.items() if issn}
+    assert dict(row[:2] for row in result) == {issn: len(found) for issn, found in edges.items() if issn}
     for row in result:
         exact = [len({edge[column] for edge in edges[row.issn_l]}) for column in ("cited_id", "work_id")]
         assert [row.distinct_cited, row.distinct_citing] == pytest.approx(exact, rel=0.05, abs=2)
 
 
 def test_breadth_estimates_hold_for_a_large_journal(spark):
-    edges = spark.range(600_000).selectExpr("'J' AS issn_l", "string(id % 7) AS cited_id", "string(id DIV 2) AS work_id")
+    edges = spark.range(600_000).selectExpr(
+        "'J' AS issn_l", "string(id % 7) AS cited_id", "string(id DIV 2) AS work_id"
+    )
     (row,) = subscriptions.cited_breadth(edges).collect()
     assert [row.distinct_cited, row.distinct_citing] == pytest.approx([7, 300_000], rel=0.03)

@@ -121,10 +121,10 @@ def test_two_people_are_split_but_a_joint_appointment_and_a_move_are_not(frame):
     for circle in ("maps", "bones", None):
         add("merged", None, circle, 2020)
 
-    split = identities.split_merged_authors(
-        frame(schemas.ASSIGNMENTS, assignments), frame("works", works), frame("referenced_works", [work("bones", issn_l="J")])
-    )
-    assert rows_of(split.where("basis = 'affiliation'").groupBy("author_id", "n_people", "person", "department").count()) == [
+    catalog = frame("referenced_works", [work("bones", issn_l="J")])
+    split = identities.split_merged_authors(frame(schemas.ASSIGNMENTS, assignments), frame("works", works), catalog)
+    people = split.where("basis = 'affiliation'").groupBy("author_id", "n_people", "person", "department")
+    assert rows_of(people.count()) == [
         ("joint", 1, 1, "History", 3),
         ("merged", 2, 1, "History", 3),
         ("merged", 2, 2, "Surgery", 3),
@@ -140,16 +140,19 @@ def test_every_work_of_every_suspect_author_is_placed_once(spark, any_folder):
     patterns = {row["author_id"]: row["pattern"] for row in sql_rows(any_folder, "multi_department_authors")}
     authorships = {(row["author_id"], row["work_id"]) for row in sql_rows(any_folder, "stored_authorships")}
     result = REPORTS["split_merged_authors"](spark, any_folder).collect()
-    assert sorted(row[:2] for row in result) == sorted(row for row in authorships if patterns.get(row[0]) == "interleaved")
+    of_suspects = [(author, work_id) for author, work_id in authorships if patterns.get(author) == "interleaved"]
+    assert sorted(row[:2] for row in result) == sorted(of_suspects)
     assert all(1 <= row.person <= row.n_people for row in result)
 
 
 def test_a_sample_of_everything_gives_the_exact_share(spark, any_folder):
-    years = [row for row in sql_rows(any_folder, "affiliation_granularity") if row["publication_year"] in range(2021, 2026)]
+    recent_years = range(2021, 2026)
+    years = [row for row in sql_rows(any_folder, "affiliation_granularity") if row["publication_year"] in recent_years]
     authorships = sum(row["authorships"] for row in years)
     share = sum(row["with_department"] + row["school_only"] for row in years) / authorships
-    recent = sum(row["publication_year"] in range(2021, 2026) for row in sql_rows(any_folder, "latest_works"))
-    assert rows_of(REPORTS["sampled_affiliation_granularity"](spark, any_folder)) == [(recent, recent, authorships, share)]
+    recent = sum(row["publication_year"] in recent_years for row in sql_rows(any_folder, "latest_works"))
+    estimate = REPORTS["sampled_affiliation_granularity"](spark, any_folder)
+    assert rows_of(estimate) == [(recent, recent, authorships, share)]
 
 
 def test_a_smaller_sample_is_close_and_independent_of_row_order(spark, sample_folder):

@@ -19,7 +19,8 @@ def ingest(workspace, frame, pages):
 def test_ingestion_sets_aside_what_it_cannot_use(workspace, frame):
     _, whole, _ = page(0, {"id": "lost"}, {"id": "also lost"})
     odd_types = {"id": "W2", "publication_year": "soon", "publication_date": "2024-13-45", "authorships": [3, {}]}
-    ingest(workspace, frame, [page(1, {"id": ""}, odd_types, {"id": "W3"}), (2, whole[:-5], day(0)), (3, None, day(0)), page(4)])
+    unreadable = [(2, whole[:-5], day(0)), (3, None, day(0))]
+    ingest(workspace, frame, [page(1, {"id": ""}, odd_types, {"id": "W3"}), *unreadable, page(4)])
     rows = workspace.page_rows.read()
     assert rows_of(records.stored_works(rows), "page_id", "pos", "id") == [(1, 1, "W2"), (1, 2, "W3")]
     assert rows_of(records.quarantined(rows).drop("retrieved_at")) == [
@@ -41,7 +42,8 @@ def test_ingestion_resumes_without_storing_a_page_twice(workspace, frame, tmp_pa
     finished = files_in(tmp_path)
     ingest(workspace, frame, second)
     assert files_in(tmp_path) == finished
-    assert rows_of(records.stored_works(workspace.page_rows.read()), "page_id", "id") == [(1, "W1"), (4, "W1"), (4, "W2")]
+    stored = records.stored_works(workspace.page_rows.read())
+    assert rows_of(stored, "page_id", "id") == [(1, "W1"), (4, "W1"), (4, "W2")]
     assert workspace.page_rows.retrieved_at() == day(5)
 
 
@@ -72,8 +74,13 @@ def test_metadata_collection_skips_finished_issns(workspace, frame):
 
 
 def record(id, issn, cited, retrieved, institution=UNIVERSITY):
-    nested = {"primary_location": {"source": {"issn_l": issn}}, "authorships": [{"institutions": [{"id": institution}]}]}
-    return work(id, referenced_works=cited, retrieved_at=day(retrieved), **nested)
+    return work(
+        id,
+        primary_location={"source": {"issn_l": issn}},
+        authorships=[{"institutions": [{"id": institution}]}],
+        referenced_works=cited,
+        retrieved_at=day(retrieved),
+    )
 
 
 @pytest.mark.parametrize("stop_at", ["work_changes", "journal_totals", "works"])
@@ -88,7 +95,7 @@ def test_a_stopped_merge_neither_loses_nor_repeats_a_change(workspace, frame, tm
         incremental.update_journal_totals(workspace, catalog)
         incremental.rewrite_works(workspace)
 
-    first = [record("moves", "new home", ["R2"], 1), record("stays", "tie", [], 0), record("stranger", "x", [], 1, "I9")]
+    first = [record("moves", "new home", ["R2"], 1), record("stays", "tie", [], 0), record("alien", "x", [], 1, "I9")]
     second = [*first, record("moves", "newest home", ["R2"], 2), record("added", "same", ["R2", None], 1)]
     with stop_before_publishing(stop_at):
         merge(first)
@@ -98,7 +105,8 @@ def test_a_stopped_merge_neither_loses_nor_repeats_a_change(workspace, frame, tm
     finished = files_in(tmp_path)
     merge(second)
     assert files_in(tmp_path) == finished
-    assert rows_of(workspace.works.read(), "id", "issn_l") == [("added", "same"), ("moves", "newest home"), ("stays", "same")]
+    merged = [("added", "same"), ("moves", "newest home"), ("stays", "same")]
+    assert rows_of(workspace.works.read(), "id", "issn_l") == merged
     totals = [("cited after", 0, 2), ("newest home", 1, 0), ("same", 2, 0)]
     assert rows_of(workspace.journal_totals.read()) == totals
     assert rows_of(changes.journal_totals(workspace.works.read(), catalog)) == totals

@@ -28,8 +28,8 @@ def load(document) -> dict:
 
 def entries(rows: list[dict], order: str = "rank", **wanted: str) -> list[dict]:
     """The rows that have the wanted values, in order and without those columns."""
-    matching = [row for row in rows if wanted.items() <= row.items()]
-    return [{name: row[name] for name in row if name not in wanted} for row in sorted(matching, key=lambda row: row[order])]
+    matching = sorted((row for row in rows if wanted.items() <= row.items()), key=lambda row: row[order])
+    return [{name: row[name] for name in row if name not in wanted} for row in matching]
 
 
 @pytest.fixture(scope="module")
@@ -55,7 +55,8 @@ def refreshed(spark, odd_folder, tmp_path_factory) -> Workspace:
 
 def test_a_finished_refresh_is_right_and_is_not_repeated(spark, odd_folder, refreshed, expected):
     before = files_in(Path(refreshed.root.path))
-    assert_matches_sql(REPORTS["full_refresh"](spark, odd_folder, refreshed.root.path), expected, "consolidate_by_title")
+    by_title = REPORTS["full_refresh"](spark, odd_folder, refreshed.root.path)
+    assert_matches_sql(by_title, expected, "consolidate_by_title")
     assert files_in(Path(refreshed.root.path)) == before
     assert_matches_sql(refreshed.classification.read(), expected, "apply_department_classification")
     assert_matches_sql(refreshed.review_worklist.read(), expected, "review_worklist")
@@ -93,7 +94,8 @@ def test_the_unit_document_holds_every_column(refreshed, expected):
     assert (document["window_start_year"], document["window_end_year"]) == (2016, 2025)
     directory = sql_rows(expected, "unit_directory")
     assert len(directory) == len(document["schools"]) + len(document["departments"])
-    lists = {name: sql_rows(expected, f"unit_{name}") for name in ("top_journals_cited", "top_cited_works", "top_publishers")}
+    sections = ("top_journals_cited", "top_cited_works", "top_publishers")
+    lists = {name: sql_rows(expected, f"unit_{name}") for name in sections}
     for unit in directory:
         page = document[unit["unit_kind"] + "s"][unit["unit"]]
         assert page["school_or_division"] == unit["school_or_division"]

@@ -64,7 +64,8 @@ def test_salting_does_not_change_a_join(frame, how):
 @pytest.fixture
 def tied_rows():
     dice = random.Random(0)
-    return [(dice.choice("aaab" + "cdef"[n % 4]), dice.choice([1, 1, 1, 2, 9]), n) for n in dice.sample(range(2000), 2000)]
+    numbers = dice.sample(range(2000), 2000)
+    return [(dice.choice("aaab" + "cdef"[n % 4]), dice.choice([1, 1, 1, 2, 9]), n) for n in numbers]
 
 
 def test_ranks_run_on_across_slices(frame, as_if_large, tied_rows):
@@ -107,7 +108,9 @@ def test_results_hold_beyond_every_size_limit(spark, odd_folder, as_if_large, sa
     assert_matches_sql(REPORTS[name](spark, odd_folder), odd_folder, name)
 
 
-@pytest.mark.parametrize("name", ["top_journals", "unit_stats", "browse_journals", "retrieval_stamps", "other_work_types"])
+@pytest.mark.parametrize(
+    "name", ["top_journals", "unit_stats", "browse_journals", "retrieval_stamps", "other_work_types"]
+)
 def test_plans_stay_in_the_jvm_and_join_on_keys(plan, name):
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan(name))
 

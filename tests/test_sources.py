@@ -106,10 +106,11 @@ def test_a_cluster_must_name_a_shared_folder():
 
 
 def test_hand_edited_lists_are_read_defensively(frame):
+    header = b'\xef\xbb\xbf title ,"issn_l",issn_l\r\n'
     files = frame(
         "target_lists",
         [
-            ("a", b'\xef\xbb\xbf title ,"issn_l",issn_l\r\n"One, ""two""\nthree" , 1 ,x\r\n\r\n\x83tudes,2\r\nshort\r\n,2'),
+            ("a", header + b'"One, ""two""\nthree" , 1 ,x\r\n\r\n\x83tudes,2\r\nshort\r\n,2'),
             ("b", b'issn_l,note,title\n3\n" 4 ",,5" disks\n'),
             ("long", b'issn_l,title\n5,"' + b'ab""' * 20_000 + b'"'),
             ("other", b"issn,title\n9,x\n"),
@@ -138,7 +139,7 @@ def write(path: Path, text: str) -> None:
     path.write_text(text, encoding="utf-8")
 
 
-def test_lookups_and_settings_can_be_kept_as_text_files(spark, tmp_path):
+def test_lookups_can_be_kept_as_text_files(spark, tmp_path):
     land(tmp_path, "works", [authored("W1", ("A1", "Dept. of Knots"), ("A2", "College of Rope"), ("A3", ""))])
     write(tmp_path / "org_chart.csv", '\ufeffArts & Sci. (main),law\n"Knots",\n,Torts\n')
     write(tmp_path / "school_patterns.csv", "school_or_division, pattern\nlaw, College of Rope\n")

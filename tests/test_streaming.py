@@ -23,7 +23,9 @@ from tests.stopping import stop_after_publishing, stop_before_publishing
         ("queue", "raw_works", "lookup_queue", "stream_reference_queue"),
     ],
 )
-def test_upserts_survive_stops_replays_and_folding(spark, workspace, tmp_path, monkeypatch, stream, source, table, report):
+def test_upserts_survive_stops_replays_and_folding(
+    spark, workspace, tmp_path, monkeypatch, stream, source, table, report
+):
     monkeypatch.setattr(sinks, "MAX_VERSIONS_TO_COMBINE", 2)
     tables = odd_tables(seed=2)
     deliveries = [tables[source][start::4] for start in range(4)]
@@ -49,7 +51,8 @@ def test_each_page_is_appended_once_across_restarts(spark, workspace, tmp_path):
     data = write_folder(tmp_path / "data")
     for delivery in (pages[:20], pages[20:], []):
         land(data, "work_pages", delivery)
-        assert_matches_sql(REPORTS["stream_ingest_pages"](spark, data, workspace.root.path), data, "stream_ingest_pages")
+        stored = REPORTS["stream_ingest_pages"](spark, data, workspace.root.path)
+        assert_matches_sql(stored, data, "stream_ingest_pages")
 
 
 def test_a_running_stream_picks_up_json_files_as_they_land(spark, workspace, tmp_path):
