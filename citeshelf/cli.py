@@ -78,7 +78,7 @@ def _status(args: argparse.Namespace) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     data, out = argparse.ArgumentParser(add_help=False), argparse.ArgumentParser(add_help=False)
-    data.add_argument("--data", required=True, help="the folder with the input tables")
+    data.add_argument("--data", required=True, help="the data folder; for a report, also a refreshed workspace")
     out.add_argument("--out", required=True, help="the workspace folder for stored outputs")
 
     parser = argparse.ArgumentParser("citeshelf", description="Where an institution publishes and what it cites.")

@@ -1,11 +1,18 @@
-"""Resumable loads of catalog data. The stored rows are themselves the record of progress."""
+"""Resumable loads of catalog data.
+
+The stored rows are themselves the record of progress: a run works only on the keys that have none. A large
+load is published in portions, so a stop loses no more than the portion in hand.
+"""
 
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Sequence
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from citeshelf.functions.text import has_text
 from citeshelf.jobs.workspace import Workspace
@@ -13,21 +20,37 @@ from citeshelf.operators import citations, records
 from citeshelf.operators.joins import lookup_join, narrowed
 from citeshelf.operators.versions import latest
 from citeshelf.sources.scratch import materialize
+from citeshelf.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
+PAGES_PER_PORTION = 5_000_000
+RECORDS_PER_PORTION = 20_000_000_000
+
+
+def _portions(source: DataFrame, key: Column, size: int) -> list[Column]:
+    """Consecutive ranges of a numeric key with about `size` source rows each. Together they cover every key."""
+    count = math.ceil(source.count() / size)
+    if count <= 1:
+        return [F.lit(True)]
+    (quantiles,) = source.agg(F.percentile_approx(key, [part / count for part in range(1, count)])).first()
+    cuts = sorted(set(quantiles))
+    return [key <= cuts[0], *[(key > low) & (key <= high) for low, high in pairwise(cuts)], key > cuts[-1]]
+
+
+def _not_yet_in(table: Table, keys: DataFrame) -> DataFrame:
+    return materialize(keys.join(table.read().select(*keys.columns).distinct(), keys.columns, "left_anti"))
+
 
 def ingest_pages(workspace: Workspace, pages: DataFrame, home_ids: Sequence[str]) -> None:
     """Adds the pages not loaded before to `page_rows`: flat works in one partition, quarantine in another."""
     table = workspace.page_rows
-    if table.exists():
-        loaded = table.read().select("page_id").distinct()
-        new_ids = materialize(pages.select("page_id").join(loaded, "page_id", "left_anti"))
-        if new_ids.isEmpty():
-            log.info("There are no new pages.")
-            return
-        pages = pages.join(new_ids, "page_id", "left_semi")
-    table.append(records.page_rows(pages, home_ids))
+    pending = _not_yet_in(table, pages.select("page_id")) if table.exists() else None
+    for portion in _portions(pages if pending is None else pending, F.col("page_id"), PAGES_PER_PORTION):
+        if pending is None:
+            table.append(records.page_rows(pages.where(portion), home_ids))
+        elif not pending.where(portion).isEmpty():
+            table.append(records.page_rows(pages.join(pending, "page_id", "left_semi").where(portion), home_ids))
     log.info("Pages retrieved up to %s are loaded.", table.retrieved_at())
 
 
@@ -37,11 +60,12 @@ def resolve_cited_works(
     """Stores the journal and year of the cited works not yet in `cited_works`, or with `renew` of all of them."""
     table = workspace.cited_works
     wanted = citations.cited_ids(works)
-    if renew or not table.exists():
-        table.replace(latest(referenced_works).join(wanted, "id"))
+    if table.exists() and not renew:
+        wanted = _not_yet_in(table, wanted)
+        found = latest(narrowed(referenced_works, wanted)).join(wanted, "id")
     else:
-        pending = materialize(wanted.join(table.read(), "id", "left_anti"))
-        table.append_if_any(latest(narrowed(referenced_works, pending)).join(pending, "id"))
+        found = latest(referenced_works).join(wanted, "id")
+    _store_lookups(table, found, referenced_works, "id", renew)
     log.info("Cited works retrieved up to %s are stored.", table.retrieved_at())
 
 
@@ -49,9 +73,16 @@ def collect_journal_metadata(workspace: Workspace, raw_sources: DataFrame, renew
     """Stores the source records of the summary's ISSNs that have none yet, or with `renew` of all of them."""
     table = workspace.journal_metadata
     wanted = workspace.summary.read().select("issn_l").distinct()
-    sources = records.flatten_sources(raw_sources.where(has_text("issn_l")))
-    if renew or not table.exists():
-        table.replace(lookup_join(sources, wanted, "issn_l"))
-    else:
-        pending = wanted.join(table.read().select("issn_l").distinct(), "issn_l", "left_anti")
-        table.append_if_any(lookup_join(sources, pending, "issn_l"))
+    if table.exists() and not renew:
+        wanted = _not_yet_in(table, wanted)
+    found = lookup_join(records.flatten_sources(raw_sources.where(has_text("issn_l"))), wanted, "issn_l")
+    _store_lookups(table, found, raw_sources, "issn_l", renew)
+
+
+def _store_lookups(table: Table, found: DataFrame, source: DataFrame, key: str, renew: bool) -> None:
+    """Spark pushes a portion's key range down to both sides of the lookup, so each row is shuffled only once."""
+    if renew:
+        table.replace(found)
+        return
+    for portion in _portions(source, F.hash(key), RECORDS_PER_PORTION):
+        table.append_if_any(found.where(portion))

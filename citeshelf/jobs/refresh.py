@@ -53,22 +53,44 @@ OVERVIEW_STAGES: dict[str, Stage] = {
 UNIT_STAGES: dict[str, Stage] = {"classify": _classify, "unit_pages": _build_unit_pages}
 
 
+class Progress:
+    """Which inputs a workspace's latest refresh started from, and which of its stages have finished."""
+
+    def __init__(self, workspace: Workspace) -> None:
+        self._log = VersionedFolder(workspace.root / "_refresh")
+
+    def begin(self, inputs: Inputs) -> None:
+        """Starts afresh, unless the input files and settings are those of the latest refresh."""
+        fingerprint = inputs.fingerprint()
+        if fingerprint not in {version.tag for version in self._log.current()}:
+            with self._log.new_version(FULL, fingerprint) as folder:
+                (folder / "data_dir").create(inputs.folder.absolute_path())
+
+    def finish(self, stage: str) -> None:
+        with self._log.new_version(ADDED, stage):
+            log.info("The stage '%s' has finished.", stage)
+
+    def finished(self) -> set[str]:
+        return {version.tag for version in self._log.current() if version.kind == ADDED}
+
+    def data_dir(self) -> str | None:
+        """The data folder of the latest refresh; None if there has not been one."""
+        current = self._log.current()
+        return (current[0].folder / "data_dir").read_text() if current else None
+
+
 def refresh(workspace: Workspace, inputs: Inputs, with_units: bool = True) -> list[str]:
     """Runs the stages in order and returns the names of those it ran.
 
     A stage that has finished for the same input files and settings is skipped, so a stopped refresh goes on
     where it was, a finished one does nothing, and changed inputs start a new one.
     """
-    progress = VersionedFolder(workspace.root / "_refresh")
-    fingerprint = inputs.fingerprint()
-    if fingerprint not in {version.tag for version in progress.current()}:
-        progress.mark(FULL, fingerprint)
-    finished = {version.tag for version in progress.current()}
-
+    progress = Progress(workspace)
+    progress.begin(inputs)
+    finished = progress.finished()
     stages = OVERVIEW_STAGES | UNIT_STAGES if with_units else OVERVIEW_STAGES
     pending = [name for name in stages if name not in finished]
     for name in pending:
-        log.info("Running the stage '%s'.", name)
         stages[name](workspace, inputs)
-        progress.mark(ADDED, name)
+        progress.finish(name)
     return pending

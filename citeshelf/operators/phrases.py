@@ -17,6 +17,10 @@ from citeshelf.sources.scratch import materialize
 
 MAX_INLINE_PHRASES = 2_000
 
+# Java looks behind by whole code points only if the pattern holds a supplementary one, hence the extra letter.
+_WORD_START = f"(?<![{WORD_CHARACTERS}\U00020000])"
+_WORD_END = f"(?![{WORD_CHARACTERS}])"
+
 
 def with_phrases(rows: DataFrame, keys: Sequence[str], texts: str, phrases: DataFrame) -> DataFrame:
     """Adds `found`: for each entry of the list `texts` in which phrases occur, the list of their meanings.
@@ -44,7 +48,7 @@ def _found_inline(texts: str, entries: Sequence[Row], meaning_type: StructType)
 
     meanings = constant({phrase: implied(phrase) for phrase in own}, MapType(StringType(), ArrayType(meaning_type)))
     longest_first = "|".join(re.escape(phrase) for phrase in sorted(own, key=len, reverse=True)) or "(?!)"
-    pattern = F.lit(f"(?<![{WORD_CHARACTERS}])(?=({longest_first})(?![{WORD_CHARACTERS}]))")
+    pattern = F.lit(f"{_WORD_START}(?=({longest_first}){_WORD_END})")
 
     def found_in(text: Column) -> Column:
         return F.flatten(F.transform(F.regexp_extract_all(fold_case(text), pattern, 1), lambda hit: meanings[hit]))

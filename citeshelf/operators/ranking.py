@@ -14,20 +14,28 @@ from citeshelf.sources.scratch import materialize
 TOP_N = 15
 
 
-def first_rows(rows: DataFrame, order: Sequence[ColumnOrName], n: int, by: Sequence[str] = ()) -> DataFrame:
-    """The first `n` rows of each group, or of the table, with their `rank` from 1 as the last column.
+def first_in_groups(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], n: int) -> DataFrame:
+    """The first `n` rows of each group, with their `rank` from 1 as the last column.
 
-    Every task keeps only its own best `n` per group before the shuffle: Spark plans the grouped form as a
-    partial window group limit, and the other as a take-ordered whose `n` rows are all the window sees.
+    Spark plans this as a partial window group limit: a task shuffles only its own first `n` rows of a group.
     """
-    candidates = rows if by else rows.orderBy(*order).limit(n)
     rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return candidates.withColumn("rank", rank).where(F.col("rank") <= n)
+    return rows.withColumn("rank", rank).where(F.col("rank") <= n)
+
+
+def rank_few(rows: DataFrame, ascending: Sequence[ColumnOrName]) -> DataFrame:
+    """Puts `rank` before the columns of a table that is known to be small. For any other, use `with_rank`."""
+    listed = rows.agg(F.sort_array(F.collect_list(F.struct(*ascending, F.struct("*").alias("row")))).alias("listed"))
+    return listed.select(F.posexplode("listed.row")).selectExpr("pos + 1 AS rank", "col.*")
 
 
 def top_n(rows: DataFrame, order: Sequence[ColumnOrName], n: int, by: Sequence[str] = ()) -> DataFrame:
-    """`first_rows` laid out as a ranking: the group, the `rank`, then the other columns."""
-    return first_rows(rows, order, n, by).select(*by, "rank", *[name for name in rows.columns if name not in by])
+    """The first `n` rows of each group, or of the table: the group, the `rank` from 1, then the other columns."""
+    if by:
+        others = [name for name in rows.columns if name not in by]
+        return first_in_groups(rows, by, order, n).select(*by, "rank", *others)
+    first = rows.orderBy(*order).limit(n).withColumn("_place", F.monotonically_increasing_id())
+    return rank_few(first, ["_place"]).drop("_place")
 
 
 def top_counts(

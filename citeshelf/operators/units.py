@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeshelf.functions.lists import joined, text_list
@@ -17,7 +17,7 @@ from citeshelf.operators import journals, publishers
 from citeshelf.operators.authors import NEEDS_REVIEW, SHARED_APPOINTMENT
 from citeshelf.operators.citations import resolved_references
 from citeshelf.operators.org_chart import OrgChart
-from citeshelf.operators.ranking import TOP_N, top_n
+from citeshelf.operators.ranking import TOP_N, rank_few, top_n
 from citeshelf.operators.works import BOOK_COLUMNS, is_article
 from citeshelf.settings import Years
 
@@ -128,10 +128,7 @@ def top_publishers(
 
 
 def unit_directory(credits: DataFrame, org: OrgChart) -> DataFrame:
-    """The credited units in picker order: schools, then departments under their first school.
-
-    There are never more rows than the org chart has units, so they are numbered in one window.
-    """
+    """The credited units in picker order: schools, then departments under their first school."""
     is_department = F.col("unit_kind") == "department"
     units = credits.select(*UNIT).distinct()
     listed = units.join(org.departments, is_department & (F.col("unit") == F.col("department")), "left").select(
@@ -139,4 +136,4 @@ def unit_directory(credits: DataFrame, org: OrgChart) -> DataFrame:
         F.when(is_department, F.coalesce(F.get("schools", 0), F.lit("Other"))).alias("group_name"),
         joined("schools").alias("school_or_division"),
     )
-    return listed.select(F.row_number().over(Window.orderBy(is_department, "group_name", "unit")).alias("pos"), "*")
+    return rank_few(listed, [is_department, "group_name", "unit"]).withColumnRenamed("rank", "pos")

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from citeshelf.functions.columns import ColumnOrName
 from citeshelf.operators.joins import fits_broadcast
-from citeshelf.operators.ranking import first_rows
+from citeshelf.operators.ranking import first_in_groups
 
 VERSION = ["id", "retrieved_at"]
 
 
 def keep_first(rows: DataFrame, key: str, order: Sequence[ColumnOrName]) -> DataFrame:
     """The first whole row per key. A task shuffles at most one row per key, however many copies it reads."""
-    return first_rows(rows, order, 1, by=[key]).drop("rank")
+    return first_in_groups(rows, [key], order, 1).drop("rank")
 
 
 def latest(rows: DataFrame) -> DataFrame:

@@ -85,8 +85,8 @@ def top_topic_fields(works: DataFrame, n: int = TOP_N) -> DataFrame:
 
 def top_cited_works(works: DataFrame, links: Links, n: int = TOP_WORKS, by: Sequence[str] = ()) -> DataFrame:
     """The works that received the most citations, ready to list."""
-    order = [F.desc("cited_by_count"), "id", F.desc("retrieved_at")]
-    return top_n(works.dropna(subset="cited_by_count"), order, n, by).select(*by, "rank", *_listing(links))
+    listed = works.dropna(subset="cited_by_count").select(*by, *_listing(links), "retrieved_at")
+    return top_n(listed, [F.desc("citations"), "id", F.desc("retrieved_at")], n, by).drop("retrieved_at")
 
 
 def published_between(works: DataFrame, start: date, end: date, links: Links) -> DataFrame:

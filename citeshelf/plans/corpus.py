@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from citeshelf.jobs import journal_tables
+from citeshelf.jobs.refresh import OVERVIEW_STAGES, Progress
 from citeshelf.jobs.workspace import Workspace
 from citeshelf.operators import affiliations, authors, citations, journals, records, units
 from citeshelf.operators.org_chart import OrgChart
 from citeshelf.operators.versions import latest, latest_where
 from citeshelf.operators.works import with_category
 from citeshelf.sources import hand_kept
+from citeshelf.sources.files import MissingInputError
 from citeshelf.sources.inputs import Inputs
 from citeshelf.sources.scratch import materialize
 
@@ -44,6 +46,11 @@ class Corpus(Inputs):
     def citation_tallies(self) -> DataFrame:
         return citations.citation_tallies(self.works, self.catalog)
 
+    @cached_property
+    def yearly_citations(self) -> DataFrame:
+        """Citation counts that keep the journal, the citing year and the cited year apart."""
+        return citations.yearly_citation_tallies(self.works, self.catalog)
+
     @cached_property
     def summary(self) -> DataFrame:
         return citations.journal_summary(citations.publication_tallies(self.works), self.citation_tallies)
@@ -110,3 +117,27 @@ class Corpus(Inputs):
         """Counts per unit and ISSN, added up under consolidated titles."""
         summary = materialize(self.corrected_summary)
         return units.by_journal(issn_counts, summary, journals.consolidate_by_title(summary))
+
+
+class RefreshedCorpus(Corpus):
+    """The corpus of a finished refresh. The costly tables are not derived again but read from its workspace."""
+
+    def __init__(self, workspace: Workspace, progress: Progress) -> None:
+        super().__init__(workspace.root.spark, progress.data_dir())
+        finished = progress.finished()
+        if not finished.issuperset(OVERVIEW_STAGES):
+            raise MissingInputError(f"The refresh in {workspace.root} has not finished.")
+        self.works = self.current_works = workspace.corpus.read()
+        self.recent_works = self.works.where(self.settings.window().hold_year("publication_year"))
+        self.catalog = workspace.cited_works.read()
+        self.citation_tallies = workspace.citations_by_journal.read()
+        self.yearly_citations = workspace.citation_matrix.read()
+        if "classify" in finished:
+            self.assignments = workspace.assignments.read()
+
+
+def open_corpus(spark: SparkSession, folder: str) -> Corpus:
+    """The corpus of a data folder, or of the workspace that a refresh has filled."""
+    workspace = Workspace(spark, folder)
+    progress = Progress(workspace)
+    return RefreshedCorpus(workspace, progress) if progress.data_dir() else Corpus(spark, folder)

@@ -8,51 +8,52 @@ from citeshelf.jobs.departments import classify_corpus
 from citeshelf.jobs.workspace import Workspace
 from citeshelf.operators import affiliations, authors, org_chart
 from citeshelf.operators.affiliations import with_units_as_text
-from citeshelf.plans.corpus import Corpus
+from citeshelf.plans.corpus import open_corpus
 from citeshelf.sources import schemas
 
 
 def org_chart_to_lookup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Writes the org chart as a lookup with a row per department and school."""
     table = Workspace(spark, output_dir).department_lookup
-    table.replace(org_chart.department_lookup(Corpus(spark, data_dir)["org_chart"]))
+    table.replace(org_chart.department_lookup(open_corpus(spark, data_dir)["org_chart"]))
     return table.read()
 
 
 def stored_authorships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decodes the authorships stored on the latest row of each work."""
-    return affiliations.stored_authorships(Corpus(spark, data_dir).current_works)
+    return affiliations.stored_authorships(open_corpus(spark, data_dir).current_works)
 
 
 def match_affiliations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shows which department and schools each distinct affiliation string names."""
-    matched = affiliations.match_affiliations(stored_authorships(spark, data_dir), Corpus(spark, data_dir).org)
-    return with_units_as_text(matched)
+    corpus = open_corpus(spark, data_dir)
+    authorships = affiliations.stored_authorships(corpus.current_works)
+    return with_units_as_text(affiliations.match_affiliations(authorships, corpus.org))
 
 
 def classify_authorships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classifies each authorship from its own affiliation data alone."""
-    classified = Corpus(spark, data_dir).classified
+    classified = open_corpus(spark, data_dir).classified
     return with_units_as_text(classified.select(*schemas.CLASSIFICATION.names, "school_ambiguous", "label"))
 
 
 def author_standing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lists the units that each author is known to belong to."""
-    return with_units_as_text(authors.author_standing(Corpus(spark, data_dir).classified))
+    return with_units_as_text(authors.author_standing(open_corpus(spark, data_dir).classified))
 
 
 def apply_department_classification(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Assigns every authorship by overrides, its own text and the author's history, and writes the worklists."""
-    corpus, workspace = Corpus(spark, data_dir), Workspace(spark, output_dir)
+    corpus, workspace = open_corpus(spark, data_dir), Workspace(spark, output_dir)
     classify_corpus(workspace, corpus.current_works, corpus.org, corpus["author_overrides"], corpus.settings.fallbacks)
     return workspace.classification.read()
 
 
 def review_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lists the authors who need a manual override because nothing classifies them."""
-    return authors.review_worklist(Corpus(spark, data_dir).assignments)
+    return authors.review_worklist(open_corpus(spark, data_dir).assignments)
 
 
 def multi_department_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lists the authors found in several departments, and whether that looks like a move or like two people."""
-    return authors.multi_department_authors(Corpus(spark, data_dir).assignments)
+    return authors.multi_department_authors(open_corpus(spark, data_dir).assignments)

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from citeshelf.operators import explorer
+from citeshelf.plans.corpus import open_corpus
 from citeshelf.settings import Years
-from citeshelf.sources.inputs import Inputs
 
 # Registry ids of the example university, and of its health network and affiliated hospital.
 UNIVERSITY = ("https://registry.example/r1",)
@@ -23,7 +23,7 @@ def select_works_by_institution(
     last_year: int = 2025,
 ) -> DataFrame:
     """Chooses the works of some years that have an author at any of the given institutions."""
-    chosen = explorer.select_works(Inputs(spark, data_dir)["raw_works"], rors, Years(first_year, last_year))
+    chosen = explorer.select_works(open_corpus(spark, data_dir)["raw_works"], rors, Years(first_year, last_year))
     return chosen.select("id", "publication_date", "cited_by_count", "matching_authorships")
 
 
@@ -36,39 +36,39 @@ def live_explorer_report(
     limit: int = explorer.DEFAULT_LIMIT,
 ) -> DataFrame:
     """Computes every explorer panel over the most cited works of the given institutions and years."""
-    return explorer.report(Inputs(spark, data_dir)["raw_works"], rors, Years(first_year, last_year), limit)
+    return explorer.report(open_corpus(spark, data_dir)["raw_works"], rors, Years(first_year, last_year), limit)
 
 
 def live_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gives the records' headline figures, with the estimated total of article processing charges."""
-    return explorer.stats(Inputs(spark, data_dir)["raw_works"])
+    return explorer.stats(open_corpus(spark, data_dir)["raw_works"])
 
 
 def live_oa_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts records per open-access status, trusting the open flag over the status."""
-    return explorer.oa_breakdown(Inputs(spark, data_dir)["raw_works"])
+    return explorer.oa_breakdown(open_corpus(spark, data_dir)["raw_works"])
 
 
 def top_concepts(spark: SparkSession, data_dir: str, n: int = explorer.PANEL_SIZE) -> DataFrame:
     """Ranks the records' broad concepts."""
-    return explorer.top_concepts(Inputs(spark, data_dir)["raw_works"], n)
+    return explorer.top_concepts(open_corpus(spark, data_dir)["raw_works"], n)
 
 
 def label_venues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names each record's venue from the best field it has."""
-    return explorer.with_venue(Inputs(spark, data_dir)["raw_works"]).select("id", "retrieved_at", "venue", "rule")
+    return explorer.with_venue(open_corpus(spark, data_dir)["raw_works"]).select("id", "retrieved_at", "venue", "rule")
 
 
 def top_venues(spark: SparkSession, data_dir: str, n: int = explorer.PANEL_SIZE) -> DataFrame:
     """Ranks the records' venues, with those that cannot be named as one of them."""
-    return explorer.top_venues(Inputs(spark, data_dir)["raw_works"], n)
+    return explorer.top_venues(open_corpus(spark, data_dir)["raw_works"], n)
 
 
 def top_page_funders(spark: SparkSession, data_dir: str, n: int = explorer.PANEL_SIZE) -> DataFrame:
     """Ranks the funders on the landed JSON pages, in either shape of that field."""
-    return explorer.top_page_funders(Inputs(spark, data_dir)["work_pages"], n)
+    return explorer.top_page_funders(open_corpus(spark, data_dir)["work_pages"], n)
 
 
 def top_grant_funders(spark: SparkSession, data_dir: str, n: int = explorer.PANEL_SIZE) -> DataFrame:
     """Ranks the funders in the records' older grants field."""
-    return explorer.top_grant_funders(Inputs(spark, data_dir)["raw_works"], n)
+    return explorer.top_grant_funders(open_corpus(spark, data_dir)["raw_works"], n)

@@ -9,12 +9,12 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citeshelf.jobs import dashboards, journal_tables
+from citeshelf.jobs import dashboards, journal_tables, loading
 from citeshelf.jobs.workspace import Workspace
-from citeshelf.operators import citations, journals, publishers, records
+from citeshelf.operators import citations, journals, publishers
 from citeshelf.operators.joins import stack_named
 from citeshelf.operators.ranking import TOP_N
-from citeshelf.plans.corpus import Corpus
+from citeshelf.plans.corpus import open_corpus
 from citeshelf.sources.scratch import materialize
 
 EXAMPLE_SEARCHES = (" REVIEW of ", "ÉDITIONS", "%", "repository", "-00")
@@ -27,18 +27,18 @@ EXAMPLE_VIEWS = {
 
 def citation_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expands the reference lists into a row per citation, with the cited journal and both years."""
-    corpus = Corpus(spark, data_dir)
+    corpus = open_corpus(spark, data_dir)
     return citations.citation_edges(corpus.works, corpus.catalog)
 
 
 def works_by_journal_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts works per journal and year, open and not."""
-    return citations.works_by_journal_year(Corpus(spark, data_dir).works)
+    return citations.works_by_journal_year(open_corpus(spark, data_dir).works)
 
 
 def citation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts citations made per journal, citing year and cited year."""
-    corpus = Corpus(spark, data_dir)
+    corpus = open_corpus(spark, data_dir)
     return citations.citation_matrix(corpus.works, corpus.catalog)
 
 
@@ -46,7 +46,7 @@ def aggregate_journal_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, with_target_slices: bool = False
 ) -> DataFrame:
     """Rebuilds all the count tables as CSV and returns the summary of publishing against citing."""
-    corpus, workspace = Corpus(spark, data_dir), Workspace(spark, output_dir)
+    corpus, workspace = open_corpus(spark, data_dir), Workspace(spark, output_dir)
     targets = corpus.targets if with_target_slices else None
     journal_tables.aggregate_counts(workspace, corpus.works, corpus.catalog, targets)
     return workspace.summary.read()
@@ -63,7 +63,7 @@ def collapse_citation_matrix(spark: SparkSession, data_dir: str, output_dir: str
 
 def recombine_subscription_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuilds the summary from the two stored count tables."""
-    corpus, workspace = Corpus(spark, data_dir), Workspace(spark, output_dir)
+    corpus, workspace = open_corpus(spark, data_dir), Workspace(spark, output_dir)
     workspace.works_by_journal_year.ensure(lambda: citations.works_by_journal_year(corpus.works))
     workspace.citations_by_journal.ensure(lambda: citations.citations_by_journal(corpus.citation_tallies))
     journal_tables.recombine_summary(workspace)
@@ -72,16 +72,16 @@ def recombine_subscription_summary(spark: SparkSession, data_dir: str, output_di
 
 def merge_journal_metadata(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Adds publisher, type and subjects to the stored summary."""
-    corpus, workspace = Corpus(spark, data_dir), Workspace(spark, output_dir)
+    corpus, workspace = open_corpus(spark, data_dir), Workspace(spark, output_dir)
     workspace.summary.ensure(lambda: corpus.summary)
-    workspace.journal_metadata.ensure(lambda: records.flatten_sources(corpus["raw_sources"]))
+    loading.collect_journal_metadata(workspace, corpus["raw_sources"])
     journal_tables.merge_metadata(workspace)
     return workspace.summary.read()
 
 
 def apply_title_overrides(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Corrects the stored summary's titles from the hand-kept lookup."""
-    corpus, workspace = Corpus(spark, data_dir), Workspace(spark, output_dir)
+    corpus, workspace = open_corpus(spark, data_dir), Workspace(spark, output_dir)
     workspace.summary.ensure(lambda: corpus.enriched_summary)
     journal_tables.apply_title_overrides(workspace, corpus["title_overrides"])
     return workspace.summary.read()
@@ -90,14 +90,14 @@ def apply_title_overrides(spark: SparkSession, data_dir: str, output_dir: str |
 def consolidate_by_title(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merges the ISSNs that share a title into one ranked row per journal."""
     workspace = Workspace(spark, output_dir)
-    workspace.summary.ensure(lambda: Corpus(spark, data_dir).corrected_summary)
+    workspace.summary.ensure(lambda: open_corpus(spark, data_dir).corrected_summary)
     journal_tables.consolidate_titles(workspace)
     return workspace.summary_by_title.read()
 
 
 def target_journal_slice(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cuts the summary down to the journals of each target list."""
-    corpus, workspace = Corpus(spark, data_dir), Workspace(spark, output_dir)
+    corpus, workspace = open_corpus(spark, data_dir), Workspace(spark, output_dir)
     workspace.summary.ensure(lambda: corpus.summary)
     journal_tables.slice_summary(workspace, corpus.targets)
     return workspace.target_slices.read()
@@ -105,7 +105,7 @@ def target_journal_slice(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def top_journals(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:
     """Ranks the journals most published in and most cited, by consolidated title."""
-    return journals.top_journals(Corpus(spark, data_dir).by_title, n)
+    return journals.top_journals(open_corpus(spark, data_dir).by_title, n)
 
 
 def top_journals_fallback(
@@ -113,30 +113,30 @@ def top_journals_fallback(
 ) -> DataFrame:
     """Ranks journals from the stored tables, per ISSN as long as titles have not been consolidated there."""
     workspace = Workspace(spark, output_dir)
-    workspace.summary.ensure(lambda: Corpus(spark, data_dir).enriched_summary)
+    workspace.summary.ensure(lambda: open_corpus(spark, data_dir).enriched_summary)
     return journals.top_journals(dashboards.journal_table(workspace), n)
 
 
 def top_publishers(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:
     """Ranks publishers by works published, after one step of aliases."""
-    corpus = Corpus(spark, data_dir)
+    corpus = open_corpus(spark, data_dir)
     return publishers.top_publishers(corpus.enriched_summary, corpus["publisher_aliases"], n)
 
 
 def top_subjects(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:
     """Ranks the domains, fields and subfields of the journals published in."""
-    return journals.top_subjects(Corpus(spark, data_dir).by_title, n)
+    return journals.top_subjects(open_corpus(spark, data_dir).by_title, n)
 
 
 def search_journals(spark: SparkSession, data_dir: str, queries: Sequence[str] = EXAMPLE_SEARCHES) -> DataFrame:
     """Finds journals by any part of their title, ISSNs, publishers, type or subjects."""
-    found = journals.search_journals(Corpus(spark, data_dir).by_title, queries)
+    found = journals.search_journals(open_corpus(spark, data_dir).by_title, queries)
     return found.select("search_text", "issn_ls", "source_name", "works_total", "citations_total")
 
 
 def browse_journals(spark: SparkSession, data_dir: str, views: Mapping[str, Mapping] = EXAMPLE_VIEWS) -> DataFrame:
     """Serves pages of the journal table. A view may set `query`, `sort_by`, `descending` and `limit`."""
-    by_title = materialize(Corpus(spark, data_dir).by_title)
+    by_title = materialize(open_corpus(spark, data_dir).by_title)
     pages = stack_named({name: journals.browse_journals(by_title, **view) for name, view in views.items()}, "view_name")
     shown = [name for name in journals.SORT_COLUMNS if not name.startswith("subject_")]
     return pages.select("view_name", "pos", *shown, "total_matches")

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from citeshelf.operators import classifier, identities, records, suggestions
-from citeshelf.plans.corpus import Corpus
+from citeshelf.plans.corpus import open_corpus
 from citeshelf.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -26,14 +26,14 @@ def _evaluated(predictions: DataFrame, known: str, predicted: str) -> DataFrame:
 
 def suggest_departments(spark: SparkSession, data_dir: str, holdout_from: int = 2024) -> DataFrame:
     """Suggests a department for each authorship that needs review, and tests itself on the most recent years."""
-    corpus = Corpus(spark, data_dir)
+    corpus = open_corpus(spark, data_dir)
     suggested = suggestions.suggest_departments(corpus.assignments, corpus.current_works, holdout_from)
     return _evaluated(suggested, "known_department", "suggested_department")
 
 
 def infer_journal_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicts every journal's subject field from the works around it, including those that have none."""
-    corpus = Corpus(spark, data_dir)
+    corpus = open_corpus(spark, data_dir)
     metadata = records.flatten_sources(corpus["raw_sources"])
     inferred = suggestions.infer_journal_subjects(corpus.works, corpus.catalog, metadata)
     return _evaluated(inferred, "known_field", "predicted_field")
@@ -41,5 +41,5 @@ def infer_journal_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_merged_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divides the works of each author id that looks like several people among those people."""
-    corpus = Corpus(spark, data_dir)
+    corpus = open_corpus(spark, data_dir)
     return identities.split_merged_authors(corpus.assignments, corpus.current_works, corpus.catalog)

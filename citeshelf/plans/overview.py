@@ -10,55 +10,55 @@ from citeshelf.jobs import dashboards
 from citeshelf.jobs.workspace import Workspace
 from citeshelf.operators import works
 from citeshelf.operators.ranking import TOP_N
-from citeshelf.plans.corpus import Corpus
+from citeshelf.plans.corpus import open_corpus
 
 
 def overview_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gives the headline figures: works, open access, citations received and journals published in."""
-    return works.overview_stats(Corpus(spark, data_dir).works)
+    return works.overview_stats(open_corpus(spark, data_dir).works)
 
 
 def publication_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts works per year."""
-    return works.publication_trends(Corpus(spark, data_dir).works)
+    return works.publication_trends(open_corpus(spark, data_dir).works)
 
 
 def oa_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts works per open-access status."""
-    return works.oa_breakdown(Corpus(spark, data_dir).works)
+    return works.oa_breakdown(open_corpus(spark, data_dir).works)
 
 
 def top_funders(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:
     """Ranks funders by their mentions."""
-    return works.top_funders(Corpus(spark, data_dir).works, n)
+    return works.top_funders(open_corpus(spark, data_dir).works, n)
 
 
 def top_topic_fields(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:
     """Ranks research fields by the works' own topics."""
-    return works.top_topic_fields(Corpus(spark, data_dir).works, n)
+    return works.top_topic_fields(open_corpus(spark, data_dir).works, n)
 
 
 def top_cited_works(spark: SparkSession, data_dir: str, n: int = works.TOP_WORKS) -> DataFrame:
     """Lists the most cited works with their links."""
-    corpus = Corpus(spark, data_dir)
+    corpus = open_corpus(spark, data_dir)
     return works.top_cited_works(corpus.works, corpus.settings.links, n)
 
 
 def categorize_works(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sorts the works into articles, real books and the rest."""
-    corpus = Corpus(spark, data_dir)
+    corpus = open_corpus(spark, data_dir)
     return corpus.categorized(corpus.works).select("id", "retrieved_at", "type", "category")
 
 
 def books_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarises the real books: totals, leading series and most cited titles."""
-    corpus = Corpus(spark, data_dir)
+    corpus = open_corpus(spark, data_dir)
     return works.books_summary(corpus.categorized(corpus.works), corpus.settings.links)
 
 
 def other_work_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, per type, the works that are neither articles nor real books."""
-    corpus = Corpus(spark, data_dir)
+    corpus = open_corpus(spark, data_dir)
     return works.other_work_types(corpus.categorized(corpus.works))
 
 
@@ -70,7 +70,7 @@ def fiscal_year_report(
     end: str = "2025-06-30",
 ) -> DataFrame:
     """Writes the listing of the works published in a fiscal year, given by its first and last day."""
-    corpus, table = Corpus(spark, data_dir), Workspace(spark, output_dir).fiscal_year_listing
+    corpus, table = open_corpus(spark, data_dir), Workspace(spark, output_dir).fiscal_year_listing
     period = date.fromisoformat(start), date.fromisoformat(end)
     table.replace(works.published_between(corpus.works, *period, corpus.settings.links))
     return table.read()
@@ -78,6 +78,6 @@ def fiscal_year_report(
 
 def build_overview_bundle(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Writes the overview dashboard's JSON document and returns its figures as rows."""
-    corpus, workspace = Corpus(spark, data_dir), Workspace(spark, output_dir)
+    corpus, workspace = open_corpus(spark, data_dir), Workspace(spark, output_dir)
     corpus.ensure_journal_tables(workspace)
     return dashboards.build_overview(workspace, corpus, corpus.works)

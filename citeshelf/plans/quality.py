@@ -8,25 +8,25 @@ from pyspark.sql import functions as F
 from citeshelf.operators import affiliations, quality, upkeep
 from citeshelf.operators.joins import stack, stack_named
 from citeshelf.operators.versions import latest_where
-from citeshelf.plans.corpus import Corpus
+from citeshelf.plans.corpus import open_corpus
 from citeshelf.settings import Years
 from citeshelf.sources.scratch import materialize
 
 
 def journal_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports metadata coverage, merged titles, and where works and references drop out of the journal tables."""
-    corpus = Corpus(spark, data_dir)
+    corpus = open_corpus(spark, data_dir)
     return quality.journal_table_audit(corpus.works, corpus.catalog, corpus["raw_sources"], corpus["title_overrides"])
 
 
 def title_fix_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lists the journals whose title is still missing or garbled."""
-    return upkeep.title_fix_worklist(Corpus(spark, data_dir).corrected_summary)
+    return upkeep.title_fix_worklist(open_corpus(spark, data_dir).corrected_summary)
 
 
 def suggest_title_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proposes title overrides from the sound names that other records give the same ISSN."""
-    corpus = Corpus(spark, data_dir)
+    corpus = open_corpus(spark, data_dir)
     titles = {"works": "source_name", "referenced_works": "source_name", "raw_sources": "display_name"}
     sightings = stack(corpus[table].select("issn_l", F.col(name).alias("title")) for table, name in titles.items())
     return upkeep.suggest_title_fixes(corpus.corrected_summary, sightings)
@@ -34,7 +34,7 @@ def suggest_title_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lists the hand-kept overrides and aliases that have no effect, and why."""
-    corpus = Corpus(spark, data_dir)
+    corpus = open_corpus(spark, data_dir)
     journals = materialize(corpus.enriched_summary.select("issn_l", "publisher"))
     authors = affiliations.stored_authorships(corpus.current_works).select("author_id")
     known = {
@@ -47,32 +47,32 @@ def audit_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def affiliation_granularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shows, year by year, how many authorships name a department or school."""
-    return quality.affiliation_granularity(Corpus(spark, data_dir).classified)
+    return quality.affiliation_granularity(open_corpus(spark, data_dir).classified)
 
 
 def sampled_affiliation_granularity(
     spark: SparkSession, data_dir: str, years: int = 5, sample_size: int = 5_000
 ) -> DataFrame:
     """Estimates from a sample of recent works what share of authorships name a department or school."""
-    corpus = Corpus(spark, data_dir)
+    corpus = open_corpus(spark, data_dir)
     last = corpus.settings.report_year
     return quality.sampled_affiliation_granularity(corpus.works, corpus.org, Years(last - years + 1, last), sample_size)
 
 
 def footnote_citation_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shows where shared-appointment works make an outsized share of a unit's citations, and which works do."""
-    corpus = Corpus(spark, data_dir)
+    corpus = open_corpus(spark, data_dir)
     return quality.footnote_citation_skew(corpus.credited, corpus.article_citations)
 
 
 def book_classification_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explains books missing from unit pages by counting them at each stage of classification."""
-    corpus = Corpus(spark, data_dir)
+    corpus = open_corpus(spark, data_dir)
     typed_books = corpus.categorized(latest_where(corpus.works, F.col("type") == "book"))
     return quality.book_funnel(typed_books, corpus.assignments, corpus.settings.window())
 
 
 def spot_check_worklist(spark: SparkSession, data_dir: str, max_books: int = 3) -> DataFrame:
     """Lists the authors worth verifying in another database, because one of a unit's few books rests on them alone."""
-    corpus = Corpus(spark, data_dir)
+    corpus = open_corpus(spark, data_dir)
     return quality.spot_check_worklist(corpus.credited_with_category, corpus.assignments, max_books)

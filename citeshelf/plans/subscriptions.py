@@ -5,71 +5,69 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from citeshelf.operators import citations, journal_graphs, publishers, subscriptions
-from citeshelf.plans.corpus import Corpus
+from citeshelf.plans.corpus import open_corpus
 
 
 def read_not_published_journals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finds the journals that the institution reads a lot but hardly publishes in."""
-    return subscriptions.read_not_published(Corpus(spark, data_dir).by_title)
+    return subscriptions.read_not_published(open_corpus(spark, data_dir).by_title)
 
 
 def unit_core_journals(spark: SparkSession, data_dir: str, percent: int = 80) -> DataFrame:
     """Finds the fewest journals that cover most of what each unit cites."""
-    corpus = Corpus(spark, data_dir)
+    corpus = open_corpus(spark, data_dir)
     return subscriptions.core_journals(corpus.by_journal(corpus.unit_cited_issns), percent)
 
 
 def cancellation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shows which units would lose how much if each target list were cancelled."""
-    corpus = Corpus(spark, data_dir)
+    corpus = open_corpus(spark, data_dir)
     return subscriptions.cancellation_impact(corpus.unit_cited_issns, corpus.targets)
 
 
 def backfile_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shows how old each journal's cited volumes are, to judge whether back issues are worth buying."""
-    corpus = Corpus(spark, data_dir)
-    return subscriptions.backfile_use(citations.yearly_citation_tallies(corpus.works, corpus.catalog))
+    return subscriptions.backfile_use(open_corpus(spark, data_dir).yearly_citations)
 
 
 def approx_citation_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shows how far back the citations of each research field reach."""
-    corpus = Corpus(spark, data_dir)
+    corpus = open_corpus(spark, data_dir)
     tallies = citations.yearly_citation_tallies(corpus.works, corpus.catalog, by=["topic_field"])
     return subscriptions.citation_ages(tallies, "topic_field")
 
 
 def approx_cited_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates per journal how many different works are cited, and by how many."""
-    corpus = Corpus(spark, data_dir)
+    corpus = open_corpus(spark, data_dir)
     return subscriptions.cited_breadth(citations.citation_edges(corpus.works, corpus.catalog))
 
 
 def forecast_journal_demand(spark: SparkSession, data_dir: str, end_year: int | None = None) -> DataFrame:
     """Fits each journal's citation trend over the window and forecasts the following year."""
-    corpus = Corpus(spark, data_dir)
-    window = corpus.settings.window(end_year)
-    return subscriptions.forecast_demand(citations.yearly_citation_tallies(corpus.works, corpus.catalog), window)
+    corpus = open_corpus(spark, data_dir)
+    return subscriptions.forecast_demand(corpus.yearly_citations, corpus.settings.window(end_year))
 
 
 def publisher_switches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shows the titles that moved between publishers, with the years published under each."""
-    corpus = Corpus(spark, data_dir)
+    corpus = open_corpus(spark, data_dir)
     return publishers.publisher_switches(corpus.corrected_summary, corpus.works, corpus["publisher_aliases"])
 
 
 def publisher_group_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals works and citations per ultimate owner of the publishers."""
-    corpus = Corpus(spark, data_dir)
+    corpus = open_corpus(spark, data_dir)
     return publishers.publisher_group_totals(corpus.enriched_summary, corpus["publisher_aliases"])
 
 
 def journal_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links ISSNs into continuing publications across any number of moves and renamings."""
-    corpus = Corpus(spark, data_dir)
+    corpus = open_corpus(spark, data_dir)
     return journal_graphs.journal_families(corpus["raw_sources"], corpus["title_overrides"])
 
 
 def journal_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores journals by their influence within the institution's own citations."""
-    corpus = Corpus(spark, data_dir)
+    corpus = open_corpus(spark, data_dir)
     return journal_graphs.journal_influence(corpus.works, corpus.catalog)

@@ -9,70 +9,70 @@ from citeshelf.jobs.workspace import Workspace
 from citeshelf.operators import units, works
 from citeshelf.operators.ranking import TOP_N
 from citeshelf.operators.units import UNIT
-from citeshelf.plans.corpus import Corpus
+from citeshelf.plans.corpus import open_corpus
 from citeshelf.sources.scratch import materialize
 
 
 def unit_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credits each work in full to every unit that it belongs to."""
-    return Corpus(spark, data_dir).credits
+    return open_corpus(spark, data_dir).credits
 
 
 def unit_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lists the units that have works, in the order of the dashboard's picker."""
-    corpus = Corpus(spark, data_dir)
+    corpus = open_corpus(spark, data_dir)
     return units.unit_directory(corpus.credits, corpus.org)
 
 
 def unit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts each unit's articles and citations made, keeping shared appointments apart."""
-    corpus = Corpus(spark, data_dir)
+    corpus = open_corpus(spark, data_dir)
     return units.unit_stats(corpus.credited_with_category, corpus.article_citations)
 
 
 def unit_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts each unit's articles per year."""
-    return works.publication_trends(Corpus(spark, data_dir).unit_articles, by=UNIT)
+    return works.publication_trends(open_corpus(spark, data_dir).unit_articles, by=UNIT)
 
 
 def unit_oa_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts each unit's articles per open-access status."""
-    return works.oa_breakdown(Corpus(spark, data_dir).unit_articles, by=UNIT)
+    return works.oa_breakdown(open_corpus(spark, data_dir).unit_articles, by=UNIT)
 
 
 def unit_top_funders(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:
     """Ranks the funders of each unit's articles."""
-    return works.top_funders(Corpus(spark, data_dir).unit_articles, n, by=UNIT)
+    return works.top_funders(open_corpus(spark, data_dir).unit_articles, n, by=UNIT)
 
 
 def unit_top_cited_works(spark: SparkSession, data_dir: str, n: int = works.TOP_WORKS) -> DataFrame:
     """Lists each unit's most cited articles."""
-    corpus = Corpus(spark, data_dir)
+    corpus = open_corpus(spark, data_dir)
     return works.top_cited_works(corpus.unit_articles, corpus.settings.links, n, by=UNIT)
 
 
 def unit_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarises each unit's real books: totals, leading series and most cited titles."""
-    corpus = Corpus(spark, data_dir)
+    corpus = open_corpus(spark, data_dir)
     books = materialize(units.books(corpus.credited_with_category))
     return works.books_summary(books, corpus.settings.links, by=UNIT)
 
 
 def unit_top_journals_published(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:
     """Ranks the journals that each unit publishes in."""
-    corpus = Corpus(spark, data_dir)
+    corpus = open_corpus(spark, data_dir)
     return units.top_journals(corpus.by_journal(units.published_issns(corpus.credited)), n)
 
 
 def unit_top_journals_cited(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:
     """Ranks the journals that each unit cites, which are the ones its researchers need access to."""
-    corpus = Corpus(spark, data_dir)
+    corpus = open_corpus(spark, data_dir)
     return units.top_journals(corpus.by_journal(corpus.unit_cited_issns), n)
 
 
 def unit_top_publishers(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:
     """Ranks the publishers of each unit's articles, after one step of aliases."""
-    corpus = Corpus(spark, data_dir)
+    corpus = open_corpus(spark, data_dir)
     published = units.published_issns(corpus.credited)
     return units.top_publishers(published, corpus.enriched_summary, corpus["publisher_aliases"], n)
 
@@ -81,7 +81,7 @@ def build_unit_bundle(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, end_year: int | None = None
 ) -> DataFrame:
     """Writes the JSON document with every unit's page, for the window up to `end_year`, and returns its figures."""
-    corpus, workspace = Corpus(spark, data_dir), Workspace(spark, output_dir)
+    corpus, workspace = open_corpus(spark, data_dir), Workspace(spark, output_dir)
     corpus.ensure_journal_tables(workspace)
     workspace.assignments.ensure(lambda: corpus.assignments)
     return dashboards.build_unit_pages(workspace, corpus, corpus.current_works, corpus.catalog, end_year)

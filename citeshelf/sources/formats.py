@@ -26,7 +26,12 @@ CSV_NULL = "\uffff null \uffff"
 # Cells may hold line breaks, so one task reads a whole file. This keeps each file small enough for that.
 CSV_ROWS_PER_FILE = 1_000_000
 
-JSON_DIALECT = {"ignoreNullFields": False, "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+JSON_DIALECT = {
+    "ignoreNullFields": False,
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "maxStringLen": 2**31 - 1,
+}
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

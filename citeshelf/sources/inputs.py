@@ -20,6 +20,7 @@ CORRECTIONS = ("title_overrides", "author_overrides", "publisher_aliases", "excl
 ORIGINAL_FORMS = {
     "work_pages": "work_pages",
     "raw_works": "work_pages",
+    "referenced_works": "cited_pages",
     "raw_sources": "source_pages",
     "target_lists": "target_lists",
     "org_chart": "org_chart.csv",
@@ -29,6 +30,7 @@ ORIGINAL_FORMS = {
 _FROM_PAGES = {
     "work_pages": lambda landed: landed,
     "raw_works": pages.work_records,
+    "referenced_works": pages.citable_works,
     "raw_sources": pages.source_records,
 }
 

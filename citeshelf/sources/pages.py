@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
-from citeshelf.functions.columns import ColumnOrName, let
+from citeshelf.functions.columns import ColumnOrName, let, named
 from citeshelf.functions.json_text import decode_whole
 from citeshelf.functions.text import has_text
 from citeshelf.sources import schemas
@@ -71,6 +71,14 @@ def work_records(pages: DataFrame) -> DataFrame:
     return _identified(pages, decode_work("text"))
 
 
+def citable_works(pages: DataFrame) -> DataFrame:
+    """Just the journal and year of the work records on the pages."""
+    source = F.col("primary_location.source")
+    return work_records(pages).select(
+        "id", *named(issn_l=source["issn_l"], source_name=source["display_name"]), "publication_year", "retrieved_at"
+    )
+
+
 def source_records(pages: DataFrame) -> DataFrame:
     """The nested journal records on the pages, without those that lack an id."""
     return _identified(pages, decode_source("text"))

@@ -79,11 +79,6 @@ class VersionedFolder:
         yield folder
         (folder / MARKER).create()
 
-    def mark(self, kind: str, tag: str) -> None:
-        """Publishes a version that holds nothing but its tag."""
-        with self.new_version(kind, tag):
-            pass
-
 
 class Table(VersionedFolder, ABC):
     """A versioned table with a declared schema."""

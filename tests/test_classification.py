@@ -66,6 +66,7 @@ def test_the_most_specific_evidence_classifies_an_authorship(frame, org):
         (["Marketing", "G.S.M."], ("department", ["Marketing"], [], True)),
         (["Faculty of Law and Commerce"], ("school", [], ["commerce", "law"], False)),
         (["Neurosurgery", None], ("institution", [], ["medicine"], False)),
+        (["𠀀History", "History𠀀", "٣History"], ("institution", [], ["medicine"], False)),
         ([f"{BARE}, " * 5_000 + "Robotics"], ("department", ["Robotics"], ["engineering"], False)),
     ]
     authorships = frame(

@@ -6,10 +6,11 @@ import pytest
 
 from citeshelf.jobs import incremental, loading
 from citeshelf.operators import changes, records
+from citeshelf.plans.index import REPORTS
 from citeshelf.sources import schemas
 from tests.building import UNIVERSITY, day, page, work
-from tests.comparing import rows_of
-from tests.stopping import files_in, stop_before_publishing
+from tests.comparing import assert_matches_sql, rows_of
+from tests.stopping import files_in, stop_after_publishing, stop_before_publishing
 
 
 def ingest(workspace, frame, pages):
@@ -73,6 +74,27 @@ def test_metadata_collection_skips_finished_issns(workspace, frame):
     assert len(workspace.journal_metadata.history()) == 2
 
 
+@pytest.mark.parametrize(
+    ("name", "table", "portion"),
+    [
+        ("ingest_work_pages", "page_rows", 17),
+        ("resolve_referenced_works", "cited_works", 70),
+        ("collect_journal_metadata", "journal_metadata", 28),
+    ],
+)
+def test_a_large_load_keeps_its_finished_portions(spark, odd_folder, workspace, monkeypatch, name, table, portion):
+    monkeypatch.setattr(loading, "PAGES_PER_PORTION", portion)
+    monkeypatch.setattr(loading, "RECORDS_PER_PORTION", portion)
+    with stop_after_publishing(table):
+        REPORTS[name](spark, odd_folder, workspace.root.path)
+    (first,) = getattr(workspace, table).current()
+
+    assert_matches_sql(REPORTS[name](spark, odd_folder, workspace.root.path), odd_folder, name)
+    kept, *later = getattr(workspace, table).current()
+    assert kept == first
+    assert len(later) > 1
+
+
 def record(id, issn, cited, retrieved, institution=UNIVERSITY):
     return work(
         id,

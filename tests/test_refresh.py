@@ -47,6 +47,8 @@ def refreshed(spark, odd_folder, tmp_path_factory) -> Workspace:
         refresh.refresh(workspace, inputs)
     with stop_before_publishing("summary_by_title"):
         refresh.refresh(workspace, inputs)
+    with pytest.raises(MissingInputError, match="has not finished"):
+        REPORTS["top_journals"](spark, workspace.root.path)
     assert refresh.refresh(workspace, inputs, with_units=False) == ["consolidate", "overview"]
     assert not workspace.classification.exists()
     assert refresh.refresh(workspace, inputs) == ["classify", "unit_pages"]
@@ -63,6 +65,19 @@ def test_a_finished_refresh_is_right_and_is_not_repeated(spark, odd_folder, refr
     assert_matches_sql(refreshed.multi_department_authors.read(), expected, "multi_department_authors")
 
 
+@pytest.mark.parametrize(
+    "name", ["browse_journals", "backfile_use", "unit_core_journals", "pending_lookup_keys", "journal_table_audit"]
+)
+def test_reports_can_start_from_a_refreshed_workspace(spark, refreshed, expected, name):
+    assert_matches_sql(REPORTS[name](spark, refreshed.root.path), expected, name)
+
+
+def test_such_reports_do_not_resolve_references_again(spark, refreshed):
+    files = " ".join(REPORTS["top_journals"](spark, refreshed.root.path).inputFiles())
+    assert "/citations_by_journal/" in files
+    assert "/cited_works/" not in files and "/referenced_works.parquet" not in files
+
+
 def test_the_overview_document_holds_every_column(refreshed, expected):
     document = load(refreshed.overview)
     assert [document["stats"]] == sql_rows(expected, "overview_stats")
@@ -142,6 +157,10 @@ def test_the_command_line_resumes_and_shows_outputs(odd_folder, refreshed, capsy
     assert "up to date" in printed
     assert refreshed.overview.file().parent.path in printed
 
+    assert main(["status", "--out", refreshed.root.path, "--superseded"]) == 0
+    printed = capsys.readouterr().out
+    assert [version.folder.path in printed for version in refreshed.summary.history()] == [True, True, False]
+
 
 def test_the_command_line_saves_a_report_with_parameters(spark, odd_folder, tmp_path):
     saved = tmp_path / "saved"

@@ -21,7 +21,7 @@ from citeshelf.sources.inputs import Inputs
 from citeshelf.sources.scratch import materialize, scratch_folder
 from citeshelf.sources.tables import CsvTable, ParquetTable
 from tests.brute_force import target_entries
-from tests.building import authored, land
+from tests.building import UNIVERSITY, authored, land, work
 from tests.comparing import in_order, rows_of
 
 NUMBERS = schemas.record(id=schemas.LONG)
@@ -151,6 +151,14 @@ def test_lookups_can_be_kept_as_text_files(spark, tmp_path):
     assert rows_of(assigned(spark, tmp_path), "author_id", "schools") == [*before[:2], ("A3", "law")]
 
 
+def test_a_data_folder_can_describe_its_own_institution(spark, tmp_path):
+    authorships = [{"institutions": [{"id": UNIVERSITY}]}, {"institutions": [{"id": "ours"}]}]
+    land(tmp_path, "raw_works", [work("W1", authorships=authorships)])
+    settings = {"home_ids": ["ours"], "links": {"id_prefix": "", "page_prefix": ""}, "report_year": 2030}
+    write(tmp_path / "settings.json", json.dumps(settings))
+    assert rows_of(loading.home_authorships(spark, tmp_path), "pos", "institution_ids") == [(1, ["ours"])]
+
+
 def test_a_lookup_with_a_mistyped_header_is_refused(spark, tmp_path):
     write(tmp_path / "title_overrides.csv", "issn,title\n1,x\n")
     write(tmp_path / "publisher_aliases.csv", "")
@@ -163,7 +171,10 @@ def test_pages_and_lists_can_be_read_as_they_landed(spark, tmp_path):
     records = [{"id": "W1", "cited_by_count": 3, "apc_list": {"value_usd": 10.5}}, {"cited_by_count": 9}]
     write(tmp_path / "work_pages" / "1.json", json.dumps({"results": records}, indent=2))
     write(tmp_path / "source_pages" / "1.json", json.dumps({"results": [{"id": "S1", "issn_l": "1"}]}))
+    cited = {"id": "R1", "publication_year": 1999, "primary_location": {"source": {"issn_l": "1"}}}
+    write(tmp_path / "cited_pages" / "1.json", json.dumps({"results": [cited]}))
     write(tmp_path / "target_lists" / "big deal+ 100%.csv", "issn_l\n1\n")
     assert rows_of(explorer.live_stats(spark, tmp_path), "total_citations", "apc_total_usd") == [(3, 10.5)]
     assert rows_of(Inputs(spark, tmp_path)["raw_sources"], "id", "issn_l") == [("S1", "1")]
+    assert rows_of(Inputs(spark, tmp_path)["referenced_works"].drop("retrieved_at")) == [("R1", "1", None, 1999)]
     assert rows_of(loading.load_target_lists(spark, tmp_path)) == [("big deal+ 100%.csv", "1", None)]

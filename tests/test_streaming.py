@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from citeshelf.cli import main
 from citeshelf.plans.index import REPORTS
 from citeshelf.sources.inputs import Inputs
 from citeshelf.streaming import sinks
@@ -70,3 +71,9 @@ def test_a_running_stream_picks_up_json_files_as_they_land(spark, workspace, tmp
     finally:
         running.stop()
     assert rows_of(live.page_rows(), "id") == [("W1",), ("W2",)]
+
+
+def test_the_command_line_drains_a_stream(spark, odd_folder, workspace):
+    assert main(["stream", "citations", f"--data={odd_folder}", f"--out={workspace.root}"]) == 0
+    counts = LiveTables(Inputs(spark, odd_folder), workspace.root).citations.read()
+    assert_matches_sql(counts, odd_folder, "stream_citation_counts")
