@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from citeshelf.functions.text import has_text
 from citeshelf.jobs.workspace import Workspace
 from citeshelf.operators import citations, records
-from citeshelf.operators.joins import lookup_join, narrowed
-from citeshelf.operators.versions import latest
+from citeshelf.operators.joins import lookup_join, shuffled
 from citeshelf.sources.scratch import materialize
 from citeshelf.sources.tables import Table
 
@@ -62,13 +61,19 @@ def resolve_cited_works(
     wanted = citations.cited_ids(works)
     if table.exists() and not renew:
         wanted = _not_yet_in(table, wanted)
-        found = latest(narrowed(referenced_works, wanted)).join(wanted, "id")
+        catalog = citations.as_catalog(referenced_works, needed=wanted)
     else:
-        found = latest(referenced_works).join(wanted, "id")
-    _store_lookups(table, found, referenced_works, "id", renew)
+        catalog = citations.as_catalog(referenced_works)
+    _store_lookups(table, wanted.join(catalog, "id"), referenced_works, "id", renew)
     log.info("Cited works retrieved up to %s are stored.", table.retrieved_at())
 
 
+def stored_catalog(workspace: Workspace) -> DataFrame:
+    """The resolved cited works as a catalog. They already have one row per id."""
+    resolved = workspace.cited_works.read()
+    return shuffled(resolved, resolved.count())
+
+
 def collect_journal_metadata(workspace: Workspace, raw_sources: DataFrame, renew: bool = False) -> None:
     """Stores the source records of the summary's ISSNs that have none yet, or with `renew` of all of them."""
     table = workspace.journal_metadata

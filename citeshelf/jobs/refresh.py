@@ -35,14 +35,14 @@ def _classify(out: Workspace, inputs: Inputs) -> None:
 
 
 def _build_unit_pages(out: Workspace, inputs: Inputs) -> None:
-    dashboards.build_unit_pages(out, inputs, out.corpus.read(), out.cited_works.read())
+    dashboards.build_unit_pages(out, inputs, out.corpus.read(), loading.stored_catalog(out))
 
 
 OVERVIEW_STAGES: dict[str, Stage] = {
     "pages": _load_pages,
     "corpus": _store_corpus,
     "cited_works": _resolve_cited_works,
-    "counts": lambda out, _: journal_tables.aggregate_counts(out, out.corpus.read(), out.cited_works.read()),
+    "counts": lambda out, _: journal_tables.aggregate_counts(out, out.corpus.read(), loading.stored_catalog(out)),
     "metadata": lambda out, inputs: loading.collect_journal_metadata(out, inputs["raw_sources"], renew=True),
     "merge": lambda out, _: journal_tables.merge_metadata(out),
     "titles": lambda out, inputs: journal_tables.apply_title_overrides(out, inputs["title_overrides"]),

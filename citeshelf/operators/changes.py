@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from citeshelf.functions.numbers import total
 from citeshelf.functions.text import has_text
-from citeshelf.operators.citations import references
+from citeshelf.operators.citations import as_catalog, references
 from citeshelf.operators.joins import narrowed, stack
 from citeshelf.operators.records import flatten_works, has_home_author
 from citeshelf.operators.versions import keep_first, latest
@@ -51,7 +51,7 @@ def apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
 def journal_totals(works: DataFrame, referenced_works: DataFrame) -> DataFrame:
     """`works_total` and `citations_total` per journal."""
     signed = works.withColumn("sign", F.lit(1))
-    return _signed_totals(signed, _signed_mentions(signed), referenced_works)
+    return _signed_totals(signed, _signed_mentions(signed), as_catalog(referenced_works))
 
 
 def journal_total_changes(changes: DataFrame, referenced_works: DataFrame) -> DataFrame:
@@ -60,15 +60,15 @@ def journal_total_changes(changes: DataFrame, referenced_works: DataFrame) -> Da
     removed = changes.select("previous_issn_l", "previous_referenced_works", F.lit(-1))
     signed = added.union(removed)
     mentions = materialize(_signed_mentions(signed).where("citations_total != 0"))
-    return _signed_totals(signed, mentions, narrowed(referenced_works, mentions.select("id")))
+    return _signed_totals(signed, mentions, as_catalog(referenced_works, needed=mentions.select("id")))
 
 
 def _signed_mentions(signed: DataFrame) -> DataFrame:
     return references(signed, "sign").groupBy(F.col("cited_id").alias("id")).agg(F.sum("sign").alias("citations_total"))
 
 
-def _signed_totals(signed: DataFrame, mentions: DataFrame, referenced_works: DataFrame) -> DataFrame:
-    cited = mentions.join(latest(referenced_works), "id").select("issn_l", "citations_total")
+def _signed_totals(signed: DataFrame, mentions: DataFrame, catalog: DataFrame) -> DataFrame:
+    cited = mentions.join(catalog, "id").select("issn_l", "citations_total")
     return add_totals(signed.select("issn_l", F.col("sign").alias("works_total")), cited)
 
 

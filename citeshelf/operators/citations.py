@@ -1,8 +1,8 @@
 """Where the institution publishes and what it cites, counted per journal.
 
-`catalog` is always a table of citable works with one row per id. Reference lists are the largest data here
-and a single classic can fill a large share of them, so they are either counted per cited work before they
-meet the catalog, or joined to it with salt.
+`catalog` is always a table of citable works with one row per id, as `as_catalog` makes it. Reference lists are
+the largest data here and a single classic can fill a large share of them, so they are either counted per cited
+work before they meet the catalog, or joined to it with salt.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from citeshelf.functions.columns import ColumnOrName
 from citeshelf.functions.numbers import ratio_half_even, total
 from citeshelf.functions.text import has_text, non_empty
-from citeshelf.operators.joins import hot_keys, lookup_join, stack
+from citeshelf.operators.joins import hot_keys, lookup_join, narrowed, shuffled, stack
+from citeshelf.operators.versions import latest
 from citeshelf.sources import schemas
 
 WORK_COUNTS = schemas.WORK_COUNTS.names
@@ -47,6 +48,12 @@ def much_cited(works: DataFrame) -> dict[str, int]:
     return hot_keys(references(works), "cited_id")
 
 
+def as_catalog(referenced_works: DataFrame, needed: DataFrame | None = None) -> DataFrame:
+    """The latest row of each citable work, ready to join. It may leave out any `id` that is not `needed`."""
+    rows = referenced_works if needed is None else narrowed(referenced_works, needed)
+    return shuffled(latest(rows), referenced_works.count())
+
+
 def _cited(catalog: DataFrame) -> DataFrame:
     names = {"id": "cited_id", "publication_year": "cited_year"}
     return catalog.select("id", "issn_l", "source_name", "publication_year").withColumnsRenamed(names)

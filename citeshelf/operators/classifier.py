@@ -69,8 +69,9 @@ def predict(training: DataFrame, targets: DataFrame, floor: float) -> DataFrame:
     asked = targets.withColumn("own_volume", _volume()).select("id", "label", "own_volume", F.inline("features"))
     is_own = F.col("label").eqNullSafe(F.col("candidate")).cast("int")
     own_part = {"examples": F.lit(1), "volume": F.col("own_volume"), "mass": _fixed(F.col("weight"))}
+    # Both sides grow with the data. Without the hint Spark may take the exploded one for small and broadcast it.
     votes = (
-        lookup_join(asked, _model(training), "feature")
+        lookup_join(asked, _model(training).hint("merge"), "feature")
         .repartition("id")
         .select("*", F.inline("seen"))
         .withColumns({name: F.col(name) - is_own * part for name, part in own_part.items()})

@@ -17,6 +17,7 @@ MIN_PROBE_HITS = 100
 MAX_SALTED_KEYS = 1_000
 SALTS_PER_PARTITION = 4
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_HASHED_ROWS_PER_TASK = 1_000_000
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
@@ -46,12 +47,24 @@ def rows_if_few(table: DataFrame, limit: int) -> list[Row] | None:
     return rows if len(rows) <= limit else None
 
 
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def shuffled(lookup: DataFrame, max_rows: int) -> DataFrame:
+    """Makes joins to a lookup with unique keys shuffle both sides: hashed if its partitions are small, else sorted.
+
+    Spark sizes an exploded list as if it had one entry, and left to itself may broadcast it.
+    """
+    return lookup.hint("shuffle_hash" if max_rows <= MAX_HASHED_ROWS_PER_TASK * _partitions(lookup) else "merge")
+
+
 def hot_keys(rows: DataFrame, key: str) -> dict[str, int]:
     """The keys that would crowd a shuffle partition, each with the number of parts to split it into.
 
     Shares are estimated from a probe of the rows. The estimate decides only where rows are joined.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = _partitions(rows)
     probe = rows.select(key).sample(PROBE_FRACTION, seed=0).dropna()
     counts = probe.rollup(key).count().where(F.col("count") >= MIN_PROBE_HITS)
     hits = dict(counts.orderBy(F.desc("count")).limit(MAX_SALTED_KEYS + 1).collect())

@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citeshelf.jobs import journal_tables
+from citeshelf.jobs import journal_tables, loading
 from citeshelf.jobs.refresh import OVERVIEW_STAGES, Progress
 from citeshelf.jobs.workspace import Workspace
 from citeshelf.operators import affiliations, authors, citations, journals, records, units
@@ -33,7 +33,7 @@ class Corpus(Inputs):
 
     @cached_property
     def catalog(self) -> DataFrame:
-        return latest(self["referenced_works"])
+        return citations.as_catalog(self["referenced_works"])
 
     @cached_property
     def targets(self) -> DataFrame:
@@ -129,7 +129,7 @@ class RefreshedCorpus(Corpus):
             raise MissingInputError(f"The refresh in {workspace.root} has not finished.")
         self.works = self.current_works = workspace.corpus.read()
         self.recent_works = self.works.where(self.settings.window().hold_year("publication_year"))
-        self.catalog = workspace.cited_works.read()
+        self.catalog = loading.stored_catalog(workspace)
         self.citation_tallies = workspace.citations_by_journal.read()
         self.yearly_citations = workspace.citation_matrix.read()
         if "classify" in finished:

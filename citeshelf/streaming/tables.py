@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from citeshelf.functions.text import has_text
 from citeshelf.operators import citations, journals, records
 from citeshelf.operators.joins import narrowed
-from citeshelf.operators.versions import latest
 from citeshelf.sources import schemas
 from citeshelf.sources.files import Location
 from citeshelf.sources.formats import no_rows
@@ -94,7 +93,7 @@ class LiveTables:
         """Keeps citation counts per journal and citing year."""
 
         def tallied(batch: DataFrame) -> DataFrame:
-            catalog = latest(narrowed(self.inputs["referenced_works"], citations.references(batch).toDF("id")))
+            catalog = citations.as_catalog(self.inputs["referenced_works"], citations.references(batch).toDF("id"))
             return citations.yearly_citation_tallies(batch, catalog).where(has_text("issn_l"))
 
         return self.citations.follow(self._stream("works"), tallied, self.every)

@@ -103,6 +103,7 @@ def test_running_totals_run_on_across_slices(frame, as_if_large, tied_rows):
 )
 def test_results_hold_beyond_every_size_limit(spark, odd_folder, as_if_large, salt_everything, monkeypatch, name):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "MAX_HASHED_ROWS_PER_TASK", 0)
     monkeypatch.setattr(phrases, "MAX_INLINE_PHRASES", 0)
     monkeypatch.setattr(works, "MAX_INLINE_SOURCES", 0)
     assert_matches_sql(REPORTS[name](spark, odd_folder), odd_folder, name)
@@ -127,6 +128,12 @@ def test_scans_read_only_the_columns_needed(plan, name, columns):
     assert re.findall(r"ReadSchema: (\S+)", plan(name)) == columns
 
 
+@pytest.mark.parametrize(("limit", "strategy"), [(0, "SortMergeJoin"), (1000, "ShuffledHashJoin")])
+def test_reference_lists_are_never_broadcast(plan, monkeypatch, limit, strategy):
+    monkeypatch.setattr(joins, "MAX_HASHED_ROWS_PER_TASK", limit)
+    assert re.findall(r"\w+Join", plan("citation_edges") + plan("citation_matrix")) == [strategy, strategy]
+
+
 def test_filters_reach_the_scan(plan):
     assert "Not(EqualTo(issn_l,))" in plan("works_by_journal_year")
     assert "GreaterThanOrEqual(publication_year,2016)" in plan("forecast_journal_demand")
