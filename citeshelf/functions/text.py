@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Container
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +19,8 @@ WHITE_SPACE = (
 # Letters and digits of any script, for use inside a regular expression's character class.
 WORD_CHARACTERS = r"\p{L}\p{N}"
 
+_END_OF_CASED_SCRIPTS = 0x20000
+
 
 def has_text(text: ColumnOrName) -> Column:
     """True for text that is neither null nor empty, and false otherwise. Reaches a Parquet scan as a filter."""
@@ -36,10 +41,21 @@ def strip(text: ColumnOrName) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def fold_case(text: ColumnOrName) -> Column:
-    """A caseless form with one letter for each letter, so that word boundaries stay where they are."""
-    lowered = F.lower(F.replace(text, F.lit("İ"), F.lit("i")))
-    return F.replace(lowered, F.lit("ς"), F.lit("σ"))
+@cache
+def _case_folds() -> dict[str, str]:
+    """Each character that has another caseless form, with that form."""
+    cased = (letter for letter in map(chr, range(_END_OF_CASED_SCRIPTS)) if letter.upper() != letter.lower())
+    folds = {letter: (letter.upper() if len(letter.upper()) == 1 else letter).lower()[0] for letter in cased}
+    return {letter: folded for letter, folded in folds.items() if folded != letter}
+
+
+def fold_case(text: ColumnOrName, into: Container[str] | None = None) -> Column:
+    """A caseless form of the text, optionally only as far as it leads `into` certain letters.
+
+    Unlike `lower` this gives one letter for each letter, wherever it stands, so words and their bounds are kept.
+    """
+    folds = {letter: folded for letter, folded in _case_folds().items() if into is None or folded in into}
+    return F.translate(text, "".join(folds), "".join(folds.values()))
 
 
 def words(text: ColumnOrName) -> Column:

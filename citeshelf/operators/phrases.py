@@ -51,7 +51,8 @@ def _found_inline(texts: str, entries: Sequence[Row], meaning_type: StructType)
     pattern = F.lit(f"{_WORD_START}(?=({longest_first}){_WORD_END})")
 
     def found_in(text: Column) -> Column:
-        return F.flatten(F.transform(F.regexp_extract_all(fold_case(text), pattern, 1), lambda hit: meanings[hit]))
+        hits = F.regexp_extract_all(fold_case(text, into=set("".join(own))), pattern, 1)
+        return F.flatten(F.transform(hits, lambda hit: meanings[hit]))
 
     return F.filter(F.transform(or_empty(texts), found_in), lambda found: F.size(found) > 0)
 

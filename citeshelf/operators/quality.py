@@ -22,6 +22,12 @@ from citeshelf.settings import Years
 from citeshelf.sources.scratch import materialize
 
 
+def optional_field_presence(works: DataFrame) -> DataFrame:
+    """Shows of each row whether it has funders and authorships, which works fetched early on may lack."""
+    presence = named(n_funders=F.array_size("funder_names"), has_authorships=F.isnotnull("authorships_json"))
+    return works.select("id", "retrieved_at", "issn_l", "cited_by_count", *presence)
+
+
 def metadata_coverage(summary: DataFrame) -> DataFrame:
     """How many journals there are, and how many have a publisher, no title, or neither title nor ISSN."""
     return journals.with_text_columns(summary, ["publisher"]).agg(

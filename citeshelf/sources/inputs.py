@@ -35,6 +35,11 @@ _FROM_PAGES = {
 }
 
 
+def read_work_files(folder: Location, glob: str = "page_*.parquet") -> DataFrame:
+    """Works that a fetcher stored page by page, possibly before and after columns were added, as one table."""
+    return read_parquet(folder, schemas.WORKS, glob)
+
+
 def _forms(name: str) -> list[str]:
     return [form for form in (f"{name}.parquet", ORIGINAL_FORMS.get(name)) if form]
 
@@ -77,7 +82,8 @@ class Inputs:
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that land in it."""
         location = self.locate(name)
-        options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        # By default a stream ignores a file whose time lies a week behind the newest it has seen.
+        options = {"maxFileAge": "36500d"} | ({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})
         if not location.name.endswith(".parquet"):
             return _FROM_PAGES[name](pages.read_page_files(location, streaming=True, **options))
         # A file stream takes a plain path for a folder. As a glob the table may also be a single file.

@@ -57,11 +57,12 @@ def arrow_table(schema: StructType, rows: list) -> pa.Table:
     return pa.Table.from_pylist(named, to_arrow_schema(schema))
 
 
-def land(folder: Path, name: str, rows: list) -> None:
+def land(folder: Path, name: str, rows: list) -> Path:
     """Adds one file to an input table."""
-    table = folder / f"{name}.parquet"
-    table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(schemas.INPUTS.get(name, CHART_SCHEMA), rows), table / f"{uuid.uuid4().hex}.parquet")
+    file = folder / f"{name}.parquet" / f"{uuid.uuid4().hex}.parquet"
+    file.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(schemas.INPUTS.get(name, CHART_SCHEMA), rows), file)
+    return file
 
 
 def write_folder(folder: Path, **tables: list) -> Path:

@@ -30,7 +30,7 @@ TITLES = [
     "A title that goes on for a good deal longer than seventy characters ever would allow 📚",
 ]
 PUBLISHERS = ["Ash Press", "Birch", "Cedar", "Éditions Dogwood", "Elm", "Fir", ""]
-DATES = [date(2023, 12, 31), date(2024, 7, 1), date(2025, 6, 30), date(2025, 12, 31)]
+DATES = [date(1, 1, 1), date(2023, 12, 31), date(2024, 7, 1), date(2025, 6, 30), date(2025, 12, 31)]
 LEVELS = [0, 2, 3]
 FIELDS = ["Knots", "Bones", "Maps", ""]
 AFFILIATIONS = [

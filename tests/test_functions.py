@@ -45,7 +45,7 @@ def test_strip_removes_any_outer_white_space(evaluate):
 
 
 def test_case_folding_keeps_one_letter_per_letter(evaluate):
-    expected = {"İZMİR": "izmir", "ΟΔΟΣ": "οδοσ", "οδος": "οδοσ", "THÉÂTRE": "théâtre"}
+    expected = {"İZMİR": "izmir", "ΟΔΟΣ": "οδοσ", "οδος": "οδοσ", "THÉÂTRE": "théâtre", "GROẞ groß 𐐀": "groß groß 𐐨"}
     assert evaluate(fold_case, expected) == expected
 
 

@@ -13,11 +13,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from citeshelf.operators.quality import optional_field_presence
 from citeshelf.plans import departments, explorer, loading
 from citeshelf.sources import hand_kept, schemas
 from citeshelf.sources.files import Location, MissingInputError
 from citeshelf.sources.formats import read_csv, read_parquet
-from citeshelf.sources.inputs import Inputs
+from citeshelf.sources.inputs import Inputs, read_work_files
 from citeshelf.sources.scratch import materialize, scratch_folder
 from citeshelf.sources.tables import CsvTable, ParquetTable
 from tests.brute_force import target_entries
@@ -55,6 +56,8 @@ def test_parquet_files_are_aligned_by_column_name(spark, tmp_path, declared):
     pq.write_table(pa.table({"id": ["ignored"]}), tmp_path / "backup.parquet")
     works = read_parquet(Location(spark, str(tmp_path)), declared, "page_*.parquet")
     assert rows_of(works, "id", "type", "funder_names") == [("new", "review", ["F"]), *[("old", "book", None)] * 2]
+    presence = optional_field_presence(read_work_files(Location(spark, str(tmp_path))))
+    assert rows_of(presence, "n_funders", "has_authorships") == [(None, False), (None, False), (1, False)]
 
 
 def test_a_folder_without_matching_files_is_an_error(spark, tmp_path):

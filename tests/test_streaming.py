@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from citeshelf.cli import main
@@ -14,6 +16,8 @@ from tests.comparing import assert_matches_sql, rows_of
 from tests.odd_tables import odd_tables
 from tests.stopping import stop_after_publishing, stop_before_publishing
 
+LONG_AGO = (0, 0)
+
 
 @pytest.mark.parametrize(
     ("stream", "source", "table", "report"),
@@ -40,7 +44,7 @@ def test_upserts_survive_stops_replays_and_folding(
     land(data, source, deliveries[1])
     land(data, source, deliveries[2])
     live.start(stream).awaitTermination()
-    land(data, source, deliveries[3])
+    os.utime(land(data, source, deliveries[3]), times=LONG_AGO)
 
     for _ in range(2):
         assert_matches_sql(REPORTS[report](spark, data, workspace.root.path), data, report)
