@@ -28,7 +28,7 @@ def select_works(raw_works: DataFrame, rors: Sequence[str], years: Years) -> Dat
     if not rors or isinstance(rors, str):
         raise ValueError("Choose a list of at least one institution.")
     chosen = text_list(rors)
-    matching = F.filter("authorships", lambda authorship: F.arrays_overlap(authorship["institutions"]["ror"], chosen))
+    matching = F.filter("authorships.institutions", lambda institutions: F.arrays_overlap(institutions["ror"], chosen))
     counted = raw_works.withColumn("matching_authorships", length(matching))
     return latest_where(counted, years.hold_date("publication_date") & (F.col("matching_authorships") > 0))
 

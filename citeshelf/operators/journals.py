@@ -47,10 +47,14 @@ def first_metadata(metadata: DataFrame) -> DataFrame:
     return keep_first(metadata.where(has_text("issn_l")), "issn_l", ["retrieved_at", "id"])
 
 
+def journal_details(metadata: DataFrame) -> DataFrame:
+    """Each ISSN's publisher, type and subjects, with empty text as null."""
+    return with_text_columns(first_metadata(metadata), DETAILS).select("issn_l", *DETAILS)
+
+
 def merge_metadata(summary: DataFrame, metadata: DataFrame) -> DataFrame:
-    """Adds publisher, type and subjects in place of any from an earlier merge. No row is added or lost."""
-    details = with_text_columns(first_metadata(metadata), DETAILS).select("issn_l", *DETAILS)
-    return summary.drop(*DETAILS, *RETIRED_DETAILS).join(details, "issn_l", "left")
+    """Adds the `journal_details` in place of any from an earlier merge. No row is added or lost."""
+    return summary.drop(*DETAILS, *RETIRED_DETAILS).join(journal_details(metadata), "issn_l", "left")
 
 
 def apply_title_overrides(summary: DataFrame, title_overrides: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from citeshelf.functions.lists import length, or_empty, text_list
 from citeshelf.functions.text import has_text
+from citeshelf.operators.versions import VERSION, latest
 from citeshelf.sources import schemas
 from citeshelf.sources.pages import decode_page, decode_work
 
@@ -34,8 +35,12 @@ def has_home_author(home_ids: Sequence[str]) -> Column:
 
 
 def home_authorships(raw_works: DataFrame, home_ids: Sequence[str]) -> DataFrame:
-    """A row per authorship at a home institution. `pos` is its place among all the work's authors."""
-    return raw_works.select(F.col("id").alias("work_id"), F.inline(_home_authorships(home_ids)))
+    """A row per home authorship on each record's latest version. `pos` is its place among all the authors.
+
+    Outside co-authors are dropped before the versions are shuffled.
+    """
+    at_home = raw_works.select(*VERSION, _home_authorships(home_ids).alias("home"))
+    return latest(at_home).select(F.col("id").alias("work_id"), F.inline("home"))
 
 
 def flatten_works(raw_works: DataFrame, home_ids: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citeshelf.functions.columns import struct_of
 from citeshelf.functions.lists import joined, text_list
 from citeshelf.functions.numbers import or_zero, total
 from citeshelf.functions.text import has_text
@@ -38,7 +39,7 @@ def credit_units(assignments: DataFrame, window: Years, colleges: Mapping[str, S
     rolled_up = [F.when(F.arrays_overlap("schools", text_list(parts)), college) for college, parts in colleges.items()]
 
     def of_kind(kind: str, names: Column) -> Column:
-        return F.transform(names, lambda name: F.struct(F.lit(kind).alias("unit_kind"), name.alias("unit")))
+        return F.transform(names, lambda name: struct_of(unit_kind=F.lit(kind), unit=name))
 
     schools = F.concat("schools", F.array_compact(F.array(*rolled_up)))
     units = F.concat(of_kind("department", F.col("departments")), of_kind("school", schools))
@@ -120,9 +121,10 @@ def top_journals(journal_counts: DataFrame, n: int = TOP_N) -> DataFrame:
 
 
 def top_publishers(
-    issn_counts: DataFrame, summary: DataFrame, publisher_aliases: DataFrame, n: int = TOP_N
+    issn_counts: DataFrame, details: DataFrame, publisher_aliases: DataFrame, n: int = TOP_N
 ) -> DataFrame:
-    publisher_of = journals.with_text_columns(summary, ["publisher"]).select("issn_l", "publisher")
+    """Each unit's leading publishers. `details` has one row per ISSN, with its `publisher`."""
+    publisher_of = journals.with_text_columns(details, ["publisher"]).select("issn_l", "publisher")
     counts = issn_counts.withColumnRenamed("count", "works_total").join(publisher_of, "issn_l")
     return publishers.top_publishers(counts, publisher_aliases, n, by=UNIT)
 

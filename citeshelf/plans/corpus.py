@@ -55,9 +55,13 @@ class Corpus(Inputs):
     def summary(self) -> DataFrame:
         return citations.journal_summary(citations.publication_tallies(self.works), self.citation_tallies)
 
+    @cached_property
+    def metadata(self) -> DataFrame:
+        return records.flatten_sources(self["raw_sources"])
+
     @cached_property
     def enriched_summary(self) -> DataFrame:
-        return journals.merge_metadata(self.summary, records.flatten_sources(self["raw_sources"]))
+        return journals.merge_metadata(self.summary, self.metadata)
 
     @cached_property
     def corrected_summary(self) -> DataFrame:

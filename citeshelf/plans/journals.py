@@ -118,9 +118,15 @@ def top_journals_fallback(
 
 
 def top_publishers(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:
-    """Ranks publishers by works published, after one step of aliases."""
+    """Ranks publishers by works published, after one step of aliases.
+
+    Publishers that are only cited count 0, so references are resolved only if the ranking has places left.
+    """
     corpus = open_corpus(spark, data_dir)
-    return publishers.top_publishers(corpus.enriched_summary, corpus["publisher_aliases"], n)
+    aliases = corpus["publisher_aliases"]
+    published = citations.per_journal(citations.publication_tallies(corpus.works), by=[], counts=["works_total"])
+    ranked = materialize(publishers.top_publishers(journals.merge_metadata(published, corpus.metadata), aliases, n))
+    return ranked if ranked.count() == n else publishers.top_publishers(corpus.enriched_summary, aliases, n)
 
 
 def top_subjects(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:

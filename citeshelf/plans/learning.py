@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citeshelf.operators import classifier, identities, records, suggestions
+from citeshelf.operators import classifier, identities, suggestions
 from citeshelf.plans.corpus import open_corpus
 from citeshelf.sources.scratch import materialize
 
@@ -34,8 +34,7 @@ def suggest_departments(spark: SparkSession, data_dir: str, holdout_from: int =
 def infer_journal_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicts every journal's subject field from the works around it, including those that have none."""
     corpus = open_corpus(spark, data_dir)
-    metadata = records.flatten_sources(corpus["raw_sources"])
-    inferred = suggestions.infer_journal_subjects(corpus.works, corpus.catalog, metadata)
+    inferred = suggestions.infer_journal_subjects(corpus.works, corpus.catalog, corpus.metadata)
     return _evaluated(inferred, "known_field", "predicted_field")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from citeshelf.jobs import dashboards
 from citeshelf.jobs.workspace import Workspace
 from citeshelf.operators import units, works
+from citeshelf.operators.journals import journal_details
 from citeshelf.operators.ranking import TOP_N
 from citeshelf.operators.units import UNIT
 from citeshelf.plans.corpus import open_corpus
@@ -74,7 +75,7 @@ def unit_top_publishers(spark: SparkSession, data_dir: str, n: int = TOP_N) -> D
     """Ranks the publishers of each unit's articles, after one step of aliases."""
     corpus = open_corpus(spark, data_dir)
     published = units.published_issns(corpus.credited)
-    return units.top_publishers(published, corpus.enriched_summary, corpus["publisher_aliases"], n)
+    return units.top_publishers(published, journal_details(corpus.metadata), corpus["publisher_aliases"], n)
 
 
 def build_unit_bundle(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
 from citeshelf.jobs import incremental, loading
@@ -9,7 +11,7 @@ from citeshelf.operators import changes, records
 from citeshelf.plans.index import REPORTS
 from citeshelf.sources import schemas
 from tests.building import UNIVERSITY, day, page, work
-from tests.comparing import assert_matches_sql, rows_of
+from tests.comparing import assert_matches_sql, rows_of, sql_rows
 from tests.stopping import files_in, stop_after_publishing, stop_before_publishing
 
 
@@ -31,6 +33,14 @@ def test_ingestion_sets_aside_what_it_cannot_use(workspace, frame):
     ]
 
 
+def test_the_quarantine_holds_exactly_what_the_audit_objects_to(spark, any_folder):
+    expected = Counter()
+    for audit in sql_rows(any_folder, "audit_work_pages"):
+        expected[audit["page_id"], "malformed_page"] = int(audit["status"] == "malformed")
+        expected[audit["page_id"], "record_without_id"] = audit["n_without_id"]
+    assert Counter(rows_of(REPORTS["quarantined_records"](spark, any_folder), "page_id", "reason")) == expected
+
+
 def test_ingestion_resumes_without_storing_a_page_twice(workspace, frame, tmp_path):
     first = [page(1, {"id": "W1"}, retrieved=1), page(2), (3, "<html>", day(0))]
     second = [*first, page(4, {"id": "W1"}, {"id": "W2"}, retrieved=5)]

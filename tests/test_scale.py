@@ -134,6 +134,14 @@ def test_reference_lists_are_never_broadcast(plan, monkeypatch, limit, strategy)
     assert re.findall(r"\w+Join", plan("citation_edges") + plan("citation_matrix")) == [strategy, strategy]
 
 
+@pytest.mark.parametrize(
+    ("name", "column"),
+    [("select_works_by_institution", "raw_affiliation_strings"), ("unit_top_publishers", "referenced_works")],
+)
+def test_bulky_columns_are_left_unread_where_they_play_no_part(plan, name, column):
+    assert column not in plan(name)
+
+
 def test_filters_reach_the_scan(plan):
     assert "Not(EqualTo(issn_l,))" in plan("works_by_journal_year")
     assert "GreaterThanOrEqual(publication_year,2016)" in plan("forecast_journal_demand")
