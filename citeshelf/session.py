@@ -31,6 +31,8 @@ def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
     local = {
         "spark.driver.memory": memory,
         "spark.sql.shuffle.partitions": cores,
+        # Catalog text compresses so well that the default floor of 1 MB would leave most cores idle.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",

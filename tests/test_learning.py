@@ -136,6 +136,31 @@ def test_two_people_are_split_but_a_joint_appointment_and_a_move_are_not(frame):
     ]
 
 
+def test_authors_merged_on_purpose_are_mostly_taken_apart_again(spark, sample_folder):
+    standing = sql_rows(sample_folder, "author_standing")
+    units = Counter(row["author_id"] for row in standing)
+    department = {
+        row["author_id"]: row["unit"]
+        for row in standing
+        if row["unit_kind"] == "department" and units[row["author_id"]] == 1 and row["n_works"] >= 4
+    }
+    ids = sorted(department)
+    merged_into = {one: other for one, other in zip(ids[::2], ids[1::2]) if department[one] != department[other]}
+    truth = {
+        (merged_into.get(row["author_id"], row["author_id"]), row["work_id"]): department[row["author_id"]]
+        for row in sql_rows(sample_folder, "stored_authorships")
+        if row["author_id"] in (*merged_into, *merged_into.values())
+    }
+
+    corpus = Corpus(spark, sample_folder)
+    merged = corpus.assignments.replace(merged_into, subset="author_id")
+    result = identities.split_merged_authors(merged, corpus.current_works, corpus.catalog)
+    split = [row for row in result.collect() if row[:2] in truth and row.n_people == 2]
+    right = [row.department == truth[row[:2]] for row in split if row.basis == "evidence"]
+    assert len({row.author_id for row in split}) > 0.6 * len(merged_into)
+    assert sum(right) > 0.75 * len(right)
+
+
 def test_every_work_of_every_suspect_author_is_placed_once(spark, any_folder):
     patterns = {row["author_id"]: row["pattern"] for row in sql_rows(any_folder, "multi_department_authors")}
     authorships = {(row["author_id"], row["work_id"]) for row in sql_rows(any_folder, "stored_authorships")}

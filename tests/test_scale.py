@@ -6,7 +6,7 @@ import contextlib
 import io
 import random
 import re
-from itertools import accumulate
+from itertools import accumulate, islice
 
 import pytest
 from pyspark.sql import DataFrame
@@ -61,6 +61,28 @@ def test_salting_does_not_change_a_join(frame, how):
     assert rows_of(salted) == rows_of(rows.join(lookup, "key", how))
 
 
+def lose_recent_shuffle_outputs(spark) -> int:
+    """Takes one task's output from each of the last shuffles, as the loss of an executor would."""
+    tracker = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    shuffles = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(tracker.shuffleStatuses())
+    newest_first = spark._jvm.java.util.TreeMap(shuffles).descendingMap()
+    lost = 0
+    for number in islice(newest_first, 30):
+        outputs = newest_first[number].mapStatuses()
+        if len(outputs) and outputs[0]:
+            tracker.unregisterMapOutput(number, 0, outputs[0].location())
+            lost += 1
+    return lost
+
+
+@pytest.mark.parametrize("name", ["citation_edges", "unit_core_journals"])
+def test_results_survive_lost_shuffle_output(spark, odd_folder, as_if_large, salt_everything, name):
+    result = REPORTS[name](spark, odd_folder)
+    before = rows_of(result)
+    assert lose_recent_shuffle_outputs(spark) > 0
+    assert rows_of(result) == before
+
+
 @pytest.fixture
 def tied_rows():
     dice = random.Random(0)
