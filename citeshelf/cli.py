@@ -9,11 +9,14 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from citeshelf.jobs.refresh import refresh
 from citeshelf.jobs.workspace import Workspace
 from citeshelf.plans.index import REPORTS
 from citeshelf.session import session
-from citeshelf.sources.files import MissingInputError
+from citeshelf.sources.files import Location, MissingInputError
 from citeshelf.sources.formats import CSV_DIALECT, JSON_DIALECT
 from citeshelf.sources.inputs import Inputs
 from citeshelf.streaming.tables import LiveTables
@@ -47,13 +50,23 @@ def _report(args: argparse.Namespace) -> None:
     unknown = parameters.keys() - _parameters(args.name)
     if unknown:
         raise ValueError(f"{args.name} has no parameter {', '.join(sorted(unknown))}.")
-    result = REPORTS[args.name](session(), args.data, **parameters)
+    spark = session()
+    if args.save and Location(spark, args.save).exists():
+        raise ValueError(f"{args.save} already exists. Name a new folder.")
+    result = REPORTS[args.name](spark, args.data, **parameters)
     if args.save:
-        result.write.format(args.format).options(**WRITE_OPTIONS[args.format]).save(args.save)
+        _save(result, args.save, args.format)
     else:
         result.show(args.rows, truncate=60)
 
 
+def _save(result: DataFrame, folder: str, file_format: str) -> None:
+    if file_format == "csv":
+        lists = [name for name, data_type in result.dtypes if data_type.startswith("array")]
+        result = result.withColumns({name: F.to_json(name) for name in lists})
+    result.write.format(file_format).options(**WRITE_OPTIONS[file_format]).save(folder)
+
+
 def _refresh(args: argparse.Namespace) -> None:
     spark = session()
     ran = refresh(Workspace(spark, args.out), Inputs(spark, args.data), with_units=not args.no_units)

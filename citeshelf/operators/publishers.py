@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from citeshelf.functions.columns import named
 from citeshelf.functions.numbers import known_year
 from citeshelf.operators.graphs import chain_ends
 from citeshelf.operators.journals import corrections, with_text_columns
@@ -65,3 +66,18 @@ def publisher_group_totals(summary: DataFrame, publisher_aliases: DataFrame) ->
     owners = chain_ends(_aliases(publisher_aliases).toDF("node", "next")).toDF("publisher", "owner")
     owned = publishers.join(owners, "publisher", "left")
     return owned.groupBy(F.coalesce("owner", "publisher").alias("owner")).agg(F.count("*").alias("n_publishers"), *sums)
+
+
+def publisher_charge_totals(raw_works: DataFrame, details: DataFrame, publisher_aliases: DataFrame) -> DataFrame:
+    """The listed article processing charges of open works per publisher and year; a null publisher is unknown.
+
+    `raw_works` has one row per id and `details` one per ISSN. List prices ignore discounts and who paid.
+    """
+    sums = [F.sum("n_works").alias("n_works"), F.sum("charges_usd").cast("decimal(28,2)").alias("charges_usd")]
+    charged = raw_works.where(F.col("open_access.is_oa") & (F.col("apc_list.value_usd") > 0)).select(
+        "primary_location.source.issn_l",
+        *named(year="publication_year", n_works=F.lit(1), charges_usd="apc_list.value_usd"),
+    )
+    per_issn = charged.groupBy("issn_l", "year").agg(*sums)
+    per_publisher = per_issn.join(details, "issn_l", "left").groupBy("publisher", "year").agg(*sums)
+    return apply_aliases(per_publisher, publisher_aliases).groupBy("publisher", "year").agg(*sums)

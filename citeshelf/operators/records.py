@@ -31,7 +31,7 @@ def _home_authorships(home_ids: Sequence[str]) -> Column:
 
 def has_home_author(home_ids: Sequence[str]) -> Column:
     home = text_list(home_ids)
-    return F.exists("authorships", lambda authorship: F.arrays_overlap(authorship["institutions"]["id"], home))
+    return F.exists("authorships.institutions", lambda institutions: F.arrays_overlap(institutions["id"], home))
 
 
 def home_authorships(raw_works: DataFrame, home_ids: Sequence[str]) -> DataFrame:

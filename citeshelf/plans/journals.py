@@ -134,9 +134,10 @@ def top_subjects(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFram
     return journals.top_subjects(open_corpus(spark, data_dir).by_title, n)
 
 
-def search_journals(spark: SparkSession, data_dir: str, queries: Sequence[str] = EXAMPLE_SEARCHES) -> DataFrame:
+def search_journals(spark: SparkSession, data_dir: str, queries: str | Sequence[str] = EXAMPLE_SEARCHES) -> DataFrame:
     """Finds journals by any part of their title, ISSNs, publishers, type or subjects."""
-    found = journals.search_journals(open_corpus(spark, data_dir).by_title, queries)
+    by_title = open_corpus(spark, data_dir).by_title
+    found = journals.search_journals(by_title, [queries] if isinstance(queries, str) else queries)
     return found.select("search_text", "issn_ls", "source_name", "works_total", "citations_total")
 
 

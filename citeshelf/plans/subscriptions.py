@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from citeshelf.operators import citations, journal_graphs, publishers, subscriptions
+from citeshelf.operators.journals import journal_details
+from citeshelf.operators.records import has_home_author
+from citeshelf.operators.versions import latest_where
 from citeshelf.plans.corpus import open_corpus
 
 
@@ -61,6 +64,14 @@ def publisher_group_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return publishers.publisher_group_totals(corpus.enriched_summary, corpus["publisher_aliases"])
 
 
+def publisher_charge_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals what the institution's open works cost at list price per publisher and year, for negotiations."""
+    corpus = open_corpus(spark, data_dir)
+    own_records = latest_where(corpus["raw_works"], has_home_author(corpus.settings.home_ids))
+    details = journal_details(corpus.metadata)
+    return publishers.publisher_charge_totals(own_records, details, corpus["publisher_aliases"])
+
+
 def journal_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links ISSNs into continuing publications across any number of moves and renamings."""
     corpus = open_corpus(spark, data_dir)

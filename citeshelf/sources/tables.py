@@ -28,7 +28,7 @@ FULL, ADDED = "full", "added"
 
 @dataclass(frozen=True)
 class Version:
-    """One finished write. Its `tag` names the piece of work it holds, so that a rerun can tell it is done."""
+    """One write. Its `tag` names the piece of work it holds, so that a rerun can tell it is done."""
 
     number: int
     kind: str
@@ -55,9 +55,11 @@ class VersionedFolder:
         return history[max((at for at, version in enumerate(history) if version.kind == FULL), default=0) :]
 
     def superseded(self) -> list[Version]:
-        """The versions that only readers started before the last replacement can still be using."""
-        first_current = min((version.number for version in self.current()), default=0)
-        return [version for version in self.history() if version.number < first_current]
+        """The versions that a later write has replaced, and the remains of writes that stopped before one."""
+        current = self.current()
+        newest = max((version.number for version in current), default=0)
+        written = map(Version.at, self.location.glob("[0-9]*-*-*-*"))
+        return [version for version in written if version.number <= newest and version not in current]
 
     def exists(self) -> bool:
         return bool(self.history())

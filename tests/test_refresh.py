@@ -169,10 +169,19 @@ def test_the_command_line_saves_a_report_with_parameters(spark, odd_folder, tmp_
     assert rows == entries(sql_rows(odd_folder, "top_funders"))[:2]
 
 
+def test_the_command_line_writes_lists_to_csv_as_json(spark, odd_folder, tmp_path):
+    saved = tmp_path / "saved"
+    assert main(["report", "home_authorships", f"--data={odd_folder}", f"--save={saved}", "--format=csv"]) == 0
+    written = spark.read.csv(str(saved), header=True, escape='"').collect()
+    expected = [row["institution_ids"] for row in sql_rows(odd_folder, "home_authorships")]
+    assert sorted(json.loads(row.institution_ids) for row in written) == sorted(expected)
+
+
 @pytest.mark.parametrize(
     ("arguments", "message"),
     [
         (["nonsense"], "no report"),
+        (["top_funders", "--save=."], "already exists"),
         (["top_funders", "--set=colour=red"], "no parameter colour"),
         (["live_explorer_report", "--set=rors=[]"], "at least one institution"),
         (["select_works_by_institution", "--set=rors=[]"], "at least one institution"),

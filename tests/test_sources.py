@@ -91,8 +91,10 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
         spark.range(9).write.parquet(folder.path)
         raise InterruptedError
     assert rows_of(table.read()) == [(0,), (1,)]
+    assert table.superseded() == []
     table.replace(spark.range(1))
     assert rows_of(table.read()) == [(0,)]
+    assert [version.number for version in table.superseded()] == [1, 2]
 
 
 def test_intermediate_tables_lie_in_the_checkpoint_folder(spark):
