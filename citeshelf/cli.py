@@ -38,9 +38,13 @@ def _assignment(text: str) -> tuple[str, object]:
         return name, value
 
 
+def _describe(report: str) -> str:
+    purpose = inspect.getdoc(REPORTS[report]).splitlines()[0]
+    return f"{report}({', '.join(_parameters(report))})\n    {purpose}\n"
+
+
 def _list_reports(_: argparse.Namespace) -> None:
-    for name, report in REPORTS.items():
-        print(f"{name}({', '.join(_parameters(name))})\n    {inspect.getdoc(report).splitlines()[0]}")
+    sys.stdout.write("".join(map(_describe, REPORTS)))
 
 
 def _report(args: argparse.Namespace) -> None:
