@@ -74,20 +74,23 @@ class Location:
         found = sorted(status.getPath().toString() for status in system.globStatus(path) or [])
         return [Location(self.spark, match) for match in found]
 
-    def read_text(self) -> str:
+    def read_bytes(self) -> bytes:
         system, path = self._hadoop()
         stream = system.open(path)
         try:
-            return bytes(stream.readAllBytes()).decode("utf-8-sig")
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def create(self, text: str = "") -> None:
+    def read_text(self) -> str:
+        return self.read_bytes().decode("utf-8-sig")
+
+    def create(self, content: str | bytes = "") -> None:
         """Writes a new file. Fails if it is already there."""
         system, path = self._hadoop()
         stream = system.create(path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
 
