@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeshelf.functions.columns import ColumnOrName, as_column
-from citeshelf.llm.batches import SLICE_BYTES, map_partitions, offsets_of, text_bytes, vectorized
+from citeshelf.llm.batches import map_partitions, offsets_of, text_bytes, vectorized
 from citeshelf.llm.documents import whole_text
 from citeshelf.llm.piece_lattice import boundary_states, encode_normalized, transfer_matrix
 from citeshelf.llm.piece_model import PieceModel
@@ -50,18 +50,22 @@ def _encode_texts(model: PieceModel, texts: list[str]) -> pa.Array:
 
 
 def encode(documents: DataFrame, model: Broadcast[PieceModel], chunk_chars: int = CHUNK_CHARS) -> DataFrame:
-    """For each row: `doc_id`, `text_hash` (XXH64) and the `ids` of its pieces, whatever the size of the chunks.
+    """For each row: `doc_id`, the `ids` of its pieces, and whether decoding those is a `round_trip` to its text.
 
-    A null or empty text has no ids, and repeated rows get the same. Where encodings of a unigram model tie, any one
-    of them may be returned; a BPE encoding is unique.
+    The size of the chunks does not affect the result. A null or empty text has no ids, and repeated rows get the same.
+    Where encodings of a unigram model tie, any one of them may be returned; a BPE encoding is unique.
     """
     if chunk_chars < 4 * model.value.longest:
         raise ValueError(f"A chunk must have room for four pieces of {model.value.longest} letters.")
-    texts = documents.select("doc_id", F.xxhash64(whole_text()).alias("text_hash"), whole_text().alias("text"))
-    giant = F.length("text") > chunk_chars
-    traced = vectorized(lambda batch: [_encode_texts(model.value, batch.to_pylist())], "ids array<int>", 2 * SLICE_BYTES)
-    whole = texts.where(~giant).select("doc_id", "text_hash", traced("text")["ids"].alias("ids"))
-    return whole.unionByName(_scanned(texts.where(giant), model, chunk_chars))
+
+    def trace(batches: Iterator[list[pa.Array]]) -> Iterator[list]:
+        for doc_ids, batch in batches:
+            ids = _encode_texts(model.value, batch.to_pylist())
+            yield [doc_ids, ids, pc.equal(_spell(model.value, ids), batch)]
+
+    texts, giant = documents.select("doc_id", whole_text().alias("text")), F.length("text") > chunk_chars
+    fields = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, ids array<int>, round_trip boolean"
+    return map_partitions(texts.where(~giant), trace, fields).union(_scanned(texts.where(giant), model, chunk_chars))
 
 
 def _scanned(texts: DataFrame, model: Broadcast[PieceModel], chunk_chars: int) -> DataFrame:
@@ -74,7 +78,7 @@ def _scanned(texts: DataFrame, model: Broadcast[PieceModel], chunk_chars: int) -
             yield [rows, numbers, [matrix.ravel() for matrix, _ in found], [leads.tolist() for _, leads in found]]
 
     cut = vectorized(split, "chunks array<struct<chunk: int, text: string, begin: int, end: int>>")("text")["chunks"]
-    numbered = texts.withColumn("row", F.monotonically_increasing_id())
+    numbered = texts.withColumns({"row": F.monotonically_increasing_id(), "text_hash": F.xxhash64("text")})
     chunks = materialize(numbered.select("row", "doc_id", "text_hash", F.inline(cut)))
     dealt = chunks.repartition("row", "chunk")
     fields = "row long, chunk int, matrix array<double>, leads array<int>"
@@ -82,11 +86,12 @@ def _scanned(texts: DataFrame, model: Broadcast[PieceModel], chunk_chars: int) -
     leads = matrices.groupBy("row").applyInArrow(_settle_boundaries, "row long, chunk int, lead int, next_lead int")
 
     first, beyond = F.col("begin") - F.col("lead"), F.col("end") - F.col("next_lead")
-    traced = vectorized(lambda batch: [encode_normalized(model.value, batch)], "ids array<int>", 2 * SLICE_BYTES)
+    traced = vectorized(lambda batch: [encode_normalized(model.value, batch)], "ids array<int>")
     part = F.struct("chunk", traced(F.substring("text", first + 1, beyond - first))["ids"].alias("ids"))
     parts = dealt.join(leads, ["row", "chunk"]).select("row", "doc_id", "text_hash", part.alias("part"))
     ids = F.flatten(F.array_sort(F.collect_list("part"))["ids"])
-    return parts.repartition("row").groupBy("row", "doc_id", "text_hash").agg(ids.alias("ids")).drop("row")
+    joined = parts.repartition("row").groupBy("row", "doc_id", "text_hash").agg(ids.alias("ids"))
+    return joined.select("doc_id", "ids", (F.xxhash64(decode("ids", model)) == F.col("text_hash")).alias("round_trip"))
 
 
 def _chunks(model: PieceModel, text: str, chunk_chars: int) -> Iterator[tuple[int, str, int, int]]:
@@ -115,17 +120,17 @@ def decode(ids: ColumnOrName, model: Broadcast[PieceModel]) -> Column:
     Control pieces spell nothing, and bytes that are not UTF-8 become U+FFFD. Decoding an encoding gives back the
     text, but for what the model's normalization changes: a literal U+2581 always comes back as a space.
     """
-
-    def spell(lists: pa.Array) -> list:
-        pieces = lists.flatten().fill_null(-1).to_numpy()
-        bounds = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
-        foreign = (pieces < 0) | (pieces >= model.value.size)
-        unreadable = lists.is_null().to_numpy(zero_copy_only=False)
-        unreadable[np.searchsorted(bounds, np.flatnonzero(foreign), "right") - 1] = True
-        data, offsets = text_bytes(model.value.surfaces.take(np.where(foreign, 0, pieces)))
-        added = " " if model.value.adds_space else ""
-        spans = zip(offsets[bounds[:-1]], offsets[bounds[1:]])
-        texts = [str(data[start:end].data, errors="replace").removeprefix(added) for start, end in spans]
-        return [pa.array(texts, pa.string(), mask=unreadable)]
-
-    return vectorized(spell, "text string")(as_column(ids))["text"]
+    return vectorized(lambda lists: [_spell(model.value, lists)], "text string")(as_column(ids))["text"]
+
+
+def _spell(model: PieceModel, lists: pa.Array) -> pa.Array:
+    pieces = lists.flatten().fill_null(-1).to_numpy()
+    bounds = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
+    foreign = (pieces < 0) | (pieces >= model.size)
+    unreadable = lists.is_null().to_numpy(zero_copy_only=False)
+    unreadable[np.searchsorted(bounds, np.flatnonzero(foreign), "right") - 1] = True
+    data, offsets = text_bytes(model.surfaces.take(np.where(foreign, 0, pieces)))
+    added = " " if model.adds_space else ""
+    spans = zip(offsets[bounds[:-1]], offsets[bounds[1:]])
+    texts = [str(data[start:end].data, errors="replace").removeprefix(added) for start, end in spans]
+    return pa.array(texts, pa.string(), mask=unreadable)
