@@ -37,12 +37,28 @@ _MAGIC = re.compile(
     rb"(?P<gzip>\x1f\x8b\x08)|(?P<zlib>\x78[\x01\x5e\x9c\xda])|(?P<bzip2>BZh[1-9]1AY&SY)"
     rb"|(?P<xz>\xfd7zXZ\x00)|(?P<zstd>\x28\xb5\x2f\xfd)"
 )
-_INFLATE = {
-    "gzip": lambda data, limit: zlib.decompressobj(zlib.MAX_WBITS | 16).decompress(data, limit),
-    "zlib": lambda data, limit: zlib.decompressobj().decompress(data, limit),
-    "bzip2": lambda data, limit: bz2.BZ2Decompressor().decompress(data, limit),
-    "xz": lambda data, limit: lzma.LZMADecompressor().decompress(data, limit),
-    "zstd": lambda data, limit: zstandard.ZstdDecompressor().stream_reader(data).read(limit),
+
+
+class _ZstdDecompressor:
+    """Zstandard with the interface of the standard library's decompressors."""
+
+    unused_data = b""
+
+    def decompress(self, data: memoryview, limit: int) -> bytes:
+        content = zstandard.ZstdDecompressor().stream_reader(data).read(limit)
+        if len(content) < limit:
+            frame = zstandard.ZstdDecompressor().decompressobj()
+            frame.decompress(data)
+            self.unused_data = frame.unused_data
+        return content
+
+
+_DECOMPRESSORS = {
+    "gzip": lambda: zlib.decompressobj(zlib.MAX_WBITS | 16),
+    "zlib": zlib.decompressobj,
+    "bzip2": bz2.BZ2Decompressor,
+    "xz": lzma.LZMADecompressor,
+    "zstd": _ZstdDecompressor,
 }
 
 
@@ -71,11 +87,12 @@ def inflated(text: str, max_bytes: int) -> Iterator[Layer]:
     """The compressed streams in a binary layer, up to `max_bytes` in all. All of a stream maps to all its input."""
     data = text.encode("latin-1", "replace")
     for magic in _MAGIC.finditer(data):
+        decompressor = _DECOMPRESSORS[magic.lastgroup]()
         try:
-            content = _INFLATE[magic.lastgroup](memoryview(data)[magic.start() :], max_bytes + 1)
+            content = decompressor.decompress(memoryview(data)[magic.start() :], max_bytes + 1)
         except (zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError):
             continue
-        span = magic.start(), len(data)
+        span = magic.start(), len(data) - len(decompressor.unused_data)
         yield Layer(magic.lastgroup, content.decode("latin-1"), lambda *_, span=span: span, len(content) <= max_bytes)
         max_bytes = max(max_bytes - len(content), 0)
 
