@@ -133,7 +133,7 @@ class Weights:
             rows, gradient, answers = self._predict(examples.contexts[:, batch], examples.outcome[batch])
             gradient[np.arange(len(answers)), answers] -= 1
             np.add.at(self.visits, rows.ravel(), 1.0)
-            for feature_rows in rows:
-                step = (-FIRST_STEP / (1 + STEP_DECAY * self.visits[feature_rows])).astype(np.float32)
-                cells = feature_rows[:, None] * WIDTH + _COLUMNS
-                np.add.at(self.table.reshape(-1), cells.ravel(), (step[:, None] * gradient).ravel())
+            steps = (-FIRST_STEP / (1 + STEP_DECAY * self.visits[rows])).astype(np.float32)
+            # Seen as complex numbers, two columns are added at a time.
+            for columns, slopes in zip(self.table.view(np.complex64).T, gradient.view(np.complex64).T):
+                np.add.at(columns, rows.ravel(), (steps * slopes).ravel())
