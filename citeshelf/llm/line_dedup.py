@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeshelf.functions.columns import let, named, struct_of
-from citeshelf.llm.documents import keyed
+from citeshelf.llm.documents import document_key, keyed
+from citeshelf.operators.versions import keep_first
 from citeshelf.sources.scratch import materialize
 
 WINDOW_LINES = 2
@@ -29,21 +30,22 @@ def remove_repeated_chunks(
     first, and there the earliest. A removed chunk is listed by its `first_line`, from 0, and `n_lines`. Null, empty
     and one-line texts stay as they are. Repeated rows are one document and do not count against each other.
     """
-    cleaned = _cleaned(documents.select("doc_id", "text"), window, min_bytes)
     removed_lines = F.aggregate("removed.n_lines", F.lit(0), lambda so_far, lines: so_far + lines)
     counts = named(n_lines=F.size(_lines()).cast("long"), n_removed_lines=removed_lines.cast("long"))
-    return cleaned.select("row.doc_id", "text", *counts, "removed")
+    return _cleaned(documents, window, min_bytes).select("key.doc_id", F.col("left").alias("text"), *counts, "removed")
 
 
 def deduplicate_lines(documents: DataFrame, window: int = WINDOW_LINES, min_bytes: int = MIN_CHUNK_BYTES) -> DataFrame:
     """The rows with all their columns and the texts of `remove_repeated_chunks`, less those that it leaves blank."""
-    cleaned = _cleaned(documents, window, min_bytes)
-    kept = cleaned.where((F.size("removed") == 0) | F.col("text").rlike(r"\S"))
-    return kept.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    cleaned = keep_first(_cleaned(documents, window, min_bytes), "key", ["key"])
+    kept = cleaned.where((F.size("removed") == 0) | F.col("left").rlike(r"\S"))
+    other_columns = keyed(documents).withColumn("row", F.col("row").withField("text", F.lit("")))
+    joined = kept.join(other_columns.hint("shuffle_hash"), "key")
+    return joined.select(F.col("row").withField("text", F.col("left")).alias("row")).select("row.*")
 
 
 def _lines() -> Column:
-    return F.split(F.coalesce("row.text", F.lit("")), "\n")
+    return F.split(F.coalesce("text", F.lit("")), "\n")
 
 
 def _content(lines: Column, chunk: Column) -> Column:
@@ -91,8 +93,11 @@ def _hashed_chunks(rows: DataFrame, window: int, min_bytes: int) -> DataFrame:
 
 
 def _cleaned(documents: DataFrame, window: int, min_bytes: int) -> DataFrame:
-    """`row`, its `removed` chunks and the `text` without them."""
-    rows = keyed(documents)
+    """For each row: `key`, `text`, its `removed` chunks and what is `left` of it.
+
+    Texts are joined twice, with the same two columns, so that Spark shuffles them once and reads that shuffle twice.
+    """
+    rows = documents.select(document_key().alias("key"), "text")
     chunks = materialize(_hashed_chunks(rows, window, min_bytes))
     # With both sides stored, adaptive execution can split the join partition of a very common chunk.
     repeated = materialize(chunks.groupBy("digest").count().where("count > 1").select("digest"))
@@ -103,15 +108,15 @@ def _cleaned(documents: DataFrame, window: int, min_bytes: int) -> DataFrame:
     def fetched(lines: Column) -> Column:
         return F.transform("suspects", lambda chunk: struct_of(chunk=chunk, content=_content(lines, chunk)))
 
-    contents = rows.join(suspects, "key").select("key", F.inline(let(_lines(), fetched)))
+    contents = rows.join(suspects.hint("shuffle_hash"), "key").select("key", F.inline(let(_lines(), fetched)))
     firsts = contents.groupBy("content").agg(F.min(F.struct("key", "chunk")).alias("first")).select("first.*")
     staying = firsts.groupBy("key").agg(F.collect_list("chunk").alias("staying"))
     later = F.array_sort(F.array_except("suspects", F.coalesce("staying", F.array())))
     removals = suspects.join(staying, "key", "left").select("key", later.alias("removed"))
 
-    joined = rows.join(removals, "key", "left").withColumn("removed", F.coalesce("removed", F.array()))
-    text = F.when(F.size("removed") > 0, let(_lines(), _remainder)).otherwise(F.col("row.text"))
-    return joined.select("row", "removed", text.alias("text"))
+    left = F.when(F.size("removed") > 0, let(_lines(), _remainder)).otherwise(F.col("text"))
+    joined = rows.join(removals.hint("shuffle_hash"), "key", "left")
+    return joined.withColumns({"removed": F.coalesce("removed", F.array()), "left": left})
 
 
 def _remainder(lines: Column) -> Column:
