@@ -62,7 +62,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, rule: Overlap
     the same result, and a repeated item counts once.
     """
     overlaps = _overlaps(documents, benchmark, rule)
-    found = overlaps.groupBy("key").agg(F.array_sort(F.collect_list("overlap")).alias("overlaps"))
+    found = overlaps.groupBy("key").agg(F.array_sort(F.collect_set("overlap")).alias("overlaps"))
     checked = documents.select(document_key().alias("key")).join(found, "key", "left")
     return checked.select("key.doc_id", F.coalesce("overlaps", F.array()).alias("overlaps"))
 
