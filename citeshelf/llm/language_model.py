@@ -21,7 +21,7 @@ from citeshelf.functions.columns import named
 from citeshelf.functions.numbers import or_zero
 from citeshelf.llm.batches import SLICE_BYTES, distinct, map_partitions, offsets_of, vectorized
 from citeshelf.llm.documents import whole_text
-from citeshelf.llm.maxent import OUTCOMES, OWN_OUTCOMES, WIDTH, Vocabulary, Weights, pools_of, tokenize
+from citeshelf.llm.maxent import CONTEXT_TOKENS, OUTCOMES, OWN_OUTCOMES, WIDTH, Vocabulary, Weights, pools_of, tokenize
 from citeshelf.sources.scratch import materialize
 
 SMOOTHING = 0.1
@@ -59,7 +59,7 @@ def train_language_model(
     tallies = map_partitions(texts, _count_tokens, "token string, pool int, count long", 4 * SLICE_BYTES)
     counts = materialize(tallies.groupBy("token", "pool").agg(F.sum("count").alias("count")))
     pools = counts.groupBy("pool").agg(F.sum("count").alias("tokens"), F.count("*").alias("types")).collect()
-    vocabulary = context.broadcast(_vocabulary(_most_frequent(counts, max(broadcast_tokens, OWN_OUTCOMES)), pools))
+    vocabulary = context.broadcast(_vocabulary(_most_frequent(counts, max(broadcast_tokens, CONTEXT_TOKENS)), pools))
 
     table = context.broadcast(np.zeros((max(1 << table_bits, BLOCK_ROWS), WIDTH), np.float32))
     for step in range(mixing_steps):
