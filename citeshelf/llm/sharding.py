@@ -89,11 +89,12 @@ def assign_shards(
 
 
 def balance(slot_bytes: list[int], n_shards: int, earlier: tuple[int, ...], tolerance: float) -> list[int]:
-    """A shard for each slot. Slots stay where `earlier` has them while that shard is within `tolerance` of its share.
+    """A shard for each slot. The `earlier` map stands while every shard is within `tolerance` of its share.
 
-    The others go, largest first, to the shard that is lightest then. Unused slots weigh a byte and so spread evenly.
+    Otherwise each shard keeps what fits its share, outsized slots first, and the rest go, largest first, to the shard
+    that is lightest then. Unused slots weigh a little, so that they too are spread evenly.
     """
-    weights = [max(size, 1) for size in slot_bytes]
+    weights = [size + 1 / len(slot_bytes) for size in slot_bytes]
     share = sum(weights) / n_shards
     held = [0] * max([n_shards, *(shard + 1 for shard in earlier)])
     for weight, shard in zip(weights, earlier):
@@ -103,7 +104,7 @@ def balance(slot_bytes: list[int], n_shards: int, earlier: tuple[int, ...], tole
         return list(earlier)
 
     shards, loads, loose = [0] * len(weights), [0] * n_shards, []
-    for slot in sorted(range(len(weights)), key=lambda slot: -weights[slot]):
+    for slot in sorted(range(len(weights)), key=lambda slot: -max(weights[slot], tolerance * share)):
         shard = earlier[slot] if earlier else n_shards
         if shard < n_shards and (loads[shard] == 0 or loads[shard] + weights[slot] <= share):
             shards[slot] = shard
@@ -111,7 +112,7 @@ def balance(slot_bytes: list[int], n_shards: int, earlier: tuple[int, ...], tole
         else:
             loose.append(slot)
     lightest = sorted((load, shard) for shard, load in enumerate(loads))
-    for slot in loose:
+    for slot in sorted(loose, key=lambda slot: -weights[slot]):
         load, shards[slot] = lightest[0]
         heapq.heapreplace(lightest, (load + weights[slot], shards[slot]))
     return shards
