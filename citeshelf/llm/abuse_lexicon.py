@@ -57,8 +57,10 @@ def tokenize(texts: pa.Array) -> tuple[Tokens, pa.Array, np.ndarray]:
 
 
 def _terms(words: pa.Array) -> Iterator[pa.Array]:
-    """The entries under which the words could stand in a lexicon, from the least specific to the most."""
-    yield from (suffixed(pc.utf8_slice_codeunits(words, 0, length), "*") for length in STEM_LENGTHS)
+    """The entries under which the words could stand in a lexicon, least specific first; empty where there is none."""
+    for length in STEM_LENGTHS:
+        stems = suffixed(pc.utf8_slice_codeunits(words, 0, length), "*")
+        yield pc.if_else(pc.greater_equal(pc.utf8_length(words), length), stems, "")
     yield words
 
 
@@ -93,8 +95,9 @@ def learn_terms(examples: DataFrame) -> Lexicon:
 
     sure, doubtful = support("toxic", "texts", SURE_PRECISION), support("dense_toxic", "dense", DOUBTFUL_PRECISION)
     supported = counts.select("term", sure.isNotNull().alias("sure"), F.coalesce(sure, doubtful).alias("support"))
+    is_new = ~F.col("term").isin("", *BUILT_IN)
     order = [F.desc("support"), F.col("term").endswith("*"), F.length("term").desc(), "term"]
-    candidates = supported.dropna().orderBy(*order).limit(MAX_CANDIDATES).collect()
+    candidates = supported.where(is_new).dropna().orderBy(*order).limit(MAX_CANDIDATES).collect()
     terms = [candidate.term for candidate in candidates]
 
     def vote(texts: pa.Array) -> list:
