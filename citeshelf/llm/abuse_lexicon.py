@@ -95,9 +95,8 @@ def learn_terms(examples: DataFrame) -> Lexicon:
 
     sure, doubtful = support("toxic", "texts", SURE_PRECISION), support("dense_toxic", "dense", DOUBTFUL_PRECISION)
     supported = counts.select("term", sure.isNotNull().alias("sure"), F.coalesce(sure, doubtful).alias("support"))
-    is_new = ~F.col("term").isin("", *BUILT_IN)
     order = [F.desc("support"), F.col("term").endswith("*"), F.length("term").desc(), "term"]
-    candidates = supported.where(is_new).dropna().orderBy(*order).limit(MAX_CANDIDATES).collect()
+    candidates = supported.where("term != ''").dropna().orderBy(*order).limit(MAX_CANDIDATES).collect()
     terms = [candidate.term for candidate in candidates]
 
     def vote(texts: pa.Array) -> list:
@@ -115,7 +114,8 @@ def _count_terms(batches: Iterator[list[pa.Array]]) -> Iterator[list]:
     for texts, labels in batches:
         tokens, words, word_of_token = tokenize(texts)
         owners, is_toxic = tokens.owners, labels.to_numpy(zero_copy_only=False)
-        for terms, term_of_word in map(distinct, _terms(words)):
+        unlisted = pc.if_else(classify(words, BUILT_IN) == Symbol.WORD, words, "")
+        for terms, term_of_word in map(distinct, _terms(unlisted)):
             pairs, uses = np.unique(owners * len(terms) + term_of_word[word_of_token], return_counts=True)
             text, term = np.divmod(pairs, len(terms))
             toxic, dense = is_toxic[text], uses >= np.maximum(2, DENSE_SHARE * tokens.counts[text])
