@@ -32,8 +32,11 @@ def ascii_lower(text: Column) -> Column:
 
 
 def document_key() -> Column:
-    """Identifies a document and sorts by `doc_id`. As a struct it also joins where the id is null."""
-    return struct_of(doc_id="doc_id", text_hash=F.xxhash64(F.coalesce("text", F.lit(""))))
+    """Identifies a document and sorts by `doc_id`. As a struct it also joins where a field is null.
+
+    The hash may be null, as it may in a stored key, so joining the two takes no cast that would hide a partitioning.
+    """
+    return struct_of(doc_id="doc_id", text_hash=F.when(F.col("text") != "", F.xxhash64("text")))
 
 
 def is_held_out(folds: int) -> Column:
