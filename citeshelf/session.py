@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import cache
+from tempfile import TemporaryDirectory
+
 from pyspark.sql import SparkSession
 
 TUNING = {
@@ -26,9 +29,15 @@ def session() -> SparkSession:
     return SparkSession.builder.appName("citeshelf").config(map=TUNING).getOrCreate()
 
 
+@cache
+def _local_checkpoints() -> TemporaryDirectory:
+    return TemporaryDirectory(prefix="citeshelf-", ignore_cleanup_errors=True)
+
+
 def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
-    """A session on this machine, with one shuffle partition per core."""
+    """A session on this machine, with one shuffle partition per core and a checkpoint folder of its own."""
     local = {
+        "spark.checkpoint.dir": _local_checkpoints().name,
         "spark.driver.memory": memory,
         "spark.sql.shuffle.partitions": cores,
         # Catalog text compresses so well that the default floor of 1 MB would leave most cores idle.

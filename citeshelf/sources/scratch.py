@@ -2,23 +2,21 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from citeshelf.sources.files import Location
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
+    """A session that runs in one process may do without the setting: it has a working folder that Spark removes."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not context.master.startswith("local"):
+    if not configured and context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="citeshelf-"))
-    return context.getCheckpointDir()
+    return configured or f"file://{SparkFiles.getRootDirectory()}"
 
 
 def scratch_folder(spark: SparkSession) -> Location:
