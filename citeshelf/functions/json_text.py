@@ -14,8 +14,10 @@ def decode_whole(text: ColumnOrName, data_type: str) -> Column:
     """The text decoded if it is exactly one complete JSON value of the given type, and null otherwise.
 
     On its own `from_json` ignores what trails the first value, takes a lone object for a list of one and
-    may return the front of a value that was cut off. Inside an envelope each of those is a parse error.
+    may return the front of a value that was cut off. Inside an envelope each of those is a parse error, unless
+    the trailing text closes the envelope's list. It cannot also close an object, so that is tried as well.
     """
     envelope = F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}'))
     parsed = F.from_json(envelope, f"values array<{data_type}>, complete boolean", STANDARD_JSON)
-    return let(parsed, lambda it: F.when(it["complete"] & (F.size(it["values"]) == 1), F.get(it["values"], 0)))
+    alone = F.array_size(F.json_object_keys(F.concat(F.lit('{"value":'), text, F.lit("}")))) == 1
+    return let(parsed, lambda it: F.when(it["complete"] & (F.size(it["values"]) == 1) & alone, F.get(it["values"], 0)))

@@ -1,7 +1,8 @@
 """CSV files that people edit by hand.
 
-Spark's CSV reader applies one header to all the files it is given. Here every file has its own columns in
-its own order, so the files are read as rows and split with column expressions.
+A lookup is one file of any size and goes through Spark's CSV reader. That reader applies one header to all the
+files it is given, while every target list has its own columns in its own order. So those are read as rows and split
+with column expressions.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ _CELL = r'(?:[ \t]*+"(?:[^"]++|"")*+")?+[^,\n]*+'
 _RECORD = rf"({_CELL}(?:,{_CELL})*+)(?:\n|\z)"
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
+_LENIENT_CSV = {"escape": '"', "multiLine": True, "ignoreLeadingWhiteSpace": True, "ignoreTrailingWhiteSpace": True}
+
 
 def read_files(location: Location) -> DataFrame:
     """One row of `file_name` and `content` per CSV file at a location."""
@@ -73,13 +76,22 @@ def files_without_column(files: DataFrame, column: str) -> DataFrame:
 
 
 def read_table(file: Location, columns: Sequence[str] | None = None) -> DataFrame:
-    """One hand-kept file as a table of text: the given columns, or all that its header names."""
-    files = read_files(file)
-    header = [name for row in files.select(_header(_text())).take(1) for name in row[0] if name]
-    missing = [name for name in columns or () if header and name not in header]
+    """One hand-kept file as a table of text: the given columns, or all that its header names.
+
+    Cells are cleaned as in `parse_files`.
+    """
+    first_line = file.spark.read.options(**_LENIENT_CSV).csv(file.pattern).first() or ()
+    header = [(cell or "").removeprefix("\ufeff").strip().strip('"').strip() for cell in first_line]
+    missing = [name for name in columns or () if any(header) and name not in header]
     if missing:
         raise ValueError(f"The header of {file} lacks {', '.join(missing)}.")
-    return parse_files(files, columns or list(dict.fromkeys(header))).drop("file_name")
+    names = columns or list(dict.fromkeys(filter(None, header)))
+    if not any(header):
+        return file.spark.range(0).select(*[F.lit(None).cast("string").alias(name) for name in names])
+    by_place = ", ".join(f"cell{at} string" for at in range(len(header)))
+    cells = file.spark.read.options(**_LENIENT_CSV, header=True).schema(by_place).csv(file.pattern)
+    values = [non_empty(strip(f"cell{header.index(name)}")) for name in names]
+    return cells.where(F.coalesce(*values).isNotNull()).select(*values).toDF(*names)
 
 
 def target_entries(files: DataFrame) -> DataFrame:

@@ -156,6 +156,13 @@ def test_lookups_can_be_kept_as_text_files(spark, tmp_path):
     assert rows_of(assigned(spark, tmp_path), "author_id", "schools") == [*before[:2], ("A3", "law")]
 
 
+def test_a_hand_edited_lookup_is_read_defensively_and_line_by_line(spark, tmp_path):
+    lines = b'\xef\xbb\xbf"title" ,note, issn_l\r\n "One, ""two""\nthree" ,, 1 ,x\r\n\r\n\x83tudes,,2\r\nshort\r\n'
+    (tmp_path / "title_overrides.csv").write_bytes(lines + b',note only\r\n5" disks,,NA')
+    overrides = Inputs(spark, tmp_path)["title_overrides"]
+    assert rows_of(overrides) == [(None, "short"), ("1", 'One, "two"\nthree'), ("2", "\ufffdtudes"), ("NA", '5" disks')]
+
+
 def test_a_data_folder_can_describe_its_own_institution(spark, tmp_path):
     authorships = [{"institutions": [{"id": UNIVERSITY}]}, {"institutions": [{"id": "ours"}]}]
     land(tmp_path, "raw_works", [work("W1", authorships=authorships)])
