@@ -12,16 +12,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeshelf.jobs.refresh import refresh
+from citeshelf.jobs import comparisons
+from citeshelf.jobs.loading import PORTIONS
+from citeshelf.jobs.refresh import Progress, refresh
 from citeshelf.jobs.workspace import Workspace
 from citeshelf.plans.index import REPORTS
 from citeshelf.session import session
 from citeshelf.sources.files import Location, MissingInputError
 from citeshelf.sources.formats import CSV_DIALECT, JSON_DIALECT
 from citeshelf.sources.inputs import Inputs
-from citeshelf.streaming.tables import LiveTables
+from citeshelf.streaming.tables import FILES_PER_BATCH, LiveTables
 
 WRITE_OPTIONS = {"parquet": {}, "csv": CSV_DIALECT, "json": JSON_DIALECT}
+COMPARISONS = {"journals": comparisons.journal_news, "dashboards": comparisons.dashboard_changes}
 
 
 def _parameters(report: str) -> list[str]:
@@ -73,10 +76,18 @@ def _save(result: DataFrame, folder: str, file_format: str) -> None:
 
 def _refresh(args: argparse.Namespace) -> None:
     spark = session()
-    ran = refresh(Workspace(spark, args.out), Inputs(spark, args.data), with_units=not args.no_units)
+    ran = refresh(Workspace(spark, args.out), Inputs(spark, args.data), not args.no_units, args.portions)
     print(f"Ran {', '.join(ran)}." if ran else "Everything is up to date.")
 
 
+def _changes(args: argparse.Namespace) -> None:
+    workspace = Workspace(session(), args.out)
+    builds = Progress(workspace).builds()
+    if len(builds) < 2:
+        raise MissingInputError(f"There are not yet two finished refreshes in {args.out} to compare.")
+    COMPARISONS[args.name](workspace, *builds[-2:]).show(args.rows, truncate=60)
+
+
 def _stream(args: argparse.Namespace) -> None:
     spark = session()
     live = LiveTables(Inputs(spark, args.data), Workspace(spark, args.out).root, args.every, args.files_per_batch)
@@ -108,8 +119,14 @@ def _parser() -> argparse.ArgumentParser:
 
     command = commands.add_parser("refresh", parents=[data, out], help="run or resume the routine refresh")
     command.add_argument("--no-units", action="store_true", help="skip the classification and the unit document")
+    command.add_argument("--portions", type=int, default=PORTIONS, help="in how many parts each load is published")
     command.set_defaults(run=_refresh)
 
+    command = commands.add_parser("changes", parents=[out], help="show what the latest refresh changed")
+    command.add_argument("name", choices=COMPARISONS)
+    command.add_argument("--rows", type=int, default=40, help="how many rows to show")
+    command.set_defaults(run=_changes)
+
     command = commands.add_parser("report", parents=[data], help="show or save one report")
     command.add_argument("name")
     command.add_argument("--out", help="the workspace folder, for a report that stores tables")
@@ -122,7 +139,7 @@ def _parser() -> argparse.ArgumentParser:
     command = commands.add_parser("stream", parents=[data, out], help="keep a table current as files land")
     command.add_argument("name", choices=LiveTables.STREAMS)
     command.add_argument("--every", help="keep running and look for files this often, such as '1 minute'")
-    command.add_argument("--files-per-batch", type=int)
+    command.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
     command.set_defaults(run=_stream)
     return parser
 

@@ -3,26 +3,27 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
 from citeshelf.jobs.workspace import Workspace
 from citeshelf.operators import documents, journals, units
-from citeshelf.operators.citations import much_cited
 from citeshelf.operators.org_chart import OrgChart
 from citeshelf.operators.versions import latest_where
 from citeshelf.operators.works import with_category
 from citeshelf.sources import schemas
 from citeshelf.sources.inputs import Inputs
 from citeshelf.sources.scratch import materialize
+from citeshelf.sources.tables import JsonDocument
 
 log = logging.getLogger(__name__)
 
 
 def journal_table(workspace: Workspace) -> DataFrame:
     """The by-title table, or the per-ISSN summary in its shape (without `rank`) if there is none yet."""
-    if workspace.summary_by_title.exists():
+    if workspace.summary_by_title.is_usable():
         return workspace.summary_by_title.read()
     log.warning("There is no by-title table in %s, so each ISSN stands for a journal.", workspace.root)
     return journals.unconsolidated(workspace.summary.read())
@@ -30,8 +31,8 @@ def journal_table(workspace: Workspace) -> DataFrame:
 
 def build_overview(
     workspace: Workspace, inputs: Inputs, works: DataFrame, generated_at: datetime | None = None
-) -> DataFrame:
-    """Replaces the overview document and returns its figures as read back from the files."""
+) -> None:
+    """Replaces the overview document."""
     by_title = journal_table(workspace)
     if "rank" not in by_title.columns:
         by_title = journals.ranked_titles(by_title)
@@ -40,14 +41,16 @@ def build_overview(
         workspace.summary.read(),
         by_title,
         inputs["publisher_aliases"],
-        documents.retrieval_stamps(works, inputs["referenced_works"]),
+        inputs["referenced_works"],
         inputs.settings.links,
         generated_at or datetime.now(UTC),
     )
-    stored = workspace.overview
-    stored.replace(document, {documents.JOURNAL_TABLE: by_title})
-    side_files = stored.read(schemas.SUMMARY_BY_TITLE, documents.JOURNAL_TABLE)
-    return documents.overview_entries(stored.read(document.schema), side_files)
+    workspace.overview.replace(document, {documents.JOURNAL_TABLE: by_title})
+
+
+def overview_entries(stored: JsonDocument) -> DataFrame:
+    """The figures of a stored overview, read back from its files."""
+    return documents.overview_entries(stored.read(), stored.read(schemas.SUMMARY_BY_TITLE, documents.JOURNAL_TABLE))
 
 
 def build_unit_pages(
@@ -57,24 +60,25 @@ def build_unit_pages(
     catalog: DataFrame,
     end_year: int | None = None,
     generated_at: datetime | None = None,
-) -> DataFrame:
-    """Replaces the document of all units and returns its figures as read back from the file.
+    much_cited: Mapping[str, int] | None = None,
+) -> None:
+    """Replaces the document of all units, from the stored assignments and the stored summary.
 
-    `catalog` has one row per id. The assignments and the journal tables are the stored ones.
+    `catalog` has one row per id. Pass its `much_cited` ids if they are known already.
     """
     settings = inputs.settings
     window = settings.window(end_year)
-    summary, by_title = workspace.summary.read(), workspace.summary_by_title.read()
+    summary = workspace.summary.read()
     credits = units.credit_units(workspace.assignments.read(), window, settings.colleges)
 
     recent = latest_where(works, window.hold_year("publication_year"))
     described = with_category(recent.drop("referenced_works", "authorships_json"), inputs["excluded_book_sources"])
     credited = materialize(units.credited_works(credits, described))
-    citations = materialize(units.article_citations(recent, catalog, hot=much_cited(works)))
+    citations = materialize(units.article_citations(units.citing_articles(recent, credited), catalog, much_cited))
     published, cited = units.published_issns(credited), units.cited_issns(credited.select(*credits.columns), citations)
     journal_lists = {
-        "top_journals_published": units.top_journals(units.by_journal(published, summary, by_title)),
-        "top_journals_cited": units.top_journals(units.by_journal(cited, summary, by_title)),
+        "top_journals_published": units.top_journals(published, summary),
+        "top_journals_cited": units.top_journals(cited, summary),
         "top_publishers": units.top_publishers(published, summary, inputs["publisher_aliases"]),
     }
     document = documents.unit_document(
@@ -87,4 +91,3 @@ def build_unit_pages(
         generated_at or datetime.now(UTC),
     )
     workspace.unit_pages.replace(document)
-    return documents.unit_entries(workspace.unit_pages.read(document.schema))

@@ -65,3 +65,10 @@ def update_journal_totals(workspace: Workspace, referenced_works: DataFrame, reb
     elif entries := _unapplied(workspace, totals):
         moved = changes.journal_total_changes(workspace.work_changes.read(entries), referenced_works)
         totals.replace(changes.add_totals(totals.read(), moved), _tag(entries[-1]))
+
+
+def latest_movements(workspace: Workspace) -> DataFrame:
+    """The journals that the latest update of the totals moved. It takes stored versions only, so it survives a stop."""
+    totals = workspace.journal_totals
+    last_two = totals.history()[-2:]
+    return changes.movements(totals.read(last_two[:1]), totals.read(last_two[-1:]))

@@ -64,6 +64,14 @@ def apply_title_overrides(workspace: Workspace, title_overrides: DataFrame) -> N
     workspace.summary.replace(journals.apply_title_overrides(workspace.summary.read(), title_overrides))
 
 
+def retitle(workspace: Workspace, title_overrides: DataFrame) -> None:
+    """`apply_title_overrides` to the titles of the stored count tables, so that a removed override leaves no trace."""
+    counted = citations.journal_summary(workspace.works_by_journal_year.read(), workspace.citations_by_journal.read())
+    summary = workspace.summary.read().drop("overridden")
+    restored = summary.drop("source_name").join(counted.select("issn_l", "source_name"), "issn_l")
+    workspace.summary.replace(journals.apply_title_overrides(restored.select(*summary.columns), title_overrides))
+
+
 def consolidate_titles(workspace: Workspace) -> None:
     """Writes `summary_by_title` in rank order, from the first part file to the last. The summary stays as it is."""
     summary = workspace.summary.read()

@@ -1,14 +1,16 @@
 """Resumable loads of catalog data.
 
-The stored rows are themselves the record of progress: a run works only on the keys that have none. A large
-load is published in portions, so a stop loses no more than the portion in hand.
+The stored rows are themselves the record of progress: a run works only on the keys that have none. Every load is
+published in a given number of `portions`, so a stop loses no more than the portion in hand. Each portion scans the
+source again, so choose their number by how much work you can afford to lose.
+
+A load that is to `renew` its table replaces it with the first portion. If it stops, a plain load finishes it.
 """
 
 from __future__ import annotations
 
 import logging
-import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -23,48 +25,57 @@ from citeshelf.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-PAGES_PER_PORTION = 5_000_000
-RECORDS_PER_PORTION = 20_000_000_000
+PORTIONS = 2
+
+
+def _ranges(key: Column, cuts: Iterable[int]) -> list[Column]:
+    """Consecutive ranges that cover every value of a key. Spark pushes them down to both sides of a lookup."""
+    bounds = [-(2**63), *sorted(set(cuts))]
+    return [*[(key >= low) & (key < high) for low, high in pairwise(bounds)], key >= bounds[-1]]
+
 
+def _shares(portions: int) -> list[float]:
+    if portions < 1:
+        raise ValueError("A load needs at least one portion.")
+    return [part / portions for part in range(portions)]
 
-def _portions(source: DataFrame, key: Column, size: int) -> list[Column]:
-    """Consecutive ranges of a numeric key with about `size` source rows each. Together they cover every key."""
-    count = math.ceil(source.count() / size)
-    if count <= 1:
-        return [F.lit(True)]
-    (quantiles,) = source.agg(F.percentile_approx(key, [part / count for part in range(1, count)])).first()
-    cuts = sorted(set(quantiles))
-    return [key <= cuts[0], *[(key > low) & (key <= high) for low, high in pairwise(cuts)], key > cuts[-1]]
 
+def _hash_ranges(key: str, portions: int) -> list[Column]:
+    return _ranges(F.xxhash64(key), [int((share - 0.5) * 2**64) for share in _shares(portions)[1:]])
+
+
+def _pending(table: Table, keys: DataFrame, renew: bool = False) -> DataFrame:
+    if table.exists() and not renew:
+        keys = keys.join(table.read().select(*keys.columns).distinct(), keys.columns, "left_anti")
+    return materialize(keys)
 
-def _not_yet_in(table: Table, keys: DataFrame) -> DataFrame:
-    return materialize(keys.join(table.read().select(*keys.columns).distinct(), keys.columns, "left_anti"))
 
+def _publish(table: Table, portions: Iterable[DataFrame], renew: bool = False) -> None:
+    afresh = renew or not table.exists()
+    for number, rows in enumerate(portions):
+        store = table.append_if_any if not afresh else table.append if number else table.replace
+        store(rows)
 
-def ingest_pages(workspace: Workspace, pages: DataFrame, home_ids: Sequence[str]) -> None:
+
+def ingest_pages(workspace: Workspace, pages: DataFrame, home_ids: Sequence[str], portions: int = PORTIONS) -> None:
     """Adds the pages not loaded before to `page_rows`: flat works in one partition, quarantine in another."""
     table = workspace.page_rows
-    pending = _not_yet_in(table, pages.select("page_id")) if table.exists() else None
-    for portion in _portions(pages if pending is None else pending, F.col("page_id"), PAGES_PER_PORTION):
-        if pending is None:
-            table.append(records.page_rows(pages.where(portion), home_ids))
-        elif not pending.where(portion).isEmpty():
-            table.append(records.page_rows(pages.join(pending, "page_id", "left_semi").where(portion), home_ids))
+    if table.exists():
+        pages = pages.join(_pending(table, pages.select("page_id")), "page_id", "left_semi")
+    (starts,) = pages.agg(F.percentile_approx("page_id", _shares(portions))).first()
+    rows = records.page_rows(pages, home_ids)
+    _publish(table, map(rows.where, _ranges(F.col("page_id"), (starts or [])[1:])))
     log.info("Pages retrieved up to %s are loaded.", table.retrieved_at())
 
 
 def resolve_cited_works(
-    workspace: Workspace, works: DataFrame, referenced_works: DataFrame, renew: bool = False
+    workspace: Workspace, works: DataFrame, referenced_works: DataFrame, renew: bool = False, portions: int = PORTIONS
 ) -> None:
     """Stores the journal and year of the cited works not yet in `cited_works`, or with `renew` of all of them."""
     table = workspace.cited_works
-    wanted = citations.cited_ids(works)
-    if table.exists() and not renew:
-        wanted = _not_yet_in(table, wanted)
-        catalog = citations.as_catalog(referenced_works, needed=wanted)
-    else:
-        catalog = citations.as_catalog(referenced_works)
-    _store_lookups(table, wanted.join(catalog, "id"), referenced_works, "id", renew)
+    wanted = _pending(table, citations.cited_ids(works), renew)
+    found = wanted.join(citations.as_catalog(referenced_works, needed=wanted), "id")
+    _publish(table, map(found.where, _hash_ranges("id", portions)), renew)
     log.info("Cited works retrieved up to %s are stored.", table.retrieved_at())
 
 
@@ -74,20 +85,11 @@ def stored_catalog(workspace: Workspace) -> DataFrame:
     return shuffled(resolved, resolved.count())
 
 
-def collect_journal_metadata(workspace: Workspace, raw_sources: DataFrame, renew: bool = False) -> None:
+def collect_journal_metadata(
+    workspace: Workspace, raw_sources: DataFrame, renew: bool = False, portions: int = PORTIONS
+) -> None:
     """Stores the source records of the summary's ISSNs that have none yet, or with `renew` of all of them."""
     table = workspace.journal_metadata
-    wanted = workspace.summary.read().select("issn_l").distinct()
-    if table.exists() and not renew:
-        wanted = _not_yet_in(table, wanted)
+    wanted = _pending(table, workspace.summary.read().select("issn_l").distinct(), renew)
     found = lookup_join(records.flatten_sources(raw_sources.where(has_text("issn_l"))), wanted, "issn_l")
-    _store_lookups(table, found, raw_sources, "issn_l", renew)
-
-
-def _store_lookups(table: Table, found: DataFrame, source: DataFrame, key: str, renew: bool) -> None:
-    """Spark pushes a portion's key range down to both sides of the lookup, so each row is shuffled only once."""
-    if renew:
-        table.replace(found)
-        return
-    for portion in _portions(source, F.hash(key), RECORDS_PER_PORTION):
-        table.append_if_any(found.where(portion))
+    _publish(table, map(found.where, _hash_ranges("issn_l", portions)), renew)

@@ -1,96 +1,203 @@
-"""The routine refresh, from landed pages to both dashboard documents."""
+"""The routine refresh, from landed pages to both dashboard documents.
+
+Each stage has a signature made of the input files and settings that it reads and the signatures of the stages that it
+builds on. A refresh runs only the stages that have not finished under their present signature.
+"""
 
 from __future__ import annotations
 
+import json
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from typing import NamedTuple
 
 from citeshelf.jobs import dashboards, departments, journal_tables, loading
 from citeshelf.jobs.workspace import Workspace
 from citeshelf.operators import changes, records
 from citeshelf.operators.org_chart import OrgChart
-from citeshelf.sources.inputs import Inputs
-from citeshelf.sources.tables import ADDED, FULL, VersionedFolder
+from citeshelf.sources.inputs import Inputs, digest
+from citeshelf.sources.tables import ADDED, UNTAGGED, Table, Version, VersionedFolder
 
 log = logging.getLogger(__name__)
 
-Stage = Callable[[Workspace, Inputs], object]
 
+@dataclass(frozen=True)
+class Run:
+    """The work of the stages, on one workspace and one state of the inputs."""
+
+    out: Workspace
+    inputs: Inputs
+    fingerprints: Mapping[str, int | None]
+    portions: int
+
+    def _source_changed(self, answers: Table, source: str) -> bool:
+        """Stored answers hold for as long as the files that they were looked up in stay the same."""
+        answers.origin = digest(self.fingerprints[source])
+        return any(version.tag != answers.origin for version in answers.current())
+
+    def load_pages(self) -> None:
+        loading.ingest_pages(self.out, self.inputs["work_pages"], self.inputs.settings.home_ids, self.portions)
+
+    def store_corpus(self) -> None:
+        page_works = records.stored_works(self.out.page_rows.read())
+        self.out.corpus.replace(changes.refreshed_corpus(self.inputs["works"], page_works))
+
+    def resolve_cited_works(self) -> None:
+        renew, catalog = self._source_changed(self.out.cited_works, "referenced_works"), self.inputs["referenced_works"]
+        loading.resolve_cited_works(self.out, self.out.corpus.read(), catalog, renew, self.portions)
 
-def _load_pages(out: Workspace, inputs: Inputs) -> None:
-    loading.ingest_pages(out, inputs["work_pages"], inputs.settings.home_ids)
+    def count(self) -> None:
+        journal_tables.aggregate_counts(self.out, self.out.corpus.read(), loading.stored_catalog(self.out))
 
+    def collect_metadata(self) -> None:
+        renew = self._source_changed(self.out.journal_metadata, "raw_sources")
+        loading.collect_journal_metadata(self.out, self.inputs["raw_sources"], renew, self.portions)
 
-def _store_corpus(out: Workspace, inputs: Inputs) -> None:
-    out.corpus.replace(changes.refreshed_corpus(inputs["works"], records.stored_works(out.page_rows.read())))
+    def merge_metadata(self) -> None:
+        journal_tables.merge_metadata(self.out)
 
+    def correct_titles(self) -> None:
+        journal_tables.retitle(self.out, self.inputs["title_overrides"])
 
-def _resolve_cited_works(out: Workspace, inputs: Inputs) -> None:
-    loading.resolve_cited_works(out, out.corpus.read(), inputs["referenced_works"], renew=True)
+    def consolidate(self) -> None:
+        journal_tables.consolidate_titles(self.out)
 
+    def build_overview(self) -> None:
+        dashboards.build_overview(self.out, self.inputs, self.out.corpus.read())
 
-def _classify(out: Workspace, inputs: Inputs) -> None:
-    org = OrgChart(inputs["org_chart"], inputs["school_patterns"])
-    departments.classify_corpus(out, out.corpus.read(), org, inputs["author_overrides"], inputs.settings.fallbacks)
+    def classify(self) -> None:
+        chart, patterns, overrides = (self.inputs[name] for name in CLASSIFICATION_RULES)
+        org, fallbacks = OrgChart(chart, patterns), self.inputs.settings.fallbacks
+        departments.classify_corpus(self.out, self.out.corpus.read(), org, overrides, fallbacks)
 
+    def build_unit_pages(self) -> None:
+        dashboards.build_unit_pages(self.out, self.inputs, self.out.corpus.read(), loading.stored_catalog(self.out))
 
-def _build_unit_pages(out: Workspace, inputs: Inputs) -> None:
-    dashboards.build_unit_pages(out, inputs, out.corpus.read(), loading.stored_catalog(out))
 
+class Stage(NamedTuple):
+    """A step of the refresh, the stages that it comes `after`, and the input tables and `settings` that it `reads`."""
+
+    work: Callable[[Run], object]
+    after: tuple[str, ...] = ()
+    reads: tuple[str, ...] = ()
+    settings: tuple[str, ...] = ()
+
+
+_DISPLAY_RULES = ("publisher_aliases", "excluded_book_sources")
+CLASSIFICATION_RULES = ("org_chart", "school_patterns", "author_overrides")
+
+OVERVIEW_STAGES = {
+    "pages": Stage(Run.load_pages, reads=("work_pages",)),
+    "corpus": Stage(Run.store_corpus, after=("pages",), reads=("works",)),
+    "cited_works": Stage(Run.resolve_cited_works, after=("corpus",), reads=("referenced_works",)),
+    "counts": Stage(Run.count, after=("cited_works",)),
+    "metadata": Stage(Run.collect_metadata, after=("counts",), reads=("raw_sources",)),
+    "merge": Stage(Run.merge_metadata, after=("metadata",)),
+    "titles": Stage(Run.correct_titles, after=("merge",), reads=("title_overrides",)),
+    "consolidate": Stage(Run.consolidate, after=("titles",)),
+    "overview": Stage(Run.build_overview, after=("consolidate",), reads=_DISPLAY_RULES, settings=("links",)),
+}
 
-OVERVIEW_STAGES: dict[str, Stage] = {
-    "pages": _load_pages,
-    "corpus": _store_corpus,
-    "cited_works": _resolve_cited_works,
-    "counts": lambda out, _: journal_tables.aggregate_counts(out, out.corpus.read(), loading.stored_catalog(out)),
-    "metadata": lambda out, inputs: loading.collect_journal_metadata(out, inputs["raw_sources"], renew=True),
-    "merge": lambda out, _: journal_tables.merge_metadata(out),
-    "titles": lambda out, inputs: journal_tables.apply_title_overrides(out, inputs["title_overrides"]),
-    "consolidate": lambda out, _: journal_tables.consolidate_titles(out),
-    "overview": lambda out, inputs: dashboards.build_overview(out, inputs, out.corpus.read()),
+UNIT_STAGES = {
+    "classify": Stage(Run.classify, after=("corpus",), reads=CLASSIFICATION_RULES, settings=("fallbacks",)),
+    "unit_pages": Stage(
+        Run.build_unit_pages,
+        after=("titles", "classify"),
+        reads=_DISPLAY_RULES,
+        settings=("links", "report_year", "window_years", "colleges"),
+    ),
 }
 
-UNIT_STAGES: dict[str, Stage] = {"classify": _classify, "unit_pages": _build_unit_pages}
+
+class Build(NamedTuple):
+    """The numbers of the versions with which a refresh ended; 0 for an output that did not exist."""
+
+    cited_works: int
+    summary: int
+    overview: int
+    unit_pages: int
 
 
 class Progress:
-    """Which inputs a workspace's latest refresh started from, and which of its stages have finished."""
+    """The log of a workspace's refreshes: the stages that each set out to run, those that finished, and its end."""
+
+    BEGUN, BUILT = "begun", "built"
 
     def __init__(self, workspace: Workspace) -> None:
+        self._workspace = workspace
         self._log = VersionedFolder(workspace.root / "_refresh")
 
-    def begin(self, inputs: Inputs) -> None:
-        """Starts afresh, unless the input files and settings are those of the latest refresh."""
-        fingerprint = inputs.fingerprint()
-        if fingerprint not in {version.tag for version in self._log.current()}:
-            with self._log.new_version(FULL, fingerprint) as folder:
-                (folder / "data_dir").create(inputs.folder.absolute_path())
+    def _note(self, tag: str, facts: Mapping[str, object]) -> None:
+        with self._log.new_version(ADDED, tag) as folder:
+            (folder / "facts.json").create(json.dumps(facts))
+
+    def _notes(self, tag: str) -> list[Version]:
+        return [version for version in self._log.history() if version.tag == tag]
+
+    @staticmethod
+    def _facts(note: Version) -> dict:
+        return json.loads((note.folder / "facts.json").read_text())
+
+    def begin(self, inputs: Inputs, still_valid: Mapping[str, str]) -> None:
+        """From here on only these stages count as finished, even if the inputs should change back."""
+        self._note(self.BEGUN, {"data_dir": inputs.folder.absolute_path(), "still_valid": still_valid})
 
-    def finish(self, stage: str) -> None:
-        with self._log.new_version(ADDED, stage):
+    def finish(self, stage: str, signature: str) -> None:
+        with self._log.new_version(ADDED, f"{stage}.{signature}"):
             log.info("The stage '%s' has finished.", stage)
 
-    def finished(self) -> set[str]:
-        return {version.tag for version in self._log.current() if version.kind == ADDED}
+    def end(self) -> None:
+        if self._log.history()[-1].tag != self.BUILT:
+            self._note(self.BUILT, {name: getattr(self._workspace, name).latest_number() for name in Build._fields})
+
+    def finished(self) -> dict[str, str]:
+        """The signature of each finished stage."""
+        for begun in self._notes(self.BEGUN)[-1:]:
+            since = [version.tag for version in self._log.history() if version.number > begun.number]
+            return self._facts(begun)["still_valid"] | dict(tag.split(".") for tag in since if tag != self.BUILT)
+        return {}
+
+    def builds(self) -> list[Build]:
+        """The ends of the refreshes that had something to do, oldest first."""
+        return [Build(**self._facts(note)) for note in self._notes(self.BUILT)]
 
     def data_dir(self) -> str | None:
         """The data folder of the latest refresh; None if there has not been one."""
-        current = self._log.current()
-        return (current[0].folder / "data_dir").read_text() if current else None
+        begun = self._notes(self.BEGUN)
+        return self._facts(begun[-1])["data_dir"] if begun else None
 
 
-def refresh(workspace: Workspace, inputs: Inputs, with_units: bool = True) -> list[str]:
-    """Runs the stages in order and returns the names of those it ran.
+def refresh(
+    workspace: Workspace, inputs: Inputs, with_units: bool = True, portions: int = loading.PORTIONS
+) -> list[str]:
+    """Runs the stages that are out of date, in order, and returns their names.
 
-    A stage that has finished for the same input files and settings is skipped, so a stopped refresh goes on
-    where it was, a finished one does nothing, and changed inputs start a new one.
+    So a stopped refresh goes on where it was, a finished one does nothing, and an edit reruns only what depends on
+    it. Cited works and journals that have a stored answer are looked up again only if their source files change.
     """
+    stages = OVERVIEW_STAGES | UNIT_STAGES
+    fingerprints = inputs.fingerprints({table for stage in stages.values() for table in stage.reads})
+    signatures: dict[str, str] = {}
+    for name, stage in stages.items():
+        settings = [getattr(inputs.settings, setting) for setting in stage.settings]
+        signatures[name] = digest(*map(signatures.get, stage.after), *map(fingerprints.get, stage.reads), *settings)
+
     progress = Progress(workspace)
-    progress.begin(inputs)
     finished = progress.finished()
-    stages = OVERVIEW_STAGES | UNIT_STAGES if with_units else OVERVIEW_STAGES
-    pending = [name for name in stages if name not in finished]
+    valid = dict(finished.items() & signatures.items())
+    pending = [name for name in (stages if with_units else OVERVIEW_STAGES) if name not in valid]
+    if pending or valid != finished:
+        progress.begin(inputs, valid)
+    set_origins(workspace, signatures)
+    run = Run(workspace, inputs, fingerprints, portions)
     for name in pending:
-        stages[name](workspace, inputs)
-        progress.finish(name)
+        stages[name].work(run)
+        progress.finish(name, signatures[name])
+    progress.end()
     return pending
+
+
+def set_origins(workspace: Workspace, signatures: Mapping[str, str]) -> None:
+    """Ties a workspace's counts and assignments to the stages of a refresh."""
+    workspace.set_origins(signatures.get("counts", UNTAGGED), signatures.get("classify", UNTAGGED))

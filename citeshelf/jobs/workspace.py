@@ -44,6 +44,13 @@ class Workspace:
         self.overview = JsonDocument(root / "overview")
         self.unit_pages = JsonDocument(root / "unit_pages")
 
+    def set_origins(self, counts: str, assignments: str) -> None:
+        """Names the inputs that journal counts and assignments come from, so that stale ones are not built on."""
+        self.assignments.origin = assignments
+        counted = [self.works_by_journal_year, self.citation_matrix, self.citations_by_cited_year]
+        for table in (*counted, self.citations_by_journal, self.summary, self.summary_by_title):
+            table.origin = counts
+
     def outputs(self) -> list[VersionedFolder]:
         """Whatever has been written so far, by streams too."""
         return [VersionedFolder(folder) for folder in self.root.glob(VISIBLE)]

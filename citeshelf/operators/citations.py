@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from citeshelf.functions.columns import ColumnOrName
 from citeshelf.functions.numbers import ratio_half_even, total
 from citeshelf.functions.text import has_text, non_empty
-from citeshelf.operators.joins import hot_keys, lookup_join, narrowed, shuffled, stack
+from citeshelf.operators.joins import crowding_keys, hot_keys, lookup_join, narrowed, probe, shuffled, stack
 from citeshelf.operators.versions import latest
 from citeshelf.sources import schemas
 
@@ -44,8 +44,19 @@ def cited_ids(works: DataFrame) -> DataFrame:
 
 
 def much_cited(works: DataFrame) -> dict[str, int]:
-    """The cited ids that `resolved_references` should salt, for these works or a large part of them."""
-    return hot_keys(references(works), "cited_id")
+    """The cited ids that `resolved_references` should salt. Only the lists of the probed works are expanded."""
+    return crowding_keys(references(probe(works)), "cited_id", F.count("*"))
+
+
+def most_tallied(tallies: DataFrame) -> dict[str, int]:
+    """`much_cited` from stored `citation_tallies`, without a pass over the works."""
+    return crowding_keys(tallies, "cited_id", F.sum("citations_total"))
+
+
+def tallied_catalog(tallies: DataFrame) -> DataFrame:
+    """The catalog rows that stored `citation_tallies` have already looked up."""
+    resolved = tallies.where("resolved").withColumnsRenamed({"cited_id": "id", "cited_year": "publication_year"})
+    return shuffled(resolved, tallies.count())
 
 
 def as_catalog(referenced_works: DataFrame, needed: DataFrame | None = None) -> DataFrame:
@@ -68,6 +79,7 @@ def resolved_references(
     works: DataFrame, catalog: DataFrame, *carried: ColumnOrName, hot: Mapping[str, int] | None = None
 ) -> DataFrame:
     """A row per reference that the catalog knows, with the cited journal and `cited_year`."""
+    hot = much_cited(works) if hot is None else hot
     return lookup_join(references(works, *carried), _cited(catalog), "cited_id", hot=hot)
 
 

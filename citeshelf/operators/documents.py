@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeshelf.functions.columns import struct_of
-from citeshelf.functions.numbers import or_zero
 from citeshelf.operators import journals, publishers, units, works
 from citeshelf.operators.joins import side_by_side, stack
 from citeshelf.operators.units import UNIT
@@ -77,22 +76,27 @@ def overview_document(
     summary: DataFrame,
     by_title: DataFrame,
     publisher_aliases: DataFrame,
-    stamps: DataFrame,
+    referenced_works: DataFrame,
     links: Links,
     generated_at: datetime,
 ) -> DataFrame:
     """The overview over the whole corpus. In place of the table of all journals it points to side files."""
-    lists = _work_lists(categorized, links) | {"top_publishers": publishers.top_publishers(summary, publisher_aliases)}
-    details = {
+    sections = works.overview_sections(categorized, links)
+    stamps = retrieval_stamps(sections.pop("retrievals"), referenced_works)
+    sections |= {
         "stamps": stamps,
-        "stats": works.overview_stats(categorized),
+        "top_publishers": publishers.top_publishers(summary, publisher_aliases),
         "journals": journals.top_journals(by_title),
         "subjects": journals.top_subjects(by_title),
-        "other": works.other_work_types(categorized).select(F.negate("count").alias("order"), "*"),
+        "other_types": sections["other_types"].select(F.negate("count").alias("order"), "*"),
     }
-    breakdown = F.transform("other", lambda entry: entry.withField("name", entry["type"]).dropFields("order"))
-    other = struct_of(count=or_zero(F.get("other.total", 0)), breakdown=breakdown)
-    return _gather(lists | details | _book_sections(categorized, links)).select(
+    lists = ["trends", "oa_breakdown", "top_funders", "top_cited_works", "top_publishers"]
+    others = F.aggregate("other_types.count", F.lit(0).cast("bigint"), lambda so_far, count: so_far + count)
+    breakdown = F.transform(
+        "other_types", lambda row: struct_of(type=row["type"], count=row["count"], total=others, name=row["type"])
+    )
+    other = struct_of(count=others, breakdown=breakdown)
+    return _gather(sections).select(
         F.lit(generated_at).alias("generated_at"),
         *[F.get("stamps", 0)[name].alias(name) for name in stamps.columns],
         F.get("stats", 0).alias("stats"),

@@ -14,7 +14,6 @@ from citeshelf.functions.columns import constant
 
 PROBE_FRACTION = 0.01
 MIN_PROBE_HITS = 100
-MAX_SALTED_KEYS = 1_000
 SALTS_PER_PARTITION = 4
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_HASHED_ROWS_PER_TASK = 1_000_000
@@ -59,17 +58,23 @@ def shuffled(lookup: DataFrame, max_rows: int) -> DataFrame:
     return lookup.hint("shuffle_hash" if max_rows <= MAX_HASHED_ROWS_PER_TASK * _partitions(lookup) else "merge")
 
 
+def probe(rows: DataFrame) -> DataFrame:
+    """The sample from which the shares of keys are estimated. An estimate decides only where rows are joined."""
+    return rows.sample(PROBE_FRACTION, seed=0)
+
+
 def hot_keys(rows: DataFrame, key: str) -> dict[str, int]:
-    """The keys that would crowd a shuffle partition, each with the number of parts to split it into.
+    """The keys that would crowd a shuffle partition, each with the number of parts to split it into."""
+    return crowding_keys(probe(rows.select(key)), key, F.count("*"))
 
-    Shares are estimated from a probe of the rows. The estimate decides only where rows are joined.
-    """
-    partitions = _partitions(rows)
-    probe = rows.select(key).sample(PROBE_FRACTION, seed=0).dropna()
-    counts = probe.rollup(key).count().where(F.col("count") >= MIN_PROBE_HITS)
-    hits = dict(counts.orderBy(F.desc("count")).limit(MAX_SALTED_KEYS + 1).collect())
+
+def crowding_keys(rows: DataFrame, key: str, count: Column) -> dict[str, int]:
+    """`hot_keys` from a probe or from stored counts. Only so many keys can each fill more than one part."""
+    all_parts = SALTS_PER_PARTITION * _partitions(rows)
+    counts = rows.dropna(subset=key).rollup(key).agg(count.alias("count")).where(F.col("count") >= MIN_PROBE_HITS)
+    hits = dict(counts.orderBy(F.desc("count")).limit(all_parts + 1).collect())
     probed = hits.pop(None, 0)
-    parts = {value: math.ceil(SALTS_PER_PARTITION * partitions * count / probed) for value, count in hits.items()}
+    parts = {value: math.ceil(all_parts * count / probed) for value, count in hits.items()}
     return {value: count for value, count in parts.items() if count > 1}
 
 

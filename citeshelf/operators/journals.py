@@ -9,13 +9,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citeshelf.functions.lists import joined
+from citeshelf.functions.columns import named
+from citeshelf.functions.lists import LIST_SEPARATOR, joined
 from citeshelf.functions.numbers import total
 from citeshelf.functions.text import has_text, non_empty, strip
 from citeshelf.operators.citations import ALL_COUNTS, works_to_citations_ratio
 from citeshelf.operators.ranking import TOP_N, top_counts, top_n, with_rank
 from citeshelf.operators.versions import keep_first
 from citeshelf.sources import schemas
+from citeshelf.sources.scratch import materialize
 
 DETAILS = schemas.JOURNAL_DETAILS.names
 PROFILE = schemas.JOURNAL_PROFILE.names
@@ -70,6 +72,34 @@ def title_key(issn_column: str) -> Column:
     return F.coalesce(titled, F.concat(F.lit("issn:"), non_empty(issn_column))).alias("title_key")
 
 
+def _best_attested(name: str) -> Column:
+    candidate = F.struct(-activity(), "issn_l", F.col(name).alias("value"))
+    return F.min(F.when(F.col(name).isNotNull(), candidate)).alias(name)
+
+
+def title_groups(summary: DataFrame) -> DataFrame:
+    """`consolidate_by_title` by `title_key` and without the lists, so a title costs the same however many share it.
+
+    `issn_ls` is cut after its first entry, which leaves its order among titles. `with_issn_lists` completes it.
+    """
+    members = with_text_columns(summary, ["issn_l", "source_name", *DETAILS])
+    cut_list = F.concat(F.min("issn_l"), F.when(F.count("issn_l") > 1, LIST_SEPARATOR).otherwise(""))
+    return members.groupBy(title_key("issn_l"), "source_name").agg(
+        cut_list.alias("issn_ls"),
+        *[_best_attested(name)["value"].alias(name) for name in PROFILE],
+        F.count("issn_l").alias("n_issns_merged"),
+        *[total(name).alias(name) for name in ALL_COUNTS],
+    )
+
+
+def with_issn_lists(listing: DataFrame, summary: DataFrame) -> DataFrame:
+    """Trades the `title_key` of the titles that made it into a listing for their whole `issn_ls`."""
+    listing = materialize(listing)
+    members = summary.select("issn_l", title_key("issn_l")).join(listing, "title_key", "left_semi")
+    lists = members.groupBy("title_key").agg(joined(F.sort_array(F.collect_set("issn_l"))).alias("issn_ls"))
+    return listing.drop("issn_ls").join(lists, "title_key").select(*listing.drop("title_key").columns)
+
+
 def consolidate_by_title(summary: DataFrame) -> DataFrame:
     """One row per title, with summed counts and the ISSNs and publishers listed in ISSN order.
 
@@ -78,13 +108,8 @@ def consolidate_by_title(summary: DataFrame) -> DataFrame:
     """
     members = with_text_columns(summary, ["issn_l", "source_name", *DETAILS])
     sums = [total(name).alias(name) for name in ALL_COUNTS]
-
-    def best_attested(name: str) -> Column:
-        candidate = F.struct(-activity(), "issn_l", F.col(name).alias("value"))
-        return F.min(F.when(F.col(name).isNotNull(), candidate)).alias(name)
-
     per_publisher = members.groupBy(title_key("issn_l"), "source_name", "publisher").agg(
-        F.collect_set("issn_l").alias("issns"), F.min("issn_l").alias("first_issn"), *map(best_attested, PROFILE), *sums
+        *named(issns=F.collect_set("issn_l"), first_issn=F.min("issn_l")), *map(_best_attested, PROFILE), *sums
     )
     per_title = per_publisher.groupBy("title_key", "source_name").agg(
         F.array_distinct(F.flatten(F.collect_list("issns"))).alias("issns"),

@@ -7,14 +7,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeshelf.functions.columns import named
-from citeshelf.functions.numbers import known_year
+from citeshelf.functions.numbers import known_year, total
 from citeshelf.operators.graphs import chain_ends
+from citeshelf.operators.joins import lookup_join, stack
 from citeshelf.operators.journals import corrections, with_text_columns
 from citeshelf.operators.ranking import TOP_N, top_counts
+from citeshelf.operators.versions import keep_first
+from citeshelf.sources.scratch import materialize
 
 _TOTALS = ["n_issns", "works_total", "citations_total"]
 
@@ -54,9 +57,9 @@ def publisher_switches(summary: DataFrame, works: DataFrame, publisher_aliases:
             F.max("last_year").alias("last_year"),
         )
 
-    stints = per_publisher(apply_aliases(per_publisher(issns.withColumn("n_issns", F.lit(1))), publisher_aliases))
-    publishers = F.count("*").over(Window.partitionBy("source_name"))
-    return stints.withColumn("_publishers", publishers).where("_publishers > 1").drop("_publishers")
+    aliased = apply_aliases(per_publisher(issns.withColumn("n_issns", F.lit(1))), publisher_aliases)
+    stints = materialize(per_publisher(aliased))
+    return lookup_join(stints, stints.groupBy("source_name").count().where("count > 1"), "source_name", "left_semi")
 
 
 def publisher_group_totals(summary: DataFrame, publisher_aliases: DataFrame) -> DataFrame:
@@ -68,16 +71,37 @@ def publisher_group_totals(summary: DataFrame, publisher_aliases: DataFrame) ->
     return owned.groupBy(F.coalesce("owner", "publisher").alias("owner")).agg(F.count("*").alias("n_publishers"), *sums)
 
 
-def publisher_charge_totals(raw_works: DataFrame, details: DataFrame, publisher_aliases: DataFrame) -> DataFrame:
-    """The listed article processing charges of open works per publisher and year; a null publisher is unknown.
+def works_with_charges(works: DataFrame, own_records: DataFrame) -> DataFrame:
+    """The latest journal, year and open flag of every work, stored or among the nested records, with its `charge`.
 
-    `raw_works` has one row per id and `details` one per ISSN. List prices ignore discounts and who paid.
+    Stored works carry no charge, so it is that of the latest record which lists one for the same journal; else null.
+    Of rows retrieved together, the one with the higher charge counts as later, then the open one, then the later year.
     """
-    sums = [F.sum("n_works").alias("n_works"), F.sum("charges_usd").cast("decimal(28,2)").alias("charges_usd")]
-    charged = raw_works.where(F.col("open_access.is_oa") & (F.col("apc_list.value_usd") > 0)).select(
-        "primary_location.source.issn_l",
-        *named(year="publication_year", n_works=F.lit(1), charges_usd="apc_list.value_usd"),
+    stored = works.select("id", "retrieved_at", "issn_l", "is_oa", "publication_year")
+    fields = ["primary_location.source.issn_l", "open_access.is_oa", F.col("apc_list.value_usd").alias("charge")]
+    rows = stack([stored, own_records.select("id", "retrieved_at", "publication_year", *fields)])
+    priced = F.when(F.col("charge").isNotNull(), F.struct("retrieved_at", "charge"))
+    per_journal = rows.groupBy("id", "issn_l").agg(
+        F.max(F.struct("retrieved_at", "charge", "is_oa", "publication_year")).alias("latest"),
+        F.max(priced)["charge"].alias("charge"),
+    )
+    current = keep_first(per_journal, "id", [F.desc("latest"), F.desc("issn_l")])
+    return current.select("id", "issn_l", "latest.publication_year", "latest.is_oa", "charge")
+
+
+def publisher_charge_totals(charged: DataFrame, details: DataFrame, publisher_aliases: DataFrame) -> DataFrame:
+    """The open ones of `works_with_charges` per publisher (null if unknown) and year.
+
+    `n_charged` of the `n_open_works` have a list price above 0, and these add up to `charges_usd`. For `n_unknown` no
+    record gives a price. `details` has one row per ISSN. List prices ignore discounts and who paid.
+    """
+    counts = ["n_open_works", "n_charged", "n_unknown"]
+    sums = named(**{name: F.sum(name) for name in counts}, charges_usd=F.sum("charges_usd").cast("decimal(28,2)"))
+    per_issn = charged.where("is_oa").groupBy("issn_l", F.col("publication_year").alias("year")).agg(
+        F.count("*").alias("n_open_works"),
+        F.count_if(F.col("charge") > 0).alias("n_charged"),
+        F.count_if(F.col("charge").isNull()).alias("n_unknown"),
+        total("charge", F.col("charge") > 0).alias("charges_usd"),
     )
-    per_issn = charged.groupBy("issn_l", "year").agg(*sums)
     per_publisher = per_issn.join(details, "issn_l", "left").groupBy("publisher", "year").agg(*sums)
     return apply_aliases(per_publisher, publisher_aliases).groupBy("publisher", "year").agg(*sums)

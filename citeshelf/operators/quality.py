@@ -67,7 +67,7 @@ def journal_table_audit(
         total("citations_total", F.col("resolved") & ~has_text("issn_l")).alias("edges_without_issn"),
     )
     coverage = metadata_coverage(summary).drop("unidentified")
-    return side_by_side([coverage, consolidation_totals(journals.consolidate_by_title(summary)), published, cited])
+    return side_by_side([coverage, consolidation_totals(journals.title_groups(summary)), published, cited])
 
 
 def _names_a_unit() -> Column:

@@ -10,7 +10,7 @@ from citeshelf.functions.text import has_text
 from citeshelf.operators import journals
 from citeshelf.operators.joins import hot_keys, lookup_join
 from citeshelf.operators.ranking import with_rank, with_running_total
-from citeshelf.operators.units import UNIT
+from citeshelf.operators.units import UNIT, by_journal
 from citeshelf.settings import Years
 from citeshelf.sources.scratch import materialize
 
@@ -28,12 +28,13 @@ def read_not_published(by_title: DataFrame, min_citations: int = 20, citations_p
     return with_rank(listing, [cited.desc(), "issn_ls"])
 
 
-def core_journals(journal_counts: DataFrame, percent: int = 80) -> DataFrame:
+def core_journals(issn_counts: DataFrame, summary: DataFrame, percent: int = 80) -> DataFrame:
     """The fewest journals that make up `percent` of each unit's counts, with their `cumulative_share`."""
-    running = with_running_total(journal_counts, "count", journals.journal_order(), by=UNIT)
+    running = with_running_total(by_journal(issn_counts, summary), "count", journals.journal_order(), by=UNIT)
     still_needed = 100 * (F.col("running_total") - F.col("count")) < percent * F.col("group_total")
     share = (F.col("running_total") / F.col("group_total")).alias("cumulative_share")
-    return running.where(still_needed).select(*UNIT, "rank", "issn_ls", "name", "count", share)
+    core = running.where(still_needed).select(*UNIT, "rank", "title_key", "issn_ls", "name", "count", share)
+    return journals.with_issn_lists(core, summary)
 
 
 def cancellation_impact(cited_issns: DataFrame, targets: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from citeshelf.operators.org_chart import OrgChart
 from citeshelf.operators.ranking import TOP_N, rank_few, top_n
 from citeshelf.operators.works import BOOK_COLUMNS, is_article
 from citeshelf.settings import Years
+from citeshelf.sources.scratch import materialize
 
 UNIT = ["unit_kind", "unit"]
 CREDITS = ("confident", "footnote")
@@ -72,16 +73,25 @@ def books(credited: DataFrame) -> DataFrame:
     return credited.select(*UNIT, book.alias("book")).distinct().select(*UNIT, "book.*")
 
 
-def article_citations(works: DataFrame, catalog: DataFrame, hot: Mapping[str, int] | None = None) -> DataFrame:
-    """A row of `work_id` and `issn_l` for every citation that an article makes to a journal."""
-    citing = works.where(is_article()).withColumnRenamed("id", "work_id")
-    cited = resolved_references(citing, catalog, "work_id", hot=hot)
-    return cited.where(has_text("issn_l")).select("work_id", "issn_l")
+def citing_articles(works: DataFrame, credits: DataFrame) -> DataFrame:
+    """The `work_id` and the reference list of each article that some unit has one of the credits for."""
+    lists = works.where(is_article()).select(F.col("id").alias("work_id"), "referenced_works")
+    return lists.join(credits, "work_id", "left_semi")
+
+
+def article_citations(citing: DataFrame, catalog: DataFrame, hot: Mapping[str, int] | None = None) -> DataFrame:
+    """The `count` of citations that each of the `citing_articles` makes per `issn_l`.
+
+    Without `hot` ids to salt, the articles are stored so that a probe can find them.
+    """
+    cited = resolved_references(materialize(citing) if hot is None else citing, catalog, "work_id", hot=hot)
+    # Grouped within a partitioning by work, which the joins to the credits reuse.
+    return cited.where(has_text("issn_l")).repartition("work_id").groupBy("work_id", "issn_l").count()
 
 
 def with_citations_made(credited: DataFrame, citations: DataFrame) -> DataFrame:
-    """Adds each work's number of `article_citations`."""
-    per_work = citations.groupBy("work_id").agg(F.count("*").alias("citations_made"))
+    """Adds each work's total of `article_citations`."""
+    per_work = citations.groupBy("work_id").agg(F.sum("count").alias("citations_made"))
     return credited.join(per_work, "work_id", "left").withColumn("citations_made", or_zero("citations_made"))
 
 
@@ -102,22 +112,22 @@ def published_issns(credited: DataFrame) -> DataFrame:
 
 def cited_issns(credits: DataFrame, citations: DataFrame) -> DataFrame:
     """The `count` of citations that each unit's articles make per `issn_l`."""
-    return credits.where(is_confident()).join(citations, "work_id").groupBy(*UNIT, "issn_l").count()
-
+    made = credits.where(is_confident()).join(citations, "work_id")
+    return made.groupBy(*UNIT, "issn_l").agg(F.sum("count").alias("count"))
 
-def by_journal(issn_counts: DataFrame, summary: DataFrame, by_title: DataFrame) -> DataFrame:
-    """Adds up counts per unit and ISSN under the consolidated titles of proper journals.
 
-    Counts are summed under the title before its list of ISSNs is attached, as that list can be long.
-    """
+def by_journal(issn_counts: DataFrame, summary: DataFrame) -> DataFrame:
+    """Adds up counts per unit and ISSN under the `title_groups` of proper journals."""
     members = summary.select("issn_l", journals.title_key("issn_l"))
-    titles = journals.proper_journals(by_title).select(journals.title_key("issn_ls"), "issn_ls", "name")
+    titles = journals.proper_journals(journals.title_groups(summary))
     counts = issn_counts.join(members, "issn_l").groupBy(*UNIT, "title_key").agg(F.sum("count").alias("count"))
-    return counts.join(titles, "title_key").select(*UNIT, "issn_ls", "name", "count")
+    return counts.join(titles, "title_key").select(*UNIT, "title_key", "issn_ls", "name", "count")
 
 
-def top_journals(journal_counts: DataFrame, n: int = TOP_N) -> DataFrame:
-    return top_n(journal_counts, journals.journal_order(), n, by=UNIT)
+def top_journals(issn_counts: DataFrame, summary: DataFrame, n: int = TOP_N) -> DataFrame:
+    """Each unit's leading journals by consolidated title. `summary` is read several times."""
+    ranked = top_n(by_journal(issn_counts, summary), journals.journal_order(), n, by=UNIT)
+    return journals.with_issn_lists(ranked, summary)
 
 
 def top_publishers(

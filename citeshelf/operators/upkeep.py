@@ -1,14 +1,17 @@
-"""Help with maintaining the hand-kept corrections."""
+"""Help with maintaining the settings and the hand-kept corrections."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citeshelf.functions.columns import named, struct_of
+from citeshelf.functions.lists import or_empty
 from citeshelf.functions.text import has_text, non_empty, strip
 from citeshelf.operators import journals
 from citeshelf.operators.joins import lookup_join
 from citeshelf.operators.ranking import commonest, with_rank
+from citeshelf.operators.versions import VERSION, latest
 from citeshelf.sources.scratch import materialize
 
 # What the commonest UTF-8 lead bytes look like when they are read as Mac OS Roman.
@@ -64,3 +67,62 @@ def ineffective_corrections(lookup: DataFrame, keys: DataFrame, values: DataFram
     judged = lookup_join(checked, winners.join(keys.toDF("key").distinct(), "key"), "key", "left")
     listed = judged.select(non_empty("key"), non_empty("value"), problem, "count")
     return listed.toDF("key", "value", "problem", "n_rows").dropna(subset="problem")
+
+
+def find_institution_ids(raw_works: DataFrame, name: str) -> DataFrame:
+    """The institution ids on authorships whose affiliation text has the name, with the `name_share` of all of theirs.
+
+    A home id has a high share. One that only appears beside the name, on joint appointments, has a low one.
+    """
+    if not name:
+        raise ValueError("Give the name of the institution.")
+
+    def tags(authorship: Column) -> Column:
+        texts, institutions = authorship["raw_affiliation_strings"], or_empty(authorship["institutions"])
+        matching = F.exists(texts, lambda text: F.lower(text).contains(F.lower(F.lit(name))))
+
+        def tag(tagged: Column) -> Column:
+            rors = F.transform(institutions, lambda entry: F.when(entry["id"] == tagged, non_empty(entry["ror"])))
+            return struct_of(institution_id=tagged, ror=F.array_min(rors), matching=matching)
+
+        return F.transform(F.filter(F.array_distinct(institutions["id"]), has_text), tag)
+
+    # Affiliation text is searched and dropped before the versions are shuffled.
+    tagged = latest(raw_works.select(*VERSION, F.flatten(F.transform("authorships", tags)).alias("tags")))
+    counts = named(ror=F.min("ror"), n_authorships=F.count("*"), matching_authorships=F.count_if("matching"))
+    counted = tagged.select(F.inline("tags")).groupBy("institution_id").agg(*counts)
+    with_share = counted.withColumn("name_share", F.col("matching_authorships") / F.col("n_authorships"))
+    return with_rank(with_share.where("name_share > 0"), [F.desc("matching_authorships"), "institution_id"])
+
+
+def _phrases(texts: str) -> Column:
+    """The different pieces between commas and semicolons, in lower case and with tidy spaces."""
+    pieces = F.flatten(F.transform(F.array_compact(texts), lambda text: F.split(text, "[,;]")))
+    tidy = F.transform(pieces, lambda piece: F.btrim(F.regexp_replace(F.lower(piece), r"[ \t\r\n]+", " "), F.lit(" .")))
+    return F.array_remove(F.array_distinct(tidy), "")
+
+
+def unmatched_phrases(classified: DataFrame, min_authors: int) -> DataFrame:
+    """The phrases in the `texts` of unclassified authorships, with the school that most of their authors are in."""
+    unmatched = F.when(F.col("status") == "unclassified", _phrases("texts")).alias("phrases")
+    rows = materialize(classified.select(F.coalesce("author_id", F.lit("")).alias("author_id"), "schools", unmatched))
+    memberships = rows.where(has_text("author_id")).select("author_id", F.explode("schools").alias("school"))
+    placed = memberships.groupBy("author_id").agg(F.collect_set("school").alias("schools"))
+    uses = materialize(rows.withColumn("phrase", F.explode("phrases")).groupBy("phrase", "author_id").count())
+
+    # An author has a row for each of their schools, of which only the first counts towards a phrase's totals.
+    each_school = F.posexplode_outer("schools").alias("at", "school")
+    votes = lookup_join(uses, placed, "author_id", "left").select("*", each_school)
+    first = F.coalesce("at", F.lit(0)) == 0
+    totals = {
+        "n_authorships": F.sum(F.when(first, F.col("count"))),
+        "n_authors": F.count_if(first & has_text("author_id")),
+        "n_placed": F.count_if(F.col("at") == 0),
+    }
+    per_school = votes.groupBy("phrase", "school").agg(*named(**totals, votes=F.count("school")))
+    per_phrase = per_school.groupBy("phrase").agg(
+        *[F.sum(name).alias(name) for name in totals],
+        commonest("school", "votes").alias("likely_school"),
+        F.try_divide(F.max("votes"), F.sum("n_placed")).alias("school_share"),
+    )
+    return per_phrase.where(F.col("n_authors") >= min_authors)

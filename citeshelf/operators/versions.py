@@ -25,13 +25,14 @@ def latest(rows: DataFrame) -> DataFrame:
 
 
 def latest_where(rows: DataFrame, condition: Column) -> DataFrame:
-    """The latest rows that meet a condition.
+    """The latest rows that meet a condition, which is pushed down to the scan of their columns.
 
-    A row that fails it may still supersede one that passes, so it cannot be filtered out before the
-    shuffle. It travels as just its id and time.
+    A row that fails it may still supersede one that passes, so a second scan reads just the ids and times of all.
     """
-    payload = {name: F.expr(f"if(_wanted, `{name}`, NULL)") for name in rows.columns if name not in VERSION}
-    return latest(rows.withColumn("_wanted", condition).withColumns(payload)).where("_wanted").drop("_wanted")
+    newest = rows.groupBy("id").agg(F.max("retrieved_at").alias("_newest"))
+    # As an equality the time would become a join key, and both sides would be shuffled again.
+    current = latest(rows.where(condition)).join(newest, "id").where("retrieved_at >= _newest")
+    return current.select(*rows.columns)
 
 
 def leading_versions(rows: DataFrame, candidates: DataFrame, order: Sequence[ColumnOrName], n: int) -> DataFrame:

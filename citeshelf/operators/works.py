@@ -8,14 +8,16 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citeshelf.functions.columns import struct_of
+from citeshelf.functions.columns import named, struct_of
+from citeshelf.functions.lists import or_empty
 from citeshelf.functions.numbers import or_zero, ratio_half_even, total
 from citeshelf.functions.text import first_non_empty, has_text, non_empty, strip
 from citeshelf.operators.citations import is_open
 from citeshelf.operators.joins import lookup_join, rows_if_few, stack_named
-from citeshelf.operators.ranking import TOP_N, top_counts, top_n
+from citeshelf.operators.ranking import TOP_N, first_in_groups, top_counts, top_n
 from citeshelf.operators.versions import VERSION, latest_where
 from citeshelf.settings import Links
+from citeshelf.sources.scratch import materialize
 
 # A chapter is closer in kind to an article than to a book of its own.
 ARTICLE_TYPES = ("article", "review", "book-chapter")
@@ -50,17 +52,28 @@ def _per_work(amount: Column, works: Column) -> Column:
     return or_zero(ratio_half_even(amount, works, 1))
 
 
-def overview_stats(works: DataFrame) -> DataFrame:
-    """The headline figures, in one row. Works without a citation count still weigh on the average."""
-    count, open_works, received = F.count("*"), F.count_if("is_oa"), total("cited_by_count")
-    return works.agg(
+def _headline(count: Column, open_works: Column, received: Column, journals: Column) -> list[Column]:
+    return [
         count.alias("total_works"),
         open_works.alias("oa_works"),
         _per_work(100 * open_works, count).alias("oa_pct"),
         received.alias("total_citations_received"),
         _per_work(received, count).alias("avg_citations_per_work"),
-        F.count_distinct("issn_l").alias("distinct_journals_published_in"),
-    )
+        journals.alias("distinct_journals_published_in"),
+    ]
+
+
+def _book_figures(count: Column, open_books: Column) -> list[Column]:
+    return [count.alias("count"), open_books.alias("oa_count"), _per_work(100 * open_books, count).alias("oa_pct")]
+
+
+def _status() -> Column:
+    return F.coalesce("oa_status", F.lit("closed"))
+
+
+def overview_stats(works: DataFrame) -> DataFrame:
+    """The headline figures, in one row. Works without a citation count still weigh on the average."""
+    return works.agg(*_headline(F.count("*"), F.count_if("is_oa"), total("cited_by_count"), F.count_distinct("issn_l")))
 
 
 def publication_trends(works: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -70,7 +83,7 @@ def publication_trends(works: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def oa_breakdown(works: DataFrame, n: int = TOP_STATUSES, by: Sequence[str] = ()) -> DataFrame:
     """Works per open-access status, where no status means closed."""
-    return top_counts(works, F.coalesce("oa_status", F.lit("closed")), n, by)
+    return top_counts(works, _status(), n, by)
 
 
 def top_funders(works: DataFrame, n: int = TOP_N, by: Sequence[str] = ()) -> DataFrame:
@@ -119,10 +132,7 @@ def with_category(works: DataFrame, excluded_book_sources: DataFrame) -> DataFra
 def book_totals(categorized: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """`count`, `oa_count` and `oa_pct` of the books; zeros for a group that has none."""
     is_book = F.col("category") == "book"
-    count, open_books = F.count_if(is_book), F.count_if(is_book & F.col("is_oa"))
-    return categorized.groupBy(*by).agg(
-        count.alias("count"), open_books.alias("oa_count"), _per_work(100 * open_books, count).alias("oa_pct")
-    )
+    return categorized.groupBy(*by).agg(*_book_figures(F.count_if(is_book), F.count_if(is_book & F.col("is_oa"))))
 
 
 def top_book_series(categorized: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -157,3 +167,51 @@ def other_work_types(categorized: DataFrame) -> DataFrame:
     """The works that are neither articles nor books, per type, each row with their `total`."""
     counts = categorized.where("category = 'other'").groupBy("type").count()
     return counts.withColumn("total", counts.agg(F.sum("count")).scalar())
+
+
+def _facet_totals(categorized: DataFrame) -> DataFrame:
+    """Totals per `facet` and `name`, for all the ways in which the overview splits the works."""
+
+    def facet(label: str, name: Column) -> Column:
+        return struct_of(facet=F.lit(label), name=name.cast("string"))
+
+    category = F.col("category")
+    single = F.array(
+        facet("category", category),
+        facet("year", F.col("publication_year")),
+        facet("status", _status()),
+        facet("journal", F.col("issn_l")),
+        F.when(category == "book", facet("series", non_empty("source_name"))),
+        F.when(category == "other", facet("other_type", F.col("type"))),
+    )
+    funders = F.transform(or_empty("funder_names"), lambda name: facet("funder", name))
+    facets = categorized.select(F.inline(F.concat(single, funders)), "is_oa", "cited_by_count", "retrieved_at")
+    totals = named(count=F.count("*"), open_works=F.count_if("is_oa"), received=total("cited_by_count"))
+    return facets.dropna(subset="facet").groupBy("facet", "name").agg(*totals, F.max("retrieved_at").alias("latest"))
+
+
+def overview_sections(categorized: DataFrame, links: Links) -> dict[str, DataFrame]:
+    """This module's reports on the whole corpus from two passes: one for all counts, one for the most cited works."""
+    totals = materialize(_facet_totals(categorized))
+    most_cited_first = [F.desc("cited_by_count"), "id", F.desc("retrieved_at")]
+    leaders = materialize(first_in_groups(categorized.select(*BOOK_COLUMNS), ["category"], most_cited_first, TOP_WORKS))
+
+    def facet(label: str) -> DataFrame:
+        return totals.where(F.col("facet") == label)
+
+    each_work = F.col("facet") == "category"
+    each_book = each_work & (F.col("name") == "book")
+    journals = F.count(F.when(F.col("facet") == "journal", F.col("name")))
+    sums = [total(name, each_work) for name in ("count", "open_works", "received")]
+    return {
+        "trends": facet("year").dropna(subset="name").select(F.col("name").cast("int").alias("year"), "count"),
+        "oa_breakdown": top_counts(facet("status"), "name", TOP_STATUSES, weight="count"),
+        "top_funders": top_counts(facet("funder"), "name", TOP_N, weight="count"),
+        "top_cited_works": top_cited_works(leaders, links),
+        "stats": totals.agg(*_headline(*sums, journals)),
+        "book_totals": totals.agg(*_book_figures(total("count", each_book), total("open_works", each_book))),
+        "top_book_series": top_counts(facet("series"), "name", TOP_N, weight="count"),
+        "top_cited_books": top_cited_books(leaders, links),
+        "other_types": facet("other_type").select(F.col("name").alias("type"), "count"),
+        "retrievals": facet("category").select(F.col("latest").alias("retrieved_at")),
+    }

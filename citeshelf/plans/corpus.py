@@ -6,8 +6,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citeshelf.jobs import journal_tables, loading
-from citeshelf.jobs.refresh import OVERVIEW_STAGES, Progress
+from citeshelf.jobs import loading
+from citeshelf.jobs.refresh import CLASSIFICATION_RULES, OVERVIEW_STAGES, Progress, set_origins
 from citeshelf.jobs.workspace import Workspace
 from citeshelf.operators import affiliations, authors, citations, journals, records, units
 from citeshelf.operators.org_chart import OrgChart
@@ -15,13 +15,26 @@ from citeshelf.operators.versions import latest, latest_where
 from citeshelf.operators.works import with_category
 from citeshelf.sources import hand_kept
 from citeshelf.sources.files import MissingInputError
-from citeshelf.sources.inputs import Inputs
+from citeshelf.sources.inputs import Inputs, digest
 from citeshelf.sources.scratch import materialize
 
 
 class Corpus(Inputs):
     """Each report makes its own, so nothing is carried over from one report to the next."""
 
+    much_cited: dict[str, int] | None = None
+
+    def workspace(self, output_dir: str | None) -> Workspace:
+        """A workspace that tells the counts and assignments of this corpus from those of any other."""
+        workspace = Workspace(self.spark, output_dir)
+        if output_dir is not None:
+            self._claim(workspace)
+        return workspace
+
+    def _claim(self, workspace: Workspace) -> None:
+        works, catalog, *rules = self.fingerprints(["works", "referenced_works", *CLASSIFICATION_RULES]).values()
+        workspace.set_origins(digest(works, catalog), digest(works, *rules, self.settings.fallbacks))
+
     @cached_property
     def works(self) -> DataFrame:
         """Every retrieval of every work. The overview and the journal tables count these rows."""
@@ -46,6 +59,11 @@ class Corpus(Inputs):
     def citation_tallies(self) -> DataFrame:
         return citations.citation_tallies(self.works, self.catalog)
 
+    def resolve_once(self) -> None:
+        """Stores the tallies per cited work, which from then on also serve as the catalog and name its hot ids."""
+        tallies = self.citation_tallies = materialize(self.citation_tallies)
+        self.catalog, self.much_cited = citations.tallied_catalog(tallies), citations.most_tallied(tallies)
+
     @cached_property
     def yearly_citations(self) -> DataFrame:
         """Citation counts that keep the journal, the citing year and the cited year apart."""
@@ -71,11 +89,9 @@ class Corpus(Inputs):
     def by_title(self) -> DataFrame:
         return journals.consolidate_by_title(self.corrected_summary)
 
-    def ensure_journal_tables(self, workspace: Workspace) -> None:
-        """Stores the summary and the by-title table in a workspace that does not have them yet."""
-        workspace.summary.ensure(lambda: self.corrected_summary)
-        if not workspace.summary_by_title.exists():
-            journal_tables.consolidate_titles(workspace)
+    @cached_property
+    def stored_summary(self) -> DataFrame:
+        return materialize(self.corrected_summary)
 
     @cached_property
     def org(self) -> OrgChart:
@@ -109,18 +125,15 @@ class Corpus(Inputs):
     def unit_articles(self) -> DataFrame:
         return units.articles(self.credited)
 
-    @cached_property
-    def article_citations(self) -> DataFrame:
-        return units.article_citations(self.recent_works, self.catalog, hot=citations.much_cited(self.works))
+    def article_citations(self, confident_only: bool = False) -> DataFrame:
+        """Citations per credited article and journal. Stores `credits`, as these get joined to them again."""
+        self.credits = materialize(self.credits)
+        wanted = self.credits.where(units.is_confident()) if confident_only else self.credits
+        return units.article_citations(units.citing_articles(self.recent_works, wanted), self.catalog, self.much_cited)
 
-    @cached_property
     def unit_cited_issns(self) -> DataFrame:
-        return units.cited_issns(self.credits, self.article_citations)
-
-    def by_journal(self, issn_counts: DataFrame) -> DataFrame:
-        """Counts per unit and ISSN, added up under consolidated titles."""
-        summary = materialize(self.corrected_summary)
-        return units.by_journal(issn_counts, summary, journals.consolidate_by_title(summary))
+        cited = self.article_citations(confident_only=True)
+        return units.cited_issns(self.credits, cited)
 
 
 class RefreshedCorpus(Corpus):
@@ -128,20 +141,31 @@ class RefreshedCorpus(Corpus):
 
     def __init__(self, workspace: Workspace, progress: Progress) -> None:
         super().__init__(workspace.root.spark, progress.data_dir())
-        finished = progress.finished()
-        if not finished.issuperset(OVERVIEW_STAGES):
+        self.finished = progress.finished()
+        if OVERVIEW_STAGES.keys() - self.finished.keys():
             raise MissingInputError(f"The refresh in {workspace.root} has not finished.")
         self.works = self.current_works = workspace.corpus.read()
         self.recent_works = self.works.where(self.settings.window().hold_year("publication_year"))
         self.catalog = loading.stored_catalog(workspace)
         self.citation_tallies = workspace.citations_by_journal.read()
         self.yearly_citations = workspace.citation_matrix.read()
-        if "classify" in finished:
+        if "classify" in self.finished:
             self.assignments = workspace.assignments.read()
 
+    def _claim(self, workspace: Workspace) -> None:
+        set_origins(workspace, self.finished)
+
+    def resolve_once(self) -> None:
+        """The refresh has done that."""
+
 
 def open_corpus(spark: SparkSession, folder: str) -> Corpus:
     """The corpus of a data folder, or of the workspace that a refresh has filled."""
     workspace = Workspace(spark, folder)
     progress = Progress(workspace)
     return RefreshedCorpus(workspace, progress) if progress.data_dir() else Corpus(spark, folder)
+
+
+def open_with_workspace(spark: SparkSession, folder: str, output_dir: str | None) -> tuple[Corpus, Workspace]:
+    corpus = open_corpus(spark, folder)
+    return corpus, corpus.workspace(output_dir)

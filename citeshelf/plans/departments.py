@@ -8,7 +8,7 @@ from citeshelf.jobs.departments import classify_corpus
 from citeshelf.jobs.workspace import Workspace
 from citeshelf.operators import affiliations, authors, org_chart
 from citeshelf.operators.affiliations import with_units_as_text
-from citeshelf.plans.corpus import open_corpus
+from citeshelf.plans.corpus import open_corpus, open_with_workspace
 from citeshelf.sources import schemas
 
 
@@ -44,7 +44,7 @@ def author_standing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_department_classification(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Assigns every authorship by overrides, its own text and the author's history, and writes the worklists."""
-    corpus, workspace = open_corpus(spark, data_dir), Workspace(spark, output_dir)
+    corpus, workspace = open_with_workspace(spark, data_dir, output_dir)
     classify_corpus(workspace, corpus.current_works, corpus.org, corpus["author_overrides"], corpus.settings.fallbacks)
     return workspace.classification.read()
 

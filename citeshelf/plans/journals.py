@@ -1,6 +1,7 @@
 """The journal tables and the reports on them.
 
-A step that works from a stored table uses the one in `output_dir`, and computes it first if it is not there.
+A step that works from a stored table uses the one in `output_dir`, and computes it first if it is not there or
+comes from other input files.
 """
 
 from __future__ import annotations
@@ -10,11 +11,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from citeshelf.jobs import dashboards, journal_tables, loading
-from citeshelf.jobs.workspace import Workspace
 from citeshelf.operators import citations, journals, publishers
 from citeshelf.operators.joins import stack_named
 from citeshelf.operators.ranking import TOP_N
-from citeshelf.plans.corpus import open_corpus
+from citeshelf.plans.corpus import open_corpus, open_with_workspace
 from citeshelf.sources.scratch import materialize
 
 EXAMPLE_SEARCHES = (" REVIEW of ", "ÉDITIONS", "%", "repository", "-00")
@@ -46,7 +46,7 @@ def aggregate_journal_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, with_target_slices: bool = False
 ) -> DataFrame:
     """Rebuilds all the count tables as CSV and returns the summary of publishing against citing."""
-    corpus, workspace = open_corpus(spark, data_dir), Workspace(spark, output_dir)
+    corpus, workspace = open_with_workspace(spark, data_dir, output_dir)
     targets = corpus.targets if with_target_slices else None
     journal_tables.aggregate_counts(workspace, corpus.works, corpus.catalog, targets)
     return workspace.summary.read()
@@ -54,8 +54,8 @@ def aggregate_journal_counts(
 
 def collapse_citation_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Adds up the stored citation matrix per journal and cited year, and per journal."""
-    workspace = Workspace(spark, output_dir)
-    workspace.citation_matrix.ensure(lambda: citation_matrix(spark, data_dir))
+    corpus, workspace = open_with_workspace(spark, data_dir, output_dir)
+    workspace.citation_matrix.ensure(lambda: citations.citation_matrix(corpus.works, corpus.catalog))
     journal_tables.collapse_matrix(workspace)
     levels = {"cited_year": workspace.citations_by_cited_year.read(), "journal": workspace.citations_by_journal.read()}
     return stack_named(levels, "level")
@@ -63,25 +63,27 @@ def collapse_citation_matrix(spark: SparkSession, data_dir: str, output_dir: str
 
 def recombine_subscription_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuilds the summary from the two stored count tables."""
-    corpus, workspace = open_corpus(spark, data_dir), Workspace(spark, output_dir)
+    corpus, workspace = open_with_workspace(spark, data_dir, output_dir)
     workspace.works_by_journal_year.ensure(lambda: citations.works_by_journal_year(corpus.works))
     workspace.citations_by_journal.ensure(lambda: citations.citations_by_journal(corpus.citation_tallies))
     journal_tables.recombine_summary(workspace)
     return workspace.summary.read()
 
 
-def merge_journal_metadata(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_journal_metadata(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, portions: int = loading.PORTIONS
+) -> DataFrame:
     """Adds publisher, type and subjects to the stored summary."""
-    corpus, workspace = open_corpus(spark, data_dir), Workspace(spark, output_dir)
+    corpus, workspace = open_with_workspace(spark, data_dir, output_dir)
     workspace.summary.ensure(lambda: corpus.summary)
-    loading.collect_journal_metadata(workspace, corpus["raw_sources"])
+    loading.collect_journal_metadata(workspace, corpus["raw_sources"], portions=portions)
     journal_tables.merge_metadata(workspace)
     return workspace.summary.read()
 
 
 def apply_title_overrides(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Corrects the stored summary's titles from the hand-kept lookup."""
-    corpus, workspace = open_corpus(spark, data_dir), Workspace(spark, output_dir)
+    corpus, workspace = open_with_workspace(spark, data_dir, output_dir)
     workspace.summary.ensure(lambda: corpus.enriched_summary)
     journal_tables.apply_title_overrides(workspace, corpus["title_overrides"])
     return workspace.summary.read()
@@ -89,15 +91,15 @@ def apply_title_overrides(spark: SparkSession, data_dir: str, output_dir: str |
 
 def consolidate_by_title(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merges the ISSNs that share a title into one ranked row per journal."""
-    workspace = Workspace(spark, output_dir)
-    workspace.summary.ensure(lambda: open_corpus(spark, data_dir).corrected_summary)
+    corpus, workspace = open_with_workspace(spark, data_dir, output_dir)
+    workspace.summary.ensure(lambda: corpus.corrected_summary)
     journal_tables.consolidate_titles(workspace)
     return workspace.summary_by_title.read()
 
 
 def target_journal_slice(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cuts the summary down to the journals of each target list."""
-    corpus, workspace = open_corpus(spark, data_dir), Workspace(spark, output_dir)
+    corpus, workspace = open_with_workspace(spark, data_dir, output_dir)
     workspace.summary.ensure(lambda: corpus.summary)
     journal_tables.slice_summary(workspace, corpus.targets)
     return workspace.target_slices.read()
@@ -112,26 +114,20 @@ def top_journals_fallback(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n: int = TOP_N
 ) -> DataFrame:
     """Ranks journals from the stored tables, per ISSN as long as titles have not been consolidated there."""
-    workspace = Workspace(spark, output_dir)
-    workspace.summary.ensure(lambda: open_corpus(spark, data_dir).enriched_summary)
+    corpus, workspace = open_with_workspace(spark, data_dir, output_dir)
+    workspace.summary.ensure(lambda: corpus.enriched_summary)
     return journals.top_journals(dashboards.journal_table(workspace), n)
 
 
 def top_publishers(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:
-    """Ranks publishers by works published, after one step of aliases.
-
-    Publishers that are only cited count 0, so references are resolved only if the ranking has places left.
-    """
+    """Ranks publishers by works published, after one step of aliases. One that is only cited counts 0."""
     corpus = open_corpus(spark, data_dir)
-    aliases = corpus["publisher_aliases"]
-    published = citations.per_journal(citations.publication_tallies(corpus.works), by=[], counts=["works_total"])
-    ranked = materialize(publishers.top_publishers(journals.merge_metadata(published, corpus.metadata), aliases, n))
-    return ranked if ranked.count() == n else publishers.top_publishers(corpus.enriched_summary, aliases, n)
+    return publishers.top_publishers(corpus.enriched_summary, corpus["publisher_aliases"], n)
 
 
 def top_subjects(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:
     """Ranks the domains, fields and subfields of the journals published in."""
-    return journals.top_subjects(open_corpus(spark, data_dir).by_title, n)
+    return journals.top_subjects(journals.title_groups(open_corpus(spark, data_dir).corrected_summary), n)
 
 
 def search_journals(spark: SparkSession, data_dir: str, queries: str | Sequence[str] = EXAMPLE_SEARCHES) -> DataFrame:

@@ -6,11 +6,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citeshelf.jobs import dashboards
+from citeshelf.jobs import dashboards, journal_tables
 from citeshelf.jobs.workspace import Workspace
 from citeshelf.operators import works
 from citeshelf.operators.ranking import TOP_N
-from citeshelf.plans.corpus import open_corpus
+from citeshelf.plans.corpus import open_corpus, open_with_workspace
 
 
 def overview_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +77,14 @@ def fiscal_year_report(
 
 
 def build_overview_bundle(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Writes the overview dashboard's JSON document and returns its figures as rows."""
-    corpus, workspace = open_corpus(spark, data_dir), Workspace(spark, output_dir)
-    corpus.ensure_journal_tables(workspace)
-    return dashboards.build_overview(workspace, corpus, corpus.works)
+    """Writes the overview dashboard's JSON document and returns its figures as rows.
+
+    It shows the stored journal tables, per ISSN if titles have not been consolidated there. Only a workspace without
+    a summary of these works gets both tables derived first.
+    """
+    corpus, workspace = open_with_workspace(spark, data_dir, output_dir)
+    if not workspace.summary.is_usable():
+        workspace.summary.replace(corpus.corrected_summary)
+        journal_tables.consolidate_titles(workspace)
+    dashboards.build_overview(workspace, corpus, corpus.works)
+    return dashboards.overview_entries(workspace.overview)

@@ -12,6 +12,8 @@ from citeshelf.plans.corpus import open_corpus
 from citeshelf.settings import Years
 from citeshelf.sources.scratch import materialize
 
+EXAMPLE_NAME = "Quillmere"
+
 
 def journal_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports metadata coverage, merged titles, and where works and references drop out of the journal tables."""
@@ -45,6 +47,19 @@ def audit_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_named({name: upkeep.ineffective_corrections(corpus[name], *known[name]) for name in known}, "lookup")
 
 
+def find_institution_ids(spark: SparkSession, data_dir: str, name: str = EXAMPLE_NAME) -> DataFrame:
+    """Lists the catalog's institution ids that go with a name, from which to confirm the `home_ids` of the settings."""
+    return upkeep.find_institution_ids(open_corpus(spark, data_dir)["raw_works"], name)
+
+
+def unmatched_affiliation_phrases(spark: SparkSession, data_dir: str, min_authors: int = 2) -> DataFrame:
+    """Finds phrases that recur in affiliations which nothing classifies, as candidates for new school keywords."""
+    corpus = open_corpus(spark, data_dir)
+    authorships = affiliations.stored_authorships(corpus.current_works).withColumn("texts", F.col("raw_affiliations"))
+    classified = affiliations.classify_authorships(authorships, corpus.org, corpus.settings.fallbacks)
+    return upkeep.unmatched_phrases(classified, min_authors)
+
+
 def affiliation_granularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shows, year by year, how many authorships name a department or school."""
     return quality.affiliation_granularity(open_corpus(spark, data_dir).classified)
@@ -62,7 +77,8 @@ def sampled_affiliation_granularity(
 def footnote_citation_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shows where shared-appointment works make an outsized share of a unit's citations, and which works do."""
     corpus = open_corpus(spark, data_dir)
-    return quality.footnote_citation_skew(corpus.credited, corpus.article_citations)
+    citations = corpus.article_citations()
+    return quality.footnote_citation_skew(corpus.credited, citations)
 
 
 def book_classification_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

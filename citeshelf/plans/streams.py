@@ -7,39 +7,49 @@ from pyspark.sql import DataFrame, SparkSession
 from citeshelf.jobs.workspace import Workspace
 from citeshelf.operators import journals, records
 from citeshelf.sources.inputs import Inputs
-from citeshelf.streaming.tables import LiveTables
+from citeshelf.streaming.tables import FILES_PER_BATCH, LiveTables
 
 
-def _drained(stream: str, spark: SparkSession, data_dir: str, output_dir: str | None) -> LiveTables:
-    live = LiveTables(Inputs(spark, data_dir), Workspace(spark, output_dir).root)
+def _drained(stream: str, spark: SparkSession, data_dir: str, output_dir: str | None, files: int) -> LiveTables:
+    live = LiveTables(Inputs(spark, data_dir), Workspace(spark, output_dir).root, files_per_batch=files)
     live.start(stream).awaitTermination()
     return live
 
 
-def stream_ingest_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_ingest_pages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Appends the works on newly landed pages, each page exactly once."""
-    works = records.stored_works(_drained("pages", spark, data_dir, output_dir).page_rows())
+    works = records.stored_works(_drained("pages", spark, data_dir, output_dir, files_per_batch).page_rows())
     shown = ["id", "publication_year", "issn_l", "is_oa", "cited_by_count", "n_home_authorships", "retrieved_at"]
     return works.select("page_id", "pos", *shown)
 
 
-def stream_latest_works(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_latest_works(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Maintains the current version of every work, whatever arrives twice or late."""
-    works = _drained("works", spark, data_dir, output_dir).works.read()
+    works = _drained("works", spark, data_dir, output_dir, files_per_batch).works.read()
     return works.select("id", "display_name", "issn_l", "cited_by_count", "is_oa", "retrieved_at", "first_retrieved_at")
 
 
-def stream_journal_metadata(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_journal_metadata(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Maintains one metadata row per journal."""
-    metadata = _drained("journals", spark, data_dir, output_dir).journals.read()
+    metadata = _drained("journals", spark, data_dir, output_dir, files_per_batch).journals.read()
     return metadata.select("issn_l", "id", *journals.DETAILS, "retrieved_at")
 
 
-def stream_citation_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_citation_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Maintains the citations per journal and citing year."""
-    return _drained("citations", spark, data_dir, output_dir).citations.read()
+    return _drained("citations", spark, data_dir, output_dir, files_per_batch).citations.read()
 
 
-def stream_reference_queue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_reference_queue(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Queues each newly cited work once, so that only new references need looking up."""
-    return _drained("queue", spark, data_dir, output_dir).queue.read()
+    return _drained("queue", spark, data_dir, output_dir, files_per_batch).queue.read()

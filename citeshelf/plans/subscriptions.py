@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from citeshelf.operators import citations, journal_graphs, publishers, subscriptions
+from citeshelf.operators.joins import stack
 from citeshelf.operators.journals import journal_details
 from citeshelf.operators.records import has_home_author
-from citeshelf.operators.versions import latest_where
 from citeshelf.plans.corpus import open_corpus
+from citeshelf.sources import pages
 
 
 def read_not_published_journals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,13 +20,14 @@ def read_not_published_journals(spark: SparkSession, data_dir: str) -> DataFrame
 def unit_core_journals(spark: SparkSession, data_dir: str, percent: int = 80) -> DataFrame:
     """Finds the fewest journals that cover most of what each unit cites."""
     corpus = open_corpus(spark, data_dir)
-    return subscriptions.core_journals(corpus.by_journal(corpus.unit_cited_issns), percent)
+    corpus.resolve_once()
+    return subscriptions.core_journals(corpus.unit_cited_issns(), corpus.stored_summary, percent)
 
 
 def cancellation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shows which units would lose how much if each target list were cancelled."""
     corpus = open_corpus(spark, data_dir)
-    return subscriptions.cancellation_impact(corpus.unit_cited_issns, corpus.targets)
+    return subscriptions.cancellation_impact(corpus.unit_cited_issns(), corpus.targets)
 
 
 def backfile_use(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,11 +67,22 @@ def publisher_group_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publisher_charge_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Totals what the institution's open works cost at list price per publisher and year, for negotiations."""
+    """Totals what the institution's open works cost at list price per publisher and year, for negotiations.
+
+    Prices come from the nested records and the landed pages. Works that neither prices are counted as unknown.
+    """
+    corpus = open_corpus(spark, data_dir)
+    nested = stack([corpus["raw_works"], pages.work_records(corpus["work_pages"])])
+    charged = publishers.works_with_charges(corpus.works, nested.where(has_home_author(corpus.settings.home_ids)))
+    return publishers.publisher_charge_totals(charged, journal_details(corpus.metadata), corpus["publisher_aliases"])
+
+
+def cocited_journals(spark: SparkSession, data_dir: str, n: int = 10, min_shared: int = 2) -> DataFrame:
+    """Finds the journals most often cited together with each journal, so that they can be reviewed together."""
     corpus = open_corpus(spark, data_dir)
-    own_records = latest_where(corpus["raw_works"], has_home_author(corpus.settings.home_ids))
-    details = journal_details(corpus.metadata)
-    return publishers.publisher_charge_totals(own_records, details, corpus["publisher_aliases"])
+    hot = citations.much_cited(corpus.works)
+    cited = citations.resolved_references(corpus.current_works, corpus.catalog, "id", hot=hot)
+    return journal_graphs.cocited_journals(cited, n, min_shared)
 
 
 def journal_families(spark: SparkSession, data_dir: str) -> DataFrame:

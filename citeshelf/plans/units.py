@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from citeshelf.jobs import dashboards
-from citeshelf.jobs.workspace import Workspace
-from citeshelf.operators import units, works
+from citeshelf.operators import documents, units, works
 from citeshelf.operators.journals import journal_details
 from citeshelf.operators.ranking import TOP_N
 from citeshelf.operators.units import UNIT
-from citeshelf.plans.corpus import open_corpus
+from citeshelf.plans.corpus import open_corpus, open_with_workspace
 from citeshelf.sources.scratch import materialize
 
 
@@ -28,7 +27,8 @@ def unit_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 def unit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts each unit's articles and citations made, keeping shared appointments apart."""
     corpus = open_corpus(spark, data_dir)
-    return units.unit_stats(corpus.credited_with_category, corpus.article_citations)
+    citations = corpus.article_citations()
+    return units.unit_stats(corpus.credited_with_category, citations)
 
 
 def unit_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,13 +62,14 @@ def unit_books(spark: SparkSession, data_dir: str) -> DataFrame:
 def unit_top_journals_published(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:
     """Ranks the journals that each unit publishes in."""
     corpus = open_corpus(spark, data_dir)
-    return units.top_journals(corpus.by_journal(units.published_issns(corpus.credited)), n)
+    return units.top_journals(units.published_issns(corpus.credited), corpus.stored_summary, n)
 
 
 def unit_top_journals_cited(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:
     """Ranks the journals that each unit cites, which are the ones its researchers need access to."""
     corpus = open_corpus(spark, data_dir)
-    return units.top_journals(corpus.by_journal(corpus.unit_cited_issns), n)
+    corpus.resolve_once()
+    return units.top_journals(corpus.unit_cited_issns(), corpus.stored_summary, n)
 
 
 def unit_top_publishers(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:
@@ -82,7 +83,10 @@ def build_unit_bundle(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, end_year: int | None = None
 ) -> DataFrame:
     """Writes the JSON document with every unit's page, for the window up to `end_year`, and returns its figures."""
-    corpus, workspace = open_corpus(spark, data_dir), Workspace(spark, output_dir)
-    corpus.ensure_journal_tables(workspace)
+    corpus, workspace = open_with_workspace(spark, data_dir, output_dir)
+    if not workspace.summary.is_usable():
+        corpus.resolve_once()
+        workspace.summary.replace(corpus.corrected_summary)
     workspace.assignments.ensure(lambda: corpus.assignments)
-    return dashboards.build_unit_pages(workspace, corpus, corpus.current_works, corpus.catalog, end_year)
+    dashboards.build_unit_pages(workspace, corpus, corpus.works, corpus.catalog, end_year, much_cited=corpus.much_cited)
+    return documents.unit_entries(workspace.unit_pages.read())

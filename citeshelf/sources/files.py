@@ -74,6 +74,11 @@ class Location:
         found = sorted(status.getPath().toString() for status in system.globStatus(path) or [])
         return [Location(self.spark, match) for match in found]
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files in this folder."""
+        system, path = self._hadoop()
+        return system.getContentSummary(path).getLength()
+
     def read_bytes(self) -> bytes:
         system, path = self._hadoop()
         stream = system.open(path)

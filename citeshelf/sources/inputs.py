@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import hashlib
-from functools import cached_property
+from collections.abc import Collection
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,9 +91,19 @@ class Inputs:
         as_glob = f"{self.folder.pattern}/{{{location.name}}}"
         return self.spark.readStream.schema(schemas.INPUTS[name]).options(**options).parquet(as_glob)
 
-    def fingerprint(self) -> str:
-        """A short digest that changes with the settings and with the tables' file names, sizes and times."""
-        paths = sorted({found.pattern for found in map(self._find, [*schemas.INPUTS, "org_chart"]) if found})
-        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-        (listing,) = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
-        return hashlib.sha256(f"{listing} {self.settings}".encode()).hexdigest()[:16]
+    def fingerprints(self, names: Collection[str]) -> dict[str, int | None]:
+        """For each table, a number that changes with its files' names, sizes and times; None if it has none."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        described = F.xxhash64("path", "length", "modificationTime").alias("file")
+        listings = [
+            reader.load(location.pattern).select(F.lit(name).alias("table"), described)
+            for name in names
+            if (location := self._find(name))
+        ]
+        found = reduce(DataFrame.union, listings).groupBy("table").agg(F.bit_xor("file")).collect() if listings else []
+        return dict.fromkeys(names) | dict(found)
+
+
+def digest(*facts: object) -> str:
+    """A short name for some fingerprints and settings, fit to tag a version with."""
+    return hashlib.sha256(repr(facts).encode()).hexdigest()[:16]

@@ -154,3 +154,4 @@ MULTI_DEPARTMENT_AUTHORS = record(author_id=TEXT, departments=TEXT, n_department
 CURRENT_WORKS = record(WORKS, first_retrieved_at=TIME)
 CITATIONS_BY_CITING_YEAR = record(record(issn_l=TEXT, citing_year=INT), CITATION_COUNTS)
 LOOKUP_QUEUE = record(cited_id=TEXT, already_known=FLAG)
+KNOWN_IDS = record(id=TEXT, already_known=FLAG, already_cited=FLAG)

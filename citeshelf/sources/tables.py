@@ -7,12 +7,17 @@ Nothing is overwritten or deleted. Each output expects one writer at a time.
 
 from __future__ import annotations
 
+import copy
+import json
+import logging
+import math
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +27,11 @@ from citeshelf.sources.files import Location, MissingInputError
 from citeshelf.sources.formats import JSON_DIALECT, no_rows, read_csv, write_csv
 from citeshelf.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 MARKER = "_COMMITTED"
-FULL, ADDED = "full", "added"
+FULL, ADDED, FOLDED_FROM = "full", "added", "from"
+UNTAGGED = "run"
 
 
 @dataclass(frozen=True)
@@ -42,17 +50,36 @@ class Version:
 
 
 class VersionedFolder:
-    """A folder whose contents are its last full version and the additions made since."""
+    """A folder whose contents are its last full version and the additions made since.
+
+    A version of the kind `fromN` stands in for those from number N on.
+    """
 
     def __init__(self, location: Location) -> None:
         self.location = location
+        self._last_visible = math.inf
+
+    def as_of(self, number: int) -> Self:
+        """For reading the contents as they were when the given version was the latest."""
+        earlier = copy.copy(self)
+        earlier._last_visible = number
+        return earlier
 
     def history(self) -> list[Version]:
-        return [Version.at(marker.parent) for marker in self.location.glob(f"*/{MARKER}")]
+        versions = (Version.at(marker.parent) for marker in self.location.glob(f"*/{MARKER}"))
+        return [version for version in versions if version.number <= self._last_visible]
+
+    def latest_number(self) -> int:
+        return max((version.number for version in self.history()), default=0)
 
     def current(self) -> list[Version]:
-        history = self.history()
-        return history[max((at for at, version in enumerate(history) if version.kind == FULL), default=0) :]
+        current: list[Version] = []
+        for version in self.history():
+            if version.kind != ADDED:
+                first_replaced = 0 if version.kind == FULL else int(version.kind.removeprefix(FOLDED_FROM))
+                current = [earlier for earlier in current if earlier.number < first_replaced]
+            current.append(version)
+        return current
 
     def superseded(self) -> list[Version]:
         """The versions that a later write has replaced, and the remains of writes that stopped before one."""
@@ -74,20 +101,23 @@ class VersionedFolder:
         return current
 
     @contextmanager
-    def new_version(self, kind: str, tag: str = "run") -> Iterator[Location]:
+    def new_version(self, kind: str, tag: str = UNTAGGED) -> Iterator[Location]:
         """Yields the folder to fill, and publishes it unless the block fails."""
-        number = max((version.number for version in self.history()), default=0) + 1
-        folder = self.location / f"{number:08d}-{kind}-{uuid.uuid4().hex[:8]}-{tag}"
+        folder = self.location / f"{self.latest_number() + 1:08d}-{kind}-{uuid.uuid4().hex[:8]}-{tag}"
         yield folder
         (folder / MARKER).create()
 
 
 class Table(VersionedFolder, ABC):
-    """A versioned table with a declared schema."""
+    """A versioned table with a declared schema.
+
+    If its `origin` is set to a fingerprint of the inputs, writes are tagged with it and other origins count as stale.
+    """
 
     def __init__(self, location: Location, schema: StructType) -> None:
         super().__init__(location)
         self.schema = schema
+        self.origin = UNTAGGED
 
     @abstractmethod
     def _write(self, rows: DataFrame, folder: Location) -> None: ...
@@ -101,17 +131,32 @@ class Table(VersionedFolder, ABC):
         folders = [version.folder for version in chosen]
         return self._read(folders) if folders else no_rows(self.location.spark, self.schema)
 
-    def replace(self, rows: DataFrame, tag: str = "run") -> None:
-        with self.new_version(FULL, tag) as folder:
-            self._write(rows, folder)
+    def replace(self, rows: DataFrame, tag: str | None = None) -> None:
+        self._publish(rows, FULL, tag)
+
+    def append(self, rows: DataFrame, tag: str | None = None) -> Version:
+        return self._publish(rows, ADDED, tag)
 
-    def append(self, rows: DataFrame, tag: str = "run") -> None:
-        with self.new_version(ADDED, tag) as folder:
+    def fold(self, rows: DataFrame, first: Version, tag: str | None = None) -> None:
+        """Publishes rows in place of the current versions from `first` on."""
+        self._publish(rows, FULL if first == self.current()[0] else f"{FOLDED_FROM}{first.number}", tag)
+
+    def _publish(self, rows: DataFrame, kind: str, tag: str | None) -> Version:
+        with self.new_version(kind, tag or self.origin) as folder:
             self._write(rows, folder)
+        return Version.at(folder)
+
+    def is_usable(self) -> bool:
+        """Whether rows are stored, and not known to come from other inputs."""
+        origins = {version.tag for version in self.current()}
+        if self.origin != UNTAGGED and origins - {self.origin, UNTAGGED}:
+            log.warning("%s was built from other input files and is not used.", self.location)
+            return False
+        return bool(origins)
 
     def ensure(self, compute: Callable[[], DataFrame]) -> None:
-        """Fills the table if nothing is stored yet."""
-        if not self.exists():
+        """Fills the table unless it is usable as it is."""
+        if not self.is_usable():
             self.replace(compute())
 
     def append_if_any(self, rows: DataFrame) -> None:
@@ -171,6 +216,8 @@ class CsvTable(Table):
 class JsonDocument(VersionedFolder):
     """One JSON file for a dashboard, published together with side files for lists that have no size limit."""
 
+    SCHEMA = "_SCHEMA"
+
     @property
     def file_name(self) -> str:
         return f"{self.location.name}.json"
@@ -181,12 +228,15 @@ class JsonDocument(VersionedFolder):
             document.write.options(**JSON_DIALECT).json(folder.path)
             (part,) = folder.glob("part-*.json")
             part.rename(self.file_name)
+            (folder / self.SCHEMA).create(document.schema.json())
             for name, rows in (side_files or {}).items():
                 rows.write.options(**JSON_DIALECT).json((folder / name).path)
 
     def file(self, side_file: str | None = None) -> Location:
         return self.require_current()[-1].folder / (side_file or self.file_name)
 
-    def read(self, schema: StructType, side_file: str | None = None) -> DataFrame:
+    def read(self, schema: StructType | None = None, side_file: str | None = None) -> DataFrame:
+        """The document, by default with the schema that it was written with, or a side table."""
+        schema = schema or StructType.fromJson(json.loads(self.file(self.SCHEMA).read_text()))
         reader = self.location.spark.read.schema(schema).options(**JSON_DIALECT, mode="FAILFAST")
         return reader.json(self.file(side_file).pattern)

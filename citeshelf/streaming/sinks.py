@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from citeshelf.sources.files import Location
-from citeshelf.sources.tables import ParquetTable
+from citeshelf.sources.tables import ParquetTable, Version
 
 MAX_VERSIONS_TO_COMBINE = 16
 
@@ -23,13 +23,22 @@ def with_progress(writer: DataStreamWriter, table: Location, every: str | None)
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
 
+def _worth_folding(versions: list[Version]) -> list[Version]:
+    """The last two versions, and each one before that is at most twice as large as those taken so far."""
+    sizes = [version.folder.size() for version in versions]
+    first = len(versions) - 2
+    while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
+        first -= 1
+    return versions[first:]
+
+
 class UpsertTable:
     """A table with one row per key that a stream keeps current.
 
     `combine` reduces any number of rows to one per key, and must give the same result however the rows are
     ordered or were grouped before. That lets a batch store only its own rows instead of rewriting the table,
-    and makes late rows ordinary, so no watermark is needed. Readers combine the stored batches, which are
-    folded into a single version whenever they have piled up.
+    and makes late rows ordinary, so no watermark is needed. Readers combine the stored batches. When these
+    pile up the recent ones are folded into one version, and a larger, older one only once they have grown to match it.
     """
 
     def __init__(self, location: Location, schema: StructType, combine: Callable[[DataFrame], DataFrame]) -> None:
@@ -48,9 +57,11 @@ class UpsertTable:
 
         def upsert(batch: DataFrame, batch_id: int) -> None:
             tag = f"batch{batch_id}"
-            if tag not in self.stored.tags():
-                self.stored.append(self.combine(prepare(batch)), tag)
-            if len(self.stored.current()) > MAX_VERSIONS_TO_COMBINE:
-                self.stored.replace(self.read(), tag)
+            versions = self.stored.current()
+            if not versions or versions[-1].tag != tag:
+                versions.append(self.stored.append(self.combine(prepare(batch)), tag))
+            if len(versions) > MAX_VERSIONS_TO_COMBINE:
+                recent = _worth_folding(versions)
+                self.stored.fold(self.combine(self.stored.read(recent)), recent[0], tag)
 
         return with_progress(stream.writeStream.foreachBatch(upsert), self.stored.location, every).start()

@@ -6,15 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from citeshelf.functions.columns import named
 from citeshelf.functions.text import has_text
 from citeshelf.operators import citations, journals, records
-from citeshelf.operators.joins import narrowed
+from citeshelf.operators.versions import latest
 from citeshelf.sources import schemas
 from citeshelf.sources.files import Location
 from citeshelf.sources.formats import no_rows
 from citeshelf.sources.inputs import Inputs
+from citeshelf.sources.scratch import materialize
+from citeshelf.streaming.lookups import StoredLookup
 from citeshelf.streaming.sinks import UpsertTable, with_progress
 
+# A backlog is worked off in batches of this many files, so a stop loses no more than one batch.
+FILES_PER_BATCH = 1_000
+
 
 def _newest_with_first_time(works: DataFrame) -> DataFrame:
     newest = [F.max_by(name, "retrieved_at").alias(name) for name in schemas.WORKS.names if name != "id"]
@@ -25,29 +31,24 @@ def _summed_by_citing_year(counts: DataFrame) -> DataFrame:
     return counts.groupBy("issn_l", "citing_year").agg(*[F.sum(name).alias(name) for name in citations.CITATION_COUNTS])
 
 
-def _newly_cited(batch: DataFrame, queued: DataFrame, works: DataFrame, referenced_works: DataFrame) -> DataFrame:
-    """The ids that the batch cites but that are neither queued nor cited by a stored work."""
-    cited = citations.cited_ids(batch).where(has_text("id"))
-    seen = citations.references(works).union(queued.select("cited_id")).toDF("id")
-    sightings = seen.withColumn("in_catalog", F.lit(False)).union(referenced_works.select("id", F.lit(True)))
-    known = narrowed(sightings, citations.references(batch).toDF("id")).groupBy("id").agg(
-        F.bool_or("in_catalog").alias("already_known"), F.bool_or(~F.col("in_catalog")).alias("seen")
-    )
-    new = cited.join(known, "id", "left").fillna(False).where("NOT seen")
-    return new.select(F.col("id").alias("cited_id"), "already_known")
+def _known_ids(works: DataFrame, referenced_works: DataFrame) -> DataFrame:
+    """Each `id` that is `already_cited` by a stored work or `already_known` to the catalog."""
+    cited = citations.references(works).select(F.col("cited_id").alias("id"), F.lit(False).alias("in_catalog"))
+    sightings = cited.union(referenced_works.select("id", F.lit(True))).groupBy("id")
+    return sightings.agg(*named(already_known=F.bool_or("in_catalog"), already_cited=F.bool_or(~F.col("in_catalog"))))
 
 
 class LiveTables:
     """The streamed tables under `root`.
 
     A stream looks for new input files `every` interval (such as "1 minute"), or without one drains what has
-    landed and stops. The tables that it joins to are read afresh for each batch.
+    landed and stops. The tables that it joins to are reduced once, and again whenever their files change.
     """
 
     STREAMS = ("pages", "works", "journals", "citations", "queue")
 
     def __init__(
-        self, inputs: Inputs, root: Location, every: str | None = None, files_per_batch: int | None = None
+        self, inputs: Inputs, root: Location, every: str | None = None, files_per_batch: int = FILES_PER_BATCH
     ) -> None:
         self.inputs = inputs
         self.every = every
@@ -57,6 +58,8 @@ class LiveTables:
         self.journals = UpsertTable(root / "live_journals", schemas.JOURNAL_METADATA, journals.first_metadata)
         self.citations = UpsertTable(root / "live_citations", schemas.CITATIONS_BY_CITING_YEAR, _summed_by_citing_year)
         self.queue = UpsertTable(root / "lookup_queue", schemas.LOOKUP_QUEUE, lambda disjoint: disjoint)
+        self.catalog = StoredLookup(root / "live_catalog", schemas.REFERENCED_WORKS, ["referenced_works"], latest)
+        self.known_ids = StoredLookup(root / "known_ids", schemas.KNOWN_IDS, ["works", "referenced_works"], _known_ids)
 
     def start(self, stream: str) -> StreamingQuery:
         """Starts one of `STREAMS`, or resumes it from its saved progress."""
@@ -93,7 +96,7 @@ class LiveTables:
         """Keeps citation counts per journal and citing year."""
 
         def tallied(batch: DataFrame) -> DataFrame:
-            catalog = citations.as_catalog(self.inputs["referenced_works"], citations.references(batch).toDF("id"))
+            catalog = self.catalog.rows_for(materialize(citations.cited_ids(batch)), self.inputs).hint("merge")
             return citations.yearly_citation_tallies(batch, catalog).where(has_text("issn_l"))
 
         return self.citations.follow(self._stream("works"), tallied, self.every)
@@ -102,6 +105,9 @@ class LiveTables:
         """Queues, once, each id that a streamed record cites and no stored work does."""
 
         def new_ids(batch: DataFrame) -> DataFrame:
-            return _newly_cited(batch, self.queue.read(), self.inputs["works"], self.inputs["referenced_works"])
+            cited = materialize(citations.cited_ids(batch).where(has_text("id")))
+            looked_up = cited.join(self.known_ids.rows_for(cited, self.inputs), "id", "left").fillna(False)
+            new = looked_up.where("NOT already_cited").select(F.col("id").alias("cited_id"), "already_known")
+            return new.join(self.queue.read(), "cited_id", "left_anti")
 
         return self.queue.follow(self._stream("raw_works"), new_ids, self.every)

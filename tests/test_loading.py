@@ -10,7 +10,7 @@ from citeshelf.jobs import incremental, loading
 from citeshelf.operators import changes, records
 from citeshelf.plans.index import REPORTS
 from citeshelf.sources import schemas
-from tests.building import UNIVERSITY, day, page, work
+from tests.building import UNIVERSITY, day, page, work, write_folder
 from tests.comparing import assert_matches_sql, rows_of, sql_rows
 from tests.stopping import files_in, stop_after_publishing, stop_before_publishing
 
@@ -79,32 +79,46 @@ def test_metadata_collection_skips_finished_issns(workspace, frame):
     sources = frame("raw_sources", [work(f"S{issn}", issn_l=issn) for issn in ("01", "01", "02", "03", None)])
     for issns in (["01"], ["01", "02"], ["01", "02"]):
         workspace.summary.replace(frame(schemas.JOURNAL, [(issn, None) for issn in issns]))
-        loading.collect_journal_metadata(workspace, sources)
+        loading.collect_journal_metadata(workspace, sources, portions=1)
     assert rows_of(workspace.journal_metadata.read(), "id") == [("S01",), ("S01",), ("S02",)]
     assert len(workspace.journal_metadata.history()) == 2
 
 
 @pytest.mark.parametrize(
-    ("name", "table", "portion"),
+    ("name", "table"),
     [
-        ("ingest_work_pages", "page_rows", 17),
-        ("resolve_referenced_works", "cited_works", 70),
-        ("collect_journal_metadata", "journal_metadata", 28),
+        ("ingest_work_pages", "page_rows"),
+        ("resolve_referenced_works", "cited_works"),
+        ("collect_journal_metadata", "journal_metadata"),
     ],
 )
-def test_a_large_load_keeps_its_finished_portions(spark, odd_folder, workspace, monkeypatch, name, table, portion):
-    monkeypatch.setattr(loading, "PAGES_PER_PORTION", portion)
-    monkeypatch.setattr(loading, "RECORDS_PER_PORTION", portion)
+def test_a_stopped_load_keeps_its_finished_portions(spark, odd_folder, workspace, name, table):
     with stop_after_publishing(table):
-        REPORTS[name](spark, odd_folder, workspace.root.path)
+        REPORTS[name](spark, odd_folder, workspace.root.path, portions=3)
     (first,) = getattr(workspace, table).current()
 
-    assert_matches_sql(REPORTS[name](spark, odd_folder, workspace.root.path), odd_folder, name)
+    assert_matches_sql(REPORTS[name](spark, odd_folder, workspace.root.path, portions=3), odd_folder, name)
     kept, *later = getattr(workspace, table).current()
     assert kept == first
     assert len(later) > 1
 
 
+def test_a_stopped_renewal_keeps_its_finished_portions(workspace, frame):
+    ids = [f"R{number}" for number in range(20)]
+
+    def resolve(issn, **options):
+        catalog = frame("referenced_works", [work(id, issn_l=issn) for id in ids])
+        loading.resolve_cited_works(workspace, frame("works", [work("W", referenced_works=ids)]), catalog, **options)
+
+    resolve("old")
+    with stop_after_publishing("cited_works"):
+        resolve("before the stop", renew=True)
+    resolve("after the stop")
+    stored = rows_of(workspace.cited_works.read(), "id", "issn_l")
+    assert [id for id, _ in stored] == sorted(ids)
+    assert {issn for _, issn in stored} == {"before the stop", "after the stop"}
+
+
 def record(id, issn, cited, retrieved, institution=UNIVERSITY):
     return work(
         id,
@@ -142,3 +156,21 @@ def test_a_stopped_merge_neither_loses_nor_repeats_a_change(workspace, frame, tm
     totals = [("cited after", 0, 2), ("newest home", 1, 0), ("same", 2, 0)]
     assert rows_of(workspace.journal_totals.read()) == totals
     assert rows_of(changes.journal_totals(workspace.works.read(), catalog)) == totals
+
+
+@pytest.mark.parametrize("stop", [stop_before_publishing, stop_after_publishing])
+def test_the_report_of_a_merge_survives_a_stop_at_any_write(spark, workspace, tmp_path, stop):
+    data = write_folder(
+        tmp_path / "data",
+        works=[work("moves", issn_l="left", referenced_works=["R1", "R1"]), work("stays", issn_l="same")],
+        raw_works=[record("moves", "joined", ["R1"], 1)],
+        referenced_works=[work("R1", issn_l="cited")],
+    )
+
+    def update():
+        return rows_of(REPORTS["incremental_summary_update"](spark, data, workspace.root.path))
+
+    for table in ("works", "journal_totals", "work_changes", "journal_totals"):
+        with stop(table):
+            update()
+    assert update() == update() == [("cited", 0, 0, 2, 1), ("joined", 0, 1, 0, 0), ("left", 1, 0, 0, 0)]

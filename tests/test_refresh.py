@@ -9,15 +9,15 @@ from pathlib import Path
 import pytest
 
 from citeshelf.cli import main
-from citeshelf.jobs import dashboards, refresh
+from citeshelf.jobs import comparisons, dashboards, refresh
 from citeshelf.jobs.workspace import Workspace
 from citeshelf.operators import documents
 from citeshelf.plans.corpus import Corpus
 from citeshelf.plans.index import REPORTS
 from citeshelf.sources.files import MissingInputError
 from citeshelf.sources.inputs import Inputs
-from tests.building import day, land, work, write_folder
-from tests.comparing import assert_matches_sql, sql_rows
+from tests.building import day, land, page, work, write_folder
+from tests.comparing import assert_matches_sql, rows_of, sql_rows
 from tests.odd_tables import odd_tables
 from tests.stopping import files_in, stop_after_publishing, stop_before_publishing
 
@@ -136,12 +136,86 @@ def test_same_day_means_the_same_day_in_utc(frame, configure):
     assert documents.retrieval_stamps(early, late).first().same_day
 
 
-def test_changed_inputs_start_a_new_refresh(spark, workspace, tmp_path, monkeypatch):
-    monkeypatch.setattr(refresh, "OVERVIEW_STAGES", {"only": lambda *_: None})
+def test_the_overview_report_shows_a_stored_summary_per_issn_unless_the_works_have_changed(spark, workspace, tmp_path):
+    data = write_folder(tmp_path / "data", works=[work(f"W{n}", issn_l=str(n), source_name="Same") for n in (1, 2)])
+
+    def listed() -> list[tuple]:
+        figures = REPORTS["build_overview_bundle"](spark, data, workspace.root.path)
+        return rows_of(figures.where("section = 'subscription_summary'"), "name", "value")
+
+    REPORTS["aggregate_journal_counts"](spark, data, workspace.root.path)
+    assert listed() == [("1", 1), ("2", 1)]
+    assert not workspace.summary_by_title.exists()
+    land(data, "works", [work("W3", issn_l="2")])
+    assert listed() == [("1; 2", 3)]
+
+
+@pytest.fixture
+def idle_stages(monkeypatch):
+    for stages in (refresh.OVERVIEW_STAGES, refresh.UNIT_STAGES):
+        for name, stage in stages.items():
+            monkeypatch.setitem(stages, name, stage._replace(work=lambda _: None))
+
+
+def test_an_edit_reruns_only_the_stages_that_depend_on_it(spark, workspace, tmp_path, idle_stages):
+    data = write_folder(tmp_path / "data")
+    everything = refresh.refresh(workspace, Inputs(spark, data))
+    expected = {
+        "title_overrides": ["titles", "consolidate", "overview", "unit_pages"],
+        **dict.fromkeys(["author_overrides", "org_chart", "school_patterns"], ["classify", "unit_pages"]),
+        **dict.fromkeys(["publisher_aliases", "excluded_book_sources"], ["overview", "unit_pages"]),
+        **dict.fromkeys(["target_lists", "raw_works"], []),
+        "work_pages": everything,
+    }
+    for table, stages in expected.items():
+        land(data, table, [])
+        assert refresh.refresh(workspace, Inputs(spark, data)) == stages, table
+    assert len(refresh.Progress(workspace).builds()) == 8
+
+
+def test_a_stage_that_was_stopped_is_redone_even_if_the_edit_is_undone(spark, workspace, tmp_path, idle_stages):
     data = write_folder(tmp_path / "data")
-    runs = [refresh.refresh(workspace, Inputs(spark, data), with_units=False) for _ in range(2)]
-    land(data, "title_overrides", [("1", "New title")])
-    assert [*runs, refresh.refresh(workspace, Inputs(spark, data), with_units=False)] == [["only"], [], ["only"]]
+    refresh.refresh(workspace, Inputs(spark, data))
+    edit = land(data, "author_overrides", [])
+    with stop_after_publishing("_refresh"):
+        refresh.refresh(workspace, Inputs(spark, data))
+    edit.unlink()
+    assert refresh.refresh(workspace, Inputs(spark, data)) == ["classify", "unit_pages"]
+
+
+def test_later_refreshes_look_up_only_what_is_new_and_forget_removed_overrides(spark, workspace, tmp_path, capsys):
+    data = write_folder(
+        tmp_path / "data",
+        works=[work("W1", issn_l="left", referenced_works=["R1", "R2"])],
+        referenced_works=[work(f"R{n}", issn_l=issn, source_name=issn.upper()) for n, issn in enumerate("xabbc")],
+        raw_sources=[work(f"S{issn}", issn_l=issn, type="journal", host_organization_name="Press") for issn in "abc"],
+    )
+
+    def rerun() -> list[refresh.Build]:
+        refresh.refresh(workspace, Inputs(spark, data), with_units=False, portions=1)
+        return refresh.Progress(workspace).builds()[-2:]
+
+    override = land(data, "title_overrides", [("b", "Corrected")])
+    rerun()
+    land(data, "work_pages", [page(1, {"id": "W1", "referenced_works": ["R2", "R3", "R4"]}, retrieved=5)])
+    news = comparisons.journal_news(workspace, *rerun())
+    assert rows_of(news) == [("b", "Corrected", "Press", 0, 2, 1, False), ("c", "C", "Press", 0, 1, 1, True)]
+    for table, added in ((workspace.cited_works, [("R3",), ("R4",)]), (workspace.journal_metadata, [("Sc",)])):
+        assert rows_of(table.read(table.current()[1:]), "id") == added
+
+    override.unlink()
+    before = load(workspace.overview)
+    changed = comparisons.dashboard_changes(workspace, *rerun())
+    assert rows_of(changed) == [("overview", "overview", "top_journals_cited", 1, "Corrected", "B", 2, 2)]
+    assert rows_of(workspace.summary.read(), "source_name", "overridden") == [("B", False), ("C", False)]
+    after = load(workspace.overview)
+    assert [name for name in after if after[name] != before[name]] == ["generated_at", "top_journals_cited"]
+    assert main(["changes", "dashboards", "--out", workspace.root.path]) == 0
+    assert "Corrected" in capsys.readouterr().out
+
+    land(data, "referenced_works", [work("R2", issn_l="c", retrieved_at=day(6))])
+    news = comparisons.journal_news(workspace, *rerun())
+    assert rows_of(news, "issn_l", "citations_total", "newly_resolved") == [("b", 1, 0), ("c", 2, 0)]
 
 
 def test_a_missing_input_is_named(spark, tmp_path):

@@ -11,8 +11,9 @@ from itertools import accumulate, islice
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
-from citeshelf.operators import joins, phrases, ranking, works
+from citeshelf.operators import joins, journal_graphs, phrases, ranking, works
 from citeshelf.plans.index import REPORTS
 from citeshelf.sources.scratch import materialize
 from tests.comparing import assert_matches_sql, rows_of
@@ -37,6 +38,19 @@ def plan(spark, odd_folder, configure):
     return explain
 
 
+@pytest.fixture
+def all_plans(plan, monkeypatch):
+    """Like `plan`, preceded by the plans of everything that the report writes or collects on the way."""
+    write, collect = ClassicDataFrame.write.fget, ClassicDataFrame.collect
+    monkeypatch.setattr(ClassicDataFrame, "write", property(lambda rows: rows.explain() or write(rows)))
+    monkeypatch.setattr(ClassicDataFrame, "collect", lambda rows: rows.explain() or collect(rows))
+    return plan
+
+
+def scans(plans: str, table: str) -> list[str]:
+    return [line for line in plans.splitlines() if "FileScan" in line and f"/{table}.parquet" in line]
+
+
 def largest_share(rows: DataFrame) -> float:
     sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
@@ -121,6 +135,8 @@ def test_running_totals_run_on_across_slices(frame, as_if_large, tied_rows):
         "stream_reference_queue",
         "journal_families",
         "audit_corrections",
+        "cocited_journals",
+        "unmatched_affiliation_phrases",
     ],
 )
 def test_results_hold_beyond_every_size_limit(spark, odd_folder, as_if_large, salt_everything, monkeypatch, name):
@@ -128,6 +144,7 @@ def test_results_hold_beyond_every_size_limit(spark, odd_folder, as_if_large, sa
     monkeypatch.setattr(joins, "MAX_HASHED_ROWS_PER_TASK", 0)
     monkeypatch.setattr(phrases, "MAX_INLINE_PHRASES", 0)
     monkeypatch.setattr(works, "MAX_INLINE_SOURCES", 0)
+    monkeypatch.setattr(journal_graphs, "TILE", 2)
     assert_matches_sql(REPORTS[name](spark, odd_folder), odd_folder, name)
 
 
@@ -179,3 +196,26 @@ def test_affiliations_are_decoded_and_matched_once_without_a_join(plan, name):
 def test_ranked_groups_are_cut_down_before_they_are_shuffled(plan, name):
     text = plan(name)
     assert len(re.findall(r"WindowGroupLimit .*Partial", text)) == text.count("Window [row_number") > 0
+
+
+@pytest.mark.parametrize("name", ["fiscal_year_report", "select_works_by_institution", "live_explorer_report"])
+def test_dates_reach_the_scan_although_only_latest_rows_count(all_plans, name):
+    assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(publication_date,2024", all_plans(name))
+
+
+def test_the_overview_scans_the_works_four_times(all_plans):
+    assert len(scans(all_plans("build_overview_bundle"), "works")) == 4
+
+
+@pytest.mark.parametrize(
+    ("name", "expansions"),
+    [("unit_stats", 1), ("unit_top_journals_cited", 2), ("unit_core_journals", 2), ("build_unit_bundle", 2)],
+)
+def test_unit_reports_reduce_the_catalog_once_and_do_not_probe_the_works(all_plans, name, expansions):
+    plans = all_plans(name)
+    assert len(scans(plans, "referenced_works")) == 1
+    assert sum("referenced_works:array" in scan for scan in scans(plans, "works")) == expansions
+
+
+def test_the_audit_gathers_no_lists(all_plans):
+    assert "collect_" not in all_plans("journal_table_audit")

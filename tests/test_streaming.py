@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 import pytest
 
@@ -11,7 +12,7 @@ from citeshelf.plans.index import REPORTS
 from citeshelf.sources.inputs import Inputs
 from citeshelf.streaming import sinks
 from citeshelf.streaming.tables import LiveTables
-from tests.building import land, page, write_folder
+from tests.building import day, land, page, work, write_folder
 from tests.comparing import assert_matches_sql, rows_of
 from tests.odd_tables import odd_tables
 from tests.stopping import stop_after_publishing, stop_before_publishing
@@ -51,6 +52,37 @@ def test_upserts_survive_stops_replays_and_folding(
     assert [version.kind for version in getattr(live, stream).stored.current()] == ["full", "added"]
 
 
+@pytest.mark.parametrize(
+    ("report", "source", "lookup"),
+    [("stream_citation_counts", "works", "catalog"), ("stream_reference_queue", "raw_works", "known_ids")],
+)
+def test_static_tables_are_reduced_once_and_again_when_they_change(spark, workspace, tmp_path, report, source, lookup):
+    data = write_folder(tmp_path / "data", referenced_works=[work("R1", issn_l="1")])
+    reduced = getattr(LiveTables(Inputs(spark, data), workspace.root), lookup).stored
+    for cited in ("R1", "unknown"):
+        land(data, source, [work("W", referenced_works=[cited])])
+    REPORTS[report](spark, data, workspace.root.path, files_per_batch=1)
+    assert len(reduced.history()) == 1
+
+    land(data, "referenced_works", [work("R2", issn_l="2")])
+    land(data, source, [work("W", referenced_works=["R2"])])
+    assert_matches_sql(REPORTS[report](spark, data, workspace.root.path, files_per_batch=1), data, report)
+    assert len(reduced.history()) == 2
+
+
+def test_small_batches_are_folded_without_rewriting_a_large_table(spark, workspace, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "MAX_VERSIONS_TO_COMBINE", 2)
+    data = write_folder(tmp_path / "data", works=[work(uuid.uuid4().hex) for _ in range(5000)])
+    REPORTS["stream_latest_works"](spark, data, workspace.root.path)
+    for number in range(3):
+        land(data, "works", [work("W", cited_by_count=number, retrieved_at=day(number))])
+    current = REPORTS["stream_latest_works"](spark, data, workspace.root.path, files_per_batch=1)
+    assert_matches_sql(current, data, "stream_latest_works")
+    stored = LiveTables(Inputs(spark, data), workspace.root).works.stored
+    assert [(version.number, version.kind) for version in stored.current()] == [(1, "added"), (6, "from4")]
+    assert [version.number for version in stored.superseded()] == [2, 3, 4, 5]
+
+
 def test_each_page_is_appended_once_across_restarts(spark, workspace, tmp_path):
     pages = sorted(odd_tables(seed=2)["work_pages"], key=lambda row: row[2], reverse=True)
     data = write_folder(tmp_path / "data")
