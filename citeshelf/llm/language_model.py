@@ -33,7 +33,7 @@ BLOCK_ROWS = 64
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`counts` has `token` and `count` for the `n_types` different tokens among the `n_tokens` of the training texts."""
+    """`counts` has `token` and `count` for the `n_types` different tokens among the `n_tokens` of the training."""
 
     counts: DataFrame
     n_tokens: int

@@ -44,8 +44,8 @@ def scan_licenses(
     words = F.regexp_extract_all(ascii_lower(whole_text()), F.lit(WORD), 0)
     worded = computed_once(documents, key=document_key(), words=words)
 
-    present = F.array_intersect("words", constant(vocabulary, "array<string>"))
-    profiles = materialize(worded.select("key", F.size("words").cast("long").alias("n_words"), present.alias("present")))
+    present = F.array_intersect("words", constant(vocabulary, "array<string>")).alias("present")
+    profiles = materialize(worded.select("key", F.size("words").cast("long").alias("n_words"), present))
     frequency = dict(profiles.select(F.explode("present").alias("word")).groupBy("word").count().collect())
     order = sorted(vocabulary, key=lambda word: frequency.get(word, 0))
 

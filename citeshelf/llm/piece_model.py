@@ -138,6 +138,7 @@ class Merges:
             joined = (across > in_left) & (across >= in_right)
             apart[pending[joined]] = False
             going = ~joined & (np.maximum(in_left, in_right) > -np.inf)
-            left_step, right_step = (left_step + (in_left >= in_right))[going], (right_step + (in_left < in_right))[going]
+            left_first = in_left >= in_right
+            left_step, right_step = (left_step + left_first)[going], (right_step + ~left_first)[going]
             pending, left, right = pending[going], left[going], right[going]
         return apart

@@ -89,7 +89,7 @@ def near_pairs(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, crowde
     crowds = materialize(filed.groupBy(*bucket).count().where(F.col("count") > crowded).select(*bucket))
     table = materialize(filed.join(crowds, bucket, "left_anti").withColumnRenamed("fingerprint", "other"))
     probes = filed.withColumn("flip", F.explode(constant(balls, "array<array<long>>")[F.col("segment")]))
-    probes = probes.withColumn("value", F.col("value").bitwiseXOR(F.col("flip"))).withColumnRenamed("fingerprint", "node")
+    probes = probes.withColumns({"node": F.col("fingerprint"), "value": F.col("value").bitwiseXOR(F.col("flip"))})
     fetched = probes.join(table.hint("merge"), bucket).select("node", "other")
 
     if not crowds.isEmpty():

@@ -42,7 +42,8 @@ def test_seeds_miss_nothing_that_trying_every_alignment_finds(documents, items,
     for _ in range(120):
         item = dice.choice(benchmark)
         quoted = ["x" if dice.random() < 0.12 else word for word in item[dice.choice([0, 0, 3]) :]]
-        texts.append([*dice.choices("abcd", k=dice.choice([0, 9])), *quoted, *dice.choices("abcd", k=dice.choice([0, 9]))])
+        before, after = (dice.choices("abcd", k=dice.choice([0, 9])) for _ in range(2))
+        texts.append([*before, *quoted, *after])
     expected = [
         (doc_id, sorted((*found, n) for n, item in enumerate(benchmark) for found in every_alignment(text, item)))
         for doc_id, text in enumerate(texts)

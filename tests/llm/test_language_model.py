@@ -43,9 +43,10 @@ def test_counts_are_exact_and_the_model_beats_them_on_held_out_text(spark, sampl
 
 @pytest.fixture(scope="module")
 def echo_model(documents):
-    """Learnt from texts in which every word of a triple is decided by the one two places before it."""
+    """Learnt from texts in which the last word of each triple is decided by the first."""
     dice = random.Random(0)
-    texts = [" ".join(f"open{n} x{dice.randrange(400)} close{n}" for n in dice.choices(range(9), k=40)) for _ in range(400)]
+    triples = [f"open{n} x{dice.randrange(400)} close{n}" for n in dice.choices(range(9), k=16_000)]
+    texts = [" ".join(triples[start::400]) for start in range(400)]
     return train_language_model(documents(texts).repartition(3), table_bits=14)
 
 

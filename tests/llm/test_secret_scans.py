@@ -102,7 +102,8 @@ def base_digest(doc_id: int, text: str | None) -> tuple:
 
 
 def test_base_findings_equal_a_plain_search(spark, documents, sample_folder, tmp_path):
-    parts = ["token", "API_KEY", "ſecret", "toKen", "=", ": ", '"', " ", "AKIA", "ABCD1234", "0123abcd" * 2, "🙂", "%3D"]
+    parts = ["token", "API_KEY", "ſecret", "toKen", "=", ": ", '"', " ", "🙂", "%3D"]
+    parts += ["AKIA", "ABCD1234", "0123abcd" * 2]
     dice = random.Random(0)
     jumbles = ["".join(dice.choices(parts, k=30)) for _ in range(500)]
     rows = [*table_rows(sample_folder, "documents", "doc_id", "text"), *enumerate(jumbles, start=10_000), *ODD_ROWS]

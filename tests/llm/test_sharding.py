@@ -65,7 +65,8 @@ def test_a_huge_group_of_copies_upsets_nothing(spark, documents, maps, texts, tm
     assert imbalance(rows, 8) < 0.01 and len(maps.read().spread) == bool(copied)
     assert_gapless(rows)
     write_shards(table, maps.read(), Location(spark, str(tmp_path / "shards")))
-    assert rows_of(spark.read.parquet(str(tmp_path / "shards")), "doc_id", "shard") == rows_of(placed, "doc_id", "shard")
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    assert rows_of(written, "doc_id", "shard") == rows_of(placed, "doc_id", "shard")
 
 
 def test_odd_rows_and_empty_tables(documents, odd_documents, maps):
