@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import itertools
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -38,7 +39,7 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(packed, "w", strict_timestamps=False) as archive:
         for module in package.rglob("*.py"):
             archive.write(module, module.relative_to(package.parent))
-    file = scratch_folder(spark) / f"{package.name}.zip"
+    file = scratch_folder(spark) / f"{package.name}-{uuid.uuid4().hex}.zip"
     file.create(packed.getvalue())
     spark.sparkContext.addPyFile(file.absolute_path())
     _applications_with_library.add(spark.sparkContext.applicationId)

@@ -3,9 +3,10 @@ from __future__ import annotations
 import random
 from os.path import commonprefix
 
+from citeshelf.llm.__main__ import main
 from citeshelf.llm.fingerprints import BASES, PRIMES, common_extension, compare, fingerprint_documents, spans_equal
 from tests.comparing import in_order, rows_of
-from tests.llm.texts import ODD_ROWS, VERY_LONG
+from tests.llm.texts import ODD_ROWS, VERY_LONG, table_rows
 
 
 def by_horner(text: str) -> str:
@@ -24,6 +25,13 @@ def test_a_fingerprint_is_the_polynomial_of_the_whole_text(documents, odd_docume
     assert fingerprint_documents(documents([])).isEmpty()
 
 
+def test_the_command_line_saves_fingerprints_that_only_equal_texts_share(spark, sample_folder, tmp_path):
+    main(["document_fingerprints", f"--data={sample_folder}", f"--save={tmp_path}/saved"])
+    prints = dict(rows_of(spark.read.parquet(f"{tmp_path}/saved"), "doc_id", "fingerprint"))
+    pairs = {(text, prints[doc_id]) for doc_id, text in table_rows(sample_folder, "documents", "doc_id", "text")}
+    assert len(pairs) == len(dict(pairs)) == len(set(prints.values()))
+
+
 def test_spans_and_extensions_agree_with_comparing_letters(frame):
     dice = random.Random(0)
 
