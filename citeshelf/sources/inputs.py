@@ -13,6 +13,7 @@ from citeshelf.settings import EXAMPLE_SETTINGS, Settings
 from citeshelf.sources import hand_kept, pages, schemas
 from citeshelf.sources.files import Location, MissingInputError
 from citeshelf.sources.formats import no_rows, read_parquet
+from citeshelf.sources.scratch import materialize
 
 # Corrections need not exist until somebody has one to make.
 CORRECTIONS = ("title_overrides", "author_overrides", "publisher_aliases", "excluded_book_sources")
@@ -75,7 +76,9 @@ class Inputs:
         if location.name.endswith(".parquet"):
             return read_parquet(location, schema)
         if name in _FROM_PAGES:
-            return _FROM_PAGES[name](pages.read_page_files(location))
+            decoded = _FROM_PAGES[name](pages.read_page_files(location))
+            # The catalog is counted before it is joined. Its few columns are stored so that it is decoded once.
+            return materialize(decoded) if name == "referenced_works" else decoded
         if name == "target_lists":
             return hand_kept.read_files(location)
         return hand_kept.read_table(location, schema.names if schema else None)
