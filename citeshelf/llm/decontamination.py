@@ -59,7 +59,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, rule: Overlap
 
     An overlap has `first_word` (from 0), `n_words`, `n_substituted` and `item_id`, and reaches from the first to the
     last agreeing window of one alignment. Null and empty texts, on either side, overlap nothing. Repeated rows get
-    the same result, and a repeated item counts once.
+    the same result, and a repeated item counts once; items that tie for a passage are all listed. A long text is
+    searched to its end and other columns are ignored. No documents give no rows, and no items no overlaps.
     """
     overlaps = _overlaps(documents, benchmark, rule)
     found = overlaps.groupBy("key").agg(F.array_sort(F.collect_set("overlap")).alias("overlaps"))

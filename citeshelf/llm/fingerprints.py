@@ -4,7 +4,8 @@ A text's prefix array holds the running sums of `(code point + 1) * base ** posi
 any span is the difference of two entries, so spans are compared in constant time and common extensions are found
 by binary search. Two primes give 62 bits, which guards against accidents but not against crafted collisions.
 
-Positions count code points from 0. Null texts are empty, and every row is answered on its own, with no shuffle.
+Positions count code points from 0. Null texts are empty, long ones are hashed whole, and other columns are ignored.
+Every row is answered on its own, with no shuffle, so repeated rows get the same answer and an empty table gives none.
 """
 
 from __future__ import annotations

@@ -52,7 +52,8 @@ def train_language_model(
 
     In each of the `mixing_steps`, every task takes gradient steps on a part of its texts, starting from the shared
     table of `2 ** table_bits` rows, and the changes are averaged. Weights therefore depend somewhat on partitioning;
-    counts do not. A null text is empty, repeated rows count each time, and no rows give a uniform model.
+    counts do not. A null text is empty, repeated rows count each time, tokens of equal count rank by spelling, and no
+    rows give a uniform model.
     """
     context = documents.sparkSession.sparkContext
     texts = documents.select(whole_text().alias("text"))
@@ -75,7 +76,8 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """For each row: `doc_id`, `n_tokens`, `n_known` (seen in training), `score` and `unigram_score`.
 
     Both scores are the log10 probability of the whole text: under the model, and under the smoothed counts alone. The
-    end of a text is a token, and the only one of a null or empty text. Repeated rows get the same result.
+    end of a text is a token, and the only one of a null or empty text. Repeated rows get the same result. A long text
+    is scored to its end, other columns are ignored, and an empty table gives no rows.
     """
     vocabulary, table = model.vocabulary, model.table
 
@@ -115,8 +117,9 @@ def _count_tokens(batches: Iterator[list[pa.Array]]) -> Iterator[list]:
 
 def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
     """The first rows by count and then by token. A histogram of the counts first rules out the long tail."""
+    octaves = counts.groupBy(F.floor(F.log2("count"))).agg(F.min("count"), F.count("*"))
     taken, floor = 0, 0
-    for floor, tokens in sorted(counts.groupBy(F.col("count").alias("floor")).count().collect(), reverse=True):
+    for _, floor, tokens in sorted(octaves.collect(), reverse=True):
         taken += tokens
         if taken >= limit:
             break

@@ -35,7 +35,8 @@ def scan_licenses(
     A match has `block_start`, `label`, `template`, `containment` and `places`: the words, counted from 0, at which
     the exact wording starts within the block's first stride, so that no place is listed twice. A null or empty text
     has no words and no matches, and repeated rows get the same result. Words that are equally frequent are ordered
-    by spelling; the order never affects the result.
+    by spelling; the order never affects the result. A long text is scanned to its end, other columns are ignored, and
+    an empty table gives no rows.
     """
     if not 0 < threshold <= 1 or not all(template.words for template in templates):
         raise ValueError("The threshold must lie in (0, 1] and every template needs a word.")

@@ -28,7 +28,8 @@ def remove_repeated_chunks(
 
     Of chunks that are equal byte for byte and have `min_bytes`, only the first stays: that of the lowest id, nulls
     first, and there the earliest. A removed chunk is listed by its `first_line`, from 0, and `n_lines`. Null, empty
-    and one-line texts stay as they are. Repeated rows are one document and do not count against each other.
+    and one-line texts stay as they are. Repeated rows are one document and do not count against each other. A long
+    text is cut to its end, other columns are ignored, and an empty table gives no rows.
     """
     removed_lines = F.aggregate("removed.n_lines", F.lit(0), lambda so_far, lines: so_far + lines)
     counts = named(n_lines=F.size(_lines()).cast("long"), n_removed_lines=removed_lines.cast("long"))

@@ -53,7 +53,8 @@ def encode(documents: DataFrame, model: Broadcast[PieceModel], chunk_chars: int
     """For each row: `doc_id`, the `ids` of its pieces, and whether decoding those is a `round_trip` to its text.
 
     The size of the chunks does not affect the result. A null or empty text has no ids, and repeated rows get the same.
-    Where encodings of a unigram model tie, any one of them may be returned; a BPE encoding is unique.
+    Where encodings of a unigram model tie, any one of them may be returned; a BPE encoding is unique. Other columns
+    are ignored, and an empty table gives no rows.
     """
     if chunk_chars < 4 * model.value.longest:
         raise ValueError(f"A chunk must have room for four pieces of {model.value.longest} letters.")

@@ -51,7 +51,8 @@ class Finding(NamedTuple):
 def scan_secrets(documents: DataFrame, max_inflated_bytes: int = MAX_INFLATED_BYTES) -> DataFrame:
     """For each row: `doc_id` and its `findings`, as `find_secrets` lists them. Nothing is shuffled.
 
-    A null or empty text has none, and repeated rows get the same. The secrets themselves are not returned.
+    A null or empty text has none, and repeated rows get the same. A long text is scanned to its end, other columns are
+    ignored, and an empty table gives no rows. The secrets themselves are not returned.
     """
 
     def scan(texts: pa.Array) -> list:

@@ -68,7 +68,8 @@ def assign_shards(
 
     Returns `doc_id`, `size` (UTF-8 bytes plus one), `text_crc32`, `virtual_slot`, `shard`, `position` (gapless from
     0 in each shard) and `map_version`. A null text is empty. Repeated rows get a position each; ties go to the lower
-    slot, shard and id. `n_slots` applies to the first version only, which an empty table gets too.
+    slot, shard and id. `n_slots` applies to the first version only, which an empty table gets too. A text is never
+    split, so one that outweighs a shard makes that shard larger. Other columns are ignored.
     """
     earlier = maps.read()
     n_slots = len(earlier.shards) if earlier else n_slots

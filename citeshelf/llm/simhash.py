@@ -135,6 +135,7 @@ def near_duplicate_groups(
 
     Fingerprints link at `max_distance` or fewer differing bits. Null and blank texts have the fingerprint 0 and link
     like any other. Repeated rows get the same result. The component is null only if none of its rows has an id.
+    Every shingle of a long text votes, a tied bit is 0, other columns are ignored, and an empty table gives no rows.
     """
     grouped = _grouped(documents, shingle_words, max_distance)
     return grouped.select("key.doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))

@@ -73,13 +73,14 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_labelled: int = MA
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """For each row: `doc_id` and the fields of `ToxicityModel.assess`. Nothing is shuffled.
 
-    A null or empty text scores like any other text without a match, and repeated rows get the same score.
+    A null or empty text scores like any other text without a match, and repeated rows get the same score. A long
+    text is read to its end, other columns are ignored, and an empty table gives no rows.
     """
     return documents.select("doc_id", model.assess().alias("found")).select("doc_id", "found.*")
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows, with all their columns, that score below the threshold."""
+    """The rows, with all their columns, that score below the threshold. A score that ties with it is toxic."""
     return documents.where(model.assess()["score"] < threshold)
 
 
