@@ -74,7 +74,8 @@ def resolve_cited_works(
     """Stores the journal and year of the cited works not yet in `cited_works`, or with `renew` of all of them."""
     table = workspace.cited_works
     wanted = _pending(table, citations.cited_ids(works), renew)
-    found = wanted.join(citations.as_catalog(referenced_works, needed=wanted), "id")
+    topping_up = table.exists() and not renew
+    found = wanted.join(citations.as_catalog(referenced_works, needed=wanted if topping_up else None), "id")
     _publish(table, map(found.where, _hash_ranges("id", portions)), renew)
     log.info("Cited works retrieved up to %s are stored.", table.retrieved_at())
 
