@@ -3,6 +3,9 @@
 A rolling hash runs over the hashes of a text's lines, and a chunk ends wherever it has a local minimum. Boundaries
 thus depend only on the lines nearby: a passage is cut alike in every text that holds it, apart from its two ends.
 Chunks have at least two lines, and three on average. A line that repeats on its own, such as a heading, stays.
+
+Two cases have no minimum to go by. A long stretch, such as a run of equal lines, is cut every STRETCH_LINES from its
+start. A short header or footer is anchored by the text's own end, so the first two and last two lines are chunks too.
 """
 
 from __future__ import annotations
@@ -19,17 +22,20 @@ from citeshelf.sources.scratch import materialize
 
 WINDOW_LINES = 2
 MIN_CHUNK_BYTES = 32
+STRETCH_LINES = 8
+
+_LENGTH_BITS = (STRETCH_LINES + 1).bit_length()
 
 
 def remove_repeated_chunks(
     documents: DataFrame, window: int = WINDOW_LINES, min_bytes: int = MIN_CHUNK_BYTES
 ) -> DataFrame:
-    """For each row: `doc_id`, the `text` that is left, `n_lines`, `n_removed_lines` and the `removed` chunks.
+    """For each row: `doc_id`, the `text` that is left, `n_lines`, `n_removed_lines` and the `removed` runs.
 
     Of chunks that are equal byte for byte and have `min_bytes`, only the first stays: that of the lowest id, nulls
-    first, and there the earliest. A removed chunk is listed by its `first_line`, from 0, and `n_lines`. Null, empty
-    and one-line texts stay as they are. Repeated rows are one document and do not count against each other. A long
-    text is cut to its end, other columns are ignored, and an empty table gives no rows.
+    first, and there the earliest. A run of removed lines is listed by its `first_line`, from 0, and `n_lines`. Null,
+    empty and one-line texts stay as they are. Repeated rows are one document and do not count against each other. A
+    long text is cut to its end, other columns are ignored, and an empty table gives no rows.
     """
     removed_lines = F.aggregate("removed.n_lines", F.lit(0), lambda so_far, lines: so_far + lines)
     counts = named(n_lines=F.size(_lines()).cast("long"), n_removed_lines=removed_lines.cast("long"))
@@ -49,8 +55,26 @@ def _lines() -> Column:
     return F.split(F.coalesce("text", F.lit("")), "\n")
 
 
+def _chunk(start: Column, end: Column) -> Column:
+    """A start and a length in one long, which sorts by start. Spark's set functions take quadratic time on structs."""
+    return F.shiftleft(start.cast("long"), _LENGTH_BITS) + (end - start)
+
+
+def _start(chunk: Column) -> Column:
+    return F.shiftright(chunk, _LENGTH_BITS).cast("int")
+
+
+def _end(chunk: Column) -> Column:
+    return _start(chunk) + chunk.bitwiseAND(2**_LENGTH_BITS - 1).cast("int")
+
+
 def _content(lines: Column, chunk: Column) -> Column:
-    return F.array_join(F.slice(lines, chunk["first_line"] + 1, chunk["n_lines"]), "\n")
+    return F.array_join(_between(lines, _start(chunk), _end(chunk)), "\n")
+
+
+def _between(lines: Column, start: Column, end: Column) -> Column:
+    """The lines from `start` to before `end`. Inside a lambda, `slice` would copy all lines at every call."""
+    return F.when(start < end, F.transform(F.sequence(start, end - 1), lambda at: lines[at])).otherwise(F.array())
 
 
 def _rolling_hashes(hashes: Column, window: int) -> Column:
@@ -67,15 +91,24 @@ def _rolling_hashes(hashes: Column, window: int) -> Column:
 
 
 def _chunks(rolling: Column) -> Column:
+    """The chunks of a text of two or more lines."""
+    n_lines = F.size(rolling)
+
     def ends_chunk(value: Column, at: Column) -> Column:
-        leaves_two_lines = at.between(1, F.size(rolling) - 3)
+        leaves_two_lines = at.between(1, n_lines - 3)
         return leaves_two_lines & (value < F.get(rolling, at - 1)) & (value <= F.get(rolling, at + 1))
 
+    def stretch(start: Column, end: Column) -> Column:
+        def chunk(first: Column) -> Column:
+            return _chunk(first, F.when(first + STRETCH_LINES <= end - 2, first + STRETCH_LINES).otherwise(end))
+
+        return F.transform(F.sequence(start, end - 2, F.lit(STRETCH_LINES)), chunk)
+
     def between(cuts: Column) -> Column:
-        starts, ends = F.array_prepend(cuts, 0), F.array_append(cuts, F.size(rolling))
-        return F.zip_with(starts, ends, lambda start, end: struct_of(first_line=start, n_lines=end - start))
+        return F.flatten(F.zip_with(F.array_prepend(cuts, 0), F.array_append(cuts, n_lines), stretch))
 
-    return let(F.array_compact(F.transform(rolling, lambda value, at: F.when(ends_chunk(value, at), at + 1))), between)
+    cuts = F.array_compact(F.transform(rolling, lambda value, at: F.when(ends_chunk(value, at), at + 1)))
+    return F.array_union(let(cuts, between), F.array(_chunk(F.lit(0), F.lit(2)), _chunk(n_lines - 2, n_lines)))
 
 
 def _hashed_chunks(rows: DataFrame, window: int, min_bytes: int) -> DataFrame:
@@ -89,12 +122,12 @@ def _hashed_chunks(rows: DataFrame, window: int, min_bytes: int) -> DataFrame:
         rolling = let(F.transform(lines, lambda line: F.xxhash64(line)), lambda lines: _rolling_hashes(lines, window))
         return F.transform(let(rolling, _chunks), describe)
 
-    chunks = rows.select("key", F.inline(let(_lines(), described)))
-    return chunks.where((F.col("chunk.n_lines") > 1) & (F.col("size") >= min_bytes)).drop("size")
+    chunks = rows.where(F.col("text").contains("\n")).select("key", F.inline(let(_lines(), described)))
+    return chunks.where(F.col("size") >= min_bytes).drop("size")
 
 
 def _cleaned(documents: DataFrame, window: int, min_bytes: int) -> DataFrame:
-    """For each row: `key`, `text`, its `removed` chunks and what is `left` of it.
+    """For each row: `key`, `text`, its `removed` runs and what is `left` of it.
 
     Texts are joined twice, with the same two columns, so that Spark shuffles them once and reads that shuffle twice.
     """
@@ -113,15 +146,28 @@ def _cleaned(documents: DataFrame, window: int, min_bytes: int) -> DataFrame:
     firsts = contents.groupBy("content").agg(F.min(F.struct("key", "chunk")).alias("first")).select("first.*")
     staying = firsts.groupBy("key").agg(F.collect_list("chunk").alias("staying"))
     later = F.array_sort(F.array_except("suspects", F.coalesce("staying", F.array())))
-    removals = suspects.join(staying, "key", "left").select("key", later.alias("removed"))
+    removals = suspects.join(staying, "key", "left").select("key", let(later, _runs).alias("removed"))
 
     left = F.when(F.size("removed") > 0, let(_lines(), _remainder)).otherwise(F.col("text"))
     joined = rows.join(removals.hint("shuffle_hash"), "key", "left")
     return joined.withColumns({"removed": F.coalesce("removed", F.array()), "left": left})
 
 
+def _runs(chunks: Column) -> Column:
+    """Sorted chunks merged where they touch or overlap. No chunk ends before one that sorts ahead of it."""
+
+    def run(first: Column, last: Column) -> Column:
+        return struct_of(first_line=_start(first), n_lines=_end(last) - _start(first))
+
+    def gap_before(at: Column) -> Column:
+        return F.coalesce(_end(F.get(chunks, at - 1)) < _start(F.get(chunks, at)), F.lit(True))
+
+    firsts, lasts = F.filter(chunks, lambda _, at: gap_before(at)), F.filter(chunks, lambda _, at: gap_before(at + 1))
+    return F.zip_with(firsts, lasts, run)
+
+
 def _remainder(lines: Column) -> Column:
-    starts = F.array_prepend(F.transform("removed", lambda chunk: chunk["first_line"] + chunk["n_lines"]), 0)
+    starts = F.array_prepend(F.transform("removed", lambda run: run["first_line"] + run["n_lines"]), 0)
     ends = F.array_append(F.col("removed.first_line"), F.size(lines))
-    gaps = F.zip_with(starts, ends, lambda start, end: F.slice(lines, start + 1, end - start))
+    gaps = F.zip_with(starts, ends, lambda start, end: _between(lines, start, end))
     return F.array_join(F.flatten(gaps), "\n")

@@ -7,29 +7,32 @@ import xxhash
 from pyspark.sql import functions as F
 
 from citeshelf.llm import line_dedup, reports
-from citeshelf.llm.line_dedup import MIN_CHUNK_BYTES, deduplicate_lines, remove_repeated_chunks
+from citeshelf.llm.line_dedup import MIN_CHUNK_BYTES, STRETCH_LINES, deduplicate_lines, remove_repeated_chunks
 from tests.comparing import in_order, rows_of
 from tests.llm.texts import ODD_ROWS, lines, table_rows
 
 
-def chunks_of(text: str) -> list[list[str]]:
-    split = text.split("\n")
+def chunks_of(split: list[str]) -> list[tuple[int, int]]:
     hashes = [0, *(xxhash.xxh64_intdigest(line.encode(), 42) for line in split)]
     rolling = [(own ^ (earlier << 1 | earlier >> 63) ^ 2**63) % 2**64 for earlier, own in pairwise(hashes)]
-    cuts = [at + 1 for at in range(1, len(split) - 2) if rolling[at - 1] > rolling[at] <= rolling[at + 1]]
-    return [split[start:end] for start, end in pairwise([0, *cuts, len(split)])]
+    cuts = [0]
+    for at in range(1, len(split) - 2):
+        minima = [rolling[n - 1] > rolling[n] <= rolling[n + 1] for n in (at, at + 1) if n < len(split) - 2]
+        if minima[0] or (at + 1 - cuts[-1] == STRETCH_LINES and not any(minima)):
+            cuts.append(at + 1)
+    return sorted({*pairwise([*cuts, len(split)]), (0, 2), (len(split) - 2, len(split))}) if len(split) > 1 else []
 
 
 def one_by_one(rows: list[tuple]) -> list[tuple]:
     seen, cleaned = set(), []
     for doc_id, text in sorted(rows):
-        kept = []
-        for chunk in chunks_of(text):
-            content = "\n".join(chunk).encode()
-            if content not in seen or len(chunk) < 2 or len(content) < MIN_CHUNK_BYTES:
-                kept += chunk
+        split, removed = text.split("\n"), set()
+        for start, end in chunks_of(split):
+            content = "\n".join(split[start:end]).encode()
+            if content in seen and len(content) >= MIN_CHUNK_BYTES:
+                removed.update(range(start, end))
             seen.add(content)
-        cleaned.append((doc_id, "\n".join(kept), text.count("\n") + 1 - len(kept)))
+        cleaned.append((doc_id, "\n".join(line for at, line in enumerate(split) if at not in removed), len(removed)))
     return cleaned
 
 
@@ -56,6 +59,35 @@ def test_a_passage_is_found_at_any_offset_and_nothing_else_goes(documents):
         assert row.n_removed_lines >= 50
 
 
+def test_a_short_header_and_footer_go_whatever_stands_between_them(documents):
+    header, footer, bodies = lines(100, 2), lines(101, 2), [lines(size, size) for size in range(1, 20)]
+    texts = ["\n".join([*header, *body, *footer]) for body in bodies]
+    first, *later = remove_repeated_chunks(documents(texts)).orderBy("doc_id").collect()
+    assert first.text == texts[0]
+    for row, body in zip(later, bodies[1:], strict=True):
+        assert (row.text, row.removed) == ("\n".join(body), [(0, 2), (2 + len(body), 2)])
+
+
+def test_overlapping_chunks_are_listed_as_one_run(documents):
+    three = lines(0, 3)
+    cleaned = remove_repeated_chunks(documents(map("\n".join, [three[:2], three[1:], three, three])))
+    assert rows_of(cleaned, "doc_id", "n_removed_lines", "removed")[2:] == [(2, 3, [(0, 3)]), (3, 3, [(0, 3)])]
+
+
+def test_a_million_equal_lines_come_down_to_a_few(documents):
+    (row,) = remove_repeated_chunks(documents(["\n".join(["start", *["buy now"] * 1_000_000, "end"])])).collect()
+    assert set(row.text.split("\n")) == {"start", "buy now", "end"}
+    assert row.n_lines - row.n_removed_lines == row.text.count("\n") + 1 < 4 * STRETCH_LINES
+
+
+def test_the_first_occurrence_of_every_line_stays(documents):
+    def first_seen(rows: list[tuple]) -> dict[str, int]:
+        return {line: doc_id for doc_id, text in reversed(rows) for line in text.split("\n") if line}
+
+    cleaned = rows_of(remove_repeated_chunks(documents(patchwork())), "doc_id", "text")
+    assert first_seen(cleaned) == first_seen(patchwork())
+
+
 def test_equal_hashes_alone_remove_nothing(documents, monkeypatch):
     hashed = line_dedup._hashed_chunks
     monkeypatch.setattr(line_dedup, "_hashed_chunks", lambda *given: hashed(*given).withColumn("digest", F.lit(0)))
