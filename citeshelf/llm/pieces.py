@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from citeshelf.functions.columns import ColumnOrName, as_column
 from citeshelf.llm.batches import map_partitions, offsets_of, text_bytes, vectorized
-from citeshelf.llm.documents import whole_text
+from citeshelf.llm.documents import sized_for_join, whole_text
 from citeshelf.llm.piece_lattice import boundary_states, encode_normalized, transfer_matrix
 from citeshelf.llm.piece_model import PieceModel
 from citeshelf.sources.files import Location
@@ -28,6 +28,7 @@ from citeshelf.sources.scratch import materialize
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 CHUNK_CHARS = 32_768
+TASK_CHARS = 64 << 20
 
 
 def load_model(spark: SparkSession, path: str | None = None) -> Broadcast[PieceModel]:
@@ -81,7 +82,7 @@ def _scanned(texts: DataFrame, model: Broadcast[PieceModel], chunk_chars: int) -
     cut = vectorized(split, "chunks array<struct<chunk: int, text: string, begin: int, end: int>>")("text")["chunks"]
     numbered = texts.withColumns({"row": F.monotonically_increasing_id(), "text_hash": F.xxhash64("text")})
     chunks = materialize(numbered.select("row", "doc_id", "text_hash", F.inline(cut)))
-    dealt = chunks.repartition("row", "chunk")
+    dealt = _dealt(chunks, chunk_chars)
     fields = "row long, chunk int, matrix array<double>, leads array<int>"
     matrices = map_partitions(dealt.select("row", "chunk", "text", "begin", "end"), reduce_to_matrices, fields)
     leads = matrices.groupBy("row").applyInArrow(_settle_boundaries, "row long, chunk int, lead int, next_lead int")
@@ -89,12 +90,21 @@ def _scanned(texts: DataFrame, model: Broadcast[PieceModel], chunk_chars: int) -
     first, beyond = F.col("begin") - F.col("lead"), F.col("end") - F.col("next_lead")
     traced = vectorized(lambda batch: [encode_normalized(model.value, batch)], "ids array<int>")
     part = F.struct("chunk", traced(F.substring("text", first + 1, beyond - first))["ids"].alias("ids"))
-    parts = dealt.join(leads, ["row", "chunk"]).select("row", "doc_id", "text_hash", part.alias("part"))
+    parts = dealt.join(sized_for_join(leads), ["row", "chunk"]).select("row", "doc_id", "text_hash", part.alias("part"))
     ids = F.flatten(F.array_sort(F.collect_list("part"))["ids"])
     joined = parts.repartition("row").groupBy("row", "doc_id", "text_hash").agg(ids.alias("ids"))
     return joined.select("doc_id", "ids", (F.xxhash64(decode("ids", model)) == F.col("text_hash")).alias("round_trip"))
 
 
+def _dealt(chunks: DataFrame, chunk_chars: int) -> DataFrame:
+    """Spreads stored chunks by their number, over all cores or more tasks.
+
+    Adaptive execution would go by compressed size and leave repetitive text, the slowest to search, to a single task.
+    """
+    count, cores = chunks.count(), chunks.sparkSession.sparkContext.defaultParallelism
+    return chunks.repartition(max(min(count, cores), count * chunk_chars // TASK_CHARS + 1), "row", "chunk")
+
+
 def _chunks(model: PieceModel, text: str, chunk_chars: int) -> Iterator[tuple[int, str, int, int]]:
     """Equal parts of the normalized text, each with a margin of one piece and its own begin and end within that."""
     text = model.normalize(text)

@@ -7,6 +7,7 @@ from functools import reduce
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from citeshelf.llm import pieces, reports
 from citeshelf.llm.piece_lattice import boundary_states, max_plus
@@ -46,6 +47,20 @@ def test_the_sample_makes_a_round_trip(spark, sample_folder, model):
     assert rows_of(reports.piece_encoding(spark, sample_folder).drop("n_tokens")) == expected
 
 
+def test_the_chunks_of_one_repetitive_text_go_to_several_tasks(documents, model, monkeypatch):
+    tasks, deal = [], pieces._dealt
+
+    def watched(*given):
+        dealt = deal(*given)
+        tasks.extend(task for (task,) in dealt.select(F.spark_partition_id()).collect())
+        return dealt
+
+    monkeypatch.setattr(pieces, "_dealt", watched)
+    rows = [(0, "a" * 40_000)]
+    assert rows_of(pieces.encode(documents(rows), model, chunk_chars=500)) == by_the_library(model, rows)
+    assert max(map(tasks.count, tasks)) < len(tasks) / 3
+
+
 def handwritten_model(scores: dict[str, float]) -> bytes:
     """A made-up unigram model with byte fallback that keeps all spaces, as a protocol buffer."""
 
