@@ -69,12 +69,7 @@ def _end(chunk: Column) -> Column:
 
 
 def _content(lines: Column, chunk: Column) -> Column:
-    return F.array_join(_between(lines, _start(chunk), _end(chunk)), "\n")
-
-
-def _between(lines: Column, start: Column, end: Column) -> Column:
-    """The lines from `start` to before `end`. Inside a lambda, `slice` would copy all lines at every call."""
-    return F.when(start < end, F.transform(F.sequence(start, end - 1), lambda at: lines[at])).otherwise(F.array())
+    return F.array_join(F.slice(lines, _start(chunk) + 1, _end(chunk) - _start(chunk)), "\n")
 
 
 def _rolling_hashes(hashes: Column, window: int) -> Column:
@@ -169,5 +164,5 @@ def _runs(chunks: Column) -> Column:
 def _remainder(lines: Column) -> Column:
     starts = F.array_prepend(F.transform("removed", lambda run: run["first_line"] + run["n_lines"]), 0)
     ends = F.array_append(F.col("removed.first_line"), F.size(lines))
-    gaps = F.zip_with(starts, ends, lambda start, end: _between(lines, start, end))
+    gaps = F.zip_with(starts, ends, lambda start, end: F.slice(lines, start + 1, end - start))
     return F.array_join(F.flatten(gaps), "\n")
