@@ -19,6 +19,9 @@ REPORTS = (
     reports.piece_encoding,
     reports.benchmark_contamination,
     reports.simhash_groups,
+    reports.spelling_variants,
+    reports.formatted_conversations,
+    reports.repaired_conversations,
 )
 
 
@@ -27,7 +30,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     commands = parser.add_subparsers(required=True, metavar="REPORT")
     for report in REPORTS:
         command = commands.add_parser(report.__name__, help=report.__doc__.splitlines()[0])
-        command.add_argument("--data", required=True, help="the folder that holds documents.parquet")
+        command.add_argument("--data", required=True, help="the folder that holds the input tables")
         command.add_argument("--save", required=True, help="a new folder to write the result to, as Parquet")
         command.set_defaults(report=report)
     args = parser.parse_args(argv)
