@@ -6,8 +6,10 @@ import uuid
 
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from citeshelf.sources.files import Location
+from citeshelf.sources.formats import no_rows
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
@@ -32,3 +34,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     table = scratch_folder(rows.sparkSession) / "rows"
     rows.write.parquet(table.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(table.pattern)
+
+
+def in_portions(rows: DataFrame, key: str, portions: int) -> list[DataFrame]:
+    """Deals the rows out by a hash of `key`. They are computed once, and each portion then reads only its own files."""
+    if portions < 1:
+        raise ValueError("There must be at least one portion.")
+    if portions == 1:
+        return [rows]
+    spark, table = rows.sparkSession, scratch_folder(rows.sparkSession) / "rows"
+    dealt = rows.withColumn("portion", F.pmod(F.xxhash64(key), F.lit(portions)))
+    dealt.write.partitionBy("portion").parquet(table.path)
+    reader, folders = spark.read.schema(rows.schema), [table / f"portion={number}" for number in range(portions)]
+    return [reader.parquet(folder.pattern) if folder.exists() else no_rows(spark, rows.schema) for folder in folders]
