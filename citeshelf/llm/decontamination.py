@@ -1,50 +1,61 @@
 """Finding benchmark passages in training documents by spaced seeds, in Spark expressions only.
 
 A seed is the hash of the words under the 1s of a mask; the 0s ignore their words. Seeds of documents and of benchmark
-items are joined, and each hit aligns an item with a document, where the two are then compared word by word. The masks
-are checked to be lossless: however the allowed substitutions fall in a window, some seed avoids them all.
+items are joined, and the words around each hit are compared. The masks are checked to be lossless: however the allowed
+substitutions fall in a window, some seed avoids them all.
+
+Each hit is verified in a row of its own, and all that is kept of it is a few bits in the bitmap of a short block of the
+document. So a text that repeats one word a million times needs no more memory than any other of its length.
 """
 
 from __future__ import annotations
 
 import itertools
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from citeshelf.functions.columns import let, named, struct_of
-from citeshelf.llm.documents import computed_once, document_key, sized_for_join, whole_text, without
+from citeshelf.functions.columns import let, struct_of
+from citeshelf.llm.documents import balanced_join, computed_once, document_key, whole_text, without
 from citeshelf.operators.joins import narrowed
 from citeshelf.sources.scratch import materialize
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
+BITMAP_BITS = 64
+
+# Families of masks, the most selective first.
+MASK_FAMILIES = (("1101111", "110010111"), ("1110111",), ("11011",), ("111",), ("11",), ("1",))
 
 
 @dataclass(frozen=True)
 class OverlapRule:
-    """Texts overlap where `window` words in a row agree but for `substitutions`, ignoring case and punctuation.
+    """Texts overlap where a window of words agrees but for a share of substitutions, ignoring case and punctuation.
 
-    An item with fewer words than the window must appear whole and unchanged. One with fewer than `min_words` is no
-    evidence of a leak and matches nothing.
+    The window has `window` words, or is the whole item if that has fewer. The share is `substitutions` in `window`,
+    rounded down: by default 2 of 13 words, 1 of 7 to 12, and none of 6 or fewer.
     """
 
     window: int = 13
     substitutions: int = 2
-    min_words: int = 8
-    masks: tuple[str, ...] = ("1101111", "110010111")
+    mask_families: tuple[tuple[str, ...], ...] = MASK_FAMILIES
 
     def __post_init__(self) -> None:
-        placements = [
-            {start + offset for offset in _offsets(mask)}
-            for mask in self.masks
-            for start in range(self.window - len(mask) + 1)
-        ]
-        for changed in itertools.combinations(range(self.window), self.substitutions):
-            if not any(placement.isdisjoint(changed) for placement in placements):
-                raise ValueError(f"The masks would miss a window whose words {changed} are substituted.")
-        if min(map(len, self.masks)) > self.min_words:
-            raise ValueError(f"No mask fits into an item of {self.min_words} words.")
+        if not 0 <= self.substitutions < self.window <= BITMAP_BITS // 2:
+            raise ValueError(f"A window must be longer than its substitutions, and at most {BITMAP_BITS // 2} words.")
+        for size in range(1, self.window + 1):
+            self.masks(size)
+
+    def masks(self, size: int) -> tuple[str, ...]:
+        """The first family that misses no agreeing window of this size."""
+        for family in self.mask_families:
+            placed = [{start + at for at in _offsets(mask)} for mask in family for start in range(size - len(mask) + 1)]
+            changes = itertools.combinations(range(size), size * self.substitutions // self.window)
+            if all(any(seed.isdisjoint(changed) for seed in placed) for changed in changes):
+                return family
+        raise ValueError(f"Every family of masks would miss some window of {size} words.")
 
 
 def _offsets(mask: str) -> list[int]:
@@ -57,77 +68,154 @@ DEFAULT_RULE = OverlapRule()
 def find_contamination(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = DEFAULT_RULE) -> DataFrame:
     """For each row: `doc_id` and its `overlaps` with the `benchmark` (`item_id`, `text`), in order of position.
 
-    An overlap has `first_word` (from 0), `n_words`, `n_substituted` and `item_id`, and reaches from the first to the
-    last agreeing window of one alignment. Null and empty texts, on either side, overlap nothing. Repeated rows get
-    the same result, and a repeated item counts once; items that tie for a passage are all listed. A long text is
-    searched to its end and other columns are ignored. No documents give no rows, and no items no overlaps.
+    An overlap is a run of words that agreeing windows of one item cover. It has `first_word` (from 0), `n_words`,
+    `n_substituted` (words that differ from the item's in all those windows) and `item_id`. Items of every length count,
+    so filter on `n_words` if very short ones are no evidence to you.
+
+    Null and empty texts, on either side, overlap nothing. Repeated rows get the same result, and a repeated item counts
+    once; items that tie for a passage are all listed. A long text is searched to its end and other columns are
+    ignored. No documents give no rows, and no items no overlaps.
     """
-    overlaps = _overlaps(documents, benchmark, rule)
-    found = overlaps.groupBy("key").agg(F.array_sort(F.collect_set("overlap")).alias("overlaps"))
+    covered = _covered_blocks(documents, benchmark, rule)
+    found = _overlaps(covered).groupBy("key").agg(F.array_sort(F.collect_list("overlap")).alias("overlaps"))
     checked = documents.select(document_key().alias("key")).join(found, "key", "left")
     return checked.select("key.doc_id", F.coalesce("overlaps", F.array()).alias("overlaps"))
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = DEFAULT_RULE) -> DataFrame:
     """The rows, with all their columns, for which `find_contamination` finds no overlap."""
-    return without(documents, _overlaps(documents, benchmark, rule).select("key").distinct())
+    return without(documents, _covered_blocks(documents, benchmark, rule).select("key").distinct())
+
+
+class _Seeding:
+    """The masks for windows of the given `sizes`, and how much text around a seed its windows can take in.
+
+    A seed's context has `frame` words and starts `reach` words before it. The contexts of the seeds that start in one
+    `block` of words just fill a bitmap.
+    """
+
+    def __init__(self, rule: OverlapRule, sizes: list[int]) -> None:
+        self.sizes_of: dict[str, list[int]] = {}
+        for size in sizes:
+            for mask in rule.masks(size):
+                self.sizes_of.setdefault(mask, []).append(size)
+        self.reach = max(max(served) - len(mask) for mask, served in self.sizes_of.items())
+        self.frame = self.reach + max(sizes)
+        self.block = BITMAP_BITS + 1 - self.frame
+
+    def seeds(self, words: str, position: Column, wanted: Mapping[str, Column] | None = None) -> Column:
+        """A generator of one `seed` per mask, null if the mask is not `wanted` or does not fit."""
+
+        def seed(mask: str) -> Column:
+            under = [F.get(words, position + offset) for offset in _offsets(mask)]
+            applies = under[-1].isNotNull() & (wanted[mask] if wanted else True)
+            return F.when(applies, F.xxhash64(F.lit(int(mask, 2)), *under))
+
+        return F.explode(F.array(*map(seed, self.sizes_of))).alias("seed")
+
+    def around(self, words: Column, position: Column, length: int) -> Column:
+        """So many words from the start of a position's context on, null beyond the ends of the text."""
+        first = position - self.reach
+        return F.transform(F.sequence(first, first + length - 1), lambda at: F.get(words, at))
 
 
 def _words() -> Column:
     return F.regexp_extract_all(F.lower(whole_text()), F.lit(WORD), 0)
 
 
-def _seeds(worded: DataFrame, masks: tuple[str, ...]) -> DataFrame:
-    """The rows without their `words`, once for each `position` and the `seed` of each mask that fits there."""
-    position = F.col("position")
+def _each_position(worded: DataFrame) -> DataFrame:
+    return worded.withColumn("position", F.explode(F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)))))
 
-    def seed(mask: str) -> Column:
-        hashed = F.xxhash64(F.lit(int(mask, 2)), *[F.get("words", position + offset) for offset in _offsets(mask)])
-        return F.when(position + len(mask) <= F.size("words"), hashed)
 
-    last = F.greatest(F.size("words") - min(map(len, masks)), F.lit(0))
-    positions = worded.withColumn("position", F.explode(F.sequence(F.lit(0), last)))
-    return positions.withColumn("seed", F.explode(F.array(*map(seed, masks)))).drop("words").dropna(subset="seed")
+def _shifted(bits: Column, places: Column) -> Column:
+    return F.call_function("shiftleft", bits.cast("long"), places)
 
 
-def _overlaps(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
-    """`key` and `overlap`. Only documents with a hit are split into words a second time."""
-    items = computed_once(benchmark, item=struct_of(item_id="item_id", text_hash=F.xxhash64("text")), words=_words())
-    items = materialize(items.where(F.size("words") >= rule.min_words).dropDuplicates(["item"]))
-    item_seeds = _seeds(items.withColumn("length", F.size("words")), rule.masks)
-    item_seeds = sized_for_join(item_seeds.withColumnRenamed("position", "item_position"))
+def _union(bitmaps: Iterable[Column]) -> Column:
+    return reduce(lambda so_far, more: so_far.bitwiseOR(more), bitmaps)
 
-    hits = _seeds(computed_once(documents, key=document_key(), words=_words()), rule.masks).join(item_seeds, "seed")
-    alignment = struct_of(item="item", length="length", shift=F.col("position") - F.col("item_position"))
-    aligned = materialize(hits.groupBy("key").agg(F.collect_set(alignment).alias("alignments")))
+
+def _set_bits(bitmap: str) -> Column:
+    return F.filter(F.sequence(F.lit(0), F.lit(BITMAP_BITS - 1)), lambda bit: F.getbit(bitmap, bit) == 1)
+
+
+def _inside(context: str) -> Column:
+    """The bitmap of a context's places that lie within its text."""
+    nothing = F.lit(0).cast("long")
+    return F.aggregate(F.reverse(context), nothing, lambda bits, word: 2 * bits + word.isNotNull().cast("long"))
+
+
+def _covered_blocks(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Per `key`, `item_id` and `first_word`: bitmaps of the words from there on that are `covered`, and `agreed`."""
+    items = computed_once(benchmark, item_id="item_id", words=_words()).where(F.size("words") > 0)
+    items = materialize(items.withColumn("size", F.least(F.size("words"), F.lit(rule.window))))
+    seeding = _Seeding(rule, sorted(items.agg(F.collect_set("size")).first()[0]) or [rule.window])
+    wanted = {mask: F.col("size").isin(sizes) for mask, sizes in seeding.sizes_of.items()}
+    context = seeding.around(F.col("words"), F.col("position"), seeding.frame).alias("theirs")
+    seeded = _each_position(items).select("item_id", "size", context, seeding.seeds("words", F.col("position"), wanted))
+    seeded = seeded.dropna(subset="seed")
+
+    hits = _hits(documents, seeded.select("seed").distinct(), seeding)
+    sides = hits.withColumn("ours_inside", _inside("ours")), seeded.distinct().withColumn("inside", _inside("theirs"))
+    pairs = balanced_join(*sides, "seed", row_width=seeding.frame)
+    equal = [F.get("ours", at).eqNullSafe(F.get("theirs", at)).cast("long") for at in range(seeding.frame)]
+    compared = {
+        "inside": F.col("inside").bitwiseAND(F.col("ours_inside")),
+        "equal": _union(F.shiftleft(bit, at) for at, bit in enumerate(equal)),
+    }
+
+    def window_if_agreeing(start: int) -> Column:
+        window = F.shiftleft(_shifted(F.lit(1), F.col("size")) - 1, start)
+        substituted = F.col("size") - F.bit_count(window.bitwiseAND(F.col("equal")))
+        few = substituted * rule.window <= rule.substitutions * F.col("size")
+        return F.when(few & (window.bitwiseAND(F.col("inside")) == window), window).otherwise(0)
+
+    block = ["key", "item_id", "first_word"]
+    verified = computed_once(pairs, **compared, **{name: name for name in (*block, "offset", "size")})
+    windows = _union(map(window_if_agreeing, range(seeding.reach + 1)))
+    blocks = verified.withColumn("windows", windows).groupBy(*block)
+    bitmaps = {"covered": F.col("windows"), "agreed": F.col("windows").bitwiseAND(F.col("equal"))}
+    merged = [F.bit_or(_shifted(bits, F.col("offset"))).alias(name) for name, bits in bitmaps.items()]
+    return blocks.agg(*merged).where("covered != 0")
+
+
+def _hits(documents: DataFrame, item_seeds: DataFrame, seeding: _Seeding) -> DataFrame:
+    """`key`, `seed` and the context `ours`, which lies `offset` words after its block's `first_word`.
+
+    Only documents with a hit are split into words a second time, and only their blocks with a hit are cut out.
+    """
+    position = F.col("position")
+    positions = _each_position(computed_once(documents, key=document_key(), words=_words()))
+    seeds = positions.select("key", position, seeding.seeds("words", position)).dropna(subset="seed")
+    offset = position % seeding.block
+    in_blocks = balanced_join(seeds, item_seeds, "seed", "left_semi").groupBy("key", (position - offset).alias("start"))
+    marked = in_blocks.agg(F.bit_or(_shifted(F.lit(1), offset)).alias("offsets"))
+    suspects = materialize(marked.groupBy("key").agg(F.collect_list(F.struct("start", "offsets")).alias("blocks")))
 
     def passages(words: Column) -> Column:
-        def facing(alignment: Column) -> Column:
-            shift = alignment["shift"]
-            passage = F.transform(F.sequence(shift, shift + alignment["length"] - 1), lambda at: F.get(words, at))
-            return struct_of(item=alignment["item"], shift=shift, passage=passage)
-
-        return F.transform("alignments", facing)
-
-    texts = narrowed(documents.select(document_key().alias("key"), "text"), aligned.select("key"))
-    facing_items = texts.join(aligned, "key").select("key", F.inline(let(_words(), passages))).join(items, "item")
-    return _verified(facing_items, rule)
-
-
-def _verified(pairs: DataFrame, rule: OverlapRule) -> DataFrame:
-    """Compares each item's `words` with the `passage` that faces them, which is null beyond the document's ends."""
-    differences = F.zip_with("passage", "words", lambda ours, theirs: (ours != theirs).cast("int"))
-    compared = computed_once(pairs, key="key", item="item", shift="shift", differences=differences)
-    length = F.size("differences")
-    window = F.least(length, F.lit(rule.window))
-    allowed = F.when(length >= rule.window, rule.substitutions).otherwise(0)
-
-    def substituted(start: Column, count: Column) -> Column:
-        return F.aggregate(F.slice("differences", start + 1, count), F.lit(0), lambda so_far, one: so_far + one)
-
-    agreeing = F.filter(F.sequence(F.lit(0), length - window), lambda start: substituted(start, window) <= allowed)
-    windows = computed_once(compared, starts=agreeing, **{name: name for name in compared.columns})
-    first = F.array_min("starts")
-    n_words = F.array_max("starts") + window - first
-    extent = named(first_word=F.col("shift") + first, n_words=n_words, n_substituted=substituted(first, n_words))
-    return windows.where(F.size("starts") > 0).select("key", F.struct(*extent, "item.item_id").alias("overlap"))
+        def passage(block: Column) -> Column:
+            cut = seeding.around(words, block["start"], BITMAP_BITS)
+            return struct_of(first_word=block["start"] - seeding.reach, offsets=block["offsets"], passage=cut)
+
+        return F.transform("blocks", passage)
+
+    texts = narrowed(documents.select(document_key().alias("key"), "text"), suspects.select("key"))
+    return (
+        texts.join(suspects, "key")
+        .select("key", F.inline(let(_words(), passages)))
+        .withColumn("offset", F.explode(_set_bits("offsets")))
+        .withColumn("ours", F.slice("passage", F.col("offset") + 1, seeding.frame))
+        .select("key", "first_word", "offset", "ours", seeding.seeds("ours", F.lit(seeding.reach)))
+        .dropna(subset="seed")
+    )
+
+
+def _overlaps(covered: DataFrame) -> DataFrame:
+    """`key` and `overlap`: the covered words of each item, merged where they touch."""
+    bits = covered.repartition("key").withColumn("bit", F.explode(_set_bits("covered")))
+    words = bits.groupBy("key", "item_id", (F.col("first_word") + F.col("bit")).alias("word"))
+    run = F.col("word") - F.row_number().over(Window.partitionBy("key", "item_id").orderBy("word"))
+    runs = words.agg(F.max(F.getbit("agreed", "bit")).alias("agreed")).withColumn("run", run)
+    n_words, n_substituted = F.count("*").cast("int"), F.count_if(F.col("agreed") == 0).cast("int")
+    overlap = struct_of(first_word=F.min("word"), n_words=n_words, n_substituted=n_substituted, item_id="item_id")
+    return runs.groupBy("key", "item_id", "run").agg(overlap.alias("overlap"))

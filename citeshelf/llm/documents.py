@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeshelf.functions.columns import ColumnOrName, struct_of
-from citeshelf.operators.joins import fits_broadcast
+from citeshelf.operators.joins import fits_broadcast, lookup_join
 from citeshelf.sources.files import Location
 from citeshelf.sources.scratch import materialize
 
@@ -60,6 +60,17 @@ def sized_for_join(narrow: DataFrame) -> DataFrame:
     return F.broadcast(stored) if fits_broadcast(stored.count()) else stored.hint("merge")
 
 
+def balanced_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", row_width: int = 1) -> DataFrame:
+    """Stores the lookup and broadcasts it if it proves to be short. Otherwise both are shuffled, with hot keys salted.
+
+    A row of the lookup is as large as `row_width` narrow ones.
+    """
+    stored = materialize(lookup)
+    if fits_broadcast(row_width * stored.count()):
+        return rows.join(F.broadcast(stored), key, how)
+    return lookup_join(rows, stored.hint("merge"), key, how)
+
+
 def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows whose document is not named in the column `key` of `unwanted`."""
     return keyed(documents).join(sized_for_join(unwanted.select("key")), "key", "left_anti").select("row.*")

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 import re
+from itertools import groupby, product
 
 import pytest
 
@@ -19,30 +20,26 @@ def items(frame):
 
 def every_alignment(text: list[str], item: list[str]) -> list[tuple]:
     """The first word, length and substitutions of each overlap."""
-    window, allowed = (13, 2) if len(item) >= 13 else (len(item), 0)
-    found = []
-    for shift in range(-len(item), len(text)):
-
-        def substituted(start: int, count: int, shift: int = shift) -> int:
-            return sum(text[shift + at] != item[at] for at in range(start, start + count))
-
-        inside = range(max(-shift, 0), min(len(item), len(text) - shift) - window + 1)
-        if len(item) >= 8 and (starts := [start for start in inside if substituted(start, window) <= allowed]):
-            n_words = starts[-1] + window - starts[0]
-            found.append((shift + starts[0], n_words, substituted(starts[0], n_words)))
-    return found
+    window, covered, agreed = min(len(item), 13), set(), set()
+    for ours, theirs in product(range(len(text) - window + 1), range(len(item) - window + 1)):
+        equal = {ours + at for at in range(window) if text[ours + at] == item[theirs + at]}
+        if window - len(equal) <= 2 * window // 13:
+            covered.update(range(ours, ours + window))
+            agreed |= equal
+    runs = [list(run) for inside, run in groupby(range(len(text)), covered.__contains__) if inside]
+    return [(run[0], len(run), len(set(run) - agreed)) for run in runs]
 
 
 @pytest.mark.parametrize("broadcast_rows", [0, 10**6], ids=["shuffled", "broadcast"])
 def test_seeds_miss_nothing_that_trying_every_alignment_finds(documents, items, monkeypatch, broadcast_rows):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
     dice = random.Random(0)
-    benchmark = [dice.choices("abcd", k=size) for size in (5, 8, 12, 13, 14, 25, 40)]
+    benchmark = [["e"], ["f", "g"], [*"hih"], *(dice.choices("abcd", k=size) for size in (*range(4, 15), 25, 140))]
     texts = []
     for _ in range(120):
         item = dice.choice(benchmark)
         quoted = ["x" if dice.random() < 0.12 else word for word in item[dice.choice([0, 0, 3]) :]]
-        before, after = (dice.choices("abcd", k=dice.choice([0, 9])) for _ in range(2))
+        before, after = (dice.choices("abcd", k=dice.choice([0, 0, 9, 44])) for _ in range(2))
         texts.append([*before, *quoted, *after])
     expected = [
         (doc_id, sorted((*found, n) for n, item in enumerate(benchmark) for found in every_alignment(text, item)))
@@ -50,7 +47,7 @@ def test_seeds_miss_nothing_that_trying_every_alignment_finds(documents, items,
     ]
     found = find_contamination(documents(map(" ".join, texts)), items(enumerate(map(" ".join, benchmark))))
     assert rows_of(found) == expected
-    assert 30 < sum(bool(overlaps) for _, overlaps in expected) < 100
+    assert 30 < sum(bool(overlaps) for _, overlaps in expected) < len(texts)
 
 
 def test_exactly_the_sample_documents_that_quote_an_item_are_flagged(spark, sample_folder):
@@ -64,15 +61,27 @@ def test_exactly_the_sample_documents_that_quote_an_item_are_flagged(spark, samp
     assert rows_of(flagged, "doc_id", "item_ids") == sorted(row for row in quoting.items() if row[1]) != []
 
 
+def test_short_items_are_found_like_long_ones(documents, items):
+    seven, twelve = prose(1, 7), prose(2, 12).split()
+    texts = [f"{prose(3, 5)} {seven}", " ".join([*twelve[:6], "changed", *twelve[7:]]), " ".join(twelve[:10])]
+    found = find_contamination(documents(texts), items([(7, seven), (12, " ".join(twelve))]))
+    assert rows_of(found) == [(0, [(5, 7, 0, 7)]), (1, [(0, 12, 1, 12)]), (2, [])]
+
+
+def test_a_long_text_that_aligns_everywhere_is_one_overlap(documents, items):
+    found = find_contamination(documents(["0 " * 400_000]), items([(1, "0 " * 59)]))
+    assert rows_of(found) == [(0, [(0, 400_000, 0, 1)])]
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="would miss"):
-        OverlapRule(masks=("111111",))
+        OverlapRule(mask_families=(("111111",),))
 
 
 def test_odd_rows_and_empty_tables(documents, odd_documents, items):
     shouted = ", ".join(PLAIN.upper().split()[20:40])
     benchmark = items([(1, None), (2, ""), (3, "word"), (None, shouted), (None, shouted), (4, prose(3, 40))])
-    overlaps = {PLAIN: [(20, 20, 0, None)], prose(3, 40): [(0, 40, 0, 4)]}
+    overlaps = {PLAIN: [(20, 20, 0, None)], prose(3, 40): [(0, 40, 0, 4)], "Word": [(0, 1, 0, 3)]}
     assert rows_of(find_contamination(odd_documents, benchmark)) == in_order(
         (id, overlaps.get(text, [])) for id, text in ODD_ROWS
     )
