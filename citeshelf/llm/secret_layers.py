@@ -1,6 +1,8 @@
 """Decoders that each take one wrapping off parts of a text and remember where the result came from.
 
-Decoded bytes are held as Latin-1 text, one character per byte, so that binary layers are searched like any other.
+Decoded bytes are held as Latin-1 text, one character per byte, so that binary layers are searched like any other. An
+archive is inflated in overlapping windows, so all of it is read in bounded memory. An inner archive that runs past the
+end of a window reads on through that window's `sequel`.
 """
 
 from __future__ import annotations
@@ -11,10 +13,14 @@ import lzma
 import re
 import sys
 import zlib
+from array import array
 from bisect import bisect_left, bisect_right
-from collections.abc import Callable, Iterator
+from collections import deque
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
-from itertools import accumulate
+from functools import partial
+from itertools import accumulate, islice
 
 import zstandard
 
@@ -26,30 +32,46 @@ UNICODE_ESCAPE = (
     r"|&#[xX]([0-9A-Fa-f]{1,6});|&#(?P<decimal>[0-9]{1,7});"
 )
 # The shortest secret with its keyword has 14 bytes, which take 19 characters of base64.
-UTF16_RUN = r"(?:[\x20-\x7E]\x00){13,}[\x20-\x7E]"
-BASE64_RUN = r"(?:[A-Za-z0-9+/]{60,}\r?\n)+[A-Za-z0-9+/]*|[A-Za-z0-9+/_-]{19,}"
+UTF16_RUN = r"[\x20-\x7E](?:\x00[\x20-\x7E]){13,}"
+BASE64_RUN = r"(?=[A-Za-z0-9+/_-]{19})(?:(?:[A-Za-z0-9+/]{60,}\r?\n)+[A-Za-z0-9+/]*|[A-Za-z0-9+/_-]+)"
 
 # Something that every text with a layer holds. Valid for Python and for RE2.
 ANY_WRAPPING = "|".join([URL_ESCAPE, UNICODE_ESCAPE, UTF16_RUN, "[A-Za-z0-9+/_-]{19}"])
 
+WINDOW_BYTES = 2 << 20
+OVERLAP_BYTES = PIECE_BYTES = 64 << 10
+
+# Enough for a keyword or the header of a private key to stand in the clear beside an escape.
+MARGIN = 48
+
+_BETWEEN_KEYWORD_AND_VALUE = " :=\"'"
+_REST_OF_WORD_AND_VALUE = re.compile(f"([^ \n]*)[{_BETWEEN_KEYWORD_AND_VALUE}]*[^ \n]*")
+_LONGEST_ESCAPE = len(r"\U0010FFFF")
+
 # The bytes that streams of each compression format start with.
 _MAGIC = re.compile(
-    rb"(?P<gzip>\x1f\x8b\x08)|(?P<zlib>\x78[\x01\x5e\x9c\xda])|(?P<bzip2>BZh[1-9]1AY&SY)"
-    rb"|(?P<xz>\xfd7zXZ\x00)|(?P<zstd>\x28\xb5\x2f\xfd)"
+    r"(?P<gzip>\x1f\x8b\x08)|(?P<zlib>\x78[\x01\x5e\x9c\xda])|(?P<bzip2>BZh[1-9]1AY&SY)"
+    r"|(?P<xz>\xfd7zXZ\x00)|(?P<zstd>\x28\xb5\x2f\xfd)"
 )
 
 
 class _ZstdDecompressor:
-    """Zstandard with the interface of the standard library's decompressors."""
-
-    unused_data = b""
-
-    def decompress(self, data: memoryview, limit: int) -> bytes:
-        content = zstandard.ZstdDecompressor().stream_reader(data).read(limit)
-        if len(content) < limit:
-            frame = zstandard.ZstdDecompressor().decompressobj()
-            frame.decompress(data)
-            self.unused_data = frame.unused_data
+    """Zstandard with the interface of zlib. It has no output limit, so it is fed what yields a megabyte at most."""
+
+    STEP = 32
+
+    def __init__(self) -> None:
+        self._frame = zstandard.ZstdDecompressor().decompressobj()
+        self.eof, self.unconsumed_tail, self.unused_data = False, b"", b""
+
+    def decompress(self, data: bytes, limit: int) -> bytearray:
+        content, fed = bytearray(), 0
+        while fed < len(data) and len(content) < limit and not self.eof:
+            content += self._frame.decompress(data[fed : fed + self.STEP])
+            fed, self.eof = fed + self.STEP, self._frame.eof
+        self.unconsumed_tail = data[fed:]
+        if self.eof:
+            self.unused_data = self._frame.unused_data + self.unconsumed_tail
         return content
 
 
@@ -64,71 +86,156 @@ _DECOMPRESSORS = {
 
 @dataclass(frozen=True)
 class Layer:
-    """Decoded `text`. `origin` maps a span of it to the span that it was decoded from."""
+    """`text` from beneath the `encodings`. `origin` maps a span of it to the span that it was decoded from.
+
+    If only some characters were decoded, `changed` lists their positions. If the text stops at the end of a window,
+    `sequel` gives the rest in pieces.
+    """
 
-    encoding: str
+    encodings: tuple[str, ...]
     text: str
     origin: Callable[[int, int], Span]
-    complete: bool = True
-
-
-def unwrapped(text: str) -> Iterator[Layer]:
-    """The layers directly beneath the text's escapes, UTF-16 and base64."""
-    yield from _unescaped(text, "url", re.compile(URL_ESCAPE))
-    yield from _unescaped(text, "unicode", re.compile(UNICODE_ESCAPE))
-    if "\x00" in text:
-        yield from map(_narrowed, re.finditer(UTF16_RUN, text))
-    for run in re.finditer(BASE64_RUN, text):
-        # Letters that merely precede the encoded part shift its groups of four.
-        yield from (_base64_decoded(run, skipped) for skipped in range(4))
-
-
-def inflated(text: str, max_bytes: int) -> Iterator[Layer]:
-    """The compressed streams in a binary layer, up to `max_bytes` in all. All of a stream maps to all its input."""
-    data = text.encode("latin-1", "replace")
-    for magic in _MAGIC.finditer(data):
-        decompressor = _DECOMPRESSORS[magic.lastgroup]()
-        try:
-            content = decompressor.decompress(memoryview(data)[magic.start() :], max_bytes + 1)
-        except (zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError):
-            continue
-        span = magic.start(), len(data) - len(decompressor.unused_data)
-        yield Layer(magic.lastgroup, content.decode("latin-1"), lambda *_, span=span: span, len(content) <= max_bytes)
-        max_bytes = max(max_bytes - len(content), 0)
-
-
-def _unescaped(text: str, encoding: str, escape: re.Pattern) -> Iterator[Layer]:
-    """Each line that has escapes, whole, as a keyword may stand in the clear beside an escaped value."""
-    end = 0
-    while found := escape.search(text, end):
-        start = text.rfind("\n", 0, found.start()) + 1
-        end = line_break if (line_break := text.find("\n", found.end())) >= 0 else len(text)
-        yield _unescaped_line(text[start:end], start, encoding, escape)
-
-
-def _unescaped_line(line: str, offset: int, encoding: str, escape: re.Pattern) -> Layer:
-    positions, shifts = [], [0]
-
-    def character(found: re.Match) -> str:
+    changed: Sequence[int] | None = None
+    sequel: Callable[[], Iterator[str]] | None = None
+
+    def is_new(self, start: int, end: int) -> bool:
+        """Whether a span holds anything that the layer above did not show."""
+        return self.changed is None or bisect_left(self.changed, start) < bisect_left(self.changed, end)
+
+    def read_from(self, start: int) -> Iterator[str]:
+        for at in range(start, len(self.text), PIECE_BYTES):
+            yield self.text[at : at + PIECE_BYTES]
+        if self.sequel:
+            yield from self.sequel()
+
+    def continued(self, end: int, decode: Callable[..., Iterator[str]]) -> Callable[[], Iterator[str]] | None:
+        """The sequel of a layer that was decoded up to `end`, if that may be where the window cut it off."""
+        cut_off = self.sequel and end + _LONGEST_ESCAPE >= len(self.text)
+        return (lambda: decode(self.read_from(end))) if cut_off else None
+
+
+def unwrapped(layer: Layer) -> Iterator[Layer]:
+    """The layers directly beneath one's escapes, UTF-16, base64 and compressed streams, one at a time."""
+    for encoding, escape in (("url", URL_ESCAPE), ("unicode", UNICODE_ESCAPE)):
+        stretches = _escaped_stretches(layer, re.compile(escape))
+        yield from (_unescaped(layer, *span, encoding, escape) for span in stretches if layer.is_new(*span))
+    if "\x00" in layer.text:
+        yield from (_narrowed(layer, run) for run in re.finditer(UTF16_RUN, layer.text) if layer.is_new(*run.span()))
+    for run in re.finditer(BASE64_RUN, layer.text):
+        if layer.is_new(*run.span()):
+            # Letters that merely precede the encoded part shift its groups of four.
+            yield from (_base64_decoded(layer, run, skipped) for skipped in range(4))
+    if layer.encodings:
+        for magic in _MAGIC.finditer(layer.text):
+            yield from _windows(layer, magic.start(), magic.lastgroup)
+
+
+def _inflated(layer: Layer, start: int, kind: str) -> Iterator[tuple[str, int]]:
+    """A stream's content in pieces, each with the end of the input used so far. A damaged stream just stops."""
+    decompressor, end = _DECOMPRESSORS[kind](), start
+    with suppress(zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError):
+        for piece in layer.read_from(start):
+            data, end, flowing = piece.encode("latin-1", "replace"), end + len(piece), True
+            while flowing:
+                content = decompressor.decompress(data, PIECE_BYTES)
+                yield content.decode("latin-1"), end - len(decompressor.unused_data)
+                if decompressor.eof:
+                    return
+                data, flowing = getattr(decompressor, "unconsumed_tail", b""), bool(content)
+
+
+def _windows(layer: Layer, start: int, kind: str) -> Iterator[Layer]:
+    """All of a stream maps to all of its input, whose end a first pass finds."""
+
+    def pieces(skipped: int) -> Iterator[str]:
+        return (content for content, _ in islice(_inflated(layer, start, kind), skipped, None))
+
+    def origin(*_: int) -> Span:
+        return start, min(last[0][1], len(layer.text))
+
+    last, window = deque(_inflated(layer, start, kind), maxlen=1), ""
+    for number, piece in enumerate(pieces(0)):
+        if len(window) >= WINDOW_BYTES:
+            yield Layer((kind,), window, origin, sequel=partial(pieces, number))
+            window = window[-OVERLAP_BYTES:]
+        window += piece
+    yield Layer((kind,), window, origin)
+
+
+def _before_open_escape(text: str) -> int:
+    """Where to cut a text that goes on, so that no escape is cut."""
+    last = max(text.rfind(opener, -_LONGEST_ESCAPE) for opener in "%\\&")
+    return len(text) if last < 0 else last
+
+
+def _escaped_stretches(layer: Layer, escape: re.Pattern) -> list[Span]:
+    """The words that hold escapes, each with as much around it as a secret could take in, merged where they meet."""
+    text, stretches, done = layer.text, [], 0
+    limit = _before_open_escape(text) if layer.sequel else len(text)
+    while found := escape.search(text, done, limit):
+        first = max(done, *(text.rfind(gap, done, found.start()) + 1 for gap in " \n"))
+        while first > done and text[first - 1] in _BETWEEN_KEYWORD_AND_VALUE:
+            first -= 1
+        start = stretches.pop()[0] if stretches and stretches[-1][1] >= first - MARGIN else max(first - MARGIN, 0)
+        following = _REST_OF_WORD_AND_VALUE.match(text, found.end())
+        done = following.end(1)
+        stretches.append((start, min(max(done + MARGIN, following.end()), limit)))
+    return stretches
+
+
+def _character(found: re.Match) -> str:
+    return chr(min(int(found[found.lastindex], 10 if found.lastgroup == "decimal" else 16), sys.maxunicode))
+
+
+def _unescaped(layer: Layer, start: int, end: int, encoding: str, escape: str) -> Layer:
+    stretch, positions, shifts, blank_layers = layer.text[start:end], array("q"), array("q", [0]), 0
+    if encoding == "url" and not layer.sequel:
+        # Layers that only turn %25 into the % of the next escape show nothing, so they come off together.
+        blank_layers = min(len(found[1]) // 2 for found in re.finditer("%((?:25)*)[0-9A-Fa-f]{2}", stretch))
+        escape = escape.replace("%", f"%(?:25){{{blank_layers}}}")
+
+    def noted(found: re.Match) -> str:
         positions.append(found.start() - shifts[-1])
         shifts.append(shifts[-1] + len(found[0]) - 1)
-        return chr(min(int(found[found.lastindex], 10 if found.lastgroup == "decimal" else 16), sys.maxunicode))
+        return _character(found)
 
     def origin(*span: int) -> Span:
-        return tuple(offset + at + shifts[bisect_left(positions, at)] for at in span)
+        return tuple(start + at + shifts[bisect_left(positions, at)] for at in span)
 
-    return Layer(encoding, escape.sub(character, line), origin)
+    def decode(pieces: Iterator[str]) -> Iterator[str]:
+        held = ""
+        for piece in pieces:
+            held += piece
+            cut = _before_open_escape(held)
+            yield re.sub(escape, _character, held[:cut])
+            held = held[cut:]
+        yield re.sub(escape, _character, held)
 
+    encodings = (encoding,) * (blank_layers + 1)
+    return Layer(encodings, re.sub(escape, noted, stretch), origin, positions, layer.continued(end, decode))
 
-def _narrowed(run: re.Match) -> Layer:
-    return Layer("utf-16", run[0][::2], lambda start, end: (run.start() + 2 * start, run.start() + 2 * end - 1))
 
+def _narrowed(layer: Layer, run: re.Match) -> Layer:
+    def origin(start: int, end: int) -> Span:
+        return run.start() + 2 * start, run.start() + 2 * end - 1
 
-def _base64_decoded(run: re.Match, skipped: int) -> Layer:
+    def decode(pieces: Iterator[str]) -> Iterator[str]:
+        first = 1
+        for piece in pieces:
+            yield piece[first::2]
+            first = (first + len(piece)) % 2
+
+    return Layer(("utf-16",), run[0][::2], origin, sequel=layer.continued(run.end(), decode))
+
+
+def _from_base64(digits: str) -> str:
+    return base64.urlsafe_b64decode(digits[: len(digits) - (len(digits) % 4 == 1)] + "==").decode("latin-1")
+
+
+def _base64_decoded(layer: Layer, run: re.Match, skipped: int) -> Layer:
     lines = list(re.finditer(r"[^\r\n]+", run[0]))
     digits_before = [0, *accumulate(len(line[0]) for line in lines[:-1])]
     digits = "".join(line[0] for line in lines)[skipped:]
-    content = base64.urlsafe_b64decode(digits[: len(digits) - (len(digits) % 4 == 1)] + "==")
 
     def place(digit: int) -> int:
         line = bisect_right(digits_before, skipped + digit) - 1
@@ -137,4 +244,13 @@ def _base64_decoded(run: re.Match, skipped: int) -> Layer:
     def origin(start: int, end: int) -> Span:
         return place(8 * start // 6), place((8 * end - 1) // 6) + 1
 
-    return Layer("base64", content.decode("latin-1"), origin)
+    def decode(pieces: Iterator[str]) -> Iterator[str]:
+        held = digits
+        for piece in pieces:
+            more, open_group = re.match(r"[A-Za-z0-9+/_\r\n-]*", piece)[0], held[len(held) // 4 * 4 :]
+            held = open_group + "".join(more.split())
+            yield _from_base64(held)[len(_from_base64(open_group)) :]
+            if len(more) < len(piece):
+                return
+
+    return Layer(("base64",), _from_base64(digits), origin, sequel=layer.continued(run.end(), decode))

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import math
 import re
-from collections import deque
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -15,10 +15,7 @@ from pyspark.sql import DataFrame
 
 from citeshelf.llm.batches import vectorized
 from citeshelf.llm.documents import whole_text
-from citeshelf.llm.secret_layers import ANY_WRAPPING, Layer, Span, inflated, unwrapped
-
-MAX_INFLATED_BYTES = 32 << 20
-UNSCANNED = "unscanned"
+from citeshelf.llm.secret_layers import ANY_WRAPPING, Layer, Span, unwrapped
 
 
 class Rule(NamedTuple):
@@ -36,7 +33,7 @@ RULES = (
     Rule("private_key", r"(-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----)"),
     Rule("url_password", r"://[A-Za-z0-9._~-]+:([A-Za-z0-9._~!$&*+=-]+)@", 6),
 )
-KINDS = (*(rule.kind for rule in RULES), UNSCANNED)
+KINDS = tuple(rule.kind for rule in RULES)
 
 _WORTH_SCANNING = "|".join([*(rule.pattern for rule in RULES), ANY_WRAPPING])
 
@@ -48,7 +45,7 @@ class Finding(NamedTuple):
     layers: list[str]
 
 
-def scan_secrets(documents: DataFrame, max_inflated_bytes: int = MAX_INFLATED_BYTES) -> DataFrame:
+def scan_secrets(documents: DataFrame) -> DataFrame:
     """For each row: `doc_id` and its `findings`, as `find_secrets` lists them. Nothing is shuffled.
 
     A null or empty text has none, and repeated rows get the same. A long text is scanned to its end, other columns are
@@ -58,46 +55,51 @@ def scan_secrets(documents: DataFrame, max_inflated_bytes: int = MAX_INFLATED_BY
     def scan(texts: pa.Array) -> list:
         findings = [[] for _ in range(len(texts))]
         for at in np.flatnonzero(pc.match_substring_regex(texts, _WORTH_SCANNING).to_numpy(zero_copy_only=False)):
-            findings[at] = find_secrets(texts[at].as_py(), max_inflated_bytes)
+            findings[at] = find_secrets(texts[at].as_py())
         return [findings]
 
     scanned = vectorized(scan, "findings array<struct<kind: string, start: long, end: long, layers: array<string>>>")
     return documents.select("doc_id", scanned(whole_text())["findings"].alias("findings"))
 
 
-def find_secrets(text: str, max_inflated_bytes: int = MAX_INFLATED_BYTES) -> list[Finding]:
+def find_secrets(text: str) -> list[Finding]:
     """The secrets of one text by start, kind and end, each with the fewest `layers` that hide it, outermost first.
 
-    Spans count code points of `text` and exclude their end. Layers are unwrapped until no new one appears; one with
-    the content and origin of an earlier layer is a cycle and is not followed. If archives in the text expand beyond
-    `max_inflated_bytes`, the one at which that happens is itself a finding, of the kind UNSCANNED.
+    Spans count code points of `text` and exclude their end. Layers are unwrapped until no new one appears. One that
+    equals a layer above it is a cycle, one with the content and origin of an earlier one is a repeat, and neither is
+    followed. The worklist holds one layer per depth, so archives of any size cost time but little memory.
     """
     found: dict[tuple[int, int, int], list[str]] = {}
-    seen: set[tuple[Span, bytes]] = set()
-    worklist: deque[tuple[Layer, ...]] = deque([()])
+    worklist = [((), iter([Layer((), text, lambda *span: span)]), {})]
     while worklist:
-        nesting = worklist.popleft()
-        content = nesting[-1].text if nesting else text
-        cut_short = [(UNSCANNED, (0, len(content)))] if nesting and not nesting[-1].complete else []
-        for kind, span in [*_matches(content), *cut_short]:
-            start, end = _in_original(span, nesting)
-            found.setdefault((start, KINDS.index(kind), end), [layer.encoding for layer in nesting])
-
-        archives = list(inflated(content, max_inflated_bytes)) if nesting else []
-        max_inflated_bytes = max(max_inflated_bytes - sum(len(archive.text) for archive in archives), 0)
-        for layer in filter(lambda layer: layer.text, [*unwrapped(content), *archives]):
-            digest = xxhash.xxh128_digest(layer.text.encode(errors="surrogatepass"))
-            identity = _in_original((0, len(layer.text)), (*nesting, layer)), digest
-            if identity not in seen:
-                seen.add(identity)
-                worklist.append((*nesting, layer))
+        above, layers, depths_seen = worklist[-1]
+        layer = next(layers, None)
+        if layer is None:
+            worklist.pop()
+            continue
+        if not layer.text or any(layer.text == outer.text for outer in above):
+            continue
+        nesting = (*above, layer)
+        encodings = [encoding for outer in nesting for encoding in outer.encodings]
+        digest = xxhash.xxh128_digest(layer.text.encode(errors="surrogatepass"))
+        identity = _in_original((0, len(layer.text)), nesting), digest
+        if layer.sequel:
+            # Equal windows may go on differently, and what lay beneath one need not be remembered after it.
+            depths_seen = {}
+        if depths_seen.get(identity, math.inf) > len(encodings):
+            depths_seen[identity] = len(encodings)
+            for kind, span in _matches(layer):
+                start, end = _in_original(span, nesting)
+                place = start, KINDS.index(kind), end
+                found[place] = min(found.get(place, encodings), encodings, key=len)
+            worklist.append((nesting, iter(unwrapped(layer)), depths_seen))
     return [Finding(KINDS[kind], start, end, layers) for (start, kind, end), layers in sorted(found.items())]
 
 
-def _matches(text: str) -> Iterator[tuple[str, Span]]:
+def _matches(layer: Layer) -> Iterator[tuple[str, Span]]:
     for rule in RULES:
-        for match in re.finditer(rule.pattern, text, re.ASCII):
-            if len(match[1]) >= rule.min_length:
+        for match in re.finditer(rule.pattern, layer.text, re.ASCII):
+            if len(match[1]) >= rule.min_length and layer.is_new(*match.span()):
                 yield rule.kind, match.span(1)
 
 

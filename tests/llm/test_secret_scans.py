@@ -10,16 +10,16 @@ import lzma
 import random
 import re
 import zlib
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import pytest
 import zstandard
 
-from citeshelf.llm import reports, secret_scans
+from citeshelf.llm import reports, secret_layers, secret_scans
 from citeshelf.llm.secret_layers import Layer
-from citeshelf.llm.secret_scans import UNSCANNED, find_secrets, scan_secrets
+from citeshelf.llm.secret_scans import RULES, find_secrets, scan_secrets
 from tests.comparing import in_order, rows_of
-from tests.llm.texts import ODD_ROWS, table_rows
+from tests.llm.texts import ODD_ROWS, prose, table_rows
 
 SECRET = b'token = "made.up.value"'
 
@@ -80,14 +80,64 @@ def test_spans_lead_back_to_the_characters_that_hold_the_secret():
 
 
 def test_a_layer_that_decodes_to_itself_is_not_followed(monkeypatch):
-    monkeypatch.setattr(secret_scans, "unwrapped", lambda text: [Layer("swap", text.swapcase(), lambda *span: span)])
+    def swapped(layer: Layer) -> list[Layer]:
+        return [Layer(("swap",), layer.text.swapcase(), lambda *span: span)]
+
+    monkeypatch.setattr(secret_scans, "unwrapped", swapped)
     assert find_secrets("akia0123456789ab") == [("access", 0, 16, ["swap"])]
 
 
-def test_an_archive_that_is_too_large_to_open_is_reported():
-    bomb = base64.b64encode(gzip.compress(bytes(100_000) + SECRET)).decode()
-    assert [finding.kind for finding in find_secrets(bomb)] == ["assign"]
-    assert [finding.kind for finding in find_secrets(bomb, max_inflated_bytes=1000)] == [UNSCANNED]
+@pytest.fixture
+def scanned(monkeypatch) -> list[int]:
+    """The length of each layer that gets searched."""
+    lengths, matches = [], secret_scans._matches
+    monkeypatch.setattr(secret_scans, "_matches", lambda layer: lengths.append(len(layer.text)) or matches(layer))
+    return lengths
+
+
+def test_a_huge_archive_is_read_to_its_end_in_windows_and_so_is_the_next(scanned):
+    huge, small = (base64.b64encode(gzip.compress(bytes(padding) + SECRET)).decode() for padding in (33 << 20, 99))
+    found = find_secrets(f"{huge} {small}")
+    assert [(finding.kind, finding.start) for finding in found] == [("assign", 0), ("assign", len(huge) + 1)]
+    assert max(scanned) < 3 << 20
+
+
+@pytest.mark.parametrize("inner", ["zstd", "base64 xz", "url bzip2", "unicode gzip", "utf-16 base64 zlib"])
+def test_an_inner_archive_is_followed_across_the_windows_of_the_outer(monkeypatch, inner):
+    for name, size in {"WINDOW_BYTES": 500, "OVERLAP_BYTES": 100, "PIECE_BYTES": 101}.items():
+        monkeypatch.setattr(secret_layers, name, size)
+    wrapped = prose(0, 2000).encode() + b" " + SECRET
+    for layer in reversed(layers := ["base64", "gzip", *inner.split()]):
+        wrapped = WRAPPERS[layer](wrapped)
+    assert [finding.layers for finding in find_secrets(wrapped.decode()) if finding.kind == "assign"] == [layers]
+
+
+@pytest.mark.parametrize(
+    ("padding", "escape"),
+    [("x" * 200_000, "%" + "25" * 249 + "3D"), ("word " * 40_000, "\\" + "x5c" * 249 + "x3d")],
+    ids=["url", "unicode"],
+)
+def test_deep_nesting_does_not_rescan_a_long_line(scanned, padding, escape):
+    (finding,) = [found for found in find_secrets(f"{padding}token{escape}made.up.value") if found.kind == "assign"]
+    assert len(finding.layers) == 250 and sum(scanned) < 6 * len(padding)
+
+
+def test_spans_are_those_of_unescaping_whole_texts_until_nothing_changes():
+    parts = ["token", "%74oken", "=", "%3D", "%253d", " ", " " * 60, "\n", "%20", "made.up.", "made%2Eup%252E"]
+    parts += ["x. " * 30]
+    dice = random.Random(0)
+    for _ in range(2000):
+        text = "".join(dice.choices(parts, k=20))
+        letters, before = [(letter, at, at + 1) for at, letter in enumerate(text)], None
+        leftmost, overlapping = set(), set()
+        while (layer := "".join(letter for letter, _, _ in letters)) != before:
+            for spans, pattern in ((leftmost, RULES[0].pattern), (overlapping, f"(?={RULES[0].pattern})")):
+                values = [found.span(1) for found in re.finditer(pattern, layer) if len(found[1]) >= 8]
+                spans |= {(letters[start][1], letters[end - 1][2]) for start, end in values}
+            units = re.finditer("(?s)%[0-9A-Fa-f]{2}|.", layer)
+            letters = [(unquote(unit[0]), letters[unit.start()][1], letters[unit.end() - 1][2]) for unit in units]
+            before = layer
+        assert leftmost <= {(finding.start, finding.end) for finding in find_secrets(text)} <= overlapping, repr(text)
 
 
 def base_digest(doc_id: int, text: str | None) -> tuple:
