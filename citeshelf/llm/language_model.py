@@ -1,15 +1,15 @@
 """Training the maximum-entropy language model on a cluster, and scoring documents with it.
 
-A token's probability is that of its outcome in context, times the token's share of the outcome. Shares come from exact
-counts of all training tokens, a table that grows with the corpus: its head is broadcast and its tail is joined.
+A token's probability is that of its path in context, times the token's share of the path's count. The counts are exact
+and cover all training tokens, a table that grows with the corpus: its head is broadcast and its tail is joined.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -21,55 +21,56 @@ from citeshelf.functions.columns import named
 from citeshelf.functions.numbers import or_zero
 from citeshelf.llm.batches import SLICE_BYTES, distinct, map_partitions, offsets_of, vectorized
 from citeshelf.llm.documents import whole_text
-from citeshelf.llm.maxent import CONTEXT_TOKENS, OUTCOMES, OWN_OUTCOMES, WIDTH, Vocabulary, Weights, pools_of, tokenize
-from citeshelf.sources.scratch import materialize
+from citeshelf.llm.maxent import PATHS, WIDTH, Ascent, Examples, Weights, hashes_of, paths_of, tokenize
+from citeshelf.operators.joins import lookup_join
+from citeshelf.sources.scratch import in_portions, materialize
 
 SMOOTHING = 0.1
 BROADCAST_TOKENS = 250_000
-TABLE_BITS = 17
-MIXING_STEPS = 2
-BLOCK_ROWS = 64
+TABLE_BITS = 16
+STEPS = 6
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`counts` has `token` and `count` for the `n_types` different tokens among the `n_tokens` of the training."""
+    """`counts` has `token` and `count` for the `n_types` different tokens among the `n_tokens` of the training.
+
+    `frequent` repeats the highest counts, which spares their tokens a join and has no effect on any score.
+    """
 
     counts: DataFrame
     n_tokens: int
     n_types: int
-    vocabulary: Broadcast[Vocabulary]
+    frequent: Broadcast[dict[str, int]]
+    mass: Broadcast[np.ndarray]
     table: Broadcast[np.ndarray]
 
 
 def train_language_model(
-    documents: DataFrame,
-    table_bits: int = TABLE_BITS,
-    mixing_steps: int = MIXING_STEPS,
-    broadcast_tokens: int = BROADCAST_TOKENS,
+    documents: DataFrame, table_bits: int = TABLE_BITS, steps: int = STEPS, broadcast_tokens: int = BROADCAST_TOKENS
 ) -> LanguageModel:
-    """Counts all tokens and learns from each once, by iterative parameter mixing (McDonald et al., 2010).
+    """Counts all tokens and learns from each once, in a table of `2 ** table_bits` rows.
 
-    In each of the `mixing_steps`, every task takes gradient steps on a part of its texts, starting from the shared
-    table of `2 ** table_bits` rows, and the changes are averaged. Weights therefore depend somewhat on partitioning;
-    counts do not. A null text is empty, repeated rows count each time, tokens of equal count rank by spelling, and no
-    rows give a uniform model.
+    A hash deals each text to one of the `steps`. In a step all tasks use the same weights and their gradients are
+    summed, so the model does not depend on partitioning or row order. A null text is empty, repeated rows count each
+    time, a long text is read to its end, other columns are ignored, and no rows give a uniform model.
     """
     context = documents.sparkSession.sparkContext
     texts = documents.select(whole_text().alias("text"))
-    tallies = map_partitions(texts, _count_tokens, "token string, pool int, count long", 4 * SLICE_BYTES)
-    counts = materialize(tallies.groupBy("token", "pool").agg(F.sum("count").alias("count")))
-    pools = counts.groupBy("pool").agg(F.sum("count").alias("tokens"), F.count("*").alias("types")).collect()
-    vocabulary = context.broadcast(_vocabulary(_most_frequent(counts, max(broadcast_tokens, CONTEXT_TOKENS)), pools))
-
-    table = context.broadcast(np.zeros((max(1 << table_bits, BLOCK_ROWS), WIDTH), np.float32))
-    for step in range(mixing_steps):
-        part = texts.where(F.pmod(F.xxhash64("text"), F.lit(mixing_steps)) == step)
-        mixed = table.value + _mean_change(part, vocabulary, table)
+    tallies = map_partitions(texts, _count_tokens, "token string, path int, count long", 4 * SLICE_BYTES)
+    counts = materialize(tallies.groupBy("token", "path").agg(F.sum("count").alias("count")))
+    paths, tokens, types = map(np.asarray, counts.groupBy("path").agg(F.sum("count"), F.count("*")).toArrow().columns)
+    # Every path keeps room for a token that was never seen.
+    mass = context.broadcast(np.bincount(paths, tokens + SMOOTHING * types, PATHS) + SMOOTHING)
+
+    ascent = Ascent(1 << table_bits)
+    table = context.broadcast(ascent.table)
+    for part in in_portions(texts, "text", steps):
+        ascent.step(*_summed_tallies(part, table, mass))
         table.unpersist()
-        table = context.broadcast(mixed)
-    n_tokens, n_types = sum(pool.tokens for pool in pools), sum(pool.types for pool in pools)
-    return LanguageModel(counts.drop("pool"), n_tokens, n_types, vocabulary, table)
+        table = context.broadcast(ascent.table)
+    frequent = context.broadcast(_most_frequent(counts, broadcast_tokens))
+    return LanguageModel(counts.drop("path"), int(tokens.sum()), int(types.sum()), frequent, mass, table)
 
 
 def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -79,25 +80,23 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     end of a text is a token, and the only one of a null or empty text. Repeated rows get the same result. A long text
     is scored to its end, other columns are ignored, and an empty table gives no rows.
     """
-    vocabulary, table = model.vocabulary, model.table
+    frequent, mass, table = model.frequent, model.mass, model.table
 
     def read(texts: pa.Array) -> list:
-        known = vocabulary.value
-        examples = known.examples(texts)
-        tokens, unlisted = examples.tokens, examples.rank < 0
-        outcomes = Weights(table.value, known.mass).log10_probabilities(examples)
-        per_count = outcomes - np.log10(known.mass[examples.outcome])
-        log_counts = np.log10(np.append(known.counts, 0) + SMOOTHING)[examples.rank]
-        bounds = offsets_of(tokens.sums(unlisted.astype(np.int64)))
-        rare = pa.LargeListArray.from_arrays(bounds, tokens.strings.filter(unlisted))
-        return [tokens.counts, tokens.sums(per_count), tokens.sums(log_counts), rare]
+        examples = Examples.of(texts)
+        tokens, words = examples.tokens, examples.words.to_numpy(zero_copy_only=False)
+        counts = np.fromiter(map(frequent.value.get, words, repeat(0)), np.int64, len(words))[examples.word]
+        per_count = Weights(table.value, mass.value).log10_probabilities(examples) - np.log10(mass.value[examples.path])
+        bounds = offsets_of(tokens.sums((counts == 0).astype(np.int64)))
+        rare = pa.LargeListArray.from_arrays(bounds, tokens.strings.filter(counts == 0))
+        return [tokens.counts, tokens.sums(per_count), tokens.sums(np.log10(counts + SMOOTHING)), rare]
 
     reading = vectorized(read, "n_tokens long, per_count double, log_counts double, rare array<string>")(whole_text())
     rows = documents.select("doc_id", reading.alias("reading")).select("doc_id", "reading.*")
     rows = materialize(rows.withColumns({"row": F.monotonically_increasing_id(), "n_rare": F.size("rare")}))
 
     # So far rare tokens have counted as unseen. Those that the full table has are corrected here.
-    seen = rows.select("row", F.explode("rare").alias("token")).join(model.counts.hint("merge"), "token")
+    seen = lookup_join(rows.select("row", F.explode("rare").alias("token")), model.counts.hint("merge"), "token")
     gain = F.log10(F.col("count") + SMOOTHING) - math.log10(SMOOTHING)
     corrections = seen.groupBy("row").agg(F.count("*").alias("n_seen"), F.sum(gain).alias("gain"))
     log_counts = F.col("log_counts") + or_zero("gain")
@@ -112,58 +111,29 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
 def _count_tokens(batches: Iterator[list[pa.Array]]) -> Iterator[list]:
     for (texts,) in batches:
         words, word_of_token = distinct(tokenize(texts).strings)
-        yield [words, pools_of(words), np.bincount(word_of_token)]
+        yield [words, paths_of(words, hashes_of(words)), np.bincount(word_of_token)]
 
 
-def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
-    """The first rows by count and then by token. A histogram of the counts first rules out the long tail."""
+def _most_frequent(counts: DataFrame, limit: int) -> dict[str, int]:
+    """The counts of at most `limit` tokens: those of as many of the highest octaves as fit."""
     octaves = counts.groupBy(F.floor(F.log2("count"))).agg(F.min("count"), F.count("*"))
-    taken, floor = 0, 0
-    for _, floor, tokens in sorted(octaves.collect(), reverse=True):
+    taken, floor = 0, math.inf
+    for _, lowest, tokens in sorted(octaves.collect(), reverse=True):
         taken += tokens
-        if taken >= limit:
-            break
-    return counts.where(F.col("count") >= floor).orderBy(F.desc("count"), "token").limit(limit).toArrow()
-
+        if taken <= limit:
+            floor = lowest
+    return dict(zip(*counts.where(F.col("count") >= floor).select("token", "count").toArrow().to_pydict().values()))
 
-def _vocabulary(frequent: pa.Table, pools: list) -> Vocabulary:
-    """A pool's mass is that of its tokens without an outcome of their own, and of one unseen token."""
-    counts = frequent["count"].to_numpy()
-    own = counts[:OWN_OUTCOMES] + SMOOTHING
-    mass = np.zeros(OUTCOMES)
-    mass[: len(own)], mass[OWN_OUTCOMES:] = own, SMOOTHING
-    for pool, tokens, types in pools:
-        mass[OWN_OUTCOMES + pool] += tokens + SMOOTHING * types
-    np.subtract.at(mass, OWN_OUTCOMES + frequent["pool"].to_numpy()[: len(own)], own)
-    order = np.argsort(-mass, kind="stable")
-    return Vocabulary(frequent["token"].combine_chunks(), counts, np.argsort(order), mass[order])
 
+def _summed_tallies(texts: DataFrame, table: Broadcast[np.ndarray], mass: Broadcast[np.ndarray]) -> list[np.ndarray]:
+    """The rows that the texts touch, and their `Weights.tallies` over all tasks: one table's worth at most."""
 
-def _mean_change(texts: DataFrame, vocabulary: Broadcast[Vocabulary], table: Broadcast[np.ndarray]) -> np.ndarray:
-    """What the tasks learn from the texts, each row averaged by how often a task visited it.
-
-    Changes are summed in blocks of rows across the cluster, so only one table's worth reaches the caller.
-    """
+    def tally(batches: Iterator[list[pa.Array]]) -> Iterator[list]:
+        observed, expected = Weights(table.value, mass.value).tallies(Examples.of(batch) for (batch,) in batches)
+        touched = np.flatnonzero(observed.any(axis=1))
+        yield [touched, *np.hstack([observed[touched], expected[touched]]).T.astype(np.float32, order="C")]
 
-    def learn(batches: Iterator[list[pa.Array]]) -> Iterator[list]:
-        weights = Weights(table.value.copy(), vocabulary.value.mass)
-        for (batch,) in batches:
-            weights.learn(vocabulary.value.examples(batch))
-        visits = weights.visits.astype(np.float32)[:, None]
-        blocks = np.hstack([(weights.table - table.value) * visits, visits]).reshape(-1, BLOCK_ROWS * (WIDTH + 1))
-        touched = np.flatnonzero(blocks.any(axis=1))
-        yield [touched, [blocks[block].tobytes() for block in touched]]
-
-    def add_up(batches: Iterator[list[pa.Array]]) -> Iterator[list]:
-        sums = defaultdict(lambda: np.zeros(BLOCK_ROWS * (WIDTH + 1)))
-        for blocks, changes in batches:
-            for block, change in zip(blocks.to_pylist(), changes):
-                sums[block] += np.frombuffer(change.as_buffer(), np.float32)
-        yield [list(sums), [change.astype(np.float32).tobytes() for change in sums.values()]]
-
-    fields = "block long, change binary"
-    summed = map_partitions(map_partitions(texts, learn, fields).repartition("block"), add_up, fields)
-    total = np.zeros((len(table.value), WIDTH + 1), np.float32)
-    for block, change in summed.collect():
-        total[block * BLOCK_ROWS :][:BLOCK_ROWS] = np.frombuffer(change, np.float32).reshape(BLOCK_ROWS, -1)
-    return total[:, :WIDTH] / np.maximum(total[:, WIDTH:], 1)
+    cells = [f"{kind}{column}" for kind in ("observed", "expected") for column in range(WIDTH)]
+    partial = map_partitions(texts, tally, ", ".join(["row long", *(f"{cell} float" for cell in cells)]))
+    rows, *sums = partial.groupBy("row").agg(*[F.sum(cell).cast("float") for cell in cells]).toArrow().columns
+    return [np.asarray(rows), *np.hsplit(np.column_stack(sums), 2)]

@@ -1,40 +1,36 @@
-"""A hashed maximum-entropy model of the next token, with a class-factored softmax.
+"""A hashed maximum-entropy model of the next token, with a class-factored softmax over the whole vocabulary.
 
-A token is one of OUTCOMES: the most frequent tokens have an outcome each, and the others are pooled by their last two
-letters. Outcomes form WIDTH classes of WIDTH members, so a prediction is two small softmaxes, one for the class and
-one for the member. Each context feature hashes to a row of the weight table for either softmax.
+A token is predicted by four softmaxes: its class by last letter, its subclass by last two letters, its group by hash,
+and the token itself among those of its group. Each choice has the log of its training count as a bias. Each context
+feature, made of the hashes of the earlier tokens themselves, adds a row of the weight table to each softmax. In the
+last one a token takes the column that its hash names, so all tokens are treated alike however rare they are. Tokens
+whose columns collide share their weights but not their biases, and the softmax is normalised exactly over all of them.
 """
 
 from __future__ import annotations
 
-import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 from citeshelf.llm.batches import Tokens, distinct
 
 WIDTH = 16
-OUTCOMES = WIDTH * WIDTH
-POOLS = 96
-OWN_OUTCOMES = OUTCOMES - POOLS
-
-# In a context, a token beyond the most frequent ones is known only by its pool.
-CONTEXT_TOKENS = 4096
+LEVELS = 4
+PATHS = WIDTH**LEVELS
 
 # The distances of the earlier tokens that make up each feature: bigram, trigram and two skip bigrams.
 FEATURES = ((1,), (1, 2), (2,), (3,))
 
-BATCH_TOKENS = 2048
-FIRST_STEP = 0.1
-STEP_DECAY = 0.02
+STEP_SIZE = 0.5
+PRIOR_CURVATURE = 4.0
+BATCH_TOKENS = 1 << 16
 
-_MIX = np.uint64(0x9E3779B97F4A7C15)
-_COLUMNS = np.arange(WIDTH)
+MIX = 0x9E3779B97F4A7C15
 
 
 def tokenize(texts: pa.Array) -> Tokens:
@@ -42,98 +38,97 @@ def tokenize(texts: pa.Array) -> Tokens:
     return Tokens.of(pc.ascii_lower(texts))
 
 
-def pools_of(tokens: pa.Array) -> np.ndarray:
-    endings, ending_of_token = distinct(pc.utf8_slice_codeunits(tokens, -2))
-    return np.array([zlib.crc32(ending.encode()) % POOLS for ending in endings.to_pylist()], np.int32)[ending_of_token]
+def hashes_of(strings: pa.Array) -> np.ndarray:
+    encoded = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh64_intdigest, encoded), np.uint64, len(strings))
+
+
+def paths_of(words: pa.Array, hashes: np.ndarray) -> np.ndarray:
+    """Each word's column in the four softmaxes, as the digits of a number."""
+    path = np.zeros(len(words), np.uint64)
+    for letters in (1, 2):
+        endings, ending_of_word = distinct(pc.utf8_slice_codeunits(words, -letters))
+        path = path * WIDTH + (hashes_of(endings) % WIDTH)[ending_of_word]
+    return (path * WIDTH**2 + hashes % WIDTH**2).astype(np.int32)
 
 
 @dataclass(frozen=True)
 class Examples:
-    """One prediction for each token: its `rank` in the vocabulary, its `outcome` and its hashed `contexts`."""
+    """One prediction for each token: its index `word` among the different `words`, its `path` and its `contexts`."""
 
     tokens: Tokens
-    rank: np.ndarray
-    outcome: np.ndarray
+    words: pa.Array
+    word: np.ndarray
+    path: np.ndarray
     contexts: np.ndarray
 
-
-@dataclass(frozen=True)
-class Vocabulary:
-    """The most frequent training `tokens` in order, their `counts`, and the smoothed count of every outcome.
-
-    Outcomes are numbered by that `mass`, so that a class holds outcomes of like frequency. `numbering` gives the
-    numbers of the tokens' own outcomes, and then those of the pools.
-    """
-
-    tokens: pa.Array
-    counts: np.ndarray
-    numbering: np.ndarray
-    mass: np.ndarray
-
-    @cached_property
-    def _ranks(self) -> dict[str, int]:
-        return {token: rank for rank, token in enumerate(self.tokens.to_pylist())}
-
-    def examples(self, texts: pa.Array) -> Examples:
-        """The rank of a token that is not listed is -1."""
+    @classmethod
+    def of(cls, texts: pa.Array) -> Examples:
         tokens = tokenize(texts)
-        words, word_of_token = distinct(tokens.strings)
-        rank = np.fromiter(map(self._ranks.get, words.to_numpy(zero_copy_only=False), repeat(-1)), np.int64, len(words))
-        pool = pools_of(words)
-        outcome = self.numbering[np.where((rank >= 0) & (rank < OWN_OUTCOMES), rank, OWN_OUTCOMES + pool)]
-        identity = 1 + np.where((rank >= 0) & (rank < CONTEXT_TOKENS), rank, CONTEXT_TOKENS + pool).astype(np.uint64)
-
-        identities = identity[word_of_token]
-        position = np.arange(len(identities)) - tokens.bounds[tokens.owners]
-        contexts = np.empty((len(FEATURES), len(identities)), np.uint64)
+        words, word = distinct(tokens.strings)
+        hashes = hashes_of(words)
+        identities, position = hashes[word], np.arange(len(word)) - tokens.bounds[tokens.owners]
+        contexts = np.empty((len(FEATURES), len(word)), np.uint64)
         for number, distances in enumerate(FEATURES):
-            hashed = np.uint64(number + 1)
+            contexts[number] = number + 1
             for distance in distances:
-                hashed = (hashed << np.uint64(16)) + np.roll(identities, distance) * (position >= distance)
-            contexts[number] = hashed << np.uint64(8)
-        return Examples(tokens, rank[word_of_token], outcome[word_of_token], contexts)
+                contexts[number] = (contexts[number] + np.roll(identities, distance) * (position >= distance)) * MIX
+        return cls(tokens, words, word, paths_of(words, hashes)[word], contexts)
 
 
 class Weights:
-    """The weight table, on top of the outcomes' frequencies as a fixed bias. All zeros is the unigram model."""
+    """The weight table, on top of biases from the smoothed count, or `mass`, of each path. Zeros give the unigram."""
 
     def __init__(self, table: np.ndarray, mass: np.ndarray) -> None:
         self.table = table
-        self.visits = np.zeros(len(table))
         self._shift = np.uint64(65 - len(table).bit_length())
-        by_class = np.maximum(mass / mass.sum(), 1e-30).reshape(WIDTH, WIDTH)
-        shares = np.vstack([by_class / by_class.sum(axis=1, keepdims=True), by_class.sum(axis=1)])
-        self._bias = np.log(shares).astype(np.float32)
-
-    def _predict(self, contexts: np.ndarray, outcome: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The table rows, the probabilities and the right answers of the class softmaxes, then of the member ones."""
-        right_class, member = np.divmod(outcome, WIDTH)
-        softmax = np.concatenate([np.full_like(right_class, WIDTH), right_class])
-        rows = ((np.tile(contexts, 2) + softmax.astype(np.uint64)) * _MIX >> self._shift).view(np.int64)
-        logits = self._bias.take(softmax, axis=0)
-        for feature_rows in rows:
-            logits += self.table.take(feature_rows, axis=0)
-        odds = np.exp(np.clip(logits, -70, 70, out=logits), out=logits)
-        odds /= np.einsum("ij->i", odds)[:, None]
-        return rows, odds, np.concatenate([right_class, member])
+        counts = [mass.reshape(WIDTH**level, WIDTH, -1).sum(axis=2) for level in range(LEVELS)]
+        self._biases = [np.log(count / count.sum(axis=1, keepdims=True)).astype(np.float32) for count in counts]
 
-    def log10_probabilities(self, examples: Examples) -> np.ndarray:
-        """Of each token's outcome, given its context."""
-        logs = np.empty(len(examples.outcome))
-        for start in range(0, len(logs), BATCH_TOKENS):
+    def _softmaxes(self, examples: Examples) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each batch of tokens and each level: the batch, its table rows, probabilities and right answers."""
+        for start in range(0, len(examples.path), BATCH_TOKENS):
             batch = slice(start, start + BATCH_TOKENS)
-            _, probabilities, answers = self._predict(examples.contexts[:, batch], examples.outcome[batch])
-            logs[batch] = np.log10(probabilities[np.arange(len(answers)), answers]).reshape(2, -1).sum(axis=0)
+            for level, biases in enumerate(self._biases):
+                chosen, answers = np.divmod(examples.path[batch] // WIDTH ** (LEVELS - 1 - level), WIDTH)
+                softmax = (WIDTH**level + chosen).astype(np.uint64)
+                rows = ((examples.contexts[:, batch] + softmax) * MIX >> self._shift).view(np.int64)
+                logits = biases.take(chosen, axis=0)
+                for feature_rows in rows:
+                    logits += self.table.take(feature_rows, axis=0)
+                odds = np.exp(logits, out=logits)
+                odds /= np.einsum("ij->i", odds)[:, None]
+                yield batch, rows, odds, answers
+
+    def log10_probabilities(self, examples: Examples) -> np.ndarray:
+        """Of each token's path, given its context."""
+        logs = np.zeros(len(examples.path))
+        for batch, _, probabilities, answers in self._softmaxes(examples):
+            logs[batch] += np.log10(probabilities[np.arange(len(answers)), answers])
         return logs
 
-    def learn(self, examples: Examples) -> None:
-        """Gradient steps on batches that are drawn from all the texts. A row's steps shrink as it is visited."""
-        n_batches = len(examples.outcome) // BATCH_TOKENS + 1
-        for batch in (slice(start, None, n_batches) for start in range(n_batches)):
-            rows, gradient, answers = self._predict(examples.contexts[:, batch], examples.outcome[batch])
-            gradient[np.arange(len(answers)), answers] -= 1
-            np.add.at(self.visits, rows.ravel(), 1.0)
-            steps = (-FIRST_STEP / (1 + STEP_DECAY * self.visits[rows])).astype(np.float32)
+    def tallies(self, batches: Iterator[Examples]) -> tuple[np.ndarray, np.ndarray]:
+        """How often each weight's feature was observed, and expected. The difference is the likelihood's gradient."""
+        observed, expected = np.zeros(self.table.size), np.zeros(self.table.shape)
+        for examples in batches:
             # Seen as complex numbers, two columns are added at a time.
-            for columns, slopes in zip(self.table.view(np.complex64).T, gradient.view(np.complex64).T):
-                np.add.at(columns, rows.ravel(), (steps * slopes).ravel())
+            pairs = np.zeros((WIDTH // 2, len(self.table)), np.complex64)
+            for _, rows, probabilities, answers in self._softmaxes(examples):
+                np.add.at(observed, (rows * WIDTH + answers).ravel(), 1.0)
+                for sums, column in zip(pairs, np.ascontiguousarray(probabilities.view(np.complex64).T)):
+                    for feature_rows in rows:
+                        np.add.at(sums, feature_rows, column)
+            expected += np.ascontiguousarray(pairs.T).view(np.float32)
+        return observed.reshape(-1, WIDTH), expected
+
+
+class Ascent:
+    """Gradient ascent on a weight table. A weight's steps shrink with the curvature that it has met so far."""
+
+    def __init__(self, rows: int) -> None:
+        self.table = np.zeros((rows, WIDTH), np.float32)
+        self._curvature = np.full((rows, WIDTH), PRIOR_CURVATURE)
+
+    def step(self, rows: np.ndarray, observed: np.ndarray, expected: np.ndarray) -> None:
+        self._curvature[rows] += (observed + expected) / 2
+        self.table[rows] += STEP_SIZE * (observed - expected) / self._curvature[rows]

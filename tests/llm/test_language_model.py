@@ -4,16 +4,18 @@ import math
 import random
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
-from citeshelf.llm import reports
+from citeshelf.llm import maxent, reports
 from citeshelf.llm.language_model import score_documents, train_language_model
-from citeshelf.llm.maxent import OUTCOMES, Examples, Weights
+from citeshelf.llm.maxent import FEATURES, MIX, PATHS, Examples, Weights
 from tests.comparing import in_order, rows_of
-from tests.llm.texts import ODD_ROWS, plain_words, table_rows
+from tests.llm.texts import ODD_ROWS, plain_words, prose, table_rows
 
 
 def unigram_rows(training: list[str | None], rows: list[tuple]) -> list[tuple]:
@@ -55,22 +57,70 @@ def test_skip_features_see_past_an_unknown_word(documents, echo_model):
     assert abs(right.unigram_score - wrong.unigram_score) < 0.1 < 1 < right.score - wrong.score
 
 
-def test_the_outcomes_of_a_context_and_the_tokens_of_an_outcome_sum_to_one(echo_model):
-    vocabulary = echo_model.vocabulary.value
-    examples = vocabulary.examples(pa.array(["open1 x7"]))
-    weights = Weights(echo_model.table.value, vocabulary.mass)
+def test_the_paths_of_a_context_and_the_tokens_of_a_path_sum_to_one(echo_model):
+    examples, weights = Examples.of(pa.array(["open1 x7"])), Weights(echo_model.table.value, echo_model.mass.value)
     for context in examples.contexts.T:
-        each = Examples(examples.tokens, examples.rank, np.arange(OUTCOMES), np.tile(context[:, None], OUTCOMES))
+        each = replace(examples, path=np.arange(PATHS), contexts=np.tile(context[:, None], PATHS))
         assert (10 ** weights.log10_probabilities(each)).sum() == pytest.approx(1, abs=1e-4)
 
-    tokens = vocabulary.examples(pa.array([" ".join(vocabulary.tokens.to_pylist())]))
-    seen = np.bincount(tokens.outcome, vocabulary.counts[tokens.rank] + 0.1, OUTCOMES)
-    assert set((vocabulary.mass - seen).round(6)) == {0, 0.1}
+    left = echo_model.mass.value.reshape([16] * 4).copy()
+    for token, count in echo_model.counts.collect():
+        left[path_of(token)] -= count + 0.1
+    assert set(left.ravel().round(6)) == {0.1}
+
+
+def hashed(token: str) -> int:
+    return xxhash.xxh64_intdigest(token.encode())
+
+
+def path_of(token: str) -> tuple[int, ...]:
+    return hashed(token[-1:]) % 16, hashed(token[-2:]) % 16, *divmod(hashed(token) % 256, 16)
+
+
+def token_by_token(text: str, counts: Counter, table: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """A text's score, and how often it observes and expects each weight's feature."""
+    mass = np.full([16] * 4, 0.1)
+    for token, count in counts.items():
+        mass[path_of(token)] += count + 0.1
+    tokens, score, observed, expected = [*plain_words(text), "\n"], 0, np.zeros(table.shape), np.zeros(table.shape)
+    for at, token in enumerate(tokens):
+        contexts, path = [], path_of(token)
+        for context, distances in enumerate(FEATURES, start=1):
+            for distance in distances:
+                context = (context + (hashed(tokens[at - distance]) if at >= distance else 0)) * MIX
+            contexts.append(context)
+        for level, answer in enumerate(path):
+            softmax = int("".join(f"{digit:x}" for digit in (1, *path[:level])), 16)
+            rows = [(context + softmax) * MIX % 2**64 * len(table) >> 64 for context in contexts]
+            odds = mass[path[:level]].reshape(16, -1).sum(axis=1) * np.exp(table[rows].sum(axis=0))
+            score += math.log10(odds[answer] / odds.sum())
+            for row in rows:
+                observed[row, answer] += 1
+                expected[row] += odds / odds.sum()
+        score += math.log10((counts[token] + 0.1) / mass[path])
+    return score, observed, expected
+
+
+def test_a_gradient_step_and_the_scores_equal_a_loop_over_tokens(documents):
+    texts, probes = [prose(seed, 80) for seed in range(12)], [prose(0, 80), prose(99, 50), ""]
+    counts = Counter(token for text in texts for token in [*plain_words(text), "\n"])
+    _, observed, expected = map(sum, zip(*(token_by_token(text, counts, np.zeros((1024, 16))) for text in texts)))
+    table = maxent.STEP_SIZE * (observed - expected) / (maxent.PRIOR_CURVATURE + (observed + expected) / 2)
+    model = train_language_model(documents(texts).repartition(3), table_bits=10, steps=1)
+    assert np.allclose(model.table.value, table, atol=1e-5)
+    scores = [score for _, score in rows_of(score_documents(documents(probes), model), "doc_id", "score")]
+    assert scores == pytest.approx([token_by_token(text, counts, table)[0] for text in probes], rel=1e-5)
+
+
+def test_the_weights_do_not_depend_on_partitioning(documents, sample_folder):
+    texts = documents(table_rows(sample_folder, "documents", "doc_id", "text"))
+    one, many = (train_language_model(texts.repartition(n), table_bits=12, steps=3).table.value for n in (1, 16))
+    assert np.abs(one - many).max() < 1e-3 < 0.1 < np.abs(one).max()
 
 
 def test_odd_rows_score_alike_however_much_of_the_vocabulary_is_broadcast(odd_documents):
     stored = odd_documents.sortWithinPartitions("doc_id", "text").checkpoint()
-    models = [train_language_model(stored, table_bits=12, broadcast_tokens=limit) for limit in (0, 10**6)]
+    models = [train_language_model(stored, table_bits=12, steps=2, broadcast_tokens=limit) for limit in (0, 10**6)]
     joined, broadcast = (score_documents(stored, model) for model in models)
     assert_close(rows_of(joined.drop("score")), unigram_rows([text for _, text in ODD_ROWS], ODD_ROWS))
     assert_close(rows_of(joined.drop("unigram_score")), rows_of(broadcast.drop("unigram_score")))
