@@ -22,8 +22,13 @@ class Symbol(IntEnum):
     LINE = auto()
     QUOTE = auto()
     NEGATION = auto()
+    DENIAL = auto()
     REPORTING = auto()
+    SPEAKER = auto()
     TARGET = auto()
+    POSSESSIVE = auto()
+    RELATIVE = auto()
+    QUANTIFIER = auto()
     INTENT = auto()
     HARM = auto()
     SLUR = auto()
@@ -40,6 +45,7 @@ PHRASE_ENDS = (*CLAUSE_ENDS, Symbol.PAUSE)
 TRIGGERS = (Symbol.SLUR, Symbol.DOUBTFUL_SLUR, Symbol.HARM)
 
 SCOPE_WORDS = 3
+SUBJECT_WORDS = 2
 COUNTED_INSULTS = 4
 REPORTED_WEIGHT = 0.2
 THREAT_WEIGHT = 2.0
@@ -67,9 +73,9 @@ def compose(first: Transducer, second: Transducer) -> Transducer:
 
 
 def _negation(words_left: int, symbol: Symbol) -> Arc:
-    """Disarms the next few words of the phrase: "you are not an idiot"."""
-    if symbol == Symbol.NEGATION:
-        return SCOPE_WORDS, Symbol.WORD, 1.0
+    """Disarms the next few words of the phrase, "you are not an idiot", or just the next one, "you are no idiot"."""
+    if symbol in (Symbol.NEGATION, Symbol.DENIAL):
+        return SCOPE_WORDS if symbol == Symbol.NEGATION else 1, Symbol.WORD, 1.0
     output = Symbol.WORD if words_left and symbol in TRIGGERS else symbol
     return 0 if symbol in PHRASE_ENDS else max(words_left - 1, 0), output, 1.0
 
@@ -91,27 +97,36 @@ def _threat(words_left: int, symbol: Symbol) -> Arc:
     return 0 if symbol in PHRASE_ENDS else max(words_left - 1, 0), symbol, 1.0
 
 
-def _reported_speech(state: tuple[bool, bool, bool], symbol: Symbol) -> Arc:
-    """Discounts a clause whose first abuse stands in quotation marks or after a verb of saying."""
-    quoted, reported, weighed = state
+def _reported_speech(state: tuple[bool, bool, bool, int], symbol: Symbol) -> Arc:
+    """Discounts a clause whose first abuse is quoted or follows a verb of saying, unless that is "I said"."""
+    quoted, reported, weighed, own_words = state
     if symbol in CLAUSE_ENDS:
-        return (quoted and symbol != Symbol.LINE, False, False), symbol, 1.0
+        return (quoted and symbol != Symbol.LINE, False, False, 0), symbol, 1.0
     if symbol in (Symbol.INSULT, Symbol.DOUBTFUL_INSULT, Symbol.THREAT):
-        return (quoted, False, True), symbol, REPORTED_WEIGHT if (quoted or reported) and not weighed else 1.0
-    return (quoted != (symbol == Symbol.QUOTE), reported or symbol == Symbol.REPORTING, weighed), symbol, 1.0
+        return (quoted, False, True, 0), symbol, REPORTED_WEIGHT if (quoted or reported) and not weighed else 1.0
+    reported = reported or (symbol == Symbol.REPORTING and not own_words)
+    own_words = SUBJECT_WORDS if symbol == Symbol.SPEAKER else max(own_words - 1, 0)
+    return (quoted != (symbol == Symbol.QUOTE), reported, weighed, own_words), symbol, 1.0
+
 
+def _target(state: tuple[bool, Symbol | None, Symbol | None], symbol: Symbol) -> Arc:
+    """Accepts a clause at its end. A threat counts only with a person as its object.
 
-def _target(state: tuple[bool, bool, Symbol | None], symbol: Symbol) -> Arc:
-    """Accepts a clause at its end. A threat counts only with a person as its object; "will kill the job" does not."""
-    aimed, after_threat, verdict = state
+    So "kill all of you" and "kill your family" do, while "kill the job for you" and "kill your process" do not.
+    """
+    aimed, awaited, verdict = state
     if symbol in CLAUSE_ENDS:
-        return (False, False, None), verdict or symbol, AIMED_WEIGHT if aimed else 1.0
-    threatened = after_threat and symbol == Symbol.TARGET
+        return (False, None, None), verdict or symbol, AIMED_WEIGHT if aimed else 1.0
+    threatened = symbol == awaited
     if threatened or symbol == Symbol.INSULT:
         verdict = Symbol.ABUSE
     elif symbol == Symbol.DOUBTFUL_INSULT:
         verdict = verdict or Symbol.DOUBTFUL_ABUSE
-    state = aimed or symbol == Symbol.TARGET, symbol == Symbol.THREAT, verdict
+    if symbol == Symbol.THREAT:
+        awaited = Symbol.TARGET
+    elif symbol != Symbol.QUANTIFIER:
+        awaited = Symbol.RELATIVE if awaited and symbol == Symbol.POSSESSIVE else None
+    state = aimed or symbol in (Symbol.TARGET, Symbol.POSSESSIVE), awaited, verdict
     return state, symbol, THREAT_WEIGHT if threatened else 1.0
 
 
@@ -119,8 +134,8 @@ CASCADE = (
     Transducer(0, _negation),
     Transducer(0, _insult),
     Transducer(0, _threat),
-    Transducer((False, False, False), _reported_speech),
-    Transducer((False, False, None), _target),
+    Transducer((False, False, False, 0), _reported_speech),
+    Transducer((False, None, None), _target),
 )
 
 

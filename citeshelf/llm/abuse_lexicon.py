@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeshelf.llm.abuse_grammar import Symbol
-from citeshelf.llm.batches import LETTER, MARK, SEPARATOR, Tokens, distinct, map_partitions, suffixed, vectorized
+from citeshelf.llm.batches import LETTER, MARK, SEPARATOR, Tokens, distinct, map_partitions, suffixed
+from citeshelf.llm.documents import balanced_join
 
 Lexicon = Mapping[str, Symbol]
 
@@ -23,8 +24,13 @@ _WORDS = {
     Symbol.QUOTE: '"',
     Symbol.NEGATION: "not never nobody hardly isn't aren't wasn't weren't don't doesn't didn't won't wouldn't "
     "pas jamais nicht kein keine niemals nunca",
+    Symbol.DENIAL: "no",
     Symbol.REPORTING: "said says wrote writes called claimed claims shouted quoted told dit écrit sagte schrieb dijo",
-    Symbol.TARGET: "you you're your yours yourself yourselves him her them toi vous dich euch eres usted",
+    Symbol.SPEAKER: "i i've we we've j'ai ich wir",
+    Symbol.TARGET: "you you're yourself yourselves him her them toi vous dich euch eres usted",
+    Symbol.POSSESSIVE: "your yours votre deine",
+    Symbol.RELATIVE: "family wife husband partner kids children son daughter mother father friends famille familie",
+    Symbol.QUANTIFIER: "all both each every single last one of whole entire",
     Symbol.INTENT: "will i'll we'll gonna going shall should vais werde voy",
     Symbol.HARM: "kill hurt murder stab shoot strangle beat destroy burn punch tuer töten matar",
     Symbol.SLUR: "idiot* moron* imbecil* cretin* stupid dumb loser losers scum scumbag trash pathetic worthless "
@@ -34,7 +40,6 @@ _WORDS = {
 BUILT_IN: Lexicon = {word: symbol for symbol, words in _WORDS.items() for word in words.split()} | {"\n": Symbol.LINE}
 
 STEM_LENGTHS = range(4, 8)
-MAX_CANDIDATES = 50_000
 MIN_DOCUMENTS = 3
 SURE_PRECISION = 0.9
 DOUBTFUL_PRECISION = 0.5
@@ -42,7 +47,7 @@ DENSE_SHARE = 0.005
 
 _LETTERS = f"{string.ascii_lowercase}{string.digits}'".encode()
 _BYTE_KINDS = bytes(
-    MARK if chr(byte) in BUILT_IN else LETTER if byte in _LETTERS or byte > 127 else SEPARATOR for byte in range(256)
+    LETTER if byte in _LETTERS or byte > 127 else MARK if chr(byte) in BUILT_IN else SEPARATOR for byte in range(256)
 )
 _TYPOGRAPHY = {"[“”„«»]": '"', "[‘’]": "'", "…": ".", "[ ¿¡–—]": " "}
 
@@ -95,19 +100,26 @@ def learn_terms(examples: DataFrame) -> Lexicon:
 
     sure, doubtful = support("toxic", "texts", SURE_PRECISION), support("dense_toxic", "dense", DOUBTFUL_PRECISION)
     supported = counts.select("term", sure.isNotNull().alias("sure"), F.coalesce(sure, doubtful).alias("support"))
-    order = [F.desc("support"), F.col("term").endswith("*"), F.length("term").desc(), "term"]
-    candidates = supported.where("term != ''").dropna().orderBy(*order).limit(MAX_CANDIDATES).collect()
-    terms = [candidate.term for candidate in candidates]
-
-    def vote(texts: pa.Array) -> list:
+    preference = F.struct(-F.col("support"), F.col("term").endswith("*"), -F.length("term"), "term", "sure")
+    candidates = supported.where("term != ''").dropna().select("term", preference.alias("choice"))
+    voters = examples.where("toxic").select(F.xxhash64("text"), "text")
+    ballots = balanced_join(map_partitions(voters, _unexplained_terms, "voter long, term string"), candidates, "term")
+    votes = ballots.groupBy("voter").agg(F.min("choice").alias("choice")).groupBy("choice.term", "choice.sure").count()
+    # Each text has one vote, so there are fewer of these than labelled texts.
+    chosen = votes.where(F.col("count") >= MIN_DOCUMENTS).collect()
+    return {term: Symbol.SLUR if sure else Symbol.DOUBTFUL_SLUR for term, sure, _ in sorted(chosen)}
+
+
+def _unexplained_terms(batches: Iterator[list[pa.Array]]) -> Iterator[list]:
+    """The different terms of each text that has no built-in slur."""
+    for voters, texts in batches:
         tokens, words, word_of_token = tokenize(texts)
-        best = np.where(classify(words, BUILT_IN) == Symbol.SLUR, -1, np.minimum.reduce(list(_entries(words, terms))))
-        return [np.minimum.reduceat(best[word_of_token], tokens.bounds[:-1])]
-
-    votes = examples.where("toxic").select(vectorized(vote, "rank int")("text")["rank"].alias("rank"))
-    tally = sorted(votes.groupBy("rank").count().collect())
-    chosen = [candidates[rank] for rank, count in tally if 0 <= rank < len(terms) and count >= MIN_DOCUMENTS]
-    return {candidate.term: Symbol.SLUR if candidate.sure else Symbol.DOUBTFUL_SLUR for candidate in chosen}
+        slurs = tokens.sums((classify(words, BUILT_IN) == Symbol.SLUR)[word_of_token].astype(np.int64))
+        owners = tokens.owners
+        for terms, term_of_word in map(distinct, _terms(words)):
+            pairs = np.unique((owners * len(terms) + term_of_word[word_of_token])[slurs[owners] == 0])
+            text, term = np.divmod(pairs, len(terms))
+            yield [voters.take(text), terms.take(term)]
 
 
 def _count_terms(batches: Iterator[list[pa.Array]]) -> Iterator[list]:
