@@ -2,8 +2,8 @@
 
 A document's text hashes to one of some thousand slots, for good. A small map gives each slot to a shard. To
 rebalance, or to change the number of shards, a new version of the map moves a few slots, and only their documents
-change shard. Equal texts share a slot, unless together they outweigh a whole shard: such a text is listed in the
-map as spread, and its copies are hashed by id instead.
+change shard. Equal texts always share a slot, so copies that together outweigh a shard make that shard larger. Where
+even shards matter more than that, a map can hash `doc_id` instead of the text.
 """
 
 from __future__ import annotations
@@ -27,14 +27,14 @@ TOLERANCE = 0.01
 
 @dataclass(frozen=True)
 class SlotMap:
-    """The shard of each slot, and the hashes of the texts that are spread."""
+    """The shard of each slot, and the column whose hash gives a row its slot."""
 
     version: int
     shards: tuple[int, ...]
-    spread: tuple[int, ...]
+    hashed: str
 
-    def slot(self, doc_id: Column, text_hash: Column) -> Column:
-        return _slot(doc_id, text_hash, len(self.shards), self.spread)
+    def slot(self) -> Column:
+        return _slot(self.hashed, len(self.shards))
 
     def shard(self, slot: Column) -> Column:
         return constant(self.shards, "array<int>")[slot]
@@ -44,7 +44,7 @@ class SlotMaps:
     """All versions of a slot map, in a folder. Each is one row, stored with the bytes that it was balanced on."""
 
     def __init__(self, folder: Location) -> None:
-        columns = StructType.fromDDL("shards array<int>, slot_bytes array<long>, spread array<long>")
+        columns = StructType.fromDDL("shards array<int>, slot_bytes array<long>, hashed string")
         self.table = ParquetTable(folder, columns)
 
     def read(self, version: int | None = None) -> SlotMap | None:
@@ -53,40 +53,43 @@ class SlotMaps:
         if not chosen:
             return None
         row = self.table.read(chosen).first()
-        return SlotMap(chosen[0].number, tuple(row.shards), tuple(row.spread))
+        return SlotMap(chosen[0].number, tuple(row.shards), row.hashed)
 
-    def publish(self, shards: list[int], slot_bytes: list[int], spread: tuple[int, ...]) -> SlotMap:
-        row = constant({"shards": shards, "slot_bytes": slot_bytes, "spread": spread}, self.table.schema)
+    def publish(self, shards: list[int], slot_bytes: list[int], hashed: str) -> SlotMap:
+        row = constant({"shards": shards, "slot_bytes": slot_bytes, "hashed": hashed}, self.table.schema)
         self.table.replace(self.table.location.spark.range(1, numPartitions=1).select(F.inline(F.array(row))))
-        return SlotMap(self.table.history()[-1].number, tuple(shards), spread)
+        return SlotMap(self.table.history()[-1].number, tuple(shards), hashed)
 
 
 def assign_shards(
-    documents: DataFrame, n_shards: int, maps: SlotMaps, n_slots: int = SLOTS, tolerance: float = TOLERANCE
+    documents: DataFrame,
+    n_shards: int,
+    maps: SlotMaps,
+    n_slots: int = SLOTS,
+    hashed: str = "text",
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """Balances the stored map on these documents, publishes it if it changed, and places every row.
 
     Returns `doc_id`, `size` (UTF-8 bytes plus one), `text_crc32`, `virtual_slot`, `shard`, `position` (gapless from
     0 in each shard) and `map_version`. A null text is empty. Repeated rows get a position each; ties go to the lower
-    slot, shard and id. `n_slots` applies to the first version only, which an empty table gets too. A text is never
-    split, so one that outweighs a shard makes that shard larger. Other columns are ignored.
+    slot, shard and id. `n_slots` and `hashed` apply to the first version only, which an empty table gets too. A text
+    is never split, so one that outweighs a shard makes that shard larger. Other columns are ignored.
     """
     earlier = maps.read()
-    n_slots = len(earlier.shards) if earlier else n_slots
+    n_slots, hashed = (len(earlier.shards), earlier.hashed) if earlier else (n_slots, hashed)
     if not 1 <= n_shards <= n_slots:
         raise ValueError(f"The number of shards must lie between 1 and the {n_slots} slots.")
-    content = _content()
-    measures = named(size=F.length(content).cast("long") + 1, text_crc32=F.crc32(content), text_hash=_text_hash())
-    records = materialize(documents.select("doc_id", *measures))
-
-    spread = earlier.spread if earlier else ()
-    slot_bytes, slot_rows = _slot_totals(records, n_slots, spread)
-    if oversized := _oversized_texts(records, slot_bytes, spread, sum(slot_bytes) / n_shards):
-        spread = tuple(sorted({*spread, *oversized}))
-        slot_bytes, slot_rows = _slot_totals(records, n_slots, spread)
+    content = _content("text")
+    measures = named(size=F.length(content).cast("long") + 1, text_crc32=F.crc32(content))
+    records = materialize(documents.select("doc_id", *measures, _slot(hashed, n_slots).alias("virtual_slot")))
+
+    slot_bytes, slot_rows = [0] * n_slots, [0] * n_slots
+    for slot, size, rows in records.groupBy("virtual_slot").agg(F.sum("size"), F.count("*")).collect():
+        slot_bytes[slot], slot_rows[slot] = size, rows
     shards = balance(slot_bytes, n_shards, earlier.shards if earlier else (), tolerance)
-    unchanged = earlier and (earlier.shards, earlier.spread) == (tuple(shards), spread)
-    return _placed(records, earlier if unchanged else maps.publish(shards, slot_bytes, spread), slot_rows)
+    unchanged = earlier and earlier.shards == tuple(shards)
+    return _placed(records, earlier if unchanged else maps.publish(shards, slot_bytes, hashed), slot_rows)
 
 
 def balance(slot_bytes: list[int], n_shards: int, earlier: tuple[int, ...], tolerance: float) -> list[int]:
@@ -121,40 +124,16 @@ def balance(slot_bytes: list[int], n_shards: int, earlier: tuple[int, ...], tole
 
 def write_shards(documents: DataFrame, slot_map: SlotMap, folder: Location) -> None:
     """Writes the rows to the new folder's subfolders `shard=N`, many tasks to each. A column `shard` is replaced."""
-    shard = slot_map.shard(slot_map.slot(F.col("doc_id"), _text_hash()))
+    shard = slot_map.shard(slot_map.slot())
     documents.withColumn("shard", shard).hint("rebalance", "shard").write.partitionBy("shard").parquet(folder.path)
 
 
-def _content() -> Column:
-    return F.coalesce("text", F.lit("")).cast("binary")
-
-
-def _text_hash() -> Column:
-    return F.xxhash64(_content())
-
-
-def _slot(doc_id: Column, text_hash: Column, n_slots: int, spread: tuple[int, ...]) -> Column:
-    hashed = F.when(text_hash.isin(*spread), F.xxhash64(doc_id, text_hash)).otherwise(text_hash)
-    return F.pmod(hashed, F.lit(n_slots)).cast("int")
-
-
-def _slot_totals(records: DataFrame, n_slots: int, spread: tuple[int, ...]) -> tuple[list[int], list[int]]:
-    """The bytes and the rows in each slot."""
-    slot_bytes, slot_rows = [0] * n_slots, [0] * n_slots
-    slots = records.groupBy(_slot(F.col("doc_id"), F.col("text_hash"), n_slots, spread))
-    for slot, size, rows in slots.agg(F.sum("size"), F.count("*")).collect():
-        slot_bytes[slot], slot_rows[slot] = size, rows
-    return slot_bytes, slot_rows
+def _content(column: str) -> Column:
+    return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")
 
 
-def _oversized_texts(records: DataFrame, slot_bytes: list[int], spread: tuple[int, ...], share: float) -> list[int]:
-    """The hashes of texts whose copies exceed a shard's share. There are fewer of them than shards."""
-    heavy = [slot for slot, size in enumerate(slot_bytes) if size > share]
-    if not heavy:
-        return []
-    inside = records.where(_slot(F.col("doc_id"), F.col("text_hash"), len(slot_bytes), spread).isin(heavy))
-    texts = inside.groupBy("text_hash").agg(F.sum("size").alias("size"), F.count("*").alias("copies"))
-    return [row.text_hash for row in texts.where((F.col("size") > share) & (F.col("copies") > 1)).collect()]
+def _slot(hashed: str, n_slots: int) -> Column:
+    return F.pmod(F.xxhash64(_content(hashed)), F.lit(n_slots)).cast("int")
 
 
 def _placed(records: DataFrame, slot_map: SlotMap, slot_rows: list[int]) -> DataFrame:
@@ -166,14 +145,13 @@ def _placed(records: DataFrame, slot_map: SlotMap, slot_rows: list[int]) -> Data
     mean_rows = sum(slot_rows) // len(slot_rows) + 1
     lane_counts = constant([rows // mean_rows + 1 for rows in slot_rows], "array<int>")
     slot = F.col("virtual_slot")
-    laned = records.withColumn("virtual_slot", slot_map.slot(F.col("doc_id"), F.col("text_hash")))
-    laned = laned.withColumn("lane", F.pmod(F.xxhash64("doc_id"), lane_counts[slot]))
+    laned = records.withColumn("lane", F.pmod(F.xxhash64("doc_id"), lane_counts[slot]))
     lane = ["virtual_slot", "lane"]
 
     lanes_before = Window.partitionBy("shard").orderBy(*lane).rowsBetween(Window.unboundedPreceding, -1)
     lanes = laned.groupBy(*lane).count().withColumn("shard", slot_map.shard(slot))
     offsets = lanes.select(*lane, "shard", or_zero(F.sum("count").over(lanes_before)).alias("offset"))
-    in_lane = F.row_number().over(Window.partitionBy(*lane).orderBy("doc_id", "text_hash")) - 1
+    in_lane = F.row_number().over(Window.partitionBy(*lane).orderBy("doc_id", "text_crc32", "size")) - 1
     placement = named(position=F.col("offset") + in_lane, map_version=F.lit(slot_map.version))
     placed = laned.join(F.broadcast(offsets), lane)
     return placed.select("doc_id", "size", "text_crc32", "virtual_slot", "shard", *placement)

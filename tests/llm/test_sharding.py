@@ -4,6 +4,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import pytest
+import xxhash
 
 from citeshelf.llm import reports
 from citeshelf.llm.sharding import SlotMaps, assign_shards, write_shards
@@ -57,12 +58,31 @@ def test_a_new_version_moves_little_and_old_ones_stay_readable(documents, maps,
     assert all(first.shards[row.virtual_slot] == row.shard for row in eight)
 
 
+def test_a_first_map_equals_dealing_the_heaviest_slot_to_the_lightest_shard(documents, maps, texts):
+    members = {slot: [] for slot in range(64)}
+    for doc_id, text in enumerate(texts):
+        members[xxhash.xxh64_intdigest(text.encode(), 42) % 64].append(doc_id)
+    weights = {slot: sum(len(texts[doc_id].encode()) + 1 for doc_id in ids) + 1 / 64 for slot, ids in members.items()}
+    shards = [[] for _ in range(5)]
+    for slot in sorted(members, key=weights.get, reverse=True):
+        min(shards, key=lambda slots: sum(map(weights.get, slots))).append(slot)
+    expected = [(id, slot, shard) for shard, slots in enumerate(shards) for slot in slots for id in members[slot]]
+    placed = assign_shards(documents(texts), 5, maps, n_slots=64)
+    assert rows_of(placed, "doc_id", "virtual_slot", "shard") == sorted(expected)
+
+
+@pytest.mark.parametrize("hashed", ["text", "doc_id"])
 @pytest.mark.parametrize("copied", [prose(0, 20), None], ids=["a third of the bytes", "a third of the rows"])
-def test_a_huge_group_of_copies_upsets_nothing(spark, documents, maps, texts, tmp_path, copied):
+def test_a_huge_group_of_copies_follows_the_same_rule(spark, documents, maps, texts, tmp_path, copied, hashed):
     table = documents([*texts, *[copied] * 3000])
-    placed = assign_shards(table, 8, maps)
+    placed = assign_shards(table, 8, maps, hashed=hashed)
     rows = placed.collect()
-    assert imbalance(rows, 8) < 0.01 and len(maps.read().spread) == bool(copied)
+    theirs = {row.shard for row in rows if row.doc_id >= len(texts)}
+    assert len(theirs) == (1 if hashed == "text" else 8)
+    if copied and hashed == "text":
+        assert len({row.virtual_slot for row in rows if row.shard in theirs}) == 1
+    else:
+        assert imbalance(rows, 8) < 0.01
     assert_gapless(rows)
     write_shards(table, maps.read(), Location(spark, str(tmp_path / "shards")))
     written = spark.read.parquet(str(tmp_path / "shards"))
