@@ -11,7 +11,7 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 @dataclass(frozen=True)
 class Template:
-    """A wording that stands for the license `label`, except in a block that has one of the words `unless`.
+    """A wording that stands for the license `label`.
 
     A `phrase` is too short to be told by its set of words, so these must also stand in a row.
     """
@@ -19,7 +19,6 @@ class Template:
     label: str
     text: str
     phrase: bool = False
-    unless: tuple[str, ...] = ()
 
     @property
     def words(self) -> list[str]:
@@ -32,7 +31,8 @@ BASE_PHRASES = (
     Template("cc-by-nc", "cc by nc", phrase=True),
 )
 
-# The names of common licenses, and a characteristic sentence from the standard notice of each.
+# The names of common licenses, and a characteristic sentence from the standard notice of each. All GNU licenses have
+# the same sentence, so it only shows the family.
 TEMPLATES = (
     *BASE_PHRASES,
     Template("all-rights-reserved", "all rights reserved", phrase=True),
@@ -41,13 +41,23 @@ TEMPLATES = (
     Template("cc-by", "CC BY 4.0", phrase=True),
     Template("cc-by-sa", "CC BY-SA", phrase=True),
     Template("cc0", "CC0 1.0", phrase=True),
-    Template("cc-by", "Creative Commons Attribution License", unless=("noncommercial", "sharealike", "noderivatives")),
-    Template("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
-    Template("cc-by-sa", "Creative Commons Attribution-ShareAlike", unless=("noncommercial",)),
-    Template("gpl-2", "GNU General Public License, version 2", unless=("lesser", "affero")),
-    Template("gpl-3", "GNU General Public License, version 3", unless=("lesser", "affero")),
-    Template("lgpl", "GNU Lesser General Public License"),
-    Template("agpl", "GNU Affero General Public License"),
+    Template("cc-by", "Creative Commons Attribution License", phrase=True),
+    Template("cc-by", "Creative Commons Attribution 3.0", phrase=True),
+    Template("cc-by", "Creative Commons Attribution 4.0", phrase=True),
+    Template("cc-by-nc", "Creative Commons Attribution-NonCommercial", phrase=True),
+    Template("cc-by-sa", "Creative Commons Attribution-ShareAlike", phrase=True),
+    *(
+        Template(f"gpl-{version}", f"GNU General Public License{publisher} version {version}", phrase=True)
+        for version in (2, 3)
+        for publisher in ("", " as published by the Free Software Foundation, either")
+    ),
+    Template("lgpl", "GNU Lesser General Public License", phrase=True),
+    Template("agpl", "GNU Affero General Public License", phrase=True),
+    Template(
+        "gnu",
+        "is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License "
+        "as published by the Free Software Foundation",
+    ),
     Template("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     Template("unlicense", "This is free and unencumbered software released into the public domain."),
     Template(

@@ -24,7 +24,7 @@ THRESHOLD = 0.85
 MIN_STRIDE = 32
 
 _PREFIXES = """array<struct<word: string, words_from_here: int, needed: int, template: string, label: string,
-    phrase: boolean, wording: array<string>, word_set: array<string>, unless: array<string>>>"""
+    phrase: boolean, wording: array<string>, word_set: array<string>>>"""
 
 
 def scan_licenses(
@@ -65,7 +65,7 @@ def _prefixes(spark: SparkSession, templates: Sequence[Template], order: list[st
         word_set = sorted(set(template.words), key=rank.get)
         needed = len(word_set) if template.phrase else math.ceil(round(threshold * len(word_set), 9))
         facts = {"template": template.text, "label": template.label, "phrase": template.phrase}
-        facts |= {"wording": template.words, "word_set": word_set, "unless": template.unless, "needed": needed}
+        facts |= {"wording": template.words, "word_set": word_set, "needed": needed}
         for at, word in enumerate(word_set[: len(word_set) - needed + 1]):
             rows.append(facts | {"word": word, "words_from_here": len(word_set) - at})
     return spark.range(1).select(F.inline(constant(rows, _PREFIXES)))
@@ -93,5 +93,5 @@ def _matching_blocks(worded: DataFrame, prefixes: DataFrame, order: list[str], s
     )
     places = F.transform(offsets, lambda offset: (F.col("block_start") + offset).cast("long"))
     verified = contained.withColumns({"containment": shared / F.size("word_set"), "places": places})
-    accepted = verified.where(~F.arrays_overlap("block", "unless") & (~F.col("phrase") | (F.size("places") > 0)))
+    accepted = verified.where(~F.col("phrase") | (F.size("places") > 0))
     return accepted.select("key", F.struct("block_start", "label", "template", "containment", "places").alias("match"))

@@ -51,6 +51,19 @@ def test_notices_are_known_rewrapped_and_reworded_but_phrases_only_in_a_row(docu
     assert labels(scan_licenses(documents(texts))) == [["mit"], ["apache-2"], ["lgpl"], ["cc-by-nc"], []]
 
 
+def test_the_words_of_a_short_name_count_only_in_a_row(documents):
+    notice = (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+        "Public License as published by the Free Software Foundation, either version 3 of the License."
+    )
+    texts = [
+        "GNU General Public License, version 3. See section 2 of the manual",
+        f"{notice} A lesser known fact",
+        "The House of Commons debated creative accounting, the attribution of blame and the TV license.",
+    ]
+    assert labels(scan_licenses(documents(texts))) == [["gpl-3"], ["gnu", "gpl-3"], []]
+
+
 def base_digest(doc_id: int, text: str | None) -> tuple:
     words = words_of(text)
     phrases = [(phrase.words, phrase.label) for phrase in BASE_PHRASES]
