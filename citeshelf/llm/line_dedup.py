@@ -17,19 +17,17 @@ from pyspark.sql import functions as F
 
 from citeshelf.functions.columns import let, named, struct_of
 from citeshelf.llm.documents import document_key, keyed
+from citeshelf.operators.joins import shuffled
 from citeshelf.operators.versions import keep_first
 from citeshelf.sources.scratch import materialize
 
 WINDOW_LINES = 2
-MIN_CHUNK_BYTES = 32
 STRETCH_LINES = 8
 
 _LENGTH_BITS = (STRETCH_LINES + 1).bit_length()
 
 
-def remove_repeated_chunks(
-    documents: DataFrame, window: int = WINDOW_LINES, min_bytes: int = MIN_CHUNK_BYTES
-) -> DataFrame:
+def remove_repeated_chunks(documents: DataFrame, window: int = WINDOW_LINES, min_bytes: int = 0) -> DataFrame:
     """For each row: `doc_id`, the `text` that is left, `n_lines`, `n_removed_lines` and the `removed` runs.
 
     Of chunks that are equal byte for byte and have `min_bytes`, only the first stays: that of the lowest id, nulls
@@ -42,12 +40,12 @@ def remove_repeated_chunks(
     return _cleaned(documents, window, min_bytes).select("key.doc_id", F.col("left").alias("text"), *counts, "removed")
 
 
-def deduplicate_lines(documents: DataFrame, window: int = WINDOW_LINES, min_bytes: int = MIN_CHUNK_BYTES) -> DataFrame:
+def deduplicate_lines(documents: DataFrame, window: int = WINDOW_LINES, min_bytes: int = 0) -> DataFrame:
     """The rows with all their columns and the texts of `remove_repeated_chunks`, less those that it leaves blank."""
     cleaned = keep_first(_cleaned(documents, window, min_bytes), "key", ["key"])
     kept = cleaned.where((F.size("removed") == 0) | F.col("left").rlike(r"\S"))
     other_columns = keyed(documents).withColumn("row", F.col("row").withField("text", F.lit("")))
-    joined = kept.join(other_columns.hint("shuffle_hash"), "key")
+    joined = kept.join(shuffled(other_columns, documents.count()), "key")
     return joined.select(F.col("row").withField("text", F.col("left")).alias("row")).select("row.*")
 
 
@@ -132,19 +130,20 @@ def _cleaned(documents: DataFrame, window: int, min_bytes: int) -> DataFrame:
     repeated = materialize(chunks.groupBy("digest").count().where("count > 1").select("digest"))
     suspects = chunks.join(repeated, "digest", "left_semi").groupBy("key").agg(F.collect_set("chunk").alias("suspects"))
     suspects = materialize(suspects)
+    n_suspects = suspects.count()
 
     # Only chunks with a repeated hash have their bytes fetched. Grouping on the bytes is the comparison.
     def fetched(lines: Column) -> Column:
         return F.transform("suspects", lambda chunk: struct_of(chunk=chunk, content=_content(lines, chunk)))
 
-    contents = rows.join(suspects.hint("shuffle_hash"), "key").select("key", F.inline(let(_lines(), fetched)))
+    contents = rows.join(shuffled(suspects, n_suspects), "key").select("key", F.inline(let(_lines(), fetched)))
     firsts = contents.groupBy("content").agg(F.min(F.struct("key", "chunk")).alias("first")).select("first.*")
     staying = firsts.groupBy("key").agg(F.collect_list("chunk").alias("staying"))
     later = F.array_sort(F.array_except("suspects", F.coalesce("staying", F.array())))
     removals = suspects.join(staying, "key", "left").select("key", let(later, _runs).alias("removed"))
 
     left = F.when(F.size("removed") > 0, let(_lines(), _remainder)).otherwise(F.col("text"))
-    joined = rows.join(removals.hint("shuffle_hash"), "key", "left")
+    joined = rows.join(shuffled(removals, n_suspects), "key", "left")
     return joined.withColumns({"removed": F.coalesce("removed", F.array()), "left": left})
 
 

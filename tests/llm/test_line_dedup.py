@@ -7,7 +7,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from citeshelf.llm import line_dedup, reports
-from citeshelf.llm.line_dedup import MIN_CHUNK_BYTES, STRETCH_LINES, deduplicate_lines, remove_repeated_chunks
+from citeshelf.llm.line_dedup import STRETCH_LINES, deduplicate_lines, remove_repeated_chunks
 from tests.comparing import in_order, rows_of
 from tests.llm.texts import ODD_ROWS, lines, table_rows
 
@@ -29,7 +29,7 @@ def one_by_one(rows: list[tuple]) -> list[tuple]:
         split, removed = text.split("\n"), set()
         for start, end in chunks_of(split):
             content = "\n".join(split[start:end]).encode()
-            if content in seen and len(content) >= MIN_CHUNK_BYTES:
+            if content in seen:
                 removed.update(range(start, end))
             seen.add(content)
         cleaned.append((doc_id, "\n".join(line for at, line in enumerate(split) if at not in removed), len(removed)))
