@@ -2,7 +2,12 @@
 
 A text's prefix array holds the running sums of `(code point + 1) * base ** position` modulo a prime. The hash of
 any span is the difference of two entries, so spans are compared in constant time and common extensions are found
-by binary search. Two primes give 62 bits, which guards against accidents but not against crafted collisions.
+by binary search. Two primes give 62 bits, which guards against accidents but not against crafted collisions. Only
+every STORED_EVERY-th sum is stored, and those between are completed on demand, which takes a byte per code point.
+
+A fingerprint is, in hexadecimal, the length, the hash of the whole text and MARKS prefix hashes. These lie at the
+multiples of the smallest power of two with which they reach the end. So any two fingerprints have a grid in common,
+on which the spans of their texts can be compared without the texts.
 
 Positions count code points from 0. Null texts are empty, long ones are hashed whole, and other columns are ignored.
 Every row is answered on its own, with no shuffle, so repeated rows get the same answer and an empty table gives none.
@@ -10,7 +15,7 @@ Every row is answered on its own, with no shuffle, so repeated rows get the same
 
 from __future__ import annotations
 
-from functools import cache, lru_cache
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +31,10 @@ BASES = (1_583_458_089, 1_117_431_497)
 _INVERSES = tuple(pow(base, -1, prime) for base, prime in zip(BASES, PRIMES))
 _MODULI = np.array(PRIMES)[:, None]
 
+MARKS = 32
+STORED_EVERY = 16
+_SUMS_AT_A_TIME = 1 << 14
+
 
 @cache
 def _power_table(bases: tuple[int, ...], step: int) -> np.ndarray:
@@ -41,9 +50,13 @@ def _power(bases: tuple[int, ...], exponents: np.ndarray) -> np.ndarray:
     return _power_table(bases, 1)[:, exponents & 0xFFFF] * _power_table(bases, 1 << 16)[:, exponents >> 16] % _MODULI
 
 
-@lru_cache(maxsize=2)
-def _first_powers(bits: int) -> np.ndarray:
-    return np.ascontiguousarray(_power(BASES, np.arange(1 << bits)))
+def _terms(groups: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """Per prime, what each group of STORED_EVERY coefficients adds to the sums, given the group's number."""
+    return _power(BASES, np.arange(STORED_EVERY)) @ groups.T % _MODULI * _power(BASES, STORED_EVERY * numbers) % _MODULI
+
+
+def _strides(lengths: np.ndarray) -> np.ndarray:
+    return 1 << np.frexp(np.maximum(lengths - 1, 0) // MARKS)[1].astype(np.int64)
 
 
 class PrefixHashes:
@@ -51,19 +64,31 @@ class PrefixHashes:
 
     def __init__(self, texts: pa.Array) -> None:
         codes, offsets = code_points(texts)
+        self.codes = codes if len(codes) else np.zeros(1, np.int32)
         self.starts, self.lengths = offsets[:-1], np.diff(offsets)
-        self.sums = np.zeros((len(PRIMES), len(codes) + 1), np.int64)
-        for sums, powers, prime in zip(self.sums, _first_powers(max(len(codes).bit_length(), 20)), PRIMES):
-            np.cumsum((codes + 1) * powers[: len(codes)] % prime, out=sums[1:])
+        groups = codes[: len(codes) // STORED_EVERY * STORED_EVERY].reshape(-1, STORED_EVERY)
+        self.sums = np.zeros((len(PRIMES), len(groups) + 1), np.int64)
+        for first in range(0, len(groups), _SUMS_AT_A_TIME):
+            some = groups[first : first + _SUMS_AT_A_TIME]
+            terms = _terms(some + 1, first + np.arange(len(some)))
+            self.sums[:, first + 1 : first + 1 + len(some)] = self.sums[:, [first]] + terms.cumsum(axis=1)
+
+    def _prefix(self, at: np.ndarray) -> np.ndarray:
+        group = at // STORED_EVERY
+        places = STORED_EVERY * group[:, None] + np.arange(STORED_EVERY)
+        return self.sums[:, group] + _terms((self.codes.take(places, mode="clip") + 1) * (places < at[:, None]), group)
 
     def span(self, start: np.ndarray | int, length: np.ndarray) -> np.ndarray:
         """The hash of a span, which does not depend on where the span stands."""
         at = self.starts + start
-        high, low = (self.sums[:, at + length] - self.sums[:, at]) % _MODULI * _power(_INVERSES, at) % _MODULI
+        high, low = (self._prefix(at + length) - self._prefix(at)) % _MODULI * _power(_INVERSES, at) % _MODULI
         return high << 32 | low
 
     def fingerprints(self) -> list[str]:
-        return [f"{length:08x}{whole:016x}" for length, whole in zip(self.lengths, self.span(0, self.lengths))]
+        strides, whole = _strides(self.lengths), self.span(0, self.lengths)
+        marks = [self.span(0, np.minimum(mark * strides, self.lengths)) >> 32 for mark in range(1, MARKS + 1)]
+        numbers = np.column_stack([self.lengths, whole >> 32, whole, *marks]).astype(">u4")
+        return [row.tobytes().hex() for row in numbers]
 
     def extension(
         self, at: np.ndarray, other: PrefixHashes, other_at: np.ndarray, limit: np.ndarray, backward: bool = False
@@ -78,8 +103,34 @@ class PrefixHashes:
         return low
 
 
+def _likeness(fingerprints: list[str], others: list[str]) -> np.ndarray:
+    numbers = np.frombuffer(bytes.fromhex("".join([*fingerprints, *others])), ">u4").astype(np.int64)
+    lengths, _, marks = np.split(numbers.reshape(2, len(others), -1), [1, -MARKS], axis=2)
+    strides = _strides(lengths)
+    grid = strides.max(axis=0) * np.arange(1, MARKS + 1)
+    prefixes = np.take_along_axis(marks, np.minimum(grid // strides, MARKS) - 1, axis=2)
+    sizes, hashes = np.diff(np.minimum(grid, lengths), prepend=0), np.diff(prefixes, prepend=0) % PRIMES[0]
+    shared = sizes[0].sum(axis=1, where=(sizes[0] == sizes[1]) & (hashes[0] == hashes[1]))
+    longer = lengths.max(axis=(0, 2))
+    return np.where(longer == 0, 1.0, shared / np.maximum(longer, 1))
+
+
+def likeness(fingerprint: ColumnOrName, other: ColumnOrName) -> Column:
+    """From two fingerprints alone: the share of the longer text that lies in equal spans of their common grid.
+
+    It is 1 for equal texts, and null if a fingerprint is. Text that has shifted does not count.
+    """
+
+    def measure(*columns: pa.Array) -> list:
+        missing = np.any([column.is_null() for column in columns], axis=0)
+        empty = PrefixHashes(pa.array([""])).fingerprints()[0]
+        return [pa.array(_likeness(*(column.fill_null(empty).to_pylist() for column in columns)), mask=missing)]
+
+    return vectorized(measure, "likeness double")(fingerprint, other)["likeness"]
+
+
 def fingerprint_documents(documents: DataFrame) -> DataFrame:
-    """For each row: `doc_id`, `n_chars` and `fingerprint`, the length and whole-text hash in 24 hex digits."""
+    """For each row: `doc_id`, `n_chars` and `fingerprint`."""
 
     def digest(texts: pa.Array) -> list:
         hashes = PrefixHashes(texts)
@@ -92,17 +143,17 @@ def fingerprint_documents(documents: DataFrame) -> DataFrame:
 def compare(text: ColumnOrName, other: ColumnOrName) -> Column:
     """A struct of `fingerprint`, `other_fingerprint`, `common_prefix`, `common_suffix` and `likeness`.
 
-    The suffix does not overlap the prefix. Likeness is their share of the longer text: 1 exactly for equal texts.
+    The suffix does not overlap the prefix. The `likeness` is that of the two fingerprints.
     """
 
     def align(texts: pa.Array, others: pa.Array) -> list:
         left, right = PrefixHashes(texts), PrefixHashes(others)
-        shorter, longer = np.minimum(left.lengths, right.lengths), np.maximum(left.lengths, right.lengths)
+        shorter = np.minimum(left.lengths, right.lengths)
         origin = np.zeros_like(shorter)
         prefix = left.extension(origin, right, origin, shorter)
         suffix = left.extension(left.lengths, right, right.lengths, shorter - prefix, backward=True)
-        likeness = np.where(longer == 0, 1.0, (prefix + suffix) / np.maximum(longer, 1))
-        return [left.fingerprints(), right.fingerprints(), prefix, suffix, likeness]
+        prints = left.fingerprints(), right.fingerprints()
+        return [*prints, prefix, suffix, _likeness(*prints)]
 
     fields = "fingerprint string, other_fingerprint string, common_prefix long, common_suffix long, likeness double"
     return vectorized(align, fields)(whole_text(text), whole_text(other))

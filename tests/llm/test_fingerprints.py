@@ -1,22 +1,38 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
+from itertools import count
 from os.path import commonprefix
 
+import pyarrow as pa
+
+from citeshelf.llm import fingerprints
 from citeshelf.llm.__main__ import main
 from citeshelf.llm.fingerprints import BASES, PRIMES, common_extension, compare, fingerprint_documents, spans_equal
 from tests.comparing import in_order, rows_of
-from tests.llm.texts import ODD_ROWS, VERY_LONG, table_rows
+from tests.llm.texts import ODD_ROWS, VERY_LONG, prose, table_rows
+
+
+def stride(text: str) -> int:
+    return next(2**bits for bits in count() if 32 * 2**bits >= len(text))
 
 
 def by_horner(text: str) -> str:
-    halves = []
-    for base, prime in zip(BASES, PRIMES):
+    def polynomial(prefix: str, which: int) -> int:
         value = 0
-        for letter in reversed(text):
-            value = (value * base + ord(letter) + 1) % prime
-        halves.append(f"{value:08x}")
-    return f"{len(text):08x}" + "".join(halves)
+        for letter in reversed(prefix):
+            value = (value * BASES[which] + ord(letter) + 1) % PRIMES[which]
+        return value
+
+    marks = [polynomial(text[: mark * stride(text)], 0) for mark in range(1, 33)]
+    return "".join(f"{number:08x}" for number in (len(text), polynomial(text, 0), polynomial(text, 1), *marks))
+
+
+def share_of_equal_spans(text: str, other: str) -> float:
+    longer = max(text, other, key=len)
+    spans = [slice(start, start + stride(longer)) for start in range(0, len(longer), stride(longer))]
+    return sum(len(text[span]) for span in spans if text[span] == other[span]) / len(longer) if longer else 1.0
 
 
 def test_a_fingerprint_is_the_polynomial_of_the_whole_text(documents, odd_documents):
@@ -50,16 +66,32 @@ def test_spans_and_extensions_agree_with_comparing_letters(frame):
     assert rows_of(answers) == expected
 
 
-def test_likeness_is_the_share_outside_the_edited_stretch(frame):
-    cases = [
-        ("same", "same", 4, 0, 1.0),
-        (None, "", 0, 0, 1.0),
-        ("", "new", 0, 0, 0.0),
-        ("aaa", "aaaa", 3, 0, 0.75),
-        ("é-cat-z", "é-mouse-z", 2, 2, 4 / 9),
-        (VERY_LONG, f"{VERY_LONG[:70_000]}#{VERY_LONG[70_001:]}", 70_000, len(VERY_LONG) - 70_001, None),
-    ]
-    pairs = frame("n int, a string, b string", [(n, *case[:2]) for n, case in enumerate(cases)])
-    for (_, found), (a, b, prefix, suffix, likeness) in zip(rows_of(pairs.select("n", compare("a", "b"))), cases):
-        likeness = (len(a) - 1) / len(a) if likeness is None else likeness
-        assert tuple(found) == (by_horner(a or ""), by_horner(b), prefix, suffix, likeness)
+def test_comparisons_agree_with_comparing_letters(frame):
+    dice = random.Random(0)
+    cases = [("same", "same"), (None, ""), ("", "new"), ("aaa", "aaaa"), ("é-cat-z", "é-mouse-z")]
+    cases.append((VERY_LONG, f"{VERY_LONG[:70_000]}#{VERY_LONG[70_001:]}"))
+    for text in (prose(n, n) for n in range(1, 200)):
+        at = dice.randrange(len(text))
+        cases.append((text, text[:at] + "🙂" + text[at + dice.choice([0, 1, 1, 999]) :]))
+    pairs = frame("n int, a string, b string", [(n, *case) for n, case in enumerate(cases)])
+    compared = pairs.select("n", compare("a", "b").alias("found")).select("n", "found.*")
+    expected = []
+    for n, (a, b) in enumerate((a or "", b) for a, b in cases):
+        prefix = len(commonprefix([a, b]))
+        suffix = len(commonprefix([a[prefix:][::-1], b[prefix:][::-1]]))
+        expected.append((n, by_horner(a), by_horner(b), prefix, suffix, *[share_of_equal_spans(a, b)] * 2))
+    assert rows_of(compared.select("*", fingerprints.likeness("fingerprint", "other_fingerprint"))) == expected
+
+
+def test_a_missing_fingerprint_has_no_likeness(frame):
+    pairs = frame("a string, b string", [(None, by_horner("x")), (by_horner("x"), by_horner("x"))])
+    assert rows_of(pairs.select(fingerprints.likeness("a", "b"))) == [(None,), (1.0,)]
+
+
+def test_two_very_long_texts_take_under_eight_bytes_a_letter():
+    texts = [pa.array([letter * 20_000_000]) for letter in "aé"]
+    tracemalloc.start()
+    hashes = [fingerprints.PrefixHashes(text) for text in texts]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 8 * 40_000_000 and hashes[0].fingerprints() != hashes[1].fingerprints()
