@@ -33,6 +33,8 @@ TASK_CHARS = 64 << 20
 
 def load_model(spark: SparkSession, path: str | None = None) -> Broadcast[PieceModel]:
     """Broadcasts the model file at any path that Spark reaches; by default DEFAULT_MODEL in the local TOKENIZER_DIR."""
+    if not path and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"Name a SentencePiece model, or set TOKENIZER_DIR to a folder that holds {DEFAULT_MODEL}.")
     path = path or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{DEFAULT_MODEL}"
     return spark.sparkContext.broadcast(_checked_model(Location(spark, path).read_bytes()))
 

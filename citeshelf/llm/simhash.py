@@ -20,6 +20,7 @@ from citeshelf.functions.columns import ColumnOrName, constant, named
 from citeshelf.llm.batches import Tokens, offsets_of, suffixed, text_bytes, vectorized
 from citeshelf.llm.documents import document_key, keyed, sized_for_join, whole_text, without
 from citeshelf.operators.graphs import connected_components
+from citeshelf.operators.versions import keep_first
 from citeshelf.sources.scratch import materialize
 
 SHINGLE_WORDS = 3
@@ -113,9 +114,13 @@ def _completions(probes: DataFrame, segments: list[list[int]], max_distance: int
     return reached.select("node", F.col("node").bitwiseXOR(F.col("flip")).alias("other"))
 
 
-def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+def _prints(documents: DataFrame, shingle_words: int) -> DataFrame:
+    return documents.select(*named(key=document_key(), fingerprint=simhash("text", shingle_words)))
+
+
+def _grouped(prints: DataFrame, max_distance: int) -> DataFrame:
     """`key`, `fingerprint` and `first`, the key of the first document in its group."""
-    prints = materialize(documents.select(*named(key=document_key(), fingerprint=simhash("text", shingle_words))))
+    prints = materialize(prints)
     ids_before_nulls = F.struct(F.isnull("key.doc_id").alias("no_id"), "key")
     classes = materialize(prints.groupBy("fingerprint").agg(F.min(ids_before_nulls).alias("first")))
     roots = connected_components(near_pairs(classes, max_distance)).withColumnRenamed("node", "fingerprint")
@@ -137,7 +142,7 @@ def near_duplicate_groups(
     like any other. Repeated rows get the same result. The component is null only if none of its rows has an id.
     Every shingle of a long text votes, a tied bit is 0, other columns are ignored, and an empty table gives no rows.
     """
-    grouped = _grouped(documents, shingle_words, max_distance)
+    grouped = _grouped(_prints(documents, shingle_words), max_distance)
     return grouped.select("key.doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
 
 
@@ -145,7 +150,27 @@ def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """One row, with all its columns, of each group of `near_duplicate_groups`: one with the smallest id."""
-    copies = _grouped(documents, shingle_words, max_distance).groupBy("key", "first").count()
+    return _firsts(documents, _prints(documents, shingle_words), max_distance)
+
+
+def drop_cut_duplicates(
+    documents: DataFrame, originals: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+) -> DataFrame:
+    """`drop_near_duplicates` by the texts that the documents had before lines were cut from them.
+
+    Removing repeated lines leaves of near copies only the scraps in which they differ, so they can no longer be told
+    by their own texts. A document's original has its id and all of its lines. One without an original stays.
+    """
+    lines = F.transform(F.split(whole_text(), "\n"), lambda line: F.hash(line))
+    uncut = originals.select("doc_id", *named(all_lines=lines, fingerprint=simhash("text", shingle_words)))
+    cut = documents.select("doc_id", *named(key=document_key(), lines=lines))
+    paired = cut.join(materialize(keep_first(uncut, "doc_id", ["fingerprint"])).hint("merge"), "doc_id")
+    traced = paired.where(F.size(F.array_except("lines", "all_lines")) == 0)
+    return _firsts(documents, traced.select("key", "fingerprint"), max_distance)
+
+
+def _firsts(documents: DataFrame, prints: DataFrame, max_distance: int) -> DataFrame:
+    copies = _grouped(prints, max_distance).groupBy("key", "first").count()
     surplus = materialize(copies.where((F.col("key") != F.col("first")) | (F.col("count") > 1)))
     kept = without(documents, surplus)
     repeated_firsts = surplus.where(F.col("key") == F.col("first")).select("key")

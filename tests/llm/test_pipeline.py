@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 import re
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from citeshelf.llm import decontamination, documents, licenses, pieces, reports, sharding
+from citeshelf.llm import decontamination, documents, licenses, pieces, reports, sharding, simhash
 from citeshelf.sources.scratch import materialize
 from tests.comparing import rows_of
 from tests.llm.texts import lines, prose
@@ -57,6 +58,34 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, frame, folde
     assert rows_of(corpus_pipeline.run(spark, folder), "doc_id", "ids") == expected
 
 
+def test_near_copies_go_although_line_dedup_has_cut_out_what_they_share(spark, documents, folder_of):
+    texts = ["\n".join(lines(seed, 60)) for seed in range(100)]
+    docs = documents([*texts, *(f"{text[:1500]}changed{text[1500:]}" for text in texts)])
+    folder = folder_of(docs)
+    cut = materialize(corpus_pipeline.drop_repeated_lines(spark, docs, folder))
+    kept = rows_of(corpus_pipeline.drop_near_duplicates(spark, cut, folder), "doc_id")
+    assert kept == rows_of(simhash.drop_near_duplicates(docs), "doc_id") and 100 <= len(kept) < 150
+
+    strangers = documents(prose(seed, 30) for seed in range(200))
+    assert simhash.drop_cut_duplicates(strangers, docs).count() == 200
+
+
+@pytest.mark.parametrize(
+    ("name", "dropped"),
+    [
+        ("toxicity", []),
+        ("line_dedup", [6]),
+        ("simhash_near_dedup", [None, 2, 3, 5, 6]),
+        ("benchmark_decontamination", []),
+    ],
+)
+def test_each_filter_passes_odd_rows_and_clashing_columns_unchanged(spark, odd_documents, folder_of, name, dropped):
+    kept = dict(corpus_pipeline.STAGES)[name](spark, odd_documents, folder_of(odd_documents))
+    given, left = Counter(rows_of(odd_documents)), Counter(rows_of(kept))
+    assert kept.dtypes == odd_documents.dtypes and left <= given
+    assert [row[0] for row in (given - left).elements()] == dropped
+
+
 def test_odd_rows_go_through(spark, odd_documents, folder_of):
     tokens = corpus_pipeline.run(spark, folder_of(odd_documents.withColumn("n_chars", F.lit(None).cast("long"))))
     assert rows_of(tokens, "doc_id", "round_trip") == [(id, True) for id in (None, -8, 1, 4, 5, 7, 7, 9, 2**62)]
@@ -66,7 +95,10 @@ def test_an_empty_table_goes_through(spark, odd_documents, folder_of):
     assert corpus_pipeline.run(spark, folder_of(odd_documents.limit(0))).isEmpty()
 
 
-@pytest.mark.parametrize("report", [reports.license_scan, reports.shard_assignment, reports.benchmark_contamination])
+@pytest.mark.parametrize(
+    "report",
+    [reports.license_scan, reports.shard_assignment, reports.benchmark_contamination, reports.formatted_conversations],
+)
 def test_operators_made_of_spark_expressions_run_no_python(spark, sample_folder, monkeypatch, report):
     def explained(rows: DataFrame) -> DataFrame:
         rows.explain()
