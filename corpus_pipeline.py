@@ -16,12 +16,20 @@ from citeshelf.sources.scratch import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops the documents that score 0.5 or more. Empty texts stay, and repeated rows stay or go together."""
+    """Drops the documents that score 0.5 or more.
+
+    Null and empty texts stay, and repeated rows stay or go together. A very long text is scored to its end. Other
+    columns pass unchanged, whatever their names.
+    """
     return toxicity.drop_toxic(docs, reports.toxicity_model(spark, docs, sf_dir))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts runs of lines that a lower id has too, drops documents with nothing else, and counts `n_chars` anew."""
+    """Cuts runs of lines that a lower id has too, drops documents with nothing else, and counts `n_chars` anew.
+
+    Null and empty texts stay, and repeated rows do not count against each other. A very long text is cut to its end.
+    Other columns pass unchanged, whatever their names.
+    """
     cleaned = line_dedup.deduplicate_lines(docs)
     if "n_chars" not in docs.columns:
         return cleaned
@@ -29,17 +37,32 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one row, with the lowest id, of each group of near copies. All texts without words are one group."""
-    return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
+    """Keeps one row, with the lowest id, of each group of near copies.
+
+    The stage before has cut out what near copies share, so they are grouped by their texts in the folder first, and
+    then by their present ones. Null, empty and blank texts are one group, and so are repeated rows. All of a very long
+    text counts. Other columns pass unchanged, whatever their names.
+    """
+    rule = {"shingle_words": 3, "max_distance": 2}
+    distinct_at_first = simhash.drop_cut_duplicates(docs, read_table(spark, sf_dir, "documents"), **rule)
+    return simhash.drop_near_duplicates(distinct_at_first, **rule)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops the documents that hold a benchmark passage. Empty texts stay, and repeated rows stay or go together."""
+    """Drops the documents that hold a benchmark passage.
+
+    Null and empty texts stay, and repeated rows stay or go together. A very long text is searched to its end. Other
+    columns pass unchanged, whatever their names.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """For each row: `doc_id`, `n_tokens`, its SentencePiece `ids`, none for an empty text, and `round_trip`."""
+    """For each row: `doc_id`, `n_tokens`, its SentencePiece `ids` and `round_trip`.
+
+    A null or empty text has no ids, and repeated rows get the same. A very long text is encoded whole. Other columns
+    are left out.
+    """
     return reports.encoded_and_verified(docs)
 
 
