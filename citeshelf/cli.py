@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeshelf.jobs import comparisons
-from citeshelf.jobs.loading import PORTIONS
-from citeshelf.jobs.refresh import Progress, refresh
+from citeshelf.jobs.refresh import Progress, apply_changes, refresh
 from citeshelf.jobs.workspace import Workspace
 from citeshelf.plans.index import REPORTS
 from citeshelf.session import session
@@ -24,7 +23,11 @@ from citeshelf.sources.inputs import Inputs
 from citeshelf.streaming.tables import FILES_PER_BATCH, LiveTables
 
 WRITE_OPTIONS = {"parquet": {}, "csv": CSV_DIALECT, "json": JSON_DIALECT}
-COMPARISONS = {"journals": comparisons.journal_news, "dashboards": comparisons.dashboard_changes}
+COMPARISONS = {
+    "journals": comparisons.journal_news,
+    "dashboards": comparisons.dashboard_changes,
+    "rows": comparisons.row_changes,
+}
 
 
 def _parameters(report: str) -> list[str]:
@@ -76,7 +79,8 @@ def _save(result: DataFrame, folder: str, file_format: str) -> None:
 
 def _refresh(args: argparse.Namespace) -> None:
     spark = session()
-    ran = refresh(Workspace(spark, args.out), Inputs(spark, args.data), not args.no_units, args.portions)
+    folders = Workspace(spark, args.out), Inputs(spark, args.data)
+    ran = apply_changes(*folders, args.portions) if args.delta else refresh(*folders, not args.no_units, args.portions)
     print(f"Ran {', '.join(ran)}." if ran else "Everything is up to date.")
 
 
@@ -97,8 +101,8 @@ def _stream(args: argparse.Namespace) -> None:
 def _status(args: argparse.Namespace) -> None:
     workspace = Workspace(session(), args.out)
     for output in workspace.outputs():
-        for version in output.superseded() if args.superseded else output.current():
-            print(output.location.name, version.folder, sep="\t")
+        for folder in output.unused() if args.superseded else [version.folder for version in output.current()]:
+            print(output.location.name, folder, sep="\t")
     for table in (workspace.corpus, workspace.cited_works):
         if table.exists() and not args.superseded:
             print(table.location.name, f"retrieved at {table.retrieved_at()}", sep="\t")
@@ -118,8 +122,10 @@ def _parser() -> argparse.ArgumentParser:
     command.set_defaults(run=_status)
 
     command = commands.add_parser("refresh", parents=[data, out], help="run or resume the routine refresh")
-    command.add_argument("--no-units", action="store_true", help="skip the classification and the unit document")
-    command.add_argument("--portions", type=int, default=PORTIONS, help="in how many parts each load is published")
+    extent = command.add_mutually_exclusive_group()
+    extent.add_argument("--no-units", action="store_true", help="skip the classification and the unit document")
+    extent.add_argument("--delta", action="store_true", help="only update the stored tables and the change log")
+    command.add_argument("--portions", type=int, help="in how many parts each load is published; by default by size")
     command.set_defaults(run=_refresh)
 
     command = commands.add_parser("changes", parents=[out], help="show what the latest refresh changed")

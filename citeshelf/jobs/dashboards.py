@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from citeshelf.jobs.workspace import Workspace
 from citeshelf.operators import documents, journals, units
 from citeshelf.operators.org_chart import OrgChart
-from citeshelf.operators.versions import latest_where
 from citeshelf.operators.works import with_category
+from citeshelf.settings import Years
 from citeshelf.sources import schemas
 from citeshelf.sources.inputs import Inputs
 from citeshelf.sources.scratch import materialize
@@ -56,26 +56,22 @@ def overview_entries(stored: JsonDocument) -> DataFrame:
 def build_unit_pages(
     workspace: Workspace,
     inputs: Inputs,
+    window: Years,
+    credits: DataFrame,
     works: DataFrame,
     catalog: DataFrame,
-    end_year: int | None = None,
+    much_cited: Mapping[str, int],
     generated_at: datetime | None = None,
-    much_cited: Mapping[str, int] | None = None,
 ) -> None:
-    """Replaces the document of all units, from the stored assignments and the stored summary.
+    """Replaces the document of all units, from the window's credits and the stored summary.
 
-    `catalog` has one row per id. Pass its `much_cited` ids if they are known already.
+    `works` has the latest row of every credited work, and `catalog` one row per id.
     """
-    settings = inputs.settings
-    window = settings.window(end_year)
     summary = workspace.summary.read()
-    credits = units.credit_units(workspace.assignments.read(), window, settings.colleges)
-
-    recent = latest_where(works, window.hold_year("publication_year"))
-    described = with_category(recent.drop("referenced_works", "authorships_json"), inputs["excluded_book_sources"])
+    described = with_category(works.drop("referenced_works", "authorships_json"), inputs["excluded_book_sources"])
     credited = materialize(units.credited_works(credits, described))
-    citations = materialize(units.article_citations(units.citing_articles(recent, credited), catalog, much_cited))
-    published, cited = units.published_issns(credited), units.cited_issns(credited.select(*credits.columns), citations)
+    citations = materialize(units.unit_citations(credited, works, catalog, much_cited, by=["issn_l"]))
+    published, cited = units.published_issns(credited), citations.where(units.is_confident())
     journal_lists = {
         "top_journals_published": units.top_journals(published, summary),
         "top_journals_cited": units.top_journals(cited, summary),
@@ -87,7 +83,7 @@ def build_unit_pages(
         units.unit_directory(credited, OrgChart(inputs["org_chart"], inputs["school_patterns"])),
         journal_lists,
         window,
-        settings.links,
+        inputs.settings.links,
         generated_at or datetime.now(UTC),
     )
     workspace.unit_pages.replace(document)

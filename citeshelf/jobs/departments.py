@@ -22,7 +22,11 @@ def classify_corpus(
     """
     classified = affiliations.classify_works(works, org, fallbacks)
     workspace.assignments.replace(authors.assign_units(classified, author_overrides, org))
-    assignments = workspace.assignments.read()
+    write_worklists(workspace, workspace.assignments.read())
+
+
+def write_worklists(workspace: Workspace, assignments: DataFrame) -> None:
+    """Writes stored assignments as the `classification` CSV, and the two worklists that follow from them."""
     workspace.classification.replace(affiliations.with_units_as_text(assignments).select(*schemas.CLASSIFICATION.names))
     workspace.review_worklist.replace(authors.review_worklist(assignments))
     workspace.multi_department_authors.replace(authors.multi_department_authors(assignments))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from citeshelf.jobs.workspace import Workspace
 from citeshelf.operators import citations, journals, quality
@@ -17,14 +18,19 @@ def aggregate_counts(
     workspace: Workspace, works: DataFrame, catalog: DataFrame, targets: DataFrame | None = None
 ) -> None:
     """Rebuilds the four count tables and the summary, and with `targets` its slices. References are read once."""
-    workspace.works_by_journal_year.replace(citations.works_by_journal_year(works))
-    workspace.citation_matrix.replace(citations.citation_matrix(works, catalog))
-    collapse_matrix(workspace)
-    recombine_summary(workspace)
+    store_counts(workspace, citations.works_by_journal_year(works), citations.citation_matrix(works, catalog))
     if targets is not None:
         slice_summary(workspace, targets)
 
 
+def store_counts(workspace: Workspace, works_by_journal_year: DataFrame, citation_matrix: DataFrame) -> None:
+    """Writes the two yearly count tables, the two that they collapse to, and the summary."""
+    workspace.works_by_journal_year.replace(works_by_journal_year)
+    workspace.citation_matrix.replace(citation_matrix)
+    collapse_matrix(workspace)
+    recombine_summary(workspace)
+
+
 def collapse_matrix(workspace: Workspace) -> None:
     """Regenerates the two citation summaries from the stored matrix alone, the coarser from the finer."""
     by_cited_year = workspace.citations_by_cited_year
@@ -54,9 +60,10 @@ def slice_summary(workspace: Workspace, targets: DataFrame) -> None:
 
 def merge_metadata(workspace: Workspace) -> None:
     """Replaces the summary with one that has the collected publisher, type and subjects."""
-    workspace.summary.replace(journals.merge_metadata(workspace.summary.read(), workspace.journal_metadata.read()))
-    coverage = quality.metadata_coverage(workspace.summary.read()).first()
-    log.info("The summary has %d journals, %d of them with a publisher.", coverage.journals, coverage.with_publisher)
+    merged = journals.merge_metadata(workspace.summary.read(), workspace.journal_metadata.read())
+    coverage = Observation()
+    workspace.summary.replace(merged.observe(coverage, *quality.coverage_figures()))
+    log.info("The summary has %(journals)d journals, %(with_publisher)d of them with a publisher.", coverage.get)
 
 
 def apply_title_overrides(workspace: Workspace, title_overrides: DataFrame) -> None:
@@ -74,11 +81,11 @@ def retitle(workspace: Workspace, title_overrides: DataFrame) -> None:
 
 def consolidate_titles(workspace: Workspace) -> None:
     """Writes `summary_by_title` in rank order, from the first part file to the last. The summary stays as it is."""
-    summary = workspace.summary.read()
-    unidentified = quality.metadata_coverage(summary).first().unidentified
-    if unidentified:
+    summary, totals = workspace.summary.read(), Observation()
+    ranked = journals.ranked_titles(journals.consolidate_by_title(summary)).orderBy("rank")
+    nameless = F.count_if(F.isnull("source_name") & F.isnull("issn_ls")).alias("nameless")
+    workspace.summary_by_title.replace(ranked.observe(totals, nameless, *quality.consolidation_figures()))
+    log.info("There are %(title_groups)d titles; %(merged_groups)d of them combine several ISSNs.", totals.get)
+    if totals.get["nameless"]:
+        unidentified = quality.metadata_coverage(summary).first().unidentified
         log.warning("%d row(s) have neither a title nor an ISSN and end up in one nameless journal.", unidentified)
-    ranked = journals.ranked_titles(journals.consolidate_by_title(summary))
-    workspace.summary_by_title.replace(ranked.orderBy("rank"))
-    totals = quality.consolidation_totals(ranked).first()
-    log.info("There are %d titles; %d of them combine several ISSNs.", totals.title_groups, totals.merged_groups)

@@ -1,8 +1,8 @@
 """Resumable loads of catalog data.
 
-The stored rows are themselves the record of progress: a run works only on the keys that have none. Every load is
-published in a given number of `portions`, so a stop loses no more than the portion in hand. Each portion scans the
-source again, so choose their number by how much work you can afford to lose.
+The stored rows are themselves the record of progress: a run works only on the keys that have none. A load of several
+`portions` first deals its source out to them, in one scan and without a shuffle. Each portion is then decoded or joined
+and published on its own, so a stop loses no more than the portion in hand.
 
 A load that is to `renew` its table replaces it with the first portion. If it stops, a plain load finishes it.
 """
@@ -11,86 +11,81 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Sequence
-from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from citeshelf.functions.text import has_text
 from citeshelf.jobs.workspace import Workspace
 from citeshelf.operators import citations, records
-from citeshelf.operators.joins import lookup_join, shuffled
-from citeshelf.sources.scratch import materialize
+from citeshelf.operators.joins import lookup_join, narrowed, shuffled
+from citeshelf.operators.versions import latest
+from citeshelf.sources.inputs import Inputs, digest
+from citeshelf.sources.scratch import in_portions, materialize
 from citeshelf.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-PORTIONS = 2
+PORTION_BYTES = 256 << 30
 
 
-def _ranges(key: Column, cuts: Iterable[int]) -> list[Column]:
-    """Consecutive ranges that cover every value of a key. Spark pushes them down to both sides of a lookup."""
-    bounds = [-(2**63), *sorted(set(cuts))]
-    return [*[(key >= low) & (key < high) for low, high in pairwise(bounds)], key >= bounds[-1]]
+def portions_for(inputs: Inputs, source: str, chosen: int | None = None) -> int:
+    """The chosen number of portions, or else one for every PORTION_BYTES of the source's files."""
+    return inputs.locate(source).size() // PORTION_BYTES + 1 if chosen is None else chosen
 
 
-def _shares(portions: int) -> list[float]:
-    if portions < 1:
-        raise ValueError("A load needs at least one portion.")
-    return [part / portions for part in range(portions)]
-
-
-def _hash_ranges(key: str, portions: int) -> list[Column]:
-    return _ranges(F.xxhash64(key), [int((share - 0.5) * 2**64) for share in _shares(portions)[1:]])
-
-
-def _pending(table: Table, keys: DataFrame, renew: bool = False) -> DataFrame:
-    if table.exists() and not renew:
-        keys = keys.join(table.read().select(*keys.columns).distinct(), keys.columns, "left_anti")
-    return materialize(keys)
-
-
-def _publish(table: Table, portions: Iterable[DataFrame], renew: bool = False) -> None:
-    afresh = renew or not table.exists()
+def _publish(table: Table, portions: Iterable[DataFrame], afresh: bool) -> None:
     for number, rows in enumerate(portions):
         store = table.append_if_any if not afresh else table.append if number else table.replace
         store(rows)
 
 
-def ingest_pages(workspace: Workspace, pages: DataFrame, home_ids: Sequence[str], portions: int = PORTIONS) -> None:
-    """Adds the pages not loaded before to `page_rows`: flat works in one partition, quarantine in another."""
+def ingest_pages(workspace: Workspace, pages: DataFrame, home_ids: Sequence[str], portions: int = 1) -> None:
+    """Adds the pages not loaded before to `page_rows`: flat works in one partition, quarantine in another.
+
+    The rows keep only home authorships, so all pages are loaded again if the home ids have changed.
+    """
     table = workspace.page_rows
-    if table.exists():
-        pages = pages.join(_pending(table, pages.select("page_id")), "page_id", "left_semi")
-    (starts,) = pages.agg(F.percentile_approx("page_id", _shares(portions))).first()
-    rows = records.page_rows(pages, home_ids)
-    _publish(table, map(rows.where, _ranges(F.col("page_id"), (starts or [])[1:])))
+    table.origin = digest(sorted(set(home_ids)))
+    afresh = not table.is_usable()
+    if not afresh:
+        loaded = table.read().select("page_id").distinct()
+        new = materialize(pages.select("page_id").join(loaded, "page_id", "left_anti"))
+        pages = narrowed(pages, new).join(new, "page_id", "left_semi")
+    _publish(table, (records.page_rows(part, home_ids) for part in in_portions(pages, "page_id", portions)), afresh)
     log.info("Pages retrieved up to %s are loaded.", table.retrieved_at())
 
 
 def resolve_cited_works(
-    workspace: Workspace, works: DataFrame, referenced_works: DataFrame, renew: bool = False, portions: int = PORTIONS
+    workspace: Workspace, works: DataFrame, referenced_works: DataFrame, renew: bool = False, portions: int = 1
 ) -> None:
     """Stores the journal and year of the cited works not yet in `cited_works`, or with `renew` of all of them."""
-    table = workspace.cited_works
-    wanted = _pending(table, citations.cited_ids(works), renew)
-    topping_up = table.exists() and not renew
-    found = wanted.join(citations.as_catalog(referenced_works, needed=wanted if topping_up else None), "id")
-    _publish(table, map(found.where, _hash_ranges("id", portions)), renew)
+    table, wanted, source = workspace.cited_works, citations.cited_ids(works), referenced_works
+    afresh = renew or not table.exists()
+    if not afresh:
+        cited = materialize(wanted)
+        wanted = materialize(cited.join(stored_catalog(workspace, needed=cited), "id", "left_anti"))
+        source = narrowed(source, wanted)
+    parts = zip(in_portions(wanted, "id", portions), in_portions(source, "id", portions))
+    rows_per_part = referenced_works.count() // portions
+    _publish(table, (ids.join(shuffled(latest(rows), rows_per_part), "id") for ids, rows in parts), afresh)
     log.info("Cited works retrieved up to %s are stored.", table.retrieved_at())
 
 
-def stored_catalog(workspace: Workspace) -> DataFrame:
-    """The resolved cited works as a catalog. They already have one row per id."""
-    resolved = workspace.cited_works.read()
-    return shuffled(resolved, resolved.count())
+def stored_catalog(workspace: Workspace, needed: DataFrame | None = None) -> DataFrame:
+    """The resolved cited works as a catalog that a join does not shuffle. It may leave out any `id` not `needed`."""
+    resolved = workspace.cited_works.read_bucketed()
+    return shuffled(resolved if needed is None else narrowed(resolved, needed), workspace.cited_works.row_count())
 
 
 def collect_journal_metadata(
-    workspace: Workspace, raw_sources: DataFrame, renew: bool = False, portions: int = PORTIONS
+    workspace: Workspace, raw_sources: DataFrame, renew: bool = False, portions: int = 1
 ) -> None:
     """Stores the source records of the summary's ISSNs that have none yet, or with `renew` of all of them."""
-    table = workspace.journal_metadata
-    wanted = _pending(table, workspace.summary.read().select("issn_l").distinct(), renew)
-    found = lookup_join(records.flatten_sources(raw_sources.where(has_text("issn_l"))), wanted, "issn_l")
-    _publish(table, map(found.where, _hash_ranges("issn_l", portions)), renew)
+    table, wanted = workspace.journal_metadata, workspace.summary.read().select("issn_l").distinct()
+    source = records.flatten_sources(raw_sources.where(has_text("issn_l")))
+    afresh = renew or not table.exists()
+    if not afresh:
+        wanted = materialize(wanted.join(table.read().select("issn_l").distinct(), "issn_l", "left_anti"))
+        source = narrowed(source, wanted)
+    parts = zip(in_portions(source, "issn_l", portions), in_portions(wanted, "issn_l", portions))
+    _publish(table, (lookup_join(rows, issns, "issn_l") for rows, issns in parts), afresh)

@@ -1,21 +1,26 @@
 """The routine refresh, from landed pages to both dashboard documents.
 
 Each stage has a signature made of the input files and settings that it reads and the signatures of the stages that it
-builds on. A refresh runs only the stages that have not finished under their present signature.
+builds on. A refresh runs only the stages that have not finished under their present signature. Of these, the
+DELTA_STAGES work on just what changed, and the others write the files that people and dashboards read.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
-from citeshelf.jobs import dashboards, departments, journal_tables, loading
+from pyspark.sql import DataFrame
+
+from citeshelf.jobs import dashboards, departments, journal_tables, loading, maintained
 from citeshelf.jobs.workspace import Workspace
-from citeshelf.operators import changes, records
+from citeshelf.operators import citations
 from citeshelf.operators.org_chart import OrgChart
+from citeshelf.sources import schemas
 from citeshelf.sources.inputs import Inputs, digest
 from citeshelf.sources.tables import ADDED, UNTAGGED, Table, Version, VersionedFolder
 
@@ -29,30 +34,44 @@ class Run:
     out: Workspace
     inputs: Inputs
     fingerprints: Mapping[str, int | None]
-    portions: int
+    signatures: Mapping[str, str]
+    portions: int | None
 
     def _source_changed(self, answers: Table, source: str) -> bool:
         """Stored answers hold for as long as the files that they were looked up in stay the same."""
         answers.origin = digest(self.fingerprints[source])
         return any(version.tag != answers.origin for version in answers.current())
 
+    def _portions(self, source: str) -> int:
+        return loading.portions_for(self.inputs, source, self.portions)
+
+    @cached_property
+    def works(self) -> DataFrame:
+        return self.out.corpus.read().select(*schemas.WORKS.names)
+
     def load_pages(self) -> None:
-        loading.ingest_pages(self.out, self.inputs["work_pages"], self.inputs.settings.home_ids, self.portions)
+        pages, home_ids = self.inputs["work_pages"], self.inputs.settings.home_ids
+        loading.ingest_pages(self.out, pages, home_ids, self._portions("work_pages"))
 
     def store_corpus(self) -> None:
-        page_works = records.stored_works(self.out.page_rows.read())
-        self.out.corpus.replace(changes.refreshed_corpus(self.inputs["works"], page_works))
+        maintained.update_corpus(self.out, self.inputs["works"], digest(self.fingerprints["works"]))
 
     def resolve_cited_works(self) -> None:
         renew, catalog = self._source_changed(self.out.cited_works, "referenced_works"), self.inputs["referenced_works"]
-        loading.resolve_cited_works(self.out, self.out.corpus.read(), catalog, renew, self.portions)
+        works = self.works if renew else maintained.uncounted_works(self.out)
+        loading.resolve_cited_works(self.out, works, catalog, renew, self._portions("referenced_works"))
+
+    def tally(self) -> None:
+        maintained.update_publication_counts(self.out)
+        maintained.update_citation_counts(self.out)
 
-    def count(self) -> None:
-        journal_tables.aggregate_counts(self.out, self.out.corpus.read(), loading.stored_catalog(self.out))
+    def write_counts(self) -> None:
+        yearly = [maintained.VIEWS[name].read(self.out) for name in ("works_by_journal_year", "citation_matrix")]
+        journal_tables.store_counts(self.out, *yearly)
 
     def collect_metadata(self) -> None:
         renew = self._source_changed(self.out.journal_metadata, "raw_sources")
-        loading.collect_journal_metadata(self.out, self.inputs["raw_sources"], renew, self.portions)
+        loading.collect_journal_metadata(self.out, self.inputs["raw_sources"], renew, self._portions("raw_sources"))
 
     def merge_metadata(self) -> None:
         journal_tables.merge_metadata(self.out)
@@ -64,15 +83,28 @@ class Run:
         journal_tables.consolidate_titles(self.out)
 
     def build_overview(self) -> None:
-        dashboards.build_overview(self.out, self.inputs, self.out.corpus.read())
+        dashboards.build_overview(self.out, self.inputs, self.works)
 
     def classify(self) -> None:
         chart, patterns, overrides = (self.inputs[name] for name in CLASSIFICATION_RULES)
         org, fallbacks = OrgChart(chart, patterns), self.inputs.settings.fallbacks
-        departments.classify_corpus(self.out, self.out.corpus.read(), org, overrides, fallbacks)
+        rules = digest(*map(self.fingerprints.get, CLASSIFICATION_RULES), fallbacks)
+        maintained.update_authorships(self.out, org, overrides, fallbacks, rules)
+
+    def credit(self) -> None:
+        maintained.update_credits(self.out, self.inputs.settings.window(), self.inputs.settings.colleges)
+
+    def log_changes(self) -> None:
+        maintained.log_changes(self.out, self.signatures["log"])
+
+    def write_worklists(self) -> None:
+        departments.write_worklists(self.out, self.out.authorships.read())
 
     def build_unit_pages(self) -> None:
-        dashboards.build_unit_pages(self.out, self.inputs, self.out.corpus.read(), loading.stored_catalog(self.out))
+        window, credits = self.inputs.settings.window(), maintained.VIEWS["unit_credits"].read(self.out)
+        recent, catalog = self.works.where(window.hold_year("publication_year")), loading.stored_catalog(self.out)
+        much_cited = citations.much_cited(recent)
+        dashboards.build_unit_pages(self.out, self.inputs, window, credits, recent, catalog, much_cited)
 
 
 class Stage(NamedTuple):
@@ -88,10 +120,11 @@ _DISPLAY_RULES = ("publisher_aliases", "excluded_book_sources")
 CLASSIFICATION_RULES = ("org_chart", "school_patterns", "author_overrides")
 
 OVERVIEW_STAGES = {
-    "pages": Stage(Run.load_pages, reads=("work_pages",)),
+    "pages": Stage(Run.load_pages, reads=("work_pages",), settings=("home_ids",)),
     "corpus": Stage(Run.store_corpus, after=("pages",), reads=("works",)),
     "cited_works": Stage(Run.resolve_cited_works, after=("corpus",), reads=("referenced_works",)),
-    "counts": Stage(Run.count, after=("cited_works",)),
+    "tallies": Stage(Run.tally, after=("cited_works",)),
+    "counts": Stage(Run.write_counts, after=("tallies",)),
     "metadata": Stage(Run.collect_metadata, after=("counts",), reads=("raw_sources",)),
     "merge": Stage(Run.merge_metadata, after=("metadata",)),
     "titles": Stage(Run.correct_titles, after=("merge",), reads=("title_overrides",)),
@@ -101,14 +134,14 @@ OVERVIEW_STAGES = {
 
 UNIT_STAGES = {
     "classify": Stage(Run.classify, after=("corpus",), reads=CLASSIFICATION_RULES, settings=("fallbacks",)),
-    "unit_pages": Stage(
-        Run.build_unit_pages,
-        after=("titles", "classify"),
-        reads=_DISPLAY_RULES,
-        settings=("links", "report_year", "window_years", "colleges"),
-    ),
+    "credits": Stage(Run.credit, after=("classify",), settings=("report_year", "window_years", "colleges")),
+    "log": Stage(Run.log_changes, after=("tallies", "credits")),
+    "worklists": Stage(Run.write_worklists, after=("classify",)),
+    "unit_pages": Stage(Run.build_unit_pages, after=("titles", "credits"), reads=_DISPLAY_RULES, settings=("links",)),
 }
 
+DELTA_STAGES = ("pages", "corpus", "cited_works", "tallies", "classify", "credits", "log")
+
 
 class Build(NamedTuple):
     """The numbers of the versions with which a refresh ended; 0 for an output that did not exist."""
@@ -117,6 +150,7 @@ class Build(NamedTuple):
     summary: int
     overview: int
     unit_pages: int
+    change_log: int = 0
 
 
 class Progress:
@@ -168,14 +202,24 @@ class Progress:
         return self._facts(begun[-1])["data_dir"] if begun else None
 
 
-def refresh(
-    workspace: Workspace, inputs: Inputs, with_units: bool = True, portions: int = loading.PORTIONS
-) -> list[str]:
+def refresh(workspace: Workspace, inputs: Inputs, with_units: bool = True, portions: int | None = None) -> list[str]:
     """Runs the stages that are out of date, in order, and returns their names.
 
     So a stopped refresh goes on where it was, a finished one does nothing, and an edit reruns only what depends on
     it. Cited works and journals that have a stored answer are looked up again only if their source files change.
     """
+    return _run(workspace, inputs, OVERVIEW_STAGES | UNIT_STAGES if with_units else OVERVIEW_STAGES, portions)
+
+
+def apply_changes(workspace: Workspace, inputs: Inputs, portions: int | None = None) -> list[str]:
+    """`refresh` as far as the corpus, the yearly counts, the assignments, the credits and the change log.
+
+    That is cheap enough to run whenever a page lands. The next `refresh` writes the CSV files and the documents.
+    """
+    return _run(workspace, inputs, DELTA_STAGES, portions)
+
+
+def _run(workspace: Workspace, inputs: Inputs, wanted: Collection[str], portions: int | None) -> list[str]:
     stages = OVERVIEW_STAGES | UNIT_STAGES
     fingerprints = inputs.fingerprints({table for stage in stages.values() for table in stage.reads})
     signatures: dict[str, str] = {}
@@ -186,11 +230,11 @@ def refresh(
     progress = Progress(workspace)
     finished = progress.finished()
     valid = dict(finished.items() & signatures.items())
-    pending = [name for name in (stages if with_units else OVERVIEW_STAGES) if name not in valid]
+    pending = [name for name in stages if name in wanted and name not in valid]
     if pending or valid != finished:
         progress.begin(inputs, valid)
     set_origins(workspace, signatures)
-    run = Run(workspace, inputs, fingerprints, portions)
+    run = Run(workspace, inputs, fingerprints, signatures, portions)
     for name in pending:
         stages[name].work(run)
         progress.finish(name, signatures[name])

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from citeshelf.sources import schemas
+from citeshelf.sources.bucketed import BucketedTable
 from citeshelf.sources.files import VISIBLE, Location
+from citeshelf.sources.keyed import KeyedTable
 from citeshelf.sources.scratch import scratch_folder
-from citeshelf.sources.tables import CsvTable, JsonDocument, ParquetTable, RetrievedTable, VersionedFolder
+from citeshelf.sources.tables import CsvTable, JsonDocument, ParquetTable, VersionedFolder
 
 
 class Workspace:
@@ -16,11 +18,22 @@ class Workspace:
     def __init__(self, spark: SparkSession, output_dir: str | None = None) -> None:
         self.root = root = scratch_folder(spark) if output_dir is None else Location(spark, str(output_dir))
 
-        self.page_rows = RetrievedTable(root / "page_rows", schemas.PAGE_ROWS, partition_by=["outcome"])
-        self.corpus = RetrievedTable(root / "corpus", schemas.WORKS)
-        self.cited_works = RetrievedTable(root / "cited_works", schemas.REFERENCED_WORKS)
+        self.page_rows = ParquetTable(root / "page_rows", schemas.PAGE_ROWS, partition_by=["outcome"], stamped=True)
+        self.cited_works = BucketedTable(root / "cited_works", schemas.REFERENCED_WORKS, "id")
         self.journal_metadata = ParquetTable(root / "journal_metadata", schemas.JOURNAL_METADATA)
 
+        title = ["issn_l", "source_name", "is_total"]
+        self.corpus = KeyedTable(root / "corpus", schemas.CORPUS, "id", partition_by=["publication_year"], stamped=True)
+        self.publication_counts = KeyedTable(
+            root / "publication_counts", schemas.PUBLICATIONS_BY_TITLE, "issn_l", [*title, "publication_year"]
+        )
+        self.citation_counts = KeyedTable(
+            root / "citation_counts", schemas.CITATIONS_BY_TITLE, "issn_l", [*title, "citing_year", "cited_year"]
+        )
+        self.authorships = KeyedTable(root / "authorships", schemas.ASSIGNED_AUTHORSHIPS, "owner", ["work_id", "pos"])
+        self.credits = KeyedTable(root / "credits", schemas.CREDITS, "work_id", ["work_id", "unit_kind", "unit"])
+        self.change_log = ParquetTable(root / "change_log", schemas.CHANGE_LOG)
+
         self.works = ParquetTable(root / "works", schemas.WORKS)
         self.work_changes = ParquetTable(root / "work_changes", schemas.WORK_CHANGES)
         self.journal_totals = ParquetTable(root / "journal_totals", schemas.JOURNAL_TOTALS)
@@ -53,4 +66,5 @@ class Workspace:
 
     def outputs(self) -> list[VersionedFolder]:
         """Whatever has been written so far, by streams too."""
-        return [VersionedFolder(folder) for folder in self.root.glob(VISIBLE)]
+        known = {table.location.name: table for table in vars(self).values() if isinstance(table, VersionedFolder)}
+        return [known.get(folder.name) or VersionedFolder(folder) for folder in self.root.glob(VISIBLE)]

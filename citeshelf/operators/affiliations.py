@@ -21,10 +21,15 @@ from citeshelf.sources import schemas
 _FALLBACKS = "array<struct<institution_id: string, school: string, label: string>>"
 
 
+def decoded_authorships() -> Column:
+    """A work's list of home authorships; null if its JSON is unreadable."""
+    return decode_whole("authorships_json", schemas.STORED_AUTHORSHIPS.simpleString())
+
+
 def stored_authorships(works: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """A row per home authorship stored on the works, with their `keep` columns. Unreadable JSON gives none."""
-    entries = decode_whole("authorships_json", schemas.STORED_AUTHORSHIPS.simpleString())
-    return works.select(F.col("id").alias("work_id"), *keep, F.posexplode(entries).alias("pos", "entry")).select(
+    entries = F.posexplode(decoded_authorships()).alias("pos", "entry")
+    return works.select(F.col("id").alias("work_id"), *keep, entries).select(
         "work_id",
         "pos",
         "entry.author_id",

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from citeshelf.functions.columns import named, struct_of
+from citeshelf.functions.columns import let, named, struct_of
 from citeshelf.functions.lists import joined, sorted_union, text_list
 from citeshelf.functions.numbers import known_year
 from citeshelf.functions.text import has_text, non_empty, strip
@@ -16,6 +18,7 @@ from citeshelf.sources.scratch import materialize
 
 SHARED_APPOINTMENT = "shared_appointment_unresolved"
 NEEDS_REVIEW = "needs_review"
+OUTCOMES = ("no_history", "several_units", "same_department", "parent_school", "wrong_unit")
 
 
 def _department_unit(match: Column) -> Column:
@@ -27,16 +30,20 @@ def _school_unit(name: Column) -> Column:
     return struct_of(unit_kind=F.lit("school"), unit=name, schools=F.array(name), parents=text_list())
 
 
+def _mentions(classified: DataFrame) -> DataFrame:
+    """A row for each unit that an authorship's own data gives its author."""
+    departments = F.when(F.col("status") == "department", F.transform("matches", _department_unit))
+    units = departments.otherwise(F.transform("schools", _school_unit))
+    return classified.where(has_text("author_id")).select("author_id", "work_id", F.inline(units))
+
+
 def author_standing(classified: DataFrame) -> DataFrame:
     """The units that each author's own affiliation data puts them in, with the works that say so.
 
     A school is dropped if one of the author's departments belongs to it: that is the same appointment given
     in less detail, not a second one.
     """
-    departments = F.when(F.col("status") == "department", F.transform("matches", _department_unit))
-    units = departments.otherwise(F.transform("schools", _school_unit))
-    mentions = classified.where(has_text("author_id")).select("author_id", "work_id", F.inline(units))
-    standing = mentions.groupBy("author_id", "unit_kind", "unit", "parents").agg(
+    standing = _mentions(classified).groupBy("author_id", "unit_kind", "unit", "parents").agg(
         sorted_union(F.collect_set("schools")).alias("schools"), F.count_distinct("work_id").alias("n_works")
     )
     covered = F.flatten(F.collect_set("parents").over(Window.partitionBy("author_id")))
@@ -67,13 +74,15 @@ def _histories(classified: DataFrame) -> DataFrame:
     return author_standing(classified).groupBy("author_id").agg(verdict.alias("inherited"))
 
 
-def assign_units(classified: DataFrame, author_overrides: DataFrame, org: OrgChart) -> DataFrame:
+def assign_units(
+    classified: DataFrame, author_overrides: DataFrame, org: OrgChart, keep: Sequence[str] = ()
+) -> DataFrame:
     """The final units of every authorship: a manual override, else its own data, else its author's standing.
 
     An author with one unit passes it on (`propagated`); one with several passes on all of them as a shared
     appointment; with none the authorship needs review.
     """
-    classified = materialize(classified.select(*schemas.ASSIGNMENTS.names, "matches"))
+    classified = materialize(classified.select(*schemas.ASSIGNMENTS.names, "matches", *keep))
     authors = _histories(classified).join(_overrides(author_overrides, org), "author_id", "full")
     keyed = classified.withColumn("_author", F.coalesce("author_id", F.lit("")))
     own = F.when(F.col("status") != "unclassified", F.struct("status", "departments", "schools"))
@@ -82,10 +91,48 @@ def assign_units(classified: DataFrame, author_overrides: DataFrame, org: OrgCha
         lookup_join(keyed, authors.withColumnRenamed("author_id", "_author"), "_author", "left")
         .withColumn("verdict", verdict)
         .withColumns({name: F.col("verdict")[name] for name in ("status", "departments", "schools")})
-        .select(*schemas.ASSIGNMENTS.names)
+        .select(*schemas.ASSIGNMENTS.names, *keep)
     )
 
 
+def propagation_backtest(classified: DataFrame) -> DataFrame:
+    """Per department, what author history would have made of the authorships that name just that department.
+
+    Each is judged by the standing that its author would have without its work. Leaving a work out removes only the
+    units that rest on that work alone, so one short list per author serves all their works and nothing is paired.
+    `error_rate` is the share of wrong units among the cases in which history gives exactly one.
+    """
+    evidence = classified.where(has_text("author_id")).select("author_id", "work_id", *schemas.OWN_EVIDENCE.names)
+    evidence = materialize(evidence)
+    sole_work = F.when(F.min("work_id") == F.max("work_id"), F.min("work_id")).alias("sole_work")
+    units = _mentions(evidence).groupBy("author_id", "unit_kind", "unit", "parents").agg(sole_work)
+    histories = units.groupBy("author_id").agg(F.collect_list(F.struct(*units.columns[1:])).alias("units"))
+
+    def without_repeated_schools(left: Column) -> Column:
+        covered = F.flatten(left["parents"])
+        return F.filter(left, lambda unit: (unit["unit_kind"] != "school") | ~F.array_contains(covered, unit["unit"]))
+
+    def outcome(standing: Column) -> Column:
+        is_school, name = F.get(standing, 0)["unit_kind"] == "school", F.get(standing, 0)["unit"]
+        return (
+            F.when(F.size(standing) == 0, "no_history")
+            .when(F.size(standing) > 1, "several_units")
+            .when(~is_school & (name == F.col("department")), "same_department")
+            .when(is_school & F.array_contains("charted", name), "parent_school")
+            .otherwise("wrong_unit")
+        )
+
+    match = F.get("matches", 0)
+    trials = evidence.where(F.size("departments") == 1)
+    trials = trials.select("author_id", "work_id", *named(department=match["department"], charted=match["charted"]))
+    elsewhere = F.filter("units", lambda unit: ~unit["sole_work"].eqNullSafe(F.col("work_id")))
+    judged = lookup_join(trials, histories, "author_id")
+    judged = judged.withColumn("outcome", let(let(elsewhere, without_repeated_schools), outcome))
+    counts = [F.count_if(F.col("outcome") == name).alias(name) for name in OUTCOMES]
+    error_rate = F.try_divide("wrong_unit", F.expr("same_department + parent_school + wrong_unit"))
+    return judged.groupBy("department").agg(F.count("*").alias("tested"), *counts).withColumn("error_rate", error_rate)
+
+
 def _year_span() -> list[Column]:
     year = known_year("publication_year")
     return [F.min(year).alias("first_year"), F.max(year).alias("last_year")]

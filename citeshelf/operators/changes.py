@@ -20,9 +20,12 @@ _TOTALS = ["works_total", "citations_total"]
 
 
 def refreshed_corpus(works: DataFrame, page_works: DataFrame) -> DataFrame:
-    """The latest row per id of both. On a tie a page beats the stored row, and a later place an earlier one."""
+    """The latest row per id of both. On a tie a page beats the stored row, and a later place an earlier one.
+
+    A row keeps its `page_id` and `pos`, so ties come out the same in whatever order the pages are merged in.
+    """
     order = [F.desc("retrieved_at"), F.desc_nulls_last("page_id"), F.desc("pos")]
-    return keep_first(stack([works, page_works]), "id", order).select(*schemas.WORKS.names)
+    return keep_first(stack([works, page_works]), "id", order).select(*schemas.CORPUS.names)
 
 
 def incoming_works(raw_works: DataFrame, home_ids: Sequence[str]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 `catalog` is always a table of citable works with one row per id, as `as_catalog` makes it. Reference lists are
 the largest data here and a single classic can fill a large share of them, so they are either counted per cited
-work before they meet the catalog, or joined to it with salt.
+work before they meet the catalog, or joined to it with the much-cited works set apart.
 """
 
 from __future__ import annotations
@@ -15,7 +15,16 @@ from pyspark.sql import functions as F
 from citeshelf.functions.columns import ColumnOrName
 from citeshelf.functions.numbers import ratio_half_even, total
 from citeshelf.functions.text import has_text, non_empty
-from citeshelf.operators.joins import crowding_keys, hot_keys, lookup_join, narrowed, probe, shuffled, stack
+from citeshelf.operators.joins import (
+    crowding_keys,
+    hot_keys,
+    join_in_place,
+    lookup_join,
+    narrowed,
+    probe,
+    shuffled,
+    stack,
+)
 from citeshelf.operators.versions import latest
 from citeshelf.sources import schemas
 
@@ -44,7 +53,7 @@ def cited_ids(works: DataFrame) -> DataFrame:
 
 
 def much_cited(works: DataFrame) -> dict[str, int]:
-    """The cited ids that `resolved_references` should salt. Only the lists of the probed works are expanded."""
+    """The cited ids that `resolved_references` should set apart. Only the probed works' lists are expanded."""
     return crowding_keys(references(probe(works)), "cited_id", F.count("*"))
 
 
@@ -80,7 +89,7 @@ def resolved_references(
 ) -> DataFrame:
     """A row per reference that the catalog knows, with the cited journal and `cited_year`."""
     hot = much_cited(works) if hot is None else hot
-    return lookup_join(references(works, *carried), _cited(catalog), "cited_id", hot=hot)
+    return join_in_place(references(works, *carried), _cited(catalog), "cited_id", hot)
 
 
 def citation_edges(works: DataFrame, catalog: DataFrame) -> DataFrame:

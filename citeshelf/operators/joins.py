@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import operator
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
@@ -11,12 +12,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from citeshelf.functions.columns import constant
+from citeshelf.sources.scratch import materialize
 
 PROBE_FRACTION = 0.01
 MIN_PROBE_HITS = 100
 SALTS_PER_PARTITION = 4
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_HASHED_ROWS_PER_TASK = 1_000_000
+MAX_PUSHED_KEYS = 1_000
+
+# A Bloom filter is made of blocks of eight longs, and a key sets one bit in each long of one block.
+BLOOM_WORDS, BLOOM_KEYS_PER_BLOCK, MAX_BLOOM_BLOCKS = 8, 32, 1_000_000
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
@@ -96,6 +102,36 @@ def lookup_join(
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
+def balanced_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", row_width: int = 1) -> DataFrame:
+    """Stores the lookup and broadcasts it if it proves to be short. Otherwise both are shuffled, with hot keys salted.
+
+    A row of the lookup is as large as `row_width` narrow ones.
+    """
+    stored = materialize(lookup)
+    if fits_broadcast(row_width * stored.count()):
+        return rows.join(F.broadcast(stored), key, how)
+    return lookup_join(rows, stored.hint("merge"), key, how)
+
+
+def join_in_place(rows: DataFrame, lookup: DataFrame, key: str, hot: Mapping[str, int]) -> DataFrame:
+    """An inner `lookup_join` for a lookup that is already partitioned by its text key, which salt would undo.
+
+    The lookup rows of the hot keys, of which `crowding_keys` allows only so many, are broadcast. Their other rows are
+    scattered through the main join under made-up keys, and whatever those happen to find there is ignored.
+    """
+    if not hot:
+        return rows.join(lookup, key)
+    is_hot = F.col(key).isin(*hot)
+    packed = lookup.select(key, F.struct(*lookup.drop(key).columns).alias("_found"))
+    made_up = F.concat_ws("#", key, _salt(rows, F.lit(max(hot.values()))))
+    scattered = rows.withColumn("_hot", F.when(is_hot, F.col(key)))
+    scattered = scattered.withColumn(key, F.when(is_hot, made_up).otherwise(F.col(key)))
+    few = F.broadcast(packed.where(is_hot).toDF("_hot", "_broadcast"))
+    found = F.when(F.isnull("_hot"), F.col("_found")).otherwise(F.col("_broadcast"))
+    joined = scattered.join(packed, key, "left").join(few, "_hot", "left").where(found.isNotNull())
+    return joined.withColumns({key: F.coalesce("_hot", key), "_found": found}).select(*rows.columns, "_found.*")
+
+
 def _salt(rows: DataFrame, parts: Column) -> Column:
     """Depends on a row's values and partition, not on row order: copies spread out, and a retry salts alike."""
     values = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
@@ -103,9 +139,27 @@ def _salt(rows: DataFrame, parts: Column) -> Column:
 
 
 def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """The table, or some part of it that has every row for `keys`, to spare a later shuffle the rest.
+    """Some part of the table that has every row for the one column of `keys`, to spare a later shuffle the rest.
 
-    A few keys are broadcast and filter the scan. With many, the table is returned whole for the caller's
-    join to shuffle. `keys` may repeat. It is read twice, so it should take no more than a scan.
+    A handful of keys are pushed into the scan, where they skip buckets and row groups. More are broadcast, and still
+    more are summed up in a Bloom filter. `keys` may repeat. It is read twice, so it should take no more than a scan.
     """
-    return table.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys.count()) else table
+    ((key, data_type),), n_keys = keys.dtypes, keys.count()
+    if not fits_broadcast(n_keys):
+        return _bloom_filtered(table, keys, min(n_keys // BLOOM_KEYS_PER_BLOCK + 1, MAX_BLOOM_BLOCKS))
+    if n_keys > MAX_PUSHED_KEYS or data_type not in ("string", "bigint"):
+        return table.join(F.broadcast(keys), key, "left_semi")
+    # In hexadecimal any bytes come back as they were, and need no quoting.
+    spelt = {digits for (digits,) in keys.dropna().select(F.hex(F.col(key).cast("string"))).collect()}
+    values = [f"CAST(string(X'{digits}') AS {data_type})" for digits in sorted(spelt)]
+    return table.where(f"`{key}` IN ({', '.join(values)})" if values else "false")
+
+
+def _bloom_filtered(table: DataFrame, keys: DataFrame, blocks: int) -> DataFrame:
+    """Built here because Spark plans its own runtime filter only for a small side, and at a fixed size."""
+    block, hashed = F.pmod(F.hash(*keys.columns), F.lit(blocks)), F.xxhash64(*keys.columns)
+    places = [F.shiftright(hashed, 6 * word).bitwiseAND(63).cast("int") for word in range(BLOOM_WORDS)]
+    bits = {f"_word{n}": F.call_function("shiftleft", F.lit(1).cast("long"), at) for n, at in enumerate(places)}
+    words = keys.groupBy(block.alias("_block")).agg(*[F.bit_or(bit).alias(word) for word, bit in bits.items()])
+    all_set = reduce(operator.and_, [bit.bitwiseAND(F.col(word)) != 0 for word, bit in bits.items()])
+    return table.join(F.broadcast(words), (block == F.col("_block")) & all_set, "left_semi")

@@ -17,7 +17,6 @@ from citeshelf.operators.citations import ALL_COUNTS, works_to_citations_ratio
 from citeshelf.operators.ranking import TOP_N, top_counts, top_n, with_rank
 from citeshelf.operators.versions import keep_first
 from citeshelf.sources import schemas
-from citeshelf.sources.scratch import materialize
 
 DETAILS = schemas.JOURNAL_DETAILS.names
 PROFILE = schemas.JOURNAL_PROFILE.names
@@ -94,10 +93,16 @@ def title_groups(summary: DataFrame) -> DataFrame:
 
 def with_issn_lists(listing: DataFrame, summary: DataFrame) -> DataFrame:
     """Trades the `title_key` of the titles that made it into a listing for their whole `issn_ls`."""
-    listing = materialize(listing)
-    members = summary.select("issn_l", title_key("issn_l")).join(listing, "title_key", "left_semi")
-    lists = members.groupBy("title_key").agg(joined(F.sort_array(F.collect_set("issn_l"))).alias("issn_ls"))
-    return listing.drop("issn_ls").join(lists, "title_key").select(*listing.drop("title_key").columns)
+    entry = F.struct(*listing.drop("title_key", "issn_ls").columns)
+    listed = listing.groupBy("title_key").agg(F.collect_list(entry).alias("entries"))
+    members = summary.select("issn_l", title_key("issn_l")).join(listed, "title_key").groupBy("title_key")
+    lists = members.agg(*named(issn_ls=joined(F.sort_array(F.collect_set("issn_l"))), entries=F.first("entries")))
+    return lists.select("issn_ls", F.inline("entries")).select(*listing.drop("title_key").columns)
+
+
+def members_of(titles: DataFrame, summary: DataFrame) -> DataFrame:
+    """The summary rows behind some of its `title_groups`."""
+    return summary.select("*", title_key("issn_l")).join(titles, "title_key", "left_semi").drop("title_key")
 
 
 def consolidate_by_title(summary: DataFrame) -> DataFrame:
@@ -155,13 +160,18 @@ def journal_order() -> list[Column]:
     return [F.desc("count"), F.asc("name"), F.asc("issn_ls")]
 
 
-def top_journals(by_title: DataFrame, n: int = TOP_N) -> DataFrame:
+def top_journals(by_title: DataFrame, n: int = TOP_N, keep: Sequence[str] = ()) -> DataFrame:
     """The journals most `published` in and most `cited`, told apart by `measure`."""
     measures = [F.col("works_total").alias("published"), F.col("citations_total").alias("cited")]
-    counts = proper_journals(by_title).unpivot(["issn_ls", "name"], measures, "measure", "count")
+    counts = proper_journals(by_title).unpivot([*keep, "issn_ls", "name"], measures, "measure", "count")
     return top_n(counts.where("count > 0"), journal_order(), n, by=["measure"])
 
 
+def top_titles(summary: DataFrame, n: int = TOP_N) -> DataFrame:
+    """`top_journals` from the per-ISSN summary, which is read twice. Only the ranked titles get their ISSNs listed."""
+    return with_issn_lists(top_journals(title_groups(summary), n, keep=["title_key"]), summary)
+
+
 def top_subjects(by_title: DataFrame, n: int = TOP_N) -> DataFrame:
     """The subjects with the most works published, per `level`. Citations would drown out the output profile."""
     columns = {level: f"subject_{level}" for level in schemas.SUBJECT_LEVELS}

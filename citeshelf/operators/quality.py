@@ -15,9 +15,9 @@ from citeshelf.operators.joins import side_by_side
 from citeshelf.operators.org_chart import OrgChart
 from citeshelf.operators.ranking import top_n
 from citeshelf.operators.records import flatten_sources
-from citeshelf.operators.units import UNIT, is_confident, with_citations_made
+from citeshelf.operators.units import UNIT, is_confident
 from citeshelf.operators.versions import latest, leading_versions
-from citeshelf.operators.works import TOP_WORKS, is_article, title
+from citeshelf.operators.works import TOP_WORKS, title
 from citeshelf.settings import Years
 from citeshelf.sources.scratch import materialize
 
@@ -28,25 +28,33 @@ def optional_field_presence(works: DataFrame) -> DataFrame:
     return works.select("id", "retrieved_at", "issn_l", "cited_by_count", *presence)
 
 
-def metadata_coverage(summary: DataFrame) -> DataFrame:
+def coverage_figures() -> list[Column]:
     """How many journals there are, and how many have a publisher, no title, or neither title nor ISSN."""
-    return journals.with_text_columns(summary, ["publisher"]).agg(
-        F.count("*").alias("journals"),
-        F.count("publisher").alias("with_publisher"),
-        F.count_if(~has_text("source_name")).alias("untitled"),
-        F.count_if(~has_text("source_name") & ~has_text("issn_l")).alias("unidentified"),
+    return named(
+        journals=F.count("*"),
+        with_publisher=F.count_if(has_text("publisher")),
+        untitled=F.count_if(~has_text("source_name")),
+        unidentified=F.count_if(~has_text("source_name") & ~has_text("issn_l")),
     )
 
 
-def consolidation_totals(by_title: DataFrame) -> DataFrame:
-    return by_title.agg(
-        F.count("*").alias("title_groups"),
-        F.count_if(F.col("n_issns_merged") > 1).alias("merged_groups"),
-        total("works_total").alias("works_counted"),
-        total("citations_total").alias("citations_counted"),
+def metadata_coverage(summary: DataFrame) -> DataFrame:
+    return journals.with_text_columns(summary, ["publisher"]).agg(*coverage_figures())
+
+
+def consolidation_figures() -> list[Column]:
+    return named(
+        title_groups=F.count("*"),
+        merged_groups=F.count_if(F.col("n_issns_merged") > 1),
+        works_counted=total("works_total"),
+        citations_counted=total("citations_total"),
     )
 
 
+def consolidation_totals(by_title: DataFrame) -> DataFrame:
+    return by_title.agg(*consolidation_figures())
+
+
 def journal_table_audit(
     works: DataFrame, catalog: DataFrame, raw_sources: DataFrame, title_overrides: DataFrame
 ) -> DataFrame:
@@ -105,9 +113,11 @@ def sampled_affiliation_granularity(works: DataFrame, org: OrgChart, recent: Yea
     return side_by_side([sizes, classified.agg(F.count("*").alias("sampled_authorships"), _named_share())])
 
 
-def footnote_citation_skew(credited: DataFrame, citations: DataFrame, n: int = TOP_WORKS) -> DataFrame:
-    """Per unit, the footnote articles that cite most, beside the footnotes' share of its works and citations."""
-    made = with_citations_made(credited.where(is_article()), citations)
+def footnote_citation_skew(made: DataFrame, n: int = TOP_WORKS) -> DataFrame:
+    """Per unit, the footnote articles that cite most, beside the footnotes' share of its works and citations.
+
+    `made` has the rows of `units.with_citations_made`.
+    """
     made = materialize(made.select(*UNIT, "work_id", "credit", "citations_made"))
     by_footnotes = total("citations_made", ~is_confident())
     shares = made.groupBy(*UNIT).agg(

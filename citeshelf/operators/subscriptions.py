@@ -18,13 +18,14 @@ from citeshelf.sources.scratch import materialize
 AGE_BANDS = {"age_0_4": (0, 4), "age_5_9": (5, 9), "age_10_24": (10, 24), "age_25_up": (25, None)}
 
 
-def read_not_published(by_title: DataFrame, min_citations: int = 20, citations_per_work: int = 50) -> DataFrame:
-    """Journals that are cited a lot but rarely published in, the most cited first."""
+def read_not_published(summary: DataFrame, min_citations: int = 20, citations_per_work: int = 50) -> DataFrame:
+    """Journals that are cited a lot but rarely published in, the most cited first. `summary` is read twice."""
     cited = F.col("citations_total")
-    depended_on = journals.proper_journals(by_title).where(
+    depended_on = journals.proper_journals(journals.title_groups(summary)).where(
         (cited >= min_citations) & (cited >= citations_per_work * F.col("works_total"))
     )
-    listing = depended_on.select("source_name", "issn_ls", "publishers", "works_total", "citations_total")
+    by_title = journals.consolidate_by_title(journals.members_of(depended_on, summary))
+    listing = by_title.select("source_name", "issn_ls", "publishers", "works_total", "citations_total")
     return with_rank(listing, [cited.desc(), "issn_ls"])
 
 

@@ -17,11 +17,11 @@ from citeshelf.functions.text import has_text
 from citeshelf.operators import journals, publishers
 from citeshelf.operators.authors import NEEDS_REVIEW, SHARED_APPOINTMENT
 from citeshelf.operators.citations import resolved_references
+from citeshelf.operators.joins import stack
 from citeshelf.operators.org_chart import OrgChart
 from citeshelf.operators.ranking import TOP_N, rank_few, top_n
 from citeshelf.operators.works import BOOK_COLUMNS, is_article
 from citeshelf.settings import Years
-from citeshelf.sources.scratch import materialize
 
 UNIT = ["unit_kind", "unit"]
 CREDITS = ("confident", "footnote")
@@ -31,11 +31,12 @@ def is_confident() -> Column:
     return F.col("credit") == "confident"
 
 
-def credit_units(assignments: DataFrame, window: Years, colleges: Mapping[str, Sequence[str]]) -> DataFrame:
-    """A row per work of the window and unit it counts for. A college counts as a school.
+def credit_reasons(
+    assignments: DataFrame, window: Years, colleges: Mapping[str, Sequence[str]], keep: Sequence[str] = ()
+) -> DataFrame:
+    """`work_id`, `status` and the unit, for each way in which an authorship of the window leads to a unit.
 
-    The `credit` is `footnote` if only shared appointments lead to the unit, and otherwise `confident`. The
-    rows come partitioned by work, which the joins to the works and to their citations reuse.
+    The rows come partitioned by work, which grouping them and the joins to the works reuse.
     """
     rolled_up = [F.when(F.arrays_overlap("schools", text_list(parts)), college) for college, parts in colleges.items()]
 
@@ -44,14 +45,17 @@ def credit_units(assignments: DataFrame, window: Years, colleges: Mapping[str, S
 
     schools = F.concat("schools", F.array_compact(F.array(*rolled_up)))
     units = F.concat(of_kind("department", F.col("departments")), of_kind("school", schools))
+    counted = assignments.where(window.hold_year("publication_year") & (F.col("status") != NEEDS_REVIEW))
+    return counted.repartition("work_id").select("work_id", "status", *keep, F.inline(units))
+
+
+def credit_units(assignments: DataFrame, window: Years, colleges: Mapping[str, Sequence[str]]) -> DataFrame:
+    """A row per work of the window and unit it counts for. A college counts as a school.
+
+    The `credit` is `footnote` if only shared appointments lead to the unit, and otherwise `confident`.
+    """
     credit = F.when(F.bool_and(F.col("status") == SHARED_APPOINTMENT), "footnote").otherwise("confident")
-    return (
-        assignments.where(window.hold_year("publication_year") & (F.col("status") != NEEDS_REVIEW))
-        .repartition("work_id")
-        .select("work_id", "status", F.inline(units))
-        .groupBy("work_id", *UNIT)
-        .agg(credit.alias("credit"))
-    )
+    return credit_reasons(assignments, window, colleges).groupBy("work_id", *UNIT).agg(credit.alias("credit"))
 
 
 def credited_works(credits: DataFrame, works: DataFrame) -> DataFrame:
@@ -73,34 +77,31 @@ def books(credited: DataFrame) -> DataFrame:
     return credited.select(*UNIT, book.alias("book")).distinct().select(*UNIT, "book.*")
 
 
-def citing_articles(works: DataFrame, credits: DataFrame) -> DataFrame:
-    """The `work_id` and the reference list of each article that some unit has one of the credits for."""
-    lists = works.where(is_article()).select(F.col("id").alias("work_id"), "referenced_works")
-    return lists.join(credits, "work_id", "left_semi")
-
-
-def article_citations(citing: DataFrame, catalog: DataFrame, hot: Mapping[str, int] | None = None) -> DataFrame:
-    """The `count` of citations that each of the `citing_articles` makes per `issn_l`.
+def unit_citations(
+    credits: DataFrame, works: DataFrame, catalog: DataFrame, hot: Mapping[str, int], by: Sequence[str] = ()
+) -> DataFrame:
+    """The `count` of citations to journals that each unit's articles make, per `credit` and `by`, such as `issn_l`.
 
-    Without `hot` ids to salt, the articles are stored so that a probe can find them.
+    A reference takes its work's credits with it to the catalog, so it is shuffled once and counted where it arrives.
     """
-    cited = resolved_references(materialize(citing) if hot is None else citing, catalog, "work_id", hot=hot)
-    # Grouped within a partitioning by work, which the joins to the credits reuse.
-    return cited.where(has_text("issn_l")).repartition("work_id").groupBy("work_id", "issn_l").count()
+    per_work = credits.groupBy("work_id").agg(F.collect_list(F.struct(*UNIT, "credit")).alias("credits"))
+    cited = resolved_references(credited_works(per_work, works.where(is_article())), catalog, "credits", hot=hot)
+    return cited.where(has_text("issn_l")).select(*by, F.inline("credits")).groupBy(*UNIT, "credit", *by).count()
 
 
-def with_citations_made(credited: DataFrame, citations: DataFrame) -> DataFrame:
-    """Adds each work's total of `article_citations`."""
-    per_work = citations.groupBy("work_id").agg(F.sum("count").alias("citations_made"))
-    return credited.join(per_work, "work_id", "left").withColumn("citations_made", or_zero("citations_made"))
+def with_citations_made(credited: DataFrame, works: DataFrame, catalog: DataFrame, hot: Mapping[str, int]) -> DataFrame:
+    """The credited articles, each with the number of its citations to journals."""
+    cited = resolved_references(works.where(is_article()), catalog, "id", hot=hot).where(has_text("issn_l"))
+    made = credited.where(is_article()).join(cited.groupBy("id").count(), "id", "left")
+    return made.withColumn("citations_made", or_zero("count"))
 
 
 def unit_stats(credited: DataFrame, citations: DataFrame) -> DataFrame:
-    """Articles and their citations per unit, by kind of credit, and the works that no chart shows."""
-    earned = {credit: (F.col("credit") == credit) & (F.col("category") == "article") for credit in CREDITS}
-    return with_citations_made(credited, citations).groupBy(*UNIT).agg(
-        *[F.count_if(counts).alias(f"works_published_{credit}") for credit, counts in earned.items()],
-        *[total("citations_made", counts).alias(f"citations_made_{credit}") for credit, counts in earned.items()],
+    """Articles and their `unit_citations` per unit, by kind of credit, and the works that no chart shows."""
+    earned, article = {credit: F.col("credit") == credit for credit in CREDITS}, F.col("category") == "article"
+    return stack([credited.select(*UNIT, "credit", "category"), citations]).groupBy(*UNIT).agg(
+        *[F.count_if(counts & article).alias(f"works_published_{credit}") for credit, counts in earned.items()],
+        *[total("count", counts).alias(f"citations_made_{credit}") for credit, counts in earned.items()],
         F.count_if(is_confident() & (F.col("category") == "other")).alias("other_works_count"),
     )
 
@@ -110,12 +111,6 @@ def published_issns(credited: DataFrame) -> DataFrame:
     return articles(credited).where(has_text("issn_l")).groupBy(*UNIT, "issn_l").count()
 
 
-def cited_issns(credits: DataFrame, citations: DataFrame) -> DataFrame:
-    """The `count` of citations that each unit's articles make per `issn_l`."""
-    made = credits.where(is_confident()).join(citations, "work_id")
-    return made.groupBy(*UNIT, "issn_l").agg(F.sum("count").alias("count"))
-
-
 def by_journal(issn_counts: DataFrame, summary: DataFrame) -> DataFrame:
     """Adds up counts per unit and ISSN under the `title_groups` of proper journals."""
     members = summary.select("issn_l", journals.title_key("issn_l"))

@@ -13,7 +13,8 @@ from citeshelf.operators import affiliations, authors, citations, journals, reco
 from citeshelf.operators.org_chart import OrgChart
 from citeshelf.operators.versions import latest, latest_where
 from citeshelf.operators.works import with_category
-from citeshelf.sources import hand_kept
+from citeshelf.settings import Years
+from citeshelf.sources import hand_kept, schemas
 from citeshelf.sources.files import MissingInputError
 from citeshelf.sources.inputs import Inputs, digest
 from citeshelf.sources.scratch import materialize
@@ -22,8 +23,6 @@ from citeshelf.sources.scratch import materialize
 class Corpus(Inputs):
     """Each report makes its own, so nothing is carried over from one report to the next."""
 
-    much_cited: dict[str, int] | None = None
-
     def workspace(self, output_dir: str | None) -> Workspace:
         """A workspace that tells the counts and assignments of this corpus from those of any other."""
         workspace = Workspace(self.spark, output_dir)
@@ -48,6 +47,10 @@ class Corpus(Inputs):
     def catalog(self) -> DataFrame:
         return citations.as_catalog(self["referenced_works"])
 
+    @cached_property
+    def much_cited(self) -> dict[str, int]:
+        return citations.much_cited(self.works)
+
     @cached_property
     def targets(self) -> DataFrame:
         return hand_kept.target_entries(self["target_lists"])
@@ -109,9 +112,17 @@ class Corpus(Inputs):
     def credits(self) -> DataFrame:
         return units.credit_units(self.assignments, self.settings.window(), self.settings.colleges)
 
+    def works_of(self, years: Years) -> DataFrame:
+        """The works whose latest row lies in the years."""
+        return latest_where(self.works, years.hold_year("publication_year"))
+
+    def works_to_credit(self, years: Years) -> DataFrame:
+        """`works_of`, without a pass over other years. Works that have left these stay, but join no credit."""
+        return latest(self.works.where(years.hold_year("publication_year")))
+
     @cached_property
     def recent_works(self) -> DataFrame:
-        return latest_where(self.works, self.settings.window().hold_year("publication_year"))
+        return self.works_to_credit(self.settings.window())
 
     @cached_property
     def credited(self) -> DataFrame:
@@ -125,15 +136,10 @@ class Corpus(Inputs):
     def unit_articles(self) -> DataFrame:
         return units.articles(self.credited)
 
-    def article_citations(self, confident_only: bool = False) -> DataFrame:
-        """Citations per credited article and journal. Stores `credits`, as these get joined to them again."""
-        self.credits = materialize(self.credits)
-        wanted = self.credits.where(units.is_confident()) if confident_only else self.credits
-        return units.article_citations(units.citing_articles(self.recent_works, wanted), self.catalog, self.much_cited)
-
     def unit_cited_issns(self) -> DataFrame:
-        cited = self.article_citations(confident_only=True)
-        return units.cited_issns(self.credits, cited)
+        """The `count` of citations that each unit's articles make per `issn_l`."""
+        confident = self.credits.where(units.is_confident())
+        return units.unit_citations(confident, self.recent_works, self.catalog, self.much_cited, by=["issn_l"])
 
 
 class RefreshedCorpus(Corpus):
@@ -144,13 +150,17 @@ class RefreshedCorpus(Corpus):
         self.finished = progress.finished()
         if OVERVIEW_STAGES.keys() - self.finished.keys():
             raise MissingInputError(f"The refresh in {workspace.root} has not finished.")
-        self.works = self.current_works = workspace.corpus.read()
-        self.recent_works = self.works.where(self.settings.window().hold_year("publication_year"))
+        self.works = self.current_works = workspace.corpus.read().select(*schemas.WORKS.names)
         self.catalog = loading.stored_catalog(workspace)
         self.citation_tallies = workspace.citations_by_journal.read()
         self.yearly_citations = workspace.citation_matrix.read()
         if "classify" in self.finished:
-            self.assignments = workspace.assignments.read()
+            self.assignments = workspace.authorships.read().select(*schemas.ASSIGNMENTS.names)
+
+    def works_of(self, years: Years) -> DataFrame:
+        return self.works.where(years.hold_year("publication_year"))
+
+    works_to_credit = works_of
 
     def _claim(self, workspace: Workspace) -> None:
         set_origins(workspace, self.finished)

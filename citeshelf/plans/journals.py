@@ -71,11 +71,12 @@ def recombine_subscription_summary(spark: SparkSession, data_dir: str, output_di
 
 
 def merge_journal_metadata(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, portions: int = loading.PORTIONS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, portions: int | None = None
 ) -> DataFrame:
     """Adds publisher, type and subjects to the stored summary."""
     corpus, workspace = open_with_workspace(spark, data_dir, output_dir)
     workspace.summary.ensure(lambda: corpus.summary)
+    portions = loading.portions_for(corpus, "raw_sources", portions)
     loading.collect_journal_metadata(workspace, corpus["raw_sources"], portions=portions)
     journal_tables.merge_metadata(workspace)
     return workspace.summary.read()
@@ -107,7 +108,7 @@ def target_journal_slice(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def top_journals(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:
     """Ranks the journals most published in and most cited, by consolidated title."""
-    return journals.top_journals(open_corpus(spark, data_dir).by_title, n)
+    return journals.top_titles(open_corpus(spark, data_dir).stored_summary, n)
 
 
 def top_journals_fallback(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeshelf.operators import affiliations, quality, upkeep
+from citeshelf.operators import affiliations, authors, quality, units, upkeep
 from citeshelf.operators.joins import stack, stack_named
 from citeshelf.operators.versions import latest_where
 from citeshelf.plans.corpus import open_corpus
@@ -74,11 +74,16 @@ def sampled_affiliation_granularity(
     return quality.sampled_affiliation_granularity(corpus.works, corpus.org, Years(last - years + 1, last), sample_size)
 
 
+def propagation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shows per department how far author history can be trusted, by trying it on authorships that name their own."""
+    return authors.propagation_backtest(open_corpus(spark, data_dir).classified)
+
+
 def footnote_citation_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shows where shared-appointment works make an outsized share of a unit's citations, and which works do."""
     corpus = open_corpus(spark, data_dir)
-    citations = corpus.article_citations()
-    return quality.footnote_citation_skew(corpus.credited, citations)
+    made = units.with_citations_made(corpus.credited, corpus.recent_works, corpus.catalog, corpus.much_cited)
+    return quality.footnote_citation_skew(made)
 
 
 def book_classification_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

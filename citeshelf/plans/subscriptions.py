@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citeshelf.operators import citations, journal_graphs, publishers, subscriptions
+from citeshelf.operators import citations, journal_graphs, publishers, readers, subscriptions
 from citeshelf.operators.joins import stack
-from citeshelf.operators.journals import journal_details
+from citeshelf.operators.journals import apply_title_overrides, journal_details
 from citeshelf.operators.records import has_home_author
 from citeshelf.plans.corpus import open_corpus
 from citeshelf.sources import pages
+from citeshelf.sources.scratch import materialize
 
 
 def read_not_published_journals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finds the journals that the institution reads a lot but hardly publishes in."""
-    return subscriptions.read_not_published(open_corpus(spark, data_dir).by_title)
+    return subscriptions.read_not_published(open_corpus(spark, data_dir).stored_summary)
 
 
 def unit_core_journals(spark: SparkSession, data_dir: str, percent: int = 80) -> DataFrame:
@@ -30,6 +31,15 @@ def cancellation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return subscriptions.cancellation_impact(corpus.unit_cited_issns(), corpus.targets)
 
 
+def journal_citing_authors(spark: SparkSession, data_dir: str, end_year: int | None = None) -> DataFrame:
+    """Shows how many authors cited each journal in the window, and whom to ask before cancelling it."""
+    corpus = open_corpus(spark, data_dir)
+    corpus.resolve_once()
+    titles = apply_title_overrides(corpus.summary, corpus["title_overrides"]).select("issn_l", "source_name")
+    works = corpus.works_of(corpus.settings.window(end_year))
+    return readers.citing_authors(works, corpus.catalog, materialize(titles), corpus.much_cited)
+
+
 def backfile_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shows how old each journal's cited volumes are, to judge whether back issues are worth buying."""
     return subscriptions.backfile_use(open_corpus(spark, data_dir).yearly_citations)

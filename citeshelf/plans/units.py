@@ -27,7 +27,7 @@ def unit_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 def unit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts each unit's articles and citations made, keeping shared appointments apart."""
     corpus = open_corpus(spark, data_dir)
-    citations = corpus.article_citations()
+    citations = units.unit_citations(corpus.credits, corpus.recent_works, corpus.catalog, corpus.much_cited)
     return units.unit_stats(corpus.credited_with_category, citations)
 
 
@@ -88,5 +88,8 @@ def build_unit_bundle(
         corpus.resolve_once()
         workspace.summary.replace(corpus.corrected_summary)
     workspace.assignments.ensure(lambda: corpus.assignments)
-    dashboards.build_unit_pages(workspace, corpus, corpus.works, corpus.catalog, end_year, much_cited=corpus.much_cited)
+    window = corpus.settings.window(end_year)
+    credits = units.credit_units(workspace.assignments.read(), window, corpus.settings.colleges)
+    recent = corpus.works_to_credit(window)
+    dashboards.build_unit_pages(workspace, corpus, window, credits, recent, corpus.catalog, corpus.much_cited)
     return documents.unit_entries(workspace.unit_pages.read())

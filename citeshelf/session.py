@@ -38,6 +38,7 @@ def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
     """A session on this machine, with one shuffle partition per core and a checkpoint folder of its own."""
     local = {
         "spark.checkpoint.dir": _local_checkpoints().name,
+        "spark.sql.warehouse.dir": f"{_local_checkpoints().name}/warehouse",
         "spark.driver.memory": memory,
         "spark.sql.shuffle.partitions": cores,
         # Catalog text compresses so well that the default floor of 1 MB would leave most cores idle.

@@ -26,6 +26,8 @@ CSV_NULL = "\uffff null \uffff"
 # Cells may hold line breaks, so one task reads a whole file. This keeps each file small enough for that.
 CSV_ROWS_PER_FILE = 1_000_000
 
+ROWS_PER_GROUP, ROWS_PER_PAGE = 16_384, 512
+
 JSON_DIALECT = {
     "ignoreNullFields": False,
     "timeZone": "UTC",
@@ -34,6 +36,17 @@ JSON_DIALECT = {
 }
 
 
+def skipping_options(key: str) -> dict[str, object]:
+    """Parquet options for files that are searched by a key: small row groups and pages, and a Bloom filter."""
+    return {
+        "parquet.block.row.count.limit": ROWS_PER_GROUP,
+        "parquet.page.row.count.limit": ROWS_PER_PAGE,
+        f"parquet.bloom.filter.enabled#{key}": True,
+        f"parquet.bloom.filter.expected.ndv#{key}": ROWS_PER_GROUP,
+        f"parquet.bloom.filter.fpp#{key}": 0.0001,
+    }
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
 

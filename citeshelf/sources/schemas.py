@@ -119,6 +119,7 @@ JOURNAL_PROFILE = record(source_type=TEXT, subject_domain=TEXT, subject_field=TE
 JOURNAL_DETAILS = record(record(publisher=TEXT), JOURNAL_PROFILE)
 
 PAGE_ROWS = record(record(page_id=LONG, pos=INT), WORKS, n_home_authorships=INT, unread_text=TEXT, outcome=TEXT)
+CORPUS = record(WORKS, page_id=LONG, pos=INT)
 WORK_CHANGES = record(WORKS, action=TEXT, previous_issn_l=TEXT, previous_referenced_works=TEXTS)
 JOURNAL_METADATA = record(record(id=TEXT, issn_l=TEXT), JOURNAL_DETAILS, retrieved_at=TIME)
 JOURNAL_TOTALS = record(issn_l=TEXT, works_total=LONG, citations_total=LONG)
@@ -126,6 +127,8 @@ WORKS_BY_JOURNAL_YEAR = record(JOURNAL, WORK_COUNTS, publication_year=INT)
 CITATIONS_BY_JOURNAL = record(JOURNAL, CITATION_COUNTS)
 CITATIONS_BY_CITED_YEAR = record(CITATIONS_BY_JOURNAL, cited_year=INT)
 CITATION_MATRIX = record(CITATIONS_BY_CITED_YEAR, citing_year=INT)
+PUBLICATIONS_BY_TITLE = record(WORKS_BY_JOURNAL_YEAR, is_total=FLAG)
+CITATIONS_BY_TITLE = record(CITATION_MATRIX, is_total=FLAG)
 SUMMARY = record(JOURNAL, WORK_COUNTS, CITATION_COUNTS, RATIO, JOURNAL_DETAILS, overridden=FLAG)
 SUMMARY_BY_TITLE = record(
     record(rank=LONG, source_name=TEXT, issn_ls=TEXT, publishers=TEXT),
@@ -146,11 +149,18 @@ CLASSIFICATION = record(AUTHORSHIP, status=TEXT, departments=TEXT, schools=TEXT)
 ASSIGNMENTS = record(
     CLASSIFICATION, departments=TEXTS, schools=TEXTS, publication_year=INT, has_text=FLAG, sample_affiliation=TEXT
 )
+OWN_EVIDENCE = record(
+    status=TEXT, departments=TEXTS, schools=TEXTS, matches=records(department=TEXT, charted=TEXTS, schools=TEXTS)
+)
+ASSIGNED_AUTHORSHIPS = record(ASSIGNMENTS, own=OWN_EVIDENCE, owner=TEXT)
+CREDITS = record(work_id=TEXT, unit_kind=TEXT, unit=TEXT, reasons=LONG, confident_reasons=LONG, credit=TEXT)
 REVIEW_WORKLIST = record(
     author_id=TEXT, n_authorships=LONG, n_works=LONG, first_year=INT, last_year=INT, sample_affiliation=TEXT
 )
 MULTI_DEPARTMENT_AUTHORS = record(author_id=TEXT, departments=TEXT, n_departments=INT, n_works=LONG, pattern=TEXT)
 
+CHANGE_LOG = record(refresh_no=INT, table_name=TEXT, row_key=TEXT, values_before=TEXT, values_after=TEXT)
+
 CURRENT_WORKS = record(WORKS, first_retrieved_at=TIME)
 CITATIONS_BY_CITING_YEAR = record(record(issn_l=TEXT, citing_year=INT), CITATION_COUNTS)
 LOOKUP_QUEUE = record(cited_id=TEXT, already_known=FLAG)

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -88,6 +88,16 @@ class VersionedFolder:
         written = map(Version.at, self.location.glob("[0-9]*-*-*-*"))
         return [version for version in written if version.number <= newest and version not in current]
 
+    def unused(self) -> list[Location]:
+        """The folders that the current contents do not need."""
+        return [version.folder for version in self.superseded()]
+
+    def increments_since(self, number: int) -> list[Version] | None:
+        """The versions that lead from the given one to the latest; None if one is missing or is not an addition."""
+        later = [version for version in self.history() if version.number > number]
+        unbroken = len(later) == self.latest_number() - number and all(version.kind == ADDED for version in later)
+        return later if unbroken else None
+
     def exists(self) -> bool:
         return bool(self.history())
 
@@ -131,6 +141,10 @@ class Table(VersionedFolder, ABC):
         folders = [version.folder for version in chosen]
         return self._read(folders) if folders else no_rows(self.location.spark, self.schema)
 
+    def changes(self, increments: Sequence[Version]) -> DataFrame:
+        """What some increments did: the rows that came, with the `sign` 1, and any that went, with -1."""
+        return self.read(increments).withColumn("sign", F.lit(1))
+
     def replace(self, rows: DataFrame, tag: str | None = None) -> None:
         self._publish(rows, FULL, tag)
 
@@ -150,7 +164,7 @@ class Table(VersionedFolder, ABC):
         """Whether rows are stored, and not known to come from other inputs."""
         origins = {version.tag for version in self.current()}
         if self.origin != UNTAGGED and origins - {self.origin, UNTAGGED}:
-            log.warning("%s was built from other input files and is not used.", self.location)
+            log.warning("%s was built from other input files or settings and is not used.", self.location)
             return False
         return bool(origins)
 
@@ -169,34 +183,49 @@ class Table(VersionedFolder, ABC):
 
 
 class ParquetTable(Table):
-    """A table of Parquet files that hold exactly the declared columns."""
+    """A table of Parquet files that hold exactly the declared columns.
+
+    A `stamped` table records, while it is written, how many rows it has and when they were retrieved. That lies inside
+    each version, so it is published with the rows and cannot go stale without them.
+    """
+
+    STAMP, ROWS = "_RETRIEVED_AT", "_ROWS"
 
-    def __init__(self, location: Location, schema: StructType, partition_by: Sequence[str] = ()) -> None:
+    def __init__(
+        self, location: Location, schema: StructType, partition_by: Sequence[str] = (), stamped: bool = False
+    ) -> None:
         super().__init__(location, schema)
         self.partition_by = partition_by
+        self.stamped = stamped
 
     def _write(self, rows: DataFrame, folder: Location) -> None:
-        rows.select(*self.schema.names).write.partitionBy(*self.partition_by).parquet(folder.path)
+        def save(selected: DataFrame) -> None:
+            selected.write.partitionBy(*self.partition_by).parquet(folder.path)
+
+        if self.stamped:
+            self._measured(rows.select(*self.schema.names), folder, save)
+        else:
+            save(rows.select(*self.schema.names))
+
+    def _measured(self, rows: DataFrame, folder: Location, save: Callable[[DataFrame], None]) -> int:
+        """Saves the rows and returns their number."""
+        observation, newest = Observation(), F.unix_micros(F.max("retrieved_at")) if self.stamped else F.lit(None)
+        save(rows.observe(observation, F.count("*").alias("rows"), newest.alias("micros")))
+        n_rows, micros = observation.get.values()
+        (folder / self.ROWS).create(str(n_rows))
+        if micros is not None:
+            (folder / self.STAMP).create((datetime.fromtimestamp(0, UTC) + timedelta(microseconds=micros)).isoformat())
+        return n_rows
 
     def _read(self, folders: Sequence[Location]) -> DataFrame:
         # Every version is the root of its own partition folders, which Spark would otherwise call a conflict.
         reader = self.location.spark.read.schema(self.schema).option("ignoreInvalidPartitionPaths", True)
         return reader.parquet(*[folder.pattern for folder in folders])
 
-
-class RetrievedTable(ParquetTable):
-    """A table of catalog data that records when the data was retrieved.
-
-    The time lies inside each version, so it is published with the rows and cannot go stale without them.
-    """
-
-    STAMP = "_RETRIEVED_AT"
-
-    def _write(self, rows: DataFrame, folder: Location) -> None:
-        super()._write(rows, folder)
-        (micros,) = self._read([folder]).agg(F.unix_micros(F.max("retrieved_at"))).first()
-        if micros is not None:
-            (folder / self.STAMP).create((datetime.fromtimestamp(0, UTC) + timedelta(microseconds=micros)).isoformat())
+    def row_count(self) -> int:
+        if not self.stamped:
+            return self.read().count()
+        return sum(int((version.folder / self.ROWS).read_text()) for version in self.require_current())
 
     def retrieved_at(self) -> datetime | None:
         stamps = [version.folder / self.STAMP for version in self.current()]

@@ -5,39 +5,28 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from citeshelf.operators.joins import narrowed
-from citeshelf.sources import schemas
 from citeshelf.sources.files import Location
 from citeshelf.sources.inputs import Inputs, digest
-from citeshelf.sources.tables import ParquetTable
+from citeshelf.sources.keyed import KeyedTable
 
 
 class StoredLookup:
-    """A table with one row per `id`, derived from input tables and rebuilt only when their files change.
-
-    It lies in one folder per hash bucket of the id, as many as there are shuffle partitions.
-    """
+    """A table with one row per `id`, derived from input tables and rebuilt only when their files change."""
 
     def __init__(
         self, location: Location, schema: StructType, reads: Sequence[str], derive: Callable[..., DataFrame]
     ) -> None:
-        self.stored = ParquetTable(location, schemas.record(schema, bucket=schemas.INT), partition_by=["bucket"])
+        self.stored = KeyedTable(location, schema, "id")
         self.reads = reads
         self.derive = derive
 
     def rows_for(self, ids: DataFrame, inputs: Inputs) -> DataFrame:
-        """Some part of the table that has every row for the stored `ids`. Only their buckets are read."""
-        buckets = int(inputs.spark.conf.get("spark.sql.shuffle.partitions"))
-        bucket = F.pmod(F.hash("id"), F.lit(buckets))
-
-        def derived() -> DataFrame:
-            rows = self.derive(*[inputs[name] for name in self.reads])
-            return rows.repartition(buckets, "id").withColumn("bucket", bucket)
-
-        self.stored.origin = digest(inputs.fingerprints(self.reads), buckets)
-        self.stored.ensure(derived)
-        touched = [number for (number,) in ids.select(bucket).distinct().collect()]
-        return narrowed(self.stored.read().where(F.col("bucket").isin(touched)).drop("bucket"), ids)
+        """Some part of the table that has every row for the stored `ids`. The Parquet pages of others are skipped."""
+        self.stored.origin = digest(inputs.fingerprints(self.reads))
+        if not self.stored.is_usable():
+            tables = [inputs[name] for name in self.reads]
+            self.stored.replace(self.derive(*tables), expected_rows=sum(table.count() for table in tables))
+        return narrowed(self.stored.around(ids), ids)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from citeshelf.functions.columns import named
 from citeshelf.functions.text import has_text
 from citeshelf.operators import citations, journals, records
+from citeshelf.operators.joins import narrowed
 from citeshelf.operators.versions import latest
 from citeshelf.sources import schemas
 from citeshelf.sources.files import Location
@@ -108,6 +109,6 @@ class LiveTables:
             cited = materialize(citations.cited_ids(batch).where(has_text("id")))
             looked_up = cited.join(self.known_ids.rows_for(cited, self.inputs), "id", "left").fillna(False)
             new = looked_up.where("NOT already_cited").select(F.col("id").alias("cited_id"), "already_known")
-            return new.join(self.queue.read(), "cited_id", "left_anti")
+            return new.join(narrowed(self.queue.read(), cited.toDF("cited_id")), "cited_id", "left_anti")
 
         return self.queue.follow(self._stream("raw_works"), new_ids, self.every)

@@ -112,7 +112,7 @@ def test_a_stopped_renewal_keeps_its_finished_portions(workspace, frame):
 
     resolve("old")
     with stop_after_publishing("cited_works"):
-        resolve("before the stop", renew=True)
+        resolve("before the stop", renew=True, portions=2)
     resolve("after the stop")
     stored = rows_of(workspace.cited_works.read(), "id", "issn_l")
     assert [id for id, _ in stored] == sorted(ids)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from datetime import datetime
 from pathlib import Path
 
@@ -21,6 +22,8 @@ from tests.comparing import assert_matches_sql, rows_of, sql_rows
 from tests.odd_tables import odd_tables
 from tests.stopping import files_in, stop_after_publishing, stop_before_publishing
 
+UNIT_STAGES = ["classify", "credits", "log", "worklists", "unit_pages"]
+
 
 def load(document) -> dict:
     return json.loads(document.file().read_text())
@@ -51,7 +54,7 @@ def refreshed(spark, odd_folder, tmp_path_factory) -> Workspace:
         REPORTS["top_journals"](spark, workspace.root.path)
     assert refresh.refresh(workspace, inputs, with_units=False) == ["consolidate", "overview"]
     assert not workspace.classification.exists()
-    assert refresh.refresh(workspace, inputs) == ["classify", "unit_pages"]
+    assert refresh.refresh(workspace, inputs) == UNIT_STAGES
     return workspace
 
 
@@ -66,7 +69,15 @@ def test_a_finished_refresh_is_right_and_is_not_repeated(spark, odd_folder, refr
 
 
 @pytest.mark.parametrize(
-    "name", ["browse_journals", "backfile_use", "unit_core_journals", "pending_lookup_keys", "journal_table_audit"]
+    "name",
+    [
+        "browse_journals",
+        "backfile_use",
+        "unit_core_journals",
+        "pending_lookup_keys",
+        "journal_table_audit",
+        "journal_citing_authors",
+    ],
 )
 def test_reports_can_start_from_a_refreshed_workspace(spark, refreshed, expected, name):
     assert_matches_sql(REPORTS[name](spark, refreshed.root.path), expected, name)
@@ -78,6 +89,13 @@ def test_such_reports_do_not_resolve_references_again(spark, refreshed):
     assert "/cited_works/" not in files and "/referenced_works.parquet" not in files
 
 
+def test_the_window_prunes_the_partitions_of_a_refreshed_corpus(spark, refreshed, configure, capsys):
+    configure("spark.sql.maxMetadataStringLength", 10_000)
+    REPORTS["unit_trends"](spark, refreshed.root.path).explain()
+    (scan,) = [line for line in capsys.readouterr().out.splitlines() if "/corpus/" in line]
+    assert re.search(r"PartitionFilters: \[[^]]*publication_year#\d+ >= 2016", scan)
+
+
 def test_the_overview_document_holds_every_column(refreshed, expected):
     document = load(refreshed.overview)
     assert [document["stats"]] == sql_rows(expected, "overview_stats")
@@ -162,7 +180,7 @@ def test_an_edit_reruns_only_the_stages_that_depend_on_it(spark, workspace, tmp_
     everything = refresh.refresh(workspace, Inputs(spark, data))
     expected = {
         "title_overrides": ["titles", "consolidate", "overview", "unit_pages"],
-        **dict.fromkeys(["author_overrides", "org_chart", "school_patterns"], ["classify", "unit_pages"]),
+        **dict.fromkeys(["author_overrides", "org_chart", "school_patterns"], UNIT_STAGES),
         **dict.fromkeys(["publisher_aliases", "excluded_book_sources"], ["overview", "unit_pages"]),
         **dict.fromkeys(["target_lists", "raw_works"], []),
         "work_pages": everything,
@@ -180,7 +198,7 @@ def test_a_stage_that_was_stopped_is_redone_even_if_the_edit_is_undone(spark, wo
     with stop_after_publishing("_refresh"):
         refresh.refresh(workspace, Inputs(spark, data))
     edit.unlink()
-    assert refresh.refresh(workspace, Inputs(spark, data)) == ["classify", "unit_pages"]
+    assert refresh.refresh(workspace, Inputs(spark, data)) == UNIT_STAGES
 
 
 def test_later_refreshes_look_up_only_what_is_new_and_forget_removed_overrides(spark, workspace, tmp_path, capsys):

@@ -30,9 +30,9 @@ def as_if_large(configure):
 def plan(spark, odd_folder, configure):
     configure("spark.sql.maxMetadataStringLength", 10_000)
 
-    def explain(name: str) -> str:
+    def explain(name: str, **parameters: object) -> str:
         with contextlib.redirect_stdout(io.StringIO()) as text:
-            REPORTS[name](spark, odd_folder).explain()
+            REPORTS[name](spark, odd_folder, **parameters).explain()
         return text.getvalue()
 
     return explain
@@ -75,6 +75,27 @@ def test_salting_does_not_change_a_join(frame, how):
     assert rows_of(salted) == rows_of(rows.join(lookup, "key", how))
 
 
+def test_a_join_in_place_spreads_a_hot_key_and_ignores_what_its_made_up_keys_find(spark, as_if_large, configure):
+    configure("spark.sql.shuffle.partitions", 32)
+    rows = spark.range(0, 9000, 1, 32).selectExpr("if(id % 3 = 0, 'hot', nullif(string(id), '1')) AS key", "id")
+    lookup = spark.range(-40, 8000).selectExpr("if(id = 0, 'hot', if(id < 0, concat('hot#', -id), string(id))) AS key")
+    lookup = materialize(lookup.withColumn("value", F.when(F.col("key") != "2", F.hash("key"))))
+    joined = joins.join_in_place(rows, lookup, "key", {"hot": 40, "8999": 2})
+    assert rows_of(joined) == rows_of(rows.join(lookup, "key")) and largest_share(joined) < 0.1
+
+
+@pytest.mark.parametrize(
+    ("pushed", "broadcast"), [(10**6, 10**6), (0, 10**6), (0, 0)], ids=["pushed", "broadcast", "bloom filter"]
+)
+def test_narrowing_keeps_every_wanted_row_and_few_others_at_any_size(spark, monkeypatch, pushed, broadcast):
+    monkeypatch.setattr(joins, "MAX_PUSHED_KEYS", pushed)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast)
+    table = spark.range(100_000).selectExpr(r"concat(id, ' \' \\ ${x} ', string(X'FF')) AS key", "id")
+    kept = joins.narrowed(table, table.where("id % 200 = 0").select("key"))
+    assert kept.where("id % 200 = 0").count() == 500 <= kept.count() < 1000
+    assert joins.narrowed(table, table.limit(0).select("id")).isEmpty()
+
+
 def lose_recent_shuffle_outputs(spark) -> int:
     """Takes one task's output from each of the last shuffles, as the loss of an executor would."""
     tracker = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
@@ -136,6 +157,8 @@ def test_running_totals_run_on_across_slices(frame, as_if_large, tied_rows):
         "journal_families",
         "audit_corrections",
         "cocited_journals",
+        "journal_citing_authors",
+        "propagation_backtest",
         "unmatched_affiliation_phrases",
     ],
 )
@@ -211,10 +234,31 @@ def test_the_overview_scans_the_works_four_times(all_plans):
     ("name", "expansions"),
     [("unit_stats", 1), ("unit_top_journals_cited", 2), ("unit_core_journals", 2), ("build_unit_bundle", 2)],
 )
-def test_unit_reports_reduce_the_catalog_once_and_do_not_probe_the_works(all_plans, name, expansions):
+def test_unit_reports_reduce_the_catalog_once_and_never_copy_the_reference_lists(all_plans, name, expansions):
     plans = all_plans(name)
     assert len(scans(plans, "referenced_works")) == 1
-    assert sum("referenced_works:array" in scan for scan in scans(plans, "works")) == expansions
+    with_lists = [line for line in plans.splitlines() if "FileScan" in line and "referenced_works:array" in line]
+    probes = len(re.findall(r"Sample .*\n.*FileScan.*referenced_works:array", plans))
+    assert with_lists == scans("\n".join(with_lists), "works") and len(with_lists) - probes == expansions
+    assert "max(retrieved_at" not in plans
+
+
+@pytest.mark.parametrize(
+    ("name", "source"),
+    [
+        ("ingest_work_pages", "work_pages"),
+        ("resolve_referenced_works", "referenced_works"),
+        ("collect_journal_metadata", "raw_sources"),
+    ],
+)
+def test_a_load_scans_its_source_once_however_many_portions_it_has(all_plans, name, source):
+    assert [len(scans(all_plans(name, portions=portions), source)) for portions in (1, 5)] == [1, 1]
+
+
+@pytest.mark.parametrize("name", ["top_journals", "read_not_published_journals"])
+def test_issns_are_gathered_only_for_the_titles_that_are_listed(plan, name):
+    text = plan(name)
+    assert text.rindex("collect_set(issn_l") < text.index("Join")
 
 
 def test_the_audit_gathers_no_lists(all_plans):

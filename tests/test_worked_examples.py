@@ -243,3 +243,81 @@ def test_institution_ids_are_found_by_name(reports_on):
     report = reports_on(raw_works=[work("W", authorships=entries), superseded])
     candidates = report("find_institution_ids", name="École du Nord")
     assert candidates == [(1, "I1", "r1", 3, 2, 2 / 3), (2, "I2", None, 2, 1, 0.5)]
+
+
+def test_the_open_flag_overrules_the_status_of_a_record(reports_on):
+    states = [(True, "gold"), (True, ""), (True, None), (False, "gold"), (None, "gold")]
+    records = [work("W", open_access={"is_oa": flag, "oa_status": status}) for flag, status in states]
+    report = reports_on(raw_works=[*records, work("W")])
+    assert report("live_oa_breakdown") == [("closed", 3), ("gold", 1), ("green", 2)]
+
+
+def test_an_empty_topic_field_is_a_name_and_a_missing_one_is_not(reports_on):
+    report = reports_on(works=[work("W", topic_field=field) for field in ("Law", "Law", "Art", "", None, None, None)])
+    assert report("top_topic_fields") == [(1, "Law", 2), (2, "", 1), (3, "Art", 1)]
+
+
+def test_a_journal_is_depended_on_from_20_citations_and_50_for_each_work(reports_on):
+    cited = {"just": 20, "short": 19, "used": 50, "home": 49, "half1": 12, "half2": 12, "store": 99}
+    works = [work(issn, issn_l=issn) for issn in ("used", "home")]
+    report = reports_on(
+        works=[*works, work("W", referenced_works=[issn for issn, times in cited.items() for _ in range(times)])],
+        referenced_works=[work(issn, issn_l=issn, source_name=issn[:4]) for issn in cited],
+        raw_sources=[journal("half1", "Old"), journal("half2", "New"), journal("store") | {"type": "repository"}],
+    )
+    assert report("read_not_published_journals") == [
+        (1, "used", "used", None, 1, 50),
+        (2, "half", "half1; half2", "Old; New", 0, 24),
+        (3, "just", "just", None, 0, 20),
+    ]
+
+
+def test_citation_ages_skip_unknown_years_and_are_never_negative(reports_on):
+    years = [2025, 2019, 2018, 2017, 2016, 2015, 2014, 2013, 2000, 1920, 0, None]
+    cited = {"Law": list(map(str, years)), None: ["2025"]}
+    report = reports_on(
+        works=[work("W", topic_field=field, referenced_works=ids) for field, ids in cited.items()],
+        referenced_works=[work(str(year), publication_year=year) for year in years],
+    )
+    assert report("approx_citation_age") == [(None, 1, 0, 0), ("Law", 10, 4, 20)]
+
+
+def test_only_missing_and_garbled_titles_without_an_override_need_a_fix(reports_on):
+    titles = {"1": None, "2": "Revue √©conomique", "3": "Women‚Äôs Law", "4": "Économie", "5": "NA", "6": "¬ mended"}
+    report = reports_on(
+        works=[work(issn, issn_l=issn, source_name=titles[issn]) for issn in "1233456"],
+        title_overrides=[("6", "¬ on purpose")],
+    )
+    expected = [(1, "3", titles["3"], "garbled", 2), (2, "1", None, "missing", 1), (3, "2", titles["2"], "garbled", 1)]
+    assert report("title_fix_worklist") == expected
+
+
+def test_a_work_cites_a_title_once_and_in_full_for_each_of_its_authors(reports_on):
+    report = reports_on(
+        works=[
+            authored("W1", ("B", ""), ("B", ""), ("C", ""), referenced_works=["R2", "R2", "R3"]),
+            authored("W2", ("A", ""), ("C", ""), ("B", ""), referenced_works=["R3"], type="dataset"),
+            authored("W3", (None, ""), ("", ""), referenced_works=["R2", "R4"]),
+            work("W4", issn_l="1", source_name="Annals", referenced_works=["R3"]),
+            authored("W5", ("C", ""), referenced_works=["R2"]),
+            authored("W5", ("C", ""), referenced_works=["R2"], publication_year=2015, retrieved_at=day(1)),
+        ],
+        referenced_works=[work(f"R{n}", issn_l=str(n), source_name="Annals" if n < 4 else None) for n in (2, 3, 4)],
+    )
+    assert report("journal_citing_authors") == [("1", "Annals", 4, 3, "B", 0.5), ("4", None, 1, 0, None, None)]
+
+
+def test_history_is_tried_without_the_whole_work_so_a_dropped_school_can_return(reports_on):
+    careers = {
+        "steady": ["Surgery", "Surgery"],
+        "vague": ["Surgery", "Medical School"],
+        "moved": ["Surgery", "History"],
+        "torn": ["Robotics", "Medical School", "Faculty of Law"],
+    }
+    works = [authored(f"{name}{n}", (name, text)) for name, texts in careers.items() for n, text in enumerate(texts)]
+    report = reports_on(works=[*works, authored("W", ("twice", "Surgery"), ("twice", "Surgery"), (None, "Surgery"))])
+    assert report("propagation_backtest") == [
+        ("History", 1, 0, 0, 0, 0, 1, 1.0),
+        ("Robotics", 1, 0, 1, 0, 0, 0, None),
+        ("Surgery", 6, 2, 0, 2, 1, 1, 0.25),
+    ]
