@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citeshelf.functions.columns import let, struct_of
-from citeshelf.llm.documents import balanced_join, computed_once, document_key, whole_text, without
-from citeshelf.operators.joins import narrowed
+from citeshelf.llm.documents import computed_once, document_key, whole_text, without
+from citeshelf.operators.joins import balanced_join, narrowed
 from citeshelf.sources.scratch import materialize
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
