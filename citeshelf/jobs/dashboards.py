@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -53,24 +52,22 @@ def overview_entries(stored: JsonDocument) -> DataFrame:
     return documents.overview_entries(stored.read(), stored.read(schemas.SUMMARY_BY_TITLE, documents.JOURNAL_TABLE))
 
 
+def credited_works(inputs: Inputs, credits: DataFrame, works: DataFrame) -> DataFrame:
+    """Stores each credit with what the unit pages show of its work. `works` has the latest row of each such work."""
+    described = with_category(works.drop("referenced_works", "authorships_json"), inputs["excluded_book_sources"])
+    return materialize(units.credited_works(credits, described))
+
+
 def build_unit_pages(
     workspace: Workspace,
     inputs: Inputs,
     window: Years,
-    credits: DataFrame,
-    works: DataFrame,
-    catalog: DataFrame,
-    much_cited: Mapping[str, int],
+    credited: DataFrame,
+    citations: DataFrame,
     generated_at: datetime | None = None,
 ) -> None:
-    """Replaces the document of all units, from the window's credits and the stored summary.
-
-    `works` has the latest row of every credited work, and `catalog` one row per id.
-    """
+    """Replaces the document of all units, from the stored summary, `credited_works` and stored citations per ISSN."""
     summary = workspace.summary.read()
-    described = with_category(works.drop("referenced_works", "authorships_json"), inputs["excluded_book_sources"])
-    credited = materialize(units.credited_works(credits, described))
-    citations = materialize(units.unit_citations(credited, works, catalog, much_cited, by=["issn_l"]))
     published, cited = units.published_issns(credited), citations.where(units.is_confident())
     journal_lists = {
         "top_journals_published": units.top_journals(published, summary),

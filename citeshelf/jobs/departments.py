@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from citeshelf.jobs.overlap import together
 from citeshelf.jobs.workspace import Workspace
 from citeshelf.operators import affiliations, authors
 from citeshelf.operators.org_chart import OrgChart
@@ -27,6 +28,10 @@ def classify_corpus(
 
 def write_worklists(workspace: Workspace, assignments: DataFrame) -> None:
     """Writes stored assignments as the `classification` CSV, and the two worklists that follow from them."""
-    workspace.classification.replace(affiliations.with_units_as_text(assignments).select(*schemas.CLASSIFICATION.names))
-    workspace.review_worklist.replace(authors.review_worklist(assignments))
-    workspace.multi_department_authors.replace(authors.multi_department_authors(assignments))
+    as_text = affiliations.with_units_as_text(assignments).select(*schemas.CLASSIFICATION.names)
+    together(
+        workspace.root.spark,
+        lambda: workspace.classification.replace(as_text),
+        lambda: workspace.review_worklist.replace(authors.review_worklist(assignments)),
+        lambda: workspace.multi_department_authors.replace(authors.multi_department_authors(assignments)),
+    )

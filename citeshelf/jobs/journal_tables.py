@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from citeshelf.jobs.overlap import together
 from citeshelf.jobs.workspace import Workspace
 from citeshelf.operators import citations, journals, quality
 from citeshelf.sources import hand_kept
@@ -25,8 +26,11 @@ def aggregate_counts(
 
 def store_counts(workspace: Workspace, works_by_journal_year: DataFrame, citation_matrix: DataFrame) -> None:
     """Writes the two yearly count tables, the two that they collapse to, and the summary."""
-    workspace.works_by_journal_year.replace(works_by_journal_year)
-    workspace.citation_matrix.replace(citation_matrix)
+    together(
+        workspace.root.spark,
+        lambda: workspace.works_by_journal_year.replace(works_by_journal_year),
+        lambda: workspace.citation_matrix.replace(citation_matrix),
+    )
     collapse_matrix(workspace)
     recombine_summary(workspace)
 

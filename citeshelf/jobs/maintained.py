@@ -2,9 +2,10 @@
 
     page rows ─ corpus ─┬─ publication counts
                         ├─ citation counts
-                        └─ authorships ─ credits
+                        ├─ authorships ─ credits ─┬─ unit citations
+                        └─────────────────────────┘
 
-Each follows the one before it. A version's tag names the last version of that table which it includes, and its `basis`:
+Each follows the tables before it. A version's tag names the last version of each that it includes, and its `basis`:
 everything else that it was derived from. So an update takes in exactly the changes that it lacks, wherever an earlier
 run stopped, and a table whose basis has changed is built afresh.
 """
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from citeshelf.jobs import loading
 from citeshelf.jobs.workspace import Workspace
-from citeshelf.operators import affiliations, deltas, records
+from citeshelf.operators import affiliations, citations, deltas, records, units
 from citeshelf.operators.affiliations import with_units_as_text
 from citeshelf.operators.changes import refreshed_corpus
 from citeshelf.operators.citations import CITATION_COUNTS, WORK_COUNTS
@@ -64,35 +65,40 @@ VIEWS = {
 }
 
 
-def _lacking(table: KeyedTable, source: Table, basis: str) -> list[Version] | None:
-    """The increments of the source that the table has yet to take in; None if it has to be built afresh."""
+def _lacking(table: KeyedTable, sources: Sequence[Table], basis: str) -> list[list[Version] | None]:
+    """The increments of each source that the table has yet to take in; None where increments will not do."""
     for version in table.history()[-1:]:
-        its_basis, _, number = version.tag.partition(".")
+        its_basis, *numbers = version.tag.split(".")
         if its_basis == basis:
-            return source.increments_since(int(number))
-    return None
+            return [source.increments_since(int(number)) for source, number in zip(sources, numbers)]
+    return [None] * len(sources)
 
 
 def _follow(
     table: KeyedTable,
-    source: ParquetTable,
+    sources: Sequence[ParquetTable],
     basis: str,
-    build: Step,
-    changes: Step,
+    build: Callable[..., DataFrame],
+    changes: Callable[..., DataFrame],
     other_rows: Callable[[], int] = lambda: 0,
 ) -> None:
-    """`build` makes all of the table's rows from all of the source's, and `changes` its changes from the source's."""
-    lacking, tag = _lacking(table, source, basis), f"{basis}.{source.latest_number()}"
-    if lacking is None:
-        table.replace(build(deltas.signed(source.read())), tag, expected_rows=source.row_count() + other_rows())
-    elif lacking:
-        table.apply(changes(source.changes(lacking)), tag)
+    """`build` makes all of the table's rows from all of the sources', and `changes` its changes from theirs."""
+    lacking, tag = _lacking(table, sources, basis), _tag(basis, sources)
+    if None in lacking:
+        rows = build(*[deltas.signed(source.read()) for source in sources])
+        table.replace(rows, tag, expected_rows=sources[0].row_count() + other_rows())
+    elif any(lacking):
+        table.apply(changes(*[source.changes(increments) for source, increments in zip(sources, lacking)]), tag)
+
+
+def _tag(name: str, tables: Sequence[Table]) -> str:
+    return ".".join([name, *(str(table.latest_number()) for table in tables)])
 
 
 def _stored_for(table: KeyedTable, rows: DataFrame) -> DataFrame:
     """The table's rows that have the key of any of the given ones, which are read several times."""
     keys = rows.select(table.key)
-    return materialize(narrowed(table.around(keys), keys).join(keys, table.key, "left_semi"))
+    return materialize(narrowed(table.around(keys), keys).join(keys.distinct(), table.key, "left_semi"))
 
 
 def update_corpus(workspace: Workspace, works: DataFrame, basis: str) -> None:
@@ -106,7 +112,7 @@ def update_corpus(workspace: Workspace, works: DataFrame, basis: str) -> None:
         before = _stored_for(workspace.corpus, landed)
         return deltas.difference(before, refreshed_corpus(before, landed))
 
-    _follow(workspace.corpus, workspace.page_rows, basis, build, changes, other_rows=works.count)
+    _follow(workspace.corpus, [workspace.page_rows], basis, build, changes, other_rows=works.count)
 
 
 def _catalog_basis(workspace: Workspace) -> str:
@@ -116,7 +122,7 @@ def _catalog_basis(workspace: Workspace) -> str:
 
 def uncounted_works(workspace: Workspace) -> DataFrame:
     """The works whose references have not been counted, and so may not have been looked up."""
-    lacking = _lacking(workspace.citation_counts, workspace.corpus, _catalog_basis(workspace))
+    (lacking,) = _lacking(workspace.citation_counts, [workspace.corpus], _catalog_basis(workspace))
     return workspace.corpus.read() if lacking is None else workspace.corpus.changes(lacking).where("sign > 0")
 
 
@@ -157,7 +163,7 @@ def _follow_counts(
         before = _stored_for(table, moved)
         return deltas.difference(before, summed(stack([before.where("NOT is_total"), moved])))
 
-    _follow(table, corpus, basis, lambda works: summed(count_all(works)), changes)
+    _follow(table, [corpus], basis, lambda works: summed(count_all(works)), changes)
 
 
 def update_authorships(
@@ -182,7 +188,7 @@ def update_authorships(
         staying = deltas.unassigned(before.join(works, F.col("work_id") == F.col("id"), "left_anti"))
         return deltas.difference(before, deltas.assigned(stack([staying, classified(works)]), author_overrides, org))
 
-    _follow(workspace.authorships, workspace.corpus, basis, build, changes)
+    _follow(workspace.authorships, [workspace.corpus], basis, build, changes)
 
 
 def update_credits(workspace: Workspace, window: Years, colleges: Mapping[str, Sequence[str]]) -> None:
@@ -196,7 +202,33 @@ def update_credits(workspace: Workspace, window: Years, colleges: Mapping[str, S
         before = _stored_for(workspace.credits, moved)
         return deltas.difference(before, deltas.summed_credits(stack([before, moved])))
 
-    _follow(workspace.credits, workspace.authorships, digest(window, colleges), count, changes)
+    _follow(workspace.credits, [workspace.authorships], digest(window, colleges), count, changes)
+
+
+def update_unit_citations(workspace: Workspace, window: Years) -> None:
+    """Keeps what each unit cites per journal. Only works whose references or credits have changed are expanded.
+
+    The change of a join is that of the credits with the present works, plus that of the works with the earlier credits.
+    """
+
+    def build(works: DataFrame, credits: DataFrame) -> DataFrame:
+        recent, catalog = works.where(window.hold_year("publication_year")), loading.stored_catalog(workspace)
+        return units.unit_citations(credits, recent, catalog, citations.much_cited(recent), by=["issn_l"])
+
+    def changes(works: DataFrame, credits: DataFrame) -> DataFrame:
+        works = materialize(deltas.net(works, ["id", "type", "referenced_works"]))
+        credits = materialize(deltas.net(credits, ["work_id", *UNIT, "credit"]))
+        present_works = deltas.signed(_stored_for(workspace.corpus, credits.withColumnRenamed("work_id", "id")))
+        present_credits = deltas.signed(_stored_for(workspace.credits, works.withColumnRenamed("id", "work_id")))
+        earlier_credits = stack([present_credits, credits.withColumn("sign", -F.col("sign"))])
+        terms = [deltas.unit_mention_counts(credits, present_works), deltas.unit_mention_counts(earlier_credits, works)]
+        mentions = materialize(stack(terms).where("count != 0"))
+        catalog = loading.stored_catalog(workspace, needed=mentions.select("id"))
+        moved = materialize(deltas.summed_unit_citations(mentions.join(catalog, "id")))
+        before = _stored_for(workspace.unit_citations, moved)
+        return deltas.difference(before, deltas.summed_unit_citations(stack([before, moved])))
+
+    _follow(workspace.unit_citations, [workspace.corpus, workspace.credits], _catalog_basis(workspace), build, changes)
 
 
 def log_changes(workspace: Workspace, refresh_id: str) -> None:
@@ -205,7 +237,7 @@ def log_changes(workspace: Workspace, refresh_id: str) -> None:
     Entries are numbered from the first build, which is 0 and has nothing to differ from.
     """
     log, tables = workspace.change_log, [getattr(workspace, view.table) for view in VIEWS.values()]
-    tag = ".".join([refresh_id, *(str(table.latest_number()) for table in tables)])
+    tag = _tag(refresh_id, tables)
     if not log.exists():
         log.append(log.read([]), tag)
     elif (last := log.history()[-1]).tag != tag:

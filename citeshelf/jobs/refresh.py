@@ -11,14 +11,15 @@ import json
 import logging
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from citeshelf.jobs import dashboards, departments, journal_tables, loading, maintained
+from citeshelf.jobs.overlap import in_dependency_order, together
 from citeshelf.jobs.workspace import Workspace
-from citeshelf.operators import citations
 from citeshelf.operators.org_chart import OrgChart
 from citeshelf.sources import schemas
 from citeshelf.sources.inputs import Inputs, digest
@@ -62,8 +63,8 @@ class Run:
         loading.resolve_cited_works(self.out, works, catalog, renew, self._portions("referenced_works"))
 
     def tally(self) -> None:
-        maintained.update_publication_counts(self.out)
-        maintained.update_citation_counts(self.out)
+        updates = (maintained.update_publication_counts, maintained.update_citation_counts)
+        together(self.inputs.spark, *[partial(update, self.out) for update in updates])
 
     def write_counts(self) -> None:
         yearly = [maintained.VIEWS[name].read(self.out) for name in ("works_by_journal_year", "citation_matrix")]
@@ -100,11 +101,14 @@ class Run:
     def write_worklists(self) -> None:
         departments.write_worklists(self.out, self.out.authorships.read())
 
+    def tally_units(self) -> None:
+        maintained.update_unit_citations(self.out, self.inputs.settings.window())
+
     def build_unit_pages(self) -> None:
         window, credits = self.inputs.settings.window(), maintained.VIEWS["unit_credits"].read(self.out)
-        recent, catalog = self.works.where(window.hold_year("publication_year")), loading.stored_catalog(self.out)
-        much_cited = citations.much_cited(recent)
-        dashboards.build_unit_pages(self.out, self.inputs, window, credits, recent, catalog, much_cited)
+        recent = self.works.where(window.hold_year("publication_year"))
+        credited = dashboards.credited_works(self.inputs, credits, recent)
+        dashboards.build_unit_pages(self.out, self.inputs, window, credited, self.out.unit_citations.read())
 
 
 class Stage(NamedTuple):
@@ -137,7 +141,10 @@ UNIT_STAGES = {
     "credits": Stage(Run.credit, after=("classify",), settings=("report_year", "window_years", "colleges")),
     "log": Stage(Run.log_changes, after=("tallies", "credits")),
     "worklists": Stage(Run.write_worklists, after=("classify",)),
-    "unit_pages": Stage(Run.build_unit_pages, after=("titles", "credits"), reads=_DISPLAY_RULES, settings=("links",)),
+    "unit_tallies": Stage(Run.tally_units, after=("cited_works", "credits")),
+    "unit_pages": Stage(
+        Run.build_unit_pages, after=("titles", "unit_tallies"), reads=_DISPLAY_RULES, settings=("links",)
+    ),
 }
 
 DELTA_STAGES = ("pages", "corpus", "cited_works", "tallies", "classify", "credits", "log")
@@ -161,6 +168,7 @@ class Progress:
     def __init__(self, workspace: Workspace) -> None:
         self._workspace = workspace
         self._log = VersionedFolder(workspace.root / "_refresh")
+        self._writing = Lock()
 
     def _note(self, tag: str, facts: Mapping[str, object]) -> None:
         with self._log.new_version(ADDED, tag) as folder:
@@ -178,7 +186,7 @@ class Progress:
         self._note(self.BEGUN, {"data_dir": inputs.folder.absolute_path(), "still_valid": still_valid})
 
     def finish(self, stage: str, signature: str) -> None:
-        with self._log.new_version(ADDED, f"{stage}.{signature}"):
+        with self._writing, self._log.new_version(ADDED, f"{stage}.{signature}"):
             log.info("The stage '%s' has finished.", stage)
 
     def end(self) -> None:
@@ -203,7 +211,7 @@ class Progress:
 
 
 def refresh(workspace: Workspace, inputs: Inputs, with_units: bool = True, portions: int | None = None) -> list[str]:
-    """Runs the stages that are out of date, in order, and returns their names.
+    """Runs the stages that are out of date, side by side where they can be, and returns their names.
 
     So a stopped refresh goes on where it was, a finished one does nothing, and an edit reruns only what depends on
     it. Cited works and journals that have a stored answer are looked up again only if their source files change.
@@ -235,9 +243,13 @@ def _run(workspace: Workspace, inputs: Inputs, wanted: Collection[str], portions
         progress.begin(inputs, valid)
     set_origins(workspace, signatures)
     run = Run(workspace, inputs, fingerprints, signatures, portions)
-    for name in pending:
+
+    def work(name: str) -> None:
         stages[name].work(run)
         progress.finish(name, signatures[name])
+
+    steps = {name: partial(work, name) for name in pending}
+    in_dependency_order(inputs.spark, steps, after={name: stages[name].after for name in pending})
     progress.end()
     return pending
 

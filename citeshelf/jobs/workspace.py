@@ -32,6 +32,9 @@ class Workspace:
         )
         self.authorships = KeyedTable(root / "authorships", schemas.ASSIGNED_AUTHORSHIPS, "owner", ["work_id", "pos"])
         self.credits = KeyedTable(root / "credits", schemas.CREDITS, "work_id", ["work_id", "unit_kind", "unit"])
+        self.unit_citations = KeyedTable(
+            root / "unit_citations", schemas.UNIT_CITATIONS, "issn_l", ["issn_l", "unit_kind", "unit", "credit"]
+        )
         self.change_log = ParquetTable(root / "change_log", schemas.CHANGE_LOG)
 
         self.works = ParquetTable(root / "works", schemas.WORKS)

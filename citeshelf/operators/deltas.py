@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from citeshelf.functions.columns import named
 from citeshelf.functions.numbers import total
-from citeshelf.functions.text import non_empty
+from citeshelf.functions.text import has_text, non_empty
 from citeshelf.operators import authors, citations, units
 from citeshelf.operators.joins import stack
 from citeshelf.operators.org_chart import OrgChart
+from citeshelf.operators.works import is_article
 from citeshelf.settings import Years
 from citeshelf.sources import schemas
 
@@ -105,6 +106,19 @@ def summed_credits(counts: DataFrame) -> DataFrame:
     return sums.where("reasons != 0 OR confident_reasons != 0").withColumn("credit", credit)
 
 
+def unit_mention_counts(credits: DataFrame, works: DataFrame) -> DataFrame:
+    """What signed credits for signed works add to the `count` of each unit's citations, per `credit` and cited `id`."""
+    articles = units.credited_works(credits.withColumnRenamed("sign", "credit_sign"), works.where(is_article()))
+    cited = citations.references(articles, *units.UNIT, "credit", "sign", "credit_sign")
+    return cited.groupBy(*named(id="cited_id"), *units.UNIT, "credit").agg(F.expr("sum(sign * credit_sign) AS count"))
+
+
+def summed_unit_citations(counts: DataFrame) -> DataFrame:
+    """The `count` per journal, unit and credit, less those that come to nothing."""
+    sums = counts.where(has_text("issn_l")).groupBy("issn_l", *units.UNIT, "credit").agg(F.sum("count").alias("count"))
+    return sums.where("count != 0")
+
+
 def logged(changes: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
     """`row_key`, `values_before` and `values_after` of each changed row, joined by bars; null where it is absent."""
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from citeshelf.jobs import loading
+from citeshelf.jobs.overlap import together
 from citeshelf.jobs.refresh import CLASSIFICATION_RULES, OVERVIEW_STAGES, Progress, set_origins
 from citeshelf.jobs.workspace import Workspace
 from citeshelf.operators import affiliations, authors, citations, journals, records, units
@@ -136,11 +138,25 @@ class Corpus(Inputs):
     def unit_articles(self) -> DataFrame:
         return units.articles(self.credited)
 
+    def credit_while(self, *others: Callable[[], object]) -> None:
+        """Prepares the `credits`, which stores the classified authorships, while other tables are prepared."""
+        together(self.spark, lambda: self.credits, *others)
+
     def unit_cited_issns(self) -> DataFrame:
         """The `count` of citations that each unit's articles make per `issn_l`."""
         confident = self.credits.where(units.is_confident())
         return units.unit_citations(confident, self.recent_works, self.catalog, self.much_cited, by=["issn_l"])
 
+    def unit_cited_journals(self) -> tuple[DataFrame, DataFrame]:
+        """`unit_cited_issns` and the `stored_summary`, with the catalog reduced once for both."""
+
+        def summarise() -> DataFrame:
+            self.resolve_once()
+            return self.stored_summary
+
+        self.credit_while(summarise)
+        return self.unit_cited_issns(), self.stored_summary
+
 
 class RefreshedCorpus(Corpus):
     """The corpus of a finished refresh. The costly tables are not derived again but read from its workspace."""

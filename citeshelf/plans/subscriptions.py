@@ -20,9 +20,7 @@ def read_not_published_journals(spark: SparkSession, data_dir: str) -> DataFrame
 
 def unit_core_journals(spark: SparkSession, data_dir: str, percent: int = 80) -> DataFrame:
     """Finds the fewest journals that cover most of what each unit cites."""
-    corpus = open_corpus(spark, data_dir)
-    corpus.resolve_once()
-    return subscriptions.core_journals(corpus.unit_cited_issns(), corpus.stored_summary, percent)
+    return subscriptions.core_journals(*open_corpus(spark, data_dir).unit_cited_journals(), percent)
 
 
 def cancellation_impact(spark: SparkSession, data_dir: str) -> DataFrame:

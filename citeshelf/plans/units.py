@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from citeshelf.jobs import dashboards
+from citeshelf.jobs.overlap import together
 from citeshelf.operators import documents, units, works
 from citeshelf.operators.journals import journal_details
 from citeshelf.operators.ranking import TOP_N
@@ -27,6 +28,7 @@ def unit_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 def unit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts each unit's articles and citations made, keeping shared appointments apart."""
     corpus = open_corpus(spark, data_dir)
+    corpus.credit_while(lambda: corpus.catalog, lambda: corpus.much_cited)
     citations = units.unit_citations(corpus.credits, corpus.recent_works, corpus.catalog, corpus.much_cited)
     return units.unit_stats(corpus.credited_with_category, citations)
 
@@ -62,14 +64,13 @@ def unit_books(spark: SparkSession, data_dir: str) -> DataFrame:
 def unit_top_journals_published(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:
     """Ranks the journals that each unit publishes in."""
     corpus = open_corpus(spark, data_dir)
+    corpus.credit_while(lambda: corpus.stored_summary)
     return units.top_journals(units.published_issns(corpus.credited), corpus.stored_summary, n)
 
 
 def unit_top_journals_cited(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:
     """Ranks the journals that each unit cites, which are the ones its researchers need access to."""
-    corpus = open_corpus(spark, data_dir)
-    corpus.resolve_once()
-    return units.top_journals(corpus.unit_cited_issns(), corpus.stored_summary, n)
+    return units.top_journals(*open_corpus(spark, data_dir).unit_cited_journals(), n)
 
 
 def unit_top_publishers(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:
@@ -84,12 +85,20 @@ def build_unit_bundle(
 ) -> DataFrame:
     """Writes the JSON document with every unit's page, for the window up to `end_year`, and returns its figures."""
     corpus, workspace = open_with_workspace(spark, data_dir, output_dir)
-    if not workspace.summary.is_usable():
+
+    def summarise() -> DataFrame:
         corpus.resolve_once()
-        workspace.summary.replace(corpus.corrected_summary)
-    workspace.assignments.ensure(lambda: corpus.assignments)
+        return corpus.corrected_summary
+
+    together(
+        spark,
+        lambda: workspace.summary.ensure(summarise),
+        lambda: workspace.assignments.ensure(lambda: corpus.assignments),
+    )
     window = corpus.settings.window(end_year)
     credits = units.credit_units(workspace.assignments.read(), window, corpus.settings.colleges)
     recent = corpus.works_to_credit(window)
-    dashboards.build_unit_pages(workspace, corpus, window, credits, recent, corpus.catalog, corpus.much_cited)
+    credited = dashboards.credited_works(corpus, credits, recent)
+    citations = units.unit_citations(credited, recent, corpus.catalog, corpus.much_cited, by=["issn_l"])
+    dashboards.build_unit_pages(workspace, corpus, window, credited, materialize(citations))
     return documents.unit_entries(workspace.unit_pages.read())

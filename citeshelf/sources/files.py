@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
 
@@ -113,3 +115,13 @@ class Location:
             raise FileExistsError(f"Could not make the new folder {folder}.")
         system.deleteOnExit(path)
         return folder
+
+    @contextmanager
+    def passing_folder(self, name: str) -> Iterator[Location]:
+        """A `new_temporary_folder` that already goes away when the block ends."""
+        folder = self.new_temporary_folder(name)
+        try:
+            yield folder
+        finally:
+            system, path = folder._hadoop()
+            system.delete(path, True)

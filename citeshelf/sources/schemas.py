@@ -154,6 +154,7 @@ OWN_EVIDENCE = record(
 )
 ASSIGNED_AUTHORSHIPS = record(ASSIGNMENTS, own=OWN_EVIDENCE, owner=TEXT)
 CREDITS = record(work_id=TEXT, unit_kind=TEXT, unit=TEXT, reasons=LONG, confident_reasons=LONG, credit=TEXT)
+UNIT_CITATIONS = record(issn_l=TEXT, unit_kind=TEXT, unit=TEXT, credit=TEXT, count=LONG)
 REVIEW_WORKLIST = record(
     author_id=TEXT, n_authorships=LONG, n_works=LONG, first_year=INT, last_year=INT, sample_affiliation=TEXT
 )

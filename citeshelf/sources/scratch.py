@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
@@ -21,9 +23,13 @@ def _checkpoint_root(spark: SparkSession) -> str:
     return configured or f"file://{SparkFiles.getRootDirectory()}"
 
 
+def _new_name() -> str:
+    return f"citeshelf-{uuid.uuid4().hex}"
+
+
 def scratch_folder(spark: SparkSession) -> Location:
     """A new, empty folder on shared storage that lasts as long as the application."""
-    return Location(spark, _checkpoint_root(spark)).new_temporary_folder(f"citeshelf-{uuid.uuid4().hex}")
+    return Location(spark, _checkpoint_root(spark)).new_temporary_folder(_new_name())
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -31,7 +37,18 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a cache the copy outlives lost executors, has no lineage and tells the optimizer its real size.
     """
-    table = scratch_folder(rows.sparkSession) / "rows"
+    return _stored(rows, scratch_folder(rows.sparkSession) / "rows")
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for a copy so large that it should be removed as soon as the block ends."""
+    spark = rows.sparkSession
+    with Location(spark, _checkpoint_root(spark)).passing_folder(_new_name()) as folder:
+        yield _stored(rows, folder / "rows")
+
+
+def _stored(rows: DataFrame, table: Location) -> DataFrame:
     rows.write.parquet(table.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(table.pattern)
 

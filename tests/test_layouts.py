@@ -16,6 +16,7 @@ from citeshelf.sources import formats, keyed, schemas
 from citeshelf.sources.files import Location
 from citeshelf.sources.inputs import Inputs
 from citeshelf.sources.keyed import KeyedTable
+from citeshelf.sources.scratch import materialized
 from citeshelf.streaming.tables import LiveTables
 from tests.building import work
 from tests.comparing import in_order, rows_of
@@ -120,3 +121,10 @@ def test_the_stored_catalog_is_joined_where_it_lies(spark, frame, awkward_folder
     assert "SelectedBucketsCount: 5 out of 5" in plan and plan.count("Exchange hashpartitioning") == 1
     assert re.search(r"Exchange hashpartitioning(.*\n){1,5}.*explode\(referenced_works", plan)
     assert not [entry for entry in spark.catalog.listTables() if entry.name.startswith("citeshelf")]
+
+
+def test_a_passing_copy_is_gone_after_its_block(spark):
+    with materialized(spark.range(3)) as copy:
+        file = Location(spark, copy.inputFiles()[0])
+        assert copy.count() == 3 and file.exists()
+    assert not file.exists()

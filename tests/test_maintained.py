@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from citeshelf.cli import main
-from citeshelf.jobs.maintained import VIEWS
+from citeshelf.jobs.maintained import VIEWS, update_unit_citations
 from citeshelf.jobs.refresh import apply_changes
-from citeshelf.operators import affiliations, authors, citations
+from citeshelf.operators import affiliations, authors, citations, units
+from citeshelf.plans.corpus import Corpus
 from citeshelf.settings import EXAMPLE_SETTINGS
 from citeshelf.sources.inputs import Inputs
 from tests.building import CHART, HOSPITAL, PATTERNS, UNIVERSITY, authored, day, land, page, work, write_folder
@@ -97,7 +98,8 @@ def test_stopped_refreshes_of_odd_rows_equal_full_builds(spark, workspace, tmp_p
     pages = tables["work_pages"]
     data = write_folder(tmp_path / "data", **tables | {"work_pages": []})
     apply_changes(workspace, Inputs(spark, data))
-    stops = [stop_before_publishing("citation_counts"), stop_after_publishing("authorships")]
+    update_unit_citations(workspace, EXAMPLE_SETTINGS.window())
+    stops = [stop_before_publishing("credits"), stop_after_publishing("authorships")]
     for delivery, stop in zip((pages[::2], pages[1::2]), stops):
         land(data, "work_pages", delivery)
         with stop:
@@ -111,6 +113,12 @@ def test_stopped_refreshes_of_odd_rows_equal_full_builds(spark, workspace, tmp_p
         assert [version.kind for version in getattr(workspace, view.table).history()].count("full") == 1
     assert rows_of(workspace.change_log.read()) == in_order(logged_between(1, first, last)) != []
 
+    update_unit_citations(workspace, EXAMPLE_SETTINGS.window())
+    corpus, kept = Corpus(spark, last), workspace.unit_citations
+    recounted = units.unit_citations(corpus.credits, corpus.works, corpus.catalog, hot={}, by=["issn_l"])
+    assert rows_of(kept.as_of(1).read()) != rows_of(kept.read()) == rows_of(recounted, *kept.schema.names)
+    assert [version.kind for version in kept.history()] == ["full", "added"]
+
 
 def test_new_home_ids_rules_and_catalog_rows_take_effect_on_what_is_stored(spark, workspace, tmp_path):
     data = write_folder(

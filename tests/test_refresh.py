@@ -6,11 +6,13 @@ import json
 import re
 from datetime import datetime
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 
 from citeshelf.cli import main
 from citeshelf.jobs import comparisons, dashboards, refresh
+from citeshelf.jobs.overlap import in_dependency_order
 from citeshelf.jobs.workspace import Workspace
 from citeshelf.operators import documents
 from citeshelf.plans.corpus import Corpus
@@ -22,7 +24,7 @@ from tests.comparing import assert_matches_sql, rows_of, sql_rows
 from tests.odd_tables import odd_tables
 from tests.stopping import files_in, stop_after_publishing, stop_before_publishing
 
-UNIT_STAGES = ["classify", "credits", "log", "worklists", "unit_pages"]
+UNIT_STAGES = ["classify", "credits", "log", "worklists", "unit_tallies", "unit_pages"]
 
 
 def load(document) -> dict:
@@ -46,10 +48,9 @@ def expected(odd_folder, tmp_path_factory) -> Path:
 def refreshed(spark, odd_folder, tmp_path_factory) -> Workspace:
     """A refresh that was stopped twice on the way and first finished without the unit stages."""
     workspace, inputs = Workspace(spark, tmp_path_factory.mktemp("refreshed")), Inputs(spark, odd_folder)
-    with stop_after_publishing("citation_matrix"):
-        refresh.refresh(workspace, inputs)
-    with stop_before_publishing("summary_by_title"):
-        refresh.refresh(workspace, inputs)
+    for stop in (stop_after_publishing("citation_matrix"), stop_before_publishing("summary_by_title")):
+        with stop:
+            refresh.refresh(workspace, inputs, with_units=False)
     with pytest.raises(MissingInputError, match="has not finished"):
         REPORTS["top_journals"](spark, workspace.root.path)
     assert refresh.refresh(workspace, inputs, with_units=False) == ["consolidate", "overview"]
@@ -84,7 +85,7 @@ def test_reports_can_start_from_a_refreshed_workspace(spark, refreshed, expected
 
 
 def test_such_reports_do_not_resolve_references_again(spark, refreshed):
-    files = " ".join(REPORTS["top_journals"](spark, refreshed.root.path).inputFiles())
+    files = " ".join(REPORTS["top_subjects"](spark, refreshed.root.path).inputFiles())
     assert "/citations_by_journal/" in files
     assert "/cited_works/" not in files and "/referenced_works.parquet" not in files
 
@@ -288,3 +289,16 @@ def test_the_command_line_explains_mistakes(spark, odd_folder, capsys, arguments
 def test_the_command_line_lists_every_report(capsys):
     assert main(["list"]) == 0
     assert len(capsys.readouterr().out.splitlines()) == 2 * len(REPORTS)
+
+
+def test_independent_steps_overlap_and_none_starts_after_a_failure(spark):
+    both_running, done = Barrier(2, timeout=30), []
+
+    def fail() -> None:
+        both_running.wait()
+        raise OSError("disk full")
+
+    steps = {"sound": both_running.wait, "failing": fail, "later": lambda: done.append("later")}
+    with pytest.raises(OSError, match="disk full"):
+        in_dependency_order(spark, steps, after={"later": ["sound", "failing"]})
+    assert done == []

@@ -252,12 +252,12 @@ def test_unit_reports_reduce_the_catalog_once_and_never_copy_the_reference_lists
     ],
 )
 def test_a_load_scans_its_source_once_however_many_portions_it_has(all_plans, name, source):
-    assert [len(scans(all_plans(name, portions=portions), source)) for portions in (1, 5)] == [1, 1]
+    assert [len(scans(all_plans(name, portions=portions), source)) for portions in (2, 6)] == [1, 1]
 
 
 @pytest.mark.parametrize("name", ["top_journals", "read_not_published_journals"])
-def test_issns_are_gathered_only_for_the_titles_that_are_listed(plan, name):
-    text = plan(name)
+def test_issns_are_gathered_only_for_the_titles_that_are_listed(all_plans, name):
+    (text,) = [plan for plan in all_plans(name).split("== Physical Plan ==") if "collect_set(issn_l" in plan]
     assert text.rindex("collect_set(issn_l") < text.index("Join")
 
 
