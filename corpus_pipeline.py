@@ -7,12 +7,14 @@ tells rows with equal or null ids apart by their texts, and turns an empty table
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeshelf.llm import decontamination, line_dedup, reports, simhash, toxicity
 from citeshelf.llm.documents import read_table
-from citeshelf.sources.scratch import materialize
+from citeshelf.sources.scratch import materialize, materialized
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,8 +78,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Applies the stages to the folder's `documents`, storing each result as Parquet in the checkpoint folder."""
+    """Applies the stages to the folder's `documents`.
+
+    Each result is stored as Parquet in the checkpoint folder, and removed once the next one has been stored.
+    """
+    *filters, (_, last_stage) = STAGES
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    with ExitStack() as held:
+        for _, stage in filters:
+            with held.pop_all():
+                docs = held.enter_context(materialized(stage(spark, docs, sf_dir)))
+        return materialize(last_stage(spark, docs, sf_dir))
