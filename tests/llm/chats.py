@@ -6,7 +6,7 @@ import random
 import re
 from collections import defaultdict
 from functools import cache
-from itertools import pairwise
+from itertools import pairwise, product
 
 from tests.llm.texts import VERY_LONG
 
@@ -77,6 +77,9 @@ def best_repair(turns: list[tuple]) -> tuple:
                 attempt(5 * bool(faults[at]) + 1, "R", (turns[at][0], role, turns[at][2]))
         return min(options, key=lambda option: option[:2])
 
+    # Working from the end keeps the recursion shallow.
+    for at, last in product(reversed(range(len(turns))), ["", *"sua"]):
+        completed(at, last, 0)
     numbers = {turn for turn, _, _ in turns} - {None}
     gaps = max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0
     illegal = sum(one[1][:1] + other[1][:1] not in ("su", "ua", "au") for one, other in pairwise(turns))
