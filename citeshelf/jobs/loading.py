@@ -13,6 +13,7 @@ import logging
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from citeshelf.functions.text import has_text
 from citeshelf.jobs.workspace import Workspace
@@ -59,7 +60,14 @@ def resolve_cited_works(
     workspace: Workspace, works: DataFrame, referenced_works: DataFrame, renew: bool = False, portions: int = 1
 ) -> None:
     """Stores the journal and year of the cited works not yet in `cited_works`, or with `renew` of all of them."""
-    table, wanted, source = workspace.cited_works, citations.cited_ids(works), referenced_works
+    resolve_ids(workspace, citations.cited_ids(works), referenced_works, renew, portions)
+
+
+def resolve_ids(
+    workspace: Workspace, wanted: DataFrame, referenced_works: DataFrame, renew: bool = False, portions: int = 1
+) -> None:
+    """`resolve_cited_works` for some distinct ids."""
+    table, source = workspace.cited_works, referenced_works
     afresh = renew or not table.exists()
     if not afresh:
         cited = materialize(wanted)
@@ -71,6 +79,14 @@ def resolve_cited_works(
     log.info("Cited works retrieved up to %s are stored.", table.retrieved_at())
 
 
+def answers_hold(workspace: Workspace, referenced_works: DataFrame) -> bool:
+    """Whether the catalog still gives every stored cited work the journal, title and year that it has."""
+    answer = F.struct("issn_l", "source_name", "publication_year")
+    stored = workspace.cited_works.read_bucketed().select("id", answer.alias("stored"))
+    compared = stored.join(citations.as_catalog(referenced_works).select("id", answer.alias("given")), "id", "left")
+    return compared.where("NOT stored <=> given").isEmpty()
+
+
 def stored_catalog(workspace: Workspace, needed: DataFrame | None = None) -> DataFrame:
     """The resolved cited works as a catalog that a join does not shuffle. It may leave out any `id` not `needed`."""
     resolved = workspace.cited_works.read_bucketed()

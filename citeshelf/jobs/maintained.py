@@ -1,11 +1,13 @@
 """The tables that a refresh keeps current at a cost that follows the change.
 
-    page rows ─ corpus ─┬─ publication counts
-                        ├─ citation counts
-                        ├─ authorships ─ credits ─┬─ unit citations
-                        └─────────────────────────┘
-
-Each follows the tables before it. A version's tag names the last version of each that it includes, and its `basis`:
+    corpus              follows the page rows
+    publication counts  follow the corpus
+    citation counts     follow the corpus and the cited works
+    authorships         follow the corpus
+    credits             follow the authorships
+    unit citations      follow the corpus, the credits and the cited works
+
+A version's tag names the last version that it includes of each table that it follows, and its `basis`, which is
 everything else that it was derived from. So an update takes in exactly the changes that it lacks, wherever an earlier
 run stopped, and a table whose basis has changed is built afresh.
 """
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 
 from citeshelf.jobs import loading
 from citeshelf.jobs.workspace import Workspace
-from citeshelf.operators import affiliations, citations, deltas, records, units
+from citeshelf.operators import affiliations, citations, deltas, records
 from citeshelf.operators.affiliations import with_units_as_text
 from citeshelf.operators.changes import refreshed_corpus
 from citeshelf.operators.citations import CITATION_COUNTS, WORK_COUNTS
@@ -31,10 +33,13 @@ from citeshelf.settings import Fallback, Years
 from citeshelf.sources.inputs import digest
 from citeshelf.sources.keyed import KeyedTable
 from citeshelf.sources.scratch import materialize
-from citeshelf.sources.tables import ParquetTable, Table, Version
+from citeshelf.sources.tables import Table, Version
 
 Step = Callable[[DataFrame], DataFrame]
 
+# The basis of a table that depends on nothing but those that it follows.
+_NO_BASIS = "after"
+
 
 class View(NamedTuple):
     """A report as a maintained `table` holds it: its `key`, its other `values`, and the step that `shows` it."""
@@ -65,28 +70,28 @@ VIEWS = {
 }
 
 
-def _lacking(table: KeyedTable, sources: Sequence[Table], basis: str) -> list[list[Version] | None]:
-    """The increments of each source that the table has yet to take in; None where increments will not do."""
+def _lacking(table: KeyedTable, sources: Sequence[Table], basis: str = _NO_BASIS) -> list[list[Version]] | None:
+    """The increments of each source that the table has yet to take in; None if it has to be built afresh."""
     for version in table.history()[-1:]:
         its_basis, *numbers = version.tag.split(".")
-        if its_basis == basis:
-            return [source.increments_since(int(number)) for source, number in zip(sources, numbers)]
-    return [None] * len(sources)
+        lacking = [source.increments_since(int(number)) for source, number in zip(sources, numbers)]
+        if its_basis == basis and None not in lacking:
+            return lacking
+    return None
 
 
 def _follow(
     table: KeyedTable,
-    sources: Sequence[ParquetTable],
-    basis: str,
-    build: Callable[..., DataFrame],
+    sources: Sequence[Table],
+    build: Callable[[], DataFrame],
     changes: Callable[..., DataFrame],
-    other_rows: Callable[[], int] = lambda: 0,
+    expected_rows: Callable[[], int],
+    basis: str = _NO_BASIS,
 ) -> None:
-    """`build` makes all of the table's rows from all of the sources', and `changes` its changes from theirs."""
+    """`build` makes all of the table's rows, and `changes` makes its changes from those of each source."""
     lacking, tag = _lacking(table, sources, basis), _tag(basis, sources)
-    if None in lacking:
-        rows = build(*[deltas.signed(source.read()) for source in sources])
-        table.replace(rows, tag, expected_rows=sources[0].row_count() + other_rows())
+    if lacking is None:
+        table.replace(build(), tag, expected_rows())
     elif any(lacking):
         table.apply(changes(*[source.changes(increments) for source, increments in zip(sources, lacking)]), tag)
 
@@ -98,72 +103,92 @@ def _tag(name: str, tables: Sequence[Table]) -> str:
 def _stored_for(table: KeyedTable, rows: DataFrame) -> DataFrame:
     """The table's rows that have the key of any of the given ones, which are read several times."""
     keys = rows.select(table.key)
+    if keys.isEmpty():
+        return table.read([])
     return materialize(narrowed(table.around(keys), keys).join(keys.distinct(), table.key, "left_semi"))
 
 
+def _added_to(table: KeyedTable, counts: DataFrame, summed: Step) -> DataFrame:
+    """The changes to a table of counts when more are added. `summed` makes its rows from any number of both."""
+    counts = materialize(counts)
+    before = _stored_for(table, counts)
+    return deltas.difference(before, summed(stack([before, counts])))
+
+
+def _looked_up(
+    workspace: Workspace, table: KeyedTable, mentions: DataFrame, answers: DataFrame, counts: Sequence[str]
+) -> DataFrame:
+    """What changed `mentions` add to a table of citations, and what new `answers` move out of its pending rows."""
+    settled = _stored_for(table, answers.select(deltas.stand_in())).where("pending")
+    mentions = materialize(mentions.unionByName(deltas.as_mentions(settled).select(*mentions.columns)))
+    found = deltas.looked_up(mentions, loading.stored_catalog(workspace, needed=mentions.select("id")))
+    return stack([found, settled.withColumns({name: -F.col(name) for name in counts})])
+
+
 def update_corpus(workspace: Workspace, works: DataFrame, basis: str) -> None:
     """Keeps the latest row per id of `works`, which the `basis` identifies, and of the loaded pages."""
+    pages = workspace.page_rows
 
-    def build(page_rows: DataFrame) -> DataFrame:
-        return refreshed_corpus(works, records.stored_works(page_rows))
+    def build() -> DataFrame:
+        return refreshed_corpus(works, records.stored_works(pages.read()))
 
     def changes(page_rows: DataFrame) -> DataFrame:
         landed = records.stored_works(page_rows)
         before = _stored_for(workspace.corpus, landed)
         return deltas.difference(before, refreshed_corpus(before, landed))
 
-    _follow(workspace.corpus, [workspace.page_rows], basis, build, changes, other_rows=works.count)
+    _follow(workspace.corpus, [pages], build, changes, lambda: works.count() + pages.row_count(), basis)
 
 
-def _catalog_basis(workspace: Workspace) -> str:
-    """Until the cited works are renewed they are only added to, so a reference resolves as when it was counted."""
-    return digest([version.folder.name for version in workspace.cited_works.current()[:1]])
+def update_publication_counts(workspace: Workspace) -> None:
+    """Keeps the works per journal and year."""
+    table, corpus = workspace.publication_counts, workspace.corpus
 
+    def summed(counts: DataFrame) -> DataFrame:
+        return deltas.summed_with_totals(counts, _PUBLISHED, WORK_COUNTS)
 
-def uncounted_works(workspace: Workspace) -> DataFrame:
-    """The works whose references have not been counted, and so may not have been looked up."""
-    (lacking,) = _lacking(workspace.citation_counts, [workspace.corpus], _catalog_basis(workspace))
-    return workspace.corpus.read() if lacking is None else workspace.corpus.changes(lacking).where("sign > 0")
+    def build() -> DataFrame:
+        return summed(deltas.publication_counts(deltas.signed(corpus.read())))
 
+    def changes(works: DataFrame) -> DataFrame:
+        moved = deltas.publication_counts(works)
+        return _added_to(table, deltas.summed_by_title(moved, _PUBLISHED, WORK_COUNTS), summed)
 
-def update_publication_counts(workspace: Workspace) -> None:
-    """Keeps the works per journal and year."""
-    count = deltas.publication_counts
-    _follow_counts(workspace.publication_counts, workspace.corpus, digest(), _PUBLISHED, WORK_COUNTS, count, count)
+    _follow(table, [corpus], build, changes, corpus.row_count)
 
 
-def update_citation_counts(workspace: Workspace) -> None:
-    """Keeps the citation matrix. Only changed works have their lists expanded, and only changed entries looked up."""
-
-    def count_all(works: DataFrame) -> DataFrame:
-        return deltas.citation_counts(deltas.mention_counts(works), loading.stored_catalog(workspace))
+def unanswered_ids(workspace: Workspace) -> DataFrame:
+    """Each cited `id` that may have no stored answer and is worth looking up.
 
-    def count_changes(works: DataFrame) -> DataFrame:
-        mentions = materialize(deltas.mention_counts(works))
-        return deltas.citation_counts(mentions, loading.stored_catalog(workspace, needed=mentions.select("id")))
+    These are the references of works not yet counted, and the pending ids if the catalog has changed since the count.
+    """
+    counts, corpus, answers = workspace.citation_counts, workspace.corpus, workspace.cited_works
+    lacking = _lacking(counts, [corpus, answers])
+    if lacking is None:
+        return citations.cited_ids(corpus.read())
+    uncounted_works, uncounted_answers = lacking
+    ids = citations.cited_ids(corpus.changes(uncounted_works).where("sign > 0"))
+    if {version.tag for version in answers.history()[-len(uncounted_answers) - 1 :]} == {answers.origin}:
+        return ids
+    return ids.union(deltas.as_mentions(counts.read().where("pending")).select("id")).distinct()
 
-    table, basis = workspace.citation_counts, _catalog_basis(workspace)
-    _follow_counts(table, workspace.corpus, basis, _CITED, CITATION_COUNTS, count_all, count_changes)
 
+def update_citation_counts(workspace: Workspace) -> None:
+    """Keeps the citation matrix. Only changed works have their lists expanded, and only changed entries looked up."""
+    table, corpus, grain = workspace.citation_counts, workspace.corpus, [*_CITED, "pending"]
 
-def _follow_counts(
-    table: KeyedTable,
-    corpus: KeyedTable,
-    basis: str,
-    years: Sequence[str],
-    names: Sequence[str],
-    count_all: Step,
-    count_changes: Step,
-) -> None:
     def summed(counts: DataFrame) -> DataFrame:
-        return deltas.with_totals(deltas.summed_by_title(counts, years, names), years, names)
+        return deltas.summed_with_totals(counts, grain, CITATION_COUNTS).where("NOT (pending AND is_total)")
 
-    def changes(works: DataFrame) -> DataFrame:
-        moved = materialize(deltas.summed_by_title(count_changes(works), years, names))
-        before = _stored_for(table, moved)
-        return deltas.difference(before, summed(stack([before.where("NOT is_total"), moved])))
+    def build() -> DataFrame:
+        mentions = deltas.mention_counts(deltas.signed(corpus.read()))
+        return summed(deltas.looked_up(mentions, loading.stored_catalog(workspace)))
+
+    def changes(works: DataFrame, answers: DataFrame) -> DataFrame:
+        moved = _looked_up(workspace, table, deltas.mention_counts(works), answers, CITATION_COUNTS)
+        return _added_to(table, deltas.summed_by_title(moved, grain, CITATION_COUNTS), summed)
 
-    _follow(table, [corpus], basis, lambda works: summed(count_all(works)), changes)
+    _follow(table, [corpus, workspace.cited_works], build, changes, corpus.row_count)
 
 
 def update_authorships(
@@ -174,35 +199,35 @@ def update_authorships(
     Only the text of changed works is matched. Their old and new authors may gain or lose standing by that, so all
     authorships of these authors are assigned again, from what their own text gave when it was matched.
     """
+    table, corpus = workspace.authorships, workspace.corpus
 
-    def classified(works: DataFrame) -> DataFrame:
-        return affiliations.classify_works(works.where("sign > 0"), org, fallbacks)
-
-    def build(works: DataFrame) -> DataFrame:
-        return deltas.assigned(classified(works), author_overrides, org)
+    def build() -> DataFrame:
+        return deltas.assigned(affiliations.classify_works(corpus.read(), org, fallbacks), author_overrides, org)
 
     def changes(works: DataFrame) -> DataFrame:
         works = materialize(deltas.net(works, ["id", "publication_year", "authorships_json"]))
-        owners = materialize(affiliations.stored_authorships(works).select(deltas.owner()).distinct())
-        before = _stored_for(workspace.authorships, owners)
+        before = _stored_for(table, materialize(affiliations.stored_authorships(works).select(deltas.owner())))
         staying = deltas.unassigned(before.join(works, F.col("work_id") == F.col("id"), "left_anti"))
-        return deltas.difference(before, deltas.assigned(stack([staying, classified(works)]), author_overrides, org))
+        arriving = affiliations.classify_works(works.where("sign > 0"), org, fallbacks)
+        return deltas.difference(before, deltas.assigned(stack([staying, arriving]), author_overrides, org))
 
-    _follow(workspace.authorships, [workspace.corpus], basis, build, changes)
+    _follow(table, [corpus], build, changes, corpus.row_count, basis)
 
 
 def update_credits(workspace: Workspace, window: Years, colleges: Mapping[str, Sequence[str]]) -> None:
     """Keeps the unit credits. Each counts the authorships behind it, so a work's other authors need not be read."""
+    table, authorships = workspace.credits, workspace.authorships
+
+    def counted(assignments: DataFrame) -> DataFrame:
+        return deltas.summed_credits(deltas.credit_counts(assignments, window, colleges))
 
-    def count(authorships: DataFrame) -> DataFrame:
-        return deltas.summed_credits(deltas.credit_counts(authorships, window, colleges))
+    def build() -> DataFrame:
+        return counted(deltas.signed(authorships.read()))
 
-    def changes(authorships: DataFrame) -> DataFrame:
-        moved = materialize(count(authorships))
-        before = _stored_for(workspace.credits, moved)
-        return deltas.difference(before, deltas.summed_credits(stack([before, moved])))
+    def changes(assignments: DataFrame) -> DataFrame:
+        return _added_to(table, counted(assignments), deltas.summed_credits)
 
-    _follow(workspace.credits, [workspace.authorships], digest(window, colleges), count, changes)
+    _follow(table, [authorships], build, changes, authorships.row_count, digest(window, colleges))
 
 
 def update_unit_citations(workspace: Workspace, window: Years) -> None:
@@ -210,25 +235,25 @@ def update_unit_citations(workspace: Workspace, window: Years) -> None:
 
     The change of a join is that of the credits with the present works, plus that of the works with the earlier credits.
     """
+    table, corpus = workspace.unit_citations, workspace.corpus
 
-    def build(works: DataFrame, credits: DataFrame) -> DataFrame:
-        recent, catalog = works.where(window.hold_year("publication_year")), loading.stored_catalog(workspace)
-        return units.unit_citations(credits, recent, catalog, citations.much_cited(recent), by=["issn_l"])
+    def build() -> DataFrame:
+        recent = corpus.read().where(window.hold_year("publication_year"))
+        mentions = deltas.unit_mentions(deltas.signed(workspace.credits.read()), deltas.signed(recent))
+        found = deltas.looked_up(mentions, loading.stored_catalog(workspace))
+        return deltas.summed_unit_citations(deltas.per_credit(found))
 
-    def changes(works: DataFrame, credits: DataFrame) -> DataFrame:
+    def changes(works: DataFrame, credits: DataFrame, answers: DataFrame) -> DataFrame:
         works = materialize(deltas.net(works, ["id", "type", "referenced_works"]))
         credits = materialize(deltas.net(credits, ["work_id", *UNIT, "credit"]))
-        present_works = deltas.signed(_stored_for(workspace.corpus, credits.withColumnRenamed("work_id", "id")))
+        present_works = deltas.signed(_stored_for(corpus, credits.withColumnRenamed("work_id", "id")))
         present_credits = deltas.signed(_stored_for(workspace.credits, works.withColumnRenamed("id", "work_id")))
         earlier_credits = stack([present_credits, credits.withColumn("sign", -F.col("sign"))])
-        terms = [deltas.unit_mention_counts(credits, present_works), deltas.unit_mention_counts(earlier_credits, works)]
-        mentions = materialize(stack(terms).where("count != 0"))
-        catalog = loading.stored_catalog(workspace, needed=mentions.select("id"))
-        moved = materialize(deltas.summed_unit_citations(mentions.join(catalog, "id")))
-        before = _stored_for(workspace.unit_citations, moved)
-        return deltas.difference(before, deltas.summed_unit_citations(stack([before, moved])))
-
-    _follow(workspace.unit_citations, [workspace.corpus, workspace.credits], _catalog_basis(workspace), build, changes)
+        mentions = stack([deltas.unit_mentions(credits, present_works), deltas.unit_mentions(earlier_credits, works)])
+        moved = _looked_up(workspace, table, deltas.per_credit(mentions), answers, ["count"])
+        return _added_to(table, deltas.summed_unit_citations(moved), deltas.summed_unit_citations)
+
+    _follow(table, [corpus, workspace.credits, workspace.cited_works], build, changes, corpus.row_count)
 
 
 def log_changes(workspace: Workspace, refresh_id: str) -> None:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from citeshelf.jobs import dashboards, departments, journal_tables, loading, maintained
 from citeshelf.jobs.overlap import in_dependency_order, together
 from citeshelf.jobs.workspace import Workspace
+from citeshelf.operators import citations
 from citeshelf.operators.org_chart import OrgChart
 from citeshelf.sources import schemas
 from citeshelf.sources.inputs import Inputs, digest
@@ -39,9 +40,9 @@ class Run:
     portions: int | None
 
     def _source_changed(self, answers: Table, source: str) -> bool:
-        """Stored answers hold for as long as the files that they were looked up in stay the same."""
+        """Whether the files that the answers were last looked up in have changed since."""
         answers.origin = digest(self.fingerprints[source])
-        return any(version.tag != answers.origin for version in answers.current())
+        return any(version.tag != answers.origin for version in answers.current()[-1:])
 
     def _portions(self, source: str) -> int:
         return loading.portions_for(self.inputs, source, self.portions)
@@ -58,9 +59,14 @@ class Run:
         maintained.update_corpus(self.out, self.inputs["works"], digest(self.fingerprints["works"]))
 
     def resolve_cited_works(self) -> None:
-        renew, catalog = self._source_changed(self.out.cited_works, "referenced_works"), self.inputs["referenced_works"]
-        works = self.works if renew else maintained.uncounted_works(self.out)
-        loading.resolve_cited_works(self.out, works, catalog, renew, self._portions("referenced_works"))
+        """A catalog that has only grown is noted by an empty version. One that corrects an answer renews them all."""
+        answers, catalog, renew = self.out.cited_works, self.inputs["referenced_works"], False
+        if self._source_changed(answers, "referenced_works"):
+            renew = not loading.answers_hold(self.out, catalog)
+            if not renew:
+                answers.append(answers.read([]))
+        ids = citations.cited_ids(self.works) if renew else maintained.unanswered_ids(self.out)
+        loading.resolve_ids(self.out, ids, catalog, renew, self._portions("referenced_works"))
 
     def tally(self) -> None:
         updates = (maintained.update_publication_counts, maintained.update_citation_counts)
@@ -108,7 +114,8 @@ class Run:
         window, credits = self.inputs.settings.window(), maintained.VIEWS["unit_credits"].read(self.out)
         recent = self.works.where(window.hold_year("publication_year"))
         credited = dashboards.credited_works(self.inputs, credits, recent)
-        dashboards.build_unit_pages(self.out, self.inputs, window, credited, self.out.unit_citations.read())
+        cited = self.out.unit_citations.read().where("NOT pending")
+        dashboards.build_unit_pages(self.out, self.inputs, window, credited, cited)
 
 
 class Stage(NamedTuple):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from citeshelf.sources import schemas
 from citeshelf.sources.bucketed import BucketedTable
@@ -22,19 +23,16 @@ class Workspace:
         self.cited_works = BucketedTable(root / "cited_works", schemas.REFERENCED_WORKS, "id")
         self.journal_metadata = ParquetTable(root / "journal_metadata", schemas.JOURNAL_METADATA)
 
-        title = ["issn_l", "source_name", "is_total"]
+        def counts(name: str, schema: StructType, key: str) -> KeyedTable:
+            grain = [field.name for field in schema if field.dataType != schemas.LONG]
+            return KeyedTable(root / name, schema, key, identity=grain)
+
         self.corpus = KeyedTable(root / "corpus", schemas.CORPUS, "id", partition_by=["publication_year"], stamped=True)
-        self.publication_counts = KeyedTable(
-            root / "publication_counts", schemas.PUBLICATIONS_BY_TITLE, "issn_l", [*title, "publication_year"]
-        )
-        self.citation_counts = KeyedTable(
-            root / "citation_counts", schemas.CITATIONS_BY_TITLE, "issn_l", [*title, "citing_year", "cited_year"]
-        )
         self.authorships = KeyedTable(root / "authorships", schemas.ASSIGNED_AUTHORSHIPS, "owner", ["work_id", "pos"])
-        self.credits = KeyedTable(root / "credits", schemas.CREDITS, "work_id", ["work_id", "unit_kind", "unit"])
-        self.unit_citations = KeyedTable(
-            root / "unit_citations", schemas.UNIT_CITATIONS, "issn_l", ["issn_l", "unit_kind", "unit", "credit"]
-        )
+        self.publication_counts = counts("publication_counts", schemas.PUBLICATIONS_BY_TITLE, "issn_l")
+        self.citation_counts = counts("citation_counts", schemas.CITATIONS_BY_TITLE, "issn_l")
+        self.credits = counts("credits", schemas.CREDITS, "work_id")
+        self.unit_citations = counts("unit_citations", schemas.UNIT_CITATIONS, "issn_l")
         self.change_log = ParquetTable(root / "change_log", schemas.CHANGE_LOG)
 
         self.works = ParquetTable(root / "works", schemas.WORKS)

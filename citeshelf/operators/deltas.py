@@ -53,26 +53,41 @@ def mention_counts(works: DataFrame) -> DataFrame:
     return groups.agg(*_split_by_access(citations.CITATION_COUNTS)).where("citations_total != 0 OR citations_oa != 0")
 
 
-def citation_counts(mentions: DataFrame, catalog: DataFrame) -> DataFrame:
-    """`mention_counts` with the cited journal, its title and the `cited_year`."""
-    return mentions.join(catalog.select("id", "issn_l", "source_name", *named(cited_year="publication_year")), "id")
+def stand_in() -> Column:
+    """What the counts of a cited `id` are filed under for as long as its journal is not known."""
+    return F.concat(F.lit("?"), "id").alias("issn_l")
 
 
-def summed_by_title(counts: DataFrame, years: Sequence[str], names: Sequence[str]) -> DataFrame:
-    """Counts per journal, `years` and title, less those that come to nothing."""
-    sums = citations.in_journals(counts).groupBy("issn_l", *years, "source_name")
-    sums = sums.agg(*[F.sum(name).alias(name) for name in names])
-    return sums.where(F.greatest(*map(F.abs, names)) > 0)
+def looked_up(mentions: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Counts per cited `id` with the journal, its title and the `cited_year`.
+
+    Those of an id that the catalog lacks are kept as `pending`, so that an answer that comes later needs no recount.
+    """
+    answers = catalog.select("id", "issn_l", "source_name", *named(cited_year="publication_year", pending=F.lit(False)))
+    found = mentions.join(answers, "id", "left").fillna({"pending": True})
+    return found.withColumn("issn_l", F.when(F.col("pending"), stand_in()).otherwise(F.col("issn_l")))
+
+
+def as_mentions(pending: DataFrame) -> DataFrame:
+    """Pending rows with their cited `id` again."""
+    return pending.withColumn("id", F.substr("issn_l", F.lit(2)))
 
 
-def with_totals(by_title: DataFrame, years: Sequence[str], names: Sequence[str]) -> DataFrame:
-    """The rows of `summed_by_title`, and with `is_total` their sums per journal and `years` under the smallest title.
+def summed_by_title(counts: DataFrame, by: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """Counts per journal, title and `by`, less those that come to nothing."""
+    groups = citations.in_journals(counts).groupBy("issn_l", "source_name", *by)
+    return groups.agg(*[F.sum(name).alias(name) for name in names]).where(F.greatest(*map(F.abs, names)) > 0)
+
+
+def summed_with_totals(counts: DataFrame, by: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """`summed_by_title`, and with `is_total` the sums over the titles, under the smallest. Earlier totals are dropped.
 
     A minimum cannot be taken back, but with the count of each title beside it a withdrawn one gives way to the next.
     """
-    both = by_title.withColumn("is_total", F.explode(F.array(F.lit(True), F.lit(False))))
+    parts = counts.where("is_total IS NOT TRUE") if "is_total" in counts.columns else counts
+    both = summed_by_title(parts, by, names).withColumn("is_total", F.explode(F.array(F.lit(True), F.lit(False))))
     both = both.withColumn("title", F.when(~F.col("is_total"), F.col("source_name")))
-    return citations.per_journal(both, [*years, "is_total", "title"], names).drop("title")
+    return citations.per_journal(both, [*by, "is_total", "title"], names).drop("title")
 
 
 def owner() -> Column:
@@ -106,17 +121,24 @@ def summed_credits(counts: DataFrame) -> DataFrame:
     return sums.where("reasons != 0 OR confident_reasons != 0").withColumn("credit", credit)
 
 
-def unit_mention_counts(credits: DataFrame, works: DataFrame) -> DataFrame:
-    """What signed credits for signed works add to the `count` of each unit's citations, per `credit` and cited `id`."""
-    articles = units.credited_works(credits.withColumnRenamed("sign", "credit_sign"), works.where(is_article()))
-    cited = citations.references(articles, *units.UNIT, "credit", "sign", "credit_sign")
-    return cited.groupBy(*named(id="cited_id"), *units.UNIT, "credit").agg(F.expr("sum(sign * credit_sign) AS count"))
+def unit_mentions(credits: DataFrame, works: DataFrame) -> DataFrame:
+    """How many `times` signed works add a citation of each `id` for a list of signed `credits`."""
+    listed = F.sort_array(F.collect_list(F.struct(*units.UNIT, "credit", F.col("sign").cast("long").alias("sign"))))
+    articles = units.credited_works(credits.groupBy("work_id").agg(listed.alias("credits")), works.where(is_article()))
+    cited = citations.references(articles, "credits", "sign")
+    return cited.groupBy(*named(id="cited_id"), "credits").agg(F.sum("sign").alias("times")).where("times != 0")
+
+
+def per_credit(mentions: DataFrame) -> DataFrame:
+    """`unit_mentions` as the `count` that they add for each unit and `credit`."""
+    each = mentions.select(*mentions.drop("credits").columns, F.inline("credits"))
+    return each.withColumn("count", F.col("times") * F.col("sign")).drop("times", "sign")
 
 
 def summed_unit_citations(counts: DataFrame) -> DataFrame:
     """The `count` per journal, unit and credit, less those that come to nothing."""
-    sums = counts.where(has_text("issn_l")).groupBy("issn_l", *units.UNIT, "credit").agg(F.sum("count").alias("count"))
-    return sums.where("count != 0")
+    groups = counts.where(has_text("issn_l")).groupBy("issn_l", "pending", *units.UNIT, "credit")
+    return groups.agg(F.sum("count").alias("count")).where("count != 0")
 
 
 def logged(changes: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:

@@ -74,7 +74,8 @@ class KeyedTable(ParquetTable):
 
     def read(self, versions: Sequence[Version] | None = None) -> DataFrame:
         """The current rows, or those of the last of the given versions."""
-        manifest = self.manifest(versions[-1] if versions else None)
+        chosen = self.require_current() if versions is None else versions
+        manifest = self.manifest(chosen[-1]) if chosen else Manifest(0, MIN_BUCKETS, {})
         return self._partitions(manifest, manifest.partitions).select(*self.schema.names)
 
     def around(self, keys: DataFrame) -> DataFrame:

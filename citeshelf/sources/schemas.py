@@ -128,7 +128,7 @@ CITATIONS_BY_JOURNAL = record(JOURNAL, CITATION_COUNTS)
 CITATIONS_BY_CITED_YEAR = record(CITATIONS_BY_JOURNAL, cited_year=INT)
 CITATION_MATRIX = record(CITATIONS_BY_CITED_YEAR, citing_year=INT)
 PUBLICATIONS_BY_TITLE = record(WORKS_BY_JOURNAL_YEAR, is_total=FLAG)
-CITATIONS_BY_TITLE = record(CITATION_MATRIX, is_total=FLAG)
+CITATIONS_BY_TITLE = record(CITATION_MATRIX, pending=FLAG, is_total=FLAG)
 SUMMARY = record(JOURNAL, WORK_COUNTS, CITATION_COUNTS, RATIO, JOURNAL_DETAILS, overridden=FLAG)
 SUMMARY_BY_TITLE = record(
     record(rank=LONG, source_name=TEXT, issn_ls=TEXT, publishers=TEXT),
@@ -154,7 +154,7 @@ OWN_EVIDENCE = record(
 )
 ASSIGNED_AUTHORSHIPS = record(ASSIGNMENTS, own=OWN_EVIDENCE, owner=TEXT)
 CREDITS = record(work_id=TEXT, unit_kind=TEXT, unit=TEXT, reasons=LONG, confident_reasons=LONG, credit=TEXT)
-UNIT_CITATIONS = record(issn_l=TEXT, unit_kind=TEXT, unit=TEXT, credit=TEXT, count=LONG)
+UNIT_CITATIONS = record(issn_l=TEXT, pending=FLAG, unit_kind=TEXT, unit=TEXT, credit=TEXT, count=LONG)
 REVIEW_WORKLIST = record(
     author_id=TEXT, n_authorships=LONG, n_works=LONG, first_year=INT, last_year=INT, sample_affiliation=TEXT
 )

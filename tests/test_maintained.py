@@ -93,18 +93,21 @@ def test_one_page_touches_only_its_partitions_works_and_authors(spark, workspace
     assert len(workspace.authorships.history()) == 2 and workspace.change_log.read().where("refresh_no != 1").isEmpty()
 
 
-def test_stopped_refreshes_of_odd_rows_equal_full_builds(spark, workspace, tmp_path):
+def test_stopped_refreshes_with_odd_pages_and_late_answers_equal_full_builds(spark, workspace, tmp_path):
     tables = odd_tables(seed=3)
-    pages = tables["work_pages"]
-    data = write_folder(tmp_path / "data", **tables | {"work_pages": []})
+    pages, late_ids = tables["work_pages"], sorted({row["id"] for row in tables["referenced_works"]})[::3]
+    early, late = ([row for row in tables["referenced_works"] if (row["id"] in late_ids) == it] for it in (False, True))
+    at_first = tables | {"work_pages": [], "referenced_works": early}
+    data = write_folder(tmp_path / "data", **at_first)
     apply_changes(workspace, Inputs(spark, data))
     update_unit_citations(workspace, EXAMPLE_SETTINGS.window())
     stops = [stop_before_publishing("credits"), stop_after_publishing("authorships")]
+    land(data, "referenced_works", late)
     for delivery, stop in zip((pages[::2], pages[1::2]), stops):
         land(data, "work_pages", delivery)
         with stop:
             apply_changes(workspace, Inputs(spark, data))
-    first, last = full_build(tmp_path / "first", tables | {"work_pages": []}), full_build(tmp_path / "last", tables)
+    first, last = full_build(tmp_path / "first", at_first), full_build(tmp_path / "last", tables)
     assert_matches_sql(VIEWS["unit_credits"].read(workspace), first, "unit_credits")
 
     apply_changes(workspace, Inputs(spark, data))
@@ -116,7 +119,7 @@ def test_stopped_refreshes_of_odd_rows_equal_full_builds(spark, workspace, tmp_p
     update_unit_citations(workspace, EXAMPLE_SETTINGS.window())
     corpus, kept = Corpus(spark, last), workspace.unit_citations
     recounted = units.unit_citations(corpus.credits, corpus.works, corpus.catalog, hot={}, by=["issn_l"])
-    assert rows_of(kept.as_of(1).read()) != rows_of(kept.read()) == rows_of(recounted, *kept.schema.names)
+    assert rows_of(kept.read().where("NOT pending"), *recounted.columns) == rows_of(recounted) != []
     assert [version.kind for version in kept.history()] == ["full", "added"]
 
 
