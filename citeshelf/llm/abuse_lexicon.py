@@ -31,7 +31,7 @@ _WORDS = {
     Symbol.POSSESSIVE: "your yours votre deine",
     Symbol.RELATIVE: "family wife husband partner kids children son daughter mother father friends famille familie",
     Symbol.QUANTIFIER: "all both each every single last one of whole entire",
-    Symbol.INTENT: "will i'll we'll gonna going shall should vais werde voy",
+    Symbol.INTENT: "will i'll we'll gonna going shall should want wanna vais werde voy",
     Symbol.HARM: "kill hurt murder stab shoot strangle beat destroy burn punch tuer töten matar",
     Symbol.SLUR: "idiot* moron* imbecil* cretin* stupid dumb loser losers scum scumbag trash pathetic worthless "
     "disgusting clown clowns jerk bastard* asshole* bitch* vermin "
