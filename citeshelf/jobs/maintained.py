@@ -14,6 +14,7 @@ run stopped, and a table whose basis has changed is built afresh.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
@@ -49,8 +50,8 @@ class View(NamedTuple):
     values: Sequence[str]
     shows: Step = lambda rows: rows
 
-    def read(self, workspace: Workspace) -> DataFrame:
-        return self.shows(getattr(workspace, self.table).read()).select(*self.key, *self.values)
+    def read(self, workspace: Workspace, version: float = math.inf) -> DataFrame:
+        return self.shows(getattr(workspace, self.table).as_of(version).read()).select(*self.key, *self.values)
 
 
 def _totals(rows: DataFrame) -> DataFrame:
@@ -273,6 +274,12 @@ def log_changes(workspace: Workspace, refresh_id: str) -> None:
         log.append(stack_named(entries, "table_name").withColumn("refresh_no", F.lit(last.number)), tag)
 
 
+def logged_state(workspace: Workspace) -> dict[str, DataFrame]:
+    """The VIEWS as of the last log entry. They agree with each other even while a refresh runs, or after it stops."""
+    _, *numbers = workspace.change_log.require_current()[-1].tag.split(".")
+    return {name: view.read(workspace, int(number)) for (name, view), number in zip(VIEWS.items(), numbers)}
+
+
 def _changes_since(table: KeyedTable, number: int) -> DataFrame:
     increments = table.increments_since(number)
     if increments is None:

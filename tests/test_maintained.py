@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from citeshelf.cli import main
-from citeshelf.jobs.maintained import VIEWS, update_unit_citations
+from citeshelf.jobs.maintained import VIEWS, logged_state, update_unit_citations
 from citeshelf.jobs.refresh import apply_changes
 from citeshelf.operators import affiliations, authors, citations, units
 from citeshelf.plans.corpus import Corpus
@@ -108,7 +108,8 @@ def test_stopped_refreshes_with_odd_pages_and_late_answers_equal_full_builds(spa
         with stop:
             apply_changes(workspace, Inputs(spark, data))
     first, last = full_build(tmp_path / "first", at_first), full_build(tmp_path / "last", tables)
-    assert_matches_sql(VIEWS["unit_credits"].read(workspace), first, "unit_credits")
+    for name, rows in logged_state(workspace).items():
+        assert_matches_sql(rows, first, name)
 
     apply_changes(workspace, Inputs(spark, data))
     for name, view in VIEWS.items():
