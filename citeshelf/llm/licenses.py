@@ -12,12 +12,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeshelf.functions.columns import constant
 from citeshelf.llm.documents import ascii_lower, computed_once, document_key, whole_text
 from citeshelf.llm.license_templates import TEMPLATES, WORD, Template
+from citeshelf.operators.joins import narrowed
 from citeshelf.sources.scratch import materialize
 
 THRESHOLD = 0.85
@@ -43,21 +44,28 @@ def scan_licenses(
     vocabulary = sorted({word for template in templates for word in template.words})
     stride = max([MIN_STRIDE, *(len(template.words) for template in templates)])
     words = F.regexp_extract_all(ascii_lower(whole_text()), F.lit(WORD), 0)
-    worded = computed_once(documents, key=document_key(), words=words)
+    texts = documents.select(document_key().alias("key"), "text")
+    worded = computed_once(texts, key="key", words=words)
 
     present = F.array_intersect("words", constant(vocabulary, "array<string>")).alias("present")
     profiles = materialize(worded.select("key", F.size("words").cast("long").alias("n_words"), present))
     frequency = dict(profiles.select(F.explode("present").alias("word")).groupBy("word").count().collect())
     order = sorted(vocabulary, key=lambda word: frequency.get(word, 0))
 
-    prefixes = _prefixes(documents.sparkSession, templates, order, threshold)
-    matches = _matching_blocks(worded, prefixes, order, stride)
+    def within_reach(prefix: Column) -> Column:
+        enough = F.size(F.array_intersect(prefix["word_set"], "present")) >= prefix["needed"]
+        return F.array_contains("present", prefix["word"]) & enough
+
+    # No block holds more of a template than its whole text does, so most texts need not be split a second time.
+    prefixes = _prefixes(templates, order, threshold)
+    promising = narrowed(texts, materialize(profiles.where(F.exists(prefixes, within_reach)).select("key")))
+    matches = _matching_blocks(computed_once(promising, key="key", words=words), prefixes, order, stride)
     found = matches.groupBy("key").agg(F.array_sort(F.collect_set("match")).alias("matches"))
     scanned = profiles.join(found, "key", "left")
     return scanned.select("key.doc_id", "n_words", F.coalesce("matches", F.array()).alias("matches"))
 
 
-def _prefixes(spark: SparkSession, templates: Sequence[Template], order: list[str], threshold: float) -> DataFrame:
+def _prefixes(templates: Sequence[Template], order: list[str], threshold: float) -> Column:
     """Each template under its rarest words: so many that a block with none of them has too few of the rest."""
     rank = {word: at for at, word in enumerate(order)}
     rows = []
@@ -68,16 +76,17 @@ def _prefixes(spark: SparkSession, templates: Sequence[Template], order: list[st
         facts |= {"wording": template.words, "word_set": word_set, "needed": needed}
         for at, word in enumerate(word_set[: len(word_set) - needed + 1]):
             rows.append(facts | {"word": word, "words_from_here": len(word_set) - at})
-    return spark.range(1).select(F.inline(constant(rows, _PREFIXES)))
+    return constant(rows, _PREFIXES)
 
 
-def _matching_blocks(worded: DataFrame, prefixes: DataFrame, order: list[str], stride: int) -> DataFrame:
+def _matching_blocks(worded: DataFrame, prefixes: Column, order: list[str], stride: int) -> DataFrame:
     """`key` and `match`, once for every prefix word that leads to it."""
     starts = F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(stride))
     blocks = worded.withColumn("block_start", F.explode(starts))
     block = F.slice("words", F.col("block_start") + 1, 2 * stride)
     blocks = computed_once(blocks, key="key", block_start="block_start", block=block)
-    candidates = blocks.withColumn("word", F.explode("block")).join(F.broadcast(prefixes), "word")
+    index = F.broadcast(worded.sparkSession.range(1).select(F.inline(prefixes)))
+    candidates = blocks.withColumn("word", F.explode("block")).join(index, "word")
 
     # Words of no template cannot add to a containment. The intersection keeps the order of its first array.
     block_set = F.array_intersect(constant(order, "array<string>"), "block")
