@@ -23,7 +23,8 @@ from citeshelf.sources.files import Location
 from citeshelf.sources.formats import no_rows, skipping_options
 from citeshelf.sources.tables import ADDED, FULL, ParquetTable, Version
 
-ROWS_PER_BUCKET = 1_000_000
+# A change rewrites whole buckets and a scan opens them all, so their number grows with the square root of the rows.
+ROOT_PER_BUCKET = 24
 MIN_BUCKETS, MAX_BUCKETS = 8, 16_384
 ZONES_PER_BUCKET = 1024
 MAX_LISTED_ZONES = 100_000
@@ -140,7 +141,7 @@ class KeyedTable(ParquetTable):
 
     def _buckets_for(self, n_rows: int) -> int:
         """Each further partition column is taken to divide the rows about as MIN_BUCKETS would."""
-        buckets = min(max(math.ceil(n_rows / ROWS_PER_BUCKET), MIN_BUCKETS), MAX_BUCKETS)
+        buckets = min(max(math.ceil(math.sqrt(n_rows) / ROOT_PER_BUCKET), MIN_BUCKETS), MAX_BUCKETS)
         return math.ceil(buckets / MIN_BUCKETS ** (len(self.partition_by) - 1))
 
     def _zone(self, buckets: int) -> Column:

@@ -79,7 +79,7 @@ def test_a_change_writes_only_its_partitions_and_frees_their_old_files(frame, ta
 
 
 def test_a_table_that_has_outgrown_its_buckets_gets_more(frame, table, monkeypatch):
-    monkeypatch.setattr(keyed, "ROWS_PER_BUCKET", 1)
+    monkeypatch.setattr(keyed, "ROOT_PER_BUCKET", 0.16)
     rows = [(str(number), 0, number % 2, 0) for number in range(40)]
     table.replace(frame(COLUMNS, rows[:4]))
     table.append(frame(COLUMNS, rows[4:]))
