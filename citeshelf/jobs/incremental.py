@@ -11,8 +11,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from citeshelf.jobs.maintained import stored_for
 from citeshelf.jobs.workspace import Workspace
-from citeshelf.operators import changes
+from citeshelf.operators import changes, deltas
 from citeshelf.operators.versions import latest
 from citeshelf.sources.tables import Table, Version
 
@@ -28,6 +29,12 @@ def _unapplied(workspace: Workspace, table: Table) -> list[Version]:
     return [entry for entry in entries if entry.number > last]
 
 
+def start_works(workspace: Workspace, works: DataFrame) -> None:
+    """Stores the latest row of each work, unless there are stored works already."""
+    if not workspace.works.exists():
+        workspace.works.replace(latest(works), expected_rows=works.count())
+
+
 def current_works(workspace: Workspace) -> DataFrame:
     """The stored works with all logged changes, whether or not the table has been rewritten since."""
     stored, entries = workspace.works.read(), _unapplied(workspace, workspace.works)
@@ -44,10 +51,12 @@ def log_refresh(workspace: Workspace, raw_works: DataFrame, home_ids: Sequence[s
 
 
 def rewrite_works(workspace: Workspace) -> DataFrame:
-    """Writes the merged table if the log is ahead of it, and returns the changes that it took in."""
+    """Rewrites the partitions in which the log is ahead of the works, and returns the changes that they took in."""
     entries = _unapplied(workspace, workspace.works)
     if entries:
-        workspace.works.replace(current_works(workspace), _tag(entries[-1]))
+        logged = latest(workspace.work_changes.read(entries))
+        replaced = stored_for(workspace.works, workspace.work_changes.read(entries))
+        workspace.works.apply(deltas.difference(replaced, logged), _tag(entries[-1]))
     return workspace.work_changes.read(entries)
 
 

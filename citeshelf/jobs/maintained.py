@@ -101,7 +101,7 @@ def _tag(name: str, tables: Sequence[Table]) -> str:
     return ".".join([name, *(str(table.latest_number()) for table in tables)])
 
 
-def _stored_for(table: KeyedTable, rows: DataFrame) -> DataFrame:
+def stored_for(table: KeyedTable, rows: DataFrame) -> DataFrame:
     """The table's rows that have the key of any of the given ones, which are read several times."""
     keys = rows.select(table.key)
     if keys.isEmpty():
@@ -112,7 +112,7 @@ def _stored_for(table: KeyedTable, rows: DataFrame) -> DataFrame:
 def _added_to(table: KeyedTable, counts: DataFrame, summed: Step) -> DataFrame:
     """The changes to a table of counts when more are added. `summed` makes its rows from any number of both."""
     counts = materialize(counts)
-    before = _stored_for(table, counts)
+    before = stored_for(table, counts)
     return deltas.difference(before, summed(stack([before, counts])))
 
 
@@ -120,7 +120,7 @@ def _looked_up(
     workspace: Workspace, table: KeyedTable, mentions: DataFrame, answers: DataFrame, counts: Sequence[str]
 ) -> DataFrame:
     """What changed `mentions` add to a table of citations, and what new `answers` move out of its pending rows."""
-    settled = _stored_for(table, answers.select(deltas.stand_in())).where("pending")
+    settled = stored_for(table, answers.select(deltas.stand_in())).where("pending")
     mentions = materialize(mentions.unionByName(deltas.as_mentions(settled).select(*mentions.columns)))
     found = deltas.looked_up(mentions, loading.stored_catalog(workspace, needed=mentions.select("id")))
     return stack([found, settled.withColumns({name: -F.col(name) for name in counts})])
@@ -135,7 +135,7 @@ def update_corpus(workspace: Workspace, works: DataFrame, basis: str) -> None:
 
     def changes(page_rows: DataFrame) -> DataFrame:
         landed = records.stored_works(page_rows)
-        before = _stored_for(workspace.corpus, landed)
+        before = stored_for(workspace.corpus, landed)
         return deltas.difference(before, refreshed_corpus(before, landed))
 
     _follow(workspace.corpus, [pages], build, changes, lambda: works.count() + pages.row_count(), basis)
@@ -207,7 +207,7 @@ def update_authorships(
 
     def changes(works: DataFrame) -> DataFrame:
         works = materialize(deltas.net(works, ["id", "publication_year", "authorships_json"]))
-        before = _stored_for(table, materialize(affiliations.stored_authorships(works).select(deltas.owner())))
+        before = stored_for(table, materialize(affiliations.stored_authorships(works).select(deltas.owner())))
         staying = deltas.unassigned(before.join(works, F.col("work_id") == F.col("id"), "left_anti"))
         arriving = affiliations.classify_works(works.where("sign > 0"), org, fallbacks)
         return deltas.difference(before, deltas.assigned(stack([staying, arriving]), author_overrides, org))
@@ -247,8 +247,8 @@ def update_unit_citations(workspace: Workspace, window: Years) -> None:
     def changes(works: DataFrame, credits: DataFrame, answers: DataFrame) -> DataFrame:
         works = materialize(deltas.net(works, ["id", "type", "referenced_works"]))
         credits = materialize(deltas.net(credits, ["work_id", *UNIT, "credit"]))
-        present_works = deltas.signed(_stored_for(corpus, credits.withColumnRenamed("work_id", "id")))
-        present_credits = deltas.signed(_stored_for(workspace.credits, works.withColumnRenamed("id", "work_id")))
+        present_works = deltas.signed(stored_for(corpus, credits.withColumnRenamed("work_id", "id")))
+        present_credits = deltas.signed(stored_for(workspace.credits, works.withColumnRenamed("id", "work_id")))
         earlier_credits = stack([present_credits, credits.withColumn("sign", -F.col("sign"))])
         mentions = stack([deltas.unit_mentions(credits, present_works), deltas.unit_mentions(earlier_credits, works)])
         moved = _looked_up(workspace, table, deltas.per_credit(mentions), answers, ["count"])

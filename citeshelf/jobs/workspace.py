@@ -35,7 +35,7 @@ class Workspace:
         self.unit_citations = counts("unit_citations", schemas.UNIT_CITATIONS, "issn_l")
         self.change_log = ParquetTable(root / "change_log", schemas.CHANGE_LOG)
 
-        self.works = ParquetTable(root / "works", schemas.WORKS)
+        self.works = KeyedTable(root / "works", schemas.WORKS, "id")
         self.work_changes = ParquetTable(root / "work_changes", schemas.WORK_CHANGES)
         self.journal_totals = ParquetTable(root / "journal_totals", schemas.JOURNAL_TOTALS)
 

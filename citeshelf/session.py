@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from functools import cache
 from tempfile import TemporaryDirectory
 
@@ -23,6 +24,11 @@ TUNING = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A collector for throughput, and a cheap way to start the `chmod` that Hadoop runs for every local file.
+LOCAL_JVM_OPTIONS = "-XX:+UseParallelGC -XX:MetaspaceSize=256m"
+if sys.platform == "linux":
+    LOCAL_JVM_OPTIONS += " -Djdk.lang.Process.launchMechanism=vfork"
+
 
 def session() -> SparkSession:
     """A session whose master, memory and parallelism are left to `spark-submit`."""
@@ -43,6 +49,9 @@ def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
         "spark.sql.shuffle.partitions": cores,
         # Catalog text compresses so well that the default floor of 1 MB would leave most cores idle.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+        # Tasks are short here, and would spend much of their time zeroing memory pages of the default size.
+        "spark.buffer.pageSize": "2m",
+        "spark.driver.extraJavaOptions": LOCAL_JVM_OPTIONS,
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",

@@ -77,7 +77,12 @@ class LiveTables:
 
     def _follow_pages(self) -> StreamingQuery:
         """Appends the flat works of each page, and what had to be set aside, to a Parquet folder."""
-        rows = records.page_rows(self._stream("work_pages"), self.inputs.settings.home_ids)
+        home_ids, noted = sorted(set(self.inputs.settings.home_ids)), self.pages / "_HOME_IDS"
+        if not noted.exists():
+            noted.create("\n".join(home_ids))
+        if noted.read_text().splitlines() != home_ids:
+            raise ValueError(f"{self.pages} holds the authorships of other home ids. Stream into a new folder.")
+        rows = records.page_rows(self._stream("work_pages"), home_ids)
         writer = rows.writeStream.format("parquet").partitionBy("outcome")
         return with_progress(writer, self.pages, self.every).start(self.pages.path)
 

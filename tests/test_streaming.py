@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
+from dataclasses import asdict, replace
 
 import pytest
 
 from citeshelf.cli import main
 from citeshelf.plans.index import REPORTS
+from citeshelf.settings import EXAMPLE_SETTINGS
 from citeshelf.sources.inputs import Inputs
 from citeshelf.streaming import sinks
 from citeshelf.streaming.tables import LiveTables
-from tests.building import day, land, page, work, write_folder
+from tests.building import HOSPITAL, day, land, page, work, write_folder
 from tests.comparing import assert_matches_sql, rows_of
 from tests.odd_tables import odd_tables
 from tests.stopping import stop_after_publishing, stop_before_publishing
@@ -91,6 +94,10 @@ def test_each_page_is_appended_once_across_restarts(spark, workspace, tmp_path):
         stored = REPORTS["stream_ingest_pages"](spark, data, workspace.root.path)
         assert_matches_sql(stored, data, "stream_ingest_pages")
 
+    (data / "settings.json").write_text(json.dumps(asdict(replace(EXAMPLE_SETTINGS, home_ids=[HOSPITAL]))))
+    with pytest.raises(ValueError, match="other home ids"):
+        REPORTS["stream_ingest_pages"](spark, data, workspace.root.path)
+
 
 def test_a_running_stream_picks_up_json_files_as_they_land(spark, workspace, tmp_path):
     landing = tmp_path / "work_pages"
