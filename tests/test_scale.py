@@ -105,8 +105,10 @@ def lose_recent_shuffle_outputs(spark) -> int:
     for number in islice(newest_first, 30):
         outputs = newest_first[number].mapStatuses()
         if len(outputs) and outputs[0]:
-            tracker.unregisterMapOutput(number, 0, outputs[0].location())
+            # Going through the tracker would fail for a shuffle that Spark has just cleaned up.
+            newest_first[number].removeMapOutput(0, outputs[0].location())
             lost += 1
+    tracker.incrementEpoch()
     return lost
 
 
