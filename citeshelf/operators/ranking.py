@@ -75,14 +75,17 @@ def with_rank(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     return sliced.select((F.col("_id") + F.get(shift, "_slice")).alias("rank"), *rows.columns)
 
 
-def with_running_total(rows: DataFrame, value: str, order: Sequence[ColumnOrName], by: Sequence[str]) -> DataFrame:
+def with_running_total(
+    rows: DataFrame, value: str, order: Sequence[ColumnOrName], by: Sequence[str], ties: Sequence[ColumnOrName] = ()
+) -> DataFrame:
     """Adds each row's `rank` in its group, the `running_total` of `value` up to it and the `group_total`.
 
-    Rows are windowed only within a slice; the window over a whole group sees one row per slice.
+    Rows are windowed only within a slice; the window over a whole group sees one row per slice. `ties` continues the
+    order with values that are too large to sample slice boundaries from.
     """
     sliced = materialize(_in_slices(rows, [*by, *order]))
     group = Window.partitionBy(*by)
-    within = Window.partitionBy(*by, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy(*by, "_slice").orderBy(*order, *ties).rowsBetween(Window.unboundedPreceding, 0)
 
     def before(column: str) -> Column:
         return F.sum(column).over(group.orderBy("_slice")) - F.col(column)
