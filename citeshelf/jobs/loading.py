@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from citeshelf.functions.text import has_text
 from citeshelf.jobs.workspace import Workspace
-from citeshelf.operators import citations, records
+from citeshelf.operators import citations, deltas, records
 from citeshelf.operators.joins import lookup_join, narrowed, shuffled
 from citeshelf.operators.versions import latest
 from citeshelf.sources.inputs import Inputs, digest
@@ -79,12 +79,17 @@ def resolve_ids(
     log.info("Cited works retrieved up to %s are stored.", table.retrieved_at())
 
 
-def answers_hold(workspace: Workspace, referenced_works: DataFrame) -> bool:
-    """Whether the catalog still gives every stored cited work the journal, title and year that it has."""
-    answer = F.struct("issn_l", "source_name", "publication_year")
-    stored = workspace.cited_works.read_bucketed().select("id", answer.alias("stored"))
-    compared = stored.join(citations.as_catalog(referenced_works).select("id", answer.alias("given")), "id", "left")
-    return compared.where("NOT stored <=> given").isEmpty()
+def revise_answers(workspace: Workspace, referenced_works: DataFrame) -> None:
+    """Corrects the stored cited works whose journal, title or year the catalog has changed, and drops those it lacks.
+
+    If there are none, an empty version notes that the answers were checked against this catalog.
+    """
+    table = workspace.cited_works
+    revisions = materialize(deltas.revised_answers(table.read_bucketed(), citations.as_catalog(referenced_works)))
+    if revisions.isEmpty():
+        table.append(table.read([]))
+    else:
+        table.revise(revisions)
 
 
 def stored_catalog(workspace: Workspace, needed: DataFrame | None = None) -> DataFrame:

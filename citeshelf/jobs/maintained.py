@@ -1,15 +1,16 @@
 """The tables that a refresh keeps current at a cost that follows the change.
 
-    corpus              follows the page rows
+    corpus              follows the page rows and the list of work files
     publication counts  follow the corpus
     citation counts     follow the corpus and the cited works
-    authorships         follow the corpus
+    authorships         follow the corpus and the override entries
     credits             follow the authorships
     unit citations      follow the corpus, the credits and the cited works
 
 A version's tag names the last version that it includes of each table that it follows, and its `basis`, which is
 everything else that it was derived from. So an update takes in exactly the changes that it lacks, wherever an earlier
-run stopped, and a table whose basis has changed is built afresh.
+run stopped. A table whose basis has changed is computed afresh, but it still publishes just the rows that differ, so
+the tables after it are spared.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from citeshelf.jobs import loading
 from citeshelf.jobs.workspace import Workspace
-from citeshelf.operators import affiliations, citations, deltas, records
+from citeshelf.operators import affiliations, authors, citations, deltas, records
 from citeshelf.operators.affiliations import with_units_as_text
 from citeshelf.operators.changes import refreshed_corpus
 from citeshelf.operators.citations import CITATION_COUNTS, WORK_COUNTS
@@ -72,7 +73,7 @@ VIEWS = {
 
 
 def _lacking(table: KeyedTable, sources: Sequence[Table], basis: str = _NO_BASIS) -> list[list[Version]] | None:
-    """The increments of each source that the table has yet to take in; None if it has to be built afresh."""
+    """The increments of each source that the table has yet to take in; None if it has to be computed afresh."""
     for version in table.history()[-1:]:
         its_basis, *numbers = version.tag.split(".")
         lacking = [source.increments_since(int(number)) for source, number in zip(sources, numbers)]
@@ -92,11 +93,19 @@ def _follow(
     """`build` makes all of the table's rows, and `changes` makes its changes from those of each source."""
     lacking, tag = _lacking(table, sources, basis), _tag(basis, sources)
     if lacking is None:
-        table.replace(build(), tag, expected_rows())
+        _reconcile(table, build(), tag, expected_rows)
     elif any(lacking):
         table.apply(changes(*[source.changes(increments) for source, increments in zip(sources, lacking)]), tag)
 
 
+def _reconcile(table: KeyedTable, rows: DataFrame, tag: str, expected_rows: Callable[[], int]) -> None:
+    """Makes these the table's rows. If it has some already, only the difference is published."""
+    if table.exists():
+        table.apply(deltas.difference(table.read(), rows), tag)
+    else:
+        table.replace(rows, tag, expected_rows())
+
+
 def _tag(name: str, tables: Sequence[Table]) -> str:
     return ".".join([name, *(str(table.latest_number()) for table in tables)])
 
@@ -117,28 +126,54 @@ def _added_to(table: KeyedTable, counts: DataFrame, summed: Step) -> DataFrame:
 
 
 def _looked_up(
-    workspace: Workspace, table: KeyedTable, mentions: DataFrame, answers: DataFrame, counts: Sequence[str]
+    workspace: Workspace,
+    table: KeyedTable,
+    mentions: DataFrame,
+    answers: DataFrame,
+    mentions_of: Step,
+    counts: Sequence[str],
 ) -> DataFrame:
-    """What changed `mentions` add to a table of citations, and what new `answers` move out of its pending rows."""
+    """What changed `mentions` add to a table of citations, and what changed `answers` move within it.
+
+    A first answer moves the counts of its id out of the pending rows. One that is corrected or withdrawn moves them out
+    of its former journal. They are what `mentions_of` finds for the id now, less what has changed since the last count.
+    """
     settled = stored_for(table, answers.select(deltas.stand_in())).where("pending")
-    mentions = materialize(mentions.unionByName(deltas.as_mentions(settled).select(*mentions.columns)))
+    arriving, leaving = [deltas.as_mentions(settled).select(*mentions.columns)], [settled]
+    if not answers.where("sign < 0").isEmpty():
+        mentions, former = materialize(mentions), materialize(deltas.net(answers, deltas.ANSWER).where("sign < 0"))
+        counted = materialize(stack([mentions_of(former.select("id")), deltas.negated(mentions, counts)]))
+        arriving.append(counted.join(former, "id", "left_semi"))
+        leaving.append(deltas.looked_up(counted, former).where("NOT pending"))
+    mentions = materialize(stack([mentions, *arriving]))
     found = deltas.looked_up(mentions, loading.stored_catalog(workspace, needed=mentions.select("id")))
-    return stack([found, settled.withColumns({name: -F.col(name) for name in counts})])
+    return stack([found, deltas.negated(stack(leaving), counts)])
+
+
+def update_work_files(workspace: Workspace, files: DataFrame, basis: str) -> None:
+    """Keeps the list of work `files`, which the `basis` identifies. It starts afresh if one has gone or changed."""
+    table = workspace.work_files
+    if [version.tag for version in table.current()[-1:]] == [basis]:
+        return
+    if table.exists() and table.read().subtract(files).isEmpty():
+        table.append(files.subtract(table.read()), basis)
+    else:
+        table.replace(files, basis)
 
 
-def update_corpus(workspace: Workspace, works: DataFrame, basis: str) -> None:
-    """Keeps the latest row per id of `works`, which the `basis` identifies, and of the loaded pages."""
+def update_corpus(workspace: Workspace, works: DataFrame) -> None:
+    """Keeps the latest row per id of the loaded pages and of `works`, where only new files are read by `file_name`."""
     pages = workspace.page_rows
 
     def build() -> DataFrame:
         return refreshed_corpus(works, records.stored_works(pages.read()))
 
-    def changes(page_rows: DataFrame) -> DataFrame:
-        landed = records.stored_works(page_rows)
+    def changes(page_rows: DataFrame, files: DataFrame) -> DataFrame:
+        landed = stack([narrowed(works, files.select("file_name")), records.stored_works(page_rows)])
         before = stored_for(workspace.corpus, landed)
         return deltas.difference(before, refreshed_corpus(before, landed))
 
-    _follow(workspace.corpus, [pages], build, changes, lambda: works.count() + pages.row_count(), basis)
+    _follow(workspace.corpus, [pages, workspace.work_files], build, changes, lambda: works.count() + pages.row_count())
 
 
 def update_publication_counts(workspace: Workspace) -> None:
@@ -161,7 +196,8 @@ def update_publication_counts(workspace: Workspace) -> None:
 def unanswered_ids(workspace: Workspace) -> DataFrame:
     """Each cited `id` that may have no stored answer and is worth looking up.
 
-    These are the references of works not yet counted, and the pending ids if the catalog has changed since the count.
+    These are the references of works not yet counted. If the catalog has changed since the count, they are also the
+    pending ids and those whose answers it has revised.
     """
     counts, corpus, answers = workspace.citation_counts, workspace.corpus, workspace.cited_works
     lacking = _lacking(counts, [corpus, answers])
@@ -171,7 +207,8 @@ def unanswered_ids(workspace: Workspace) -> DataFrame:
     ids = citations.cited_ids(corpus.changes(uncounted_works).where("sign > 0"))
     if {version.tag for version in answers.history()[-len(uncounted_answers) - 1 :]} == {answers.origin}:
         return ids
-    return ids.union(deltas.as_mentions(counts.read().where("pending")).select("id")).distinct()
+    pending, revised = deltas.as_mentions(counts.read().where("pending")), answers.changes(uncounted_answers)
+    return stack([ids, pending.select("id"), revised.where("sign < 0").select("id")]).distinct()
 
 
 def update_citation_counts(workspace: Workspace) -> None:
@@ -185,34 +222,44 @@ def update_citation_counts(workspace: Workspace) -> None:
         mentions = deltas.mention_counts(deltas.signed(corpus.read()))
         return summed(deltas.looked_up(mentions, loading.stored_catalog(workspace)))
 
+    def mentions_of(ids: DataFrame) -> DataFrame:
+        return deltas.mention_counts(deltas.citing(corpus.read(), ids))
+
     def changes(works: DataFrame, answers: DataFrame) -> DataFrame:
-        moved = _looked_up(workspace, table, deltas.mention_counts(works), answers, CITATION_COUNTS)
+        moved = _looked_up(workspace, table, deltas.mention_counts(works), answers, mentions_of, CITATION_COUNTS)
         return _added_to(table, deltas.summed_by_title(moved, grain, CITATION_COUNTS), summed)
 
     _follow(table, [corpus, workspace.cited_works], build, changes, corpus.row_count)
 
 
-def update_authorships(
-    workspace: Workspace, org: OrgChart, author_overrides: DataFrame, fallbacks: Sequence[Fallback], basis: str
-) -> None:
-    """Keeps the assignment of every authorship under the rules that the `basis` identifies.
+def update_override_entries(workspace: Workspace, author_overrides: DataFrame, basis: str) -> None:
+    """Keeps a copy of the overrides that the `basis` identifies, so that an edit shows which authors it concerns."""
+    table = workspace.override_entries
+    if _lacking(table, [], basis) is None:
+        _reconcile(table, authors.override_entries(author_overrides).distinct(), basis, author_overrides.count)
+
+
+def update_authorships(workspace: Workspace, org: OrgChart, fallbacks: Sequence[Fallback], basis: str) -> None:
+    """Keeps the assignment of every authorship under the chart, keywords and fallbacks that the `basis` identifies.
 
     Only the text of changed works is matched. Their old and new authors may gain or lose standing by that, so all
-    authorships of these authors are assigned again, from what their own text gave when it was matched.
+    authorships of these authors are assigned again, from what their own text gave when it was matched. So are those of
+    the authors whose overrides have changed.
     """
-    table, corpus = workspace.authorships, workspace.corpus
+    table, corpus, overrides = workspace.authorships, workspace.corpus, workspace.override_entries
 
     def build() -> DataFrame:
-        return deltas.assigned(affiliations.classify_works(corpus.read(), org, fallbacks), author_overrides, org)
+        return deltas.assigned(affiliations.classify_works(corpus.read(), org, fallbacks), overrides.read(), org)
 
-    def changes(works: DataFrame) -> DataFrame:
+    def changes(works: DataFrame, entries: DataFrame) -> DataFrame:
         works = materialize(deltas.net(works, ["id", "publication_year", "authorships_json"]))
-        before = stored_for(table, materialize(affiliations.stored_authorships(works).select(deltas.owner())))
+        concerned = stack([affiliations.stored_authorships(works), entries.select("author_id")])
+        before = stored_for(table, materialize(concerned.select(deltas.owner())))
         staying = deltas.unassigned(before.join(works, F.col("work_id") == F.col("id"), "left_anti"))
         arriving = affiliations.classify_works(works.where("sign > 0"), org, fallbacks)
-        return deltas.difference(before, deltas.assigned(stack([staying, arriving]), author_overrides, org))
+        return deltas.difference(before, deltas.assigned(stack([staying, arriving]), overrides.read(), org))
 
-    _follow(table, [corpus], build, changes, corpus.row_count, basis)
+    _follow(table, [corpus, overrides], build, changes, corpus.row_count, basis)
 
 
 def update_credits(workspace: Workspace, window: Years, colleges: Mapping[str, Sequence[str]]) -> None:
@@ -238,9 +285,16 @@ def update_unit_citations(workspace: Workspace, window: Years) -> None:
     """
     table, corpus = workspace.unit_citations, workspace.corpus
 
+    def recent() -> DataFrame:
+        return corpus.read().where(window.hold_year("publication_year")).select("id", "type", "referenced_works")
+
+    def mentions_of(ids: DataFrame) -> DataFrame:
+        works = materialize(deltas.citing(recent(), ids))
+        credits = deltas.signed(stored_for(workspace.credits, works.withColumnRenamed("id", "work_id")))
+        return deltas.per_credit(deltas.unit_mentions(credits, works))
+
     def build() -> DataFrame:
-        recent = corpus.read().where(window.hold_year("publication_year"))
-        mentions = deltas.unit_mentions(deltas.signed(workspace.credits.read()), deltas.signed(recent))
+        mentions = deltas.unit_mentions(deltas.signed(workspace.credits.read()), deltas.signed(recent()))
         found = deltas.looked_up(mentions, loading.stored_catalog(workspace))
         return deltas.summed_unit_citations(deltas.per_credit(found))
 
@@ -249,9 +303,9 @@ def update_unit_citations(workspace: Workspace, window: Years) -> None:
         credits = materialize(deltas.net(credits, ["work_id", *UNIT, "credit"]))
         present_works = deltas.signed(stored_for(corpus, credits.withColumnRenamed("work_id", "id")))
         present_credits = deltas.signed(stored_for(workspace.credits, works.withColumnRenamed("id", "work_id")))
-        earlier_credits = stack([present_credits, credits.withColumn("sign", -F.col("sign"))])
+        earlier_credits = stack([present_credits, deltas.negated(credits, ["sign"])])
         mentions = stack([deltas.unit_mentions(credits, present_works), deltas.unit_mentions(earlier_credits, works)])
-        moved = _looked_up(workspace, table, deltas.per_credit(mentions), answers, ["count"])
+        moved = _looked_up(workspace, table, deltas.per_credit(mentions), answers, mentions_of, ["count"])
         return _added_to(table, deltas.summed_unit_citations(moved), deltas.summed_unit_citations)
 
     _follow(table, [corpus, workspace.credits, workspace.cited_works], build, changes, corpus.row_count)

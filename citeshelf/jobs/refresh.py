@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame
 from citeshelf.jobs import dashboards, departments, journal_tables, loading, maintained
 from citeshelf.jobs.overlap import in_dependency_order, together
 from citeshelf.jobs.workspace import Workspace
-from citeshelf.operators import citations
 from citeshelf.operators.org_chart import OrgChart
 from citeshelf.sources import schemas
 from citeshelf.sources.inputs import Inputs, digest
@@ -56,17 +55,15 @@ class Run:
         loading.ingest_pages(self.out, pages, home_ids, self._portions("work_pages"))
 
     def store_corpus(self) -> None:
-        maintained.update_corpus(self.out, self.inputs["works"], digest(self.fingerprints["works"]))
+        maintained.update_work_files(self.out, self.inputs.files("works"), digest(self.fingerprints["works"]))
+        maintained.update_corpus(self.out, self.inputs.with_file_names("works"))
 
     def resolve_cited_works(self) -> None:
-        """A catalog that has only grown is noted by an empty version. One that corrects an answer renews them all."""
-        answers, catalog, renew = self.out.cited_works, self.inputs["referenced_works"], False
-        if self._source_changed(answers, "referenced_works"):
-            renew = not loading.answers_hold(self.out, catalog)
-            if not renew:
-                answers.append(answers.read([]))
-        ids = citations.cited_ids(self.works) if renew else maintained.unanswered_ids(self.out)
-        loading.resolve_ids(self.out, ids, catalog, renew, self._portions("referenced_works"))
+        catalog = self.inputs["referenced_works"]
+        if self._source_changed(self.out.cited_works, "referenced_works"):
+            loading.revise_answers(self.out, catalog)
+        ids = maintained.unanswered_ids(self.out)
+        loading.resolve_ids(self.out, ids, catalog, portions=self._portions("referenced_works"))
 
     def tally(self) -> None:
         updates = (maintained.update_publication_counts, maintained.update_citation_counts)
@@ -95,8 +92,9 @@ class Run:
     def classify(self) -> None:
         chart, patterns, overrides = (self.inputs[name] for name in CLASSIFICATION_RULES)
         org, fallbacks = OrgChart(chart, patterns), self.inputs.settings.fallbacks
-        rules = digest(*map(self.fingerprints.get, CLASSIFICATION_RULES), fallbacks)
-        maintained.update_authorships(self.out, org, overrides, fallbacks, rules)
+        *matching_rules, override_files = map(self.fingerprints.get, CLASSIFICATION_RULES)
+        maintained.update_override_entries(self.out, overrides, digest(override_files))
+        maintained.update_authorships(self.out, org, fallbacks, digest(*matching_rules, fallbacks))
 
     def credit(self) -> None:
         maintained.update_credits(self.out, self.inputs.settings.window(), self.inputs.settings.colleges)

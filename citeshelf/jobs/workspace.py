@@ -20,6 +20,7 @@ class Workspace:
         self.root = root = scratch_folder(spark) if output_dir is None else Location(spark, str(output_dir))
 
         self.page_rows = ParquetTable(root / "page_rows", schemas.PAGE_ROWS, partition_by=["outcome"], stamped=True)
+        self.work_files = ParquetTable(root / "work_files", schemas.INPUT_FILES)
         self.cited_works = BucketedTable(root / "cited_works", schemas.REFERENCED_WORKS, "id")
         self.journal_metadata = ParquetTable(root / "journal_metadata", schemas.JOURNAL_METADATA)
 
@@ -28,6 +29,8 @@ class Workspace:
             return KeyedTable(root / name, schema, key, identity=grain)
 
         self.corpus = KeyedTable(root / "corpus", schemas.CORPUS, "id", partition_by=["publication_year"], stamped=True)
+        overrides = schemas.INPUTS["author_overrides"]
+        self.override_entries = KeyedTable(root / "override_entries", overrides, "author_id", overrides.names)
         self.authorships = KeyedTable(root / "authorships", schemas.ASSIGNED_AUTHORSHIPS, "owner", ["work_id", "pos"])
         self.publication_counts = counts("publication_counts", schemas.PUBLICATIONS_BY_TITLE, "issn_l")
         self.citation_counts = counts("citation_counts", schemas.CITATIONS_BY_TITLE, "issn_l")

@@ -55,10 +55,16 @@ def _verdict(status: Column, departments: Column, schools: Column) -> Column:
     return struct_of(status=status, departments=departments, schools=schools)
 
 
+def override_entries(author_overrides: DataFrame) -> DataFrame:
+    """The entries that name an author, without the white space around their cells."""
+    stripped = {name: strip(name) for name in ("author_id", "department_or_school")}
+    return author_overrides.select(*named(**stripped)).where(has_text("author_id"))
+
+
 def _overrides(author_overrides: DataFrame, org: OrgChart) -> DataFrame:
     """The `manual` verdict per author. Entries for unknown units are ignored; of several, the smallest wins."""
-    entries = author_overrides.select(*named(author_id=strip("author_id"), unit=strip("department_or_school")))
-    charted = entries.where(has_text("author_id")).join(org.departments, F.col("unit") == F.col("department"), "left")
+    entries = override_entries(author_overrides).toDF("author_id", "unit")
+    charted = entries.join(org.departments, F.col("unit") == F.col("department"), "left")
     is_school = F.col("department").isNull()
     schools = F.when(is_school, F.array("unit")).when(F.col("settled"), F.col("schools")).otherwise(text_list())
     verdict = _verdict(F.lit("override"), F.array_compact(F.array("department")), schools)

@@ -15,12 +15,15 @@ from citeshelf.functions.columns import named
 from citeshelf.functions.numbers import total
 from citeshelf.functions.text import has_text, non_empty
 from citeshelf.operators import authors, citations, units
-from citeshelf.operators.joins import stack
+from citeshelf.operators.joins import narrowed, stack
 from citeshelf.operators.org_chart import OrgChart
 from citeshelf.operators.works import is_article
 from citeshelf.settings import Years
 from citeshelf.sources import schemas
 
+# What the counts take from the catalog's row for a cited work.
+ANSWER = ["id", "issn_l", "source_name", "publication_year"]
+
 
 def signed(rows: DataFrame, sign: int = 1) -> DataFrame:
     return rows.withColumn("sign", F.lit(sign))
@@ -36,6 +39,33 @@ def difference(before: DataFrame, after: DataFrame) -> DataFrame:
     return net(stack([signed(before, -1), signed(after)]), before.columns)
 
 
+def negated(counts: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The rows that take the given counts back."""
+    return counts.withColumns({name: -F.col(name) for name in names})
+
+
+def revised_answers(stored: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The changes that bring stored cited works into line with a catalog. A later retrieval alone is no change."""
+
+    def packed(rows: DataFrame, side: str) -> DataFrame:
+        whole = F.struct(*stored.columns)
+        return rows.select("id", F.struct(*ANSWER).alias(f"{side}_answer"), whole.alias(side))
+
+    compared = packed(stored, "old").join(packed(catalog, "new"), "id", "left").where("NOT old_answer <=> new_answer")
+    sides = compared.select(F.stack(F.lit(2), "old", F.lit(-1), "new", F.lit(1)).alias("row", "sign"))
+    return sides.dropna(subset="row").select("row.*", "sign")
+
+
+def citing(works: DataFrame, ids: DataFrame) -> DataFrame:
+    """A signed copy of a work for each of its references to one of the `ids`, with that as its only reference.
+
+    The lists are filtered where they are read, so the other references are not shuffled.
+    """
+    cited, wanted = citations.references(works, *works.drop("referenced_works").columns), ids.toDF("cited_id")
+    found = narrowed(cited, wanted).join(wanted, "cited_id", "left_semi")
+    return signed(found.withColumn("referenced_works", F.array("cited_id")).drop("cited_id"))
+
+
 def _split_by_access(names: Sequence[str]) -> list[Column]:
     conditions = [None, citations.is_open(), ~citations.is_open()]
     return [total("sign", condition).alias(name) for name, condition in zip(names, conditions)]

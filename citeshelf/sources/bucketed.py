@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from citeshelf.sources import schemas
 from citeshelf.sources.files import Location
 from citeshelf.sources.formats import skipping_options
-from citeshelf.sources.tables import FULL, ParquetTable, Version
+from citeshelf.sources.tables import ADDED, FOLDED_FROM, FULL, ParquetTable, Version
 
 
 class BucketedTable(ParquetTable):
@@ -21,7 +23,7 @@ class BucketedTable(ParquetTable):
     so the files are entered there for the moment that it takes to write them or to plan a scan.
     """
 
-    BUCKETS = "_BUCKETS"
+    BUCKETS, REVISIONS = "_BUCKETS", "_revisions/rows"
 
     def __init__(self, location: Location, schema: StructType, key: str) -> None:
         super().__init__(location, schema, stamped=True)
@@ -37,6 +39,27 @@ class BucketedTable(ParquetTable):
             spark.sql(statement, {"folders": f"{versions[0].folder.parent.pattern}/{{{names}}}"})
             return spark.table(name)
 
+    def revise(self, revisions: DataFrame) -> None:
+        """Publishes the table without the rows whose `sign` is -1. A row with their key and the sign 1 replaces them.
+
+        The revisions, which are read twice, are published too, for the tables that follow this one.
+        """
+        row = F.struct(*self.schema.names)
+        revised = revisions.groupBy(self.key).agg(F.max(F.struct("sign", row.alias("row"))).alias("revision"))
+        paired = self.read_bucketed().join(revised, self.key, "left").where("revision IS NULL OR revision.sign > 0")
+        with self.new_version(f"{FOLDED_FROM}{self.current()[0].number}", self.origin) as folder:
+            self._write(paired.select(F.coalesce("revision.row", row).alias("row")).select("row.*"), folder)
+            revisions.withColumn("sign", F.col("sign").cast("int")).write.parquet((folder / self.REVISIONS).path)
+
+    def changes(self, increments: Sequence[Version]) -> DataFrame:
+        added = super().changes([version for version in increments if version.kind == ADDED])
+        revisions = [(version.folder / self.REVISIONS).pattern for version in increments if version.kind != ADDED]
+        reader = self.location.spark.read.schema(schemas.record(self.schema, sign=schemas.INT))
+        return added.unionByName(reader.parquet(*revisions)) if revisions else added
+
+    def _is_increment(self, version: Version) -> bool:
+        return version.kind == ADDED or (version.folder / self.REVISIONS).exists()
+
     def _buckets(self, version: Version) -> int:
         return int((version.folder / self.BUCKETS).read_text())
 

@@ -94,16 +94,21 @@ class Inputs:
         as_glob = f"{self.folder.pattern}/{{{location.name}}}"
         return self.spark.readStream.schema(schemas.INPUTS[name]).options(**options).parquet(as_glob)
 
+    def files(self, name: str) -> DataFrame:
+        """The `file_name` of each of a table's files, with a `fingerprint` of its path, size and time."""
+        listing = self.spark.read.load(self.locate(name).pattern, "binaryFile", recursiveFileLookup=True)
+        fingerprint = F.xxhash64("path", "length", "modificationTime")
+        return listing.select("_metadata.file_name", fingerprint.alias("fingerprint"))
+
+    def with_file_names(self, name: str) -> DataFrame:
+        """A Parquet table with each row's `file_name`. A filter on that column keeps the other files closed."""
+        return read_parquet(self.locate(name), schemas.INPUTS[name]).select("*", "_metadata.file_name")
+
     def fingerprints(self, names: Collection[str]) -> dict[str, int | None]:
         """For each table, a number that changes with its files' names, sizes and times; None if it has none."""
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        described = F.xxhash64("path", "length", "modificationTime").alias("file")
-        listings = [
-            reader.load(location.pattern).select(F.lit(name).alias("table"), described)
-            for name in names
-            if (location := self._find(name))
-        ]
-        found = reduce(DataFrame.union, listings).groupBy("table").agg(F.bit_xor("file")).collect() if listings else []
+        listings = [self.files(name).withColumn("table", F.lit(name)) for name in names if self._find(name)]
+        combined = F.bit_xor("fingerprint")
+        found = reduce(DataFrame.union, listings).groupBy("table").agg(combined).collect() if listings else []
         return dict.fromkeys(names) | dict(found)
 
 

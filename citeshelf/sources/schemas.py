@@ -118,6 +118,7 @@ RATIO = record(works_to_citations_ratio=DoubleType())
 JOURNAL_PROFILE = record(source_type=TEXT, subject_domain=TEXT, subject_field=TEXT, subject_subfield=TEXT)
 JOURNAL_DETAILS = record(record(publisher=TEXT), JOURNAL_PROFILE)
 
+INPUT_FILES = record(file_name=TEXT, fingerprint=LONG)
 PAGE_ROWS = record(record(page_id=LONG, pos=INT), WORKS, n_home_authorships=INT, unread_text=TEXT, outcome=TEXT)
 CORPUS = record(WORKS, page_id=LONG, pos=INT)
 WORK_CHANGES = record(WORKS, action=TEXT, previous_issn_l=TEXT, previous_referenced_works=TEXTS)

@@ -93,11 +93,14 @@ class VersionedFolder:
         return [version.folder for version in self.superseded()]
 
     def increments_since(self, number: int) -> list[Version] | None:
-        """The versions that lead from the given one to the latest; None if one is missing or is not an addition."""
+        """The versions that lead from the given one to the latest; None if one is missing or starts afresh."""
         later = [version for version in self.history() if version.number > number]
-        unbroken = len(later) == self.latest_number() - number and all(version.kind == ADDED for version in later)
+        unbroken = len(later) == self.latest_number() - number and all(map(self._is_increment, later))
         return later if unbroken else None
 
+    def _is_increment(self, version: Version) -> bool:
+        return version.kind == ADDED
+
     def exists(self) -> bool:
         return bool(self.history())
 

@@ -79,3 +79,20 @@ def salt_everything(monkeypatch: pytest.MonkeyPatch) -> None:
     """Lets keys count as hot in tables that are far too small to need it."""
     monkeypatch.setattr(joins, "PROBE_FRACTION", 1.0)
     monkeypatch.setattr(joins, "MIN_PROBE_HITS", 1)
+
+
+@pytest.fixture
+def watch(monkeypatch):
+    """Collects a column of the first argument of every call to an operator."""
+
+    def start(module, name: str, column: str) -> set:
+        seen, operator = set(), getattr(module, name)
+
+        def watched(rows, *arguments, **options):
+            seen.update(value for (value,) in rows.select(column).collect())
+            return operator(rows, *arguments, **options)
+
+        monkeypatch.setattr(module, name, watched)
+        return seen
+
+    return start

@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 from dataclasses import asdict, replace
 
-import pytest
 from pyspark.sql import functions as F
 
 from citeshelf.cli import main
@@ -27,23 +26,6 @@ def record(id: str, author: str, text: str, institution: str = UNIVERSITY, **val
     return {"id": id, "publication_year": 2020, "authorships": [authorship]} | values
 
 
-@pytest.fixture
-def watch(monkeypatch):
-    """Collects a column of the first argument of every call to an operator."""
-
-    def start(module, name: str, column: str) -> set:
-        seen, operator = set(), getattr(module, name)
-
-        def watched(rows, *arguments, **options):
-            seen.update(value for (value,) in rows.select(column).collect())
-            return operator(rows, *arguments, **options)
-
-        monkeypatch.setattr(module, name, watched)
-        return seen
-
-    return start
-
-
 def test_one_page_touches_only_its_partitions_works_and_authors(spark, workspace, tmp_path, watch, capsys):
     data = write_folder(
         tmp_path / "data",
