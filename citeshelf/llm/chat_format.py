@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from citeshelf.functions.columns import ColumnOrName, as_column, named, struct_of
 from citeshelf.functions.lists import length
 from citeshelf.llm.chat_parts import Flattener, text_parts
-from citeshelf.llm.conversations import SEGMENT, SEGMENT_TURNS, in_segments, with_stretches
+from citeshelf.llm.conversations import SEGMENT, SEGMENT_TURNS, numbered, with_segments
 from citeshelf.llm.documents import whole_text
 
 TURN_START, ROLE_END, TURN_END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
@@ -53,7 +53,8 @@ def format_conversations(
     gives no rows. The texts are shuffled once.
     """
     content = named(role=whole_text("role"), parts=text_parts() if parts is None else parts)
-    rows = in_segments(with_stretches(turns.select("conv_id", "turn", *content), segment_turns), "parts", segment_turns)
+    order = "parts", F.get("parts", 0)["text"]
+    rows = numbered(with_segments(turns.select("conv_id", "turn", *content), *order, segment_turns), *order)
     each_part = F.posexplode_outer("parts").alias("at", "part")
     flat = rows.select(*SEGMENT, "nth", "role", length("parts").alias("n_parts"), each_part).fillna({"at": 0})
     flat = flat.select(*flat.drop("part").columns, F.inline(F.array(flattener.visit(F.col("part")))))
@@ -79,7 +80,7 @@ def format_conversations(
         attachments=in_order(F.isnotnull("kind"), "number", "kind", "uri", "tokens"),
         n_tokens=F.sum("tokens") + TOKENS_PER_TURN * F.count_if(opens_turn),
     )
-    return pieces.groupBy(*SEGMENT).agg(*results).select("conversation.conv_id", "*").drop("conversation", "stretch")
+    return pieces.groupBy(*SEGMENT).agg(*results).select("conversation.conv_id", "*").drop("conversation")
 
 
 def read_turns(formatted: ColumnOrName = "formatted") -> Column:

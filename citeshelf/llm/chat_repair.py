@@ -17,7 +17,7 @@ from citeshelf.functions.columns import named, struct_of
 from citeshelf.functions.numbers import or_zero
 from citeshelf.llm import role_grammar
 from citeshelf.llm.batches import vectorized
-from citeshelf.llm.conversations import SEGMENT, SEGMENT_TURNS, STRETCH, in_segments, with_stretches
+from citeshelf.llm.conversations import PLACE, SEGMENT, SEGMENT_TURNS, numbered, with_segments
 from citeshelf.llm.documents import sized_for_join, whole_text
 from citeshelf.llm.role_grammar import ASSIGNABLE_ROLES, BLANK, DUPLICATE, END, SOUND, START, TRUNCATED
 
@@ -40,9 +40,9 @@ def repair_conversations(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) -
     duplicate, and long texts are compared whole. Other columns are ignored, and an empty table gives no rows.
     """
     rows = turns.select("conv_id", "turn", *named(role=whole_text("role"), text=whole_text()))
-    rows = _with_first_stretch(with_stretches(rows, segment_turns))
-    routes = sized_for_join(_routes(_diagnosed(rows.where("NOT whole"), segment_turns)))
-    routed = _diagnosed(rows, segment_turns).join(routes, ["conversation", "segment"], "left")
+    rows = _with_first_segment(with_segments(rows, "text", F.col("text"), segment_turns))
+    routes = sized_for_join(_routes(_diagnosed(rows.where("NOT whole"))))
+    routed = _diagnosed(rows).join(routes, PLACE, "left")
 
     def applied(step: Column) -> Column:
         row = F.get("rows", step["row"])
@@ -78,25 +78,25 @@ def repair_report(segments: DataFrame, *aggregates: Column) -> DataFrame:
     return segments.groupBy("conv_id").agg(*named(gaps=gaps, **faults), *totals, *aggregates)
 
 
-def _with_first_stretch(rows: DataFrame) -> DataFrame:
-    """Adds the `first_stretch` with the row's role and text, where a long conversation has them in several."""
+def _with_first_segment(rows: DataFrame) -> DataFrame:
+    """Adds the `first_segment` with the row's role and text, where a long conversation has them in several."""
     digest = F.when(~F.col("whole"), F.sha2(F.concat_ws(":", F.length("role"), "role", "text"), 256))
     rows = rows.withColumn("said", F.struct("conversation", digest.alias("digest")))
-    extents = rows.where("NOT whole").groupBy("said").agg(*named(first_stretch=F.min("stretch"), last=F.max("stretch")))
-    return rows.join(sized_for_join(extents.where("first_stretch < last").drop("last")), "said", "left").drop("said")
+    extents = rows.where("NOT whole").groupBy("said").agg(*named(first_segment=F.min("segment"), last=F.max("segment")))
+    return rows.join(sized_for_join(extents.where("first_segment < last").drop("last")), "said", "left").drop("said")
 
 
-def _diagnosed(rows: DataFrame, segment_turns: int) -> DataFrame:
+def _diagnosed(rows: DataFrame) -> DataFrame:
     """Each segment's `rows` in order, with their `initials`, `faults` and turn `numbers`."""
-    repeats = F.row_number().over(Window.partitionBy(*STRETCH, "role", "text").orderBy("nth")) > 1
+    repeats = F.row_number().over(Window.partitionBy(*PLACE, "role", "text").orderBy("nth")) > 1
     fault = (
         F.when(~F.col("text").rlike(_VISIBLE), BLANK)
-        .when(repeats | (F.col("first_stretch") < F.col("stretch")), DUPLICATE)
+        .when(repeats | (F.col("first_segment") < F.col("segment")), DUPLICATE)
         .when(~F.col("text").rlike(_FINISHED), TRUNCATED)
         .otherwise(SOUND)
     )
     initial = F.when(F.substring("role", 1, 1).isin(*"sua"), F.substring("role", 1, 1)).otherwise("x")
-    marked = in_segments(rows, "text", segment_turns).withColumns({"initial": initial, "fault": fault})
+    marked = numbered(rows, "text", F.col("text")).withColumns({"initial": initial, "fault": fault})
     row = F.struct("nth", "turn", "role", "text", "initial", "fault")
     found = {
         "initials": F.array_join("rows.initial", ""),

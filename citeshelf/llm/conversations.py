@@ -7,37 +7,54 @@ conversation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from citeshelf.functions.columns import named
-from citeshelf.functions.numbers import or_zero
 from citeshelf.llm.documents import sized_for_join
+from citeshelf.operators.ranking import with_running_total
 
 SEGMENT_TURNS = 256
 
-STRETCH = ["conversation", "stretch"]
-SEGMENT = [*STRETCH, "segment", "whole"]
+# So much of a text helps to deal out rows that share their number and role.
+OPENING_CHARS = 256
 
+PLACE = ["conversation", "segment"]
+SEGMENT = [*PLACE, "whole"]
 
-def with_stretches(turns: DataFrame, segment_turns: int) -> DataFrame:
-    """Adds the `conversation` as a key that is never null, whether it stays `whole`, and the row's `stretch`.
-
-    A long conversation's range of turn numbers is cut evenly into stretches. Rows without a number are in the first.
-    """
-    keyed, turn = turns.withColumn("conversation", F.struct("conv_id")), F.col("turn").cast("double")
-    extent = named(n_stretches=F.ceil(F.count("*") / segment_turns), lowest=F.min(turn), highest=F.max(turn))
-    long = sized_for_join(keyed.groupBy("conversation").agg(*extent).where("n_stretches > 1"))
-    share = (turn - F.col("lowest")) / (F.col("highest") - F.col("lowest") + 1)
-    place = {"stretch": or_zero(F.floor(share * F.col("n_stretches"))), "whole": F.isnull("n_stretches")}
-    return keyed.join(long, "conversation", "left").withColumns(place).drop("lowest", "highest")
 
+def with_segments(turns: DataFrame, content: str, text: Column, segment_turns: int) -> DataFrame:
+    """Adds the `conversation` as a key that is never null, whether it stays `whole`, and the row's `segment` from 0.
 
-def in_segments(stretched: DataFrame, content: str, segment_turns: int) -> DataFrame:
-    """Adds each row's `segment` and its place `nth`, which both ascend by turn, then role, then `content`.
-
-    Segment numbers may leave gaps. The rows come partitioned by STRETCH, so grouping by SEGMENT takes no shuffle.
+    Rows go by turn, then role, then the `opening` of their `text`, then `content`. All but the last segment of a
+    conversation are full, however its turns are numbered. A row may stand for several `copies`; see `numbered`.
+    """
+    if segment_turns < 1:
+        raise ValueError("A segment must hold at least one turn.")
+    keyed = turns.withColumn("conversation", F.struct("conv_id"))
+    long = sized_for_join(keyed.groupBy("conversation").count().where(F.col("count") > segment_turns))
+    keyed = keyed.withColumn("opening", F.substring(text, 1, OPENING_CHARS))
+    uncut = {"segment": F.lit(0).cast("long"), "copies": F.lit(1), "whole": F.lit(True)}
+    short = keyed.join(long, "conversation", "left_anti").withColumns(uncut).drop("opening")
+    cut = _cut(keyed.join(long, "conversation", "left_semi"), content, segment_turns)
+    return short.union(cut.withColumn("whole", F.lit(False)).select(*short.columns))
+
+
+def _cut(rows: DataFrame, content: str, segment_turns: int) -> DataFrame:
+    """Equal rows are counted first, and then ranked in range slices, so that no task sorts a whole conversation."""
+    distinct = rows.groupBy(*rows.columns).count()
+    ranked = with_running_total(distinct, "count", ["turn", "role", "opening"], ["conversation"], ties=[content])
+    start, end, size = F.col("running_total") - F.col("count"), F.col("running_total"), F.lit(segment_turns)
+    reached = F.sequence(F.call_function("div", start, size), F.call_function("div", end - 1, size))
+    copies = F.least(end, (F.col("segment") + 1) * size) - F.greatest(start, F.col("segment") * size)
+    return ranked.withColumn("segment", F.explode(reached)).withColumn("copies", copies.cast("int"))
+
+
+def numbered(segmented: DataFrame, content: str, text: Column) -> DataFrame:
+    """Every turn of `with_segments`, with its place `nth` in its segment.
+
+    The rows come partitioned by PLACE, so grouping by SEGMENT takes no shuffle.
     """
-    nth = F.row_number().over(Window.partitionBy(*STRETCH).orderBy("turn", "role", content)) - 1
-    segment = F.col("stretch") * or_zero("n_stretches") + F.floor(F.col("nth") / segment_turns)
-    return stretched.withColumn("nth", nth).withColumn("segment", segment)
+    each = F.explode(F.array_repeat(F.lit(0), "copies"))
+    rows = segmented.repartition(*PLACE).withColumn("copy", each).drop("copy", "copies")
+    order = ["turn", "role", F.substring(text, 1, OPENING_CHARS), content]
+    return rows.withColumn("nth", F.row_number().over(Window.partitionBy(*PLACE).orderBy(*order)) - 1)
