@@ -50,7 +50,7 @@ def format_conversations(
 
     Turns go by number, nulls first, and on a tie by role and content. A null role, text or list of parts is empty, a
     repeated row is written again, and a long text is written whole. Other columns are ignored, and an empty table
-    gives no rows. The texts are shuffled once.
+    gives no rows. The texts of a whole conversation are shuffled once; those of a longer one are ranked first.
     """
     content = named(role=whole_text("role"), parts=text_parts() if parts is None else parts)
     order = "parts", F.get("parts", 0)["text"]
