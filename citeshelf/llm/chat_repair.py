@@ -1,12 +1,14 @@
 """Repairing conversations so that user and assistant take turns, after an optional system turn.
 
 Spark finds each row's fault and applies the edits; `role_grammar` chooses them and never sees a text. A segment of a
-long conversation is parsed from every possible stack top. Only those few costs are then chained per conversation,
-which tells each segment where its share of the best repair starts and ends.
+long conversation is parsed from every possible stack top. Only those few costs are then joined, block by block up a
+tree, and the way back down tells each segment where its share of the best repair starts and ends.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
 from itertools import count
 
 import pyarrow as pa
@@ -19,16 +21,21 @@ from citeshelf.llm import role_grammar
 from citeshelf.llm.batches import vectorized
 from citeshelf.llm.conversations import PLACE, SEGMENT, SEGMENT_TURNS, numbered, with_segments
 from citeshelf.llm.documents import sized_for_join, whole_text
-from citeshelf.llm.role_grammar import ASSIGNABLE_ROLES, BLANK, DUPLICATE, END, SOUND, START, TRUNCATED
+from citeshelf.llm.role_grammar import ASSIGNABLE_ROLES, BLANK, DUPLICATE, END, SOUND, START, TRUNCATED, Crossing
+from citeshelf.sources.scratch import materialize
 
 FAULTS = {"blank": BLANK, "duplicate": DUPLICATE, "truncated": TRUNCATED}
+BLOCK_SEGMENTS = 256
 
+_WAYS = "ways array<struct<entry: string, exit: string, cost: long>>"
 _VISIBLE = r"[^\x20\x09-\x0D]"
 _FINISHED = r"[.!?][\x20\x09-\x0D]*+\z"
 _ILLEGAL_STEP = "(?!su|ua|au).(?=.)"
 
 
-def repair_conversations(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) -> DataFrame:
+def repair_conversations(
+    turns: DataFrame, segment_turns: int = SEGMENT_TURNS, block_segments: int = BLOCK_SEGMENTS
+) -> DataFrame:
     """For each segment: `conv_id`, `segment`, `whole`, what was found, `cost`, `audit` and the `repaired` turns.
 
     What was found is the `initials` of the roles, the `faults` and the distinct turn `numbers`. A row's fault is the
@@ -39,9 +46,11 @@ def repair_conversations(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) -
     Rows go by number, nulls first, and on a tie by role and text. A null role or text is empty, a repeated row is a
     duplicate, and long texts are compared whole. Other columns are ignored, and an empty table gives no rows.
     """
+    if block_segments < 2:
+        raise ValueError("A block must join at least two segments.")
     rows = turns.select("conv_id", "turn", *named(role=whole_text("role"), text=whole_text()))
     rows = _with_first_segment(with_segments(rows, "text", F.col("text"), segment_turns))
-    routes = sized_for_join(_routes(_diagnosed(rows.where("NOT whole"))))
+    routes = sized_for_join(_routes(_parsed(_diagnosed(rows.where("NOT whole"))), block_segments))
     routed = _diagnosed(rows).join(routes, PLACE, "left")
 
     def applied(step: Column) -> Column:
@@ -106,25 +115,47 @@ def _diagnosed(rows: DataFrame) -> DataFrame:
     return marked.groupBy(*SEGMENT).agg(F.sort_array(F.collect_list(row)).alias("rows")).withColumns(found)
 
 
-def _routes(segments: DataFrame) -> DataFrame:
-    """The stack tops at the `entry` and the `exit` of each segment, on the best repair of its conversation."""
+def _parsed(segments: DataFrame) -> DataFrame:
+    """The `ways` across each segment."""
 
     def parse(initials: pa.Array, faults: pa.Array) -> list:
         return [list(map(role_grammar.crossings, initials.to_pylist(), faults.to_pylist()))]
 
-    def chain(conversations: pa.Array) -> list:
-        plain = ([[tuple(way.values()) for way in ways] for ways in parsed.as_py()] for parsed in conversations)
-        return [list(map(role_grammar.cheapest_route, plain))]
+    return segments.select(*PLACE, *named(ways=vectorized(parse, _WAYS)("initials", "faults")["ways"]))
 
-    crossings = vectorized(parse, "ways array<struct<entry: string, exit: string, cost: long>>")("initials", "faults")
-    parsed = segments.select("conversation", struct_of(segment="segment", ways=crossings["ways"]).alias("parsed"))
-    gathered = parsed.groupBy("conversation").agg(F.sort_array(F.collect_list("parsed")).alias("parsed"))
-    routed = gathered.withColumn("tops", vectorized(chain, "tops array<string>")("parsed.ways")["tops"])
+
+def _routes(parsed: DataFrame, block_segments: int) -> DataFrame:
+    """The stack tops at the `entry` and the `exit` of each segment, on the best repair of its conversation.
+
+    Consecutive segments form blocks. If a conversation has several, the blocks are routed first, as longer segments.
+    """
+    parsed = materialize(parsed)
+    block = F.call_function("div", F.col("segment"), F.lit(block_segments))
+    members = parsed.select("conversation", *named(segment=block, member=F.struct("segment", "ways")))
+    blocks = members.groupBy(*PLACE).agg(F.sort_array(F.collect_list("member")).alias("members"))
+    if parsed.where(block > 0).isEmpty():
+        bounded = blocks.withColumns({"entry": F.lit(START), "exit": F.lit(END)})
+    else:
+        across = blocks.select(*PLACE, *named(ways=vectorized(_ways_across, _WAYS)("members.ways")["ways"]))
+        bounded = blocks.join(sized_for_join(_routes(across, block_segments)), PLACE)
 
     def leg(segment: Column, at: Column) -> Column:
         return struct_of(segment=segment, entry=F.get("tops", at), exit=F.get("tops", at + 1))
 
-    return routed.select("conversation", F.inline(F.transform("parsed.segment", leg)))
+    tops = vectorized(_tops_within, "tops array<string>")("members.ways", "entry", "exit")["tops"]
+    return bounded.withColumn("tops", tops).select("conversation", F.inline(F.transform("members.segment", leg)))
+
+
+def _unpacked(blocks: pa.Array) -> Iterator[list[list[Crossing]]]:
+    return ([[tuple(way.values()) for way in ways] for ways in block.as_py()] for block in blocks)
+
+
+def _ways_across(blocks: pa.Array) -> list:
+    return [[reduce(role_grammar.joined, block) for block in _unpacked(blocks)]]
+
+
+def _tops_within(blocks: pa.Array, entries: pa.Array, exits: pa.Array) -> list:
+    return [list(map(role_grammar.cheapest_route, _unpacked(blocks), entries.to_pylist(), exits.to_pylist()))]
 
 
 def _edits(*columns: pa.Array) -> list:

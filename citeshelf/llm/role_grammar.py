@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache, lru_cache, reduce
+from itertools import product
 from typing import NamedTuple
 
 START, END = "^", "$"
@@ -27,6 +28,9 @@ ENTRIES = {START: "", "s": "s", "u": "u", "a": "ua"}
 
 Item = tuple[str, str, int]
 
+# A way across some rows: the top at its entry, that at its exit, and its cost.
+Crossing = tuple[str, str, int]
+
 
 @dataclass(frozen=True, eq=False)
 class Stack:
@@ -117,15 +121,28 @@ def cheapest_repairs(initials: str, faults: str, entry: str = START) -> dict[str
     return {stack.symbol: repair for stack, repair in heads} | {END: accepted}
 
 
-def crossings(initials: str, faults: str) -> list[tuple[str, str, int]]:
+def crossings(initials: str, faults: str) -> list[Crossing]:
     """The entry, exit and cost of all `cheapest_repairs` of some rows, in the order of their audits."""
     repairs = ((entry, *found) for entry in ENTRIES for found in cheapest_repairs(initials, faults, entry).items())
     return [(entry, exit, repair.cost) for entry, exit, repair in sorted(repairs, key=lambda found: found[2].audit)]
 
 
-def cheapest_route(segments: Sequence[Sequence[tuple[str, str, int]]]) -> list[str]:
-    """The tops before, between and after consecutive segments on the best repair of all, given their `crossings`."""
-    remaining, choices = {END: 0}, []
+def joined(earlier: Sequence[Crossing], later: Sequence[Crossing]) -> list[Crossing]:
+    """The `crossings` of two consecutive runs of rows, from those of each.
+
+    Of the audits that can be continued none is a prefix of another, so their order is that of their two halves.
+    """
+    ways = []
+    for order, ((entry, reached, cost), (resumed, exit, more)) in enumerate(product(earlier, later)):
+        if reached == resumed:
+            ways.append((cost + more, order, entry, exit))
+    best = {(entry, exit): (order, cost) for cost, order, entry, exit in sorted(ways, reverse=True)}
+    return [(*tops, best[tops][1]) for tops in sorted(best, key=best.get)]
+
+
+def cheapest_route(segments: Sequence[Sequence[Crossing]], first: str = START, last: str = END) -> list[str]:
+    """The tops before, between and after consecutive segments on their best repair, given their `crossings`."""
+    remaining, choices = {last: 0}, []
     for segment in reversed(segments):
         costs, exits = {}, {}
         for entry, exit, cost in segment:
@@ -133,7 +150,7 @@ def cheapest_route(segments: Sequence[Sequence[tuple[str, str, int]]]) -> list[s
                 costs[entry], exits[entry] = cost + remaining[exit], exit
         remaining = costs
         choices.append(exits)
-    route = [START]
+    route = [first]
     for exits in reversed(choices):
         route.append(exits[route[-1]])
     return route

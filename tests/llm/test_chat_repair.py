@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections import defaultdict
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from citeshelf.llm import reports
 from citeshelf.llm.chat_repair import repair_conversations, repair_report
-from citeshelf.llm.role_grammar import END, cheapest_repairs
+from citeshelf.llm.role_grammar import END, cheapest_repairs, crossings, joined
 from citeshelf.sources.scratch import materialize
 from tests.llm.chats import CLASHING_NAMES, ODD_TURNS, TURNS, best_repair, by_conversation, jumbled
 from tests.llm.texts import table_rows
@@ -41,10 +43,25 @@ def test_repairs_worked_out_by_hand(initials, faults, repair):
     assert cheapest_repairs(initials, faults)[END] == repair
 
 
-@pytest.mark.parametrize("segment_turns", [1, 4, 256])
-def test_the_repair_is_the_best_of_all_however_conversations_are_cut(frame, segment_turns):
+RUNS = st.lists(st.tuples(st.sampled_from("suax"), st.sampled_from("--bdt")), min_size=1, max_size=8)
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(RUNS, RUNS)
+def test_joining_two_runs_gives_the_costs_and_the_order_of_parsing_them_as_one(earlier, later):
+    def parsed(rows: list[tuple]) -> list[tuple]:
+        return crossings(*map("".join, zip(*rows)))
+
+    def by_entry(ways: list[tuple]) -> list[tuple]:
+        return sorted(ways, key=lambda way: (way[0], way[1] == END))
+
+    assert by_entry(joined(parsed(earlier), parsed(later))) == by_entry(parsed(earlier + later))
+
+
+@pytest.mark.parametrize(("segment_turns", "block_segments"), [(1, 3), (4, 256), (256, 256)])
+def test_the_repair_is_the_best_of_all_however_conversations_are_cut(frame, segment_turns, block_segments):
     rows = jumbled(seed=segment_turns, conversations=150, most_turns=18)
-    assert_best(repair_conversations(frame(TURNS, rows).repartition(3), segment_turns), rows)
+    assert_best(repair_conversations(frame(TURNS, rows).repartition(3), segment_turns, block_segments), rows)
 
 
 def test_the_sample_conversations(spark, sample_folder):
@@ -63,5 +80,5 @@ def test_an_endless_conversation_is_repaired_in_short_segments(spark, turn):
 @pytest.mark.parametrize("segment_turns", [1, 256])
 def test_odd_rows_and_empty_tables(frame, segment_turns):
     table = frame(TURNS, ODD_TURNS).withColumns(dict.fromkeys(CLASHING_NAMES, F.lit("theirs")))
-    assert_best(repair_conversations(table, segment_turns), ODD_TURNS)
+    assert_best(repair_conversations(table, segment_turns, block_segments=4), ODD_TURNS)
     assert repair_report(repair_conversations(frame(TURNS, []), segment_turns)).isEmpty()
