@@ -10,16 +10,16 @@ A load that is to `renew` its table replaces it with the first portion. If it st
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from citeshelf.functions.text import has_text
 from citeshelf.jobs.workspace import Workspace
 from citeshelf.operators import citations, deltas, records
 from citeshelf.operators.joins import lookup_join, narrowed, shuffled
 from citeshelf.operators.versions import latest
+from citeshelf.sources.deliveries import Deliveries
 from citeshelf.sources.inputs import Inputs, digest
 from citeshelf.sources.scratch import in_portions, materialize
 from citeshelf.sources.tables import Table
@@ -60,36 +60,58 @@ def resolve_cited_works(
     workspace: Workspace, works: DataFrame, referenced_works: DataFrame, renew: bool = False, portions: int = 1
 ) -> None:
     """Stores the journal and year of the cited works not yet in `cited_works`, or with `renew` of all of them."""
-    resolve_ids(workspace, citations.cited_ids(works), referenced_works, renew, portions)
+    resolve_ids(workspace, citations.cited_ids(works), lambda: referenced_works, renew, portions)
 
 
 def resolve_ids(
-    workspace: Workspace, wanted: DataFrame, referenced_works: DataFrame, renew: bool = False, portions: int = 1
+    workspace: Workspace, wanted: DataFrame, catalog: Callable[[], DataFrame], renew: bool = False, portions: int = 1
 ) -> None:
-    """`resolve_cited_works` for some distinct ids."""
-    table, source = workspace.cited_works, referenced_works
+    """`resolve_cited_works` for some distinct ids. The `catalog` is not opened if all of them have an answer."""
+    table = workspace.cited_works
     afresh = renew or not table.exists()
     if not afresh:
         cited = materialize(wanted)
         wanted = materialize(cited.join(stored_catalog(workspace, needed=cited), "id", "left_anti"))
-        source = narrowed(source, wanted)
+        if wanted.isEmpty():
+            return
+    referenced_works = catalog()
+    source = referenced_works if afresh else narrowed(referenced_works, wanted)
     parts = zip(in_portions(wanted, "id", portions), in_portions(source, "id", portions))
     rows_per_part = referenced_works.count() // portions
     _publish(table, (ids.join(shuffled(latest(rows), rows_per_part), "id") for ids, rows in parts), afresh)
     log.info("Cited works retrieved up to %s are stored.", table.retrieved_at())
 
 
-def revise_answers(workspace: Workspace, referenced_works: DataFrame) -> None:
+def _outdated_state(answers: Table, source: Deliveries) -> str | None:
+    """Ties a table's next writes to the source's files, and returns the state of its last write if that was another."""
+    answers.origin = source.state
+    return next((version.tag for version in answers.current()[-1:] if version.tag != source.state), None)
+
+
+def check_answers(workspace: Workspace, catalog: Deliveries) -> None:
+    """Brings the stored cited works into line with the catalog, if its files have changed since they were looked up.
+
+    If files have only been added, just these are compared, and the older ones are asked only about disputed ids.
+    """
+    checked_against = _outdated_state(workspace.cited_works, catalog)
+    if checked_against is None:
+        return
+    landed = catalog.since(checked_against)
+    if landed is None:
+        revise_answers(workspace, catalog.whole)
+    else:
+        disputed = materialize(deltas.disputed_answers(stored_catalog(workspace, needed=landed.select("id")), landed))
+        revise_answers(workspace, landed if disputed.isEmpty() else catalog.whole, only=disputed)
+
+
+def revise_answers(workspace: Workspace, referenced_works: DataFrame, only: DataFrame | None = None) -> None:
     """Corrects the stored cited works whose journal, title or year the catalog has changed, and drops those it lacks.
 
-    If there are none, an empty version notes that the answers were checked against this catalog.
+    All stored rows are compared, or `only` some. If none differs, an empty version notes that they were checked.
     """
     table = workspace.cited_works
-    revisions = materialize(deltas.revised_answers(table.read_bucketed(), citations.as_catalog(referenced_works)))
-    if revisions.isEmpty():
-        table.append(table.read([]))
-    else:
-        table.revise(revisions)
+    stored, needed = (table.read_bucketed(), None) if only is None else (only, only.select("id"))
+    table.revise(materialize(deltas.revised_answers(stored, citations.as_catalog(referenced_works, needed))))
 
 
 def stored_catalog(workspace: Workspace, needed: DataFrame | None = None) -> DataFrame:
@@ -110,3 +132,19 @@ def collect_journal_metadata(
         source = narrowed(source, wanted)
     parts = zip(in_portions(source, "issn_l", portions), in_portions(wanted, "issn_l", portions))
     _publish(table, (lookup_join(rows, issns, "issn_l") for rows, issns in parts), afresh)
+
+
+def update_journal_metadata(workspace: Workspace, sources: Deliveries, portions: int = 1) -> None:
+    """`collect_journal_metadata` from a source that may have changed since the stored records were collected.
+
+    The journals that have records get those of the new files added. All are renewed if a file has gone or changed.
+    """
+    table, renew = workspace.journal_metadata, False
+    if collected_from := _outdated_state(table, sources):
+        landed = sources.since(collected_from)
+        renew = landed is None
+        if not renew:
+            added = materialize(records.flatten_sources(landed.where(has_text("issn_l"))))
+            known = narrowed(table.read(), added.select("issn_l")).select("issn_l").distinct()
+            table.append(lookup_join(added, known, "issn_l"))
+    collect_journal_metadata(workspace, sources.whole, renew, portions)

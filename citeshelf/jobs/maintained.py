@@ -1,6 +1,7 @@
 """The tables that a refresh keeps current at a cost that follows the change.
 
     corpus              follows the page rows and the list of work files
+    cited works         follow the corpus and the list of catalog files
     publication counts  follow the corpus
     citation counts     follow the corpus and the cited works
     authorships         follow the corpus and the override entries
@@ -32,10 +33,11 @@ from citeshelf.operators.joins import narrowed, stack, stack_named
 from citeshelf.operators.org_chart import OrgChart
 from citeshelf.operators.units import UNIT
 from citeshelf.settings import Fallback, Years
+from citeshelf.sources.deliveries import Deliveries
 from citeshelf.sources.inputs import digest
 from citeshelf.sources.keyed import KeyedTable
 from citeshelf.sources.scratch import materialize
-from citeshelf.sources.tables import Table, Version
+from citeshelf.sources.tables import UNTAGGED, Table, Version
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -150,30 +152,19 @@ def _looked_up(
     return stack([found, deltas.negated(stack(leaving), counts)])
 
 
-def update_work_files(workspace: Workspace, files: DataFrame, basis: str) -> None:
-    """Keeps the list of work `files`, which the `basis` identifies. It starts afresh if one has gone or changed."""
-    table = workspace.work_files
-    if [version.tag for version in table.current()[-1:]] == [basis]:
-        return
-    if table.exists() and table.read().subtract(files).isEmpty():
-        table.append(files.subtract(table.read()), basis)
-    else:
-        table.replace(files, basis)
-
-
-def update_corpus(workspace: Workspace, works: DataFrame) -> None:
-    """Keeps the latest row per id of the loaded pages and of `works`, where only new files are read by `file_name`."""
+def update_corpus(workspace: Workspace, works: Deliveries) -> None:
+    """Keeps the latest row per id of the loaded pages and of `works`, where only new files are read."""
     pages = workspace.page_rows
 
     def build() -> DataFrame:
-        return refreshed_corpus(works, records.stored_works(pages.read()))
+        return refreshed_corpus(works.whole, records.stored_works(pages.read()))
 
     def changes(page_rows: DataFrame, files: DataFrame) -> DataFrame:
-        landed = stack([narrowed(works, files.select("file_name")), records.stored_works(page_rows)])
+        landed = stack([works.rows_in(files), records.stored_works(page_rows)])
         before = stored_for(workspace.corpus, landed)
         return deltas.difference(before, refreshed_corpus(before, landed))
 
-    _follow(workspace.corpus, [pages, workspace.work_files], build, changes, lambda: works.count() + pages.row_count())
+    _follow(workspace.corpus, [pages, works.listing], build, changes, lambda: works.whole.count() + pages.row_count())
 
 
 def update_publication_counts(workspace: Workspace) -> None:
@@ -193,22 +184,32 @@ def update_publication_counts(workspace: Workspace) -> None:
     _follow(table, [corpus], build, changes, corpus.row_count)
 
 
-def unanswered_ids(workspace: Workspace) -> DataFrame:
-    """Each cited `id` that may have no stored answer and is worth looking up.
+def update_cited_works(workspace: Workspace, catalog: Deliveries, portions: int = 1) -> None:
+    """Keeps the catalog's answer for every cited id that it knows.
 
-    These are the references of works not yet counted. If the catalog has changed since the count, they are also the
-    pending ids and those whose answers it has revised.
+    The references of works not yet counted are looked up. If the catalog has changed since the count, so are the ids
+    whose answers it has revised, and the pending ids. No earlier file knows those, so new files alone are asked.
     """
     counts, corpus, answers = workspace.citation_counts, workspace.corpus, workspace.cited_works
+    loading.check_answers(workspace, catalog)
     lacking = _lacking(counts, [corpus, answers])
     if lacking is None:
-        return citations.cited_ids(corpus.read())
+        loading.resolve_cited_works(workspace, corpus.read(), catalog.whole, portions=portions)
+        return
+
     uncounted_works, uncounted_answers = lacking
     ids = citations.cited_ids(corpus.changes(uncounted_works).where("sign > 0"))
-    if {version.tag for version in answers.history()[-len(uncounted_answers) - 1 :]} == {answers.origin}:
-        return ids
-    pending, revised = deltas.as_mentions(counts.read().where("pending")), answers.changes(uncounted_answers)
-    return stack([ids, pending.select("id"), revised.where("sign < 0").select("id")]).distinct()
+    states = {version.number: version.tag for version in answers.history()}
+    counted_against = states.get(answers.latest_number() - len(uncounted_answers), UNTAGGED)
+    if {counted_against, *(version.tag for version in uncounted_answers)} != {catalog.state}:
+        doubtful, landed = [ids, answers.changes(uncounted_answers).where("sign < 0")], catalog.since(counted_against)
+        if landed is None:
+            doubtful.append(deltas.as_mentions(counts.read().where("pending")))
+        else:
+            awaited = deltas.as_mentions(stored_for(counts, landed.select(deltas.stand_in())).where("pending"))
+            loading.resolve_ids(workspace, awaited.select("id").distinct(), lambda: landed)
+        ids = stack(rows.select("id") for rows in doubtful).distinct()
+    loading.resolve_ids(workspace, ids, lambda: catalog.whole, portions=portions)
 
 
 def update_citation_counts(workspace: Workspace) -> None:

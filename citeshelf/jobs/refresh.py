@@ -22,6 +22,7 @@ from citeshelf.jobs.overlap import in_dependency_order, together
 from citeshelf.jobs.workspace import Workspace
 from citeshelf.operators.org_chart import OrgChart
 from citeshelf.sources import schemas
+from citeshelf.sources.deliveries import Deliveries
 from citeshelf.sources.inputs import Inputs, digest
 from citeshelf.sources.tables import ADDED, UNTAGGED, Table, Version, VersionedFolder
 
@@ -38,10 +39,10 @@ class Run:
     signatures: Mapping[str, str]
     portions: int | None
 
-    def _source_changed(self, answers: Table, source: str) -> bool:
-        """Whether the files that the answers were last looked up in have changed since."""
-        answers.origin = digest(self.fingerprints[source])
-        return any(version.tag != answers.origin for version in answers.current()[-1:])
+    def _delivered(self, source: str, listing: Table) -> Deliveries:
+        deliveries = Deliveries(self.inputs, source, listing, digest(self.fingerprints[source]))
+        deliveries.take_stock()
+        return deliveries
 
     def _portions(self, source: str) -> int:
         return loading.portions_for(self.inputs, source, self.portions)
@@ -55,15 +56,11 @@ class Run:
         loading.ingest_pages(self.out, pages, home_ids, self._portions("work_pages"))
 
     def store_corpus(self) -> None:
-        maintained.update_work_files(self.out, self.inputs.files("works"), digest(self.fingerprints["works"]))
-        maintained.update_corpus(self.out, self.inputs.with_file_names("works"))
+        maintained.update_corpus(self.out, self._delivered("works", self.out.work_files))
 
     def resolve_cited_works(self) -> None:
-        catalog = self.inputs["referenced_works"]
-        if self._source_changed(self.out.cited_works, "referenced_works"):
-            loading.revise_answers(self.out, catalog)
-        ids = maintained.unanswered_ids(self.out)
-        loading.resolve_ids(self.out, ids, catalog, portions=self._portions("referenced_works"))
+        catalog = self._delivered("referenced_works", self.out.catalog_files)
+        maintained.update_cited_works(self.out, catalog, self._portions(catalog.name))
 
     def tally(self) -> None:
         updates = (maintained.update_publication_counts, maintained.update_citation_counts)
@@ -74,8 +71,8 @@ class Run:
         journal_tables.store_counts(self.out, *yearly)
 
     def collect_metadata(self) -> None:
-        renew = self._source_changed(self.out.journal_metadata, "raw_sources")
-        loading.collect_journal_metadata(self.out, self.inputs["raw_sources"], renew, self._portions("raw_sources"))
+        sources = self._delivered("raw_sources", self.out.source_files)
+        loading.update_journal_metadata(self.out, sources, self._portions(sources.name))
 
     def merge_metadata(self) -> None:
         journal_tables.merge_metadata(self.out)

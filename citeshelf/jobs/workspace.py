@@ -21,6 +21,8 @@ class Workspace:
 
         self.page_rows = ParquetTable(root / "page_rows", schemas.PAGE_ROWS, partition_by=["outcome"], stamped=True)
         self.work_files = ParquetTable(root / "work_files", schemas.INPUT_FILES)
+        self.catalog_files = ParquetTable(root / "catalog_files", schemas.INPUT_FILES)
+        self.source_files = ParquetTable(root / "source_files", schemas.INPUT_FILES)
         self.cited_works = BucketedTable(root / "cited_works", schemas.REFERENCED_WORKS, "id")
         self.journal_metadata = ParquetTable(root / "journal_metadata", schemas.JOURNAL_METADATA)
 

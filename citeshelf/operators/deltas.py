@@ -17,6 +17,7 @@ from citeshelf.functions.text import has_text, non_empty
 from citeshelf.operators import authors, citations, units
 from citeshelf.operators.joins import narrowed, stack
 from citeshelf.operators.org_chart import OrgChart
+from citeshelf.operators.versions import latest
 from citeshelf.operators.works import is_article
 from citeshelf.settings import Years
 from citeshelf.sources import schemas
@@ -56,6 +57,15 @@ def revised_answers(stored: DataFrame, catalog: DataFrame) -> DataFrame:
     return sides.dropna(subset="row").select("row.*", "sign")
 
 
+def disputed_answers(stored: DataFrame, landed: DataFrame) -> DataFrame:
+    """The stored cited works that the latest `landed` row of their id contradicts.
+
+    No other answer can have changed. These need not have, as a row may land after a later retrieval of its id.
+    """
+    said = latest(landed).select("id", F.struct(*ANSWER).alias("said"))
+    return stored.join(said, "id").where(~F.struct(*ANSWER).eqNullSafe(F.col("said"))).select(*stored.columns)
+
+
 def citing(works: DataFrame, ids: DataFrame) -> DataFrame:
     """A signed copy of a work for each of its references to one of the `ids`, with that as its only reference.
 

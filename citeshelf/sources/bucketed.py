@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,56 +18,106 @@ from citeshelf.sources.formats import skipping_options
 from citeshelf.sources.tables import ADDED, FOLDED_FROM, FULL, ParquetTable, Version
 
 
+class Displaced(NamedTuple):
+    """The buckets in which a version stands in for all earlier ones, and how many rows those had there."""
+
+    buckets: Sequence[int] = ()
+    rows: int = 0
+
+
 class BucketedTable(ParquetTable):
     """A table of catalog data in Spark's bucketed layout, sorted by `key`.
 
     It gets a bucket per shuffle partition whenever it is replaced. Spark takes a bucket layout only from its catalog,
-    so the files are entered there for the moment that it takes to write them or to plan a scan.
+    so the files are entered there for the moment that it takes to write them or to plan a scan. A revision is copied on
+    write: it holds the buckets that it touches, and readers take the others from the earlier versions.
     """
 
-    BUCKETS, REVISIONS = "_BUCKETS", "_revisions/rows"
+    BUCKETS, DISPLACED, REVISIONS = "_BUCKETS", "_DISPLACED", "_revisions/rows"
 
     def __init__(self, location: Location, schema: StructType, key: str) -> None:
         super().__init__(location, schema, stamped=True)
         self.key = key
 
-    def read_bucketed(self) -> DataFrame:
-        """The current rows, which joins and aggregations on the key use where they lie."""
-        spark, versions = self.location.spark, self.require_current()
-        names = ",".join(version.folder.name for version in versions)
-        layout = f"CLUSTERED BY ({self.key}) SORTED BY ({self.key}) INTO {self._buckets(versions[0])} BUCKETS"
+    def read_bucketed(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """The current rows, or those of some buckets, which joins and aggregations on the key use where they lie."""
+        spark, folders = self.location.spark, [version.folder for version in self.require_current()]
+        layout = f"CLUSTERED BY ({self.key}) SORTED BY ({self.key}) INTO {self._buckets(folders[0])} BUCKETS"
         with self._catalog_entry() as name:
-            statement = f"CREATE TABLE {name} ({self.schema.toDDL()}) USING parquet {layout} LOCATION :folders"
-            spark.sql(statement, {"folders": f"{versions[0].folder.parent.pattern}/{{{names}}}"})
+            statement = f"CREATE TABLE {name} ({self.schema.toDDL()}) USING parquet {layout} LOCATION :files"
+            spark.sql(statement, {"files": self._files(folders, buckets)})
             return spark.table(name)
 
     def revise(self, revisions: DataFrame) -> None:
-        """Publishes the table without the rows whose `sign` is -1. A row with their key and the sign 1 replaces them.
+        """Publishes the table without the stored rows whose `sign` is -1. A row with the sign 1 takes its key's place.
 
-        The revisions, which are read twice, are published too, for the tables that follow this one.
+        The revisions, which are read several times, are published too, for the tables that follow this one.
         """
+        first = self.require_current()[0]
+        buckets = self._buckets(first.folder)
+        growth = dict(revisions.groupBy(F.pmod(F.hash(self.key), F.lit(buckets))).sum("sign").collect())
+        if not growth:
+            self.append(self.read([]))
+            return
+
         row = F.struct(*self.schema.names)
         revised = revisions.groupBy(self.key).agg(F.max(F.struct("sign", row.alias("row"))).alias("revision"))
-        paired = self.read_bucketed().join(revised, self.key, "left").where("revision IS NULL OR revision.sign > 0")
-        with self.new_version(f"{FOLDED_FROM}{self.current()[0].number}", self.origin) as folder:
-            self._write(paired.select(F.coalesce("revision.row", row).alias("row")).select("row.*"), folder)
+        paired = self.read_bucketed(growth.keys()).join(revised, self.key, "left")
+        kept = paired.where("revision IS NULL OR revision.sign > 0").withColumn("row", F.coalesce("revision.row", row))
+        kind = ADDED if len(growth) < buckets else f"{FOLDED_FROM}{first.number}"
+        with self.new_version(kind, self.origin) as folder:
+            displaced = Displaced(sorted(growth), self._write(kept.select("row.*"), folder) - sum(growth.values()))
+            (folder / self.DISPLACED).create(json.dumps(displaced._asdict()))
             revisions.withColumn("sign", F.col("sign").cast("int")).write.parquet((folder / self.REVISIONS).path)
 
+    def is_revision(self, version: Version) -> bool:
+        return (version.folder / self.REVISIONS).exists()
+
     def changes(self, increments: Sequence[Version]) -> DataFrame:
-        added = super().changes([version for version in increments if version.kind == ADDED])
-        revisions = [(version.folder / self.REVISIONS).pattern for version in increments if version.kind != ADDED]
+        revisions = list(filter(self.is_revision, increments))
+        added = super().changes([version for version in increments if version not in revisions])
         reader = self.location.spark.read.schema(schemas.record(self.schema, sign=schemas.INT))
-        return added.unionByName(reader.parquet(*revisions)) if revisions else added
+        folders = [(version.folder / self.REVISIONS).pattern for version in revisions]
+        return added.unionByName(reader.parquet(*folders)) if folders else added
+
+    def row_count(self) -> int:
+        return super().row_count() - sum(self._displaced(version.folder).rows for version in self.current()[1:])
+
+    def unused(self) -> list[Location]:
+        """The superseded versions, and in the others the files of the buckets that have since been rewritten."""
+        stale = self._rewritten([version.folder for version in self.current()])
+        return super().unused() + [file for folder, gone in stale if gone for file in folder.glob(_bucket_files(gone))]
 
     def _is_increment(self, version: Version) -> bool:
-        return version.kind == ADDED or (version.folder / self.REVISIONS).exists()
+        return version.kind == ADDED or self.is_revision(version)
 
-    def _buckets(self, version: Version) -> int:
-        return int((version.folder / self.BUCKETS).read_text())
+    def _buckets(self, folder: Location) -> int:
+        return int((folder / self.BUCKETS).read_text())
 
-    def _write(self, rows: DataFrame, folder: Location) -> None:
+    def _displaced(self, folder: Location) -> Displaced:
+        note = folder / self.DISPLACED
+        return Displaced(**json.loads(note.read_text())) if note.exists() else Displaced()
+
+    def _rewritten(self, folders: Sequence[Location]) -> Iterator[tuple[Location, frozenset[int]]]:
+        """Each version's folder, latest first, with the buckets that the later ones have taken over."""
+        gone: frozenset[int] = frozenset()
+        for folder in reversed(folders):
+            yield folder, gone
+            gone = gone.union(self._displaced(folder).buckets)
+
+    def _files(self, folders: Sequence[Location], buckets: Collection[int] | None = None) -> str:
+        """One glob for the files that count in some versions, as a table has a single location."""
+        every = set(range(self._buckets(folders[0])))
+        held = {folder.name: set(buckets or every) - gone for folder, gone in self._rewritten(folders)}
+        parts = [name if its == every else f"{name}/{_bucket_files(its)}" for name, its in held.items() if its]
+        return f"{folders[0].parent.pattern}/{{{','.join(parts)}}}"
+
+    def _read(self, folders: Sequence[Location]) -> DataFrame:
+        return self.location.spark.read.schema(self.schema).parquet(self._files(folders))
+
+    def _write(self, rows: DataFrame, folder: Location) -> int:
         kept = [] if Version.at(folder).kind == FULL else self.current()
-        buckets = self._buckets(kept[0]) if kept else int(folder.spark.conf.get("spark.sql.shuffle.partitions"))
+        buckets = self._buckets(kept[0].folder) if kept else int(folder.spark.conf.get("spark.sql.shuffle.partitions"))
 
         def save(spread: DataFrame) -> None:
             writer = spread.write.bucketBy(buckets, self.key).sortBy(self.key).options(**skipping_options(self.key))
@@ -73,8 +125,9 @@ class BucketedTable(ParquetTable):
                 # Spark reads the new table back, and would take a path with brackets for a glob.
                 writer.option("__globPaths__", False).saveAsTable(name, "parquet", path=folder.absolute_path())
 
-        self._measured(rows.select(*self.schema.names).repartition(buckets, self.key), folder, save)
+        n_rows = self._measured(rows.select(*self.schema.names).repartition(buckets, self.key), folder, save)
         (folder / self.BUCKETS).create(str(buckets))
+        return n_rows
 
     @contextmanager
     def _catalog_entry(self) -> Iterator[str]:
@@ -84,3 +137,9 @@ class BucketedTable(ParquetTable):
             yield name
         finally:
             self.location.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def _bucket_files(buckets: Collection[int]) -> str:
+    """Spark puts the number of a file's bucket at the end of its name, before the extensions."""
+    numbers = ",".join(f"{bucket:05d}" for bucket in sorted(buckets))
+    return f"part-*_{{{numbers}}}.*"

@@ -9,6 +9,7 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citeshelf.operators.joins import narrowed
 from citeshelf.settings import EXAMPLE_SETTINGS, Settings
 from citeshelf.sources import hand_kept, pages, schemas
 from citeshelf.sources.files import Location, MissingInputError
@@ -100,9 +101,16 @@ class Inputs:
         fingerprint = F.xxhash64("path", "length", "modificationTime")
         return listing.select("_metadata.file_name", fingerprint.alias("fingerprint"))
 
-    def with_file_names(self, name: str) -> DataFrame:
-        """A Parquet table with each row's `file_name`. A filter on that column keeps the other files closed."""
-        return read_parquet(self.locate(name), schemas.INPUTS[name]).select("*", "_metadata.file_name")
+    def rows_in(self, name: str, files: DataFrame) -> DataFrame:
+        """Some part of a Parquet or paged table that has every row of the `files`.
+
+        If they are few enough for `narrowed` to push their names into the scan, no other file is opened.
+        """
+        location = self.locate(name)
+        is_parquet = location.name.endswith(".parquet")
+        rows = read_parquet(location, schemas.INPUTS[name]) if is_parquet else pages.read_page_files(location)
+        chosen = narrowed(rows.select("*", "_metadata.file_name"), files.select("file_name")).select(*rows.columns)
+        return chosen if is_parquet else _FROM_PAGES[name](chosen)
 
     def fingerprints(self, names: Collection[str]) -> dict[str, int | None]:
         """For each table, a number that changes with its files' names, sizes and times; None if it has none."""

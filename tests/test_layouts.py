@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 import shutil
@@ -123,6 +124,43 @@ def test_the_stored_catalog_is_joined_where_it_lies(spark, frame, awkward_folder
     assert not [entry for entry in spark.catalog.listTables() if entry.name.startswith("citeshelf")]
 
 
+def test_a_revision_writes_only_its_buckets_and_frees_their_old_files(spark, frame, awkward_folder):
+    workspace, answers = Workspace(spark, awkward_folder), {f"R{number}": "first" for number in range(60)}
+    table, states = workspace.cited_works, {}
+
+    def catalog() -> DataFrame:
+        return frame("referenced_works", [work(id, issn_l=issn) for id, issn in answers.items()])
+
+    def revise(corrected: dict[str, str], *withdrawn: str) -> None:
+        answers.update(corrected)
+        for id in withdrawn:
+            del answers[id]
+        loading.revise_answers(workspace, catalog())
+        states[table.latest_number()] = sorted(answers.items())
+
+    table.replace(catalog().where("id < 'R3'"))
+    table.append(catalog().where("id >= 'R3'"))
+    with stop_before_publishing("cited_works"):
+        revise({"R1": "lost"})
+    revise({"R1": "second"})
+    assert len(table.history()[-1].folder.glob("part-*")) == 1
+    revise({"R1": "third", "R40": "third"}, "R2")
+    assert {number: rows_of(table.as_of(number).read(), "id", "issn_l") for number in states} == states
+    assert table.row_count() == 59
+
+    stale = [file for file in table.unused() if file.name.startswith("part-")]
+    for file in stale:
+        os.remove(file.path.removeprefix("file:"))
+    joined = catalog().select("id").join(loading.stored_catalog(workspace), "id")
+    assert stale and rows_of(joined, "id", "issn_l") == sorted(answers.items())
+    assert physical_plan(joined).toString().count("Exchange hashpartitioning") == 1
+    assert len(table.read().inputFiles()) == sum(len(version.folder.glob("part-*")) for version in table.current())
+
+    revise(dict.fromkeys(answers, "last"))
+    assert (len(table.current()), table.row_count()) == (1, 59)
+    assert rows_of(table.read_bucketed(), "id", "issn_l") == sorted(answers.items())
+
+
 def test_a_passing_copy_is_gone_after_its_block(spark):
     with materialized(spark.range(3)) as copy:
         file = Location(spark, copy.inputFiles()[0])

@@ -34,7 +34,7 @@ def catch_up(workspace: Workspace, data: Path) -> list[tuple]:
 def test_a_revision_publishes_what_it_corrected_and_withdrew(frame, workspace):
     table, ids = workspace.cited_works, ["same", "moved", "emptied", "gone"]
     first = frame("referenced_works", [work(id, issn_l="a") for id in ids])
-    loading.resolve_ids(workspace, first.select("id"), first)
+    loading.resolve_ids(workspace, first.select("id"), lambda: first)
     later = {"same": "a", "moved": "b", "emptied": None, "uncited": "c"}
     catalog = frame("referenced_works", [work(id, issn_l=issn, retrieved_at=day(3)) for id, issn in later.items()])
     for _ in range(2):
@@ -61,7 +61,7 @@ def test_choosing_work_files_by_name_opens_no_other(spark, frame, tmp_path):
     land(tmp_path, "works", [work("W")]).rename(tmp_path / "works.parquet" / "new [100%].parquet")
     inputs = Inputs(spark, tmp_path)
     new = inputs.files("works").where("file_name LIKE 'new%'").select("file_name")
-    assert rows_of(joins.narrowed(inputs.with_file_names("works"), new), "id") == [("W",)]
+    assert rows_of(inputs.rows_in("works", new), "id") == [("W",)]
 
 
 def test_each_edit_reaches_only_what_it_concerns(workspace, tmp_path, watch):
