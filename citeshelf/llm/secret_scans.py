@@ -45,7 +45,7 @@ class Finding(NamedTuple):
     layers: list[str]
 
 
-def scan_secrets(documents: DataFrame) -> DataFrame:
+def scan_secrets(documents: DataFrame, with_keywords: bool = False) -> DataFrame:
     """For each row: `doc_id` and its `findings`, as `find_secrets` lists them. Nothing is shuffled.
 
     A null or empty text has none, and repeated rows get the same. A long text is scanned to its end, other columns are
@@ -55,19 +55,21 @@ def scan_secrets(documents: DataFrame) -> DataFrame:
     def scan(texts: pa.Array) -> list:
         findings = [[] for _ in range(len(texts))]
         for at in np.flatnonzero(pc.match_substring_regex(texts, _WORTH_SCANNING).to_numpy(zero_copy_only=False)):
-            findings[at] = find_secrets(texts[at].as_py())
+            findings[at] = find_secrets(texts[at].as_py(), with_keywords)
         return [findings]
 
     scanned = vectorized(scan, "findings array<struct<kind: string, start: long, end: long, layers: array<string>>>")
     return documents.select("doc_id", scanned(whole_text())["findings"].alias("findings"))
 
 
-def find_secrets(text: str) -> list[Finding]:
+def find_secrets(text: str, with_keywords: bool = False) -> list[Finding]:
     """The secrets of one text by start, kind and end, each with the fewest `layers` that hide it, outermost first.
 
     Spans count code points of `text` and exclude their end. Layers are unwrapped until no new one appears. One that
     equals a layer above it is a cycle, one with the content and origin of an earlier one is a repeat, and neither is
     followed. The worklist holds one layer per depth, so archives of any size cost time but little memory.
+
+    The span of an assignment is its value, or `with_keywords` the whole match, from the keyword to the value's end.
     """
     found: dict[tuple[int, int, int], list[str]] = {}
     worklist = [((), iter([Layer((), text, lambda *span: span)]), {})]
@@ -88,7 +90,8 @@ def find_secrets(text: str) -> list[Finding]:
             depths_seen = {}
         if depths_seen.get(identity, math.inf) > len(encodings):
             depths_seen[identity] = len(encodings)
-            for kind, span in _matches(layer):
+            for kind, match in _matches(layer):
+                span = match.span() if with_keywords and kind == "assign" else match.span(1)
                 start, end = _in_original(span, nesting)
                 place = start, KINDS.index(kind), end
                 found[place] = min(found.get(place, encodings), encodings, key=len)
@@ -96,11 +99,11 @@ def find_secrets(text: str) -> list[Finding]:
     return [Finding(KINDS[kind], start, end, layers) for (start, kind, end), layers in sorted(found.items())]
 
 
-def _matches(layer: Layer) -> Iterator[tuple[str, Span]]:
+def _matches(layer: Layer) -> Iterator[tuple[str, re.Match]]:
     for rule in RULES:
         for match in re.finditer(rule.pattern, layer.text, re.ASCII):
             if len(match[1]) >= rule.min_length and layer.is_new(*match.span()):
-                yield rule.kind, match.span(1)
+                yield rule.kind, match
 
 
 def _in_original(span: Span, nesting: tuple[Layer, ...]) -> Span:

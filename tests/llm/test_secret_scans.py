@@ -142,7 +142,7 @@ def test_spans_are_those_of_unescaping_whole_texts_until_nothing_changes():
 
 def base_digest(doc_id: int, text: str | None) -> tuple:
     found = sorted(
-        (match.start(1), order, f"{kind}:{match.start(1)}:{match.end(1)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, least) in enumerate(BASE_PATTERNS)
         for match in re.finditer(pattern, text or "", re.ASCII)
         if len(match[1]) >= least
@@ -158,11 +158,19 @@ def test_base_findings_equal_a_plain_search(spark, documents, sample_folder, tmp
     jumbles = ["".join(dice.choices(parts, k=30)) for _ in range(500)]
     rows = [*table_rows(sample_folder, "documents", "doc_id", "text"), *enumerate(jumbles, start=10_000), *ODD_ROWS]
     documents(rows).write.parquet(str(tmp_path / "documents.parquet"))
-    spans = [",".join(f"{kind}:{start}:{end}" for kind, start, end, _ in find_secrets(text or "")) for _, text in rows]
+    findings = [find_secrets(text or "", with_keywords=True) for _, text in rows]
+    spans = [",".join(f"{kind}:{start}:{end}" for kind, start, end, _ in found) for found in findings]
     expected = [(*base_digest(*row), listed) for row, listed in zip(rows, spans)]
     assert rows_of(reports.secret_scan(spark, tmp_path)) == in_order(expected)
 
 
+def test_the_report_spans_an_assignment_from_its_keyword(spark, documents, tmp_path):
+    documents(['🙂 Token = "' + "0123abcd" * 4 + '" secret=short']).write.parquet(str(tmp_path / "documents.parquet"))
+    spans = "assign:2:43,hex:11:43"
+    digest = hashlib.sha256(spans.encode()).hexdigest()
+    assert rows_of(reports.secret_scan(spark, tmp_path)) == [(0, 1, 0, 1, digest, spans)]
+
+
 def test_odd_rows_and_empty_tables(documents, odd_documents):
     assert rows_of(scan_secrets(odd_documents)) == in_order((id, []) for id, _ in ODD_ROWS)
     assert scan_secrets(documents([])).isEmpty()
