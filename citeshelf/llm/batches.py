@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-import io
 import itertools
-import uuid
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from citeshelf.sources.scratch import scratch_folder
+from citeshelf.workers import offsets_of, ship_library
 
 # Working arrays are some tens of times as large as the text they describe.
 SLICE_BYTES = 2 << 20
@@ -27,28 +23,6 @@ SEPARATOR, LETTER, MARK = range(3)
 WHITESPACE_SEPARATED = bytes(SEPARATOR if byte in b" \t\n\v\f\r" else LETTER for byte in range(256))
 END_OF_TEXT = "\n"
 
-_applications_with_library: set[str] = set()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Lets Python workers import this library, in case it is not installed on the executors."""
-    package = Path(__file__).parents[1]
-    if spark.sparkContext.applicationId in _applications_with_library or not package.is_dir():
-        return
-    packed = io.BytesIO()
-    with zipfile.ZipFile(packed, "w", strict_timestamps=False) as archive:
-        for module in package.rglob("*.py"):
-            archive.write(module, module.relative_to(package.parent))
-    file = scratch_folder(spark) / f"{package.name}-{uuid.uuid4().hex}.zip"
-    file.create(packed.getvalue())
-    spark.sparkContext.addPyFile(file.absolute_path())
-    _applications_with_library.add(spark.sparkContext.applicationId)
-
-
-def offsets_of(lengths: np.ndarray) -> np.ndarray:
-    """Where runs of these lengths start when laid end to end, followed by their total."""
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
-
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts end to end, and the offsets between them."""

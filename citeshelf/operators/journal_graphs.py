@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeshelf.functions.columns import named, struct_of
+from citeshelf.functions.columns import named
 from citeshelf.functions.numbers import total
 from citeshelf.functions.text import has_text, strip
 from citeshelf.operators.citations import resolved_references
+from citeshelf.operators.cooccurrence import closest_items
 from citeshelf.operators.graphs import connected_components, page_rank
-from citeshelf.operators.joins import hot_keys, lookup_join, stack
-from citeshelf.operators.ranking import top_n
+from citeshelf.operators.joins import crowding_keys, hot_keys, lookup_join, shuffled, stack
+from citeshelf.operators.ranking import top_n, with_rank
 from citeshelf.sources.scratch import materialize
 
-# No row expands into more than the square of this many counts.
+# A task counts the partners of no more than this many journals at a time.
 TILE = 64
 
 
@@ -56,27 +57,19 @@ def journal_influence(works: DataFrame, catalog: DataFrame) -> DataFrame:
 def cocited_journals(cited: DataFrame, n: int, min_shared: int) -> DataFrame:
     """Each journal's `n` partners by the Jaccard `similarity` of the works (`id`) that cite them (`issn_l`).
 
-    Exact counts take the sparse product of the work-journal matrix with itself. Journals with too few citing works
-    are left out first and equal sets of journals are multiplied once. A long set is cut into tiles that go to different
-    tasks, and only one triangle is counted, with partial sums before the shuffle.
+    Exact counts take the sparse product of the work-journal matrix with itself. Its pairs far outnumber the references,
+    so they are counted and ranked inside tasks, and only the works' lists of journal numbers are shuffled.
     """
-    reads = materialize(cited.where(has_text("issn_l")).select("id", "issn_l").distinct())
+    lists = cited.where(has_text("issn_l")).groupBy("id").agg(F.collect_set("issn_l").alias("journals"))
+    lists = materialize(lists.select(F.monotonically_increasing_id().alias("work"), "journals"))
+    reads = lists.select("work", F.explode("journals").alias("issn_l"))
     readers = reads.groupBy("issn_l").count().where(F.col("count") >= min_shared)
-    journals = F.sort_array(F.collect_list(F.struct("issn_l", "count"))).alias("journals")
-    sets = lookup_join(reads, readers, "issn_l").groupBy("id").agg(journals).where(F.size("journals") > 1)
-    sets = sets.groupBy("journals").agg(F.count("*").alias("works"))
-
-    def starts(first: Column) -> Column:
-        return F.explode(F.sequence(first, F.size("journals"), F.lit(TILE)))
-
-    placed = sets.withColumn("row", starts(F.lit(1))).withColumn("column", starts(F.col("row")))
-    tiles = placed.select("works", *[F.slice("journals", side, TILE).alias(f"{side}s") for side in ("row", "column")])
-    dealt = tiles.repartition("rows", "columns")
-    cells = dealt.withColumn("a", F.explode("rows")).withColumn("b", F.explode("columns"))
-    pair = named(a="a.issn_l", b="b.issn_l", readers=F.col("a.count") + F.col("b.count"))
-    counts = cells.where("a.issn_l < b.issn_l").groupBy(*pair).agg(F.sum("works").alias("shared_works"))
-
-    both_ways = F.array(struct_of(issn_l="a", related_issn_l="b"), struct_of(issn_l="b", related_issn_l="a"))
-    similarity = F.expr("shared_works / (readers - shared_works) AS similarity")
-    partners = counts.where(F.col("shared_works") >= min_shared).select(F.inline(both_ways), "shared_works", similarity)
-    return top_n(partners, [F.desc("similarity"), "related_issn_l"], n, by=["issn_l"])
+    readers = with_rank(readers, ["count", "issn_l"]).withColumnRenamed("rank", "item")
+    numbers, much_read = readers.select("item", "issn_l"), crowding_keys(readers, "issn_l", F.sum("count"))
+    numbered = lookup_join(reads, shuffled(numbers, numbers.count()), "issn_l", hot=much_read)
+    sets = numbered.groupBy("work").agg(F.collect_list(F.col("item").cast("int")).alias("items")).select("items")
+
+    closest = materialize(closest_items(sets.where(F.size("items") > 1), readers, n, min_shared, TILE))
+    partners = lookup_join(closest, numbers.toDF("partner", "related_issn_l"), "partner")
+    ranked = top_n(partners, [F.desc("similarity"), "related_issn_l"], n, by=["item"]).join(numbers, "item")
+    return ranked.select("issn_l", "rank", "related_issn_l", *named(shared_works="shared"), "similarity")
