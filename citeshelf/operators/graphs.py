@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeshelf.functions.numbers import or_zero, total
-from citeshelf.operators.joins import fits_broadcast, hot_keys, lookup_join, stack
+from citeshelf.operators.joins import MAX_HASHED_ROWS_PER_TASK, hot_keys, lookup_join, stack
 from citeshelf.sources.scratch import materialize
 
 STEPS_PER_PASS = 7
+MIN_NODES_PER_TASK = 1_000
 POOL = 0
 
 
@@ -78,25 +79,31 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
 
     `nodes` has one row per `node` and `edges` has `node`, `target` and `weight`; both are read several times.
     Score that is to be spread evenly waits in an extra node, the pool. A step is therefore one join and one
-    sum with no total to fetch in between, and several steps share one stored pass.
+    sum with no total to fetch in between, and several steps share one stored pass and one shuffle of the moves.
+    Scores are shuffled too: a broadcast would take all of them through the driver at every step.
     """
     number, size = _numbering(nodes)
     numbered_edges = edges.select(number("node"), number("target"), "weight")
     moves = _moves(nodes.select(number("node")), numbered_edges, damping, size)
-    hubs = None if fits_broadcast(size) else hot_keys(moves, "node")
+    hubs = hot_keys(moves, "node")
+    # Every task shuffles a sum of its own for each target, so there are no more of them than cores or scores call for.
+    tasks = max(nodes.sparkSession.sparkContext.defaultParallelism, size // MAX_HASHED_ROWS_PER_TASK + 1)
+    tasks = min(tasks, size // MIN_NODES_PER_TASK + 1)
 
     def step(held: DataFrame) -> DataFrame:
-        paired = moves.join(F.broadcast(held), "node") if hubs is None else lookup_join(moves, held, "node", hot=hubs)
-        arriving = paired.groupBy(F.col("target").alias("node"))
-        return arriving.agg(F.expr("sum(share * mass) AS mass"), F.expr("sum(share * earlier) AS earlier"))
+        paired = lookup_join(moves, held.hint("shuffle_hash"), "node", hot=hubs, tasks=tasks)
+        return paired.groupBy(F.col("target").alias("node")).agg(F.expr("sum(share * mass) AS mass"))
 
-    held = moves.where(F.col("node") == POOL).select("target", "share", (F.col("target") == POOL).cast("double"))
-    held = held.toDF("node", "mass", "earlier")
+    def last_step(held: DataFrame) -> DataFrame:
+        both = stack([step(held), held.withColumnRenamed("mass", "earlier")])
+        return both.groupBy("node").agg(*[total(name).alias(name) for name in ("mass", "earlier")])
+
+    held = moves.where(F.col("node") == POOL).select("target", "share").toDF("node", "mass")
     # A step shrinks the change by the damping factor at least, which bounds the number of passes.
     for _ in range(math.ceil(math.log(tolerance / 2, damping) / STEPS_PER_PASS)):
-        for _ in range(STEPS_PER_PASS):
+        for _ in range(STEPS_PER_PASS - 1):
             held = step(held)
-        held = materialize(held)
+        held = materialize(last_step(held.select("node", "mass")))
         change, pooled = held.agg(total(F.expr("abs(mass - earlier)")), total("mass", F.col("node") == POOL)).first()
         if change < tolerance:
             break
@@ -118,15 +125,11 @@ def _numbering(nodes: DataFrame) -> tuple[Callable[[str], Column], int]:
 
 
 def _moves(nodes: DataFrame, edges: DataFrame, damping: float, size: int) -> DataFrame:
-    """The `share` of its mass that each `node` passes to each `target`. The pool acts as the average node.
-
-    Moves are stored by target, so a step's sums are complete before they are shuffled.
-    """
+    """The `share` of its mass that each `node` passes to each `target`. The pool acts as the average node."""
     outgoing = edges.groupBy("node").agg(F.sum("weight").alias("outgoing"))
     along_edges = lookup_join(edges, outgoing, "node").withColumn("share", damping * F.expr("weight / outgoing"))
     kept_back = F.when(F.col("outgoing").isNull(), 1.0).otherwise(1 - damping)
     to_pool = nodes.join(outgoing, "node", "left").withColumns({"target": F.lit(POOL), "share": kept_back})
-    moves = stack([along_edges, to_pool]).select("node", "target", "share")
-    moves = materialize(moves.repartitionByRange("target", "node"))
+    moves = materialize(stack([along_edges, to_pool]).select("node", "target", "share"))
     from_pool = moves.groupBy("target").agg((F.sum("share") / size).alias("share")).withColumn("node", F.lit(POOL))
-    return stack([moves, materialize(from_pool)])
+    return stack([moves, materialize(from_pool)]).where("node IS NOT NULL AND target IS NOT NULL")

@@ -85,21 +85,33 @@ def crowding_keys(rows: DataFrame, key: str, count: Column) -> dict[str, int]:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", hot: Mapping[str, int] | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    hot: Mapping[str, int] | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Joins rows to a lookup with one row per key, spreading the rows of hot keys over many tasks.
 
     Adaptive execution cannot split a skewed join whose lookup side was just aggregated on the key, which is
     the usual case here. So hot keys are salted and their lookup rows repeated once per salt. `how` is
     "inner", "left" or "left_semi". Pass `hot` from `hot_keys` if there is a cheaper table to probe than `rows`.
+    `tasks` fixes the number of tasks that join, which is otherwise left to Spark.
     """
+
+    def joined(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
+        if tasks:
+            left, right = left.repartition(tasks, *keys), right.repartition(tasks, *keys)
+        return left.join(right, list(keys), how)
+
     hot = hot_keys(rows, key) if hot is None else hot
     if not hot:
-        return rows.join(lookup, key, how)
+        return joined(rows, lookup, key)
     parts = F.when(F.col(key).isin(*hot), constant(hot, "map<string,int>")[F.col(key).cast("string")]).otherwise(1)
     salted = rows.withColumn("_salt", _salt(rows, parts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
-    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+    return joined(salted, repeated, key, "_salt").drop("_salt")
 
 
 def balanced_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", row_width: int = 1) -> DataFrame:

@@ -69,3 +69,19 @@ def test_journal_influence_matches_the_direct_solution(spark, any_folder):
     expected = brute_force.page_rank(nodes, Counter(flows.fetchall()))
     assert {row.issn_l: row.score for row in result} == pytest.approx(expected, rel=1e-7)
     assert Counter({row.issn_l: row.citations_in for row in result}) == Counter(cited for _, cited in flows.fetchall())
+
+
+def test_scores_are_not_broadcast_from_step_to_step(frame, monkeypatch, capsys):
+    store = graphs.materialize
+
+    def explained(rows):
+        if "mass" in rows.columns:
+            rows.explain()
+        return store(rows)
+
+    monkeypatch.setattr(graphs, "materialize", explained)
+    edges = frame("node string, target string, weight bigint", [("a", "b", 1), ("b", "a", 1)])
+    scores = graphs.page_rank(frame("node string", [("a",), ("b",)]), edges)
+    assert dict(scores.collect()) == pytest.approx({"a": 0.5, "b": 0.5})
+    plans = capsys.readouterr().out
+    assert "Join" in plans and "Broadcast" not in plans
