@@ -10,11 +10,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from citeshelf.jobs.maintained import stored_for
 from citeshelf.jobs.workspace import Workspace
 from citeshelf.operators import changes, deltas
-from citeshelf.operators.versions import latest
+from citeshelf.operators.joins import stack
+from citeshelf.operators.versions import keep_first_in_place, latest
 from citeshelf.sources.tables import Table, Version
 
 
@@ -32,7 +34,7 @@ def _unapplied(workspace: Workspace, table: Table) -> list[Version]:
 def start_works(workspace: Workspace, works: DataFrame) -> None:
     """Stores the latest row of each work, unless there are stored works already."""
     if not workspace.works.exists():
-        workspace.works.replace(latest(works), expected_rows=works.count())
+        workspace.works.replace(keep_first_in_place(works, "id", [F.desc("retrieved_at")]), expected_rows=works.count())
 
 
 def current_works(workspace: Workspace) -> DataFrame:
@@ -54,9 +56,10 @@ def rewrite_works(workspace: Workspace) -> DataFrame:
     """Rewrites the partitions in which the log is ahead of the works, and returns the changes that they took in."""
     entries = _unapplied(workspace, workspace.works)
     if entries:
-        logged = latest(workspace.work_changes.read(entries))
-        replaced = stored_for(workspace.works, workspace.work_changes.read(entries))
-        workspace.works.apply(deltas.difference(replaced, logged), _tag(entries[-1]))
+        logged = workspace.work_changes.read(entries)
+        replaced, arriving = stored_for(workspace.works, logged), latest(logged) if len(entries) > 1 else logged
+        # A logged row is later than the one that it replaces, so no two of these cancel out.
+        workspace.works.apply(stack([deltas.signed(replaced, -1), deltas.signed(arriving)]), _tag(entries[-1]))
     return workspace.work_changes.read(entries)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -9,6 +10,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from tests.building import work
+
 
 @dataclass
 class Cost:
@@ -36,3 +39,9 @@ def measured(spark: SparkSession) -> Iterator[Cost]:
         cost.rows_written += stage.outputRecords()
         per_task = stage.shuffleWriteRecords() / max(stage.numTasks(), 1)
         cost.most_rows_shuffled_per_task = max(cost.most_rows_shuffled_per_task, per_task)
+
+
+def wide_works(count: int = 200, letters: int = 10_000) -> tuple[list[dict], int]:
+    """Works whose titles a shuffle cannot compress, and the bytes of those titles."""
+    dice = random.Random(0)
+    return [work(f"W{at}", display_name=dice.randbytes(letters // 2).hex()) for at in range(count)], count * letters
