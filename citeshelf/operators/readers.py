@@ -8,13 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeshelf.functions.columns import named
-from citeshelf.functions.lists import or_empty
+from citeshelf.functions.lists import length, or_empty
+from citeshelf.functions.numbers import total
 from citeshelf.functions.text import has_text
 from citeshelf.operators.affiliations import decoded_authorships
 from citeshelf.operators.citations import resolved_references
 from citeshelf.operators.joins import balanced_join
 from citeshelf.operators.journals import title_key
 from citeshelf.operators.ranking import commonest
+from citeshelf.sources.scratch import materialize
+
+PAIRS_PER_TASK = 1_000_000
 
 
 def citing_authors(
@@ -24,15 +28,24 @@ def citing_authors(
 
     A title goes by its smallest ISSN. A work counts once for a title and in full for each of its authors. `works` has
     one row per id, and `summary`, which is read twice, one per ISSN with its corrected title.
+
+    Each reference pairs up with every author of its work. Spark sizes tasks by what they read, not by what that expands
+    to, so the pairs are reckoned first and their number sets that of the tasks.
     """
+    author_ids = F.array_distinct(F.filter(or_empty(decoded_authorships()["author_id"]), has_text))
+    works = materialize(works.select("id", "referenced_works", author_ids.alias("author_ids")))
+    (pairs,) = works.agg(total(length("referenced_works").cast("long") * (F.size("author_ids") + 1))).first()
+    tasks = max(works.sparkSession.sparkContext.defaultParallelism, pairs // PAIRS_PER_TASK + 1)
+
     members = summary.select("issn_l", "source_name", title_key("issn_l"))
     cited = resolved_references(works, catalog, "id", hot=hot).where(has_text("issn_l")).select("id", "issn_l")
-    titles = balanced_join(cited, members.drop("source_name"), "issn_l").drop("issn_l").repartition("id").distinct()
+    titles = balanced_join(cited, members.drop("source_name"), "issn_l").drop("issn_l")
+    titles = titles.repartition(tasks, "id").distinct()
 
     # Every work also has a null author, whose count is therefore that of the works.
-    author_ids = F.array_distinct(F.filter(or_empty(decoded_authorships()["author_id"]), has_text))
     author_id = F.explode(F.array_append("author_ids", F.lit(None).cast("string"))).alias("author_id")
-    authored = titles.join(works.select("id", author_ids.alias("author_ids")), "id").select("title_key", author_id)
+    authors = works.select("id", "author_ids").repartition(tasks, "id").hint("merge")
+    authored = titles.join(authors, "id").select("title_key", author_id)
     counts = authored.groupBy("title_key", "author_id").count()
     figures = named(
         citing_works=F.max("count"),
