@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import itertools
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -104,6 +106,13 @@ def _batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(list(columns), schema=schema)
 
 
+def release_memory() -> None:
+    """Hands freed memory back to the system. Workers outlive their tasks, and would each keep their peak otherwise."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def vectorized(compute: Callable[..., Sequence], fields: str, max_bytes: int = SLICE_BYTES) -> Callable[..., Column]:
     """A column function that returns a struct. `compute` maps Arrow arrays to one array for each of `fields`."""
     ship_library(SparkSession.active())
@@ -112,6 +121,7 @@ def vectorized(compute: Callable[..., Sequence], fields: str, max_bytes: int = S
 
     def in_slices(*columns):
         parts = [_batch(compute(*part), schema).to_struct_array() for part in _slices(columns, max_bytes)]
+        release_memory()
         return pa.chunked_array(parts, pa.struct(schema)).combine_chunks()
 
     return F.arrow_udf(in_slices, struct)
@@ -130,6 +140,7 @@ def map_partitions(
 
     def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (part for batch in batches for part in _slices(batch.columns, max_bytes))
-        return (_batch(columns, schema) for columns in compute(parts))
+        yield from (_batch(columns, schema) for columns in compute(parts))
+        release_memory()
 
     return rows.mapInArrow(in_slices, struct)

@@ -30,6 +30,9 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 CHUNK_CHARS = 32_768
 TASK_CHARS = 64 << 20
 
+# A lattice has several edges for each letter, so it takes about a hundred times the memory of its text.
+LATTICE_BYTES = 512 << 10
+
 
 def load_model(spark: SparkSession, path: str | None = None) -> Broadcast[PieceModel]:
     """Broadcasts the model file at any path that Spark reaches; by default DEFAULT_MODEL in the local TOKENIZER_DIR."""
@@ -69,7 +72,8 @@ def encode(documents: DataFrame, model: Broadcast[PieceModel], chunk_chars: int
 
     texts, giant = documents.select("doc_id", whole_text().alias("text")), F.length("text") > chunk_chars
     fields = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, ids array<int>, round_trip boolean"
-    return map_partitions(texts.where(~giant), trace, fields).union(_scanned(texts.where(giant), model, chunk_chars))
+    whole = map_partitions(texts.where(~giant), trace, fields, LATTICE_BYTES)
+    return whole.union(_scanned(texts.where(giant), model, chunk_chars))
 
 
 def _scanned(texts: DataFrame, model: Broadcast[PieceModel], chunk_chars: int) -> DataFrame:
@@ -81,6 +85,9 @@ def _scanned(texts: DataFrame, model: Broadcast[PieceModel], chunk_chars: int) -
             found = [transfer_matrix(model.value, *chunk) for chunk in zip(*(column.to_pylist() for column in extents))]
             yield [rows, numbers, [matrix.ravel() for matrix, _ in found], [leads.tolist() for _, leads in found]]
 
+    def trace(batches: Iterator[list[pa.Array]]) -> Iterator[list]:
+        return ([*carried, encode_normalized(model.value, batch)] for *carried, batch in batches)
+
     cut = vectorized(split, "chunks array<struct<chunk: int, text: string, begin: int, end: int>>")("text")["chunks"]
     numbered = texts.withColumns({"row": F.monotonically_increasing_id(), "text_hash": F.xxhash64("text")})
     chunks = materialize(numbered.select("row", "doc_id", "text_hash", F.inline(cut)))
@@ -90,10 +97,10 @@ def _scanned(texts: DataFrame, model: Broadcast[PieceModel], chunk_chars: int) -
     leads = matrices.groupBy("row").applyInArrow(_settle_boundaries, "row long, chunk int, lead int, next_lead int")
 
     first, beyond = F.col("begin") - F.col("lead"), F.col("end") - F.col("next_lead")
-    traced = vectorized(lambda batch: [encode_normalized(model.value, batch)], "ids array<int>")
-    part = F.struct("chunk", traced(F.substring("text", first + 1, beyond - first))["ids"].alias("ids"))
-    parts = dealt.join(sized_for_join(leads), ["row", "chunk"]).select("row", "doc_id", "text_hash", part.alias("part"))
-    ids = F.flatten(F.array_sort(F.collect_list("part"))["ids"])
+    settled, carried = dealt.join(sized_for_join(leads), ["row", "chunk"]), ["row", "doc_id", "text_hash", "chunk"]
+    stretches = settled.select(*carried, F.substring("text", first + 1, beyond - first).alias("text"))
+    parts = map_partitions(stretches, trace, f"{chunks.select(*carried).schema.toDDL()}, ids array<int>", LATTICE_BYTES)
+    ids = F.flatten(F.array_sort(F.collect_list(F.struct("chunk", "ids")))["ids"])
     joined = parts.repartition("row").groupBy("row", "doc_id", "text_hash").agg(ids.alias("ids"))
     return joined.select("doc_id", "ids", (F.xxhash64(decode("ids", model)) == F.col("text_hash")).alias("round_trip"))
 

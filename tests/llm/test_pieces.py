@@ -112,3 +112,17 @@ def test_odd_rows_and_empty_tables(documents, odd_documents, model):
     assert rows_of(pieces.encode(odd_documents, model)) == by_the_library(model, ODD_ROWS)
     assert rows_of(pieces.encode(documents(["a▁b", "a▁b " * 40]), model, 64), "round_trip") == [(False,), (False,)]
     assert pieces.encode(documents([]), model).isEmpty()
+
+
+def test_a_lattice_covers_a_small_part_of_a_batch(documents, model, monkeypatch):
+    search = pieces.encode_normalized
+
+    def bounded(piece_model, texts):
+        if texts.nbytes > 600_000:
+            raise MemoryError(f"One lattice over {texts.nbytes} bytes")
+        return search(piece_model, texts)
+
+    monkeypatch.setattr(pieces, "encode_normalized", bounded)
+    monkeypatch.setattr(pieces, "_dealt", lambda chunks, _: chunks.repartition(1))
+    rows = [(0, "many words " * 100_000)]
+    assert rows_of(pieces.encode(documents(rows), model)) == by_the_library(model, rows)
